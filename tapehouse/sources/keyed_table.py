@@ -1,0 +1,127 @@
+"""Upserts on plain Parquet.
+
+Every write goes to a folder of its own, and counts once Spark has put ``_SUCCESS`` there. A folder
+holds either a full copy of the table or changed rows, which readers lay over the last full copy.
+So an upsert costs only its own rows, however far back they reach, and a stopped run leaves the
+table as it was. Nothing is overwritten or deleted. There must be one writer at a time.
+"""
+
+import re
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tapehouse.functions import named
+from tapehouse.operators.joins import newest
+from tapehouse.sources.folders import Folder
+
+_COMMIT_NAME = re.compile(r"commit=(-?\d+)-(full|changes)-\w+")
+
+
+@dataclass(frozen=True, order=True)
+class _Commit:
+    version: int
+    full: bool
+    name: str
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per ``keys``.
+
+    Of two rows with the same key the one with the greater ``newest_by`` wins, then the one written
+    later. ``partition_by`` maps folder columns to expressions over the keys. With ``compact_after``
+    the changes are folded into a new full copy whenever that many upserts have piled up.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    newest_by: Sequence[str] = ()
+    partition_by: Mapping[str, str] = field(default_factory=dict)
+    compact_after: int | None = None
+    file_format: str = "parquet"
+
+    def version(self) -> int | None:
+        """The number of the last completed write, if any. Writers may choose their own rising numbers."""
+        commits = self._current_commits()
+        return commits[0].version if commits else None
+
+    def read(self, where: str = "true") -> DataFrame:
+        """The current rows. ``where`` may test keys and folder columns, and is applied at the scan."""
+        commits = self._current_commits()
+        if not commits:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        *upserts, base = commits
+        old, columns = self._scan([base], where), self._columns()
+        if not upserts:
+            return old.select(columns)
+        changes = self._scan(upserts, where)
+        changed_keys = changes.select(*self.keys)
+        if self.newest_by:
+            changes = changes.unionByName(old.join(changed_keys, list(self.keys), "left_semi"))
+        untouched = old.join(changed_keys, list(self.keys), "left_anti")
+        return untouched.unionByName(self._winners(changes)).select(columns)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert ``rows``, which must be unique by key, or overwrite those with the same key."""
+        n_commits = len(self._current_commits())
+        self._commit(rows, "changes" if n_commits else "full", version)
+        if self.compact_after and n_commits >= self.compact_after:
+            self.compact()
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows``, which must be unique by key, the whole table."""
+        self._commit(rows, "full", version)
+
+    def compact(self) -> None:
+        """Fold all changes into a new full copy, after which reading needs no join."""
+        if len(self._current_commits()) > 1:
+            self.replace(self.read(), self.version())
+
+    def superseded(self) -> list[str]:
+        """The folders older than the last full copy. A retention job may remove them."""
+        commits = self._current_commits()
+        if not commits:
+            return []
+        return [f"{self.path}/{commit.name}" for commit in self._attempts() if commit.version < commits[-1].version]
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _attempts(self) -> list[_Commit]:
+        matches = filter(None, map(_COMMIT_NAME.fullmatch, Folder(self.spark, self.path).names()))
+        return sorted((_Commit(int(match[1]), match[2] == "full", match[0]) for match in matches), reverse=True)
+
+    def _current_commits(self) -> list[_Commit]:
+        """The completed writes back to the last full copy, newest first."""
+        folder = Folder(self.spark, self.path)
+        commits = []
+        for commit in self._attempts():
+            if folder.contains(f"{commit.name}/_SUCCESS"):
+                commits.append(commit)
+                if commit.full:
+                    break
+        return commits
+
+    def _scan(self, commits: Sequence[_Commit], where: str) -> DataFrame:
+        folder_columns = "".join(f", {name} STRING" for name in ("commit", *self.partition_by))
+        reader = self.spark.read.schema(self.schema + folder_columns).option("basePath", self.path)
+        return reader.load([f"{self.path}/{commit.name}" for commit in commits], self.file_format).where(where)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return newest(rows, self.keys, by=[*self.newest_by, "commit"])
+
+    def _commit(self, rows: DataFrame, kind: str, version: int | None = None) -> None:
+        if version is None:
+            version = (self.version() or 0) + 1
+        rows = rows.select(*self._columns(), *named(**self.partition_by))
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.keys)
+        writer = rows.write.partitionBy(*self.partition_by)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(f"{self.path}/commit={version:020d}-{kind}-{uuid.uuid4().hex[:8]}", self.file_format)
