@@ -131,10 +131,10 @@ class Timeline:
         if n_rows > 2 * slice_rows:
             cuts = _find_cuts(rows, keys, order, slice_rows)
             # Fetching the cuts pins them, so that every pass and every retried task sees the same ones.
-            pinned = cuts.toArrow()
+            pinned = cuts.select(F.struct("*").cast(cuts.schema.toNullable()).alias("row")).select("row.*").toArrow()
             if pinned.num_rows:
                 most_cuts = max(map(len, pinned["_cuts"]))
-                cuts = rows.sparkSession.createDataFrame(pinned, cuts.schema)
+                cuts = rows.sparkSession.createDataFrame(pinned)
                 return cls(_with_slice(rows, cuts, most_cuts, keys, order), keys, order, slice_rows, True)
         return cls(rows.selectExpr("*", f"int(NULL) AS {SLICE}"), keys, order, slice_rows, False)
 
