@@ -5,7 +5,7 @@ value, and reads a number or a list as a string. Here a text counts only if all
 object, a field has a value only if its JSON type is the expected one, a bad value costs only its
 own field, and of a repeated key the last value holds.
 
-Clean texts take one typed parse. Only those it stumbles over are read again, value by value.
+Clean texts take one typed parse. Only those that leave a doubt are read again, value by value.
 """
 
 from collections.abc import Callable, Mapping
@@ -18,23 +18,21 @@ from tapehouse.schemas import ddl
 _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_rejected')"
 )
-
-
-def _unchanged(value: str) -> str:
-    return value
+# A field that the parsed struct has besides the wanted ones. It is set where the text was read again.
+_MARKER = "_length"
 
 
 @dataclass(frozen=True)
 class Field:
     """How to read one key.
 
-    ``parsed_as`` is the type asked of the parser. ``from_variant`` makes that type out of any JSON
-    value, and ``finish`` turns it into the final column.
+    ``from_variant`` makes ``sql_type`` out of any JSON value. ``in_doubt`` says whether a result of
+    the typed parse may have come from a value of another JSON type.
     """
 
-    parsed_as: str
-    from_variant: Callable[[str], str] = _unchanged
-    finish: Callable[[str], str] = _unchanged
+    sql_type: str
+    from_variant: Callable[[str], str]
+    in_doubt: Callable[[str], str] | None = None
 
 
 def number(sql_type: str) -> Field:
@@ -42,13 +40,12 @@ def number(sql_type: str) -> Field:
     return Field(sql_type, lambda value: f"try_cast(to_json({value}) AS {sql_type})")
 
 
-def _text(value: str) -> str:
-    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
-
-
-def _identifier(value: str) -> str:
-    string_or_integer = r"r'^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))'"
-    return f"if(schema_of_variant({value}) RLIKE {string_or_integer}, string({value}), NULL)"
+def _as_text(variant_types: str, other_values: str) -> Field:
+    return Field(
+        "STRING",
+        lambda value: f"if(schema_of_variant({value}) RLIKE r'^({variant_types})', string({value}), NULL)",
+        lambda text: rf"{text} RLIKE r'^(?:[\[{{]|(?:true|false|{other_values})$)'",
+    )
 
 
 def _number_rows(value: str) -> str:
@@ -62,24 +59,39 @@ def _number_rows(value: str) -> str:
 
 
 # A JSON string.
-TEXT = Field("VARIANT", finish=_text)
+TEXT = _as_text("STRING", r"-?\d[-+.\deE]*")
 # A JSON string or integer, as text.
-IDENTIFIER = Field("VARIANT", finish=_identifier)
+IDENTIFIER = _as_text(r"STRING|BIGINT|DECIMAL\((19|[23]\d),0\)", r"-?\d++[-+.\deE]+")
 # A list of lists of numbers and nulls; any other entry keeps its place as a null.
 NUMBER_ROWS = Field("ARRAY<ARRAY<DOUBLE>>", _number_rows)
 
 
-def _struct(members: Mapping[str, str]) -> str:
-    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in members.items()) + ")"
+def _types(fields: Mapping[str, Field]) -> dict[str, str]:
+    return {key: field.sql_type for key, field in fields.items()}
 
 
-def nested_texts(*keys: str) -> Field:
-    """A nested object, as a struct of the named strings."""
-    return Field(
-        f"STRUCT<{ddl(dict.fromkeys(keys, 'VARIANT'))}>",
-        lambda value: _struct({key: f"try_variant_get({value}, '$.{key}')" for key in keys}),
-        lambda value: _struct({key: _text(f"{value}.{key}") for key in keys}),
-    )
+def _converted(fields: Mapping[str, Field], variant_of: Callable[[str], str]) -> str:
+    return ", ".join(f"'{key}', {field.from_variant(variant_of(key))}" for key, field in fields.items())
+
+
+def _any_in_doubt(fields: Mapping[str, Field], struct: str) -> str:
+    doubts = [field.in_doubt(f"{struct}.{key}") for key, field in fields.items() if field.in_doubt]
+    return f"({' OR '.join(doubts or ['false'])})"
+
+
+def nested(fields: Mapping[str, Field]) -> Field:
+    """An inner object, as a struct."""
+
+    def from_variant(value: str) -> str:
+        members = _converted(fields, lambda key: f"try_variant_get({value}, '$.{key}')")
+        return f"named_struct({members})"
+
+    return Field(f"STRUCT<{ddl(_types(fields))}>", from_variant, lambda struct: _any_in_doubt(fields, struct))
+
+
+def object_type(fields: Mapping[str, Field]) -> str:
+    """The SQL type of the column that ``with_object`` adds."""
+    return f"STRUCT<{ddl(_types(fields) | {_MARKER: 'INT'})}>"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -87,36 +99,44 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _parse_whole(text: str, types: Mapping[str, str]) -> str:
-    """The text as a struct, or null unless all of it is one object whose fields have these types.
+def _parse_typed(text: str, fields: Mapping[str, Field]) -> str:
+    """The text as a struct, or null unless all of it is one object whose fields surely have their types.
 
     The parser is made to read on to a marker placed behind the text. Anything after the object
     then breaks the syntax or displaces the marker.
     """
-    wrapped = f"""concat('{{"_whole":[', {text}, ',{{"_length":', octet_length({text}), '}}]}}')"""
-    schema = f"_whole ARRAY<STRUCT<{ddl({**types, '_length': 'INT'})}>>, _rejected STRING"
-    intact = f"doc._rejected IS NULL AND size(doc._whole) = 2 AND get(doc._whole, 1)._length = octet_length({text})"
-    return _let("doc", f"from_json({wrapped}, '{schema}', {_OPTIONS})", f"if({intact}, get(doc._whole, 0), NULL)")
+    wrapped = f"""concat('{{"_whole":[', {text}, ',{{"{_MARKER}":', octet_length({text}), '}}]}}')"""
+    parsed = f"from_json({wrapped}, '_whole ARRAY<{object_type(fields)}>, _rejected STRING', {_OPTIONS})"
+    first, second = "get(doc._whole, 0)", "get(doc._whole, 1)"
+    intact = f"doc._rejected IS NULL AND size(doc._whole) = 2 AND {second}.{_MARKER} = octet_length({text})"
+    return _let("doc", parsed, f"if({intact} AND {_any_in_doubt(fields, first)} IS NOT TRUE, {first}, NULL)")
 
 
 def is_object(text: str) -> str:
     """True if all of ``text`` is one JSON object; false otherwise, also for null."""
-    return f"({_parse_whole(text, {})} IS NOT NULL)"
+    return f"({_parse_typed(text, {})} IS NOT NULL)"
 
 
 def _parse_each_value(text: str, fields: Mapping[str, Field]) -> str:
     untyped = f"from_json({text}, '{ddl(dict.fromkeys(fields, 'VARIANT'))}')"
-    typed = {key: field.from_variant(f"doc.{key}") for key, field in fields.items()}
-    return f"if({is_object(text)}, {_let('doc', untyped, _struct({**typed, '_length': 'int(NULL)'}))}, NULL)"
+    typed = f"named_struct({_converted(fields, lambda key: f'doc.{key}')}, '{_MARKER}', octet_length({text}))"
+    return f"if({is_object(text)}, {_let('doc', untyped, typed)}, NULL)"
+
+
+def with_object(rows: DataFrame, text: str, fields: Mapping[str, Field], name: str) -> DataFrame:
+    """Add a struct ``name`` of the top-level keys in ``fields``; it is null unless column ``text`` is an object."""
+    # Filters are not pushed through a generator, so none of them gets a parse of its own.
+    parsed = f"coalesce({_parse_typed(text, fields)}, {_parse_each_value(text, fields)})"
+    return rows.selectExpr("*", f"explode(array({parsed})) AS {name}")
+
+
+def may_have_blanks(text: str, name: str) -> str:
+    """False if every null in the struct that ``with_object`` made of ``text`` stands for an absent key."""
+    return f"({name}.{_MARKER} IS NOT NULL OR contains({text}, 'null'))"
 
 
 def with_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
     """Add ``is_object`` and one column per top-level key in ``fields``, read from column ``text``."""
-    typed = _parse_whole(text, {key: field.parsed_as for key, field in fields.items()})
-    # Filters are not pushed through a generator, so none of them gets a parse of its own.
-    parsed = rows.selectExpr("*", f"explode(array(coalesce({typed}, {_parse_each_value(text, fields)}))) AS _object")
-    return parsed.selectExpr(
-        "* EXCEPT (_object)",
-        "_object IS NOT NULL AS is_object",
-        *(f"{field.finish(f'_object.{key}')} AS {key}" for key, field in fields.items()),
+    return with_object(rows, text, fields, "_object").selectExpr(
+        "* EXCEPT (_object)", "_object IS NOT NULL AS is_object", f"_object.* EXCEPT ({_MARKER})"
     )

@@ -7,7 +7,7 @@ from tapehouse.operators import candle_checks, ticks
 from tapehouse.schemas import BAR_VALUES
 from tapehouse.sources import archives
 from tapehouse.sources.archives import Archives
-from tapehouse.sources.scratch import write_and_read
+from tapehouse.sources.scratch import materialize, write_and_read
 
 
 def import_archives(source: Archives, target: str, report: str) -> DataFrame:
@@ -50,7 +50,9 @@ def validate_candles(candles: DataFrame, target: str) -> DataFrame:
 
 def quarantine_ticks(captured: DataFrame, target: str) -> DataFrame:
     """Write the faulty ticks, with all their columns and their ``faults``, and return them."""
-    return write_and_read(ticks.with_faults(captured).where("size(faults) > 0"), target)
+    # Once the faults are written their size is known, and a small table is joined without moving the ticks.
+    faults = materialize(ticks.find_faults(captured), "faults")
+    return write_and_read(captured.join(faults, "tick_id"), target)
 
 
 def compact_ticks(captured: DataFrame, target: str) -> DataFrame:

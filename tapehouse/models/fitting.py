@@ -6,6 +6,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Just enough of a penalty to keep the equations solvable when features coincide.
+RIDGE = 1e-9
+
 
 def affordable(features: Sequence[str], n_essential: int, n_examples: int, examples_per_extra: int) -> Sequence[str]:
     """The first ``n_essential`` features and as many more as there are examples for; the rest would fit noise."""

@@ -1,6 +1,6 @@
 """Predicting from the order book whether the mid price moves up next."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from tapehouse.functions import book, named
@@ -49,7 +49,9 @@ def score_last_day(ticks: DataFrame) -> DataFrame:
     p_up = "0.5D"
     if 0 < n_up < n_examples:
         features = fitting.affordable(FEATURES, 1, n_examples, _EXAMPLES_PER_EXTRA_FEATURE)
-        model = LogisticRegression(tol=1e-5).fit(fitting.training_set(known.where(f"NOT {is_last}"), features, "went_up"))
+        # Newton's method needs a handful of passes over the examples, where gradient descent needs dozens.
+        estimator = GeneralizedLinearRegression(family="binomial", regParam=fitting.RIDGE, tol=1e-2)
+        model = estimator.fit(fitting.training_set(known.where(f"NOT {is_last}"), features, "went_up"))
         probability = f"1 / (1 + exp(-({fitting.linear_score(model, features)})))"
         p_up = f"least(greatest({probability}, {_MIN_PROBABILITY}), 1 - {_MIN_PROBABILITY})"
     return known.where(is_last).select("tick_id", "symbol", "went_up", *named(p_up=p_up))

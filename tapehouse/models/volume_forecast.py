@@ -11,8 +11,6 @@ from tapehouse.sources.scratch import materialize
 FEATURES = ("previous_day", "long_run_mean", "last_week_mean")
 MIN_EARLIER_DAYS = 10
 _EXAMPLES_PER_EXTRA_FEATURE = 500
-# Just enough to keep the equations solvable when features coincide.
-_RIDGE = 1e-9
 
 
 def _days(candles: DataFrame) -> DataFrame:
@@ -45,5 +43,5 @@ def forecast_last_days(candles: DataFrame, n_test_days: int = 10) -> DataFrame:
     if n_examples:
         features = fitting.affordable(FEATURES, 2, n_examples, _EXAMPLES_PER_EXTRA_FEATURE)
         training = fitting.training_set(days.where(f"is_example AND NOT {is_test}"), features, "log_volume")
-        forecast = fitting.linear_score(LinearRegression(solver="normal", regParam=_RIDGE).fit(training), features)
+        forecast = fitting.linear_score(LinearRegression(solver="normal", regParam=fitting.RIDGE).fit(training), features)
     return days.where(f"is_example AND {is_test}").select("symbol", "trade_date", "log_volume", *named(forecast=forecast))

@@ -9,7 +9,7 @@ _FIELDS = {
     "level": json_objects.TEXT,
     "timestamp": json_objects.TEXT,
     "taskName": json_objects.TEXT,
-    "message": json_objects.nested_texts("API", "error"),
+    "message": json_objects.nested({"API": json_objects.TEXT, "error": json_objects.TEXT}),
 }
 
 _LOGGED_AT = r"""if(
@@ -44,7 +44,7 @@ def outages(log: DataFrame, max_pause_seconds: int = 60, min_errors: int = 5) ->
     timed = errors(log).where("endpoint IS NOT NULL AND ts IS NOT NULL")
     goes_on = f"{clock.seconds_between('previous_ts', 'ts')} <= {max_pause_seconds}"
     lines = (
-        Timeline.of(timed, ["endpoint"], ["ts", "line_id"], n_rows=log.count())
+        Timeline.of(timed, ["endpoint"], ["ts", "line_id"], log.count(), costly=True)
         .running(previous_ts=previous("ts"))
         .running(started_at=latest(f"if({goes_on}, NULL, ts)"))
         .rows

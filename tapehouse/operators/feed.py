@@ -35,13 +35,18 @@ def once(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def json_fields(fields: Iterable[str]) -> dict[str, json_objects.Field]:
+    """How to read a message's ``symbol``, ``type`` and the named tick fields."""
+    numbers = {name: json_objects.number(TICK_FIELDS[name]) for name in fields}
+    return {"symbol": json_objects.TEXT, "type": json_objects.TEXT, **numbers}
+
+
 def decode(feed: DataFrame, fields: Iterable[str] = (), with_keys: bool = False) -> DataFrame:
     """Add ``is_object``, ``symbol``, ``type`` and the named tick fields; what is absent or unfit is null.
 
     ``with_keys`` adds ``keys``, the message's top-level keys, which tell an absent field from a null one.
     """
-    wanted = {name: json_objects.number(TICK_FIELDS[name]) for name in fields}
-    decoded = json_objects.with_fields(feed, "message", {"symbol": json_objects.TEXT, "type": json_objects.TEXT, **wanted})
+    decoded = json_objects.with_fields(feed, "message", json_fields(fields))
     if not with_keys:
         return decoded
     return decoded.selectExpr("*", "explode(array(if(is_object, json_object_keys(message), NULL))) AS keys")

@@ -24,7 +24,7 @@ def late_messages(messages: DataFrame) -> DataFrame:
         .groupBy("symbol", *named(trade_date=_TRADE_DATE), "seq", "exch_feed_time")
         .agg(*named(copies="count(*)"))
     )
-    ordered = Timeline.of(distinct, _SYMBOL_DAY, ["seq"], messages.count()).running(reached=highest_before("exch_feed_time"))
+    ordered = Timeline.of(distinct, _SYMBOL_DAY, ["seq"], messages.count(), costly=True).running(reached=highest_before("exch_feed_time"))
     return ordered.rows.groupBy(*_SYMBOL_DAY).agg(
         *named(
             n_messages="count(*)",

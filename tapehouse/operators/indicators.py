@@ -1,13 +1,10 @@
 """Technical indicators and market statistics over sound bars."""
 
-import math
-import sys
-
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from tapehouse.functions import clock, named
 from tapehouse.operators.candles import BY_DAY, daily_bars, sound_bars
+from tapehouse.operators.smoothing import rows_until_forgotten, smooth
 from tapehouse.operators.timeline import Timeline, total
 
 SESSIONS_PER_YEAR = 252
@@ -64,35 +61,24 @@ def bollinger_bands(candles: DataFrame, n_bars: int = 20, deviations: float = 2.
     )
 
 
-def _bars_until_forgotten(span: int) -> int:
-    """After this many bars the weight of older ones in an exponential average underflows a double."""
-    return math.ceil(-math.log(sys.float_info.min) * (span + 1) / 2)
-
-
 def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """Exponential averages of the close over a symbol's whole history, their difference and its average.
+    """Exponential averages of the close over a symbol's whole history, their difference, and its average.
 
-    Window functions cannot state a recurrence, so pandas runs it, on blocks of bounded size. A block
-    is given so many earlier bars that the rest could not change a single digit.
+    A long history is smoothed in blocks, each with so many earlier bars that the rest carry no weight.
     """
-
-    def smooth(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("micros")
-        ema_fast = block["close"].ewm(span=fast, adjust=False).mean()
-        ema_slow = block["close"].ewm(span=slow, adjust=False).mean()
-        signal_line = (ema_fast - ema_slow).ewm(span=signal, adjust=False).mean()
-        own = ~block["is_history"].to_numpy()
-        columns = (block["symbol"], block["micros"], ema_fast, ema_slow, signal_line)
-        return pd.DataFrame({place: column.to_numpy()[own] for place, column in enumerate(columns)})
-
-    return (
-        _close_blocks(candles, _bars_until_forgotten(max(fast, slow, signal)))
-        .selectExpr("symbol", "block", "is_history", "unix_micros(ts) AS micros", "close")
-        .groupBy("symbol", "block")
-        .applyInPandas(smooth, "symbol STRING, micros BIGINT, ema_fast DOUBLE, ema_slow DOUBLE, signal_line DOUBLE")
-        .selectExpr(
-            "symbol", "timestamp_micros(micros) AS ts", "ema_fast", "ema_slow", "ema_fast - ema_slow AS macd", "signal_line"
-        )
+    fast_alpha, slow_alpha, signal_alpha = alphas = [2 / (span + 1) for span in (fast, slow, signal)]
+    # Averaging is linear, so the average of the difference is the difference of the averages.
+    smoothed = smooth(
+        _close_blocks(candles, rows_until_forgotten(min(alphas))),
+        ["symbol", "block"],
+        "ts",
+        ema_fast=("close", fast_alpha),
+        ema_slow=("close", slow_alpha),
+        signal_fast=("ema_fast", signal_alpha),
+        signal_slow=("ema_slow", signal_alpha),
+    )
+    return smoothed.where("NOT is_history").select(
+        "symbol", "ts", "ema_fast", "ema_slow", *named(macd="ema_fast - ema_slow", signal_line="signal_fast - signal_slow")
     )
 
 
@@ -116,20 +102,9 @@ def wilder_rsi_atr(candles: DataFrame, n_days: int = 14) -> DataFrame:
         .select("*", *named(previous=f"lag(close) OVER ({BY_DAY})", day_no=f"row_number() OVER ({BY_DAY}) - 1"))
         .select("symbol", "trade_date", "close", *named(**seeded))
     )
-
-    def smooth(history: pd.DataFrame) -> pd.DataFrame:
-        history = history.sort_values("trade_date")
-        for name in measures:
-            history[name] = history[name].ewm(alpha=1 / n_days, adjust=False).mean()
-        return history
-
-    return (
-        days.groupBy("symbol")
-        .applyInPandas(smooth, days.schema)
-        .selectExpr(
-            "symbol", "trade_date", "close", "if(gain + loss = 0, 50, 100 * gain / (gain + loss)) AS rsi", "true_range AS atr"
-        )
-    )
+    smoothed = smooth(days, ["symbol"], "trade_date", **{f"mean_{name}": (name, 1 / n_days) for name in measures})
+    rsi = "if(mean_gain + mean_loss = 0, 50, 100 * mean_gain / (mean_gain + mean_loss))"
+    return smoothed.select("symbol", "trade_date", "close", *named(rsi=rsi, atr="mean_true_range"))
 
 
 def returns_and_volatility(candles: DataFrame, n_days: int = 20) -> DataFrame:

@@ -41,19 +41,20 @@ def as_of_join(
     fact_id: str,
     rank: Sequence[str],
     n_rows: int | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Give each probe a struct ``match``: the best fact of its key whose time is not after its own.
 
     Both sides have the columns ``key`` and ``at``. The best fact is the one with the greatest
     ``rank`` columns. The two ids, integer expressions, let rows of one instant be spread over tasks.
-    The sides are merged into one timeline, so no pairs are formed.
+    The sides are merged into one timeline, so no pairs are formed; it takes ``n_rows`` and ``costly``.
     """
     fact_columns = [*rank, *(column for column in facts.columns if column not in rank)]
     merged = facts.select(key, at, *named(_is_probe="false", _id=fact_id, _fact=_struct(fact_columns))).unionByName(
         probes.select(key, at, *named(_is_probe="true", _id=probe_id, _probe=_struct(probes.columns))),
         allowMissingColumns=True,
     )
-    timeline = Timeline.of(merged, [key], [at, "_is_probe", "_id"], n_rows)
+    timeline = Timeline.of(merged, [key], [at, "_is_probe", "_id"], n_rows, costly)
     return timeline.running(match=highest_before("_fact")).rows.where("_is_probe").select("_probe.*", "match")
 
 
@@ -70,7 +71,8 @@ def range_join(bars: DataFrame, ranges: DataFrame, bucket_days: int) -> DataFram
     touched = f"if(from_ts <= to_ts, sequence({bucket('from_ts')}, {bucket('to_ts')}), NULL)"
     pairs = lookup(
         bars.select("*", *named(_bucket=bucket("ts"))),
-        ranges.select("*", *named(_bucket=f"explode({touched})")),
+        # Spark's size estimates ignore ``explode``, so neither side may be picked for a broadcast.
+        ranges.select("*", *named(_bucket=f"explode({touched})")).hint("shuffle_hash"),
         ["symbol", "_bucket"],
         "inner",
     )

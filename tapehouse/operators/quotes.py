@@ -35,9 +35,9 @@ def board(messages: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """For each symbol in each request's comma list, the last quote to arrive of those received by then."""
     entries = "array_distinct(array_remove(transform(split(symbols, ','), entry -> trim(entry)), ''))"
-    asked = requests.selectExpr("request_id", f"posexplode({entries}) AS (pos, symbol)", "requested_at AS recv_ts")
+    asked = requests.selectExpr("request_id", f"explode({entries}) AS symbol", "requested_at AS recv_ts")
     answered = as_of_join(
-        asked.drop("pos"),
+        asked,
         feed.once(feed.priced_quotes(messages, *LOOKUP_FIELDS)),
         "symbol",
         "recv_ts",
@@ -45,6 +45,7 @@ def answer_requests(requests: DataFrame, messages: DataFrame) -> DataFrame:
         fact_id="seq",
         rank=["seq"],
         n_rows=asked.select("recv_ts").union(messages.select("recv_ts")).count(),
+        costly=True,
     )
     return answered.select("request_id", "symbol", *(f"match.{name}" for name in ("seq", "recv_ts", "ltp", *LOOKUP_FIELDS)))
 

@@ -12,10 +12,12 @@ only things that are collected or broadcast here.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import named
+from tapehouse.sources.scratch import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.tapehouse.minSliceRows"
 MIN_SLICE_ROWS = 100_000
@@ -76,8 +78,13 @@ def following(value: str) -> Fold:
     return _neighbour(value, "lead({})", "min_by({value}, {order})")
 
 
-def _struct(columns: Sequence[str]) -> str:
-    return f"struct({', '.join(columns)})"
+def _place(order: Sequence[str]) -> str:
+    return order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    """Cuts are found by this. Should two keys share it, they are merely cut at the same places."""
+    return f"xxhash64({', '.join(keys)})"
 
 
 def _rows_per_slice(rows: DataFrame, n_rows: int) -> int:
@@ -86,29 +93,32 @@ def _rows_per_slice(rows: DataFrame, n_rows: int) -> int:
     return max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), n_rows // most_slices)
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> pa.Table:
     """For each big key, the sorted places at which its second and later slices start.
 
     The sample only places the cuts; results are the same wherever they fall. It is drawn by a hash
-    of the order columns, which Spark can evaluate before any costly decoding of the other columns.
+    of the last order column, which Spark can evaluate before any costly decoding of the other columns.
     """
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.where(f"xxhash64({', '.join(order)}) / pow(2, 64) + 0.5 <= {stride / slice_rows}D")
-    return (
-        sample.select(*named(_key=_struct(keys), place=_struct(order)))
+    sample = rows.where(f"xxhash64({order[-1]}) / pow(2, 64) + 0.5 <= {stride / slice_rows}D")
+    cuts = (
+        sample.select(*named(_key=_key_hash(keys), place=_place(order)))
         .selectExpr("*", "row_number() OVER (PARTITION BY _key ORDER BY place) - 1 AS earlier")
         .where(f"earlier > 0 AND pmod(earlier, {stride}) = 0")
         .groupBy("_key")
         .agg(*named(_cuts="sort_array(collect_set(place))"))
     )
+    # Fetching the cuts pins them, so that every pass and every retried task sees the same ones.
+    return cuts.withColumn("_cuts", cuts["_cuts"].cast(cuts.schema["_cuts"].dataType.toNullable())).toArrow()
 
 
-def _with_slice(rows: DataFrame, cuts: DataFrame, most_cuts: int, keys: Sequence[str], order: Sequence[str]):
+def _with_slice(rows: DataFrame, cuts: pa.Table, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each row's slice by a binary search in its key's cuts; null for a key without cuts."""
-    found = rows.join(F.broadcast(cuts), F.expr(f"{_struct(keys)} = _key"), "left")
+    most_cuts = max(map(len, cuts["_cuts"]))
+    found = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), F.expr(f"{_key_hash(keys)} = _key"), "left")
     found = found.withColumn(SLICE, F.expr("if(_cuts IS NULL, NULL, 0)"))
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-        passed = f"get(_cuts, {SLICE} + {step - 1}) <= {_struct(order)}"
+        passed = f"get(_cuts, {SLICE} + {step - 1}) <= {_place(order)}"
         found = found.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {step}, 0)"))
     return found.drop("_key", "_cuts")
 
@@ -124,19 +134,21 @@ class Timeline:
     is_split: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> "Timeline":
-        """Slice ``rows``. Where counting them is costly, pass a rough upper bound as ``n_rows``."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None, costly: bool = False
+    ) -> "Timeline":
+        """Slice ``rows``. The last ``order`` column should be close to unique within a key.
+
+        A rough upper bound in ``n_rows`` saves counting them. Sliced rows are read more than once,
+        so ``costly`` ones, such as those decoded from JSON, are then written down first.
+        """
         n_rows = rows.count() if n_rows is None else n_rows
         slice_rows = _rows_per_slice(rows, n_rows)
-        if n_rows > 2 * slice_rows:
-            cuts = _find_cuts(rows, keys, order, slice_rows)
-            # Fetching the cuts pins them, so that every pass and every retried task sees the same ones.
-            pinned = cuts.select(F.struct("*").cast(cuts.schema.toNullable()).alias("row")).select("row.*").toArrow()
-            if pinned.num_rows:
-                most_cuts = max(map(len, pinned["_cuts"]))
-                cuts = rows.sparkSession.createDataFrame(pinned)
-                return cls(_with_slice(rows, cuts, most_cuts, keys, order), keys, order, slice_rows, True)
-        return cls(rows.selectExpr("*", f"int(NULL) AS {SLICE}"), keys, order, slice_rows, False)
+        cuts = _find_cuts(rows, keys, order, slice_rows) if n_rows > 2 * slice_rows else []
+        if not len(cuts):
+            return cls(rows.selectExpr("*", f"int(NULL) AS {SLICE}"), keys, order, slice_rows, is_split=False)
+        sliced = _with_slice(rows, cuts, keys, order)
+        return cls(materialize(sliced, "slices") if costly else sliced, keys, order, slice_rows, is_split=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -158,7 +170,8 @@ class Timeline:
         rows = self.sliced.select("*", *named(**own))
         values = {name: f"_own_{name}" for name in folds}
         if self.is_split:
-            rows = rows.join(F.broadcast(self._carried(folds)), F.expr(f"{_struct(group)} = _group"), "left")
+            same_slice = " AND ".join([f"{SLICE} = _for_{SLICE}", *(f"{key} <=> _for_{key}" for key in self.keys)])
+            rows = rows.join(F.broadcast(self._carried(folds)), F.expr(same_slice), "left")
             values = {
                 name: fold.merge.format(carried=f"_carried_{name}", own=f"_own_{name}") for name, fold in folds.items()
             }
@@ -183,7 +196,7 @@ class Timeline:
     def _carried(self, folds: dict[str, Fold]) -> DataFrame:
         """One row per slice with what each fold brings in from the other slices of its key."""
         summaries = {
-            f"_summary_{name}": fold.summary.format(value=fold.value, order=_struct(self.order))
+            f"_summary_{name}": fold.summary.format(value=fold.value, order=_place(self.order))
             for name, fold in folds.items()
         }
         over = f"PARTITION BY {', '.join(self.keys)} ORDER BY {SLICE}"
@@ -197,5 +210,5 @@ class Timeline:
             self.sliced.where(f"{SLICE} IS NOT NULL")
             .groupBy(*self.keys, SLICE)
             .agg(*named(**summaries))
-            .select(*named(_group=_struct([*self.keys, SLICE]), **carried))
+            .select(*named(**{f"_for_{column}": column for column in [*self.keys, SLICE]}, **carried))
         )

@@ -18,17 +18,17 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuse_equity_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide equity ticks, exactly as the live capture would make them."""
-    return fusion.replay(read_table(spark, data_dir, "feed_messages"), fusion.EQUITIES)
+    return fusion.Fusion(fusion.EQUITIES).replay(read_table(spark, data_dir, "feed_messages"))
 
 
 def fuse_futures_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide futures ticks: depth accumulates and only quotes close a tick."""
-    return fusion.replay(read_table(spark, data_dir, "feed_messages"), fusion.FUTURES)
+    return fusion.Fusion(fusion.FUTURES).replay(read_table(spark, data_dir, "feed_messages"))
 
 
 def fuse_index_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index ticks, exactly as the live capture would make them."""
-    return fusion.replay(read_table(spark, data_dir, "feed_messages"), fusion.INDICES)
+    return fusion.Fusion(fusion.INDICES).replay(read_table(spark, data_dir, "feed_messages"))
 
 
 def quote_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from itertools import chain, groupby
 from typing import BinaryIO
 
@@ -20,9 +21,12 @@ from tapehouse.sources.folders import Folder, open_file_system
 from tapehouse.sources.scratch import materialize
 
 HEADER = b"timestamp,open,high,low,close,volume\n"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
-_TIME = rb"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}[+-]\d{4}"
+_DAY_OF_ANY_YEAR = rb"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_LEAP_YEAR = rb"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_DATE = rb"(?!0000)(?:\d{4}-(?:%b)|(?:%b)-02-29)" % (_DAY_OF_ANY_YEAR, _LEAP_YEAR)
+_TIME = _DATE + rb"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{6}[+-](?:[01]\d|2[0-3])[0-5]\d"
 _NUMBER = rb"[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|Infinity|inf)"
 _LINES = re.compile(rb"(?:%b(?:,(?:%b)?+){%d}(?:\r?\n|\Z))*+" % (_TIME, _NUMBER, len(BAR_VALUES)))
 
@@ -33,38 +37,52 @@ class BadCsv(ValueError):
     """The text is not a header followed by lines of a time and five numbers."""
 
 
-def read_blocks(text: BinaryIO, time_type: pa.DataType) -> Iterator[pa.Table]:
-    """Check and parse a candle CSV a block at a time, into ``line_no``, ``ts`` and the five values."""
+def checked_blocks(text: BinaryIO, n_bytes: int) -> Iterator[bytes]:
+    """The data lines of a candle CSV of ``n_bytes``, a few megabytes at a time, each block ending in a newline."""
     if text.readline(2 * len(HEADER)).rstrip(b"\r\n") != HEADER.rstrip():
         raise BadCsv("unexpected header")
-    types = {"ts": time_type, **dict.fromkeys(BAR_VALUES, pa.float64())}
-    lines_before = 0
-    while block := text.read(BLOCK_BYTES) + text.readline():
+    while block := text.read(min(n_bytes, BLOCK_BYTES)) + text.readline():
         if not _LINES.fullmatch(block):
             raise BadCsv("a line is not a time and five numbers")
-        try:
-            lines = arrow_csv.read_csv(
-                pa.BufferReader(block),
-                arrow_csv.ReadOptions(column_names=list(types), use_threads=False),
-                convert_options=arrow_csv.ConvertOptions(column_types=types, null_values=[""]),
-            )
-        except pa.ArrowInvalid as error:
-            raise BadCsv(str(error)) from error
-        yield lines.add_column(0, "line_no", pa.array(np.arange(len(lines)) + lines_before + 1))
-        lines_before += len(lines)
-
-
-def labelled_batches(blocks: Iterator[tuple[str, pa.Table]], label: str, min_rows: int = 10_000):
-    """Put each block's label in a first column, and gather small blocks into batches worth sending."""
-    held, n_rows = [], 0
-    for value, block in blocks:
-        held.append(block.add_column(0, label, pa.repeat(pa.scalar(value, pa.string()), len(block))))
-        n_rows += len(block)
-        if n_rows >= min_rows:
-            yield from pa.concat_tables(held).combine_chunks().to_batches()
-            held, n_rows = [], 0
+        yield block if block.endswith(b"\n") else block + b"\n"
+
+
+def latest_time(block: bytes) -> datetime:
+    """The greatest time in one of the ``checked_blocks``."""
+    return max(datetime.fromisoformat(line.partition(",")[0]).astimezone(UTC) for line in block.decode().splitlines())
+
+
+def _parsed(blocks: list[tuple[str, int, bytes]], label: str, time_type: pa.DataType) -> list[pa.RecordBatch]:
+    labels, lines_before, texts = zip(*blocks)
+    types = {"ts": time_type, **dict.fromkeys(BAR_VALUES, pa.float64())}
+    lines = arrow_csv.read_csv(
+        pa.BufferReader(b"".join(texts)),
+        arrow_csv.ReadOptions(column_names=list(types), use_threads=False),
+        convert_options=arrow_csv.ConvertOptions(column_types=types, null_values=[""]),
+    )
+    sizes = np.array([text.count(b"\n") for text in texts])
+    block_of_line = np.repeat(np.arange(len(texts)), sizes)
+    line_no = 1 + np.arange(len(lines)) + (lines_before - (sizes.cumsum() - sizes))[block_of_line]
+    return lines.add_column(0, "line_no", [line_no]).add_column(0, label, pa.array(labels).take(block_of_line)).to_batches()
+
+
+def parse_files(files: Iterator[tuple[str, Iterator[bytes]]], label: str, time_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """Rows of ``label, line_no, ts`` and the five values, from each file's label and ``checked_blocks``.
+
+    Small files are parsed many at a time, since starting the parser costs more than a hundred lines do.
+    """
+    held, n_bytes = [], 0
+    for value, blocks in files:
+        lines_before = 0
+        for block in blocks:
+            held.append((value, lines_before, block))
+            lines_before += block.count(b"\n")
+            n_bytes += len(block)
+            if n_bytes >= BLOCK_BYTES:
+                yield from _parsed(held, label, time_type)
+                held, n_bytes = [], 0
     if held:
-        yield from pa.concat_tables(held).combine_chunks().to_batches()
+        yield from _parsed(held, label, time_type)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,20 +201,20 @@ def read_plain(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line of a folder made by ``write_plain``: ``symbol, line_no, time_text`` and the five values."""
     uri = Folder(spark, folder).uri()
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
         system, root = open_file_system(uri)
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
             with io.BufferedReader(system.open_input_file(f"{root}/{file['path']}")) as text:
-                yield from ((file["symbol"], block) for block in read_blocks(text, pa.string()))
+                yield file["symbol"], checked_blocks(text, file["n_bytes"])
 
     values = ", ".join(f"{value} DOUBLE" for value in BAR_VALUES)
     return (
         list_files(spark, folder)
         .where(f"endswith(path, '{Packaging.suffix}')")
-        .selectExpr("path", f"url_decode(left(path, length(path) - {len(Packaging.suffix)})) AS symbol")
+        .selectExpr("*", f"url_decode(left(path, length(path) - {len(Packaging.suffix)})) AS symbol")
         .repartition(spark.sparkContext.defaultParallelism, "path")
         .mapInArrow(
-            lambda batches: labelled_batches(blocks(batches), "symbol"), f"symbol STRING, line_no BIGINT, ts STRING, {values}"
+            lambda batches: parse_files(opened(batches), "symbol", pa.string()), f"symbol STRING, line_no BIGINT, ts STRING, {values}"
         )
         .withColumnRenamed("ts", "time_text")
     )

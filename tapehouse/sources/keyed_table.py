@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapehouse.functions import named
@@ -79,9 +80,9 @@ class KeyedTable:
         self._commit(rows, "full", version)
 
     def compact(self) -> None:
-        """Fold all changes into a new full copy, after which reading needs no join."""
+        """Fold all changes into a new full copy in key order, after which reading needs no join."""
         if len(self._current_commits()) > 1:
-            self.replace(self.read(), self.version())
+            self.replace(self.read().repartitionByRange(*map(F.expr, self.partition_by.values()), *self.keys), self.version())
 
     def superseded(self) -> list[str]:
         """The folders older than the last full copy. A retention job may remove them."""
@@ -121,7 +122,7 @@ class KeyedTable:
             version = (self.version() or 0) + 1
         rows = rows.select(*self._columns(), *named(**self.partition_by))
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.keys)
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.keys)
         writer = rows.write.partitionBy(*self.partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/commit={version:020d}-{kind}-{uuid.uuid4().hex[:8]}", self.file_format)

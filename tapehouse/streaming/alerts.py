@@ -37,7 +37,7 @@ class DailyWatch:
         def step(batch: Batch) -> DataFrame:
             remembered = memory.read(f"trade_date BETWEEN '{min(batch.dates)}' AND '{max(batch.dates)}'")
             observations = batch.cached(self.observe(batch.rows)).unionByName(remembered)
-            self.alerts.append(self.detect(observations, batch.n_rows).where(f"seq >= {batch.seq_range[0]}"), batch)
+            self.alerts.append(batch.own(self.detect(observations, batch.n_rows)), batch)
             return self.condense(observations)
 
         return fold_in_order(messages, run, memory, step)

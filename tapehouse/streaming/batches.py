@@ -64,6 +64,10 @@ class Batch(ExitStack):
         """The exchange dates on which the messages were received."""
         return self._extent.dates
 
+    def own(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those that stem from what was remembered of earlier batches."""
+        return rows.where(f"seq >= {self._extent.first_seq}")
+
     def cached(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` until the batch is done, for several writes that all need them."""
         self.callback(rows.unpersist)
