@@ -91,7 +91,7 @@ def nested(fields: Mapping[str, Field]) -> Field:
 
 def object_type(fields: Mapping[str, Field]) -> str:
     """The SQL type of the column that ``with_object`` adds."""
-    return f"STRUCT<{ddl(_types(fields) | {_MARKER: 'INT'})}>"
+    return f"STRUCT<{ddl(_types(fields) | {_MARKER: 'STRING'})}>"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -108,7 +108,7 @@ def _parse_typed(text: str, fields: Mapping[str, Field]) -> str:
     wrapped = f"""concat('{{"_whole":[', {text}, ',{{"{_MARKER}":', octet_length({text}), '}}]}}')"""
     parsed = f"from_json({wrapped}, '_whole ARRAY<{object_type(fields)}>, _rejected STRING', {_OPTIONS})"
     first, second = "get(doc._whole, 0)", "get(doc._whole, 1)"
-    intact = f"doc._rejected IS NULL AND size(doc._whole) = 2 AND {second}.{_MARKER} = octet_length({text})"
+    intact = f"doc._rejected IS NULL AND size(doc._whole) = 2 AND {second}.{_MARKER} = string(octet_length({text}))"
     return _let("doc", parsed, f"if({intact} AND {_any_in_doubt(fields, first)} IS NOT TRUE, {first}, NULL)")
 
 
@@ -119,7 +119,7 @@ def is_object(text: str) -> str:
 
 def _parse_each_value(text: str, fields: Mapping[str, Field]) -> str:
     untyped = f"from_json({text}, '{ddl(dict.fromkeys(fields, 'VARIANT'))}')"
-    typed = f"named_struct({_converted(fields, lambda key: f'doc.{key}')}, '{_MARKER}', octet_length({text}))"
+    typed = f"named_struct({_converted(fields, lambda key: f'doc.{key}')}, '{_MARKER}', '')"
     return f"if({is_object(text)}, {_let('doc', untyped, typed)}, NULL)"
 
 

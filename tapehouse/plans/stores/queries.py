@@ -66,9 +66,11 @@ def database_publish(spark: SparkSession, data_dir: str, url: str | None = None)
     Without a URL the database is a new one inside this process, which only local mode can write to.
     """
     database = Database(spark, url) if url else Database.embedded(spark)
-    fetched = replies.fetched_bars(read_table(spark, data_dir, "history_responses"))
-    return publish.inventory(
-        publish.publish_candles(database, read_table(spark, data_dir, "stored_candles"), fetched),
-        publish.publish_ticks(database, read_table(spark, data_dir, "captured_ticks"), "ticks"),
-        publish.publish_ticks(database, read_table(spark, data_dir, "index_ticks"), "index_ticks"),
+    publish.publish(
+        database,
+        history=read_table(spark, data_dir, "stored_candles"),
+        updates=replies.fetched_bars(read_table(spark, data_dir, "history_responses")),
+        ticks=read_table(spark, data_dir, "captured_ticks"),
+        index_ticks=read_table(spark, data_dir, "index_ticks"),
     )
+    return publish.inventory(database)

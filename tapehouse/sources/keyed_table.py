@@ -26,7 +26,7 @@ _COMMIT_NAME = re.compile(r"commit=(-?\d+)-(full|changes)-\w+")
 class _Commit:
     version: int
     full: bool
-    name: str
+    name: str = field(compare=False)
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ class KeyedTable:
         commits = self._current_commits()
         if not commits:
             return []
-        return [f"{self.path}/{commit.name}" for commit in self._attempts() if commit.version < commits[-1].version]
+        return [f"{self.path}/{commit.name}" for commit in self._attempts() if commit < commits[-1]]
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
