@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from tapehouse.cli import history, reports, stores, streams
 from tapehouse.session import open_session
+from tapehouse.sources import scratch
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -23,4 +24,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tapehouse").setLevel(logging.INFO)
-    args.run(open_session(args.master), args)
+    with scratch.temporary_copies():
+        args.run(open_session(args.master), args)

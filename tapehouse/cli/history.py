@@ -60,6 +60,14 @@ def refresh_equities(spark: SparkSession, args: Namespace) -> None:
     report_unwritten(run.manifest)
 
 
+@COMMANDS.taking(*MASTERS, *_BROKER, required("--table", "candle table to repair"), PERIOD)
+def repair_holes(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the trading days that are missing inside the listed equities' histories."""
+    table = candle_table(spark, args.table, args.period)
+    holes = refresh.repair_holes(read_masters(spark, args), _broker(spark, args), error_log=args.error_log, table=table)
+    holes.groupBy().sum("n_sessions", "sessions_filled", "bars_added").show()
+
+
 @COMMANDS.taking(
     *MASTERS,
     *_BROKER,

@@ -27,6 +27,7 @@ _FEED_OUTPUTS = {
     "quote-board": boards.QuoteBoard,
     "minute-candles": boards.minute_candles,
     "price-swings": boards.price_swings,
+    "rates": boards.RateMonitor,
     "silences": alerts.silence_watch,
     "circuit-alerts": alerts.circuit_watch,
 }
@@ -70,7 +71,7 @@ def keep_account_books(spark: SparkSession, args: Namespace) -> None:
 
 @COMMANDS.taking(option("output", "what to make of the feed", choices=_FEED_OUTPUTS), *_STREAM, _TARGET)
 def follow_feed(spark: SparkSession, args: Namespace) -> None:
-    """Keep trails, lite ticks, a quote board, minute candles or alerts from the feed."""
+    """Keep trails, lite ticks, a quote board, minute candles, message rates or alerts from the feed."""
     _follow(spark, args, _FEED_OUTPUTS[args.output](spark, args.target).start)
 
 

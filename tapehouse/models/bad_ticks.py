@@ -17,6 +17,10 @@ MIN_OBSERVATIONS = 20
 SUSPICIOUS_SCORE = 6.0
 
 _SERIES = ("source", "symbol")
+# The book drifts away from an old last price, and that is no fault.
+_JUST_TRADED = "double(exch_feed_time) - last_traded_time <= 5"
+# Small trades, thin books and tight spreads are everyday; only the other direction is suspect.
+_ONLY_IF_HIGH = ("spread", "trade_size", "book_size")
 # The middle nine tenths of a normal distribution span this many standard deviations.
 _CENTRAL_WIDTH = 3.29
 # The least spread that each measure is taken to have, so that a quiet symbol's first twitch is no alarm.
@@ -43,7 +47,7 @@ def measure(ticks: DataFrame, index_ticks: DataFrame) -> DataFrame:
         "vol_traded_today",
         *named(
             is_faulty=" OR ".join(f"({check})" for check in TICK_FAULTS.values()),
-            price_off_book=f"if({TWO_SIDED_BOOK}, ln(ltp / {book.MID}), NULL)",
+            price_off_book=f"if({TWO_SIDED_BOOK} AND {_JUST_TRADED}, ln(ltp / {book.MID}), NULL)",
             spread=f"if({TWO_SIDED_BOOK}, ln({book.RELATIVE_SPREAD}), NULL)",
             trade_size="ln(last_traded_qty)",
             book_size=f"if({TWO_SIDED_BOOK}, ln({book.BOOK_SIZE}), NULL)",
@@ -73,10 +77,11 @@ def score(measured: DataFrame, norms: DataFrame) -> DataFrame:
     """Each tick's greatest distance from normal, in scales, with the measure that gave it as ``reason``."""
     # A price counts only as far as the next tick takes the move back; a jump that holds is news.
     spike = "if(price_move * next_move < 0, signum(price_move) * least(abs(price_move), abs(next_move)), 0)"
-    observed = {**{name: name for name in _MIN_SCALES}, "price_move": spike}
+    deviations = {name: f"abs({name} - {name}_centre)" for name in _MIN_SCALES}
+    deviations |= {name: f"{deviations[name]} * int({name} > {name}_centre)" for name in _ONLY_IF_HIGH}
+    deviations["price_move"] = f"abs({spike} - price_move_centre)"
     distances = ", ".join(
-        f"named_struct('score', abs({value} - {name}_centre) / {name}_scale, 'reason', '{name}')"
-        for name, value in observed.items()
+        f"named_struct('score', {deviation} / {name}_scale, 'reason', '{name}')" for name, deviation in deviations.items()
     )
     return (
         lookup(measured, norms, _SERIES)

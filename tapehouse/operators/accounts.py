@@ -20,6 +20,7 @@ KEYED_CHANNELS = ("OnOrders", "OnTrades", "OnPositions")
 _TRADE_FIELDS = {
     "orderId": IDENTIFIER,
     "symbol": TEXT,
+    "productType": TEXT,
     "side": number("INT"),
     "qty": number("BIGINT"),
     "price": number("DOUBLE"),
@@ -64,7 +65,7 @@ def valid_trades(events: DataFrame) -> DataFrame:
             *named(
                 first_seq="min(seq)",
                 traded_at="min_by(recv_ts, seq)",
-                terms="max_by(struct(orderId AS order_id, symbol, side, qty, price), seq)",
+                terms="max_by(struct(orderId AS order_id, symbol, productType AS product, side, qty, price), seq)",
             )
         )
     )
@@ -90,6 +91,23 @@ def reconcile_fills(events: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_positions(events: DataFrame) -> DataFrame:
+    """Per account, symbol and product, the position that the broker reports beside the one its trades add up to."""
+    holding = ["account_id", "symbol", "product"]
+    reports = _identified(events, ("OnPositions",), {"symbol": TEXT, "productType": TEXT, "netQty": number("BIGINT")})
+    reports = reports.selectExpr("account_id", "id", "seq", "symbol", "productType AS product", "netQty AS reported")
+    traded = valid_trades(events).select(*holding, *named(traded="side * qty"))
+    finding = "CASE WHEN reported_qty IS NULL THEN 'unreported' WHEN reported_qty = traded_qty THEN 'matched' ELSE 'mismatch' END"
+    return (
+        newest(reports, ["account_id", "id"], by=["seq"])
+        .where("symbol != ''")
+        .unionByName(traded, allowMissingColumns=True)
+        .groupBy(*holding)
+        .agg(*named(reported_qty="sum(reported)", traded_qty="coalesce(sum(traded), 0)"))
+        .select("*", *named(finding=finding))
+    )
+
+
 def fifo_pnl(events: DataFrame) -> DataFrame:
     """Realized profit and the open position per account and symbol, first in, first out.
 

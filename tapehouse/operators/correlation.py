@@ -99,10 +99,11 @@ def _over_tile_pairs(series: DataFrame, reduce: Callable[[list[_Scores]], pd.Dat
     # Histories of like length share a tile, so most products run over few days.
     queue = eligible.selectExpr("*", "first_session IS NOT NULL AS everyone")
     numbered = Timeline.of(queue, ["everyone"], ["first_session", "symbol"], n_symbols).running(place=position())
-    n_tasks = min(n_tiles * n_tiles, int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # The tiles are small beside the arithmetic on them, so Spark must not merge partitions by size.
+    n_tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         numbered.rows.selectExpr("symbol", "sessions", "returns", f"(place - 1) DIV {tile_size} AS tile")
-        .repartition(min(n_tiles, n_tasks), "tile")
+        .repartition(n_tasks, "tile")
         .selectExpr("*", f"explode(sequence(0, {n_tiles - 1})) AS partner")
         .selectExpr("* EXCEPT (partner)", f"least(tile, partner) * {n_tiles} + greatest(tile, partner) AS pair")
         .repartition(n_tasks, "pair")

@@ -99,10 +99,14 @@ def subscriptions(symbols: DataFrame) -> DataFrame:
     return symbols.selectExpr("symbol", "kind", f"explode({channels}) AS channel")
 
 
+def on_channels(feed: DataFrame) -> DataFrame:
+    """The decoded data messages that name a symbol, with the ``channel`` that delivers them."""
+    return decode(feed).where(f"{HAS_SYMBOL} AND {IS_DATA}").select("*", *named(channel=translated("type", CHANNELS)))
+
+
 def subscribed_messages(feed: DataFrame, subscribed: DataFrame) -> DataFrame:
     """The raw messages whose symbol and channel are among the ``subscriptions``."""
-    messages = decode(feed).select("*", *named(channel=translated("type", CHANNELS))).where("channel IS NOT NULL")
-    delivered = lookup(messages, subscribed, ["symbol", "channel"], "inner")
+    delivered = lookup(on_channels(feed), subscribed, ["symbol", "channel"], "inner")
     return delivered.select("seq", "recv_ts", "symbol", "kind", "channel", "message")
 
 

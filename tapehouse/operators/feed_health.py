@@ -1,6 +1,7 @@
 """Watching the feed: lateness, latency, silences, lost subscriptions and circuit limits."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapehouse.functions import clock, named
 from tapehouse.operators import feed
@@ -68,6 +69,31 @@ def active_symbols(ticks: DataFrame) -> DataFrame:
     )
 
 
+def subscription_coverage(messages: DataFrame, subscribed: DataFrame) -> DataFrame:
+    """Per symbol and channel that is subscribed or was heard: ``delivered``, ``silent`` or ``unsolicited``."""
+    heard = (
+        feed.once(feed.on_channels(messages).select("symbol", "channel", "seq", "recv_ts"))
+        .groupBy("symbol", "channel")
+        .agg(*named(n_messages="count(*)", first_ts="min(recv_ts)", last_ts="max(recv_ts)"))
+    )
+    finding = "CASE WHEN kind IS NULL THEN 'unsolicited' WHEN n_messages = 0 THEN 'silent' ELSE 'delivered' END"
+    return subscribed.join(heard, ["symbol", "channel"], "full").fillna({"n_messages": 0}).select("*", *named(finding=finding))
+
+
+def message_rates(messages: DataFrame, lateness: str) -> DataFrame:
+    """The deliveries of each minute by sort, replays included. On a stream a minute stays open for ``lateness``."""
+    counts = {
+        "n_messages": "count(*)",
+        "n_quotes": f"count_if({feed.IS_QUOTE})",
+        "n_depth": "count_if(type = 'dp')",
+        "n_control": f"count_if({feed.IS_CONTROL})",
+        "n_broken": "count_if(NOT is_object)",
+        "n_bytes": "coalesce(sum(octet_length(message)), 0)",
+    }
+    minutes = feed.decode(messages).withWatermark("recv_ts", lateness).groupBy(F.window("recv_ts", "1 minute"))
+    return minutes.agg(*named(**counts)).selectExpr("window.start AS minute_ts", *counts)
+
+
 def signs_of_life(messages: DataFrame) -> DataFrame:
     """The data messages as ``symbol, trade_date, seq, recv_ts``."""
     data = feed.decode(messages).where(f"{feed.HAS_SYMBOL} AND {feed.IS_DATA}")

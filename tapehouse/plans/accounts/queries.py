@@ -11,6 +11,11 @@ def order_fill_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.reconcile_fills(read_table(spark, data_dir, "account_events"))
 
 
+def position_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position as the broker reports it, beside the sum of the trades received for it."""
+    return accounts.reconcile_positions(read_table(spark, data_dir, "account_events"))
+
+
 def fifo_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's realized profit and open position per symbol, first in, first out."""
     return accounts.fifo_pnl(read_table(spark, data_dir, "account_events"))

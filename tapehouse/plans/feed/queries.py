@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.operators import feed, feed_health, fusion, gates, quotes
+from tapehouse.operators import feed, feed_health, fusion, gates, quotes, universe
 from tapehouse.sources.tables import read_table
 
 
@@ -49,3 +49,9 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the delay between exchange and capture, per quarter hour."""
     return feed_health.latency_quantiles(read_table(spark, data_dir, "feed_messages"))
+
+
+def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions that never delivered a message, and messages that nobody subscribed to."""
+    subscribed = feed.subscriptions(universe.listed(read_table(spark, data_dir, "symbol_masters")))
+    return feed_health.subscription_coverage(read_table(spark, data_dir, "feed_messages"), subscribed)

@@ -105,6 +105,13 @@ def live_price_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
+def live_feed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's messages and bytes per minute, by sort, to watch its load and its share of garbage."""
+    job = boards.RateMonitor(spark, new_path(spark, "feed-rates"))
+    _run_on_feed(spark, data_dir, job.start)
+    return job.table.read()
+
+
 def candle_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle table after every broker reply has been upserted as it arrived."""
     table = traced_candle_table(spark, new_path(spark, "candles"))

@@ -75,6 +75,11 @@ def gapless_refresh_daily_bars(spark: SparkSession, data_dir: str, now: datetime
     return candles.daily_bars(table.read()).join(run.starts.select("symbol"), "symbol")
 
 
+def history_hole_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of trading days missing inside the candle table, and how much of each a targeted fetch filled in."""
+    return refresh.repair_holes(**_job_inputs(spark, data_dir), table=_stored_table(spark, data_dir))
+
+
 def option_archive_reload(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Every line of the option archives after a year's reload, and whether this run wrote its file."""
     root = archive_folder(spark, data_dir)

@@ -1,12 +1,14 @@
 """Importing, exporting, auditing, merging and publishing candle history."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.jobs import publish, upkeep
 from tapehouse.operators import candle_checks, replies, universe
 from tapehouse.sources import archives, candle_csv, scratch
 from tapehouse.sources.archives import Archives
-from tapehouse.sources.database import Database
+from tapehouse.sources.database import Database, embedded
 from tapehouse.sources.tables import read_table
 
 
@@ -65,12 +67,12 @@ def database_publish(spark: SparkSession, data_dir: str, url: str | None = None)
 
     Without a URL the database is a new one inside this process, which only local mode can write to.
     """
-    database = Database(spark, url) if url else Database.embedded(spark)
-    publish.publish(
-        database,
-        history=read_table(spark, data_dir, "stored_candles"),
-        updates=replies.fetched_bars(read_table(spark, data_dir, "history_responses")),
-        ticks=read_table(spark, data_dir, "captured_ticks"),
-        index_ticks=read_table(spark, data_dir, "index_ticks"),
-    )
-    return publish.inventory(database)
+    with nullcontext(Database(spark, url)) if url else embedded(spark) as database:
+        publish.publish(
+            database,
+            history=read_table(spark, data_dir, "stored_candles"),
+            updates=replies.fetched_bars(read_table(spark, data_dir, "history_responses")),
+            ticks=read_table(spark, data_dir, "captured_ticks"),
+            index_ticks=read_table(spark, data_dir, "index_ticks"),
+        )
+        return scratch.materialize(publish.inventory(database), "inventory")

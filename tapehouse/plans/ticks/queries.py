@@ -21,6 +21,11 @@ def tick_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select("tick_id", "symbol", "faults")
 
 
+def tick_minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute bars rebuilt from the stored ticks; for futures there is no other minute history."""
+    return ticks.minute_candles(read_table(spark, data_dir, "captured_ticks"))
+
+
 def tick_candle_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured equity trades checked against the broker's bars for the same minutes."""
     captured = read_table(spark, data_dir, "captured_ticks")

@@ -23,6 +23,10 @@ class Folder:
         """Make the folder if it is absent."""
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete the folder. Only for one that the running job has made itself."""
+        self._system.delete(self._path, True)
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""
         return self._system.exists(self._path_class(self._path, name))

@@ -3,10 +3,16 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.sources.folders import Folder
+
+_copies: ContextVar[list[Folder]] = ContextVar("copies")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -34,7 +40,24 @@ def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. The copy outlives any executor."""
-    return write_and_read(rows, new_path(rows.sparkSession, label))
+    path = new_path(rows.sparkSession, label)
+    copy = write_and_read(rows, path)
+    if (copies := _copies.get(None)) is not None:
+        copies.append(Folder(rows.sparkSession, path))
+    return copy
+
+
+@contextmanager
+def temporary_copies() -> Iterator[None]:
+    """On leaving, remove the copies that ``materialize`` made inside this block, and nothing else."""
+    copies: list[Folder] = []
+    outer = _copies.set(copies)
+    try:
+        yield
+    finally:
+        _copies.reset(outer)
+        for copy in copies:
+            copy.remove()
 
 
 def set_aside(rows: DataFrame, label: str) -> DataFrame:

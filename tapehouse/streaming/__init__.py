@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the landed market feed, order sockets and broker replies.
 
-Nothing bounds how late a message or its replay may come, so no job drops rows behind a watermark.
-What a job must remember lies in Parquet tables beside its output, and each micro-batch is worked
-off with the ordinary batch operators. A busy symbol is then spread over tasks just as in a batch
-job, which keyed state could not do.
+Nothing bounds how late a message or its replay may come, so no job that stores market data drops
+rows behind a watermark. What such a job must remember lies in Parquet tables, and each micro-batch
+is worked off with the ordinary batch operators. A busy symbol is then spread over tasks just as in
+a batch job, which state keyed by symbol could not do.
 """

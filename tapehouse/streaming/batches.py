@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.functions import clock, named
+from tapehouse.sources import scratch
 from tapehouse.sources.keyed_table import KeyedTable
 
 
@@ -41,6 +42,7 @@ class Batch(ExitStack):
     def __init__(self, rows: DataFrame):
         super().__init__()
         self.rows = rows
+        self.enter_context(scratch.temporary_copies())
 
     @cached_property
     def _extent(self) -> Row:

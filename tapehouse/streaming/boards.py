@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.functions import clock, named
-from tapehouse.operators import accounts, quotes, replies
+from tapehouse.operators import accounts, feed_health, quotes, replies
 from tapehouse.schemas import CANDLE, TICK_FIELDS, ddl
 from tapehouse.sources.keyed_table import KeyedTable
 from tapehouse.streaming.batches import Batch, Run, for_each_batch
@@ -28,6 +28,23 @@ class QuoteBoard:
         return run.start(quotes.board(messages), self.table.upsert, mode="update")
 
 
+class RateMonitor:
+    """The feed's traffic per minute, in ``table``.
+
+    This is a gauge, not a record, so it may forget a minute once the receive times are ``lateness`` past it.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, lateness: str = "1 day"):
+        counts = ("n_messages", "n_quotes", "n_depth", "n_control", "n_broken", "n_bytes")
+        schema = f"minute_ts TIMESTAMP, {ddl(dict.fromkeys(counts, 'BIGINT'))}"
+        self.table = KeyedTable(spark, target, schema, ["minute_ts"], compact_after=_COMPACT_AFTER)
+        self._lateness = lateness
+
+    def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
+        """Follow a stream of ``seq, recv_ts, message``."""
+        return run.start(feed_health.message_rates(messages, self._lateness), self.table.upsert, mode="update")
+
+
 class AccountBooks:
     """Every account's current orders, trades and positions, in ``table``."""
 

@@ -9,7 +9,7 @@ import pytest
 from tapehouse.jobs import publish
 from tapehouse.sources import scratch
 from tapehouse.sources.candle_table import candle_table
-from tapehouse.sources.database import Database, Table
+from tapehouse.sources.database import Table, embedded
 from tests.support import NAN, OPEN, after_open, assert_rows, final_plan, flat_bar, frame, ist, tuples
 
 
@@ -59,8 +59,13 @@ def test_a_filter_on_the_period_opens_only_its_folders(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(period" in final_plan(february)
 
 
-def test_publishing_upserts_candles_and_appends_each_tick_once(spark):
-    database = Database.embedded(spark)
+@pytest.fixture
+def database(spark):
+    with embedded(spark) as opened:
+        yield opened
+
+
+def test_publishing_upserts_candles_and_appends_each_tick_once(spark, database):
     history = frame(spark, "stored_candles", [flat_bar(symbol, OPEN, 1) for symbol in ("A", "A ", "a'é")])
     updates = frame(spark, "stored_candles", [flat_bar("A", OPEN, None), flat_bar("A ", OPEN, 4), flat_bar("A ", after_open(60), 2)])
     ticks = [{"tick_id": n, "symbol": "A", "recv_ts": after_open(n / 4), "ltp": ltp} for n, ltp in enumerate([3, NAN, 5])]
@@ -75,8 +80,8 @@ def test_publishing_upserts_candles_and_appends_each_tick_once(spark):
     assert_rows(publish.inventory(database), expected)
 
 
-def test_an_insert_recovers_from_rows_that_a_lost_task_had_committed(spark, monkeypatch):
-    table = publish.candles_in(Database.embedded(spark))
+def test_an_insert_recovers_from_rows_that_a_lost_task_had_committed(spark, database, monkeypatch):
+    table = publish.candles_in(database)
     table.insert_missing(bars(spark, a=1))
     outdated_views, read = [table.read().limit(0)], Table.read
     monkeypatch.setattr(Table, "read", lambda self: outdated_views.pop() if outdated_views else read(self))
@@ -88,6 +93,17 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch.new_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_copies_made_inside_the_block_are_removed(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    earlier = scratch.materialize(spark.range(1), "earlier")
+    with scratch.temporary_copies():
+        copy, report = scratch.materialize(earlier, "copy"), scratch.set_aside(earlier, "report")
+        assert exists(copy)
+    assert exists(earlier) and exists(report) and not exists(copy)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
