@@ -7,7 +7,16 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from tapehouse.cli.options import MASTERS, PERIOD, Commands, option, read_input, read_masters, report_unwritten, required
+from tapehouse.cli.options import (
+    MASTERS,
+    PERIOD,
+    Commands,
+    option,
+    read_input,
+    read_masters,
+    report_unwritten,
+    required,
+)
 from tapehouse.functions.clock import IST
 from tapehouse.jobs import fetch, refresh
 from tapehouse.operators import requests
@@ -24,7 +33,9 @@ _BROKER = (
     option("--pause", "seconds to wait after each successful call", type=float, default=LiveBroker.pause_seconds),
     required("--error-log", "table to which failed requests are appended"),
 )
-_NOW = option("--now", "end of the history to fetch, in ISO format; by default the present", type=datetime.fromisoformat)
+_NOW = option(
+    "--now", "end of the history to fetch, in ISO format; by default the present", type=datetime.fromisoformat
+)
 
 
 def _broker(spark: SparkSession, args: Namespace, stand_in: type = RecordedHistory):
@@ -43,7 +54,9 @@ def _broker(spark: SparkSession, args: Namespace, stand_in: type = RecordedHisto
     PERIOD,
     option("--archives", "folder whose equity archives to refresh"),
     option("--years", "history for a new symbol; by default 3 with a table and 10 without", type=int),
-    option("--resume", "where a known symbol resumes", choices=[each.value for each in requests.Resume], default="last-bar"),
+    option(
+        "--resume", "where a known symbol resumes", choices=[each.value for each in requests.Resume], default="last-bar"
+    ),
 )
 def refresh_equities(spark: SparkSession, args: Namespace) -> None:
     """Bring the listed equities up to date in a candle table, their archives or both."""
@@ -99,7 +112,9 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     """Fetch the listed equities' history in date chunks and keep the raw replies as JSON."""
     today = args.today or datetime.now(IST).date()
     chunks = fetch.backfill_by_dates(
-        read_masters(spark, args), _broker(spark, args), today, folder=args.folder, error_log=args.error_log, years=args.years
+        read_masters(
+            spark, args
+        ), _broker(spark, args), today, folder=args.folder, error_log=args.error_log, years=args.years
     )
     chunks.groupBy("status").count().show()
 
@@ -112,5 +127,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def fetch_requests(spark: SparkSession, args: Namespace) -> None:
     """Send a table of history requests to the broker."""
     wanted = spark.read.schema(REQUEST).parquet(args.requests)
-    outcomes = fetch.fetch_requests(wanted, _broker(spark, args, RecordedCalls), target=args.target, error_log=args.error_log)
+    outcomes = fetch.fetch_requests(
+        wanted, _broker(spark, args, RecordedCalls), target=args.target, error_log=args.error_log
+    )
     outcomes.groupBy("status").count().show()

@@ -4,7 +4,16 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tapehouse.cli.options import MASTERS, PERIOD, Commands, option, read_input, read_masters, report_unwritten, required
+from tapehouse.cli.options import (
+    MASTERS,
+    PERIOD,
+    Commands,
+    option,
+    read_input,
+    read_masters,
+    report_unwritten,
+    required,
+)
 from tapehouse.jobs import publish as publishing
 from tapehouse.jobs import upkeep
 from tapehouse.operators import universe
@@ -26,7 +35,9 @@ def audit_archives(spark: SparkSession, args: Namespace) -> None:
     archives.audit(Archives.in_folder(spark, args.archives), symbols).write.parquet(args.report)
 
 
-@COMMANDS.taking(_ARCHIVES, required("--target", "new Parquet table"), required("--report", "new table of unreadable files"))
+@COMMANDS.taking(
+    _ARCHIVES, required("--target", "new Parquet table"), required("--report", "new table of unreadable files")
+)
 def import_archives(spark: SparkSession, args: Namespace) -> None:
     """Load all readable archives into one Parquet table."""
     upkeep.import_archives(Archives.in_folder(spark, args.archives), args.target, args.report)

@@ -57,7 +57,9 @@ def capture_index_futures(spark: SparkSession, args: Namespace) -> None:
     _follow(spark, args, job.start)
 
 
-@COMMANDS.taking(*_STREAM, _TARGET, option("--channels", "comma list of channels to keep", default=accounts.ALL_CHANNELS))
+@COMMANDS.taking(
+    *_STREAM, _TARGET, option("--channels", "comma list of channels to keep", default=accounts.ALL_CHANNELS)
+)
 def capture_accounts(spark: SparkSession, args: Namespace) -> None:
     """Split the order socket into orders, trades, positions and general events."""
     _follow(spark, args, relays.account_channels(spark, args.target, args.channels).start, "account_events")
@@ -90,7 +92,9 @@ def filter_feed(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.taking(required("--rules", "Parquet table of thresholds"), *_STREAM, _TARGET)
 def unsubscribe_above(spark: SparkSession, args: Namespace) -> None:
     """Pass on each symbol's quotes until its price exceeds its threshold."""
-    _follow(spark, args, alerts.ThresholdUnsubscriber(read_input(spark, args.rules, "unsubscribe_rules"), args.target).start)
+    _follow(
+        spark, args, alerts.ThresholdUnsubscriber(read_input(spark, args.rules, "unsubscribe_rules"), args.target).start
+    )
 
 
 @COMMANDS.taking(*_STREAM, required("--table", "candle table"), PERIOD)

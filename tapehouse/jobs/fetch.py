@@ -52,6 +52,8 @@ def backfill_by_dates(
         outcomes.drop("n_candles")
         .join(read_back, [*REQUEST_COLUMNS, "response_id"], "left")
         .select(
-            "symbol", *named(range_from="date(range_from)", range_to="date(range_to)", status=status), "response_id", "n_candles"
+            "symbol", *named(
+                range_from="date(range_from)", range_to="date(range_to)", status=status
+            ), "response_id", "n_candles"
         )
     )

@@ -44,7 +44,10 @@ def validate_candles(candles: DataFrame, target: str) -> DataFrame:
 
     Returns the quarantine, with each bar's ``faults``.
     """
-    judged = candle_checks.with_faults(candles).select("*", *named(verdict="if(size(faults) = 0, 'clean', 'quarantine')"))
+    judged = (
+        candle_checks.with_faults(candles)
+        .select("*", *named(verdict="if(size(faults) = 0, 'clean', 'quarantine')"))
+    )
     return write_and_read(judged, target, partition_by=["verdict"]).where("verdict = 'quarantine'").drop("verdict")
 
 

@@ -81,7 +81,8 @@ def score(measured: DataFrame, norms: DataFrame) -> DataFrame:
     deviations |= {name: f"{deviations[name]} * int({name} > {name}_centre)" for name in _ONLY_IF_HIGH}
     deviations["price_move"] = f"abs({spike} - price_move_centre)"
     distances = ", ".join(
-        f"named_struct('score', {deviation} / {name}_scale, 'reason', '{name}')" for name, deviation in deviations.items()
+        f"named_struct('score', {deviation} / {name}_scale, 'reason', '{name}')"
+        for name, deviation in deviations.items()
     )
     return (
         lookup(measured, norms, _SERIES)

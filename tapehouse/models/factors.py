@@ -65,6 +65,8 @@ def return_factors(series: DataFrame, n_factors: int = 3) -> DataFrame:
         for batch in batches:
             loadings = _standardised(batch, n_sessions) @ weights
             for number, place in enumerate(strongest):
-                yield batch[["symbol"]].assign(factor=number + 1, loading=loadings[:, number], variance_share=shares[place])
+                yield batch[["symbol"]].assign(
+                    factor=number + 1, loading=loadings[:, number], variance_share=shares[place]
+                )
 
     return kept.mapInPandas(project, _LOADINGS)

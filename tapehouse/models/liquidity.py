@@ -24,7 +24,9 @@ _Centres = list[tuple[float, ...]]
 
 def liquidity_measures(ticks: DataFrame) -> DataFrame:
     """Per symbol, the logarithms of its number of two-sided ticks, their mean spread and their mean top-level value."""
-    measures = named(log_ticks="ln(count(*))", log_spread=f"ln(avg({book.RELATIVE_SPREAD}))", log_depth=f"ln(avg({book.TOP_VALUE}))")
+    measures = named(
+        log_ticks="ln(count(*))", log_spread=f"ln(avg({book.RELATIVE_SPREAD}))", log_depth=f"ln(avg({book.TOP_VALUE}))"
+    )
     return ticks.where(TWO_SIDED_BOOK).groupBy("symbol").agg(*measures)
 
 
@@ -48,13 +50,18 @@ def _nearest(centres: _Centres) -> str:
 def _groups(points: DataFrame, segment: str, earlier_segment: str) -> list[Row]:
     centre = f"array({', '.join(f'avg({axis})' for axis in _AXES)})"
     labelled = points.select(*_AXES, *named(segment=segment, earlier=earlier_segment))
-    return sorted(labelled.groupBy("segment").agg(*named(centre=centre, n_moved="count_if(segment != earlier)")).collect())
+    return sorted(
+        labelled.groupBy("segment").agg(*named(centre=centre, n_moved="count_if(segment != earlier)")).collect()
+    )
 
 
 def _topped_up(points: DataFrame, centres: _Centres, k: int) -> _Centres:
     """Give each empty segment the point that is farthest from every centre, while there is one."""
     while len(centres) < k:
-        far = points.select("symbol", *_AXES, *named(distance=f"{_nearest(centres)}.distance")).where("distance > 1e-18")
+        far = (
+            points.select("symbol", *_AXES, *named(distance=f"{_nearest(centres)}.distance"))
+            .where("distance > 1e-18")
+        )
         farthest = far.orderBy(F.desc("distance"), "symbol").first()
         if farthest is None:
             break
@@ -77,7 +84,8 @@ def segment_symbols(ticks: DataFrame, k: int = 4) -> DataFrame:
         centres = _topped_up(points, [tuple(group.centre) for group in groups], k)
         next_segment = f"{_nearest(centres)}.segment"
         next_groups = _groups(points, next_segment, segment)
-        if len(next_groups) == len(groups) and sum(group.n_moved for group in next_groups) <= _SETTLED_SHARE * n_symbols:
+        n_moved = sum(group.n_moved for group in next_groups)
+        if len(next_groups) == len(groups) and n_moved <= _SETTLED_SHARE * n_symbols:
             break
         groups, segment = next_groups, next_segment
 

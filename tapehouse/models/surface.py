@@ -60,7 +60,12 @@ def fit_surfaces(quotes: DataFrame) -> DataFrame:
         )
         .repartition(*_SURFACE)
         .groupBy(*_SURFACE, "rho", "eta")
-        .agg(*named(terms="sort_array(collect_list(struct(years, theta)))", cost=f"sum(misfit) + {_CURVATURE_PENALTY}D * eta * eta"))
+        .agg(
+            *named(
+                terms="sort_array(collect_list(struct(years, theta)))",
+                cost=f"sum(misfit) + {_CURVATURE_PENALTY}D * eta * eta",
+            )
+        )
         .groupBy(*_SURFACE)
         .agg(*named(best="min_by(struct(rho, eta, terms), struct(cost, eta, rho))"))
         .select(*_SURFACE, "best.*")
@@ -104,16 +109,31 @@ def price_live_options(bars: DataFrame, candles: DataFrame) -> DataFrame:
 
     ``market_price`` and ``market_vol`` are those of the day's last trade, and null if the option did not trade.
     """
-    quotes = materialize(derivatives.with_implied_volatility(derivatives.last_trades_with_spot(bars, candles)), "quotes")
+    quotes = materialize(
+        derivatives.with_implied_volatility(derivatives.last_trades_with_spot(bars, candles)), "quotes"
+    )
     terms = ["symbol", "underlying", "expiry_date", "strike", "side"]
     live = (
         quotes.groupBy(*terms)
-        .agg(*named(first_date="min(trade_date)", trades="map_from_entries(collect_list(struct(trade_date, struct(price, implied_vol))))"))
-        .select("*", *named(trade_date="explode(if(first_date < expiry_date, sequence(first_date, expiry_date - 1), NULL))"))
-        .select(*terms, "trade_date", *named(trade="try_element_at(trades, trade_date)", share=tickers.equity_symbol("underlying")))
+        .agg(
+            *named(
+                first_date="min(trade_date)",
+                trades="map_from_entries(collect_list(struct(trade_date, struct(price, implied_vol))))",
+            )
+        )
+        .select(
+            "*", *named(trade_date="explode(if(first_date < expiry_date, sequence(first_date, expiry_date - 1), NULL))")
+        )
+        .select(
+            *terms,
+            "trade_date",
+            *named(trade="try_element_at(trades, trade_date)", share=tickers.equity_symbol("underlying")),
+        )
     )
     closes = daily_bars(candles).selectExpr("symbol AS share", "trade_date", "close AS spot")
     options = lookup(live, closes, ["share", "trade_date"], "inner").select(
-        *terms, "trade_date", "spot", *named(years=_YEARS_AT_CLOSE, market_price="trade.price", market_vol="trade.implied_vol")
+        *terms, "trade_date", "spot", *named(
+            years=_YEARS_AT_CLOSE, market_price="trade.price", market_vol="trade.implied_vol"
+        )
     )
     return price_options(options, fit_surfaces(quotes))

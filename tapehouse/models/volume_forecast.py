@@ -43,5 +43,10 @@ def forecast_last_days(candles: DataFrame, n_test_days: int = 10) -> DataFrame:
     if n_examples:
         features = fitting.affordable(FEATURES, 2, n_examples, _EXAMPLES_PER_EXTRA_FEATURE)
         training = fitting.training_set(days.where(f"is_example AND NOT {is_test}"), features, "log_volume")
-        forecast = fitting.linear_score(LinearRegression(solver="normal", regParam=fitting.RIDGE).fit(training), features)
-    return days.where(f"is_example AND {is_test}").select("symbol", "trade_date", "log_volume", *named(forecast=forecast))
+        forecast = fitting.linear_score(
+            LinearRegression(solver="normal", regParam=fitting.RIDGE).fit(training), features
+        )
+    return (
+        days.where(f"is_example AND {is_test}")
+        .select("symbol", "trade_date", "log_volume", *named(forecast=forecast))
+    )

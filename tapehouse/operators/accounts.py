@@ -81,7 +81,9 @@ def reconcile_fills(events: DataFrame) -> DataFrame:
         .groupBy("account_id", "order_id")
         .agg(*named(n_trades="count(*)", traded_qty="sum(qty)", mean_price="sum(qty * price) / sum(qty)"))
     )
-    finding = "CASE WHEN is_known IS NULL THEN 'unknown_order' WHEN filled_qty = traded_qty THEN 'matched' ELSE 'mismatch' END"
+    finding = """CASE
+        WHEN is_known IS NULL THEN 'unknown_order' WHEN filled_qty = traded_qty THEN 'matched' ELSE 'mismatch'
+    END"""
     return (
         current_orders(events)
         .selectExpr("*", "true AS is_known")
@@ -97,7 +99,9 @@ def reconcile_positions(events: DataFrame) -> DataFrame:
     reports = _identified(events, ("OnPositions",), {"symbol": TEXT, "productType": TEXT, "netQty": number("BIGINT")})
     reports = reports.selectExpr("account_id", "id", "seq", "symbol", "productType AS product", "netQty AS reported")
     traded = valid_trades(events).select(*holding, *named(traded="side * qty"))
-    finding = "CASE WHEN reported_qty IS NULL THEN 'unreported' WHEN reported_qty = traded_qty THEN 'matched' ELSE 'mismatch' END"
+    finding = """CASE
+        WHEN reported_qty IS NULL THEN 'unreported' WHEN reported_qty = traded_qty THEN 'matched' ELSE 'mismatch'
+    END"""
     return (
         newest(reports, ["account_id", "id"], by=["seq"])
         .where("symbol != ''")
@@ -116,7 +120,10 @@ def fifo_pnl(events: DataFrame) -> DataFrame:
     """
     holding = ["account_id", "symbol"]
     trades = materialize(valid_trades(events).select(*holding, "first_seq", "side", "qty", "price"), "trades")
-    matched = trades.groupBy(*holding).agg(*named(matched="least(sum(if(side = 1, qty, 0)), sum(if(side = -1, qty, 0)))"))
+    matched = (
+        trades.groupBy(*holding)
+        .agg(*named(matched="least(sum(if(side = 1, qty, 0)), sum(if(side = -1, qty, 0)))"))
+    )
     queued = Timeline.of(trades, [*holding, "side"], ["first_seq"]).running(units_so_far=total("qty")).rows
     return (
         lookup(queued, matched, holding, "inner")
@@ -141,5 +148,7 @@ def slippage(events: DataFrame, ticks: DataFrame) -> DataFrame:
     mids = ticks.where(TWO_SIDED_BOOK).select("symbol", "recv_ts", "tick_id", *named(mid=book.MID))
     n_rows = events.select("recv_ts").union(ticks.select("recv_ts")).count()
     return with_recent_tick(trades, mids, "symbol", "first_seq", n_rows).select(
-        *terms, *named(traded_at="recv_ts", mid="match.mid", slippage_bps="10000 * side * (price - match.mid) / match.mid")
+        *terms, *named(
+            traded_at="recv_ts", mid="match.mid", slippage_bps="10000 * side * (price - match.mid) / match.mid"
+        )
     )

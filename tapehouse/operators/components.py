@@ -37,7 +37,12 @@ def _is_flat(edges: DataFrame) -> bool:
 
 def least_reachable(links: DataFrame) -> DataFrame:
     """``node, parent`` for the two-column ``links``: the least node of its component, if that is another."""
-    edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct()
+    edges = (
+        links.toDF("a", "b")
+        .where("a != b")
+        .selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+        .distinct()
+    )
     while not _is_flat(edges):
         edges = materialize(_small_star(_large_star(edges)), "components")
     return edges

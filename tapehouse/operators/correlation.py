@@ -39,7 +39,10 @@ def return_series(candles: DataFrame) -> DataFrame:
     follows = f"lag(session_no) OVER ({BY_DAY}) = session_no - 1"
     series = (
         closes.join(trading_calendar(closes), "trade_date")
-        .select("symbol", *named(day=f"if({follows}, struct(session_no, ln(close / lag(close) OVER ({BY_DAY})) AS move), NULL)"))
+        .select(
+            "symbol",
+            *named(day=f"if({follows}, struct(session_no, ln(close / lag(close) OVER ({BY_DAY})) AS move), NULL)"),
+        )
         .groupBy("symbol")
         .agg(*named(days="sort_array(collect_list(day))"))
         .selectExpr("symbol", "days.session_no AS sessions", "days.move AS returns")
@@ -134,7 +137,9 @@ def correlated_peers(series: DataFrame, n: int = 5, tile_size: int = TILE_SIZE)
     def shortlist(views: list[_Scores]) -> pd.DataFrame:
         return pd.concat([found for scores in views for found in _best_peers(scores, n)])
 
-    candidates = _over_tile_pairs(series, shortlist, "symbol STRING, peer STRING, correlation DOUBLE, n_days BIGINT", tile_size)
+    candidates = _over_tile_pairs(
+        series, shortlist, "symbol STRING, peer STRING, correlation DOUBLE, n_days BIGINT", tile_size
+    )
     place = "row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer) AS place"
     return candidates.selectExpr("symbol", place, "peer", "correlation", "n_days").where(f"place <= {n}")
 
@@ -152,14 +157,18 @@ def _spanning_links(views: list[_Scores], threshold: float) -> pd.DataFrame:
     while (least[source] > least[target]).any():
         np.minimum.at(least, source, least[target])
         least = least[least]
-    links = pd.DataFrame({"symbol": names, "reaches": names[least], "n_links": np.bincount(source, minlength=len(names))})
+    links = pd.DataFrame(
+        {"symbol": names, "reaches": names[least], "n_links": np.bincount(source, minlength=len(names))}
+    )
     return links[links["n_links"] > 0]
 
 
 def correlation_clusters(series: DataFrame, threshold: float = 0.7, tile_size: int = TILE_SIZE) -> DataFrame:
     """Group the symbols of ``return_series`` that chains of correlations of at least ``threshold`` connect."""
     links = _over_tile_pairs(
-        series, lambda views: _spanning_links(views, threshold), "symbol STRING, reaches STRING, n_links BIGINT", tile_size
+        series, lambda views: _spanning_links(
+            views, threshold
+        ), "symbol STRING, reaches STRING, n_links BIGINT", tile_size
     )
     links = materialize(links, "links")
     parents = least_reachable(links.select("symbol", "reaches"))
@@ -171,4 +180,7 @@ def correlation_clusters(series: DataFrame, threshold: float = 0.7, tile_size: i
         .agg(*named(cluster_symbol="min(reaches)", n_links="sum(n_links)"))
     )
     sizes = members.groupBy("cluster_symbol").agg(*named(cluster_size="count(*)"))
-    return lookup(members, sizes, ["cluster_symbol"], "inner").select("symbol", "cluster_symbol", "cluster_size", "n_links")
+    return (
+        lookup(members, sizes, ["cluster_symbol"], "inner")
+        .select("symbol", "cluster_symbol", "cluster_size", "n_links")
+    )

@@ -50,7 +50,9 @@ def last_trades_with_spot(bars: DataFrame, candles: DataFrame) -> DataFrame:
     )
     closes = sound_bars(candles).selectExpr("symbol AS share", "ts", "close")
     matched = as_of_join(
-        trades, closes, "share", "ts", probe_id="xxhash64(symbol)", fact_id="unix_micros(ts)", rank=["ts"], n_rows=candles.count(), costly=True
+        trades, closes, "share", "ts", probe_id="xxhash64(symbol)", fact_id="unix_micros(ts)", rank=[
+            "ts"
+        ], n_rows=candles.count(), costly=True
     )
     spot = f"if({clock.trade_date('match.ts')} = trade_date, match.close, NULL)"
     return matched.select("*", *named(spot=spot, years=years_to_expiry("ts"))).drop("share", "match")
@@ -62,7 +64,10 @@ def with_implied_volatility(trades: DataFrame) -> DataFrame:
         WHEN spot IS NULL THEN 'no_spot' WHEN years <= 0 THEN 'expired'
         WHEN implied_vol IS NULL THEN 'no_solution' ELSE 'ok'
     END"""
-    return trades.withColumn("implied_vol", black_scholes.implied_volatility("price")).select("*", *named(status=status))
+    return (
+        trades.withColumn("implied_vol", black_scholes.implied_volatility("price"))
+        .select("*", *named(status=status))
+    )
 
 
 def continuous_futures(bars: DataFrame) -> DataFrame:
@@ -90,6 +95,10 @@ def continuous_futures(bars: DataFrame) -> DataFrame:
             ratio=f"try_element_at(lag(closes) {by_day}, front.symbol) / lag(front.close) {by_day}",
         ),
     )
-    later_days = Window.partitionBy("underlying").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    later_days = (
+        Window.partitionBy("underlying")
+        .orderBy(F.desc("trade_date"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     later_rolls = F.coalesce(F.product("ratio").over(later_days), F.lit(1.0))
     return series.withColumn("adjusted_close", F.col("close") * later_rolls).drop("ratio")

@@ -25,7 +25,10 @@ def late_messages(messages: DataFrame) -> DataFrame:
         .groupBy("symbol", *named(trade_date=_TRADE_DATE), "seq", "exch_feed_time")
         .agg(*named(copies="count(*)"))
     )
-    ordered = Timeline.of(distinct, _SYMBOL_DAY, ["seq"], messages.count(), costly=True).running(reached=highest_before("exch_feed_time"))
+    ordered = (
+        Timeline.of(distinct, _SYMBOL_DAY, ["seq"], messages.count(), costly=True)
+        .running(reached=highest_before("exch_feed_time"))
+    )
     return ordered.rows.groupBy(*_SYMBOL_DAY).agg(
         *named(
             n_messages="count(*)",
@@ -77,7 +80,11 @@ def subscription_coverage(messages: DataFrame, subscribed: DataFrame) -> DataFra
         .agg(*named(n_messages="count(*)", first_ts="min(recv_ts)", last_ts="max(recv_ts)"))
     )
     finding = "CASE WHEN kind IS NULL THEN 'unsolicited' WHEN n_messages = 0 THEN 'silent' ELSE 'delivered' END"
-    return subscribed.join(heard, ["symbol", "channel"], "full").fillna({"n_messages": 0}).select("*", *named(finding=finding))
+    return (
+        subscribed.join(heard, ["symbol", "channel"], "full")
+        .fillna({"n_messages": 0})
+        .select("*", *named(finding=finding))
+    )
 
 
 def message_rates(messages: DataFrame, lateness: str) -> DataFrame:
@@ -109,7 +116,9 @@ def silences(signs: DataFrame, n_rows: int | None = None, min_seconds: int = 300
     """The ``signs_of_life`` that end a pause of more than ``min_seconds`` within a date."""
     ordered = Timeline.of(signs, _SYMBOL_DAY, ["seq"], n_rows).running(silent_from=highest_before("recv_ts"))
     pauses = ordered.rows.select(
-        "seq", "symbol", "silent_from", "recv_ts", *named(silent_seconds=clock.seconds_between("silent_from", "recv_ts"))
+        "seq", "symbol", "silent_from", "recv_ts", *named(
+            silent_seconds=clock.seconds_between("silent_from", "recv_ts")
+        )
     )
     return pauses.where(f"silent_seconds > {min_seconds}")
 

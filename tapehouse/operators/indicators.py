@@ -33,7 +33,9 @@ def volume_profile(candles: DataFrame) -> DataFrame:
         .where("day_volume > 0")
         .selectExpr("symbol", "day_volume", "posexplode(volumes) AS (slot, volume)")
         .groupBy("symbol", "slot")
-        .agg(*named(n_days="count(*)", mean_share="avg(volume / day_volume)", median_share="median(volume / day_volume)"))
+        .agg(
+            *named(n_days="count(*)", mean_share="avg(volume / day_volume)", median_share="median(volume / day_volume)")
+        )
     )
 
 
@@ -45,6 +47,7 @@ def _close_blocks(candles: DataFrame, n_earlier: int) -> DataFrame:
 def bollinger_bands(candles: DataFrame, n_bars: int = 20, deviations: float = 2.0) -> DataFrame:
     """The mean of the last ``n_bars`` closes, with bands around it; null until there are that many."""
     over = f"OVER (PARTITION BY symbol, block ORDER BY ts ROWS {n_bars - 1} PRECEDING)"
+    bands = named(upper_band="middle_band + width", lower_band="middle_band - width")
     return (
         _close_blocks(candles, n_bars - 1)
         .select(
@@ -55,9 +58,7 @@ def bollinger_bands(candles: DataFrame, n_bars: int = 20, deviations: float = 2.
             ),
         )
         .where("NOT is_history")
-        .selectExpr(
-            "symbol", "ts", "close", "middle_band", "middle_band + width AS upper_band", "middle_band - width AS lower_band"
-        )
+        .select("symbol", "ts", "close", "middle_band", *bands)
     )
 
 
@@ -78,7 +79,9 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
         signal_slow=("ema_slow", signal_alpha),
     )
     return smoothed.where("NOT is_history").select(
-        "symbol", "ts", "ema_fast", "ema_slow", *named(macd="ema_fast - ema_slow", signal_line="signal_fast - signal_slow")
+        "symbol", "ts", "ema_fast", "ema_slow", *named(
+            macd="ema_fast - ema_slow", signal_line="signal_fast - signal_slow"
+        )
     )
 
 

@@ -14,7 +14,11 @@ MAX_QUOTE_AGE_SECONDS = 300
 
 def spread_and_depth(ticks: DataFrame) -> DataFrame:
     """Per symbol and date, measures of the two-sided books, each weighted by how long it stood."""
-    measures = {"spread_bps": f"10000 * {book.RELATIVE_SPREAD}", "book_size": book.BOOK_SIZE, "bid_share": book.BID_SHARE}
+    measures = {
+        "spread_bps": f"10000 * {book.RELATIVE_SPREAD}",
+        "book_size": book.BOOK_SIZE,
+        "bid_share": book.BID_SHARE,
+    }
     books = with_trade_date(ticks).select(
         *SYMBOL_DAY,
         "recv_ts",
@@ -59,7 +63,10 @@ def signed_order_flow(ticks: DataFrame, period_seconds: int = 5 * clock.MINUTE)
             side="coalesce(quoted_side, last_move, 0)",
         ),
     )
-    volumes = {f"{name}_volume": f"sum(if(side = {side}, volume, 0))" for name, side in (("buy", 1), ("sell", -1), ("unknown", 0))}
+    volumes = {
+        f"{name}_volume": f"sum(if(side = {side}, volume, 0))"
+        for name, side in (("buy", 1), ("sell", -1), ("unknown", 0))
+    }
     return trades.groupBy(*SYMBOL_DAY, "period_start").agg(*named(n_trades="count(*)", **volumes)).drop("trade_date")
 
 
@@ -88,7 +95,9 @@ def futures_basis(ticks: DataFrame, index_ticks: DataFrame) -> DataFrame:
     )
     known_indices = indices.selectExpr("symbol AS index", "symbol AS known_index").distinct()
     probes = lookup(futures, known_indices, ["index"]).select(
-        "tick_id", "symbol", "recv_ts", "ltp", *named(spot=f"coalesce(known_index, {tickers.equity_symbol('underlying')})")
+        "tick_id", "symbol", "recv_ts", "ltp", *named(
+            spot=f"coalesce(known_index, {tickers.equity_symbol('underlying')})"
+        )
     )
     n_rows = ticks.select("tick_id").union(index_ticks.select("tick_id")).count()
     return with_recent_tick(probes, spots, "spot", "tick_id", n_rows).select(
@@ -106,7 +115,9 @@ def _quarter_hour_returns(prices: DataFrame, max_return: float) -> DataFrame:
     return (
         prices.groupBy("symbol", *named(period=f"floor(unix_seconds(recv_ts) / {clock.QUARTER_HOUR})"))
         .agg(*named(price="max_by(ltp, struct(recv_ts, tick_id))"))
-        .select("symbol", "period", *named(move=f"if(lag(period) {over} = period - 1, ln(price / lag(price) {over}), NULL)"))
+        .select(
+            "symbol", "period", *named(move=f"if(lag(period) {over} = period - 1, ln(price / lag(price) {over}), NULL)")
+        )
         .where(f"abs(move) <= {max_return}D")
     )
 
@@ -118,7 +129,9 @@ def index_beta(ticks: DataFrame, index_ticks: DataFrame, min_periods: int = 10,
     """
     index_prices = _prices(index_ticks)
     busiest = index_prices.groupBy("symbol").count().orderBy(F.desc("count"), "symbol").limit(1)
-    market = _quarter_hour_returns(index_prices.join(F.broadcast(busiest), "symbol", "left_semi"), max_return).selectExpr(
+    market = _quarter_hour_returns(
+        index_prices.join(F.broadcast(busiest), "symbol", "left_semi"), max_return
+    ).selectExpr(
         "symbol AS benchmark", "period", "move AS market_move"
     )
     covariance = "covar_pop(move, market_move)"

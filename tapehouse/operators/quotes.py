@@ -47,7 +47,9 @@ def answer_requests(requests: DataFrame, messages: DataFrame) -> DataFrame:
         n_rows=asked.select("recv_ts").union(messages.select("recv_ts")).count(),
         costly=True,
     )
-    return answered.select("request_id", "symbol", *(f"match.{name}" for name in ("seq", "recv_ts", "ltp", *LOOKUP_FIELDS)))
+    return answered.select(
+        "request_id", "symbol", *(f"match.{name}" for name in ("seq", "recv_ts", "ltp", *LOOKUP_FIELDS))
+    )
 
 
 def depth_snapshot(messages: DataFrame) -> DataFrame:
@@ -76,7 +78,9 @@ def trade_reports(messages: DataFrame) -> DataFrame:
     """The quotes that report a recent trade, with ``ts``, the time of that trade."""
     decoded = feed.decode(messages, ["ltp", "last_traded_time", "vol_traded_today", "last_traded_qty"])
     age = clock.seconds_since_epoch_time("last_traded_time", "recv_ts")
-    return decoded.where(f"type = 'sf' AND {feed.HAS_SYMBOL} AND ltp > 0 AND abs({age}) <= {MAX_TRADE_AGE_SECONDS}").selectExpr(
+    return decoded.where(
+        f"type = 'sf' AND {feed.HAS_SYMBOL} AND ltp > 0 AND abs({age}) <= {MAX_TRADE_AGE_SECONDS}"
+    ).selectExpr(
         "symbol", "timestamp_seconds(last_traded_time) AS ts", "seq", "vol_traded_today", "ltp", "last_traded_qty"
     )
 

@@ -33,7 +33,10 @@ def classify(replies: DataFrame, with_candles: bool = False) -> DataFrame:
     The status is ``ok``, ``auth_error``, ``api_error``, or ``malformed`` if the body is no JSON object.
     """
     fields = {**_HEADER, "candles": json_objects.NUMBER_ROWS} if with_candles else _HEADER
-    return json_objects.with_fields(replies, "body", fields).selectExpr("* EXCEPT (s, is_object)", f"{_STATUS} AS status")
+    return (
+        json_objects.with_fields(replies, "body", fields)
+        .selectExpr("* EXCEPT (s, is_object)", f"{_STATUS} AS status")
+    )
 
 
 def count_candles(replies: DataFrame) -> DataFrame:
@@ -53,7 +56,9 @@ def decode(replies: DataFrame) -> DataFrame:
     return (
         _entries(replies)
         .where(_WELL_FORMED)
-        .select("response_id", "pos", "symbol", "resolution", *named(ts="timestamp_seconds(bigint(entry[0]))", **values))
+        .select(
+            "response_id", "pos", "symbol", "resolution", *named(ts="timestamp_seconds(bigint(entry[0]))", **values)
+        )
     )
 
 
@@ -70,7 +75,11 @@ def fetched_bars(replies: DataFrame, resolution: str = "1") -> DataFrame:
 
 def failures(replies: DataFrame) -> DataFrame:
     """The replies that are not successful, classified. The rows can be fetched again as they are."""
-    return classify(replies).where("status != 'ok'").select(*REQUEST_COLUMNS, "response_id", "status", "code", "message")
+    return (
+        classify(replies)
+        .where("status != 'ok'")
+        .select(*REQUEST_COLUMNS, "response_id", "status", "code", "message")
+    )
 
 
 def explain_failures(outcomes: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ def smooth(rows: DataFrame, keys: Sequence[str], order: str, **averages: tuple[s
                 batch = batch.append_column(name, pa.array(smoothed, from_pandas=True))
             yield batch
 
-    flagged = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) = 1 AS _is_first")
+    flagged = rows.selectExpr(
+        "*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) = 1 AS _is_first"
+    )
     schema = flagged.selectExpr("*", *(f"double(NULL) AS {name}" for name in averages)).schema
     return flagged.sortWithinPartitions(*keys, order).mapInArrow(run, schema).drop("_is_first")

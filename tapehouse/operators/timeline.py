@@ -65,7 +65,9 @@ def latest(value: str) -> Fold:
 
 def _neighbour(value: str, window_function: str, summary: str) -> Fold:
     # The struct tells a neighbour whose value is null from no neighbour.
-    return Fold(f"named_struct('value', {value})", window_function, "", summary, "coalesce({own}, {carried})", "{}.value")
+    return Fold(
+        f"named_struct('value', {value})", window_function, "", summary, "coalesce({own}, {carried})", "{}.value"
+    )
 
 
 def previous(value: str) -> Fold:

@@ -83,7 +83,9 @@ def count_coverage(symbols: DataFrame, stores: Mapping[str, DataFrame]) -> DataF
 
     A store is any table with a ``symbol`` column. A kind without symbols gets a row of zeros.
     """
-    sightings = [rows.select("symbol", *named(kind="string(NULL)", store=quoted(name))) for name, rows in stores.items()]
+    sightings = [
+        rows.select("symbol", *named(kind="string(NULL)", store=quoted(name))) for name, rows in stores.items()
+    ]
     held = (
         reduce(DataFrame.unionByName, sightings, symbols.selectExpr("symbol", "kind", "string(NULL) AS store"))
         .groupBy("symbol")
@@ -141,7 +143,11 @@ def storage_names(symbols: DataFrame) -> DataFrame:
     }
     # Tick tables are created without quotes, so the database ignores their case.
     claimed = f"posexplode(array({names['file_stem']}, {names['candle_table']}, lower({names['tick_table']})))"
-    claims = symbols.select("symbol").where("symbol != ''").distinct().selectExpr("symbol", f"{claimed} AS (sort, name)")
+    claims = (
+        symbols.select("symbol")
+        .where("symbol != ''")
+        .distinct().selectExpr("symbol", f"{claimed} AS (sort, name)")
+    )
     shared = claims.groupBy("sort", "name").agg(*named(shared="count(*) > 1")).where("shared")
     flags = {
         flag: f"bool_or(sort = {sort} AND shared IS NOT NULL)"

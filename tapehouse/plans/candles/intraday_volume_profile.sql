@@ -7,4 +7,5 @@ WITH shares AS (
     GROUP BY ALL
     HAVING sum(volume) > 0
 )
-SELECT symbol, slot, count(*) AS n_days, avg(share) AS mean_share, median(share) AS median_share FROM shares GROUP BY ALL
+SELECT symbol, slot, count(*) AS n_days, avg(share) AS mean_share, median(share) AS median_share FROM shares
+GROUP BY ALL

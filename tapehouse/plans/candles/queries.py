@@ -26,7 +26,10 @@ def candle_localize(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of the bars put into quarantine; the other bars go to a clean table."""
     target = scratch.new_path(spark, "validated-candles")
-    return upkeep.validate_candles(read_table(spark, data_dir, "stored_candles"), target).select("symbol", "ts", "faults")
+    return (
+        upkeep.validate_candles(read_table(spark, data_dir, "stored_candles"), target)
+        .select("symbol", "ts", "faults")
+    )
 
 
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ WITH splits AS (
 SELECT symbol, ts, open / factor AS open, high / factor AS high, low / factor AS low, close / factor AS close,
     volume * factor AS volume, factor
 FROM (
-    SELECT *, (SELECT coalesce(product(k), 1) FROM splits AS s WHERE s.symbol = b.symbol AND s.trade_date > b.trade_date) AS factor
+    SELECT *, (SELECT coalesce(product(k), 1) FROM splits AS s
+        WHERE s.symbol = b.symbol AND s.trade_date > b.trade_date) AS factor
     FROM sound_bars AS b
 )

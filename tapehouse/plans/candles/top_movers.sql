@@ -6,7 +6,8 @@ WITH days AS (
     UNION ALL SELECT *, 'losers', -price_change FROM days WHERE price_change < 0
     UNION ALL SELECT *, 'volume', volume FROM days WHERE volume > 0
 )
-SELECT trade_date, board, (row_number() OVER (PARTITION BY trade_date, board ORDER BY score DESC, symbol))::INT AS place,
+SELECT trade_date, board,
+    (row_number() OVER (PARTITION BY trade_date, board ORDER BY score DESC, symbol))::INT AS place,
     symbol, close, price_change, volume
 FROM boards
 QUALIFY place <= 5

@@ -2,7 +2,8 @@
 WITH bars AS (
     SELECT *, regexp_extract(
         symbol,
-        '^NSE:(.+?)([23]\d(?:JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC|[1-9OND][0-3]\d))([1-9]\d*(?:\.\d+)?)([CP]E)$',
+        '^NSE:(.+?)([23]\d(?:JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC|[1-9OND][0-3]\d))'
+            || '([1-9]\d*(?:\.\d+)?)([CP]E)$',
         ['name', 'code', 'strike', 'side']
     ) AS part
     FROM fetched

@@ -19,7 +19,9 @@ def option_chain_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def option_implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The implied volatility of every equity option's last trade of each day."""
-    trades = derivatives.last_trades_with_spot(_option_bars(spark, data_dir), read_table(spark, data_dir, "stored_candles"))
+    trades = derivatives.last_trades_with_spot(
+        _option_bars(spark, data_dir), read_table(spark, data_dir, "stored_candles")
+    )
     solved = derivatives.with_implied_volatility(trades)
     return solved.select("symbol", "trade_date", "ts", "price", "spot", "years", "status", "implied_vol")
 

@@ -33,7 +33,9 @@ def fuse_index_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote call answered with the quotes known at its moment."""
-    return quotes.answer_requests(read_table(spark, data_dir, "quote_requests"), read_table(spark, data_dir, "feed_messages"))
+    return quotes.answer_requests(
+        read_table(spark, data_dir, "quote_requests"), read_table(spark, data_dir, "feed_messages")
+    )
 
 
 def depth_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

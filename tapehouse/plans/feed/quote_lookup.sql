@@ -1,6 +1,7 @@
 -- uses: typed_messages
 WITH asked AS (
-    SELECT DISTINCT request_id, requested_at, trim(unnest(string_split(symbols, ',')), ' ') AS symbol FROM quote_requests
+    SELECT DISTINCT request_id, requested_at, trim(unnest(string_split(symbols, ',')), ' ') AS symbol
+    FROM quote_requests
 )
 SELECT request_id, a.symbol, seq, recv_ts, field.ltp, field.bid_price, field.ask_price, field.vol_traded_today
 FROM asked AS a

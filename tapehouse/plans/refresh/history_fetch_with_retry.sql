@@ -4,7 +4,8 @@ SELECT DISTINCT ON (symbol, resolution, date_format, range_from, range_to, cont_
 FROM (
     SELECT *, (row_number() OVER request)::INT AS calls
     FROM replies
-    WINDOW request AS (PARTITION BY symbol, resolution, date_format, range_from, range_to, cont_flag ORDER BY response_id)
+    WINDOW request AS (PARTITION BY symbol, resolution, date_format, range_from, range_to,
+        cont_flag ORDER BY response_id)
     QUALIFY status <> 'auth_error' OR lead(response_id) OVER request IS NULL
 )
 ORDER BY calls

@@ -40,7 +40,9 @@ def _equity_archive_bars(spark: SparkSession, root: str) -> DataFrame:
 def equity_archive_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The equity archives after a refresh: ten years for new symbols, the days since the last bar for the rest."""
     root = archive_folder(spark, data_dir)
-    refresh.refresh_equities(**_job_inputs(spark, data_dir), now=now, schedule=requests.EQUITY_ARCHIVES, archive_root=root)
+    refresh.refresh_equities(
+        **_job_inputs(spark, data_dir), now=now, schedule=requests.EQUITY_ARCHIVES, archive_root=root
+    )
     return _equity_archive_bars(spark, root)
 
 
@@ -71,7 +73,9 @@ def equity_dual_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_O
 def gapless_refresh_daily_bars(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Daily bars of the listed equities after a refresh that also completes half-loaded days."""
     table = _stored_table(spark, data_dir)
-    run = refresh.refresh_equities(**_job_inputs(spark, data_dir), now=now, schedule=requests.EQUITY_TABLE_GAPLESS, table=table)
+    run = refresh.refresh_equities(
+        **_job_inputs(spark, data_dir), now=now, schedule=requests.EQUITY_TABLE_GAPLESS, table=table
+    )
     return candles.daily_bars(table.read()).join(run.starts.select("symbol"), "symbol")
 
 
@@ -91,7 +95,9 @@ def option_archive_reload(spark: SparkSession, data_dir: str, now: datetime = AS
 
 def dated_chunk_backfill(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """How each date chunk of a ten-year backfill ended. Successful replies are kept as JSON, the rest logged."""
-    return fetch.backfill_by_dates(**_job_inputs(spark, data_dir), today=now.date(), folder=scratch.new_path(spark, "replies"))
+    return fetch.backfill_by_dates(
+        **_job_inputs(spark, data_dir), today=now.date(), folder=scratch.new_path(spark, "replies")
+    )
 
 
 def history_fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ def archive_folder(spark: SparkSession, data_dir: str) -> str:
 def archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readable archives as one written candle table. The unreadable ones go into a report."""
     source = Archives.in_folder(spark, archive_folder(spark, data_dir))
-    return upkeep.import_archives(source, scratch.new_path(spark, "candles"), scratch.new_path(spark, "unreadable-archives"))
+    return upkeep.import_archives(
+        source, scratch.new_path(spark, "candles"), scratch.new_path(spark, "unreadable-archives")
+    )
 
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@ SELECT *, min(seq) OVER entry AS first_seq, arg_min(recv_ts, seq) OVER entry AS
 FROM (
     SELECT DISTINCT *, try_cast(payload AS JSON) AS doc, doc ->> '$.id' AS id
     FROM account_events
-    WHERE channel IN ('OnOrders', 'OnTrades', 'OnPositions') AND json_type(doc, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+    WHERE channel IN ('OnOrders', 'OnTrades', 'OnPositions')
+        AND json_type(doc, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
 )
 WINDOW entry AS (PARTITION BY account_id, channel, id)
 QUALIFY seq = max(seq) OVER entry

@@ -1,7 +1,8 @@
 -- uses: replies
 -- The one-minute replies with readable bounds, as inclusive epoch microseconds.
 SELECT * FROM (
-    SELECT *, try_cast(range_from AS BIGINT) * 1000000 AS first_micro, try_cast(range_to AS BIGINT) * 1000000 AS last_micro
+    SELECT *, try_cast(range_from AS BIGINT) * 1000000 AS first_micro,
+        try_cast(range_to AS BIGINT) * 1000000 AS last_micro
     FROM replies
     WHERE date_format = '0' AND regexp_full_match(range_from || ' ' || range_to, '-?\d+ -?\d+')
     UNION ALL

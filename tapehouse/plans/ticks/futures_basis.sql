@@ -10,7 +10,8 @@ WITH spots AS (
     WHERE is_priced AND name <> ''
 ), matched AS (
     SELECT f.*, if(epoch_us(f.recv_ts) - epoch_us(s.recv_ts) <= 300000000, s, NULL) AS spot
-    FROM (SELECT *, name || if(name || '-INDEX' IN (SELECT symbol FROM spots), '-INDEX', '-EQ') AS wanted FROM futures) AS f
+    FROM (SELECT *, name || if(name || '-INDEX' IN (SELECT symbol FROM spots), '-INDEX', '-EQ') AS wanted
+        FROM futures) AS f
     ASOF LEFT JOIN spots AS s ON s.symbol = wanted AND f.recv_ts >= s.recv_ts
 )
 SELECT tick_id, symbol, recv_ts, ltp, spot.symbol AS spot_symbol, spot.recv_ts AS spot_ts, spot.ltp AS spot_ltp,

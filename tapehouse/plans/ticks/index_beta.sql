@@ -1,5 +1,6 @@
 WITH benchmark AS (
-    SELECT symbol FROM index_ticks WHERE isfinite(ltp) AND ltp > 0 GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1
+    SELECT symbol FROM index_ticks WHERE isfinite(ltp) AND ltp > 0
+    GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1
 ), prices AS (
     SELECT is_market, symbol, epoch_us(recv_ts) // 900000000 AS period, last(ltp ORDER BY recv_ts, tick_id) AS price
     FROM (

@@ -7,7 +7,8 @@ WITH used AS (
     WINDOW day AS (PARTITION BY symbol, trade_date ORDER BY tick_id)
 ), sided AS (
     SELECT *, 0 < bid_price AND bid_price < ask_price AND isfinite(ask_price) AS is_quoted,
-        last_value(nullif(previous_ltp, ltp) IGNORE NULLS) OVER (PARTITION BY symbol, trade_date ORDER BY tick_id) AS other_ltp,
+        last_value(nullif(previous_ltp, ltp) IGNORE NULLS) OVER (PARTITION BY symbol, trade_date ORDER BY tick_id)
+            AS other_ltp,
         CASE
             WHEN is_quoted AND ltp >= ask_price THEN 'buy' WHEN is_quoted AND ltp <= bid_price THEN 'sell'
             WHEN ltp > other_ltp THEN 'buy' WHEN ltp < other_ltp THEN 'sell' ELSE 'unknown'

@@ -15,7 +15,8 @@ SELECT tick_id, symbol, [fault FOR fault IN [
     if(ltp > 0 AND (upper_ckt > 0 AND ltp > upper_ckt OR ltp < lower_ckt), 'outside_limits', NULL),
     if(bid_price1 >= ask_price1 AND ask_price1 > 0, 'crossed_book', NULL),
     if(list_bool_or([
-        bids[n] > 0 AND bids[n + 1] > 0 AND bids[n + 1] >= bids[n] OR asks[n] > 0 AND asks[n + 1] > 0 AND asks[n + 1] <= asks[n]
+        bids[n] > 0 AND bids[n + 1] > 0 AND bids[n + 1] >= bids[n] OR asks[n] > 0 AND asks[n + 1] > 0
+            AND asks[n + 1] <= asks[n]
         FOR n IN [1, 2, 3, 4]
     ]), 'misordered_book', NULL),
     if(volume_fell, 'volume_fell', NULL)

@@ -28,11 +28,12 @@ def universe_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def universe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed symbols per kind and in all, and how many have candles, an archive, ticks or nothing."""
-    ticks, index_ticks = (read_table(spark, data_dir, name).select("symbol") for name in ("captured_ticks", "index_ticks"))
+    archived = Archives.in_table(read_table(spark, data_dir, "candle_archives"))
+    ticked = read_table(spark, data_dir, "captured_ticks").select("symbol")
     stores = {
         "stored": read_table(spark, data_dir, "stored_candles"),
-        "archived": Archives.in_table(read_table(spark, data_dir, "candle_archives")).summaries().where("status = 'ok'"),
-        "ticked": ticks.union(index_ticks),
+        "archived": archived.summaries().where("status = 'ok'"),
+        "ticked": ticked.union(read_table(spark, data_dir, "index_ticks").select("symbol")),
     }
     return universe.count_coverage(universe.listed(read_table(spark, data_dir, "symbol_masters")), stores)
 
@@ -41,7 +42,9 @@ def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delisted and expired symbols, whose stored history no refresh will touch again."""
     in_table = read_table(spark, data_dir, "stored_candles").selectExpr("symbol", "'table' AS store", "ts")
     archived = Archives.in_table(read_table(spark, data_dir, "candle_archives")).bars().select("symbol", "folder", "ts")
-    return universe.unlisted_history(universe.listed(read_table(spark, data_dir, "symbol_masters")), in_table.union(archived))
+    return universe.unlisted_history(
+        universe.listed(read_table(spark, data_dir, "symbol_masters")), in_table.union(archived)
+    )
 
 
 def option_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,10 +63,16 @@ def _parsed(blocks: list[tuple[str, int, bytes]], label: str, time_type: pa.Data
     sizes = np.array([text.count(b"\n") for text in texts])
     block_of_line = np.repeat(np.arange(len(texts)), sizes)
     line_no = 1 + np.arange(len(lines)) + (lines_before - (sizes.cumsum() - sizes))[block_of_line]
-    return lines.add_column(0, "line_no", [line_no]).add_column(0, label, pa.array(labels).take(block_of_line)).to_batches()
+    return (
+        lines.add_column(0, "line_no", [line_no])
+        .add_column(0, label, pa.array(labels).take(block_of_line))
+        .to_batches()
+    )
 
 
-def parse_files(files: Iterator[tuple[str, Iterator[bytes]]], label: str, time_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+def parse_files(
+    files: Iterator[tuple[str, Iterator[bytes]]], label: str, time_type: pa.DataType
+) -> Iterator[pa.RecordBatch]:
     """Rows of ``label, line_no, ts`` and the five values, from each file's label and ``checked_blocks``.
 
     Small files are parsed many at a time, since starting the parser costs more than a hundred lines do.
@@ -147,7 +153,9 @@ def _encoded_pieces(bars: DataFrame, packaging: Packaging) -> DataFrame:
     return (
         bars.repartitionByRange("symbol", "ts")
         .sortWithinPartitions("symbol", "ts", *BAR_VALUES)
-        .selectExpr("name", "symbol", "monotonically_increasing_id() AS place", rf"concat_ws(',', {fields}) || '\n' AS line")
+        .selectExpr(
+            "name", "symbol", "monotonically_increasing_id() AS place", rf"concat_ws(',', {fields}) || '\n' AS line"
+        )
         .mapInArrow(encode, "name STRING, symbol STRING, place BIGINT, n_lines BIGINT, n_bytes BIGINT, piece BINARY")
     )
 
@@ -175,9 +183,10 @@ def write_files(bars: DataFrame, folder: str, file_name: str, packaging: Packagi
             report = {"file_name": name + packaging.suffix, "symbol": symbol, "n_lines": n_lines, "status": status}
             yield pa.RecordBatch.from_pylist([report])
 
+    longest_name = _MAX_FILE_NAME_BYTES - len(packaging.suffix)
     per_file = "OVER (PARTITION BY name)"
     status = rf"""CASE
-        WHEN name RLIKE r'[/\x00]' OR octet_length(name) > {_MAX_FILE_NAME_BYTES - len(packaging.suffix)} THEN 'bad_name'
+        WHEN name RLIKE r'[/\x00]' OR octet_length(name) > {longest_name} THEN 'bad_name'
         WHEN min(symbol) {per_file} < max(symbol) {per_file} THEN 'shared_name'
         ELSE 'written'
     END"""
@@ -214,7 +223,9 @@ def read_plain(spark: SparkSession, folder: str) -> DataFrame:
         .selectExpr("*", f"url_decode(left(path, length(path) - {len(Packaging.suffix)})) AS symbol")
         .repartition(spark.sparkContext.defaultParallelism, "path")
         .mapInArrow(
-            lambda batches: parse_files(opened(batches), "symbol", pa.string()), f"symbol STRING, line_no BIGINT, ts STRING, {values}"
+            lambda batches: parse_files(
+                opened(batches), "symbol", pa.string()
+            ), f"symbol STRING, line_no BIGINT, ts STRING, {values}"
         )
         .withColumnRenamed("ts", "time_text")
     )

@@ -82,7 +82,9 @@ class KeyedTable:
     def compact(self) -> None:
         """Fold all changes into a new full copy in key order, after which reading needs no join."""
         if len(self._current_commits()) > 1:
-            self.replace(self.read().repartitionByRange(*map(F.expr, self.partition_by.values()), *self.keys), self.version())
+            self.replace(
+                self.read().repartitionByRange(*map(F.expr, self.partition_by.values()), *self.keys), self.version()
+            )
 
     def superseded(self) -> list[str]:
         """The folders older than the last full copy. A retention job may remove them."""

@@ -32,7 +32,9 @@ class DailyWatch:
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Watch a stream of ``seq, recv_ts, message``."""
         schema = self.observe(messages).schema.toNullable().toDDL()
-        memory = KeyedTable(messages.sparkSession, run.path("memory"), schema, _SYMBOL_DAY, compact_after=_COMPACT_AFTER)
+        memory = KeyedTable(
+            messages.sparkSession, run.path("memory"), schema, _SYMBOL_DAY, compact_after=_COMPACT_AFTER
+        )
 
         def step(batch: Batch) -> DataFrame:
             remembered = memory.read(f"trade_date BETWEEN '{min(batch.dates)}' AND '{max(batch.dates)}'")
@@ -72,7 +74,9 @@ class ThresholdUnsubscriber:
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Filter a stream of ``seq, recv_ts, message``."""
         schema = "symbol STRING, stop_seq BIGINT"
-        stopped = KeyedTable(messages.sparkSession, run.path("stopped"), schema, ["symbol"], compact_after=_COMPACT_AFTER)
+        stopped = KeyedTable(
+            messages.sparkSession, run.path("stopped"), schema, ["symbol"], compact_after=_COMPACT_AFTER
+        )
 
         def step(batch: Batch) -> DataFrame:
             still_on = batch.cached(feed.once(lookup(feed.quotes(batch.rows), stopped.read(), ["symbol"], "left_anti")))

@@ -46,9 +46,8 @@ class Batch(ExitStack):
 
     @cached_property
     def _extent(self) -> Row:
-        measures = named(
-            n_rows="count(*)", first_seq="min(seq)", last_seq="max(seq)", dates=f"collect_set({clock.trade_date('recv_ts')})"
-        )
+        dates = f"collect_set({clock.trade_date('recv_ts')})"
+        measures = named(n_rows="count(*)", first_seq="min(seq)", last_seq="max(seq)", dates=dates)
         return self.rows.agg(*measures).first()
 
     @property
@@ -86,7 +85,9 @@ def for_each_batch(stream: DataFrame, run: Run, step: Callable[[Batch], None]) -
     return run.start(stream, handle)
 
 
-def fold_in_order(stream: DataFrame, run: Run, memory: KeyedTable, step: Callable[[Batch], DataFrame]) -> StreamingQuery:
+def fold_in_order(
+    stream: DataFrame, run: Run, memory: KeyedTable, step: Callable[[Batch], DataFrame]
+) -> StreamingQuery:
     """Call ``step`` on each micro-batch's new messages, and upsert what it returns into ``memory``.
 
     Messages must land in ``seq`` order from batch to batch, apart from replays. The version of

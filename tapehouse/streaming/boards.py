@@ -115,9 +115,11 @@ def minute_candles(spark: SparkSession, target: str) -> WindowedBoard:
 
 
 def price_swings(spark: SparkSession, target: str, minutes: int = 5, basis_points: int = 50) -> WindowedBoard:
-    """The periods in which a price ranged by ``basis_points`` or more. A range only widens, so none is ever withdrawn."""
+    """The periods in which a price ranged by ``basis_points`` or more. Ranges only widen, so none is withdrawn."""
     schema = "symbol STRING, period_start TIMESTAMP, low DOUBLE, high DOUBLE, n_quotes BIGINT"
     table = KeyedTable(spark, target, schema, ["symbol", "period_start"], compact_after=_COMPACT_AFTER)
     return WindowedBoard(
-        table, quotes.price_points, lambda points: quotes.price_swings(points, minutes, basis_points), "period_start", minutes
+        table, quotes.price_points, lambda points: quotes.price_swings(
+            points, minutes, basis_points
+        ), "period_start", minutes
     )

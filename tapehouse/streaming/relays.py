@@ -30,7 +30,9 @@ class Relay:
 
 def trail_table(spark: SparkSession, path: str) -> MessageTable:
     """Raw messages, in a folder per trail."""
-    return MessageTable(spark, path, "seq BIGINT, trail STRING, recv_ts TIMESTAMP, symbol STRING, message STRING", "trail")
+    return MessageTable(
+        spark, path, "seq BIGINT, trail STRING, recv_ts TIMESTAMP, symbol STRING, message STRING", "trail"
+    )
 
 
 def raw_trails(spark: SparkSession, target: str) -> Relay:
@@ -40,14 +42,18 @@ def raw_trails(spark: SparkSession, target: str) -> Relay:
 
 def lite_feed(spark: SparkSession, target: str) -> Relay:
     """Reduce the feed to symbol, time and last price."""
-    return Relay(MessageTable(spark, target, "seq BIGINT, symbol STRING, recv_ts TIMESTAMP, ltp DOUBLE"), feed.priced_quotes)
+    return Relay(
+        MessageTable(spark, target, "seq BIGINT, symbol STRING, recv_ts TIMESTAMP, ltp DOUBLE"), feed.priced_quotes
+    )
 
 
 def subscribed_feed(masters: DataFrame, target: str) -> Relay:
     """Deliver only the channels to which the listed symbols are subscribed."""
     subscribed = materialize(feed.subscriptions(universe.listed(masters)), "subscriptions")
     schema = "seq BIGINT, recv_ts TIMESTAMP, symbol STRING, kind STRING, channel STRING, message STRING"
-    return Relay(MessageTable(masters.sparkSession, target, schema), lambda rows: feed.subscribed_messages(rows, subscribed))
+    return Relay(
+        MessageTable(masters.sparkSession, target, schema), lambda rows: feed.subscribed_messages(rows, subscribed)
+    )
 
 
 def account_channels(spark: SparkSession, target: str, channels: str = accounts.ALL_CHANNELS) -> Relay:
@@ -60,8 +66,8 @@ class FeedDecoder:
     """Typed wide rows into ``decoded``; null and broken messages into ``rejected``."""
 
     def __init__(self, spark: SparkSession, target: str, rejects_target: str):
-        schema = f"seq BIGINT, recv_ts TIMESTAMP, symbol STRING, type STRING, key_names ARRAY<STRING>, {ddl(TICK_FIELDS)}"
-        self.decoded = MessageTable(spark, target, schema)
+        envelope = "seq BIGINT, recv_ts TIMESTAMP, symbol STRING, type STRING, key_names ARRAY<STRING>"
+        self.decoded = MessageTable(spark, target, f"{envelope}, {ddl(TICK_FIELDS)}")
         self.rejected = MessageTable(spark, rejects_target, TABLES["feed_messages"])
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:

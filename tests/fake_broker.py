@@ -11,7 +11,12 @@ BAR_SECONDS = (4 * 3600, 9 * 3600)
 
 def bar_times(low: int, high: int) -> list[int]:
     """Every symbol has two bars a day."""
-    return [at for day in range(low // DAY, high // DAY + 1) for second in BAR_SECONDS if low <= (at := day * DAY + second) <= high]
+    return [
+        at
+        for day in range(low // DAY, high // DAY + 1)
+        for second in BAR_SECONDS
+        if low <= (at := day * DAY + second) <= high
+    ]
 
 
 class Connection:
@@ -42,4 +47,6 @@ class Connection:
 
 def read_journals(folder: Path) -> list[list[tuple[float, str]]]:
     """The timed events of each connection."""
-    return [[(float(at), event) for at, event in map(str.split, path.read_text().splitlines())] for path in folder.iterdir()]
+    return [
+        [(float(at), event) for at, event in map(str.split, path.read_text().splitlines())] for path in folder.iterdir()
+    ]

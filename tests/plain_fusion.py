@@ -8,7 +8,16 @@ from tapehouse.schemas import TICK_FIELDS
 from tests.support import after_open, message
 
 EQUITY, FUTURE, INDEX = "NSE:A-EQ", "NSE:A25MARFUT", "NSE:A-INDEX"
-_FUTURE_KEYS = {"ltp", "vol_traded_today", "last_traded_time", "bid_price", "ask_price", "bid_size", "ask_size", "last_traded_qty"}
+_FUTURE_KEYS = {
+    "ltp",
+    "vol_traded_today",
+    "last_traded_time",
+    "bid_price",
+    "ask_price",
+    "bid_size",
+    "ask_size",
+    "last_traded_qty",
+}
 _INDEX_KEYS = {"ltp", "prev_close_price", "ch", "chp"}
 
 
@@ -17,7 +26,11 @@ def _is_complete(symbol, record, last_type):
         return _INDEX_KEYS <= set(record)
     if symbol.endswith("FUT"):
         return last_type == "sf" and _FUTURE_KEYS <= set(record)
-    return {"ltp", "vol_traded_today", "last_traded_time"} & set(record) and {"bid_price1", "ask_price1", "bid_size1"} & set(record)
+    return {
+        "ltp",
+        "vol_traded_today",
+        "last_traded_time",
+    } & set(record) and {"bid_price1", "ask_price1", "bid_size1"} & set(record)
 
 
 def fuse(rows, suffix):
@@ -40,7 +53,11 @@ def fuse(rows, suffix):
             counts[symbol] += 1
             renamed = {} if suffix == "-EQ" else {"sf": "market", "if": "index"}
             tick = {name: record[name] if isinstance(record.get(name), int) else None for name in TICK_FIELDS}
-            tick |= {"symbol": symbol, "id": counts[symbol], "type": renamed.get(record.get("type"), record.get("type"))}
+            tick |= {
+                "symbol": symbol,
+                "id": counts[symbol],
+                "type": renamed.get(record.get("type"), record.get("type")),
+            }
             ticks.append(tick | {"first_seq": seqs[0], "n_messages": len(seqs), "seq": seq, "recv_ts": recv_ts})
     return ticks
 

@@ -38,7 +38,9 @@ def read_archive(path, content):
     if header != ["timestamp", "open", "high", "low", "close", "volume"] or any(len(row) != 6 for row in rows):
         return "bad_csv", []
     try:
-        lines = [(datetime.fromisoformat(row[0]), tuple(float(cell) if cell else None for cell in row[1:])) for row in rows]
+        lines = [
+            (datetime.fromisoformat(row[0]), tuple(float(cell) if cell else None for cell in row[1:])) for row in rows
+        ]
     except ValueError:
         return "bad_csv", []
     return ("ok" if lines else "empty"), lines
@@ -63,9 +65,13 @@ class History:
             "equity": {key for segment, key in keys if segment == "CM" and key.endswith("-EQ")},
             "index": {key for segment, key in keys if segment == "CM" and key.endswith("-INDEX")},
             "future": {key for segment, key in keys if segment == "FO" and key.endswith("FUT")},
-            "option": {key for segment, key in keys if segment == "FO" and key[:4] == "NSE:" and key[-2:] in ("CE", "PE")},
+            "option": {
+                key for segment, key in keys if segment == "FO" and key[:4] == "NSE:" and key[-2:] in ("CE", "PE")
+            },
         }
 
+        self.ticked = {row["symbol"] for name in ("captured_ticks", "index_ticks") for row in rows(name)}
+
         self.stored = defaultdict(dict)
         for row in rows("stored_candles"):
             symbol, ts, *values = row.values()

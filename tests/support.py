@@ -75,7 +75,9 @@ def _ordered(rows) -> list[tuple]:
 
     def key(row):
         exact = [(value is None, value) for place, value in enumerate(row) if place not in inexact]
-        return exact, [-INF if row[place] is None or row[place] != row[place] else row[place] for place in sorted(inexact)]
+        return exact, [
+            -INF if row[place] is None or row[place] != row[place] else row[place] for place in sorted(inexact)
+        ]
 
     return sorted(rows, key=key)
 

@@ -51,13 +51,20 @@ def test_macd_of_a_history_longer_than_one_block_follows_the_recurrence(spark, t
         fast, slow = fast + (close - fast) * 2 / 13, slow + (close - slow) * 2 / 27
         signal += (fast - slow - signal) * 2 / 10
         expected.append(("A", after_open(60 * minute), fast, slow, fast - slow, signal))
-    rows = [flat_bar("B", OPEN, 7), *(flat_bar("A", after_open(60 * minute), close) for minute, close in enumerate(closes))]
+    rows = [
+        flat_bar("B", OPEN, 7),
+        *(flat_bar("A", after_open(60 * minute), close) for minute, close in enumerate(closes)),
+    ]
     assert_rows(indicators.macd(bars(spark, rows)), expected, tolerance=1e-12)
 
 
 def test_wilder_smoothing_starts_on_the_fifteenth_day_across_arrow_batches(spark):
     prices = {"FLAT": [5] * 16, "UP": [*range(1, 16), 1]}
-    rows = [flat_bar(symbol, OPEN + timedelta(days=day), price) for symbol, own in prices.items() for day, price in enumerate(own)]
+    rows = [
+        flat_bar(symbol, OPEN + timedelta(days=day), price)
+        for symbol, own in prices.items()
+        for day, price in enumerate(own)
+    ]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         result = tuples(indicators.wilder_rsi_atr(bars(spark, rows)), "symbol", "rsi", "atr")
     unseasoned = [(symbol, None, None) for symbol in prices for _ in range(14)]
@@ -91,9 +98,15 @@ def test_tiles_give_what_comparing_all_pairs_gives(spark, data_dir, name):
 
 def test_fifo_matches_a_queue(spark, either_slicing):
     chance = random.Random(1)
-    trades = [{"id": n, "symbol": "A", "side": chance.choice([1, -1]), "qty": chance.randint(1, 9), "price": 50 + n} for n in range(80)]
+    trades = [
+        {"id": n, "symbol": "A", "side": chance.choice([1, -1]), "qty": chance.randint(1, 9), "price": 50 + n}
+        for n in range(80)
+    ]
     correction = {**trades[0], "qty": 30}
-    events = [(seq, 1, OPEN, "OnTrades", json.dumps(trade)) for seq, trade in enumerate([*trades, correction, {**trades[1], "qty": 0}])]
+    events = [
+        (seq, 1, OPEN, "OnTrades", json.dumps(trade))
+        for seq, trade in enumerate([*trades, correction, {**trades[1], "qty": 0}])
+    ]
 
     queue, closed, profit = deque(), 0, 0
     for trade in [correction, *trades[2:]]:
@@ -102,14 +115,24 @@ def test_fifo_matches_a_queue(spark, either_slicing):
                 closed, profit = closed + 1, profit + trade["side"] * (queue.popleft()["price"] - trade["price"])
             else:
                 queue.append(trade)
-    expected = (1, "A", 79, closed, profit, len(queue) * queue[0]["side"], sum(unit["price"] for unit in queue) / len(queue))
+    expected = (
+        1,
+        "A",
+        79,
+        closed,
+        profit,
+        len(queue) * queue[0]["side"],
+        sum(unit["price"] for unit in queue) / len(queue),
+    )
     assert_rows(accounts.fifo_pnl(frame(spark, "account_events", events + events[:5])), [expected])
 
 
 def test_rolls_scale_all_earlier_closes(spark):
     prices = {"NSE:A24DECFUT": [100, 100], "NSE:A25JANFUT": [None, 110, 120], "NSE:A25APRFUT": [500, 500, None, 130]}
     rows = [
-        flat_bar(symbol, OPEN + timedelta(days=day), price) for symbol, own in prices.items() for day, price in enumerate(own) if price
+        flat_bar(
+            symbol, OPEN + timedelta(days=day), price
+        ) for symbol, own in prices.items() for day, price in enumerate(own) if price
     ]
     series = derivatives.continuous_futures(bars(spark, rows)).select("close", "rolled", "adjusted_close")
     assert_rows(series, [(100, False, 110), (100, False, 110), (120, True, 120), (130, True, 130)])
@@ -136,11 +159,18 @@ def test_implied_volatility_gives_back_the_volatility_that_made_the_price(spark)
         "NSE:A25FEB100CE": (1, 100, "expired", None),
         "NSE:B25MAR100CE": (1, None, "no_spot", None),
     }
-    options = [flat_bar(symbol, traded, price) for symbol, (price, *_) in cases.items()] + [flat_bar("NSE:A25230100CE", traded, 1)]
+    options = [flat_bar(symbol, traded, price) for symbol, (price, *_) in cases.items()] + [
+        flat_bar("NSE:A25230100CE", traded, 1)
+    ]
     shares = [flat_bar("NSE:A-EQ", after_open(at), price) for at, price in ((0, 90), (600, 100), (601, 110))]
     shares.append(flat_bar("NSE:B-EQ", traded - timedelta(days=1), 100))
-    solved = derivatives.with_implied_volatility(derivatives.last_trades_with_spot(bars(spark, options), bars(spark, shares)))
-    assert_rows(solved.select("symbol", "price", "spot", "status", "implied_vol"), [(symbol, *row) for symbol, row in cases.items()])
+    solved = derivatives.with_implied_volatility(
+        derivatives.last_trades_with_spot(bars(spark, options), bars(spark, shares))
+    )
+    assert_rows(
+        solved.select("symbol", "price", "spot", "status", "implied_vol"),
+        [(symbol, *row) for symbol, row in cases.items()],
+    )
 
 
 def test_latency_quantiles_lie_at_the_right_ranks(spark, data_dir, duck):
@@ -149,7 +179,9 @@ def test_latency_quantiles_lie_at_the_right_ranks(spark, data_dir, duck):
         try:
             fields = json.loads(text)
             if fields["type"] in ("sf", "if") and type(fields["exch_feed_time"]) is int:
-                delays[fields["type"], micros // 900_000_000 * 900].append((micros - fields["exch_feed_time"] * 10**6) / 1000)
+                delays[fields["type"], micros // 900_000_000 * 900].append(
+                    (micros - fields["exch_feed_time"] * 10**6) / 1000
+                )
         except (KeyError, TypeError, ValueError):
             continue
     rows = tuples(feed_latency_quantiles(spark, data_dir))
@@ -158,7 +190,9 @@ def test_latency_quantiles_lie_at_the_right_ranks(spark, data_dir, duck):
         exact = sorted(delays[kind, start.timestamp()])
         assert (n, greatest) == (len(exact), exact[-1])
         for share, value in zip((0.5, 0.95, 0.99), quantiles):
-            assert exact[max(math.floor((share - 0.005) * n) - 1, 0)] <= value <= exact[min(math.ceil((share + 0.005) * n), n - 1)]
+            assert exact[max(math.floor((share - 0.005) * n) - 1, 0)] <= value <= exact[
+                min(math.ceil((share + 0.005) * n), n - 1)
+            ]
 
 
 def test_active_symbol_estimates_are_close(spark, data_dir, duck):
@@ -170,6 +204,8 @@ def test_active_symbol_estimates_are_close(spark, data_dir, duck):
     assert len(rows) == len(periods)
     for start, n_ticks, active, so_far in rows:
         start = int(start.timestamp())
-        since_midnight = {symbol for at, own in periods.items() if 0 <= start - at <= (start + 19800) % 86400 for symbol in own}
+        since_midnight = {
+            symbol for at, own in periods.items() if 0 <= start - at <= (start + 19800) % 86400 for symbol in own
+        }
         assert n_ticks == len(periods[start])
         assert (active, so_far) == pytest.approx((len(set(periods[start])), len(since_midnight)), rel=0.05)

@@ -39,8 +39,12 @@ def test_capture_from_json_lines(spark, tmp_path, run):
     (tmp_path / "inbox").mkdir()
     lines = [json.dumps({"seq": seq, "recv_ts": ts.isoformat(), "message": text}) for seq, ts, text in rows]
     (tmp_path / "inbox" / "first.json").write_text("\n".join(lines))
-    run("capture-equities --cash-master ~/cash.json --source ~/inbox --format json --checkpoint ~/state --target ~/ticks")
-    assert_rows(spark.read.parquet(str(tmp_path / "ticks")).select("id", "recv_ts", "ltp", "bid_price1"), [(1, rows[1][1], 5, 4)])
+    stream = "--source ~/inbox --format json --checkpoint ~/state"
+    run(f"capture-equities --cash-master ~/cash.json {stream} --target ~/ticks")
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "ticks")).select("id", "recv_ts", "ltp", "bid_price1"),
+        [(1, rows[1][1], 5, 4)],
+    )
 
 
 def test_a_plan_by_name(spark, data_dir, tmp_path, run):

@@ -31,7 +31,16 @@ def test_only_a_whole_standard_object_counts(spark):
 
 
 def test_numbers_must_be_numbers_that_fit(spark):
-    integers = {"-7": -7, "7.0": 7, "7.5": None, "2147483648": None, '"7"': None, "true": None, "[7]": None, "null": None}
+    integers = {
+        "-7": -7,
+        "7.0": 7,
+        "7.5": None,
+        "2147483648": None,
+        '"7"': None,
+        "true": None,
+        "[7]": None,
+        "null": None,
+    }
     assert values_of(spark, number("INT"), integers) == integers
     doubles = {"7": 7.0, "1.5e2": 150.0, "0.1": 0.1, '"NaN"': None, '"Infinity"': None, '""': None, "{}": None}
     assert values_of(spark, number("DOUBLE"), doubles) == doubles
@@ -45,7 +54,16 @@ def test_text_must_be_a_string(spark):
 
 def test_an_identifier_is_a_string_or_an_integer(spark):
     long_id = "123456789012345678901234"
-    cases = {"7": "7", '"7"': "7", '"7.5"': "7.5", '"7-1"': "7-1", long_id: long_id, "7.5": None, "false": None, "[7]": None}
+    cases = {
+        "7": "7",
+        '"7"': "7",
+        '"7.5"': "7.5",
+        '"7-1"': "7-1",
+        long_id: long_id,
+        "7.5": None,
+        "false": None,
+        "[7]": None,
+    }
     assert values_of(spark, IDENTIFIER, cases) == cases
 
 
@@ -65,12 +83,20 @@ def test_inner_objects(spark):
 
 
 def test_the_last_of_a_repeated_key_holds_and_case_and_depth_matter(spark):
-    texts = ['{"a": 1, "a": 2}', '{"a": 1, "a": "x"}', '{"a": "x", "a": 3}', '{"a": 1, "a": null}', '{"A": 1, "z": {"a": 1}}']
+    texts = [
+        '{"a": 1, "a": 2}',
+        '{"a": 1, "a": "x"}',
+        '{"a": "x", "a": 3}',
+        '{"a": 1, "a": null}',
+        '{"A": 1, "z": {"a": 1}}',
+    ]
     assert [a for _, a in read(spark, texts, a=number("INT"))] == [2, None, 3, None, None]
 
 
 _LEAVES = st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.floats(-1e9, 1e9) | st.text(max_size=5)
-_VALUES = st.recursive(_LEAVES, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.just("s"), inner), max_leaves=3)
+_VALUES = st.recursive(
+    _LEAVES, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.just("s"), inner), max_leaves=3
+)
 _TEXTS = st.builds(
     lambda members, cut, junk: json.dumps(members)[:cut] + junk,
     st.dictionaries(st.sampled_from(["s", "d", "z"]), _VALUES),
@@ -79,7 +105,9 @@ _TEXTS = st.builds(
 )
 
 
-@hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@hypothesis_settings(
+    max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 @given(st.lists(_TEXTS, min_size=60, max_size=60))
 def test_agrees_with_the_standard_library(spark, texts):
     def expected(text):

@@ -20,7 +20,9 @@ def test_scans_read_only_the_columns_needed(spark, data_dir, name, columns):
 
 
 def test_filters_reach_the_scan(spark, data_dir):
-    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(resolution,D\)", final_plan(PLANS["continuous_futures"](spark, data_dir)))
+    assert re.search(
+        r"PushedFilters: \[[^\]]*EqualTo\(resolution,D\)", final_plan(PLANS["continuous_futures"](spark, data_dir))
+    )
 
 
 @pytest.mark.parametrize("name", ["top_movers", "universe_sample", "correlated_peers"])
@@ -29,7 +31,14 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["daily_candles", "session_vwap", "macd_signal", "signed_order_flow", "spread_depth_summary", "candle_merge"]
+    "name", [
+        "daily_candles",
+        "session_vwap",
+        "macd_signal",
+        "signed_order_flow",
+        "spread_depth_summary",
+        "candle_merge",
+    ]
 )
 def test_one_shuffle_is_enough(spark, data_dir, name):
     assert final_plan(PLANS[name](spark, data_dir)).count("Exchange ") == 1
@@ -41,6 +50,8 @@ def test_json_is_parsed_in_one_place(spark, data_dir, name):
     assert sum("from_json" in step for step in steps) == 1
 
 
-@pytest.mark.parametrize("name", ["history_range", "quote_lookup", "futures_basis", "missing_sessions", "correlated_peers"])
+@pytest.mark.parametrize(
+    "name", ["history_range", "quote_lookup", "futures_basis", "missing_sessions", "correlated_peers"]
+)
 def test_no_join_compares_everything_with_everything(spark, data_dir, name):
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", final_plan(PLANS[name](spark, data_dir)))

@@ -52,7 +52,9 @@ def test_equity_dual_refresh(spark, data_dir, history):
         stored = history.stored[symbol]
         new = history.download(symbol, table_start(stored), AS_OF)
         archive = new if new and not stored else archived[symbol] | new
-        expected.append((symbol, len(new), len(stored | new), len(archive), max(archive, default=None), total_volume(archive)))
+        expected.append(
+            (symbol, len(new), len(stored | new), len(archive), max(archive, default=None), total_volume(archive))
+        )
     assert_rows(refresh_plans.equity_dual_refresh(spark, data_dir), expected)
 
 
@@ -90,13 +92,18 @@ def test_history_request_plan(spark, data_dir, history):
     assert_rows(history_plans.history_request_plan(spark, data_dir), expected)
 
 
-def test_universe_counts(spark, data_dir, history, duck):
-    ticked = {symbol for (symbol,) in duck.sql("SELECT symbol FROM captured_ticks UNION SELECT symbol FROM index_ticks").fetchall()}
+def test_universe_counts(spark, data_dir, history):
+    ticked = history.ticked
     stored = {symbol for symbol, bars in history.stored.items() if bars}
     archived = {symbol for folder in history.lines.values() for symbol, lines in folder.items() if lines}
     kinds = {**history.listed, "all": set().union(*history.listed.values())}
     expected = [
-        (kind, len(symbols), *(len(symbols & held) for held in (stored, archived, ticked)), len(symbols - stored - archived - ticked))
+        (
+            kind,
+            len(symbols),
+            *(len(symbols & held) for held in (stored, archived, ticked)),
+            len(symbols - stored - archived - ticked),
+        )
         for kind, symbols in kinds.items()
     ]
     assert_rows(universe_plans.universe_counts(spark, data_dir), expected)
@@ -174,4 +181,6 @@ def test_candle_merge(spark, data_dir, history):
         for symbol, ts, *values in flattened(held):
             winners[symbol, ts] = (*values, source)
             holders[symbol, ts].add(source)
-    assert_rows(store_plans.candle_merge(spark, data_dir), [(*key, *won, len(holders[key])) for key, won in winners.items()])
+    assert_rows(
+        store_plans.candle_merge(spark, data_dir), [(*key, *won, len(holders[key])) for key, won in winners.items()]
+    )

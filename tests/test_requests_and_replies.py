@@ -24,7 +24,11 @@ def utc(seconds):
 
 @pytest.mark.parametrize(
     ("resume", "start"),
-    [(Resume.NEXT_MIDNIGHT, "2024-03-11"), (Resume.NEXT_DAY, "2024-03-11 02:00"), (Resume.LAST_BAR, "2024-03-10 02:00")],
+    [
+        (Resume.NEXT_MIDNIGHT, "2024-03-11"),
+        (Resume.NEXT_DAY, "2024-03-11 02:00"),
+        (Resume.LAST_BAR, "2024-03-10 02:00"),
+    ],
 )
 def test_where_symbols_resume(spark, resume, start):
     last = ist("2024-03-10 02:00")
@@ -34,13 +38,23 @@ def test_where_symbols_resume(spark, resume, start):
 
 
 def chunk_bounds(spark, starts, schedule):
-    rows = frame(spark, "symbol STRING, priority INT, start_ts TIMESTAMP", [(symbol, 1, ts) for symbol, ts in starts.items()])
+    rows = frame(
+        spark, "symbol STRING, priority INT, start_ts TIMESTAMP", [(symbol, 1, ts) for symbol, ts in starts.items()]
+    )
     chunks = tuples(requests.chunk_requests(rows, schedule, NOW), "symbol", "chunk_no", "range_from", "range_to")
-    return {symbol: [(int(low), int(high)) for *_, low, high in own] for symbol, own in groupby(sorted(chunks), lambda row: row[0])}
+    return {
+        symbol: [(int(low), int(high)) for *_, low, high in own]
+        for symbol, own in groupby(sorted(chunks), lambda row: row[0])
+    }
 
 
 def test_chunks_end_a_bar_early_and_the_last_is_clipped(spark):
-    starts = {"long": utc(1704067200), "exact": NOW - timedelta(days=100), "done": NOW, "ahead": NOW + timedelta(days=1)}
+    starts = {
+        "long": utc(1704067200),
+        "exact": NOW - timedelta(days=100),
+        "done": NOW,
+        "ahead": NOW + timedelta(days=1),
+    }
     assert chunk_bounds(spark, starts, requests.EQUITY_TABLE) == {
         "long": [(1704067200, 1712707140), (1712707200, 1721347140), (1721347200, 1725667140)],
         "exact": [(1717027200, 1725667140)],
@@ -73,11 +87,21 @@ def test_statuses(spark):
         **dict.fromkeys([None, "[1]", '{"s":"ok","code":1'], ("malformed", None, None)),
     }
     classified = replies.classify(recorded(spark, *(reply(n, "A", body) for n, body in enumerate(expected))))
-    assert_rows(classified.select("body", "status", "code", "message"), [(body, *row) for body, row in expected.items()])
+    assert_rows(
+        classified.select("body", "status", "code", "message"), [(body, *row) for body, row in expected.items()]
+    )
 
 
 def test_a_malformed_entry_costs_only_itself(spark):
-    bad = [None, [], [60, 1, 2], [60, 1, 2, 3, 4, 5, 6], [None, 1, 2, 3, 4, 5], [60.5, 1, 2, 3, 4, 5], [60, "1", 2, 3, 4, 5]]
+    bad = [
+        None,
+        [],
+        [60, 1, 2],
+        [60, 1, 2, 3, 4, 5, 6],
+        [None, 1, 2, 3, 4, 5],
+        [60.5, 1, 2, 3, 4, 5],
+        [60, "1", 2, 3, 4, 5],
+    ]
     bad += [[10**18, 1, 2, 3, 4, 5], "text"]
     rows = recorded(spark, reply(1, "A", [*bad, [120, 1, 2.5, None, 2, 10]]), reply(2, "A", {"s": "ok"}))
     assert_rows(replies.decode(rows), [(1, len(bad), "A", "1", utc(120), 1, 2.5, None, 2, 10)])
@@ -98,8 +122,13 @@ def test_the_newest_reply_wins_and_then_the_last_entry(spark):
 def test_failures_are_explained_once_and_marked_when_made_up_for(spark):
     failure = {"s": "error", "code": -5}
     rows = recorded(spark, reply(1, "A", failure), reply(2, "A", []), reply(3, "A", failure), reply(4, "B", None))
-    catalog = frame(spark, "error_catalog", [(-5, "b", ""), (-5, "a ", ""), (-5, "b", ""), (-5, None, ""), (None, "x", "")])
-    report = replies.explain_failures(replies.classify(rows), catalog).select("response_id", "catalog_messages", "recovered")
+    catalog = frame(
+        spark, "error_catalog", [(-5, "b", ""), (-5, "a ", ""), (-5, "b", ""), (-5, None, ""), (None, "x", "")]
+    )
+    report = (
+        replies.explain_failures(replies.classify(rows), catalog)
+        .select("response_id", "catalog_messages", "recovered")
+    )
     assert_rows(report, [(1, ["a ", "b"], True), (3, ["a ", "b"], False), (4, [], False)])
 
 
@@ -115,7 +144,11 @@ def test_requests_answered_from_the_store(spark):
         ("0", "1.5", "9999999999"): [],
         ("2", "0", "9999999999"): [],
     }
-    asked = frame(spark, "symbol STRING, date_format STRING, range_from STRING, range_to STRING", [("A", *key) for key in expected])
+    asked = frame(
+        spark,
+        "symbol STRING, date_format STRING, range_from STRING, range_to STRING",
+        [("A", *key) for key in expected],
+    )
     candles = frame(spark, "stored_candles", [flat_bar(symbol, ts, 1) for symbol in "AB" for ts in (first, last, late)])
     answers = requests.answer_from_store(asked, candles).select("date_format", "range_from", "range_to", "ts")
     assert_rows(answers, [(*key, ts) for key, times in expected.items() for ts in times])
@@ -123,33 +156,56 @@ def test_requests_answered_from_the_store(spark):
 
 def test_uncovered_ranges_match_a_set_of_minutes(spark, either_slicing):
     chance = random.Random(2)
-    spans = [(start := chance.randint(0, 60_000), start + chance.randint(-100, 1500), chance.random() < 0.4) for _ in range(90)]
+    spans = [
+        (start := chance.randint(0, 60_000), start + chance.randint(-100, 1500), chance.random() < 0.4)
+        for _ in range(90)
+    ]
     asked, served = set(), set()
     for low, high, ok in spans:
         (served if ok else asked).update(range(low // 60, high // 60 + 1) if low <= high else [])
-    runs = [[minute for _, minute in run] for _, run in groupby(enumerate(sorted(asked - served)), lambda pair: pair[1] - pair[0])]
-    rows = recorded(spark, *(reply(n, "A", [] if ok else None, ("0", low, high)) for n, (low, high, ok) in enumerate(spans)))
-    assert_rows(requests.uncovered_ranges(rows), [("A", utc(run[0] * 60), utc(run[-1] * 60 + 60), len(run)) for run in runs])
+    runs = [
+        [minute for _, minute in run]
+        for _, run in groupby(enumerate(sorted(asked - served)), lambda pair: pair[1] - pair[0])
+    ]
+    rows = recorded(
+        spark, *(reply(n, "A", [] if ok else None, ("0", low, high)) for n, (low, high, ok) in enumerate(spans))
+    )
+    assert_rows(
+        requests.uncovered_ranges(rows), [("A", utc(run[0] * 60), utc(run[-1] * 60 + 60), len(run)) for run in runs]
+    )
 
 
 def log(spark, *lines):
-    return frame(spark, "api_log", [(n, json.dumps(line) if isinstance(line, dict) else line) for n, line in enumerate(lines)])
+    return frame(
+        spark, "api_log", [(n, json.dumps(line) if isinstance(line, dict) else line) for n, line in enumerate(lines)]
+    )
 
 
 def error_line(time, error="slow", task=None):
-    return {"level": "ERROR", "timestamp": f"2025-02-10 {time}", "taskName": task, "message": {"API": "/x", "error": error}}
+    return {
+        "level": "ERROR",
+        "timestamp": f"2025-02-10 {time}",
+        "taskName": task,
+        "message": {"API": "/x", "error": error},
+    }
 
 
 def test_log_summary_counts_lines_whose_time_is_unreadable(spark):
     timed = [error_line(time) for time in ("09:30:00,125+0530", "03:00:00,000-0200", "09:00:00", "25:00:00,000+0530")]
     lines = log(spark, *timed, {"level": "ERROR", "message": "plain"}, {"level": "error"}, '{"level": "ERROR"', "")
-    expected = [("/x", None, "slow", 4, ist("2025-02-10 09:30:00.125"), ist("2025-02-10 10:30")), (None, None, None, 1, None, None)]
+    expected = [
+        ("/x", None, "slow", 4, ist("2025-02-10 09:30:00.125"), ist("2025-02-10 10:30")),
+        (None, None, None, 1, None, None),
+    ]
     assert_rows(client_log.summarize(lines), expected)
     assert_rows(client_log.unreadable_lines(lines).select("line_id"), [(6,), (7,)])
 
 
 def test_an_outage_lasts_through_a_pause_of_exactly_a_minute(spark, either_slicing):
-    burst = [error_line("09:00:00,000+0530", error, task) for error, task in (("b", "t1"), ("b", "t1"), ("", "t2"), ("", None))]
+    burst = [
+        error_line("09:00:00,000+0530", error, task)
+        for error, task in (("b", "t1"), ("b", "t1"), ("", "t2"), ("", None))
+    ]
     burst += [error_line("09:01:00,000+0530", None)] * 3
     lines = log(spark, *burst, *[error_line("09:02:00,001+0530")] * 4)
     assert_rows(client_log.outages(lines), [("/x", ist("2025-02-10 09:00"), ist("2025-02-10 09:01"), 7, 2, "")])

@@ -158,14 +158,18 @@ def test_a_running_decoder_picks_up_new_files_and_sets_broken_messages_aside(spa
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(job.decoded.read().select("seq", "key_names", "ltp", "ch"), [(1, ["extra", "ltp", "symbol"], None, None)])
+    assert_rows(
+        job.decoded.read().select("seq", "key_names", "ltp", "ch"), [(1, ["extra", "ltp", "symbol"], None, None)]
+    )
     assert_rows(job.rejected.read().select("seq"), [(2,), (3,)])
 
 
 def test_an_older_reply_never_overwrites_a_newer_one(spark, tmp_path):
     table = traced_candle_table(spark, str(tmp_path / "candles"))
     table.replace(frame(spark, table.schema, [(*flat_bar("A", after_open(at), 1), None) for at in (0, 60)]))
-    newer, older = reply(9, "A", [[OPEN_EPOCH, 2, 2, 2, None, 2]]), reply(3, "A", [[OPEN_EPOCH + at, *[3] * 5] for at in (0, 120)])
+    newer, older = reply(9, "A", [[OPEN_EPOCH, 2, 2, 2, None, 2]]), reply(
+        3, "A", [[OPEN_EPOCH + at, *[3] * 5] for at in (0, 120)]
+    )
     socket = Socket(spark, tmp_path, lambda stream, run: boards.upsert_replies(stream, table, run), "history_responses")
     socket.deliver([newer])
     table.compact()
@@ -179,7 +183,9 @@ def event(seq, channel, payload, account=1):
 
 
 def test_only_subscribed_account_channels_are_kept_and_each_can_be_read_alone(spark, tmp_path):
-    rows = [event(seq, channel, None) for seq, channel in enumerate(["OnOrders", "OnTrades", "OnGeneral", "onorders", None])]
+    rows = [
+        event(seq, channel, None) for seq, channel in enumerate(["OnOrders", "OnTrades", "OnGeneral", "onorders", None])
+    ]
     job = relays.account_channels(spark, str(tmp_path / "out"), "OnOrders, OnGeneral")
     Socket(spark, tmp_path, job.start, "account_events").deliver(rows[2:], rows)
     assert_rows(job.table.read().select("seq", "book"), [(0, "orders"), (2, "general")])
@@ -191,7 +197,11 @@ def test_only_subscribed_account_channels_are_kept_and_each_can_be_read_alone(sp
 def test_books_ignore_a_replayed_old_event(spark, tmp_path):
     old, new = event(1, "OnOrders", {"id": "7", "status": "open"}), event(2, "OnOrders", {"id": 7, "status": "done"})
     job = boards.AccountBooks(spark, str(tmp_path / "books"))
-    others = [event(3, "OnOrders", {"id": 7}, account=2), event(4, "OnOrders", {"id": None}), event(5, "OnGeneral", {"id": 7})]
+    others = [
+        event(3, "OnOrders", {"id": 7}, account=2),
+        event(4, "OnOrders", {"id": None}),
+        event(5, "OnGeneral", {"id": 7}),
+    ]
     Socket(spark, tmp_path, job.start, "account_events").deliver([old, new], [old, *others])
     assert_rows(job.find(1, "OnOrders", 7).select("seq", "payload"), [(2, new[-1])])
     assert job.table.read().count() == 2

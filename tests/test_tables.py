@@ -53,7 +53,9 @@ def test_automatic_compaction_keeps_the_writers_version(spark, tmp_path):
 
 def test_a_filter_on_the_period_opens_only_its_folders(spark, tmp_path):
     table = candle_table(spark, str(tmp_path), period="month")
-    table.upsert(frame(spark, "stored_candles", [flat_bar("a", ist(day), 1) for day in ("2025-01-31 23:59", "2025-02-01")]))
+    table.upsert(
+        frame(spark, "stored_candles", [flat_bar("a", ist(day), 1) for day in ("2025-01-31 23:59", "2025-02-01")])
+    )
     february = table.read("period = '2025-02'")
     assert_rows(february.select("ts"), [(ist("2025-02-01"),)])
     assert "PartitionFilters: [isnotnull(period" in final_plan(february)
@@ -67,10 +69,16 @@ def database(spark):
 
 def test_publishing_upserts_candles_and_appends_each_tick_once(spark, database):
     history = frame(spark, "stored_candles", [flat_bar(symbol, OPEN, 1) for symbol in ("A", "A ", "a'é")])
-    updates = frame(spark, "stored_candles", [flat_bar("A", OPEN, None), flat_bar("A ", OPEN, 4), flat_bar("A ", after_open(60), 2)])
-    ticks = [{"tick_id": n, "symbol": "A", "recv_ts": after_open(n / 4), "ltp": ltp} for n, ltp in enumerate([3, NAN, 5])]
+    updates = frame(
+        spark, "stored_candles", [flat_bar("A", OPEN, None), flat_bar("A ", OPEN, 4), flat_bar("A ", after_open(60), 2)]
+    )
+    ticks = [
+        {"tick_id": n, "symbol": "A", "recv_ts": after_open(n / 4), "ltp": ltp} for n, ltp in enumerate([3, NAN, 5])
+    ]
     for n_ticks in (2, 3):
-        publish.publish(database, history, updates, frame(spark, "captured_ticks", ticks[:n_ticks]), frame(spark, "index_ticks", []))
+        publish.publish(
+            database, history, updates, frame(spark, "captured_ticks", ticks[:n_ticks]), frame(spark, "index_ticks", [])
+        )
     expected = [
         ("candles", "A", 1, OPEN, OPEN, None),
         ("candles", "A ", 2, OPEN, after_open(60), 6),

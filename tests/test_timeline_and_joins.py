@@ -16,7 +16,10 @@ def skewed_rows():
     """One busy key, a null key and some small ones, with long runs of null values."""
     chance = random.Random(1)
     keys = ["busy"] * 300 + [None] * 60 + ["a", "b", "b", "c"]
-    return [(key, 7 * n - 500, None if 40 < n < 120 or chance.random() < 0.3 else chance.randint(-9, 9)) for n, key in enumerate(keys)]
+    return [
+        (key, 7 * n - 500, None if 40 < n < 120 or chance.random() < 0.3 else chance.randint(-9, 9))
+        for n, key in enumerate(keys)
+    ]
 
 
 def test_folds_match_a_plain_loop(spark, either_slicing):
@@ -43,7 +46,9 @@ def test_folds_match_a_plain_loop(spark, either_slicing):
 def test_folds_can_follow_a_filter_that_empties_whole_slices(spark, tiny_slices):
     line = Timeline.of(spark.range(400).selectExpr("'k' AS key", "id"), ["key"], ["id"], costly=True)
     kept = line.running(n=timeline.position()).then(lambda rows: rows.where("n IN (1, 200, 400)"))
-    assert_rows(kept.running(after=timeline.following("n")).rows.select("n", "after"), [(1, 200), (200, 400), (400, None)])
+    assert_rows(
+        kept.running(after=timeline.following("n")).rows.select("n", "after"), [(1, 200), (200, 400), (400, None)]
+    )
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_and_the_others_are_left_whole(spark):
@@ -94,7 +99,10 @@ def test_range_join_matches_brute_force(spark):
         frame(spark, "symbol STRING, from_ts TIMESTAMP, to_ts TIMESTAMP", [*ranges, ("a", None, None)]),
         bucket_days=7,
     )
-    assert_rows(joined, [(s, ts, low, high) for s, ts in bars for wanted, low, high in ranges if s == wanted and low <= ts <= high])
+    assert_rows(
+        joined,
+        [(s, ts, low, high) for s, ts in bars for wanted, low, high in ranges if s == wanted and low <= ts <= high],
+    )
 
 
 def test_newest_takes_a_whole_row_nulls_included(spark):

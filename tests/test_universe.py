@@ -21,7 +21,9 @@ def test_repair(spark):
 
 
 def test_kinds_and_their_order(spark, either_slicing):
-    cash = master_files(spark, '{"B-EQ":1,"Z-INDEX":1,"A-EQ":1,"c-eq":1,"D-EQ ":1,"XFUT":1}', '{"0-EQ":1,"B-EQ":1,"Y-INDEX":1}')
+    cash = master_files(
+        spark, '{"B-EQ":1,"Z-INDEX":1,"A-EQ":1,"c-eq":1,"D-EQ ":1,"XFUT":1}', '{"0-EQ":1,"B-EQ":1,"Y-INDEX":1}'
+    )
     derivatives = master_files(spark, '{"NSE:ZPE":1,"QFUT":1,"NSE:ACE":1,"BSE:ACE":1,"E-EQ":1}', segment="FO")
     listed = universe.listed(cash.union(derivatives))
     expected = [
@@ -42,7 +44,9 @@ def test_kinds_and_their_order(spark, either_slicing):
 def test_counts_have_a_row_for_every_kind(spark):
     stores = {"stored": frame(spark, "symbol STRING", [("A-EQ",), ("A-EQ",), ("GONE-EQ",)])}
     counts = universe.count_coverage(universe.listed(masters(spark, ["A-EQ", "B-EQ"])), stores)
-    assert_rows(counts, [("equity", 2, 1, 1), ("all", 2, 1, 1), *((kind, 0, 0, 0) for kind in ("index", "future", "option"))])
+    assert_rows(
+        counts, [("equity", 2, 1, 1), ("all", 2, 1, 1), *((kind, 0, 0, 0) for kind in ("index", "future", "option"))]
+    )
 
 
 def test_option_tickers(spark):
