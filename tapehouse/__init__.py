@@ -5,5 +5,6 @@ import sys
 from pyspark import cloudpickle
 
 # The few functions that run inside Python workers travel with their task, so the package
-# does not have to be installed on the executors.
+# does not have to be installed on the executors. They must name what they use directly:
+# "module.name" would take the whole module along.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,7 +17,7 @@ from tapehouse.cli.options import (
 from tapehouse.jobs import publish as publishing
 from tapehouse.jobs import upkeep
 from tapehouse.operators import universe
-from tapehouse.sources import archives, candle_csv
+from tapehouse.sources import archives, candle_csv, keyed_table
 from tapehouse.sources.archives import Archives
 from tapehouse.sources.candle_table import candle_table
 from tapehouse.sources.database import Database
@@ -51,10 +51,15 @@ def upsert_candles(spark: SparkSession, args: Namespace) -> None:
 
 @COMMANDS.taking(_TABLE, PERIOD)
 def compact_table(spark: SparkSession, args: Namespace) -> None:
-    """Fold the candle table's upserts into one copy, and print the folders that are no longer needed."""
-    table = candle_table(spark, args.table, args.period)
-    table.compact()
-    print(*table.superseded(), sep="\n")
+    """Fold the candle table's upserts into one copy."""
+    candle_table(spark, args.table, args.period).compact()
+
+
+@COMMANDS.taking(required("--table", "candle table, live board, or table in a stream's checkpoint"))
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a table that no reader needs any more."""
+    for folder in keyed_table.superseded(spark, args.table):
+        print(folder)
 
 
 @COMMANDS.taking(_TABLE, _ARCHIVES)

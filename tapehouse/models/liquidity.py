@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import book, named
 from tapehouse.functions.quality import TWO_SIDED_BOOK
-from tapehouse.operators.timeline import Timeline, position
+from tapehouse.operators.timeline import numbered
 from tapehouse.sources.scratch import materialize
 
 MEASURES = ("log_ticks", "log_spread", "log_depth")
@@ -75,8 +75,7 @@ def segment_symbols(ticks: DataFrame, k: int = 4) -> DataFrame:
     if not n_symbols:
         return points.select("symbol", *MEASURES, *named(segment="0"))
 
-    queue = points.selectExpr("*", "symbol IS NOT NULL AS everyone")
-    ranked = Timeline.of(queue, ["everyone"], ["log_ticks", "symbol"], n_symbols).running(place=position()).rows
+    ranked = numbered(points, ["log_ticks", "symbol"], n_symbols)
     size, n_larger = divmod(n_symbols, k)
     equal_groups = f"greatest((place - 1) DIV {size + 1}, (place - 1 - {n_larger}) DIV {max(size, 1)})"
     groups, segment = _groups(ranked, equal_groups, "-1"), "-1"

@@ -18,7 +18,7 @@ from tapehouse.operators.candle_checks import trading_calendar
 from tapehouse.operators.candles import BY_DAY, daily_bars
 from tapehouse.operators.components import least_reachable
 from tapehouse.operators.joins import lookup
-from tapehouse.operators.timeline import Timeline, position
+from tapehouse.operators.timeline import numbered
 from tapehouse.sources.scratch import materialize
 
 MIN_SHARED_DAYS = 30
@@ -100,12 +100,11 @@ def _over_tile_pairs(series: DataFrame, reduce: Callable[[list[_Scores]], pd.Dat
     n_symbols = eligible.count()
     n_tiles = max(1, math.ceil(n_symbols / tile_size))
     # Histories of like length share a tile, so most products run over few days.
-    queue = eligible.selectExpr("*", "first_session IS NOT NULL AS everyone")
-    numbered = Timeline.of(queue, ["everyone"], ["first_session", "symbol"], n_symbols).running(place=position())
+    in_order = numbered(eligible, ["first_session", "symbol"], n_symbols)
     # The tiles are small beside the arithmetic on them, so Spark must not merge partitions by size.
     n_tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        numbered.rows.selectExpr("symbol", "sessions", "returns", f"(place - 1) DIV {tile_size} AS tile")
+        in_order.selectExpr("symbol", "sessions", "returns", f"(place - 1) DIV {tile_size} AS tile")
         .repartition(n_tasks, "tile")
         .selectExpr("*", f"explode(sequence(0, {n_tiles - 1})) AS partner")
         .selectExpr("* EXCEPT (partner)", f"least(tile, partner) * {n_tiles} + greatest(tile, partner) AS pair")

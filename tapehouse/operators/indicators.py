@@ -46,14 +46,15 @@ def _close_blocks(candles: DataFrame, n_earlier: int) -> DataFrame:
 
 def bollinger_bands(candles: DataFrame, n_bars: int = 20, deviations: float = 2.0) -> DataFrame:
     """The mean of the last ``n_bars`` closes, with bands around it; null until there are that many."""
-    over = f"OVER (PARTITION BY symbol, block ORDER BY ts ROWS {n_bars - 1} PRECEDING)"
+    by_time = "PARTITION BY symbol, block ORDER BY ts"
+    over = f"OVER ({by_time} ROWS {n_bars - 1} PRECEDING)"
     bands = named(upper_band="middle_band + width", lower_band="middle_band - width")
     return (
         _close_blocks(candles, n_bars - 1)
         .select(
             "*",
             *named(
-                middle_band=f"if(count(*) {over} = {n_bars}, avg(close) {over}, NULL)",
+                middle_band=f"if(row_number() OVER ({by_time}) >= {n_bars}, avg(close) {over}, NULL)",
                 width=f"{deviations}D * stddev_pop(close) {over}",
             ),
         )

@@ -214,3 +214,9 @@ class Timeline:
             .agg(*named(**summaries))
             .select(*named(**{f"_for_{column}": column for column in [*self.keys, SLICE]}, **carried))
         )
+
+
+def numbered(rows: DataFrame, order: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Add ``place``, which counts all rows from 1 in ``order``, in slices once they are too many for one task."""
+    keyed = rows.selectExpr("*", "true AS _all")
+    return Timeline.of(keyed, ["_all"], order, n_rows).running(place=position()).rows.drop("_all")

@@ -57,7 +57,12 @@ def equity_dual_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_O
     """Table and archives refreshed from one fetch; returns what each then holds of every listed equity."""
     table, root = _stored_table(spark, data_dir), archive_folder(spark, data_dir)
     run = refresh.refresh_equities(
-        **_job_inputs(spark, data_dir), now=now, schedule=requests.EQUITY_TABLE, table=table, archive_root=root
+        **_job_inputs(spark, data_dir),
+        now=now,
+        schedule=requests.EQUITY_TABLE,
+        table=table,
+        archive_root=root,
+        start_afresh=True,
     )
     sightings = (
         _equity_archive_bars(spark, root)

@@ -29,6 +29,29 @@ class _Commit:
     name: str = field(compare=False)
 
 
+def _attempts(folder: Folder) -> list[_Commit]:
+    """All writes, completed or not, newest first."""
+    matches = filter(None, map(_COMMIT_NAME.fullmatch, folder.names()))
+    return sorted((_Commit(int(match[1]), match[2] == "full", match[0]) for match in matches), reverse=True)
+
+
+def _current_commits(spark: SparkSession, path: str) -> list[_Commit]:
+    """The completed writes back to the last full copy, newest first."""
+    folder, commits = Folder(spark, path), []
+    for commit in _attempts(folder):
+        if folder.contains(f"{commit.name}/_SUCCESS"):
+            commits.append(commit)
+            if commit.full:
+                break
+    return commits
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that are older than its last full copy. A retention job may remove them."""
+    current = _current_commits(spark, path)
+    return [f"{path}/{commit.name}" for commit in _attempts(Folder(spark, path)) if current and commit < current[-1]]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per ``keys``.
@@ -49,12 +72,12 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the last completed write, if any. Writers may choose their own rising numbers."""
-        commits = self._current_commits()
+        commits = _current_commits(self.spark, self.path)
         return commits[0].version if commits else None
 
     def read(self, where: str = "true") -> DataFrame:
         """The current rows. ``where`` may test keys and folder columns, and is applied at the scan."""
-        commits = self._current_commits()
+        commits = _current_commits(self.spark, self.path)
         if not commits:
             return self.spark.createDataFrame([], self.schema).limit(0)
         *upserts, base = commits
@@ -70,7 +93,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which must be unique by key, or overwrite those with the same key."""
-        n_commits = len(self._current_commits())
+        n_commits = len(_current_commits(self.spark, self.path))
         self._commit(rows, "changes" if n_commits else "full", version)
         if self.compact_after and n_commits >= self.compact_after:
             self.compact()
@@ -81,36 +104,14 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold all changes into a new full copy in key order, after which reading needs no join."""
-        if len(self._current_commits()) > 1:
+        if len(_current_commits(self.spark, self.path)) > 1:
             self.replace(
                 self.read().repartitionByRange(*map(F.expr, self.partition_by.values()), *self.keys), self.version()
             )
 
-    def superseded(self) -> list[str]:
-        """The folders older than the last full copy. A retention job may remove them."""
-        commits = self._current_commits()
-        if not commits:
-            return []
-        return [f"{self.path}/{commit.name}" for commit in self._attempts() if commit < commits[-1]]
-
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _attempts(self) -> list[_Commit]:
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, Folder(self.spark, self.path).names()))
-        return sorted((_Commit(int(match[1]), match[2] == "full", match[0]) for match in matches), reverse=True)
-
-    def _current_commits(self) -> list[_Commit]:
-        """The completed writes back to the last full copy, newest first."""
-        folder = Folder(self.spark, self.path)
-        commits = []
-        for commit in self._attempts():
-            if folder.contains(f"{commit.name}/_SUCCESS"):
-                commits.append(commit)
-                if commit.full:
-                    break
-        return commits
-
     def _scan(self, commits: Sequence[_Commit], where: str) -> DataFrame:
         folder_columns = "".join(f", {name} STRING" for name in ("commit", *self.partition_by))
         reader = self.spark.read.schema(self.schema + folder_columns).option("basePath", self.path)

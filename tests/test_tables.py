@@ -10,6 +10,7 @@ from tapehouse.jobs import publish
 from tapehouse.sources import scratch
 from tapehouse.sources.candle_table import candle_table
 from tapehouse.sources.database import Table, embedded
+from tapehouse.sources.keyed_table import superseded
 from tests.support import NAN, OPEN, after_open, assert_rows, final_plan, flat_bar, frame, ist, tuples
 
 
@@ -27,10 +28,12 @@ def test_the_last_write_wins_and_compaction_changes_nothing(spark, tmp_path):
     for update in (bars(spark, a=10, b=11), bars(spark, b=5, c=13), bars(spark, b=None), bars(spark)):
         table.upsert(update)
     assert closes(table) == {"a": 10, "b": None, "c": 13} and table.read().count() == 3
-    assert table.superseded() == []
+    assert superseded(spark, table.path) == []
     table.compact()
     assert closes(table) == {"a": 10, "b": None, "c": 13} and "Join" not in final_plan(table.read())
-    assert len(table.superseded()) == 4 and all(Path(path).exists() for path in table.superseded())
+    assert len(superseded(spark, table.path)) == 4 and all(
+        Path(path).exists() for path in superseded(spark, table.path)
+    )
 
 
 def test_a_write_that_did_not_finish_is_never_seen(spark, tmp_path):
@@ -48,7 +51,7 @@ def test_automatic_compaction_keeps_the_writers_version(spark, tmp_path):
     for version in (-20, -10, 7):
         table.upsert(bars(spark, a=version), version)
         assert (table.version(), closes(table)) == (version, {"a": version})
-    assert len(table.superseded()) == 3
+    assert len(superseded(spark, table.path)) == 3
 
 
 def test_a_filter_on_the_period_opens_only_its_folders(spark, tmp_path):
