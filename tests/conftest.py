@@ -20,7 +20,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(work / "checkpoints"),
             "spark.sql.warehouse.dir": str(work / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
