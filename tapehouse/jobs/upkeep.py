@@ -12,9 +12,10 @@ from tapehouse.sources.scratch import materialize, write_and_read
 
 def import_archives(source: Archives, target: str, report: str) -> DataFrame:
     """Load all readable archives into one table, and list the others with their status in ``report``."""
-    source.summaries().where("status != 'ok'").select("path", "status").write.parquet(report)
     bars = source.bars().select("folder", "symbol", "ts", *named(trade_date=clock.trade_date("ts")), *BAR_VALUES)
-    return write_and_read(bars, target, partition_by=["folder"])
+    imported = write_and_read(bars, target, partition_by=["folder"])
+    source.apart_from(imported).summaries().select("path", "status").write.parquet(report)
+    return imported
 
 
 def export_archives(candles: DataFrame, root: str, folder: str = archives.EQUITY) -> DataFrame:

@@ -88,8 +88,9 @@ class KeyedTable:
         changed_keys = changes.select(*self.keys)
         if self.newest_by:
             changes = changes.unionByName(old.join(changed_keys, list(self.keys), "left_semi"))
-        untouched = old.join(changed_keys, list(self.keys), "left_anti")
-        return untouched.unionByName(self._winners(changes)).select(columns)
+        if self.newest_by or len(upserts) > 1:
+            changes = newest(changes, self.keys, by=[*self.newest_by, "commit"])
+        return old.join(changed_keys, list(self.keys), "left_anti").unionByName(changes).select(columns)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which must be unique by key, or overwrite those with the same key."""
@@ -105,9 +106,8 @@ class KeyedTable:
     def compact(self) -> None:
         """Fold all changes into a new full copy in key order, after which reading needs no join."""
         if len(_current_commits(self.spark, self.path)) > 1:
-            self.replace(
-                self.read().repartitionByRange(*map(F.expr, self.partition_by.values()), *self.keys), self.version()
-            )
+            folders = map(F.expr, self.partition_by.values())
+            self.replace(self.read().repartitionByRange(*folders, *self.keys), self.version())
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
@@ -117,9 +117,6 @@ class KeyedTable:
         reader = self.spark.read.schema(self.schema + folder_columns).option("basePath", self.path)
         return reader.load([f"{self.path}/{commit.name}" for commit in commits], self.file_format).where(where)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return newest(rows, self.keys, by=[*self.newest_by, "commit"])
-
     def _commit(self, rows: DataFrame, kind: str, version: int | None = None) -> None:
         if version is None:
             version = (self.version() or 0) + 1

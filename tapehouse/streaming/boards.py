@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapehouse.functions import clock, named
 from tapehouse.operators import accounts, feed_health, quotes, replies
 from tapehouse.schemas import CANDLE, TICK_FIELDS, ddl
+from tapehouse.sources.folders import Folder
 from tapehouse.sources.keyed_table import KeyedTable
 from tapehouse.streaming.batches import Batch, Run, for_each_batch
 
@@ -69,6 +71,14 @@ def upsert_replies(stream: DataFrame, table: KeyedTable, run: Run) -> StreamingQ
     return run.start(stream, lambda rows: table.upsert(replies.fetched_bars(rows)))
 
 
+def _read_between(journal: str, like: DataFrame, start: int, end: int) -> DataFrame:
+    """A journal's rows from one epoch second up to another. The folders of other dates are not even listed."""
+    first, last = (f"trade_date={datetime.fromtimestamp(second, clock.IST).date()}" for second in (start, end))
+    days = [f"{journal}/{name}" for name in Folder(like.sparkSession, journal).names() if first <= name <= last]
+    rows = like.sparkSession.read.schema(like.schema).option("basePath", journal).parquet(*days)
+    return rows.where(f"ts >= timestamp_seconds({start}) AND ts < timestamp_seconds({end})")
+
+
 @dataclass(frozen=True)
 class WindowedBoard:
     """Aggregates over time windows that stay exact however late a message is.
@@ -96,16 +106,10 @@ class WindowedBoard:
             return
         observed.write.mode("append").partitionBy("trade_date").parquet(journal)
 
-        first_start = f"timestamp_seconds({first_minute - (self.minutes - 1) * clock.MINUTE})"
-        last_start = f"timestamp_seconds({last_minute})"
-        last_end = clock.shifted(last_start, self.minutes * clock.MINUTE)
-        nearby = (
-            batch.rows.sparkSession.read.schema(observed.schema)
-            .parquet(journal)
-            .where(f"trade_date BETWEEN {clock.trade_date(first_start)} AND {clock.trade_date(last_end)}")
-            .where(f"ts >= {first_start} AND ts < {last_end}")
-        )
-        self.table.upsert(self.aggregate(nearby).where(f"{self.start_column} BETWEEN {first_start} AND {last_start}"))
+        length = self.minutes * clock.MINUTE
+        first_start = first_minute - length + clock.MINUTE
+        windows = self.aggregate(_read_between(journal, observed, first_start, last_minute + length))
+        self.table.upsert(windows.where(f"unix_seconds({self.start_column}) BETWEEN {first_start} AND {last_minute}"))
 
 
 def minute_candles(spark: SparkSession, target: str) -> WindowedBoard:
