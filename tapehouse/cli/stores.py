@@ -21,6 +21,7 @@ from tapehouse.sources import archives, candle_csv, keyed_table
 from tapehouse.sources.archives import Archives
 from tapehouse.sources.candle_table import candle_table
 from tapehouse.sources.database import Database
+from tapehouse.streaming import capture
 
 COMMANDS = Commands()
 
@@ -87,6 +88,6 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     if args.table:
         publishing.candles_in(database).upsert(candle_table(spark, args.table).read())
     if args.ticks:
-        publishing.ticks_in(database).insert_missing(read_input(spark, args.ticks, "captured_ticks"))
+        publishing.ticks_in(database).insert_missing(capture.read_ticks(spark, args.ticks))
     if args.index_ticks:
-        publishing.index_ticks_in(database).insert_missing(read_input(spark, args.index_ticks, "index_ticks"))
+        publishing.index_ticks_in(database).insert_missing(capture.read_ticks(spark, args.index_ticks))

@@ -1,6 +1,6 @@
 -- uses: current_events
 SELECT account_id, id AS trade_id, first_seq, first_ts AS traded_at,
-    if(json_type(doc, '$.orderId') IN ('VARCHAR', 'BIGINT', 'UBIGINT'), doc ->> 'orderId', NULL) AS order_id,
+    if(regexp_full_match(doc -> 'orderId', '".*"|-?\d+'), doc ->> 'orderId', NULL) AS order_id,
     if(json_type(doc, '$.symbol') = 'VARCHAR', doc ->> 'symbol', NULL) AS symbol,
     if(json_type(doc, '$.productType') = 'VARCHAR', doc ->> 'productType', NULL) AS product,
     if(json_type(doc, '$.side') LIKE '%BIGINT', doc ->> 'side', NULL)::INT AS side,

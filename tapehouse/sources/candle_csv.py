@@ -27,6 +27,7 @@ _DAY_OF_ANY_YEAR = rb"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])
 _LEAP_YEAR = rb"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
 _DATE = rb"(?!0000)(?:\d{4}-(?:%b)|(?:%b)-02-29)" % (_DAY_OF_ANY_YEAR, _LEAP_YEAR)
 _TIME = _DATE + rb"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{6}[+-](?:[01]\d|2[0-3])[0-5]\d"
+_OFFSET = slice(26, 31)
 _NUMBER = rb"[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|Infinity|inf)"
 _LINES = re.compile(rb"(?:%b(?:,(?:%b)?+){%d}(?:\r?\n|\Z))*+" % (_TIME, _NUMBER, len(BAR_VALUES)))
 
@@ -49,7 +50,11 @@ def checked_blocks(text: BinaryIO, n_bytes: int) -> Iterator[bytes]:
 
 def latest_time(block: bytes) -> datetime:
     """The greatest time in one of the ``checked_blocks``."""
-    return max(datetime.fromisoformat(line.partition(",")[0]).astimezone(UTC) for line in block.decode().splitlines())
+    lines = block.splitlines()
+    # Times that share their offset sort as text.
+    if len({line[_OFFSET] for line in lines}) == 1:
+        lines = [max(lines)]
+    return max(datetime.fromisoformat(line[: _OFFSET.stop].decode()) for line in lines).astimezone(UTC)
 
 
 def _parsed(blocks: list[tuple[str, int, bytes]], label: str, time_type: pa.DataType) -> list[pa.RecordBatch]:

@@ -25,6 +25,15 @@ def master_keys(body):
     return list(_json_or_none(text) or _json_or_none(text + "}") or [])
 
 
+def candle_entries(body):
+    reply = _json_or_none(body)
+    if isinstance(reply, dict) and reply.get("s") == "ok" and isinstance(reply.get("candles"), list):
+        for entry in reply["candles"]:
+            if isinstance(entry, list) and len(entry) == 6 and type(entry[0]) is int:
+                if all(cell is None or type(cell) in (int, float) for cell in entry):
+                    yield entry
+
+
 def read_archive(path, content):
     """The status of an archive and its lines as ``(ts, values)``."""
     try:
@@ -79,12 +88,8 @@ class History:
 
         self.fetched = defaultdict(dict)
         for row in sorted(rows("history_responses"), key=lambda row: row["response_id"]):
-            body = _json_or_none(row["body"])
-            if row["resolution"] == "1" and isinstance(body, dict) and body.get("s") == "ok":
-                for entry in body.get("candles") or []:
-                    if isinstance(entry, list) and len(entry) == 6 and type(entry[0]) is int:
-                        if all(cell is None or type(cell) in (int, float) for cell in entry):
-                            self.fetched[row["symbol"]][datetime.fromtimestamp(entry[0], UTC)] = tuple(entry[1:])
+            for ts, *values in candle_entries(row["body"]) if row["resolution"] == "1" else []:
+                self.fetched[row["symbol"]][datetime.fromtimestamp(ts, UTC)] = tuple(values)
 
         self.files = {row["path"]: read_archive(row["path"], row["content"]) for row in rows("candle_archives")}
         self.lines = {"equity": defaultdict(list), "options": defaultdict(list)}

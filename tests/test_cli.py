@@ -3,7 +3,9 @@ import json
 import pytest
 
 from tapehouse import cli
+from tapehouse.jobs import publish
 from tapehouse.sources.candle_table import candle_table
+from tapehouse.sources.database import embedded
 from tests.support import assert_rows, message
 
 
@@ -34,7 +36,7 @@ def test_history_from_the_broker_to_archives_and_back(spark, tmp_path, run):
     assert len((tmp_path / "csv" / "NSE%3AA-EQ.csv").read_text().splitlines()) == 733
 
 
-def test_capture_from_json_lines(spark, tmp_path, run):
+def test_capture_from_json_lines_into_a_database(spark, tmp_path, run):
     rows = [message(1, symbol="NSE:A-EQ", type="sf", ltp=5), message(2, symbol="NSE:A-EQ", type="dp", bid_price1=4)]
     (tmp_path / "inbox").mkdir()
     lines = [json.dumps({"seq": seq, "recv_ts": ts.isoformat(), "message": text}) for seq, ts, text in rows]
@@ -46,6 +48,10 @@ def test_capture_from_json_lines(spark, tmp_path, run):
         [(1, rows[1][1], 5, 4)],
     )
 
+    with embedded(spark) as database:
+        run(f"publish --url {database.url} --ticks ~/ticks")
+        assert_rows(publish.ticks_in(database).read().select("tick_id", "ltp", "type"), [(2, 5, "dp")])
+
 
 def test_a_plan_by_name(spark, data_dir, tmp_path, run):
     run(f"plan universe_sample --data {data_dir} --target ~/sample")
@@ -55,3 +61,33 @@ def test_a_plan_by_name(spark, data_dir, tmp_path, run):
 def test_a_history_job_needs_exactly_one_broker(run):
     with pytest.raises(SystemExit, match="--connect or --recording"):
         run("backfill --cash-master ~/cash.json --folder ~/replies --error-log ~/errors")
+
+
+RECORDED = "--masters @/symbol_masters.parquet --recording @/history_responses.parquet --error-log ~/errors"
+FEED = "--source @/{feed_messages.parquet} --checkpoint ~/state"
+ACCOUNTS = "--source @/{account_events.parquet} --checkpoint ~/state"
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        f"reload-options {RECORDED} --now 2025-03-07T14:00 --archives ~/out",
+        f"backfill {RECORDED} --today 2025-03-07 --folder ~/out",
+        f"repair-holes {RECORDED} --table ~/out",
+        "fetch-requests --requests @/history_responses.parquet --recording @/history_responses.parquet "
+        "--error-log ~/errors --target ~/out",
+        f"capture-index-futures --masters @/symbol_masters.parquet {FEED} "
+        "--index-target ~/out --futures-target ~/futures --trails ~/trails",
+        f"capture-accounts {ACCOUNTS} --channels OnTrades --target ~/out",
+        f"keep-account-books {ACCOUNTS} --target ~/out",
+        f"follow-feed lite-ticks {FEED} --target ~/out",
+        f"decode-feed {FEED} --target ~/out --rejects ~/rejects",
+        f"filter-feed --masters @/symbol_masters.parquet {FEED} --target ~/out",
+        f"unsubscribe-above --rules @/unsubscribe_rules.parquet {FEED} --target ~/out",
+        "upsert-replies --source @/{history_responses.parquet} --checkpoint ~/state --table ~/out",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_command_writes_its_output(data_dir, tmp_path, run, line):
+    run(line.replace("@", data_dir))
+    assert any(path.is_file() for path in (tmp_path / "out").rglob("*"))

@@ -94,10 +94,11 @@ def test_publishing_upserts_candles_and_appends_each_tick_once(spark, database):
 def test_an_insert_recovers_from_rows_that_a_lost_task_had_committed(spark, database, monkeypatch):
     table = publish.candles_in(database)
     table.insert_missing(bars(spark, a=1))
-    outdated_views, read = [table.read().limit(0)], Table.read
-    monkeypatch.setattr(Table, "read", lambda self: outdated_views.pop() if outdated_views else read(self))
+    # The first attempt takes the table for empty, as a repeated task does.
+    outdated, extent = [(None, None)], Table._extent
+    monkeypatch.setattr(Table, "_extent", lambda self: outdated.pop() if outdated else extent(self))
     table.insert_missing(bars(spark, a=1, b=2))
-    assert closes(table) == {"a": 1, "b": 2}
+    assert not outdated and closes(table) == {"a": 1, "b": 2}
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
