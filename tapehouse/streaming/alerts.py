@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapehouse.operators import feed, feed_health, quotes
 from tapehouse.operators.joins import lookup, newest
 from tapehouse.sources.keyed_table import KeyedTable
+from tapehouse.sources.scratch import materialize
 from tapehouse.streaming.batches import Batch, Run, fold_in_order
 from tapehouse.streaming.message_table import MessageTable
 
@@ -38,7 +39,7 @@ class DailyWatch:
 
         def step(batch: Batch) -> DataFrame:
             remembered = memory.read(f"trade_date BETWEEN '{min(batch.dates)}' AND '{max(batch.dates)}'")
-            observations = batch.cached(self.observe(batch.rows)).unionByName(remembered)
+            observations = materialize(self.observe(batch.rows), "observations").unionByName(remembered)
             self.alerts.append(batch.own(self.detect(observations, batch.n_rows)), batch)
             return self.condense(observations)
 
@@ -79,7 +80,8 @@ class ThresholdUnsubscriber:
         )
 
         def step(batch: Batch) -> DataFrame:
-            still_on = batch.cached(feed.once(lookup(feed.quotes(batch.rows), stopped.read(), ["symbol"], "left_anti")))
+            not_stopped = lookup(feed.quotes(batch.rows), stopped.read(), ["symbol"], "left_anti")
+            still_on = materialize(feed.once(not_stopped), "quotes")
             crossings = quotes.first_crossings(still_on, self._limits)
             self.delivered.append(quotes.take_until(still_on, crossings), batch)
             return crossings

@@ -1,7 +1,6 @@
 """Running a function on every micro-batch of a stream of messages numbered by ``seq``."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -27,22 +26,25 @@ class Run:
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append") -> StreamingQuery:
         """Call ``handle`` on each micro-batch. After a failure it is given the same batch again."""
+
+        def handle_and_tidy(rows: DataFrame, batch_id: int) -> None:
+            with scratch.temporary_copies():
+                handle(rows)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/progress")
-        return writer.trigger(**trigger).foreachBatch(lambda rows, _: handle(rows)).start()
+        return writer.trigger(**trigger).foreachBatch(handle_and_tidy).start()
 
     def path(self, name: str) -> str:
         """A place for a table that the stream needs in order to resume."""
         return f"{self.checkpoint}/{name}"
 
 
-class Batch(ExitStack):
+class Batch:
     """One micro-batch of ``seq, recv_ts, ...`` and its extent, which is measured on first use."""
 
     def __init__(self, rows: DataFrame):
-        super().__init__()
         self.rows = rows
-        self.enter_context(scratch.temporary_copies())
 
     @cached_property
     def _extent(self) -> Row:
@@ -69,20 +71,10 @@ class Batch(ExitStack):
         """``rows`` without those that stem from what was remembered of earlier batches."""
         return rows.where(f"seq >= {self._extent.first_seq}")
 
-    def cached(self, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` until the batch is done, for several writes that all need them."""
-        self.callback(rows.unpersist)
-        return rows.persist()
-
 
 def for_each_batch(stream: DataFrame, run: Run, step: Callable[[Batch], None]) -> StreamingQuery:
     """Call ``step``, which must be safe to repeat, on each micro-batch."""
-
-    def handle(rows: DataFrame) -> None:
-        with Batch(rows) as batch:
-            step(batch)
-
-    return run.start(stream, handle)
+    return run.start(stream, lambda rows: step(Batch(rows)))
 
 
 def fold_in_order(
@@ -98,8 +90,8 @@ def fold_in_order(
 
     def handle(rows: DataFrame) -> None:
         consumed = memory.version()
-        with Batch(rows if consumed is None else rows.where(f"seq > {consumed}")) as batch:
-            if batch.n_rows:
-                memory.upsert(step(batch), version=batch.seq_range[1])
+        batch = Batch(rows if consumed is None else rows.where(f"seq > {consumed}"))
+        if batch.n_rows:
+            memory.upsert(step(batch), version=batch.seq_range[1])
 
     return run.start(stream, handle)

@@ -12,6 +12,7 @@ from tapehouse.operators import accounts, feed_health, quotes, replies
 from tapehouse.schemas import CANDLE, TICK_FIELDS, ddl
 from tapehouse.sources.folders import Folder
 from tapehouse.sources.keyed_table import KeyedTable
+from tapehouse.sources.scratch import materialize
 from tapehouse.streaming.batches import Batch, Run, for_each_batch
 
 _COMPACT_AFTER = 64
@@ -99,7 +100,8 @@ class WindowedBoard:
         return for_each_batch(messages, run, lambda batch: self._update(batch, run.path("journal")))
 
     def _update(self, batch: Batch, journal: str) -> None:
-        observed = batch.cached(self.observe(batch.rows).select("*", *named(trade_date=clock.trade_date("ts"))))
+        dated = self.observe(batch.rows).select("*", *named(trade_date=clock.trade_date("ts")))
+        observed = materialize(dated, "observations")
         minute = f"unix_seconds({clock.period_start('ts', clock.MINUTE)})"
         first_minute, last_minute = observed.selectExpr(f"min({minute})", f"max({minute})").first()
         if first_minute is None:

@@ -11,6 +11,9 @@ from tapehouse.streaming.batches import Run
 
 Job = Callable[[DataFrame, Run], StreamingQuery]
 
+# Parsing is the slow step, and a row group is the least that a task can be given of it.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
     """The Parquet or JSON-lines files that land in ``folder``, as a stream."""
@@ -34,5 +37,6 @@ def replay(recording: DataFrame, arrival_order: str, job: Job, n_runs: int = 2)
     lower_bounds = ["true", *(f"{arrival_order} > {end}" for end in ends[:-1])]
     upper_bounds = [*(f"{arrival_order} <= {end}" for end in ends[:-1]), "true"]
     for lower, upper in zip(lower_bounds, upper_bounds):
-        recording.where(f"{lower} AND {upper}").write.mode("append").parquet(folder)
+        part = recording.where(f"{lower} AND {upper}")
+        part.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
         job(read_landed(spark, folder, recording.schema), run).awaitTermination()
