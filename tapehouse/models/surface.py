@@ -26,31 +26,28 @@ _CURVATURES = (0.08, 0.16, 0.26, 0.38, 0.52, 0.7, 0.95)
 SHAPES = [(0.0, 0.0), *((rho, 2 * share / (1 + abs(rho))) for rho in _SKEWS for share in _CURVATURES)]
 
 _MAX_DEVIATION = 1.99
-# Curvature has to earn its place, so a day with few quotes gets a flat smile.
+_SHAPE_DAYS = 45
+# Curvature has to earn its place, so an underlying with few quotes gets a flat smile.
 _CURVATURE_PENALTY = 1e-3
 
 _YEARS_AT_CLOSE = derivatives.years_to_expiry(clock.time_on("trade_date", clock.SESSION_CLOSE))
 _MONEYNESS = f"ln(strike / spot) - {black_scholes.RATE}D * years"
 
 
-def fit_surfaces(quotes: DataFrame) -> DataFrame:
-    """Per underlying and date: ``rho``, ``eta``, and ``terms``, the at-the-money total variance of each expiry.
+def _misfits(quotes: DataFrame) -> DataFrame:
+    """Per surface, shape and expiry: the ``theta`` that its quotes imply, and their ``misfit`` around it.
 
-    ``quotes`` are last trades with their implied volatility. Those far from the money count for less,
-    since a single price step moves their volatility a long way.
+    Quotes far from the money count for less, since a single price step moves their volatility a long way.
     """
-    points = (
+    shapes = ", ".join(f"struct({rho}D, {eta}D)" for rho, eta in SHAPES)
+    return (
         quotes.where("implied_vol IS NOT NULL")
         .select(*_SURFACE, "implied_vol", *named(k=_MONEYNESS, years=_YEARS_AT_CLOSE))
         .where("years > 0")
         .select("*", *named(w="pow(implied_vol, 2) * years"))
         .select("*", *named(weight="greatest(exp(-k * k / (2 * w)), 1e-3)"))
-    )
-    shapes = ", ".join(f"struct({rho}D, {eta}D)" for rho, eta in SHAPES)
-    log_s = "ln(2 * w / (rho * eta * k + sqrt(pow(eta * k, 2) + 4 * w)))"
-    fits = (
-        points.selectExpr("*", f"inline(array({shapes})) AS (rho, eta)")
-        .select("*", *named(log_s=log_s))
+        .selectExpr("*", f"inline(array({shapes})) AS (rho, eta)")
+        .select("*", *named(log_s="ln(2 * w / (rho * eta * k + sqrt(pow(eta * k, 2) + 4 * w)))"))
         .groupBy(*_SURFACE, "rho", "eta", "years")
         .agg(
             *named(
@@ -58,14 +55,22 @@ def fit_surfaces(quotes: DataFrame) -> DataFrame:
                 misfit="sum(weight * log_s * log_s) - pow(sum(weight * log_s), 2) / sum(weight)",
             )
         )
-        .repartition(*_SURFACE)
-        .groupBy(*_SURFACE, "rho", "eta")
-        .agg(
-            *named(
-                terms="sort_array(collect_list(struct(years, theta)))",
-                cost=f"sum(misfit) + {_CURVATURE_PENALTY}D * eta * eta",
-            )
-        )
+    )
+
+
+def fit_surfaces(quotes: DataFrame) -> DataFrame:
+    """Per underlying and date: ``rho``, ``eta``, and ``terms``, the at-the-money total variance of each expiry.
+
+    ``quotes`` are last trades with their implied volatility. The level comes from the day's own
+    quotes. They are often too few to show a smile, so the shape also has to suit the weeks before.
+    """
+    recent = f"PARTITION BY underlying, rho, eta ORDER BY trade_date RANGE {_SHAPE_DAYS} PRECEDING"
+    cost = f"sum(misfit) OVER ({recent}) + {_CURVATURE_PENALTY}D * eta * eta"
+    fits = (
+        _misfits(quotes)
+        .select("*", *named(cost=cost))
+        .groupBy(*_SURFACE, "rho", "eta", "cost")
+        .agg(*named(terms="sort_array(collect_list(struct(years, theta)))"))
         .groupBy(*_SURFACE)
         .agg(*named(best="min_by(struct(rho, eta, terms), struct(cost, eta, rho))"))
         .select(*_SURFACE, "best.*")

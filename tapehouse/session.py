@@ -11,7 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Market data compresses so well that the default, 1 MB, would leave cores idle on small inputs.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM never compiles a longer method, and stages over all tick columns would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The default, INT96, has no minimum and maximum, so time filters could not skip row groups.

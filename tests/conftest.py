@@ -2,11 +2,15 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
 from tapehouse.operators.timeline import MIN_SLICE_ROWS_SETTING
 from tapehouse.session import open_session
+from tests import fake_broker
 from tests.support import duckdb_over, settings
 
+cloudpickle.register_pickle_by_value(fake_broker)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
