@@ -1,6 +1,6 @@
 """Builders of Spark SQL expressions.
 
-Each takes and returns SQL text. Text nests freely and reaches the JVM in one call, which matters
+Most take and return SQL text. Text nests freely and reaches the JVM in one call, which matters
 for the fifty-column projections of the tick tables.
 """
 

@@ -140,3 +140,9 @@ def with_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> Data
     return with_object(rows, text, fields, "_object").selectExpr(
         "* EXCEPT (_object)", "_object IS NOT NULL AS is_object", f"_object.* EXCEPT ({_MARKER})"
     )
+
+
+def non_objects(rows: DataFrame, text: str) -> DataFrame:
+    """The rows whose column ``text`` is null or not one JSON object."""
+    checked = rows.selectExpr("*", f"explode(array({is_object(text)})) AS _is_object")
+    return checked.where("NOT _is_object").drop("_is_object")

@@ -45,11 +45,11 @@ def validate_candles(candles: DataFrame, target: str) -> DataFrame:
 
     Returns the quarantine, with each bar's ``faults``.
     """
-    judged = (
+    checked = (
         candle_checks.with_faults(candles)
         .select("*", *named(verdict="if(size(faults) = 0, 'clean', 'quarantine')"))
     )
-    return write_and_read(judged, target, partition_by=["verdict"]).where("verdict = 'quarantine'").drop("verdict")
+    return write_and_read(checked, target, partition_by=["verdict"]).where("verdict = 'quarantine'").drop("verdict")
 
 
 def quarantine_ticks(captured: DataFrame, target: str) -> DataFrame:

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and work on all symbols at once."""
+"""Transformations from DataFrames to DataFrames. They work on all symbols at once and change nothing stored."""

@@ -30,7 +30,7 @@ def errors(log: DataFrame) -> DataFrame:
 
 def unreadable_lines(log: DataFrame) -> DataFrame:
     """The lines that are not JSON objects."""
-    return log.where(f"NOT {json_objects.is_object('log_line')}")
+    return json_objects.non_objects(log, "log_line")
 
 
 def summarize(log: DataFrame) -> DataFrame:

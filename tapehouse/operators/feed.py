@@ -63,7 +63,7 @@ def typed_messages(feed: DataFrame) -> DataFrame:
 
 def broken_messages(feed: DataFrame) -> DataFrame:
     """The messages that are null or no JSON object."""
-    return feed.where(f"NOT {json_objects.is_object('message')}")
+    return json_objects.non_objects(feed, "message")
 
 
 def routes(feed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streams that judge each message by what came before it for its symbol."""
+"""Streams that compare each message with what came before it for its symbol."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
