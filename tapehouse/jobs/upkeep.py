@@ -22,8 +22,8 @@ def export_archives(candles: DataFrame, root: str, folder: str = archives.EQUITY
     """Write one archive per symbol, and return a manifest that is made by reading each file back."""
     written = archives.write(candles, root, folder).where("status = 'written'").select("path", "symbol", "file_name")
     files = Archives.in_folder(candles.sparkSession, root).of_folder(folder)
-    contents = files.lines().groupBy("path")
-    contents = contents.agg(
+    lines = files.lines()
+    contents = lines.groupBy("path").agg(
         *named(
             n_lines="count(*)",
             first_time=clock.archive_time("min_by(ts, line_no)"),
@@ -45,10 +45,8 @@ def validate_candles(candles: DataFrame, target: str) -> DataFrame:
 
     Returns the quarantine, with each bar's ``faults``.
     """
-    checked = (
-        candle_checks.with_faults(candles)
-        .select("*", *named(verdict="if(size(faults) = 0, 'clean', 'quarantine')"))
-    )
+    verdict = "if(size(faults) = 0, 'clean', 'quarantine')"
+    checked = candle_checks.with_faults(candles).select("*", *named(verdict=verdict))
     return write_and_read(checked, target, partition_by=["verdict"]).where("verdict = 'quarantine'").drop("verdict")
 
 

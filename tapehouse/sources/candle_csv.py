@@ -1,6 +1,7 @@
 """The CSV form of one symbol's candles, and a writer that makes exactly one file per symbol."""
 
 import io
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -32,6 +33,7 @@ _NUMBER = rb"[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|Infinity|i
 _LINES = re.compile(rb"(?:%b(?:,(?:%b)?+){%d}(?:\r?\n|\Z))*+" % (_TIME, _NUMBER, len(BAR_VALUES)))
 
 _MAX_FILE_NAME_BYTES = 255
+_PIECE = "name STRING, symbol STRING, first_time BIGINT, last_time BIGINT, n_lines BIGINT, n_bytes BIGINT, piece BINARY"
 
 
 class BadCsv(ValueError):
@@ -139,7 +141,7 @@ def _encoded_pieces(bars: DataFrame, packaging: Packaging) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, symbols, places, lines = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            names, symbols, times, lines = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
             starts = np.flatnonzero(np.r_[True, symbols[1:] != symbols[:-1]])
             runs = np.split(lines, starts[1:])
             texts = ["".join(run).encode() for run in runs]
@@ -147,7 +149,8 @@ def _encoded_pieces(bars: DataFrame, packaging: Packaging) -> DataFrame:
                 {
                     "name": pa.array(names[starts], pa.string()),
                     "symbol": pa.array(symbols[starts], pa.string()),
-                    "place": places[starts],
+                    "first_time": times[starts],
+                    "last_time": np.maximum.reduceat(times, starts),
                     "n_lines": [len(run) for run in runs],
                     "n_bytes": [len(text) for text in texts],
                     "piece": pa.array([packaging.encode(text) for text in texts], pa.binary()),
@@ -158,10 +161,8 @@ def _encoded_pieces(bars: DataFrame, packaging: Packaging) -> DataFrame:
     return (
         bars.repartitionByRange("symbol", "ts")
         .sortWithinPartitions("symbol", "ts", *BAR_VALUES)
-        .selectExpr(
-            "name", "symbol", "monotonically_increasing_id() AS place", rf"concat_ws(',', {fields}) || '\n' AS line"
-        )
-        .mapInArrow(encode, "name STRING, symbol STRING, place BIGINT, n_lines BIGINT, n_bytes BIGINT, piece BINARY")
+        .selectExpr("name", "symbol", "unix_micros(ts) AS time", rf"concat_ws(',', {fields}) || '\n' AS line")
+        .mapInArrow(encode, _PIECE)
     )
 
 
@@ -199,11 +200,14 @@ def write_files(bars: DataFrame, folder: str, file_name: str, packaging: Packagi
     manifest = (
         _encoded_pieces(bars.select("symbol", "ts", *BAR_VALUES, *named(name=file_name)), packaging)
         .select("*", *named(file=file))
-        .sortWithinPartitions("name", "place")
+        .sortWithinPartitions("name", "first_time", "last_time")
         .select("file", "piece")
         .mapInArrow(assemble, "file_name STRING, symbol STRING, n_lines BIGINT, status STRING")
     )
-    return materialize(manifest, "manifest")
+    manifest = materialize(manifest, "manifest")
+    if n_unwritten := manifest.where("status != 'written'").count():
+        logging.getLogger(__name__).warning("%d symbols have no usable file name in %s", n_unwritten, folder)
+    return manifest
 
 
 def write_plain(bars: DataFrame, folder: str) -> DataFrame:
