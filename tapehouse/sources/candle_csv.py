@@ -3,9 +3,7 @@
 import io
 import logging
 import re
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from typing import BinaryIO
@@ -18,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.functions import clock, named
 from tapehouse.schemas import BAR_VALUES
-from tapehouse.sources.folders import Folder, open_file_system
+from tapehouse.sources.folders import Folder, open_file_system, replacing
 from tapehouse.sources.scratch import materialize
 
 HEADER = b"timestamp,open,high,low,close,volume\n"
@@ -109,15 +107,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(files, pa.schema({"path": pa.string(), "n_bytes": pa.int64()})))
 
 
-@contextmanager
-def replacing(system: arrow_fs.FileSystem, path: str) -> Iterator[io.RawIOBase]:
-    """A file that takes the place of ``path`` in one step, and only once it is complete."""
-    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.partial"
-    with system.open_output_stream(draft, compression=None) as output:
-        yield output
-    system.move(draft, path)
-
-
 class Packaging:
     """How CSV text becomes a file. This one stores it as it is."""
 

@@ -1,5 +1,10 @@
 """Folder operations on any file system that Spark can reach."""
 
+import io
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -53,3 +58,12 @@ def open_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), location
     return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}")
+
+
+@contextmanager
+def replacing(system: arrow_fs.FileSystem, path: str) -> Iterator[io.RawIOBase]:
+    """A file that takes the place of ``path`` in one step, and only once it is complete."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.partial"
+    with system.open_output_stream(draft, compression=None) as output:
+        yield output
+    system.move(draft, path)
