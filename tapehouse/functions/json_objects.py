@@ -8,6 +8,7 @@ own field, and of a repeated key the last value holds.
 Clean texts take one typed parse. Only those that leave a doubt are read again, value by value.
 """
 
+import secrets
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -19,7 +20,9 @@ _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_rejected')"
 )
 # A field that the parsed struct has besides the wanted ones. It is set where the text was read again.
-_MARKER = "_length"
+_MARKER = "_end"
+# What that field holds behind a text. A text that could predict it could fake its own end.
+_END_SIGN = secrets.token_hex(8)
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,17 @@ class Field:
 
 
 def number(sql_type: str) -> Field:
-    """A JSON number that fits ``sql_type``. Strings keep their quotes and so never pass the cast."""
-    return Field(sql_type, lambda value: f"try_cast(to_json({value}) AS {sql_type})")
+    """A JSON number whose value fits ``sql_type``, however it is spelled: 1000, 1000.0 and 1e3 are all integers.
+
+    Strings keep their quotes and so never pass the casts.
+    """
+
+    def whole(value: str) -> str:
+        integer = f"try_cast(try_cast(spelling AS DECIMAL(20, 0)) AS {sql_type})"
+        is_exact = f"{integer} = try_cast(spelling AS DECIMAL(38, 18)) AND {integer} = try_cast(spelling AS DOUBLE)"
+        return _let("spelling", f"to_json({value})", f"if({is_exact}, {integer}, NULL)")
+
+    return Field(sql_type, (lambda value: f"try_cast(to_json({value}) AS DOUBLE)") if sql_type == "DOUBLE" else whole)
 
 
 def _as_text(variant_types: str, other_values: str) -> Field:
@@ -105,10 +117,10 @@ def _parse_typed(text: str, fields: Mapping[str, Field]) -> str:
     The parser is made to read on to a marker placed behind the text. Anything after the object
     then breaks the syntax or displaces the marker.
     """
-    wrapped = f"""concat('{{"_whole":[', {text}, ',{{"{_MARKER}":', octet_length({text}), '}}]}}')"""
+    wrapped = f"""concat('{{"_whole":[', {text}, ',{{"{_MARKER}":"{_END_SIGN}"}}]}}')"""
     parsed = f"from_json({wrapped}, '_whole ARRAY<{object_type(fields)}>, _rejected STRING', {_OPTIONS})"
     first, second = "get(doc._whole, 0)", "get(doc._whole, 1)"
-    intact = f"doc._rejected IS NULL AND size(doc._whole) = 2 AND {second}.{_MARKER} = string(octet_length({text}))"
+    intact = f"doc._rejected IS NULL AND size(doc._whole) = 2 AND {second}.{_MARKER} = '{_END_SIGN}'"
     return _let("doc", parsed, f"if({intact} AND {_any_in_doubt(fields, first)} IS NOT TRUE, {first}, NULL)")
 
 
