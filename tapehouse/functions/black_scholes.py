@@ -10,34 +10,73 @@ from pyspark.sql import functions as F
 RATE = 0.065
 MIN_VOLATILITY = 0.01
 MAX_VOLATILITY = 5.0
-_HALVINGS = 48
+_MAX_STEPS = 64
+_SETTLED = 1e-13
 
+# The normal distribution at evenly spaced points. Beyond them it is 0 or 1 to the last digit.
+_REACH, _POINTS_PER_UNIT, _SERIES_TERMS = 39, 256, 9
 
-def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(math.erfc, (-x / math.sqrt(2)).tolist()), float, len(x)) / 2
+
+def _normal_density(x: np.ndarray) -> np.ndarray:
+    return np.exp(-x * x / 2) / math.sqrt(2 * math.pi)
+
+
+_POINTS = np.arange(-_REACH * _POINTS_PER_UNIT, _REACH * _POINTS_PER_UNIT + 1) / _POINTS_PER_UNIT
+_CDF_AT_POINTS = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in _POINTS])
+
+
+def normal_cdf(x: np.ndarray) -> np.ndarray:
+    """The standard normal distribution, from its Taylor series around the nearest tabulated point."""
+    x = x.clip(-_REACH, _REACH)
+    nearest = np.rint((np.nan_to_num(x) + _REACH) * _POINTS_PER_UNIT).astype(int)
+    point = _POINTS[nearest]
+    step = x - point
+    before, term, series = 0.0, 1.0, 1.0
+    for n in range(1, _SERIES_TERMS):
+        before, term = term, -step * (point * term + step * before) / n
+        series = series + term / (n + 1)
+    return _CDF_AT_POINTS[nearest] + _normal_density(point) * step * series
+
+
+def _d1(spot: np.ndarray, strike: np.ndarray, years: np.ndarray, deviation: np.ndarray) -> np.ndarray:
+    return (np.log(spot / strike) + RATE * years) / deviation + deviation / 2
 
 
 def value(is_call: np.ndarray, spot: np.ndarray, strike: np.ndarray, years: np.ndarray, volatility: np.ndarray):
     """The Black-Scholes value of each option."""
     sign = np.where(is_call, 1.0, -1.0)
     deviation = volatility * np.sqrt(years)
-    d1 = (np.log(spot / strike) + RATE * years) / deviation + deviation / 2
+    d1 = _d1(spot, strike, years, deviation)
     discounted_strike = strike * np.exp(-RATE * years)
-    return sign * (spot * _normal_cdf(sign * d1) - discounted_strike * _normal_cdf(sign * (d1 - deviation)))
+    return sign * (spot * normal_cdf(sign * d1) - discounted_strike * normal_cdf(sign * (d1 - deviation)))
 
 
 def solve_volatility(is_call: np.ndarray, spot: np.ndarray, strike: np.ndarray, years: np.ndarray, price: np.ndarray):
-    """The volatility at which each option is worth ``price``, by bisection; NaN where none in range does."""
-    live = np.flatnonzero((spot > 0) & (years > 0))
-    terms = [column[live] for column in (is_call, spot, strike, years)]
-    low, high = np.full(len(live), MIN_VOLATILITY), np.full(len(live), MAX_VOLATILITY)
-    bracketed = (value(*terms, low) < price[live]) & (price[live] < value(*terms, high))
-    for _ in range(_HALVINGS):
-        middle = (low + high) / 2
-        too_cheap = value(*terms, middle) < price[live]
-        low, high = np.where(too_cheap, middle, low), np.where(too_cheap, high, middle)
+    """The volatility at which each option is worth ``price``; NaN where none in range does.
+
+    Newton's steps are taken while they stay within the bracket and shrink fast; otherwise the bracket is halved.
+    """
+
+    def excess(rows: np.ndarray, volatility: np.ndarray | float) -> np.ndarray:
+        return value(is_call[rows], spot[rows], strike[rows], years[rows], volatility) - price[rows]
+
+    rows = np.flatnonzero((spot > 0) & (years > 0))
+    rows = rows[(excess(rows, MIN_VOLATILITY) < 0) & (excess(rows, MAX_VOLATILITY) > 0)]
     solved = np.full(len(price), np.nan)
-    solved[live] = np.where(bracketed, (low + high) / 2, np.nan)
+    low, high, guess, stride = (np.full(len(rows), start) for start in (MIN_VOLATILITY, MAX_VOLATILITY, 0.5, np.inf))
+    for _ in range(_MAX_STEPS):
+        error, root = excess(rows, guess), np.sqrt(years[rows])
+        low, high = np.where(error < 0, guess, low), np.where(error < 0, high, guess)
+        slope = spot[rows] * root * _normal_density(_d1(spot[rows], strike[rows], years[rows], guess * root))
+        with np.errstate(all="ignore"):
+            newton = guess - error / slope
+        is_safe = (low <= newton) & (newton <= high) & (np.abs(newton - guess) <= stride / 2)
+        solved[rows] = np.where(is_safe, newton, (low + high) / 2)
+        stride = np.abs(solved[rows] - guess)
+        rows, low, high, stride = (column[stride > _SETTLED] for column in (rows, low, high, stride))
+        guess = solved[rows]
+        if not len(rows):
+            break
     return solved
 
 
