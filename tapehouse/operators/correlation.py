@@ -1,13 +1,16 @@
 """Correlation of daily returns between all symbols.
 
 Any two symbols may be the most alike, so every pair must be scored; but no pair becomes a row.
-Symbols are packed into tiles, a task scores two tiles with a few matrix products, and only a
-handful of rows per symbol leave it: its best peers there, or its link count and one spanning edge.
+Symbols are packed into tiles of one row each. A task gets two bands of tiles and scores each two tiles
+with a few matrix products. Only a handful of rows per symbol leave it: its best peers there, or its link
+count and spanning edges.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -23,6 +26,7 @@ from tapehouse.sources.scratch import materialize
 
 MIN_SHARED_DAYS = 30
 TILE_SIZE = 1024
+TILES_PER_BAND = 4
 
 # A variance this small against the sum of squares it came from is only rounding error.
 _CONSTANT = 1e-12
@@ -70,11 +74,24 @@ class _Scores:
     n_days: np.ndarray
 
 
-def _score_tiles(pair: pd.DataFrame) -> Iterator[_Scores]:
-    """Pearson's correlation over the days that each two symbols share, seen from either tile."""
-    tiles = [tile.sort_values("symbol") for _, tile in pair.groupby("tile")]
-    n_sessions = 1 + max(sessions[-1] for sessions in pair["sessions"])
-    (x, has_x), (y, has_y) = dense(tiles[0], n_sessions), dense(tiles[-1], n_sessions)
+def _pack(members: pd.DataFrame) -> pd.DataFrame:
+    """A tile as one row: its sorted ``symbols``, and their ``returns`` from session ``first`` on, NaN where absent."""
+    members = members.sort_values("symbol")
+    centred, present = dense(members, 1 + max(sessions[-1] for sessions in members["sessions"]))
+    first = min(sessions[0] for sessions in members["sessions"])
+    returns = np.where(present, centred, np.nan)[:, first:].tobytes()
+    return members[["tile"]].head(1).assign(symbols=[members["symbol"].to_numpy()], first=first, returns=[returns])
+
+
+def _unpacked(tile) -> np.ndarray:
+    return np.frombuffer(tile.returns).reshape(len(tile.symbols), -1)
+
+
+def _score_tiles(one, other) -> Iterator[_Scores]:
+    """Pearson's correlation over the days that each two symbols share, seen from either of two packed tiles."""
+    x, y = (_unpacked(tile)[:, max(one.first, other.first) - tile.first :] for tile in (one, other))
+    x, y = x[:, : y.shape[1]], y[:, : x.shape[1]]
+    (x, has_x), (y, has_y) = ((np.nan_to_num(returns), np.isfinite(returns).astype(float)) for returns in (x, y))
     shared = has_x.any(axis=0) & has_y.any(axis=0)
     x, has_x, y, has_y = (matrix[:, shared] for matrix in (x, has_x, y, has_y))
 
@@ -86,8 +103,8 @@ def _score_tiles(pair: pd.DataFrame) -> Iterator[_Scores]:
     qualifies = (n_days >= MIN_SHARED_DAYS) & (spread_x > _CONSTANT * squares_x) & (spread_y > _CONSTANT * squares_y)
     correlation = np.where(qualifies, correlation.clip(-1, 1).round(_DECIMALS), -np.inf)
 
-    left, right = tiles[0]["symbol"].to_numpy(), tiles[-1]["symbol"].to_numpy()
-    if len(tiles) == 1:
+    left, right = np.asarray(one.symbols), np.asarray(other.symbols)
+    if one.tile == other.tile:
         np.fill_diagonal(correlation, -np.inf)
     else:
         yield _Scores(right, left, correlation.T, n_days.T)
@@ -96,9 +113,15 @@ def _score_tiles(pair: pd.DataFrame) -> Iterator[_Scores]:
 
 def _over_tile_pairs(series: DataFrame, reduce: Callable[[list[_Scores]], pd.DataFrame], schema: str, tile_size: int):
     """Score every two tiles once and keep what ``reduce`` makes of the scores."""
+
+    def score_bands(tiles: pd.DataFrame) -> pd.DataFrame:
+        within_band = tiles["band"].nunique() == 1
+        pairs = combinations_with_replacement(tiles.sort_values("tile").itertuples(), 2)
+        return pd.concat(reduce(list(_score_tiles(a, b))) for a, b in pairs if within_band or a.band != b.band)
+
     eligible = series.where(f"size(returns) >= {MIN_SHARED_DAYS}").selectExpr("*", "sessions[0] AS first_session")
     n_symbols = eligible.count()
-    n_tiles = max(1, math.ceil(n_symbols / tile_size))
+    n_bands = max(1, math.ceil(n_symbols / tile_size / TILES_PER_BAND))
     # Histories of like length share a tile, so most products run over few days.
     in_order = numbered(eligible, ["first_session", "symbol"], n_symbols)
     # The tiles are small beside the arithmetic on them, so Spark must not merge partitions by size.
@@ -106,11 +129,13 @@ def _over_tile_pairs(series: DataFrame, reduce: Callable[[list[_Scores]], pd.Dat
     return (
         in_order.selectExpr("symbol", "sessions", "returns", f"(place - 1) DIV {tile_size} AS tile")
         .repartition(n_tasks, "tile")
-        .selectExpr("*", f"explode(sequence(0, {n_tiles - 1})) AS partner")
-        .selectExpr("* EXCEPT (partner)", f"least(tile, partner) * {n_tiles} + greatest(tile, partner) AS pair")
+        .groupBy("tile")
+        .applyInPandas(_pack, "tile BIGINT, symbols ARRAY<STRING>, first BIGINT, returns BINARY")
+        .select("*", *named(band=f"tile DIV {TILES_PER_BAND}", partner=f"explode(sequence(0, {n_bands - 1}))"))
+        .selectExpr("* EXCEPT (partner)", f"least(band, partner) * {n_bands} + greatest(band, partner) AS pair")
         .repartition(n_tasks, "pair")
         .groupBy("pair")
-        .applyInPandas(lambda pair: reduce(list(_score_tiles(pair))), schema)
+        .applyInPandas(score_bands, schema)
     )
 
 
@@ -164,11 +189,8 @@ def _spanning_links(views: list[_Scores], threshold: float) -> pd.DataFrame:
 
 def correlation_clusters(series: DataFrame, threshold: float = 0.7, tile_size: int = TILE_SIZE) -> DataFrame:
     """Group the symbols of ``return_series`` that chains of correlations of at least ``threshold`` connect."""
-    links = _over_tile_pairs(
-        series, lambda views: _spanning_links(
-            views, threshold
-        ), "symbol STRING, reaches STRING, n_links BIGINT", tile_size
-    )
+    spanning = partial(_spanning_links, threshold=threshold)
+    links = _over_tile_pairs(series, spanning, "symbol STRING, reaches STRING, n_links BIGINT", tile_size)
     links = materialize(links, "links")
     parents = least_reachable(links.select("symbol", "reaches"))
     members = (
