@@ -1,27 +1,32 @@
-"""What the linear models share: choosing features for the data at hand, and scoring in plain SQL."""
+"""What the linear models share: a ridge penalty per feature, and scoring in plain SQL.
 
-from collections.abc import Sequence
+``features`` map each column to the size that its weight is expected to have before any example is seen. Columns are
+stretched by that size and all weights get the same fixed penalty. A doubtful feature is thus held near zero until
+the examples outweigh the doubt, and the model is the same at every size.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Just enough of a penalty to keep the equations solvable when features coincide.
-RIDGE = 1e-9
+# The expected size of a weight that is left to the examples alone.
+UNDOUBTED = 100.0
 
 
-def affordable(features: Sequence[str], n_essential: int, n_examples: int, examples_per_extra: int) -> Sequence[str]:
-    """The first ``n_essential`` features and as many more as there are examples for; the rest would fit noise."""
-    return features[: n_essential + n_examples // examples_per_extra]
+def ridge(n_examples: int) -> float:
+    """The fixed penalty as Spark's estimators take it, per example."""
+    return 1 / n_examples
 
 
-def training_set(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def training_set(examples: DataFrame, features: Mapping[str, float], label: str) -> DataFrame:
     """``features`` and ``label`` in the shape that Spark's estimators take."""
-    vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
+    vector = array_to_vector(F.array(*(F.col(name) * size for name, size in features.items())))
     return examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
 
 
-def linear_score(model, features: Sequence[str]) -> str:
+def linear_score(model, features: Mapping[str, float]) -> str:
     """A fitted linear model's weighted sum, as an expression that stays in generated code."""
-    terms = [f"{float(weight)!r}D * {name}" for weight, name in zip(model.coefficients, features)]
+    terms = [f"{float(weight * size)!r}D * {name}" for weight, (name, size) in zip(model.coefficients, features.items())]
     return " + ".join([f"{model.intercept!r}D", *terms])

@@ -5,6 +5,8 @@ per partition, so its answer depends on how the input is laid out. Starting from
 activity gives the same segments every time, and never worse ones than those groups.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -87,6 +89,8 @@ def segment_symbols(ticks: DataFrame, k: int = 4) -> DataFrame:
         if len(next_groups) == len(groups) and n_moved <= _SETTLED_SHARE * n_symbols:
             break
         groups, segment = next_groups, next_segment
+    else:
+        logging.getLogger(__name__).warning("%d symbols still change segment after %d steps", n_moved, _MAX_STEPS)
 
     by_spread = sorted(groups, key=lambda group: group.centre[MEASURES.index("log_spread")])
     numbers = ", ".join(str(group.segment) for group in by_spread)

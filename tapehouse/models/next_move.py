@@ -10,8 +10,7 @@ from tapehouse.operators.ticks import SYMBOL_DAY, with_trade_date
 from tapehouse.operators.timeline import Timeline, following, previous
 from tapehouse.sources.scratch import materialize
 
-FEATURES = ("bid_share", "book_bid_share", "last_move")
-_EXAMPLES_PER_EXTRA_FEATURE = 1000
+FEATURES = {"bid_share": fitting.UNDOUBTED, "book_bid_share": 0.2, "last_move": 0.03}
 _MIN_PROBABILITY = 1e-9
 
 
@@ -48,10 +47,9 @@ def score_last_day(ticks: DataFrame) -> DataFrame:
 
     p_up = "0.5D"
     if 0 < n_up < n_examples:
-        features = fitting.affordable(FEATURES, 1, n_examples, _EXAMPLES_PER_EXTRA_FEATURE)
         # Newton's method needs a handful of passes over the examples, where gradient descent needs dozens.
-        estimator = GeneralizedLinearRegression(family="binomial", regParam=fitting.RIDGE, tol=1e-2)
-        model = estimator.fit(fitting.training_set(known.where(f"NOT {is_last}"), features, "went_up"))
-        probability = f"1 / (1 + exp(-({fitting.linear_score(model, features)})))"
+        estimator = GeneralizedLinearRegression(family="binomial", regParam=fitting.ridge(n_examples), tol=1e-2)
+        model = estimator.fit(fitting.training_set(known.where(f"NOT {is_last}"), FEATURES, "went_up"))
+        probability = f"1 / (1 + exp(-({fitting.linear_score(model, FEATURES)})))"
         p_up = f"least(greatest({probability}, {_MIN_PROBABILITY}), 1 - {_MIN_PROBABILITY})"
     return known.where(is_last).select("tick_id", "symbol", "went_up", *named(p_up=p_up))

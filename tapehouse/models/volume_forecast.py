@@ -8,9 +8,8 @@ from tapehouse.models import fitting
 from tapehouse.operators.candles import BY_DAY, daily_bars
 from tapehouse.sources.scratch import materialize
 
-FEATURES = ("previous_day", "long_run_mean", "last_week_mean")
+FEATURES = {"previous_day": fitting.UNDOUBTED, "long_run_mean": fitting.UNDOUBTED, "last_week_mean": 0.1}
 MIN_EARLIER_DAYS = 10
-_EXAMPLES_PER_EXTRA_FEATURE = 500
 
 
 def _days(candles: DataFrame) -> DataFrame:
@@ -41,12 +40,8 @@ def forecast_last_days(candles: DataFrame, n_test_days: int = 10) -> DataFrame:
 
     forecast = "long_run_mean"
     if n_examples:
-        features = fitting.affordable(FEATURES, 2, n_examples, _EXAMPLES_PER_EXTRA_FEATURE)
-        training = fitting.training_set(days.where(f"is_example AND NOT {is_test}"), features, "log_volume")
-        forecast = fitting.linear_score(
-            LinearRegression(solver="normal", regParam=fitting.RIDGE).fit(training), features
-        )
-    return (
-        days.where(f"is_example AND {is_test}")
-        .select("symbol", "trade_date", "log_volume", *named(forecast=forecast))
-    )
+        training = fitting.training_set(days.where(f"is_example AND NOT {is_test}"), FEATURES, "log_volume")
+        estimator = LinearRegression(solver="normal", regParam=fitting.ridge(n_examples), standardization=False)
+        forecast = fitting.linear_score(estimator.fit(training), FEATURES)
+    tested = days.where(f"is_example AND {is_test}")
+    return tested.select("symbol", "trade_date", "log_volume", *named(forecast=forecast))
