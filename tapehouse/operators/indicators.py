@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tapehouse.functions import clock, named
 from tapehouse.operators.candles import BY_DAY, daily_bars, sound_bars
 from tapehouse.operators.smoothing import rows_until_forgotten, smooth
-from tapehouse.operators.timeline import Timeline, total
+from tapehouse.operators.timeline import Timeline
 
 SESSIONS_PER_YEAR = 252
 
@@ -15,10 +15,10 @@ def session_vwap(candles: DataFrame) -> DataFrame:
     bars = sound_bars(candles).selectExpr(
         "symbol", "trade_date", "ts", "volume", "(high + low + close) / 3 * volume AS turnover"
     )
-    running = Timeline.of(bars, ["symbol", "trade_date"], ["ts"], n_rows=candles.count()).running(
-        day_volume=total("volume"), day_turnover=total("turnover")
-    )
-    return running.rows.selectExpr("symbol", "ts", "day_volume", "try_divide(day_turnover, day_volume) AS vwap")
+    # A symbol has a few hundred bars a day.
+    so_far = "OVER (PARTITION BY symbol, trade_date ORDER BY ts ROWS UNBOUNDED PRECEDING)"
+    running = bars.select("*", *named(day_volume=f"sum(volume) {so_far}", day_turnover=f"sum(turnover) {so_far}"))
+    return running.selectExpr("symbol", "ts", "day_volume", "try_divide(day_turnover, day_volume) AS vwap")
 
 
 def volume_profile(candles: DataFrame) -> DataFrame:

@@ -3,39 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.schemas import TABLES
-from tapehouse.sources.folders import Folder
-
-# The tables of JSON text, and the column by which each can be dealt out evenly.
-_TEXT_TABLES = {
-    "symbol_masters": "file_id",
-    "history_responses": "response_id",
-    "feed_messages": "seq",
-    "account_events": "seq",
-    "api_log": "line_id",
-}
-# Spark gives a task at least 4 MB of a file, but even a fraction of that in compressed JSON takes long to parse.
-_WORTH_SPREADING_BYTES = 256 << 10
-_ENOUGH_PER_CORE_BYTES = 2 << 20
-
-
-def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Deal a table of text out to all cores if it is too small for its scan to do so."""
-    if name not in _TEXT_TABLES:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES <= Folder(rows.sparkSession, path).size() < _ENOUGH_PER_CORE_BYTES * cores:
-        return rows.repartition(cores, _TEXT_TABLES[name])
-    return rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema."""
-    path = f"{data_dir}/{name}.parquet"
-    return _spread(spark.read.schema(TABLES[name]).parquet(path), path, name)
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream; all files that are already there form the first micro-batch."""
     # A file stream takes a folder or a pattern, and the braces make a pattern of a single file.
-    rows = spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _spread(rows, f"{data_dir}/{name}.parquet", name)
+    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
