@@ -1,6 +1,8 @@
 """Scoring ticks that pass the fixed checks yet are far from what is normal for their symbol.
 
 Normal is learned per symbol and measure from quantiles, which the bad ticks themselves hardly move.
+A symbol with few ticks is held to the norms of all such symbols. A price is compared with the median of
+the ticks around it, so that a short run of stray prices stands out while a jump that holds does not.
 """
 
 from pyspark.sql import DataFrame
@@ -9,20 +11,21 @@ from tapehouse.functions import book, named
 from tapehouse.functions.quality import TWO_SIDED_BOOK
 from tapehouse.operators.joins import lookup
 from tapehouse.operators.ticks import SYMBOL_DAY, TICK_FAULTS, with_trade_date
-from tapehouse.operators.timeline import Timeline, following, highest_before, previous
+from tapehouse.operators.timeline import Timeline, highest_before
 from tapehouse.sources.scratch import materialize
 
 PRICE_STEP = 0.05
 MIN_OBSERVATIONS = 20
 SUSPICIOUS_SCORE = 6.0
+NEIGHBOURS = 5
 
 _SERIES = ("source", "symbol")
 # The book drifts away from an old last price, and that is no fault.
 _JUST_TRADED = "double(exch_feed_time) - last_traded_time <= 5"
 # Small trades, thin books and tight spreads are everyday; only the other direction is suspect.
 _ONLY_IF_HIGH = ("spread", "trade_size", "book_size")
-# The middle nine tenths of a normal distribution span this many standard deviations.
-_CENTRAL_WIDTH = 3.29
+# The middle eight tenths of a normal distribution span this many standard deviations.
+_CENTRAL_WIDTH = 2.563
 # The least spread that each measure is taken to have, so that a quiet symbol's first twitch is no alarm.
 _MIN_SCALES = {
     "price_move": f"{PRICE_STEP}D / percentile_approx(ltp, 0.5)",
@@ -45,6 +48,7 @@ def measure(ticks: DataFrame, index_ticks: DataFrame) -> DataFrame:
         "recv_ts",
         "ltp",
         "vol_traded_today",
+        "exch_feed_time",
         *named(
             is_faulty=" OR ".join(f"({check})" for check in TICK_FAULTS.values()),
             price_off_book=f"if({TWO_SIDED_BOOK} AND {_JUST_TRADED}, ln(ltp / {book.MID}), NULL)",
@@ -57,29 +61,51 @@ def measure(ticks: DataFrame, index_ticks: DataFrame) -> DataFrame:
         Timeline.of(measured, ["source", *SYMBOL_DAY], ["tick_id"])
         .running(volume_reached=highest_before("vol_traded_today"))
         .then(lambda rows: rows.where("(is_faulty OR vol_traded_today < volume_reached) IS NOT TRUE"))
-        .running(ltp_before=previous("ltp"), ltp_after=following("ltp"))
     )
-    moves = passed.rows.select("*", *named(price_move="ln(ltp / ltp_before)", next_move="ln(ltp_after / ltp)"))
-    return moves.select(*_SERIES, "tick_id", "recv_ts", "ltp", "next_move", *_MIN_SCALES)
+    around = (
+        "PARTITION BY source, symbol, trade_date, block ORDER BY tick_id "
+        f"ROWS BETWEEN {NEIGHBOURS} PRECEDING AND {NEIGHBOURS} FOLLOWING"
+    )
+    # A tick that was stored twice gets one vote.
+    nearby = f"sort_array(collect_set(struct(ltp, exch_feed_time, recv_ts)) OVER ({around})).ltp"
+    lower, upper = "get(prices, (size(prices) - 1) DIV 2)", "get(prices, size(prices) DIV 2)"
+    return (
+        passed.blocks_with_history(NEIGHBOURS, NEIGHBOURS)
+        .select("*", *named(prices=nearby))
+        .where("NOT is_history")
+        .select("*", *named(price_move=f"ln(ltp / least(greatest(ltp, {lower}), {upper}))"))
+        .select(*_SERIES, "tick_id", "recv_ts", "ltp", *_MIN_SCALES)
+    )
 
 
-def learn_norms(measured: DataFrame) -> DataFrame:
-    """Per symbol, a robust centre and scale of each measure; null where it was seen too rarely."""
+def _norms(measured: DataFrame, keys: list[str], prefix: str, min_observations: int) -> DataFrame:
     norms = {}
     for name, min_scale in _MIN_SCALES.items():
-        quantiles = f"percentile_approx({name}, array(0.05, 0.5, 0.95), 1000)"
-        norms[f"{name}_centre"] = f"if(count({name}) >= {MIN_OBSERVATIONS}, {quantiles}[1], NULL)"
-        norms[f"{name}_scale"] = f"greatest(({quantiles}[2] - {quantiles}[0]) / {_CENTRAL_WIDTH}D, {min_scale})"
-    return measured.groupBy(*_SERIES).agg(*named(**norms))
+        quantiles = f"percentile_approx({name}, array(0.1, 0.5, 0.9), 1000)"
+        scale = f"greatest(({quantiles}[2] - {quantiles}[0]) / {_CENTRAL_WIDTH}D, {min_scale})"
+        norm = f"named_struct('centre', {quantiles}[1], 'scale', {scale})"
+        norms[f"{prefix}_{name}"] = f"if(count({name}) >= {min_observations}, {norm}, NULL)"
+    return measured.groupBy(*keys).agg(*named(**norms))
+
+
+def learn_norms(measured: DataFrame) -> DataFrame:
+    """Per symbol, a robust centre and scale of each measure: its own, or those of thin symbols, or those of all."""
+    own = materialize(_norms(measured, list(_SERIES), "own", MIN_OBSERVATIONS), "tick-norms")
+    thin = lookup(measured, own.where("own_price_move IS NULL"), _SERIES, "left_semi")
+    of_thin = _norms(thin, ["source"], "thin", MIN_OBSERVATIONS)
+    pooled = _norms(measured, ["source"], "all", 1).join(of_thin, "source", "left")
+    chosen = {
+        f"{name}_{part}": f"coalesce(own_{name}, thin_{name}, all_{name}).{part}"
+        for name in _MIN_SCALES
+        for part in ("centre", "scale")
+    }
+    return lookup(own, pooled, ["source"]).select(*_SERIES, *named(**chosen))
 
 
 def score(measured: DataFrame, norms: DataFrame) -> DataFrame:
     """Each tick's greatest distance from normal, in scales, with the measure that gave it as ``reason``."""
-    # A price counts only as far as the next tick takes the move back; a jump that holds is news.
-    spike = "if(price_move * next_move < 0, signum(price_move) * least(abs(price_move), abs(next_move)), 0)"
     deviations = {name: f"abs({name} - {name}_centre)" for name in _MIN_SCALES}
     deviations |= {name: f"{deviations[name]} * int({name} > {name}_centre)" for name in _ONLY_IF_HIGH}
-    deviations["price_move"] = f"abs({spike} - price_move_centre)"
     distances = ", ".join(
         f"named_struct('score', {deviation} / {name}_scale, 'reason', '{name}')"
         for name, deviation in deviations.items()

@@ -12,14 +12,16 @@ agree best, so it takes only aggregations, however many quotes a surface has.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tapehouse.functions import black_scholes, clock, named, tickers
+from tapehouse.functions import black_scholes, clock, named, quoted, tickers
 from tapehouse.operators import derivatives
 from tapehouse.operators.candles import daily_bars
 from tapehouse.operators.joins import lookup
 from tapehouse.sources.scratch import materialize
 
 _SURFACE = ("underlying", "trade_date")
+_SIDES = ("CE", "PE")
 _SKEWS = (-0.8, -0.6, -0.4, -0.2, 0.0, 0.2, 0.4, 0.6, 0.8)
 # As shares of the greatest curvature that a skew admits.
 _CURVATURES = (0.08, 0.16, 0.26, 0.38, 0.52, 0.7, 0.95)
@@ -27,6 +29,8 @@ SHAPES = [(0.0, 0.0), *((rho, 2 * share / (1 + abs(rho))) for rho in _SKEWS for
 
 _MAX_DEVIATION = 1.99
 _SHAPE_DAYS = 45
+# A contract is taken to be on offer this long before it expires, or from the first trade of its expiry.
+_LISTED_DAYS = 92
 # Curvature has to earn its place, so an underlying with few quotes gets a flat smile.
 _CURVATURE_PENALTY = 1e-3
 
@@ -84,18 +88,20 @@ def fit_surfaces(quotes: DataFrame) -> DataFrame:
 
 
 def price_options(options: DataFrame, surfaces: DataFrame) -> DataFrame:
-    """Add ``fitted_vol`` and ``fitted_price`` to options with a surface, given ``side, spot, strike, years``.
+    """Add ``rho``, ``eta``, ``atm_vol``, ``fitted_vol`` and ``fitted_price``, given ``side, spot, strike, years``.
 
-    Total variance is linear in time between fitted expiries, and volatility is level beyond them.
+    They are null without a surface or without time left. Total variance is linear in time between
+    fitted expiries, and volatility is level beyond them.
     """
     theta = """CASE
+        WHEN years <= 0 THEN NULL
         WHEN shorter IS NULL THEN longer.theta * years / longer.years
         WHEN longer IS NULL THEN shorter.theta * years / shorter.years
         ELSE shorter.theta + (longer.theta - shorter.theta) * (years - shorter.years) / (longer.years - shorter.years)
     END"""
     variance = "s / 2 * (s + rho * eta * k + sqrt(pow(eta * k + rho * s, 2) + (1 - rho * rho) * s * s))"
     return (
-        lookup(options, surfaces, _SURFACE, "inner")
+        lookup(options, surfaces, _SURFACE)
         .select(
             "*",
             *named(
@@ -103,42 +109,78 @@ def price_options(options: DataFrame, surfaces: DataFrame) -> DataFrame:
                 longer="array_min(filter(terms, term -> term.years > years))",
             ),
         )
-        .select("*", *named(k=_MONEYNESS, s=f"least(sqrt({theta}), {_MAX_DEVIATION}D)"))
-        .select(*options.columns, *named(fitted_vol=f"sqrt({variance} / years)"))
+        .select("*", *named(k=_MONEYNESS, deviation=f"sqrt({theta})"))
+        .select("*", *named(s=f"if(deviation > {_MAX_DEVIATION}D, {_MAX_DEVIATION}D, deviation)"))
+        .select(*options.columns, "rho", "eta", *named(atm_vol="s / sqrt(years)", fitted_vol=f"sqrt({variance} / years)"))
         .withColumn("fitted_price", black_scholes.option_value("fitted_vol"))
     )
 
 
-def price_live_options(bars: DataFrame, candles: DataFrame) -> DataFrame:
-    """Closing values of every equity option from its first trade to its expiry, on each day that has a surface.
+def underlying_bars(candles: DataFrame, index_candles: DataFrame) -> DataFrame:
+    """The bars of shares and indices, all under a share's ticker. An index displaces a share of its name."""
+    name = f"substring(symbol, 5, length(symbol) - length({tickers.index_symbol(quoted(''))}))"
+    indices = index_candles.where(f"symbol = {tickers.index_symbol(name)}")
+    renamed = indices.withColumn("symbol", F.expr(tickers.equity_symbol(name)))
+    return renamed.unionByName(lookup(candles, renamed.select("symbol").distinct(), ["symbol"], "left_anti"))
 
-    ``market_price`` and ``market_vol`` are those of the day's last trade, and null if the option did not trade.
+
+def _closing_spots(trades: DataFrame, candles: DataFrame) -> DataFrame:
+    """``spot`` and ``spot_source`` of each traded underlying and date.
+
+    Without a bar, a call and a put of one strike still give it by parity; the pair traded closest in time is taken.
     """
-    quotes = materialize(
-        derivatives.with_implied_volatility(derivatives.last_trades_with_spot(bars, candles)), "quotes"
-    )
-    terms = ["symbol", "underlying", "expiry_date", "strike", "side"]
-    live = (
-        quotes.groupBy(*terms)
-        .agg(
-            *named(
-                first_date="min(trade_date)",
-                trades="map_from_entries(collect_list(struct(trade_date, struct(price, implied_vol))))",
-            )
-        )
-        .select(
-            "*", *named(trade_date="explode(if(first_date < expiry_date, sequence(first_date, expiry_date - 1), NULL))")
-        )
-        .select(
-            *terms,
-            "trade_date",
-            *named(trade="try_element_at(trades, trade_date)", share=tickers.equity_symbol("underlying")),
-        )
+    legs = {f"{of}_{side}": f"max({of}) FILTER (WHERE side = '{side}')" for of in ("price", "ts") for side in _SIDES}
+    implied = f"price_CE - price_PE + strike * exp(-{black_scholes.RATE}D * greatest({_YEARS_AT_CLOSE}, 0))"
+    apart = "struct(abs(unix_seconds(ts_CE) - unix_seconds(ts_PE)), abs(price_CE - price_PE), expiry_date, strike)"
+    parity = (
+        trades.groupBy(*_SURFACE, "expiry_date", "strike")
+        .agg(*named(**legs))
+        .groupBy(*_SURFACE)
+        .agg(*named(parity=f"min_by({implied}, {apart}) FILTER (WHERE {implied} > 0)"))
+        .select("*", *named(symbol=tickers.equity_symbol("underlying")))
     )
-    closes = daily_bars(candles).selectExpr("symbol AS share", "trade_date", "close AS spot")
-    options = lookup(live, closes, ["share", "trade_date"], "inner").select(
-        *terms, "trade_date", "spot", *named(
-            years=_YEARS_AT_CLOSE, market_price="trade.price", market_vol="trade.implied_vol"
-        )
+    source = "CASE WHEN close IS NOT NULL THEN 'bars' WHEN parity IS NOT NULL THEN 'parity' END"
+    closes = parity.join(daily_bars(candles), ["symbol", "trade_date"], "left")
+    return closes.select(*_SURFACE, *named(spot="coalesce(close, parity)", spot_source=source))
+
+
+def _ladders(quotes: DataFrame, listed: DataFrame | None) -> DataFrame:
+    """Both sides of every known strike of an expiry, on each date on which the expiry is on offer or traded."""
+    terms = ["symbol", "underlying", "expiry_date", "strike"]
+    known = quotes.select(*terms, "trade_date")
+    if listed is not None:
+        parts = listed.where(tickers.is_option("symbol")).select("symbol", *named(**tickers.option_parts("symbol")))
+        dated = parts.select("*", *named(expiry_date=tickers.expiry_date("expiry_code"))).where("expiry_date IS NOT NULL")
+        known = known.unionByName(dated.select(*terms), allowMissingColumns=True)
+    # The window holds one row per strike of one expiry.
+    expiry = "OVER (PARTITION BY underlying, expiry_date)"
+    first, last = f"least(min(first) {expiry}, expiry_date - {_LISTED_DAYS})", "greatest(last, expiry_date)"
+    return (
+        known.groupBy(*named(stem="left(symbol, length(symbol) - 2)"), *terms[1:])
+        .agg(*named(first="min(trade_date)", last="max(trade_date)"))
+        .select("*", *named(dates=f"sequence({first}, {last})"))
+        .select("*", *named(side=f"explode(array({', '.join(map(quoted, _SIDES))}))"))
+        .select(*named(symbol="stem || side"), *terms[1:], "side", *named(trade_date="explode(dates)"))
     )
-    return price_options(options, fit_surfaces(quotes))
+
+
+def price_live_options(bars: DataFrame, candles: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Closing values of the whole ladder, traded or only ``listed``, on each day that an underlying's options traded.
+
+    ``market_price`` and ``market_vol`` are those of the day's last trade, and null if the option did not trade. The
+    ``status`` is ``fitted``; ``expired``, with the value at exercise; or ``no_spot`` or ``no_quotes``, without a value.
+    """
+    trades = materialize(derivatives.last_trades_with_spot(bars, candles), "option-trades")
+    spots = materialize(_closing_spots(trades, candles), "spots")
+    located = lookup(trades, spots.selectExpr(*_SURFACE, "spot AS closing"), _SURFACE)
+    quotes = derivatives.with_implied_volatility(located.withColumn("spot", F.coalesce("spot", "closing")))
+
+    market = quotes.selectExpr("symbol", "trade_date", "price AS market_price", "implied_vol AS market_vol")
+    options = _ladders(trades, listed).join(spots, list(_SURFACE)).join(market, ["symbol", "trade_date"], "left")
+    status = """CASE
+        WHEN spot IS NULL THEN 'no_spot' WHEN years <= 0 THEN 'expired'
+        WHEN fitted_vol IS NULL THEN 'no_quotes' ELSE 'fitted'
+    END"""
+    value = "if(status = 'expired', greatest(if(side = 'CE', spot - strike, strike - spot), 0), fitted_price)"
+    priced = price_options(options.select("*", *named(years=_YEARS_AT_CLOSE)), fit_surfaces(quotes))
+    return priced.select("*", *named(status=status)).withColumn("fitted_price", F.expr(value))

@@ -49,11 +49,8 @@ def last_trades_with_spot(bars: DataFrame, candles: DataFrame) -> DataFrame:
         .where("expiry_date IS NOT NULL")
     )
     closes = sound_bars(candles).selectExpr("symbol AS share", "ts", "close")
-    matched = as_of_join(
-        trades, closes, "share", "ts", probe_id="xxhash64(symbol)", fact_id="unix_micros(ts)", rank=[
-            "ts"
-        ], n_rows=candles.count(), costly=True
-    )
+    ids = {"probe_id": "xxhash64(symbol)", "fact_id": "unix_micros(ts)"}
+    matched = as_of_join(trades, closes, "share", "ts", **ids, rank=["ts"], n_rows=candles.count(), costly=True)
     spot = f"if({clock.trade_date('match.ts')} = trade_date, match.close, NULL)"
     return matched.select("*", *named(spot=spot, years=years_to_expiry("ts"))).drop("share", "match")
 

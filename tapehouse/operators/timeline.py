@@ -180,19 +180,19 @@ class Timeline:
         finished = [f"{fold.finish.format(values[name])} AS {name}" for name, fold in folds.items()]
         return replace(self, sliced=rows.selectExpr(*self.sliced.columns, *finished))
 
-    def blocks_with_history(self, n_earlier: int) -> DataFrame:
-        """Cut each key into blocks that can be worked on alone by looking back at most ``n_earlier`` rows.
+    def blocks_with_history(self, n_earlier: int, n_later: int = 0) -> DataFrame:
+        """Cut each key into blocks that can be worked on alone, looking ``n_earlier`` rows back and ``n_later`` ahead.
 
-        Adds ``block``, and ``is_history``, which marks the copies of the rows just before a block.
+        Adds ``block``, and ``is_history``, which marks the copies of the rows just outside a block.
         """
         if not self.is_split:
             return self.rows.selectExpr("*", "0L AS block", "false AS is_history")
-        size = max(self.slice_rows, n_earlier)
-        own_block, last_block = f"(_position - 1) DIV {size}", f"(_position - 1 + {n_earlier}) DIV {size}"
+        size = max(self.slice_rows, n_earlier, n_later)
+        first, own, last = (f"greatest(_position - 1 + {step}, 0) DIV {size}" for step in (-n_later, 0, n_earlier))
         return (
             self.running(_position=position())
-            .rows.selectExpr("*", f"explode(sequence({own_block}, {last_block})) AS block")
-            .selectExpr("* EXCEPT (_position)", f"block > {own_block} AS is_history")
+            .rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+            .selectExpr("* EXCEPT (_position)", f"block != {own} AS is_history")
         )
 
     def _carried(self, folds: dict[str, Fold]) -> DataFrame:

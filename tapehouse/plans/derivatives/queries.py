@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.functions import tickers
 from tapehouse.models import surface
-from tapehouse.operators import derivatives, replies
+from tapehouse.operators import derivatives, replies, universe
 from tapehouse.sources.tables import read_table
 
 
@@ -27,8 +27,10 @@ def option_implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_surface_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closing values of all live equity options, traded that day or not, from an arbitrage-free surface."""
-    return surface.price_live_options(_option_bars(spark, data_dir), read_table(spark, data_dir, "stored_candles"))
+    """Closing values of all live share and index options, traded or not, from an arbitrage-free surface."""
+    candles = (read_table(spark, data_dir, name) for name in ("stored_candles", "index_candles"))
+    listed = universe.listed(read_table(spark, data_dir, "symbol_masters"), "option")
+    return surface.price_live_options(_option_bars(spark, data_dir), surface.underlying_bars(*candles), listed)
 
 
 def continuous_futures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,7 @@ TABLES = {
     "symbol_masters": "file_id BIGINT, segment STRING, fetched_at TIMESTAMP, body STRING",
     "history_responses": f"response_id BIGINT, {REQUEST}, received_at TIMESTAMP, body STRING",
     "stored_candles": CANDLE,
+    "index_candles": CANDLE,
     "candle_archives": "path STRING, modified_at TIMESTAMP, content BINARY",
     "feed_messages": "seq BIGINT, recv_ts TIMESTAMP, message STRING",
     "captured_ticks": f"tick_id BIGINT, symbol STRING, recv_ts TIMESTAMP, {ddl(TICK_FIELDS)}, type STRING",
