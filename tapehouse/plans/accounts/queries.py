@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.operators import accounts
+from tapehouse.operators import accounts, replies, risk
 from tapehouse.sources.tables import read_table
 
 
@@ -25,3 +25,11 @@ def trade_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each own trade cost against the captured order book at that moment."""
     events = read_table(spark, data_dir, "account_events")
     return accounts.slippage(events, read_table(spark, data_dir, "captured_ticks"))
+
+
+def account_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value of each account's open positions, and what they would have lost on the worst past days."""
+    events, ticks = read_table(spark, data_dir, "account_events"), read_table(spark, data_dir, "captured_ticks")
+    futures_days = replies.fetched_bars(read_table(spark, data_dir, "history_responses"), resolution="D")
+    returns = risk.daily_returns(read_table(spark, data_dir, "stored_candles"), futures_days)
+    return risk.value_at_risk(risk.valued_positions(events, ticks), returns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.jobs import upkeep
-from tapehouse.operators import candle_checks, candles, indicators
+from tapehouse.operators import backtest, candle_checks, candles, indicators
 from tapehouse.sources import scratch
 from tapehouse.sources.tables import read_table
 
@@ -90,3 +90,9 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising and falling symbols and new highs and lows per day, with the advance-decline line."""
     return indicators.market_breadth(read_table(spark, data_dir, "stored_candles"))
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nine moving-average crossover rules would have done on each symbol's split-adjusted one-minute history."""
+    stored = read_table(spark, data_dir, "stored_candles")
+    return backtest.crossover_grid(candles.adjust_for_splits(stored), n_rows=stored.count())
