@@ -8,17 +8,19 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from tapehouse.cli.options import (
+    DATABASE,
     MASTERS,
     PERIOD,
     Commands,
+    open_database,
     option,
     read_input,
     read_masters,
-    report_unwritten,
     required,
 )
 from tapehouse.functions.clock import IST
 from tapehouse.jobs import fetch, refresh
+from tapehouse.jobs.loading import Journal, Loader
 from tapehouse.operators import requests
 from tapehouse.schemas import REQUEST
 from tapehouse.sources.broker import LiveBroker, RecordedCalls, RecordedHistory
@@ -36,6 +38,10 @@ _BROKER = (
 _NOW = option(
     "--now", "end of the history to fetch, in ISO format; by default the present", type=datetime.fromisoformat
 )
+_RESUME = option(
+    "--resume", "where a known symbol resumes", choices=[each.value for each in requests.Resume], default="last-bar"
+)
+_JOURNAL = option("--journal", "folder of the journal of calls for these targets; by default beside the error log")
 
 
 def _broker(spark: SparkSession, args: Namespace, stand_in: type = RecordedHistory):
@@ -54,23 +60,22 @@ def _broker(spark: SparkSession, args: Namespace, stand_in: type = RecordedHisto
     PERIOD,
     option("--archives", "folder whose equity archives to refresh"),
     option("--years", "history for a new symbol; by default 3 with a table and 10 without", type=int),
-    option(
-        "--resume", "where a known symbol resumes", choices=[each.value for each in requests.Resume], default="last-bar"
-    ),
+    _RESUME,
+    _JOURNAL,
 )
 def refresh_equities(spark: SparkSession, args: Namespace) -> None:
     """Bring the listed equities up to date in a candle table, their archives or both."""
     usual = requests.EQUITY_TABLE if args.table else requests.EQUITY_ARCHIVES
-    run = refresh.refresh_equities(
+    refresh.refresh_equities(
         read_masters(spark, args),
         _broker(spark, args),
         args.now or datetime.now(IST),
         replace(usual, years=args.years or usual.years, resume=requests.Resume(args.resume)),
         error_log=args.error_log,
+        journal=args.journal,
         table=candle_table(spark, args.table, args.period) if args.table else None,
         archive_root=args.archives,
     )
-    report_unwritten(run.manifest)
 
 
 @COMMANDS.taking(*MASTERS, *_BROKER, required("--table", "candle table to repair"), PERIOD)
@@ -90,7 +95,7 @@ def repair_holes(spark: SparkSession, args: Namespace) -> None:
 )
 def reload_options(spark: SparkSession, args: Namespace) -> None:
     """Replace every listed option's archive with freshly fetched bars."""
-    run = refresh.reload_options(
+    refresh.reload_options(
         read_masters(spark, args),
         _broker(spark, args),
         args.now or datetime.now(IST),
@@ -98,7 +103,6 @@ def reload_options(spark: SparkSession, args: Namespace) -> None:
         error_log=args.error_log,
         archive_root=args.archives,
     )
-    report_unwritten(run.manifest)
 
 
 @COMMANDS.taking(
@@ -110,11 +114,9 @@ def reload_options(spark: SparkSession, args: Namespace) -> None:
 )
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Fetch the listed equities' history in date chunks and keep the raw replies as JSON."""
-    today = args.today or datetime.now(IST).date()
+    masters, today = read_masters(spark, args), args.today or datetime.now(IST).date()
     chunks = fetch.backfill_by_dates(
-        read_masters(
-            spark, args
-        ), _broker(spark, args), today, folder=args.folder, error_log=args.error_log, years=args.years
+        masters, _broker(spark, args), today, folder=args.folder, error_log=args.error_log, years=args.years
     )
     chunks.groupBy("status").count().show()
 
@@ -131,3 +133,46 @@ def fetch_requests(spark: SparkSession, args: Namespace) -> None:
         wanted, _broker(spark, args, RecordedCalls), target=args.target, error_log=args.error_log
     )
     outcomes.groupBy("status").count().show()
+
+
+@COMMANDS.taking(
+    *MASTERS,
+    *_BROKER,
+    *DATABASE,
+    _NOW,
+    _RESUME,
+    _JOURNAL,
+    option("--years", "history for a new symbol", type=int, default=requests.EQUITY_TABLE.years),
+    option("--resolutions", "KIND=RESOLUTION for each kind of symbol", nargs="+", default=["equity=1", "future=D"]),
+)
+def refresh_database(spark: SparkSession, args: Namespace) -> None:
+    """Bring the bars of listed symbols up to date straight in a relational database."""
+    usual = requests.Schedule(args.years, requests.Resume(args.resume))
+    wanted = (entry.split("=") for entry in args.resolutions)
+    refresh.refresh_database(
+        read_masters(spark, args),
+        _broker(spark, args),
+        args.now or datetime.now(IST),
+        {kind: replace(usual, resolution=resolution) for kind, resolution in wanted},
+        database=open_database(spark, args),
+        error_log=args.error_log,
+        journal=args.journal,
+    )
+
+
+@COMMANDS.taking(
+    *_BROKER,
+    option("--requests", "Parquet table of one-minute requests to add to the journal"),
+    required("--journal", "folder of the journal of calls for this table"),
+    required("--table", "candle table to fill"),
+    PERIOD,
+)
+def load_history(spark: SparkSession, args: Namespace) -> None:
+    """Load requests into the candle table. Run it again to resume after a stop, or to fetch what failed."""
+    wanted = spark.read.schema(REQUEST).parquet(args.requests) if args.requests else None
+    if wanted is not None and not wanted.where("resolution != '1'").isEmpty():
+        raise SystemExit("The candle table holds one-minute bars only.")
+    table, broker = candle_table(spark, args.table, args.period), _broker(spark, args, RecordedCalls)
+    journal = Journal(spark, args.journal)
+    if Loader(broker, journal, table.upsert, args.error_log).run(wanted):
+        journal.read().groupBy("finished").count().show()

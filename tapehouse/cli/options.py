@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.schemas import TABLES
 from tapehouse.sources import downloads
+from tapehouse.sources.database import Database
 from tapehouse.sources.candle_table import PERIODS
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -74,9 +75,12 @@ def read_masters(spark: SparkSession, args: Namespace) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def report_unwritten(manifest: DataFrame | None) -> None:
-    """End with an error if some symbol could not be given a file of its own."""
-    unwritten = None if manifest is None else manifest.where("status != 'written'")
-    if unwritten is not None and not unwritten.isEmpty():
-        unwritten.show(truncate=False)
-        raise SystemExit("Some symbols have no usable file name; all others were written.")
+DATABASE = (
+    required("--url", "JDBC URL of the database"),
+    option("--connections", "connections to open at one time", type=int, default=Database.connections),
+)
+
+
+def open_database(spark: SparkSession, args: Namespace) -> Database:
+    """The database that the ``DATABASE`` options name."""
+    return Database(spark, args.url, connections=args.connections)

@@ -5,13 +5,14 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tapehouse.cli.options import (
+    DATABASE,
     MASTERS,
     PERIOD,
     Commands,
+    open_database,
     option,
     read_input,
     read_masters,
-    report_unwritten,
     required,
 )
 from tapehouse.jobs import publish as publishing
@@ -20,7 +21,6 @@ from tapehouse.operators import universe
 from tapehouse.sources import archives, candle_csv, keyed_table
 from tapehouse.sources.archives import Archives
 from tapehouse.sources.candle_table import candle_table
-from tapehouse.sources.database import Database
 from tapehouse.streaming import capture
 
 COMMANDS = Commands()
@@ -66,25 +66,24 @@ def list_superseded(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.taking(_TABLE, _ARCHIVES)
 def export_archives(spark: SparkSession, args: Namespace) -> None:
     """Write the candle table as one tar.gz per symbol."""
-    report_unwritten(archives.write(candle_table(spark, args.table).read(), args.archives, archives.EQUITY))
+    archives.write(candle_table(spark, args.table).read(), args.archives, archives.EQUITY)
 
 
 @COMMANDS.taking(_TABLE, required("--folder", "where the files go"))
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Write the candle table as one CSV per symbol."""
-    report_unwritten(candle_csv.write_plain(candle_table(spark, args.table).read(), args.folder))
+    candle_csv.write_plain(candle_table(spark, args.table).read(), args.folder)
 
 
 @COMMANDS.taking(
-    required("--url", "JDBC URL of the database"),
+    *DATABASE,
     option("--table", "candle table to upsert"),
     option("--ticks", "Parquet table of equity and futures ticks to append"),
     option("--index-ticks", "Parquet table of index ticks to append"),
-    option("--connections", "connections to open at one time", type=int, default=Database.connections),
 )
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish candles and ticks to a relational database."""
-    database = Database(spark, args.url, connections=args.connections)
+    database = open_database(spark, args)
     if args.table:
         publishing.candles_in(database).upsert(candle_table(spark, args.table).read())
     if args.ticks:

@@ -4,10 +4,20 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tapehouse.cli.options import MASTERS, PERIOD, Commands, option, read_input, read_masters, required
+from tapehouse.cli.options import (
+    DATABASE,
+    MASTERS,
+    PERIOD,
+    Commands,
+    open_database,
+    option,
+    read_input,
+    read_masters,
+    required,
+)
 from tapehouse.operators import accounts
 from tapehouse.schemas import TABLES
-from tapehouse.sources.candle_table import traced_candle_table
+from tapehouse.sources.candle_table import candle_table
 from tapehouse.streaming import alerts, boards, capture, landing, relays
 from tapehouse.streaming.batches import Run
 
@@ -57,6 +67,12 @@ def capture_index_futures(spark: SparkSession, args: Namespace) -> None:
     _follow(spark, args, job.start)
 
 
+@COMMANDS.taking(*MASTERS, *_STREAM, *DATABASE)
+def capture_to_database(spark: SparkSession, args: Namespace) -> None:
+    """Fuse the listed equities, futures and indices straight into a relational database."""
+    _follow(spark, args, capture.DatabaseCapture(read_masters(spark, args), open_database(spark, args)).start)
+
+
 @COMMANDS.taking(
     *_STREAM, _TARGET, option("--channels", "comma list of channels to keep", default=accounts.ALL_CHANNELS)
 )
@@ -100,5 +116,5 @@ def unsubscribe_above(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.taking(*_STREAM, required("--table", "candle table"), PERIOD)
 def upsert_replies(spark: SparkSession, args: Namespace) -> None:
     """Upsert the broker's replies into the candle table as they arrive."""
-    table = traced_candle_table(spark, args.table, args.period)
+    table = candle_table(spark, args.table, args.period)
     _follow(spark, args, lambda stream, run: boards.upsert_replies(stream, table, run), "history_responses")

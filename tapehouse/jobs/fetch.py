@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tapehouse.functions import named
 from tapehouse.operators import replies, requests, universe
-from tapehouse.schemas import REQUEST, REQUEST_COLUMNS
+from tapehouse.schemas import REQUEST_COLUMNS
+from tapehouse.sources import reply_files
 from tapehouse.sources.broker import ReplySource
-from tapehouse.sources.keyed_table import KeyedTable
 from tapehouse.sources.scratch import materialize
 
 
@@ -29,31 +29,24 @@ def fetch_requests(wanted: DataFrame, broker: ReplySource, *, target: str, error
     return outcomes.select(*REQUEST_COLUMNS, "calls", "response_id", "status", "n_candles")
 
 
-def saved_replies(spark: SparkSession, path: str) -> KeyedTable:
-    """Raw replies as JSON lines, one per request."""
-    return KeyedTable(spark, path, f"{REQUEST}, response_id BIGINT, body STRING", REQUEST_COLUMNS, file_format="json")
-
-
 def backfill_by_dates(
     masters: DataFrame, broker: ReplySource, today: date, *, folder: str, error_log: str, years: int = 10
 ) -> DataFrame:
-    """Fetch every listed equity's history up to yesterday in date chunks, into ``saved_replies`` at ``folder``.
+    """Fetch every listed equity's history up to yesterday in date chunks, as ``reply_files`` in ``folder``.
 
     Returns one row per chunk: ``saved``, with the number of candles as read back, ``failed`` or ``unanswered``.
     """
     chunks = requests.dated_requests(universe.listed(masters, "equity"), today, years)
     outcomes = _answer_and_log(chunks, broker, error_log)
-    saved = saved_replies(masters.sparkSession, folder)
-    saved.upsert(outcomes.where("status = 'ok'"))
-
-    read_back = replies.count_candles(saved.read()).select(*REQUEST_COLUMNS, "response_id", "n_candles")
-    status = "CASE WHEN status = 'ok' THEN 'saved' WHEN calls = 0 THEN 'unanswered' ELSE 'failed' END"
-    return (
-        outcomes.drop("n_candles")
-        .join(read_back, [*REQUEST_COLUMNS, "response_id"], "left")
-        .select(
-            "symbol", *named(
-                range_from="date(range_from)", range_to="date(range_to)", status=status
-            ), "response_id", "n_candles"
-        )
+    successful = outcomes.where("status = 'ok'")
+    reply_files.save(successful, folder)
+
+    identity = [*REQUEST_COLUMNS, "response_id"]
+    read_back = replies.count_candles(reply_files.load(successful, folder)).select(*identity, "n_candles")
+    described = named(
+        range_from="date(range_from)",
+        range_to="date(range_to)",
+        status="CASE WHEN status = 'ok' THEN 'saved' WHEN calls = 0 THEN 'unanswered' ELSE 'failed' END",
     )
+    joined = outcomes.drop("n_candles").join(read_back, identity, "left")
+    return joined.select("symbol", *described, "response_id", "n_candles")

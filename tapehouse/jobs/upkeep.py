@@ -20,23 +20,18 @@ def import_archives(source: Archives, target: str, report: str) -> DataFrame:
 
 def export_archives(candles: DataFrame, root: str, folder: str = archives.EQUITY) -> DataFrame:
     """Write one archive per symbol, and return a manifest that is made by reading each file back."""
-    written = archives.write(candles, root, folder).where("status = 'written'").select("path", "symbol", "file_name")
-    files = Archives.in_folder(candles.sparkSession, root).of_folder(folder)
-    lines = files.lines()
-    contents = lines.groupBy("path").agg(
-        *named(
-            n_lines="count(*)",
-            first_time=clock.archive_time("min_by(ts, line_no)"),
-            last_time=clock.archive_time("max_by(ts, line_no)"),
-            total_volume="sum(volume)",
-        )
+    files = Archives.of_symbols(archives.write(candles, root, folder), root, folder)
+    figures = named(
+        n_lines="count(*)", first_time="min_by(ts, line_no)", last_time="max_by(ts, line_no)", total_volume="sum(volume)"
     )
-    member_name = f"concat(left(file_name, length(file_name) - {len(archives.SUFFIX)}), '.csv')"
+    # An archive yields lines only from a member that is named after it.
+    file_name = "substring_index(path, '/', -1)"
+    member_name = f"concat(left({file_name}, length({file_name}) - {len(archives.SUFFIX)}), '.csv')"
     return (
-        written.select("*", *named(member_name=member_name))
-        .join(contents, "path")
-        .join(files.files.select("path", "n_bytes"), "path")
-        .drop("path")
+        files.lines(times_as_text=True)
+        .groupBy("symbol", *named(file_name=file_name, member_name=member_name))
+        .agg(*figures)
+        .join(files.files.select("symbol", "n_bytes"), "symbol")
     )
 
 

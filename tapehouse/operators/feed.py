@@ -82,12 +82,17 @@ def routes(feed: DataFrame) -> DataFrame:
     return routed.select("*", *named(routed_type=f"if(index_futures_route = 'drop', NULL, {STORED_TYPE})"))
 
 
-def trails(feed: DataFrame) -> DataFrame:
-    """The raw messages that a capture would use, each marked with its ``trail``."""
+def in_trails(decoded: DataFrame) -> DataFrame:
+    """Of messages with their ``symbol`` and ``type``, those that a capture would use, each marked with its ``trail``."""
     trail = f"""CASE
         WHEN {INDEX_MESSAGE} THEN 'index' WHEN {FUTURES_MESSAGE} THEN 'futures' WHEN {EQUITY_MESSAGE} THEN 'equity'
     END"""
-    return decode(feed).select("seq", *named(trail=trail), "recv_ts", "symbol", "message").where("trail IS NOT NULL")
+    return decoded.select("seq", *named(trail=trail), "recv_ts", "symbol", "message").where("trail IS NOT NULL")
+
+
+def trails(feed: DataFrame) -> DataFrame:
+    """``in_trails`` for raw messages."""
+    return in_trails(decode(feed))
 
 
 def subscriptions(symbols: DataFrame) -> DataFrame:

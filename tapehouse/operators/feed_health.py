@@ -1,7 +1,6 @@
 """Watching the feed: lateness, latency, silences, lost subscriptions and circuit limits."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tapehouse.functions import clock, named
 from tapehouse.operators import feed
@@ -87,8 +86,8 @@ def subscription_coverage(messages: DataFrame, subscribed: DataFrame) -> DataFra
     )
 
 
-def message_rates(messages: DataFrame, lateness: str) -> DataFrame:
-    """The deliveries of each minute by sort, replays included. On a stream a minute stays open for ``lateness``."""
+def message_rates(messages: DataFrame) -> DataFrame:
+    """The deliveries of each minute by sort, replays included."""
     counts = {
         "n_messages": "count(*)",
         "n_quotes": f"count_if({feed.IS_QUOTE})",
@@ -97,8 +96,8 @@ def message_rates(messages: DataFrame, lateness: str) -> DataFrame:
         "n_broken": "count_if(NOT is_object)",
         "n_bytes": "coalesce(sum(octet_length(message)), 0)",
     }
-    minutes = feed.decode(messages).withWatermark("recv_ts", lateness).groupBy(F.window("recv_ts", "1 minute"))
-    return minutes.agg(*named(**counts)).selectExpr("window.start AS minute_ts", *counts)
+    minute = named(minute_ts=clock.period_start("recv_ts", clock.MINUTE))
+    return feed.decode(messages).groupBy(*minute).agg(*named(**counts))
 
 
 def signs_of_life(messages: DataFrame) -> DataFrame:

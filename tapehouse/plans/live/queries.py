@@ -3,10 +3,15 @@
 Jobs that must survive an outage are replayed in two runs, with a restart in the middle.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.sources.candle_table import traced_candle_table
-from tapehouse.sources.scratch import new_path
+from tapehouse.functions import named, quoted
+from tapehouse.schemas import TICK_FIELDS
+from tapehouse.sources.candle_table import candle_table
+from tapehouse.sources.database import Database, Table, embedded
+from tapehouse.sources.scratch import materialize, new_path
 from tapehouse.sources.tables import read_table, stream_table
 from tapehouse.streaming import alerts, boards, capture, landing, relays
 
@@ -35,6 +40,23 @@ def index_futures_tick_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return futures.unionByName(job.index_ticks.read().selectExpr("'index' AS kind", "*"), allowMissingColumns=True)
 
 
+def _tick_overview(table: Table) -> DataFrame:
+    n_fields = " + ".join(f"int({name} IS NOT NULL)" for name in table.schema.names if name in TICK_FIELDS)
+    columns = ("symbol", "id", "seq", "recv_ts", "type", "ltp")
+    return table.read().select(*named(table_name=quoted(table.name)), *columns, *named(n_fields=n_fields))
+
+
+def database_tick_capture(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """The ticks that the live capture puts into a database, as read back, with the number of their filled fields.
+
+    Without a JDBC ``url`` the database is a new one inside this process, which only local mode can write to.
+    """
+    with nullcontext(Database(spark, url)) if url else embedded(spark) as database:
+        job = capture.DatabaseCapture(read_table(spark, data_dir, "symbol_masters"), database)
+        _replay_feed(spark, data_dir, job.start)
+        return materialize(_tick_overview(job.ticks).union(_tick_overview(job.index_ticks)), "ticks")
+
+
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed in typed columns, with the keys each message had. Broken messages are set aside."""
     job = relays.FeedDecoder(spark, new_path(spark, "decoded"), new_path(spark, "broken-messages"))
@@ -114,8 +136,8 @@ def live_feed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle table after every broker reply has been upserted as it arrived."""
-    table = traced_candle_table(spark, new_path(spark, "candles"))
-    table.replace(read_table(spark, data_dir, "stored_candles").selectExpr("*", "bigint(NULL) AS response_id"))
+    table = candle_table(spark, new_path(spark, "candles"))
+    table.replace(read_table(spark, data_dir, "stored_candles"))
     recording = read_table(spark, data_dir, "history_responses")
     landing.replay(recording, "response_id", lambda stream, run: boards.upsert_replies(stream, table, run))
     return table.read()

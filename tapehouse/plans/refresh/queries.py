@@ -1,23 +1,30 @@
 """The history jobs from end to end, with the recorded replies standing in for the broker."""
 
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.functions import named
+from tapehouse.functions import named, tickers
+from tapehouse.functions.quality import finite
 from tapehouse.jobs import fetch, refresh
+from tapehouse.jobs.loading import Journal, Loader
 from tapehouse.operators import candles, requests
 from tapehouse.operators.joins import lookup
 from tapehouse.plans import AS_OF
 from tapehouse.plans.stores.queries import archive_folder
-from tapehouse.schemas import BAR_VALUES
+from tapehouse.schemas import BAR_VALUES, REQUEST_COLUMNS
 from tapehouse.sources import archives, scratch
 from tapehouse.sources.archives import Archives
 from tapehouse.sources.broker import RecordedCalls, RecordedHistory
 from tapehouse.sources.candle_table import candle_table
+from tapehouse.sources.database import Database, embedded
 from tapehouse.sources.keyed_table import KeyedTable
 from tapehouse.sources.tables import read_table
 
+_STEM = tickers.file_stem("symbol")
+
 
 def _stored_table(spark: SparkSession, data_dir: str) -> KeyedTable:
     table = candle_table(spark, scratch.new_path(spark, "candles"))
@@ -50,7 +57,7 @@ def equity_table_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_
     """The candle table after a refresh: three years for new symbols, from a day after the last bar for the rest."""
     table = _stored_table(spark, data_dir)
     refresh.refresh_equities(**_job_inputs(spark, data_dir), now=now, schedule=requests.EQUITY_TABLE, table=table)
-    return table.read()
+    return table.read().drop("response_id")
 
 
 def equity_dual_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -93,9 +100,9 @@ def option_archive_reload(spark: SparkSession, data_dir: str, now: datetime = AS
     """Every line of the option archives after a year's reload, and whether this run wrote its file."""
     root = archive_folder(spark, data_dir)
     run = refresh.reload_options(**_job_inputs(spark, data_dir), now=now, archive_root=root)
-    written = run.manifest.where("status = 'written'").selectExpr("path", "true AS reloaded")
-    lines = lookup(Archives.in_folder(spark, root).of_folder(archives.OPTIONS).lines(), written, ["path"])
-    return lines.select("symbol", "ts", *BAR_VALUES, "reloaded").fillna({"reloaded": False})
+    written = run.new_bars.select(*named(stem=_STEM, reloaded="true")).distinct()
+    lines = Archives.in_folder(spark, root).of_folder(archives.OPTIONS).lines().select("*", *named(stem=_STEM))
+    return lookup(lines, written, ["stem"]).select("symbol", "ts", *BAR_VALUES, "reloaded").fillna({"reloaded": False})
 
 
 def dated_chunk_backfill(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -110,3 +117,42 @@ def history_fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     recording = read_table(spark, data_dir, "history_responses")
     target, error_log = scratch.new_path(spark, "replies"), scratch.new_path(spark, "failed-requests")
     return fetch.fetch_requests(recording, RecordedCalls(recording), target=target, error_log=error_log)
+
+
+def resumable_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each recorded one-minute request in a load that is stopped, resumed and run until nothing is left.
+
+    ``n_bars`` and ``volume`` are those of the bars in the candle table that come from the request's last reply.
+    """
+    recording = read_table(spark, data_dir, "history_responses").where("resolution = '1'")
+    table, journal = _stored_table(spark, data_dir), Journal(spark, scratch.new_path(spark, "journal"))
+    loader = Loader(RecordedCalls(recording), journal, table.upsert, scratch.new_path(spark, "failed-requests"))
+    replace(loader, broker=RecordedCalls(recording, n_waves=2)).fetch(recording, max_waves=1)
+    loader.run()
+    while loader.run():
+        pass
+
+    held = table.read().groupBy("response_id").agg(*named(n_bars="count(*)", volume="sum(volume)"))
+    outcomes = journal.read().join(held, "response_id", "left").fillna({"n_bars": 0})
+    return outcomes.select(*REQUEST_COLUMNS, "calls", "n_runs", "response_id", "finished", "n_bars", "volume")
+
+
+def database_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_OF, url: str | None = None) -> DataFrame:
+    """Equities' one-minute and futures' daily bars refreshed in a database; returns each symbol's plan and outcome.
+
+    Without a JDBC ``url`` the database is a new one inside this process, which only local mode can write to.
+    """
+    schedules, series = {"equity": requests.EQUITY_TABLE, "future": requests.FUTURES_DAYS}, ["symbol", "resolution"]
+    with nullcontext(Database(spark, url)) if url else embedded(spark) as database:
+        bars = refresh.bars_in(database)
+        bars.insert_missing(read_table(spark, data_dir, "stored_candles").selectExpr("*", "'1' AS resolution"))
+        run = refresh.refresh_database(**_job_inputs(spark, data_dir), now=now, schedules=schedules, database=database)
+        figures = named(n_bars="count(*)", last_ts="max(ts)", close_sum=f"sum({finite('close')})")
+        held = scratch.materialize(bars.read().groupBy(*series).agg(*figures), "inventory")
+    return (
+        run.starts.select(*series, *named(mark="last_ts"))
+        .join(run.requests.groupBy(*series).agg(*named(n_requests="int(count(*))")), series, "left")
+        .join(run.new_bars.groupBy(*series).agg(*named(new_bars="count(*)")), series, "left")
+        .join(held, series, "left")
+        .fillna(0, ["n_requests", "new_bars", "n_bars"])
+    )

@@ -1,23 +1,23 @@
 """The CSV form of one symbol's candles, and a writer that makes exactly one file per symbol."""
 
 import io
-import logging
 import re
 from collections.abc import Iterator
-from datetime import UTC, datetime
+from datetime import datetime
 from itertools import chain, groupby
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.functions import clock, named
 from tapehouse.schemas import BAR_VALUES
 from tapehouse.sources.folders import Folder, open_file_system, replacing
 from tapehouse.sources.scratch import materialize
+from tapehouse.sources.symbol_files import claim_stem, list_files, reading_tasks
 
 HEADER = b"timestamp,open,high,low,close,volume\n"
 BLOCK_BYTES = 4 << 20
@@ -26,11 +26,10 @@ _DAY_OF_ANY_YEAR = rb"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])
 _LEAP_YEAR = rb"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
 _DATE = rb"(?!0000)(?:\d{4}-(?:%b)|(?:%b)-02-29)" % (_DAY_OF_ANY_YEAR, _LEAP_YEAR)
 _TIME = _DATE + rb"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{6}[+-](?:[01]\d|2[0-3])[0-5]\d"
-_OFFSET = slice(26, 31)
+_TIME_BYTES = 31
 _NUMBER = rb"[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|Infinity|inf)"
 _LINES = re.compile(rb"(?:%b(?:,(?:%b)?+){%d}(?:\r?\n|\Z))*+" % (_TIME, _NUMBER, len(BAR_VALUES)))
 
-_MAX_FILE_NAME_BYTES = 255
 _PIECE = "name STRING, symbol STRING, first_time BIGINT, last_time BIGINT, n_lines BIGINT, n_bytes BIGINT, piece BINARY"
 
 
@@ -50,14 +49,13 @@ def checked_blocks(text: BinaryIO, n_bytes: int) -> Iterator[bytes]:
 
 def latest_time(block: bytes) -> datetime:
     """The greatest time in one of the ``checked_blocks``."""
-    lines = block.splitlines()
-    # Times that share their offset sort as text.
-    if len({line[_OFFSET] for line in lines}) == 1:
-        lines = [max(lines)]
-    return max(datetime.fromisoformat(line[: _OFFSET.stop].decode()) for line in lines).astimezone(UTC)
+    text = np.frombuffer(block, np.uint8)
+    line_starts = np.append(0, np.flatnonzero(text == ord("\n"))[:-1] + 1)
+    times = np.lib.stride_tricks.sliding_window_view(text, _TIME_BYTES)[line_starts].view(f"S{_TIME_BYTES}").ravel()
+    return pc.max(pa.array(times).cast(pa.string()).cast(pa.timestamp("us", "UTC"))).as_py()
 
 
-def _parsed(blocks: list[tuple[str, int, bytes]], label: str, time_type: pa.DataType) -> list[pa.RecordBatch]:
+def _parsed(blocks: list[tuple[dict, int, bytes]], time_type: pa.DataType) -> list[pa.RecordBatch]:
     labels, lines_before, texts = zip(*blocks)
     types = {"ts": time_type, **dict.fromkeys(BAR_VALUES, pa.float64())}
     lines = arrow_csv.read_csv(
@@ -68,43 +66,27 @@ def _parsed(blocks: list[tuple[str, int, bytes]], label: str, time_type: pa.Data
     sizes = np.array([text.count(b"\n") for text in texts])
     block_of_line = np.repeat(np.arange(len(texts)), sizes)
     line_no = 1 + np.arange(len(lines)) + (lines_before - (sizes.cumsum() - sizes))[block_of_line]
-    return (
-        lines.add_column(0, "line_no", [line_no])
-        .add_column(0, label, pa.array(labels).take(block_of_line))
-        .to_batches()
-    )
+    files = pa.Table.from_pylist(list(labels)).take(block_of_line)
+    return pa.table([*files.columns, line_no, *lines.columns], [*files.column_names, "line_no", *types]).to_batches()
 
 
-def parse_files(
-    files: Iterator[tuple[str, Iterator[bytes]]], label: str, time_type: pa.DataType
-) -> Iterator[pa.RecordBatch]:
-    """Rows of ``label, line_no, ts`` and the five values, from each file's label and ``checked_blocks``.
+def parse_files(files: Iterator[tuple[dict, Iterator[bytes]]], time_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """Rows of a file's labels, ``line_no``, ``ts`` and the five values, from each one's labels and ``checked_blocks``.
 
     Small files are parsed many at a time, since starting the parser costs more than a hundred lines do.
     """
     held, n_bytes = [], 0
-    for value, blocks in files:
+    for labels, blocks in files:
         lines_before = 0
         for block in blocks:
-            held.append((value, lines_before, block))
+            held.append((labels, lines_before, block))
             lines_before += block.count(b"\n")
             n_bytes += len(block)
             if n_bytes >= BLOCK_BYTES:
-                yield from _parsed(held, label, time_type)
+                yield from _parsed(held, time_type)
                 held, n_bytes = [], 0
     if held:
-        yield from _parsed(held, label, time_type)
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``: its relative ``path`` and its size, ``n_bytes``.
-
-    Spark's own listing would leave out empty files and names that start with an underscore.
-    """
-    system, root = open_file_system(Folder(spark, folder).uri())
-    entries = system.get_file_info(arrow_fs.FileSelector(root, recursive=True, allow_not_found=True))
-    files = [{"path": entry.path[len(root) :].lstrip("/"), "n_bytes": entry.size} for entry in entries if entry.is_file]
-    return spark.createDataFrame(pa.Table.from_pylist(files, pa.schema({"path": pa.string(), "n_bytes": pa.int64()})))
+        yield from _parsed(held, time_type)
 
 
 class Packaging:
@@ -158,9 +140,8 @@ def _encoded_pieces(bars: DataFrame, packaging: Packaging) -> DataFrame:
 def write_files(bars: DataFrame, folder: str, file_name: str, packaging: Packaging) -> DataFrame:
     """Write one time-sorted file per symbol, named by the SQL expression ``file_name``, replacing any old one.
 
-    A file has to be written by one task, but that task only strings finished pieces together.
-    Returns ``file_name, symbol, n_lines, status``. The status is ``written``; or ``bad_name`` or
-    ``shared_name`` if the name cannot be a file's or would be that of several symbols.
+    A file has to be written by one task, but that task only strings finished pieces together. A name that no
+    file can have, or that several symbols share, gives way to a substitute. Returns ``file_name, symbol, n_lines``.
     """
     target = Folder(bars.sparkSession, folder)
     target.create()
@@ -169,38 +150,29 @@ def write_files(bars: DataFrame, folder: str, file_name: str, packaging: Packagi
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_file_system(uri)
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for (name, symbol, n_lines, n_bytes, status), pieces in groupby(rows, lambda row: tuple(row["file"].values())):
-            if status == "written":
-                with replacing(system, f"{root}/{name}{packaging.suffix}") as output:
-                    output.write(packaging.opening(name, n_bytes) + packaging.encode(HEADER))
-                    output.writelines(row["piece"] for row in pieces)
-                    output.write(packaging.closing(n_bytes))
-            report = {"file_name": name + packaging.suffix, "symbol": symbol, "n_lines": n_lines, "status": status}
-            yield pa.RecordBatch.from_pylist([report])
-
-    longest_name = _MAX_FILE_NAME_BYTES - len(packaging.suffix)
-    per_file = "OVER (PARTITION BY name)"
-    status = rf"""CASE
-        WHEN name RLIKE r'[/\x00]' OR octet_length(name) > {longest_name} THEN 'bad_name'
-        WHEN min(symbol) {per_file} < max(symbol) {per_file} THEN 'shared_name'
-        ELSE 'written'
-    END"""
-    file = f"struct(name, symbol, sum(n_lines) {per_file}, sum(n_bytes) {per_file} + {len(HEADER)}, {status})"
+        for (usual, symbol, n_lines, n_bytes), pieces in groupby(rows, lambda row: tuple(row["file"].values())):
+            name = claim_stem(system, root, symbol, usual, packaging.suffix)
+            with replacing(system, f"{root}/{name}{packaging.suffix}") as output:
+                output.write(packaging.opening(name, n_bytes) + packaging.encode(HEADER))
+                output.writelines(row["piece"] for row in pieces)
+                output.write(packaging.closing(n_bytes))
+            yield pa.record_batch({"file_name": [name + packaging.suffix], "symbol": [symbol], "n_lines": [n_lines]})
+
+    per_name, per_file = "OVER (PARTITION BY name)", "OVER (PARTITION BY name, symbol)"
+    file = f"struct(own_name, symbol, sum(n_lines) {per_file}, sum(n_bytes) {per_file} + {len(HEADER)})"
     manifest = (
         _encoded_pieces(bars.select("symbol", "ts", *BAR_VALUES, *named(name=file_name)), packaging)
+        .select("*", *named(own_name=f"if(min(symbol) {per_name} = max(symbol) {per_name}, name, NULL)"))
         .select("*", *named(file=file))
-        .sortWithinPartitions("name", "first_time", "last_time")
+        .sortWithinPartitions("name", "symbol", "first_time", "last_time")
         .select("file", "piece")
-        .mapInArrow(assemble, "file_name STRING, symbol STRING, n_lines BIGINT, status STRING")
+        .mapInArrow(assemble, "file_name STRING, symbol STRING, n_lines BIGINT")
     )
-    manifest = materialize(manifest, "manifest")
-    if n_unwritten := manifest.where("status != 'written'").count():
-        logging.getLogger(__name__).warning("%d symbols have no usable file name in %s", n_unwritten, folder)
-    return manifest
+    return materialize(manifest, "manifest")
 
 
 def write_plain(bars: DataFrame, folder: str) -> DataFrame:
-    """Write one uncompressed CSV per symbol. Its name is the URL-encoded symbol, so no two can clash."""
+    """Write one uncompressed CSV per symbol. Its name is the URL-encoded symbol, or a substitute if that is too long."""
     return write_files(bars, folder, "url_encode(symbol)", Packaging())
 
 
@@ -208,22 +180,18 @@ def read_plain(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line of a folder made by ``write_plain``: ``symbol, line_no, time_text`` and the five values."""
     uri = Folder(spark, folder).uri()
 
-    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[bytes]]]:
         system, root = open_file_system(uri)
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
             with io.BufferedReader(system.open_input_file(f"{root}/{file['path']}")) as text:
-                yield file["symbol"], checked_blocks(text, file["n_bytes"])
+                yield {"symbol": file["symbol"]}, checked_blocks(text, file["n_bytes"])
 
-    values = ", ".join(f"{value} DOUBLE" for value in BAR_VALUES)
+    files = list_files(spark, folder, [""], Packaging.suffix)
+    symbol = f"coalesce(symbol, url_decode(left(path, length(path) - {len(Packaging.suffix)})))"
+    schema = f"symbol STRING, line_no BIGINT, ts STRING, {', '.join(f'{value} DOUBLE' for value in BAR_VALUES)}"
     return (
-        list_files(spark, folder)
-        .where(f"endswith(path, '{Packaging.suffix}')")
-        .selectExpr("*", f"url_decode(left(path, length(path) - {len(Packaging.suffix)})) AS symbol")
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(
-            lambda batches: parse_files(
-                opened(batches), "symbol", pa.string()
-            ), f"symbol STRING, line_no BIGINT, ts STRING, {values}"
-        )
+        files.select("path", "n_bytes", *named(symbol=symbol))
+        .repartition(reading_tasks(files), "path")
+        .mapInArrow(lambda batches: parse_files(opened(batches), pa.string()), schema)
         .withColumnRenamed("ts", "time_text")
     )

@@ -1,9 +1,10 @@
 """Upserts on plain Parquet.
 
 Every write goes to a folder of its own, and counts once Spark has put ``_SUCCESS`` there. A folder
-holds either a full copy of the table or changed rows, which readers lay over the last full copy.
-So an upsert costs only its own rows, however far back they reach, and a stopped run leaves the
-table as it was. Nothing is overwritten or deleted. There must be one writer at a time.
+holds a full copy of the table, a copy of some of its partitions, or changed rows, which readers lay
+over the latest copies. So an upsert costs only its own rows, however far back they reach, and a
+stopped run leaves the table as it was. Nothing is overwritten, and a writer removes only folders that
+it has made itself. There must be one writer at a time.
 """
 
 import re
@@ -19,37 +20,61 @@ from tapehouse.functions import named
 from tapehouse.operators.joins import newest
 from tapehouse.sources.folders import Folder
 
-_COMMIT_NAME = re.compile(r"commit=(-?\d+)-(full|changes)-\w+")
+# Of writes with the same version, a later kind includes the earlier ones.
+_KINDS = ("changes", "parts", "full")
+_COMMIT_NAME = re.compile(rf"commit=(-?\d+)-({'|'.join(_KINDS)})-\w+")
 
 
-@dataclass(frozen=True, order=True)
-class _Commit:
-    version: int
-    full: bool
-    name: str = field(compare=False)
+@dataclass
+class _Layout:
+    """A table's version and its folders, by relative path."""
 
+    version: int | None = None
+    copies: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
+    superseded: list[str] = field(default_factory=list)
 
-def _attempts(folder: Folder) -> list[_Commit]:
-    """All writes, completed or not, newest first."""
-    matches = filter(None, map(_COMMIT_NAME.fullmatch, folder.names()))
-    return sorted((_Commit(int(match[1]), match[2] == "full", match[0]) for match in matches), reverse=True)
+
+def _partitions(spark: SparkSession, path: str) -> set[str]:
+    return {name for name in Folder(spark, path).names() if "=" in name}
 
 
-def _current_commits(spark: SparkSession, path: str) -> list[_Commit]:
-    """The completed writes back to the last full copy, newest first."""
-    folder, commits = Folder(spark, path), []
-    for commit in _attempts(folder):
-        if folder.contains(f"{commit.name}/_SUCCESS"):
-            commits.append(commit)
-            if commit.full:
-                break
-    return commits
+def _layout(spark: SparkSession, path: str, by_partition: bool = False) -> _Layout:
+    """With ``by_partition``, even a full copy is listed partition by partition."""
+    folder, layout, copied = Folder(spark, path), _Layout(), set()
+    matches = filter(None, map(_COMMIT_NAME.fullmatch, folder.names()))
+    last_copy = None
+    for version, _, kind, name in sorted(((int(m[1]), _KINDS.index(m[2]), m[2], m[0]) for m in matches), reverse=True):
+        if last_copy == "full" or (last_copy and kind == "changes"):
+            layout.superseded.append(name)
+        elif folder.contains(f"{name}/_SUCCESS"):
+            layout.version = version if layout.version is None else layout.version
+            if kind == "changes":
+                layout.changes.append(name)
+                continue
+            if kind == "full" and not (last_copy or by_partition):
+                layout.copies.append(name)
+            elif (held := _partitions(spark, f"{path}/{name}")) <= copied and last_copy:
+                layout.superseded.append(name)
+            else:
+                layout.copies += [f"{name}/{partition}" for partition in held - copied]
+                layout.superseded += [f"{name}/{partition}" for partition in held & copied]
+                copied |= held
+            last_copy = kind
+    return layout
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
-    """The folders of a table that are older than its last full copy. A retention job may remove them."""
-    current = _current_commits(spark, path)
-    return [f"{path}/{commit.name}" for commit in _attempts(Folder(spark, path)) if current and commit < current[-1]]
+    """The folders of a table that newer copies have replaced. A retention job may remove them."""
+    return [f"{path}/{name}" for name in _layout(spark, path).superseded]
+
+
+def partition_values(spark: SparkSession, path: str) -> list[str]:
+    """The values that name the partitions of a table's latest write that has any."""
+    layout = _layout(spark, path)
+    commits = (name.partition("/")[0] for name in [*layout.changes, *layout.copies])
+    found = next(filter(None, (_partitions(spark, f"{path}/{commit}") for commit in commits)), ())
+    return [name.partition("=")[2] for name in found]
 
 
 @dataclass(frozen=True)
@@ -57,8 +82,9 @@ class KeyedTable:
     """A table with one row per ``keys``.
 
     Of two rows with the same key the one with the greater ``newest_by`` wins, then the one written
-    later. ``partition_by`` maps folder columns to expressions over the keys. With ``compact_after``
-    the changes are folded into a new full copy whenever that many upserts have piled up.
+    later; rows that are written without those columns have nulls there, which lose. ``partition_by``
+    maps a folder column to an expression over the keys. With ``compact_after``, that many upserts are
+    folded into new copies of the partitions that they touch.
     """
 
     spark: SparkSession
@@ -68,35 +94,22 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     partition_by: Mapping[str, str] = field(default_factory=dict)
     compact_after: int | None = None
-    file_format: str = "parquet"
+    _own_commits: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def version(self) -> int | None:
         """The number of the last completed write, if any. Writers may choose their own rising numbers."""
-        commits = _current_commits(self.spark, self.path)
-        return commits[0].version if commits else None
+        return _layout(self.spark, self.path).version
 
     def read(self, where: str = "true") -> DataFrame:
         """The current rows. ``where`` may test keys and folder columns, and is applied at the scan."""
-        commits = _current_commits(self.spark, self.path)
-        if not commits:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        *upserts, base = commits
-        old, columns = self._scan([base], where), self._columns()
-        if not upserts:
-            return old.select(columns)
-        changes = self._scan(upserts, where)
-        changed_keys = changes.select(*self.keys)
-        if self.newest_by:
-            changes = changes.unionByName(old.join(changed_keys, list(self.keys), "left_semi"))
-        if self.newest_by or len(upserts) > 1:
-            changes = newest(changes, self.keys, by=[*self.newest_by, "commit"])
-        return old.join(changed_keys, list(self.keys), "left_anti").unionByName(changes).select(columns)
+        layout = _layout(self.spark, self.path)
+        return self._merged(layout.copies, layout.changes, where)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which must be unique by key, or overwrite those with the same key."""
-        n_commits = len(_current_commits(self.spark, self.path))
-        self._commit(rows, "changes" if n_commits else "full", version)
-        if self.compact_after and n_commits >= self.compact_after:
+        layout = _layout(self.spark, self.path)
+        self._commit(rows, "full" if layout.version is None else "changes", version)
+        if self.compact_after and len(layout.changes) + 1 >= self.compact_after:
             self.compact()
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -104,25 +117,58 @@ class KeyedTable:
         self._commit(rows, "full", version)
 
     def compact(self) -> None:
-        """Fold all changes into a new full copy in key order, after which reading needs no join."""
-        if len(_current_commits(self.spark, self.path)) > 1:
-            folders = map(F.expr, self.partition_by.values())
-            self.replace(self.read().repartitionByRange(*folders, *self.keys), self.version())
+        """Fold all changes into new copies of their partitions, in key order, after which reading needs no join.
+
+        What this writer's previous compaction replaced is removed only now, so that readers had time to finish.
+        """
+        layout = _layout(self.spark, self.path, by_partition=bool(self.partition_by))
+        if not layout.changes:
+            return
+        for name in layout.superseded:
+            if name.partition("/")[0] in self._own_commits:
+                Folder(self.spark, f"{self.path}/{name}").remove()
+                self._own_commits.discard(name)
+
+        copies = layout.copies
+        if self.partition_by:
+            touched = set().union(*(_partitions(self.spark, f"{self.path}/{name}") for name in layout.changes))
+            copies = [name for name in copies if name.partition("/")[2] in touched]
+        rows = self._merged(copies, layout.changes, "true")
+        ordered = rows.repartitionByRange(*map(F.expr, self.partition_by.values()), *self.keys)
+        self._commit(ordered, "parts" if self.partition_by else "full", layout.version)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _scan(self, commits: Sequence[_Commit], where: str) -> DataFrame:
-        folder_columns = "".join(f", {name} STRING" for name in ("commit", *self.partition_by))
-        reader = self.spark.read.schema(self.schema + folder_columns).option("basePath", self.path)
-        return reader.load([f"{self.path}/{commit.name}" for commit in commits], self.file_format).where(where)
+    def _merged(self, copies: Sequence[str], upserts: Sequence[str], where: str) -> DataFrame:
+        old, columns = self._scan(copies, where), self._columns()
+        if not upserts:
+            return old.select(columns)
+        changes = self._scan(upserts, where)
+        changed_keys = changes.select(*self.keys)
+        if self.newest_by:
+            contenders = old.where(f"coalesce({', '.join(self.newest_by)}) IS NOT NULL")
+            changes = changes.unionByName(contenders.join(changed_keys, list(self.keys), "left_semi"))
+        if self.newest_by or len(upserts) > 1:
+            changes = newest(changes, self.keys, by=[*self.newest_by, "commit"])
+        return old.join(changed_keys, list(self.keys), "left_anti").unionByName(changes).select(columns)
+
+    def _scan(self, folders: Sequence[str], where: str) -> DataFrame:
+        schema = self.schema + "".join(f", {name} STRING" for name in ("commit", *self.partition_by))
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).where(where)
 
     def _commit(self, rows: DataFrame, kind: str, version: int | None = None) -> None:
         if version is None:
             version = (self.version() or 0) + 1
-        rows = rows.select(*self._columns(), *named(**self.partition_by))
+        schema = StructType.fromDDL(self.schema)
+        unranked = {name: F.lit(None).cast(schema[name].dataType) for name in self.newest_by if name not in rows.columns}
+        rows = rows.withColumns(unranked).select(*schema.names, *named(**self.partition_by))
         if self.partition_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.keys)
         writer = rows.write.partitionBy(*self.partition_by)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/commit={version:020d}-{kind}-{uuid.uuid4().hex[:8]}", self.file_format)
+        name = f"commit={version:020d}-{kind}-{uuid.uuid4().hex[:8]}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
+        self._own_commits.add(name)

@@ -10,7 +10,8 @@ from tapehouse.operators import feed, feed_health, quotes
 from tapehouse.operators.joins import lookup, newest
 from tapehouse.sources.keyed_table import KeyedTable
 from tapehouse.sources.scratch import materialize
-from tapehouse.streaming.batches import Batch, Run, fold_in_order
+from tapehouse.streaming.batches import Batch, Run
+from tapehouse.streaming.intake import fold_in_order
 from tapehouse.streaming.message_table import MessageTable
 
 _SYMBOL_DAY = ("symbol", "trade_date")
@@ -39,7 +40,7 @@ class DailyWatch:
 
         def step(batch: Batch) -> DataFrame:
             remembered = memory.read(f"trade_date BETWEEN '{min(batch.dates)}' AND '{max(batch.dates)}'")
-            observations = materialize(self.observe(batch.rows), "observations").unionByName(remembered)
+            observations = materialize(self.observe(batch.rows), "observations").unionByName(batch.in_front(remembered))
             self.alerts.append(batch.own(self.detect(observations, batch.n_rows)), batch)
             return self.condense(observations)
 
@@ -80,8 +81,8 @@ class ThresholdUnsubscriber:
         )
 
         def step(batch: Batch) -> DataFrame:
-            not_stopped = lookup(feed.quotes(batch.rows), stopped.read(), ["symbol"], "left_anti")
-            still_on = materialize(feed.once(not_stopped), "quotes")
+            before_stop = quotes.take_until(feed.quotes(batch.rows), stopped.read()).drop("stopped")
+            still_on = materialize(feed.once(before_stop), "quotes")
             crossings = quotes.first_crossings(still_on, self._limits)
             self.delivered.append(quotes.take_until(still_on, crossings), batch)
             return crossings

@@ -6,6 +6,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.functions import clock, named
@@ -26,10 +27,16 @@ class Run:
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append") -> StreamingQuery:
         """Call ``handle`` on each micro-batch. After a failure it is given the same batch again."""
+        return self.start_numbered(stream, lambda rows, batch_id: handle(rows), mode)
+
+    def start_numbered(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """As ``start``, with each micro-batch's number, which it keeps when it is repeated."""
 
         def handle_and_tidy(rows: DataFrame, batch_id: int) -> None:
             with scratch.temporary_copies():
-                handle(rows)
+                handle(rows, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/progress")
@@ -67,6 +74,10 @@ class Batch:
         """The exchange dates on which the messages were received."""
         return self._extent.dates
 
+    def in_front(self, remembered: DataFrame) -> DataFrame:
+        """What was remembered of earlier batches, renumbered where it would not sort before this one's messages."""
+        return remembered.withColumn("seq", F.least("seq", F.lit(self._extent.first_seq - 1)))
+
     def own(self, rows: DataFrame) -> DataFrame:
         """``rows`` without those that stem from what was remembered of earlier batches."""
         return rows.where(f"seq >= {self._extent.first_seq}")
@@ -77,21 +88,19 @@ def for_each_batch(stream: DataFrame, run: Run, step: Callable[[Batch], None]) -
     return run.start(stream, lambda rows: step(Batch(rows)))
 
 
-def fold_in_order(
-    stream: DataFrame, run: Run, memory: KeyedTable, step: Callable[[Batch], DataFrame]
+def commit_each_batch(
+    stream: DataFrame, run: Run, table: KeyedTable, step: Callable[[Batch, int], DataFrame | None]
 ) -> StreamingQuery:
-    """Call ``step`` on each micro-batch's new messages, and upsert what it returns into ``memory``.
+    """Upsert what ``step`` makes of each micro-batch and its number into ``table``, exactly once.
 
-    Messages must land in ``seq`` order from batch to batch, apart from replays. The version of
-    ``memory`` is the last ``seq`` taken in, so one number tells replays from new messages, and it
-    advances in the same commit as the rows. Until that commit a batch may be run again, so the
-    other writes of ``step`` must be safe to repeat.
+    The number becomes the table's version in the same commit as the rows, so a repeated batch is passed over.
     """
 
-    def handle(rows: DataFrame) -> None:
-        consumed = memory.version()
-        batch = Batch(rows if consumed is None else rows.where(f"seq > {consumed}"))
-        if batch.n_rows:
-            memory.upsert(step(batch), version=batch.seq_range[1])
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        done, batch = table.version(), Batch(rows)
+        if done is not None and done > batch_id:
+            raise ValueError(f"{table.path} was not written from the checkpoint {run.checkpoint}.")
+        if done != batch_id and batch.n_rows and (changes := step(batch, batch_id)) is not None:
+            table.upsert(changes, version=batch_id)
 
-    return run.start(stream, handle)
+    return run.start_numbered(stream, handle)

@@ -1,23 +1,30 @@
 """Streams that keep a keyed table current. It can be read at any moment, and input may come in any order."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.functions import clock, named
+from tapehouse.functions import clock, named, one_of
 from tapehouse.operators import accounts, feed_health, quotes, replies
 from tapehouse.schemas import CANDLE, TICK_FIELDS, ddl
 from tapehouse.sources.folders import Folder
 from tapehouse.sources.keyed_table import KeyedTable
 from tapehouse.sources.scratch import materialize
-from tapehouse.streaming.batches import Batch, Run, for_each_batch
+from tapehouse.streaming.batches import Batch, Run, commit_each_batch, for_each_batch
 
 _COMPACT_AFTER = 64
 
 
+def _dated_table(spark: SparkSession, target: str, schema: str, keys: list[str]) -> KeyedTable:
+    """A table with a folder per date of its last key, so that compaction leaves past days alone."""
+    folders = {"day": f"string({clock.trade_date(keys[-1])})"}
+    return KeyedTable(spark, target, schema, keys, partition_by=folders, compact_after=_COMPACT_AFTER)
+
+
 class QuoteBoard:
     """The latest quote of every symbol, in ``table``."""
 
@@ -32,20 +39,23 @@ class QuoteBoard:
 
 
 class RateMonitor:
-    """The feed's traffic per minute, in ``table``.
+    """The feed's traffic per minute, in ``table``. Every delivery counts, whatever time it carries."""
 
-    This is a gauge, not a record, so it may forget a minute once the receive times are ``lateness`` past it.
-    """
+    _COUNTS = ("n_messages", "n_quotes", "n_depth", "n_control", "n_broken", "n_bytes")
 
-    def __init__(self, spark: SparkSession, target: str, lateness: str = "1 day"):
-        counts = ("n_messages", "n_quotes", "n_depth", "n_control", "n_broken", "n_bytes")
-        schema = f"minute_ts TIMESTAMP, {ddl(dict.fromkeys(counts, 'BIGINT'))}"
-        self.table = KeyedTable(spark, target, schema, ["minute_ts"], compact_after=_COMPACT_AFTER)
-        self._lateness = lateness
+    def __init__(self, spark: SparkSession, target: str):
+        schema = f"minute_ts TIMESTAMP, {ddl(dict.fromkeys(self._COUNTS, 'BIGINT'))}"
+        self.table = _dated_table(spark, target, schema, ["minute_ts"])
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Follow a stream of ``seq, recv_ts, message``."""
-        return run.start(feed_health.message_rates(messages, self._lateness), self.table.upsert, mode="update")
+        return commit_each_batch(messages, run, self.table, self._added_up)
+
+    def _added_up(self, batch: Batch, batch_id: int) -> DataFrame:
+        new = feed_health.message_rates(batch.rows).selectExpr("*", "true AS is_new")
+        both = new.unionByName(self.table.read(one_of("day", map(str, batch.dates))), allowMissingColumns=True)
+        sums = named(is_new="max(is_new)", **{name: f"sum({name})" for name in self._COUNTS})
+        return both.groupBy("minute_ts").agg(*sums).where("is_new")
 
 
 class AccountBooks:
@@ -68,16 +78,16 @@ class AccountBooks:
 
 
 def upsert_replies(stream: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:
-    """Upsert the one-minute bars of each arriving broker reply into a ``traced_candle_table``."""
+    """Upsert the one-minute bars of each arriving broker reply into a ``candle_table``."""
     return run.start(stream, lambda rows: table.upsert(replies.fetched_bars(rows)))
 
 
-def _read_between(journal: str, like: DataFrame, start: int, end: int) -> DataFrame:
-    """A journal's rows from one epoch second up to another. The folders of other dates are not even listed."""
-    first, last = (f"trade_date={datetime.fromtimestamp(second, clock.IST).date()}" for second in (start, end))
-    days = [f"{journal}/{name}" for name in Folder(like.sparkSession, journal).names() if first <= name <= last]
-    rows = like.sparkSession.read.schema(like.schema).option("basePath", journal).parquet(*days)
-    return rows.where(f"ts >= timestamp_seconds({start}) AND ts < timestamp_seconds({end})")
+def _read_dates(journal: str, like: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """A journal's rows of some dates. The folders of other dates are not even listed."""
+    folder = Folder(like.sparkSession, journal)
+    days = [f"{journal}/{name}" for day in dates if folder.contains(name := f"trade_date={day}")]
+    reader = like.sparkSession.read.schema(like.schema).option("basePath", journal)
+    return reader.parquet(*days) if days else like.limit(0)
 
 
 @dataclass(frozen=True)
@@ -85,8 +95,8 @@ class WindowedBoard:
     """Aggregates over time windows that stay exact however late a message is.
 
     What ``observe`` takes from the feed goes into a journal, by the date of its ``ts``. Each
-    micro-batch then has the windows it touches, which start at ``start_column`` and last ``minutes``,
-    computed afresh from the journal. ``aggregate`` must ignore copies, so a batch may be repeated.
+    micro-batch has the windows of its new messages, which start at ``start_column`` and last ``minutes``,
+    computed afresh. ``aggregate`` must ignore copies. The journal is written last, so a batch may be repeated.
     """
 
     table: KeyedTable
@@ -99,33 +109,39 @@ class WindowedBoard:
         """Follow a stream of ``seq, recv_ts, message``."""
         return for_each_batch(messages, run, lambda batch: self._update(batch, run.path("journal")))
 
+    def _around(self, observations: DataFrame, first: int, last: int) -> DataFrame:
+        """Each ``symbol`` with every ``minute`` from ``first`` to ``last`` minutes after one of its observations."""
+        own = observations.select("symbol", *named(minute=clock.period_start("ts", clock.MINUTE))).distinct()
+        steps = own.selectExpr("*", f"explode(sequence({first}, {last})) AS step")
+        return steps.select("symbol", *named(minute=clock.shifted("minute", f"step * {clock.MINUTE}")))
+
     def _update(self, batch: Batch, journal: str) -> None:
         dated = self.observe(batch.rows).select("*", *named(trade_date=clock.trade_date("ts")))
-        observed = materialize(dated, "observations")
-        minute = f"unix_seconds({clock.period_start('ts', clock.MINUTE)})"
-        first_minute, last_minute = observed.selectExpr(f"min({minute})", f"max({minute})").first()
-        if first_minute is None:
+        observed, reach = materialize(dated, "observations"), self.minutes - 1
+        edges = (clock.trade_date(clock.shifted("ts", sign * reach * clock.MINUTE)) for sign in (-1, 1))
+        dates = set().union(*observed.selectExpr(*(f"collect_set({edge})" for edge in edges)).first())
+        if not dates:
             return
-        observed.write.mode("append").partitionBy("trade_date").parquet(journal)
+        known = _read_dates(journal, observed, dates)
+        seen = known.where(known["seq"].between(*batch.seq_range)).select("seq", "ts")
+        fresh = observed.join(seen, ["seq", "ts"], "left_anti")
 
-        length = self.minutes * clock.MINUTE
-        first_start = first_minute - length + clock.MINUTE
-        windows = self.aggregate(_read_between(journal, observed, first_start, last_minute + length))
-        self.table.upsert(windows.where(f"unix_seconds({self.start_column}) BETWEEN {first_start} AND {last_minute}"))
+        by_minute = known.select("*", *named(minute=clock.period_start("ts", clock.MINUTE)))
+        nearby = by_minute.join(self._around(fresh, -reach, reach), ["symbol", "minute"], "left_semi").drop("minute")
+        touched = self._around(fresh, -reach, 0).withColumnRenamed("minute", self.start_column)
+        self.table.upsert(self.aggregate(fresh.unionByName(nearby)).join(touched, touched.columns, "left_semi"))
+        fresh.write.mode("append").partitionBy("trade_date").parquet(journal)
 
 
 def minute_candles(spark: SparkSession, target: str) -> WindowedBoard:
     """One-minute bars by trade time. The bar still forming is in the table too, and is revised as it fills."""
-    table = KeyedTable(spark, target, f"{CANDLE}, n_trades BIGINT", ["symbol", "ts"], compact_after=_COMPACT_AFTER)
+    table = _dated_table(spark, target, f"{CANDLE}, n_trades BIGINT", ["symbol", "ts"])
     return WindowedBoard(table, quotes.trade_reports, quotes.minute_candles, "ts", minutes=1)
 
 
 def price_swings(spark: SparkSession, target: str, minutes: int = 5, basis_points: int = 50) -> WindowedBoard:
     """The periods in which a price ranged by ``basis_points`` or more. Ranges only widen, so none is withdrawn."""
     schema = "symbol STRING, period_start TIMESTAMP, low DOUBLE, high DOUBLE, n_quotes BIGINT"
-    table = KeyedTable(spark, target, schema, ["symbol", "period_start"], compact_after=_COMPACT_AFTER)
-    return WindowedBoard(
-        table, quotes.price_points, lambda points: quotes.price_swings(
-            points, minutes, basis_points
-        ), "period_start", minutes
-    )
+    table = _dated_table(spark, target, schema, ["symbol", "period_start"])
+    swings = partial(quotes.price_swings, minutes=minutes, basis_points=basis_points)
+    return WindowedBoard(table, quotes.price_points, swings, "period_start", minutes)

@@ -1,0 +1,52 @@
+"""Taking each message of a stream in exactly once, for jobs that carry something from batch to batch."""
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tapehouse.sources.keyed_table import KeyedTable
+from tapehouse.sources.scratch import materialize
+from tapehouse.streaming.batches import Batch, Run, commit_each_batch
+from tapehouse.streaming.message_table import IDENTITY, MessageTable
+
+
+def late_messages(stream: DataFrame, run: Run) -> MessageTable:
+    """The messages that ``fold_in_order`` took in after one with a greater ``seq``."""
+    return MessageTable(stream.sparkSession, run.path("late"), stream.schema.toNullable().toDDL())
+
+
+def _unseen(batch: Batch, batch_id: int, taken: MessageTable, late: MessageTable) -> Batch:
+    overtaking = taken.read_since(batch).where(f"batch_id < {batch_id}")
+    reached = overtaking.selectExpr("max(seq)").first()[0] if batch_id else None
+    if reached is None:
+        return batch
+    fresh = Batch(materialize(batch.rows.join(overtaking, IDENTITY, "left_anti"), "unseen"))
+    if fresh.n_rows and fresh.seq_range[0] <= reached:
+        logging.getLogger(__name__).warning("Messages have landed out of order; they are listed in %s", late.path)
+        late.append(fresh.rows.where(f"seq <= {reached}").distinct(), fresh)
+    return fresh
+
+
+def fold_in_order(
+    stream: DataFrame, run: Run, memory: KeyedTable, step: Callable[[Batch], DataFrame]
+) -> StreamingQuery:
+    """Call ``step`` on each micro-batch's new messages, and upsert what it returns into ``memory``.
+
+    A message is a replay only if an earlier batch really took it in. As long as files land in ``seq``
+    order, results do not depend on how they are split. A file that lands late, or comes from a client
+    that has restarted its count, is taken in where it lands and is also listed in ``late_messages``.
+    A batch may be run again until ``memory`` has it, so the other writes of ``step`` must be safe to repeat.
+    """
+    taken = MessageTable(stream.sparkSession, run.path("taken"), "seq BIGINT, recv_ts TIMESTAMP, batch_id BIGINT")
+    late = late_messages(stream, run)
+
+    def take_in(batch: Batch, batch_id: int) -> DataFrame | None:
+        fresh = _unseen(batch, batch_id, taken, late)
+        if not fresh.n_rows:
+            return None
+        taken.append(fresh.rows.selectExpr(*IDENTITY, f"{batch_id}L AS batch_id"), fresh)
+        return step(fresh)
+
+    return commit_each_batch(stream, run, memory, take_in)

@@ -5,9 +5,9 @@ import pytest
 from pyspark import cloudpickle
 
 from tapehouse.operators.timeline import MIN_SLICE_ROWS_SETTING
-from tapehouse.session import open_session
+from tapehouse.session import configured, open_session
 from tests import fake_broker
-from tests.support import duckdb_over, settings
+from tests.support import duckdb_over
 
 cloudpickle.register_pickle_by_value(fake_broker)
 
@@ -47,7 +47,7 @@ def duck(data_dir):
 @pytest.fixture
 def tiny_slices(spark):
     """Makes timelines treat a key with a handful of rows as too big for one task."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
+    with configured(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
         yield
 
 

@@ -1,8 +1,8 @@
 """A made-up broker for the tests. It writes what it is asked into a journal, since it runs in other processes."""
 
 import json
-import os
 import time
+import uuid
 from pathlib import Path
 
 DAY = 86400
@@ -23,7 +23,7 @@ class Connection:
     """Starts with a lapsed login. ``DOWN`` symbols raise an error, and ``DENIED`` ones are never let in."""
 
     def __init__(self, journal: str | None = None):
-        self._journal, self._logged_in = journal, False
+        self._journal, self._name, self._logged_in = journal, uuid.uuid4().hex, False
 
     def history(self, request):
         self._note(request["symbol"])
@@ -41,10 +41,23 @@ class Connection:
 
     def _note(self, event):
         if self._journal:
-            with Path(self._journal, f"{os.getpid()}-{id(self)}").open("a") as journal:
+            with Path(self._journal, self._name).open("a") as journal:
                 print(time.time(), event, file=journal)
 
 
+class Patchy(Connection):
+    """Cannot serve the requests that start before a certain second."""
+
+    def __init__(self, first_second: int):
+        super().__init__()
+        self._first_second = first_second
+
+    def history(self, request):
+        if int(request["range_from"]) < self._first_second:
+            raise TimeoutError("no answer")
+        return super().history(request)
+
+
 def read_journals(folder: Path) -> list[list[tuple[float, str]]]:
     """The timed events of each connection."""
     return [

@@ -2,7 +2,6 @@
 
 import json
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import duckdb
@@ -111,21 +110,6 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was actually run."""
     result.collect()

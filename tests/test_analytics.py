@@ -13,7 +13,8 @@ from tapehouse.operators import accounts, candle_checks, candles, correlation, d
 from tapehouse.plans import sql
 from tapehouse.plans.feed.queries import feed_latency_quantiles
 from tapehouse.plans.ticks.queries import active_symbols_approx
-from tests.support import OPEN, after_open, assert_rows, duckdb_over, flat_bar, frame, ist, settings, tuples
+from tapehouse.session import configured
+from tests.support import OPEN, after_open, assert_rows, duckdb_over, flat_bar, frame, ist, tuples
 
 
 def bars(spark, rows):
@@ -65,7 +66,7 @@ def test_wilder_smoothing_starts_on_the_fifteenth_day_across_arrow_batches(spark
         for symbol, own in prices.items()
         for day, price in enumerate(own)
     ]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         result = tuples(indicators.wilder_rsi_atr(bars(spark, rows)), "symbol", "rsi", "atr")
     unseasoned = [(symbol, None, None) for symbol in prices for _ in range(14)]
     assert_rows(result, [*unseasoned, ("FLAT", 50, 0), ("FLAT", 50, 0), ("UP", 100, 1), ("UP", 100 * 13 / 27, 27 / 14)])

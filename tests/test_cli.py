@@ -4,9 +4,11 @@ import pytest
 
 from tapehouse import cli
 from tapehouse.jobs import publish
+from tapehouse.plans import sql
+from tapehouse.sources.archives import Archives
 from tapehouse.sources.candle_table import candle_table
 from tapehouse.sources.database import embedded
-from tests.support import assert_rows, message
+from tests.support import OPEN, assert_rows, frame, message, reply
 
 
 @pytest.fixture
@@ -68,26 +70,51 @@ FEED = "--source @/{feed_messages.parquet} --checkpoint ~/state"
 ACCOUNTS = "--source @/{account_events.parquet} --checkpoint ~/state"
 
 
-@pytest.mark.parametrize(
-    "line",
-    [
-        f"reload-options {RECORDED} --now 2025-03-07T14:00 --archives ~/out",
-        f"backfill {RECORDED} --today 2025-03-07 --folder ~/out",
-        f"repair-holes {RECORDED} --table ~/out",
-        "fetch-requests --requests @/history_responses.parquet --recording @/history_responses.parquet "
-        "--error-log ~/errors --target ~/out",
-        f"capture-index-futures --masters @/symbol_masters.parquet {FEED} "
-        "--index-target ~/out --futures-target ~/futures --trails ~/trails",
-        f"capture-accounts {ACCOUNTS} --channels OnTrades --target ~/out",
-        f"keep-account-books {ACCOUNTS} --target ~/out",
-        f"follow-feed lite-ticks {FEED} --target ~/out",
-        f"decode-feed {FEED} --target ~/out --rejects ~/rejects",
-        f"filter-feed --masters @/symbol_masters.parquet {FEED} --target ~/out",
-        f"unsubscribe-above --rules @/unsubscribe_rules.parquet {FEED} --target ~/out",
-        "upsert-replies --source @/{history_responses.parquet} --checkpoint ~/state --table ~/out",
-    ],
-    ids=lambda line: line.split()[0],
-)
-def test_command_writes_its_output(data_dir, tmp_path, run, line):
+# Each command, and a query over the plans' own statements for as many rows as it must write.
+WRITERS = {
+    f"backfill {RECORDED} --today 2025-03-07 --folder ~/out": "({dated_chunk_backfill}) WHERE status = 'saved'",
+    "fetch-requests --requests @/history_responses.parquet --recording @/history_responses.parquet "
+    "--error-log ~/errors --target ~/out": "({history_fetch_with_retry}) WHERE status = 'ok'",
+    f"capture-index-futures --masters @/symbol_masters.parquet {FEED} --index-target ~/out "
+    "--futures-target ~/futures --trails ~/trails": "({index_futures_tick_capture}) WHERE kind = 'index'",
+    f"capture-accounts {ACCOUNTS} --channels OnTrades --target ~/out": "({account_event_capture}) WHERE book = 'trades'",
+    f"keep-account-books {ACCOUNTS} --target ~/out": "({account_books})",
+    f"follow-feed lite-ticks {FEED} --target ~/out": "({lite_ticks})",
+    f"decode-feed {FEED} --target ~/out --rejects ~/rejects": "({feed_decode})",
+    f"filter-feed --masters @/symbol_masters.parquet {FEED} --target ~/out": "({feed_subscription_filter})",
+    f"unsubscribe-above --rules @/unsubscribe_rules.parquet {FEED} --target ~/out": "({unsubscribe_above_threshold})",
+    "upsert-replies --source @/{history_responses.parquet} --checkpoint ~/state --table ~/out": (
+        "({candle_upsert_stream}) WHERE response_id IS NOT NULL"
+    ),
+}
+
+
+@pytest.mark.parametrize("line", WRITERS, ids=lambda line: line.split()[0])
+def test_command_writes_its_rows(spark, data_dir, duck, tmp_path, run, line):
     run(line.replace("@", data_dir))
-    assert any(path.is_file() for path in (tmp_path / "out").rglob("*"))
+    [(n_rows,)] = duck.sql(f"SELECT count(*) FROM {WRITERS[line].format(**sql.statements())}").fetchall()
+    assert spark.read.load(str(tmp_path / "out"), "json" if "backfill" in line else "parquet").count() == n_rows > 0
+
+
+def test_options_are_reloaded_and_holes_repaired(spark, tmp_path, run):
+    broker = "--connect tests.fake_broker:Connection --pause 0 --error-log ~/errors"
+    (tmp_path / "options.json").write_text('{"NSE:A25MAR10CE": {}}')
+    run(f"reload-options --derivatives-master ~/options.json {broker} --now 2025-03-07T14:00 --archives ~/files")
+    assert Archives.in_folder(spark, str(tmp_path / "files")).lines().count() == 730
+
+    days = [("NSE:A-EQ", 3), ("NSE:B-EQ", 4), ("NSE:A-EQ", 5)]
+    table = candle_table(spark, str(tmp_path / "candles"))
+    table.upsert(frame(spark, "stored_candles", [{"symbol": symbol, "ts": OPEN.replace(day=day)} for symbol, day in days]))
+    run(f"repair-holes --cash-master ~/cash.json {broker} --table ~/candles")
+    assert table.read().count() == 5
+
+
+def test_the_greatest_reply_wins_through_every_command(spark, tmp_path, run):
+    for number in (9, 3):
+        recorded = frame(spark, "history_responses", [reply(number, "A", [[int(OPEN.timestamp()), *[number] * 5]])])
+        recorded.write.parquet(str(tmp_path / f"reply{number}"))
+    run("upsert-replies --source ~/reply9 --checkpoint ~/state --table ~/candles --period day")
+    run("load-history --requests ~/reply3 --recording ~/reply3 --error-log ~/errors --journal ~/calls --table ~/candles")
+    run("compact-table --table ~/candles")
+    run("export-csv --table ~/candles --folder ~/csv")
+    assert (tmp_path / "csv" / "A.csv").read_text().splitlines()[1:] == ["2025-03-06T09:15:00.000000+0530" + ",9.0" * 5]

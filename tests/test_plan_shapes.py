@@ -31,14 +31,17 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", [
+    "name",
+    [
         "daily_candles",
         "session_vwap",
         "macd_signal",
         "signed_order_flow",
         "spread_depth_summary",
         "candle_merge",
-    ]
+        "fuse_equity_replay",
+        "fuse_futures_replay",
+    ],
 )
 def test_one_shuffle_is_enough(spark, data_dir, name):
     assert final_plan(PLANS[name](spark, data_dir)).count("Exchange ") == 1

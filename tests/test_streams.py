@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from tapehouse.operators import accounts
 from tapehouse.plans import sql
 from tapehouse.schemas import TABLES
-from tapehouse.sources.candle_table import traced_candle_table
+from tapehouse.sources.candle_table import candle_table
+from tapehouse.sources.database import embedded
 from tapehouse.sources.keyed_table import KeyedTable
 from tapehouse.sources.tables import read_table
-from tapehouse.streaming import alerts, boards, capture, landing, relays
+from tapehouse.streaming import alerts, boards, capture, intake, landing, relays
 from tapehouse.streaming.batches import Run
 from tests import plain_fusion
 from tests.plain_fusion import EQUITY, FUTURE, INDEX
@@ -165,11 +166,10 @@ def test_a_running_decoder_picks_up_new_files_and_sets_broken_messages_aside(spa
 
 
 def test_an_older_reply_never_overwrites_a_newer_one(spark, tmp_path):
-    table = traced_candle_table(spark, str(tmp_path / "candles"))
+    table = candle_table(spark, str(tmp_path / "candles"))
     table.replace(frame(spark, table.schema, [(*flat_bar("A", after_open(at), 1), None) for at in (0, 60)]))
-    newer, older = reply(9, "A", [[OPEN_EPOCH, 2, 2, 2, None, 2]]), reply(
-        3, "A", [[OPEN_EPOCH + at, *[3] * 5] for at in (0, 120)]
-    )
+    newer = reply(9, "A", [[OPEN_EPOCH, 2, 2, 2, None, 2]])
+    older = reply(3, "A", [[OPEN_EPOCH + at, *[3] * 5] for at in (0, 120)])
     socket = Socket(spark, tmp_path, lambda stream, run: boards.upsert_replies(stream, table, run), "history_responses")
     socket.deliver([newer])
     table.compact()
@@ -205,3 +205,74 @@ def test_books_ignore_a_replayed_old_event(spark, tmp_path):
     Socket(spark, tmp_path, job.start, "account_events").deliver([old, new], [old, *others])
     assert_rows(job.find(1, "OnOrders", 7).select("seq", "payload"), [(2, new[-1])])
     assert job.table.read().count() == 2
+
+
+def complete_quotes(symbol):
+    """Nine quotes, ten minutes apart, each of which is a whole tick and changes its circuit state."""
+    fields = {"symbol": symbol, "type": "sf", "bid_price1": 1, "prev_close_price": 1, "ch": 0, "chp": 0}
+    limits = {"lower_ckt": 90, "upper_ckt": 110}
+    return [message(seq, after_open(600 * seq), ltp=(100, 110, 90)[seq % 3], **fields, **limits) for seq in range(1, 10)]
+
+
+@pytest.mark.parametrize("name", ["equities", "indices", "thresholds", "circuits", "silences"])
+def test_a_file_that_lands_late_is_taken_in_and_listed(spark, tmp_path, name):
+    out = str(tmp_path / "out")
+    make_job, output = {
+        "equities": (lambda: capture.EquityCapture(masters(spark, [EQUITY]), out), "ticks"),
+        "indices": (lambda: capture.IndexFuturesCapture(masters(spark, [INDEX]), out, out + "f", out + "t"), "index_ticks"),
+        "thresholds": (lambda: alerts.ThresholdUnsubscriber(frame(spark, "unsubscribe_rules", []), out), "delivered"),
+        "circuits": (lambda: alerts.circuit_watch(spark, out), "alerts"),
+        "silences": (lambda: alerts.silence_watch(spark, out), "alerts"),
+    }[name]
+    job, rows = make_job(), complete_quotes(INDEX if name == "indices" else EQUITY)
+    socket = Socket(spark, tmp_path, job.start)
+    socket.deliver(rows[:3] + rows[6:], rows[2:7], rows)
+    expected = (2, 3, 7, 8, 9) if name == "silences" else range(1, 10)
+    assert_rows(getattr(job, output).read().select("seq"), [(seq,) for seq in expected])
+    assert_rows(intake.late_messages(frame(spark, "feed_messages", []), socket.run).read(), rows[3:6])
+
+
+def test_a_client_that_restarts_its_count_loses_nothing(spark, tmp_path):
+    rows = complete_quotes(EQUITY)
+    job = capture.EquityCapture(masters(spark, [EQUITY]), str(tmp_path / "ticks"))
+    Socket(spark, tmp_path, job.start).deliver(rows[:6], [(seq - 6, *rest) for seq, *rest in rows[6:]])
+    assert_rows(job.ticks.read().select("id", "recv_ts"), [row[:2] for row in rows])
+
+
+def test_rates_count_every_delivery_once_whatever_its_time(spark, tmp_path):
+    job = boards.RateMonitor(spark, str(tmp_path / "rates"))
+    socket = Socket(spark, tmp_path, job.start)
+    socket.deliver([(1, OPEN, '{"type":"cn"}'), (2, after_open(30 * DAY), None)], [(3, OPEN, '{"type":"dp"}')])
+    socket.deliver([(seq, after_open(59), '{"type":"sf"}') for seq in range(4, 103)])
+    # Without its acknowledgement, the last batch is run again.
+    for acknowledgement in (tmp_path / "checkpoint" / "progress" / "commits").glob("*2*"):
+        acknowledgement.unlink()
+    socket.start().awaitTermination()
+    assert_rows(job.table.read(), [(OPEN, 101, 99, 1, 1, 0, 1313), (after_open(30 * DAY), 1, 0, 0, 0, 1, 0)])
+
+
+def test_a_replay_and_a_new_trade_write_one_bar(spark, tmp_path):
+    rows = [
+        message(n, after_open(60 * n), symbol="AB"[n % 2], type="sf", ltp=1, last_traded_time=OPEN_EPOCH + 60 * n)
+        for n in range(200)
+    ]
+    job = boards.minute_candles(spark, str(tmp_path / "out"))
+    Socket(spark, tmp_path, job.start).deliver(rows[:-1], [rows[0], rows[-1]])
+    assert job.table.read().count() == 200
+    assert spark.read.parquet(str(max((tmp_path / "out").iterdir()))).count() == 1
+
+
+def test_database_capture_doubles_nothing_after_a_crash_behind_its_write(spark, tmp_path, monkeypatch):
+    rows = plain_fusion.random_feed(seed=4, n_messages=400)
+    with embedded(spark) as database:
+        job = capture.DatabaseCapture(masters(spark, [EQUITY, INDEX], [FUTURE]), database)
+        socket = Socket(spark, tmp_path, job.start)
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="upsert"):
+            patch.delattr(KeyedTable, "upsert")
+            socket.deliver(rows[:200])
+        assert job.ticks.read().count() > 0
+        socket.deliver(rows[150:])
+        columns = ["symbol", "id", "seq", "ltp", "type"]
+        for table, listed in ((job.ticks, {"-EQ": EQUITY, "FUT": FUTURE}), (job.index_ticks, {"-INDEX": INDEX})):
+            ticks = [tick for end in listed for tick in plain_fusion.fuse(rows, end) if tick["symbol"] == listed[end]]
+            assert_rows(table.read().select(columns), plain_fusion.as_rows(ticks, columns))

@@ -54,6 +54,18 @@ def test_automatic_compaction_keeps_the_writers_version(spark, tmp_path):
     assert len(superseded(spark, table.path)) == 3
 
 
+def test_many_upserts_leave_few_folders_and_old_dates_alone(spark, tmp_path):
+    old = [flat_bar("old", ist("2024-01-01"), 1), flat_bar("b", OPEN, 1)]
+    candle_table(spark, str(tmp_path), period="day").upsert(frame(spark, "stored_candles", old))
+    earlier_files = set(tmp_path.rglob("*.parquet"))
+    table = replace(candle_table(spark, str(tmp_path)), compact_after=2)
+    for price in range(9):
+        table.upsert(bars(spark, a=price))
+        assert len(list(tmp_path.iterdir())) <= 6
+    assert closes(table) == {"a": 8, "b": 1, "old": 1} and table.read().count() == 3
+    assert len(list(tmp_path.glob("*/period=2024*"))) == 1 and earlier_files <= set(tmp_path.rglob("*.parquet"))
+
+
 def test_a_filter_on_the_period_opens_only_its_folders(spark, tmp_path):
     table = candle_table(spark, str(tmp_path), period="month")
     table.upsert(

@@ -7,7 +7,8 @@ from tapehouse.operators import timeline
 from tapehouse.operators.components import least_reachable
 from tapehouse.operators.joins import as_of_join, lookup, newest, range_join
 from tapehouse.operators.timeline import SLICE, Timeline
-from tests.support import after_open, assert_rows, final_plan, frame, settings, tuples
+from tapehouse.session import configured
+from tests.support import after_open, assert_rows, final_plan, frame, tuples
 
 DAY = 86400
 
@@ -117,7 +118,7 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
     rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 10 > 0, -1, id % 999) AS key", "xxhash64(id) AS v")
-    with settings(spark, too_big_to_broadcast):
+    with configured(spark, too_big_to_broadcast):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert "skew=true" in final_plan(joined.groupBy("key").max("v", "count"))
 
