@@ -22,10 +22,11 @@ from tapehouse.functions import named
 from tapehouse.llm.arrays import FOLD, Ragged, changes, offsets_of, portions, ranges, scramble, structs
 from tapehouse.llm.parcels import BLOCK_BYTES, Blocks, totals
 from tapehouse.llm.signatures import TOKEN_CLASSES, TokenClass, least_overlap, prefix_signatures
-from tapehouse.llm.staging import stage, unused_name
+from tapehouse.llm.staging import stage, store, unused_name
 from tapehouse.llm.words import lower_ascii, split_words
 from tapehouse.operators.components import least_reachable
 from tapehouse.operators.joins import lookup
+from tapehouse.sources.scratch import new_path, temporary_copies
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -144,7 +145,7 @@ def _components(links: DataFrame) -> DataFrame:
     links = stage(links, "links")
     n_tasks = max(math.ceil(links.count() / _LINKS_PER_TASK), 1)
     dealt = links.groupBy(F.pmod(F.xxhash64("doc_id", "partner"), F.lit(n_tasks)).alias("task"))
-    fewer = dealt.applyInArrow(lambda rows: _spanning_links(rows["doc_id"].to_numpy(), rows["partner"].to_numpy()), _LINKS)
+    fewer = dealt.applyInArrow(lambda rows: _spanning_links(rows["doc_id"], rows["partner"]), _LINKS)
     return least_reachable(stage(fewer, "forest")).toDF("doc_id", "partner")
 
 
@@ -218,14 +219,16 @@ def near_duplicate_groups(
     blocks = Blocks.of(docs, block_bytes)
     counts = blocks.tally(partial(_count_shingles, n=n))
     layout = "doc_id bigint, size bigint, digest binary, shared binary, counts binary"
-    sets = stage(blocks.visit(counts, partial(_shared_sets, n=n, percent=percent), layout), "shingle-sets")
-    representatives = stage(_signed_representatives(sets, percent, classes), "signed-sets")
-
-    connected = representatives.join(_connect(representatives, percent), "doc_id", "left")
-    groups = connected.selectExpr("digest", "coalesce(partner, doc_id) AS component_id")
-    grouped = lookup(sets.where("digest IS NOT NULL"), groups, ["digest"], "inner")
-    alone = sets.where("digest IS NULL").withColumn("component_id", F.col("doc_id"))
-    return grouped.unionByName(alone).selectExpr("doc_id", "size AS n_shingles", "component_id")
+    with temporary_copies():
+        sets = stage(blocks.visit(counts, partial(_shared_sets, n=n, percent=percent), layout), "shingle-sets")
+        representatives = stage(_signed_representatives(sets, percent, classes), "signed-sets")
+
+        connected = representatives.join(_connect(representatives, percent), "doc_id", "left")
+        groups = connected.selectExpr("digest", "coalesce(partner, doc_id) AS component_id")
+        grouped = lookup(sets.where("digest IS NOT NULL"), groups, ["digest"], "inner")
+        alone = sets.where("digest IS NULL").withColumn("component_id", F.col("doc_id"))
+        members = grouped.unionByName(alone).selectExpr("doc_id", "size AS n_shingles", "component_id")
+        return store(members, new_path(docs.sparkSession, "near-duplicates"))
 
 
 def keep_one_of_each_group(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
