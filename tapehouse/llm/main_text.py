@@ -133,9 +133,10 @@ class _Page(HTMLParser):
 
         parent, given = self._stack[-1], {name: value or "" for name, value in attrs}
         element = _Element(tag, parent, f"{given.get('class', '')} {given.get('id', '')}".strip(), len(self._stack))
-        is_article = tag in ("article", "main") or given.get("role") == "main"
+        role = given.get("role")
+        is_article = tag in ("article", "main") or role == "main"
         words = map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", element.names)))
-        marked = tag in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
+        marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
         # An article's own header holds its headline beside bylines and buttons.
         is_headline = tag == "h1" and parent.tag == "header" and parent.article and not parent.parent.furniture
         hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", "")) is not None
@@ -198,10 +199,11 @@ def _best_container(page: _Page) -> _Element:
 
 
 def _continues(best: _Element, sibling: _Element) -> bool:
-    if sibling.score >= _SIBLING_SHARE * best.score > 0:
-        return True
-    alike = (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names or best.tag == "section")
-    return not best.article and bool(alike or sibling.tag in _PROSE) and sibling.link_density < 0.25
+    scores_well = sibling.score >= _SIBLING_SHARE * best.score > 0
+    if best.article:
+        return scores_well and sibling.article is not None
+    alike = (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names != "" or best.tag == "section")
+    return scores_well or ((alike or sibling.tag in _PROSE) and sibling.link_density < 0.25)
 
 
 def _is_menu(element: _Element) -> bool:
@@ -224,10 +226,8 @@ def extract(html: str) -> str:
     if text := _kept_text(page):
         return text
     # Some pages put everything into a form, or into a container that is named after its menu or sidebar.
-    wrappers = frozenset(
-        number for number, element in enumerate(page.elements) if element.wraps_article and element.tag in ("form", "div")
-    )
-    page = _Page(html, wrappers)
+    containers = (entry for entry in enumerate(page.elements) if entry[1].tag in ("form", "div"))
+    page = _Page(html, frozenset(number for number, element in containers if element.wraps_article))
     return _kept_text(page) if any(block.tag not in _HEADINGS for block, _ in page.blocks) else ""
 
 

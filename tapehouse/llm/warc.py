@@ -31,9 +31,11 @@ SAMPLE_RECORDS = 1000
 _SAMPLE_BYTES = 16 << 10
 _DICTIONARY_BYTES = 110 << 10
 _FEWEST_SAMPLES = 32
+_ENTRIES_PER_BATCH = 10_000
 
 _DICTIONARY_FRAME = 0x184D2A5D
 _FRAME_HEAD = "<II"
+_HTTP_HEAD = r"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The header fields that are read back, by the column that each becomes. Page-ID is an extension field.
 _FIELDS = {
@@ -54,7 +56,7 @@ def _record_id(page_id: str, digest: str, date: str) -> str:
 
 def _records(pages: DataFrame, date: str, record_type: str, payload: str, more_fields: dict[str, str]) -> DataFrame:
     """``page_id, record`` from ``page_id, url, digest, n_bytes``. A field whose value is null is left out."""
-    http = r"concat('HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ', n_bytes, '\r\n\r\n')"
+    http = rf"concat('{_HTTP_HEAD}Content-Length: ', n_bytes, '\r\n\r\n')"
     fields = {
         "WARC-Type": quoted(record_type),
         "WARC-Record-ID": _record_id("page_id", "digest", date),
@@ -104,6 +106,9 @@ def _write_files(records: DataFrame, root: str, dictionary: bytes, file_bytes: i
                     page_id, frame = waiting
                     entries.append({"page_id": page_id, "file": name, "offset": offset, "length": len(frame)})
                     offset += output.write(frame)
+                    if len(entries) == _ENTRIES_PER_BATCH:
+                        yield pa.RecordBatch.from_pylist(entries, layout)
+                        entries = []
                     waiting = next(frames, None) if offset < file_bytes else None
             yield pa.RecordBatch.from_pylist(entries, layout)
 
@@ -143,7 +148,8 @@ def write_archives(
         records = _records(responses, date, "response", "html", {}).union(
             _records(revisits, date, "revisit", "''", reference)
         )
-        dictionary = _train_dictionary(_records(digested, date, "response", "html", {}), summaries.count(), sample_records)
+        examples = _records(digested, date, "response", "html", {})
+        dictionary = _train_dictionary(examples, summaries.count(), sample_records)
         return write_and_read(_write_files(records, target.uri(), dictionary, file_bytes), f"{folder}/index")
 
 
@@ -220,7 +226,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     measured = named(payload_bytes="cast(octet_length(payload) AS bigint)", payload_digest="sha1(payload)")
     entries = stage(records.select("*", *measured).drop("payload", "stated_digest"), "records")
     stored = entries.where("record_type != 'revisit'")
-    originals = stored.selectExpr("record_id AS refers_to_id", "payload_bytes", "payload_digest", "page_id AS refers_to")
+    originals = stored.select("payload_bytes", "payload_digest", *named(refers_to_id="record_id", refers_to="page_id"))
     revisits = entries.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     resolved = lookup(revisits, originals.distinct(), ["refers_to_id"]).unionByName(stored, allowMissingColumns=True)
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
