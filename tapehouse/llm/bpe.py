@@ -202,7 +202,7 @@ class ByteBpe:
         return decode(token_ids)
 
     def round_trip(self, text: Column | str) -> Column:
-        """A struct of ``token_ids``, their ``ids_sha256`` as 32-bit little-endian integers, and the ``decoded`` text."""
+        """A struct of ``token_ids``, their ``ids_sha256`` as 32-bit little-endian integers, and ``decoded``."""
         vocabulary = self._vocabulary
 
         def round_trip(texts: Ragged) -> pa.Array:

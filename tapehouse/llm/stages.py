@@ -41,7 +41,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, digests of its ids and of the text decoded from them, and the ``token_ids``."""
+    """Per row: ``doc_id``, ``n_tokens``, digests of its ids and of the text decoded from them, and ``token_ids``."""
     tokenizer = ByteBpe(spark, tokenizer_path(BYTE_TOKENIZER))
     return docs.select("doc_id", tokenizer.round_trip("text").alias("trip")).selectExpr(
         "doc_id",

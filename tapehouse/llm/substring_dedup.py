@@ -43,6 +43,7 @@ _RUN = np.dtype([("anchor", "<u8"), ("start", "<i4"), ("count", "<i4")])
 # The windows of a run repeat, or, if ``like`` is a position, repeat just where the run at that position does.
 _VERDICT = np.dtype([("start", "<i4"), ("count", "<i4"), ("like", "<i4"), ("turn", "u1")])
 _REPEATS = -1
+_RESULT = "doc_id long, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
 
 
 def _longest_run(length: int) -> int:
@@ -57,7 +58,7 @@ def _excerpt_type(length: int) -> np.dtype:
     return np.dtype([*_RUN.descr, ("doc_id", "<i8"), ("text", "u1", (_excerpt_bytes(length),))])
 
 
-def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
+def _sliding(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
     """Combine every ``width`` consecutive values, by doubling what each covers."""
     covered = 1
     while covered < width:
@@ -80,7 +81,8 @@ def _runs(docs: pa.Table, length: int) -> np.ndarray:
     """All windows of the documents that have an id, as runs with one anchor, in order."""
     texts, longest = Ragged.of_binary(docs["text"]), _longest_run(length)
     n_windows = (texts.lengths - length + 1).clip(0) * docs["doc_id"].is_valid().to_numpy()
-    is_window = np.repeat(np.tile([True, False], len(texts)), np.stack([n_windows, texts.lengths - n_windows], 1).ravel())
+    stretches = np.stack([n_windows, texts.lengths - n_windows], 1).ravel()
+    is_window = np.repeat(np.tile([True, False], len(texts)), stretches)
     found = [np.empty(0, _RUN)]
     for base in range(0, len(texts.values) - length + 1, _HASHED_AT_ONCE):
         hashes = _hashes(texts.values[base : base + _HASHED_AT_ONCE + length - 1], length // 2)
@@ -133,9 +135,8 @@ def _send_excerpts(block: int, docs: pa.Table, counts: pa.Table, length: int, co
     fields = {name: runs[name] for name in _RUN.names}
     excerpts = records(_excerpt_type(length), **fields, doc_id=doc_ids[texts.rows_at(runs["start"])], text=text)
     settled = np.concatenate(verdicts)
-    return pa.concat_tables(
-        [send(excerpts, bucket_of(runs["anchor"], n_buckets), block), send(settled, np.full(len(settled), ~block), block)]
-    )
+    homeward = send(settled, np.full(len(settled), ~block), block)
+    return pa.concat_tables([send(excerpts, bucket_of(runs["anchor"], n_buckets), block), homeward])
 
 
 def _least_of_equals(values: np.ndarray, order: np.ndarray, is_new: np.ndarray) -> np.ndarray:
@@ -159,7 +160,8 @@ def _repeats(excerpts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     for place in range(min(length, 3)):
         groups = groups << 8 | data[starts + place]
     ranked, differs = sorter.sort(starts, np.full(len(starts), length), groups)
-    earliest.values[windows[ranked]] = _least_of_equals(earliest.values[windows], ranked, differs)[np.cumsum(differs) - 1]
+    least = _least_of_equals(earliest.values[windows], ranked, differs)
+    earliest.values[windows[ranked]] = least[np.cumsum(differs) - 1]
 
     own = earliest.take(np.cumsum(is_new) - 1)
     rows = own.rows()
@@ -230,8 +232,4 @@ def remove_repeats(
     sending = partial(_send_excerpts, length=min_length, common=common_anchor, n_buckets=blocks.count)
     excerpts = blocks.visit(counts, sending, PARCELS)
     verdicts = excerpts.groupBy("target").applyInArrow(lambda parcels: _judge_bucket(parcels, min_length), PARCELS)
-    return blocks.visit(
-        verdicts,
-        partial(_cut, length=min_length),
-        "doc_id bigint, n_bytes bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, kept binary",
-    )
+    return blocks.visit(verdicts, partial(_cut, length=min_length), _RESULT)

@@ -38,7 +38,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
 def test_each_stage_takes_odd_rows_and_none(spark, data_dir, name, step):
     docs = documents(spark, odd_rows())
     result = step(spark, docs, data_dir)
-    assert len(result.collect()) == len(odd_rows()) - {"quality_rules": len(odd_rows()), "near_duplicates": 1}.get(name, 0)
+    n_dropped = {"quality_rules": len(odd_rows()), "near_duplicates": 1}.get(name, 0)
+    assert len(result.collect()) == len(odd_rows()) - n_dropped
     assert name == "bpe_encoding" or result.dtypes == docs.dtypes
     assert step(spark, documents(spark, []), data_dir).collect() == []
 

@@ -73,7 +73,9 @@ def test_similar_sets_share_a_signature_that_admits_them(percent, classes):
         assert any(size >= len(sets[b]) and entries[b].get(key, 0) >= len(sets[a]) for key, size in entries[a].items())
 
 
-@pytest.mark.parametrize(("n", "percent", "classes"), [(5, 75, TOKEN_CLASSES), (5, 75, SMALL_CLASSES), (2, 90, SMALL_CLASSES)])
+@pytest.mark.parametrize(
+    ("n", "percent", "classes"), [(5, 75, TOKEN_CLASSES), (5, 75, SMALL_CLASSES), (2, 90, SMALL_CLASSES)]
+)
 def test_matches_brute_force(spark, n, percent, classes):
     rows = list(enumerate([*drifting_copies(random.Random(n + len(str(classes))), 60), *ODD_TEXTS, *ODD_TEXTS], -5))
     groups = near_duplicate_groups(documents(spark, rows), n, percent, classes, block_bytes=40_000)
@@ -88,7 +90,8 @@ def test_exactly_three_quarters_link_and_links_chain(spark):
 
 def test_repeated_and_missing_ids(spark):
     text = prose(random.Random(0), 30)
-    docs = documents(spark, [(1, text), (1, text), (2, "a"), (2, text), (None, text), (None, None), (3, None), (3, None)])
+    rows = [(1, text), (1, text), (2, "a"), (2, text), (None, text), (None, None), (3, None), (3, None)]
+    docs = documents(spark, rows)
     assert_rows(near_duplicate_groups(docs), [(1, 26, 1), (2, 26, 1), (None, 26, None), (None, 0, None), (3, 0, 3)])
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns

@@ -30,7 +30,7 @@ BODY = f"<p>{ONE}</p><p>{TWO}</p>"
         f"<div><div><p>{ONE}</div><div class=ad>{OTHER}</div><div><div><p>{TWO}</div></div></div>",
         f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}<tr><td>Imprint</table>",
         f"<form><nav>{LINKS}</nav><article>{BODY}</article></form>",
-        f"<title>a <b> c</title><script>var end = '</p>';</script><style>p {{}}</style><!-- <p>{OTHER} -->{BODY}<a href='",
+        f"<title>a <b> c</title><script>x='</p>';</script><style>p {{}}</style><!-- <p>{OTHER} -->{BODY}<a href='",
         f"<article><p><b>{ONE}<br><p>{TWO}</article></b></div><![bogus]><!-- never closed <p>{OTHER}",
     ],
 )
@@ -41,7 +41,8 @@ def test_only_the_article_is_kept(page):
 def test_all_blocks_of_the_article_are_kept_in_order():
     page = (
         f"<article><header><h1>Flood</h1><span>Posted today</span></header><section>{BODY}</section><h2>So</h2>"
-        "<ul><li>a<li><a href=/>b</a></ul><blockquote>c</blockquote><table><tr><td>d<td>e</table>un<i>broken</i></article>"
+        "<ul><li>a<li><a href=/>b</a></ul><blockquote>c</blockquote>"
+        "<table><tr><td>d<td>e</table>un<i>broken</i></article>"
     )
     assert extract(page) == f"Flood {ONE} {TWO} So a b c d e unbroken"
 

@@ -51,7 +51,11 @@ def test_p_values_of_random_tokens_are_about_uniform(spark, encoding, length):
 
 
 def test_each_test_catches_its_own_kind_of_order(spark):
-    tokens = {"uniformity": "0f00ff0f0fff000f0ff00f0ff0f00f0f", "runs": "08192a3b4c5d6e7f" * 2, "serial": "0123456789abcdef" * 2}
+    tokens = {
+        "uniformity": "0f00ff0f0fff000f0ff00f0ff0f00f0f",
+        "runs": "08192a3b4c5d6e7f" * 2,
+        "serial": "0123456789abcdef" * 2,
+    }
     tested = frame(spark, "name STRING, value STRING", tokens.items()).selectExpr("name", randomness.battery("value"))
     assert all(result[name] < 0.001 for name, result in tested.collect())
 

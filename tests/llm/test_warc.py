@@ -78,4 +78,5 @@ def test_no_pages(spark, tmp_path):
 
 
 def test_query_on_the_sample_pages(spark, data_dir):
-    assert_rows(queries.warc_round_trip(spark, data_dir), described(stored(data_dir, "pages", "page_id", "url", "html")))
+    pages = stored(data_dir, "pages", "page_id", "url", "html")
+    assert_rows(queries.warc_round_trip(spark, data_dir), described(pages))
