@@ -173,7 +173,9 @@ class Timeline:
         values = {name: f"_own_{name}" for name in folds}
         if self.is_split:
             same_slice = " AND ".join([f"{SLICE} = _for_{SLICE}", *(f"{key} <=> _for_{key}" for key in self.keys)])
-            rows = rows.join(F.broadcast(self._carried(folds)), F.expr(same_slice), "left")
+            # Written down, the carried values cost one pass, however many later steps build on these rows.
+            carried = materialize(self._carried(folds), "carried")
+            rows = rows.join(F.broadcast(carried), F.expr(same_slice), "left")
             values = {
                 name: fold.merge.format(carried=f"_carried_{name}", own=f"_own_{name}") for name, fold in folds.items()
             }

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tapehouse.operators import microstructure, ticks
 from tapehouse.plans.catalog import all_plans
+from tapehouse.sources.tables import read_table
 from tests.support import final_plan
 
 PLANS = all_plans()
@@ -58,3 +60,10 @@ def test_json_is_parsed_in_one_place(spark, data_dir, name):
 )
 def test_no_join_compares_everything_with_everything(spark, data_dir, name):
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", final_plan(PLANS[name](spark, data_dir)))
+
+
+@pytest.mark.parametrize("operator", [microstructure.signed_order_flow, ticks.drop_repeats])
+def test_chained_steps_over_slices_share_one_scan_and_one_shuffle(spark, data_dir, tiny_slices, operator):
+    steps = final_plan(operator(read_table(spark, data_dir, "captured_ticks"))).splitlines()
+    assert sum("FileScan parquet [tick_id" in step for step in steps) == 1
+    assert sum("Exchange hashpartitioning" in step and "_slice" in step for step in steps) == 1
