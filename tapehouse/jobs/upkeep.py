@@ -22,7 +22,10 @@ def export_archives(candles: DataFrame, root: str, folder: str = archives.EQUITY
     """Write one archive per symbol, and return a manifest that is made by reading each file back."""
     files = Archives.of_symbols(archives.write(candles, root, folder), root, folder)
     figures = named(
-        n_lines="count(*)", first_time="min_by(ts, line_no)", last_time="max_by(ts, line_no)", total_volume="sum(volume)"
+        n_lines="count(*)",
+        first_time="min_by(ts, line_no)",
+        last_time="max_by(ts, line_no)",
+        total_volume="sum(volume)",
     )
     # An archive yields lines only from a member that is named after it.
     file_name = "substring_index(path, '/', -1)"

@@ -28,5 +28,5 @@ def training_set(examples: DataFrame, features: Mapping[str, float], label: str)
 
 def linear_score(model, features: Mapping[str, float]) -> str:
     """A fitted linear model's weighted sum, as an expression that stays in generated code."""
-    terms = [f"{float(weight * size)!r}D * {name}" for weight, (name, size) in zip(model.coefficients, features.items())]
+    terms = [f"{float(weight * features[name])!r}D * {name}" for weight, name in zip(model.coefficients, features)]
     return " + ".join([f"{model.intercept!r}D", *terms])

@@ -111,7 +111,8 @@ def price_options(options: DataFrame, surfaces: DataFrame) -> DataFrame:
         )
         .select("*", *named(k=_MONEYNESS, deviation=f"sqrt({theta})"))
         .select("*", *named(s=f"if(deviation > {_MAX_DEVIATION}D, {_MAX_DEVIATION}D, deviation)"))
-        .select(*options.columns, "rho", "eta", *named(atm_vol="s / sqrt(years)", fitted_vol=f"sqrt({variance} / years)"))
+        .select("*", *named(atm_vol="s / sqrt(years)", fitted_vol=f"sqrt({variance} / years)"))
+        .select(*options.columns, "rho", "eta", "atm_vol", "fitted_vol")
         .withColumn("fitted_price", black_scholes.option_value("fitted_vol"))
     )
 
@@ -150,8 +151,8 @@ def _ladders(quotes: DataFrame, listed: DataFrame | None) -> DataFrame:
     known = quotes.select(*terms, "trade_date")
     if listed is not None:
         parts = listed.where(tickers.is_option("symbol")).select("symbol", *named(**tickers.option_parts("symbol")))
-        dated = parts.select("*", *named(expiry_date=tickers.expiry_date("expiry_code"))).where("expiry_date IS NOT NULL")
-        known = known.unionByName(dated.select(*terms), allowMissingColumns=True)
+        dated = parts.select("*", *named(expiry_date=tickers.expiry_date("expiry_code")))
+        known = known.unionByName(dated.select(*terms).dropna(), allowMissingColumns=True)
     # The window holds one row per strike of one expiry.
     expiry = "OVER (PARTITION BY underlying, expiry_date)"
     first, last = f"least(min(first) {expiry}, expiry_date - {_LISTED_DAYS})", "greatest(last, expiry_date)"

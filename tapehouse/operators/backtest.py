@@ -60,7 +60,8 @@ def crossover_grid(
         f"""named_struct(
             'fast', {fast}, 'slow', {slow},
             'n_buys', count_if(held_{rule} AND NOT was_{rule}), 'n_held', count_if(held_{rule}),
-            'total', sum(growth_{rule}), 'peak', max(level_{rule}), 'trough', min(level_{rule}), 'fall', max(fall_{rule})
+            'total', sum(growth_{rule}), 'peak', max(level_{rule}),
+            'trough', min(level_{rule}), 'fall', max(fall_{rule})
         )"""
         for rule, (fast, slow) in rules.items()
     )

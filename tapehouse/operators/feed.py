@@ -83,7 +83,7 @@ def routes(feed: DataFrame) -> DataFrame:
 
 
 def in_trails(decoded: DataFrame) -> DataFrame:
-    """Of messages with their ``symbol`` and ``type``, those that a capture would use, each marked with its ``trail``."""
+    """Of messages with their ``symbol`` and ``type``, those that a capture would use, with their ``trail``."""
     trail = f"""CASE
         WHEN {INDEX_MESSAGE} THEN 'index' WHEN {FUTURES_MESSAGE} THEN 'futures' WHEN {EQUITY_MESSAGE} THEN 'equity'
     END"""

@@ -14,7 +14,8 @@ def valued_positions(events: DataFrame, ticks: DataFrame) -> DataFrame:
     """``account_id, symbol, value`` of each open position, at its last two-sided mid; null without one."""
     positions = valid_trades(events).groupBy("account_id", "symbol").agg(*named(net="sum(side * qty)"))
     mids = ticks.where(TWO_SIDED_BOOK).groupBy("symbol").agg(*named(mid=f"max_by({book.MID}, tick_id)"))
-    return lookup(positions.where("net != 0"), mids, ["symbol"]).selectExpr("account_id", "symbol", "net * mid AS value")
+    priced = lookup(positions.where("net != 0"), mids, ["symbol"])
+    return priced.selectExpr("account_id", "symbol", "net * mid AS value")
 
 
 def daily_returns(minute_bars: DataFrame, futures_days: DataFrame) -> DataFrame:

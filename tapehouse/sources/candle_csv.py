@@ -172,7 +172,7 @@ def write_files(bars: DataFrame, folder: str, file_name: str, packaging: Packagi
 
 
 def write_plain(bars: DataFrame, folder: str) -> DataFrame:
-    """Write one uncompressed CSV per symbol. Its name is the URL-encoded symbol, or a substitute if that is too long."""
+    """Write one uncompressed CSV per symbol, named by the URL-encoded symbol or, if too long, a substitute."""
     return write_files(bars, folder, "url_encode(symbol)", Packaging())
 
 

@@ -164,8 +164,8 @@ class KeyedTable:
         if version is None:
             version = (self.version() or 0) + 1
         schema = StructType.fromDDL(self.schema)
-        unranked = {name: F.lit(None).cast(schema[name].dataType) for name in self.newest_by if name not in rows.columns}
-        rows = rows.withColumns(unranked).select(*schema.names, *named(**self.partition_by))
+        absent = {name: F.lit(None).cast(schema[name].dataType) for name in self.newest_by if name not in rows.columns}
+        rows = rows.withColumns(absent).select(*schema.names, *named(**self.partition_by))
         if self.partition_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.keys)
         writer = rows.write.partitionBy(*self.partition_by)

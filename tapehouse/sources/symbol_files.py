@@ -68,7 +68,8 @@ def list_files(spark: SparkSession, root: str, prefixes: Sequence[str], suffix:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             yield pa.RecordBatch.from_pylist(list(_listing(uri, prefixes[number], suffix)), _FILES_IN_ARROW)
 
-    return materialize(spark.range(len(prefixes), numPartitions=len(prefixes)).mapInArrow(list_folders, _FILES), "files")
+    folders = spark.range(len(prefixes), numPartitions=len(prefixes))
+    return materialize(folders.mapInArrow(list_folders, _FILES), "files")
 
 
 def find_files(stems: DataFrame, root: str, prefix: str, suffix: str) -> DataFrame:

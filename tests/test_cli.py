@@ -8,7 +8,7 @@ from tapehouse.plans import sql
 from tapehouse.sources.archives import Archives
 from tapehouse.sources.candle_table import candle_table
 from tapehouse.sources.database import embedded
-from tests.support import OPEN, assert_rows, frame, message, reply
+from tests.support import OPEN, assert_rows, flat_bar, frame, message, reply
 
 
 @pytest.fixture
@@ -77,7 +77,9 @@ WRITERS = {
     "--error-log ~/errors --target ~/out": "({history_fetch_with_retry}) WHERE status = 'ok'",
     f"capture-index-futures --masters @/symbol_masters.parquet {FEED} --index-target ~/out "
     "--futures-target ~/futures --trails ~/trails": "({index_futures_tick_capture}) WHERE kind = 'index'",
-    f"capture-accounts {ACCOUNTS} --channels OnTrades --target ~/out": "({account_event_capture}) WHERE book = 'trades'",
+    f"capture-accounts {ACCOUNTS} --channels OnTrades --target ~/out": (
+        "({account_event_capture}) WHERE book = 'trades'"
+    ),
     f"keep-account-books {ACCOUNTS} --target ~/out": "({account_books})",
     f"follow-feed lite-ticks {FEED} --target ~/out": "({lite_ticks})",
     f"decode-feed {FEED} --target ~/out --rejects ~/rejects": "({feed_decode})",
@@ -104,7 +106,7 @@ def test_options_are_reloaded_and_holes_repaired(spark, tmp_path, run):
 
     days = [("NSE:A-EQ", 3), ("NSE:B-EQ", 4), ("NSE:A-EQ", 5)]
     table = candle_table(spark, str(tmp_path / "candles"))
-    table.upsert(frame(spark, "stored_candles", [{"symbol": symbol, "ts": OPEN.replace(day=day)} for symbol, day in days]))
+    table.upsert(frame(spark, "stored_candles", [flat_bar(symbol, OPEN.replace(day=day), 1) for symbol, day in days]))
     run(f"repair-holes --cash-master ~/cash.json {broker} --table ~/candles")
     assert table.read().count() == 5
 
@@ -114,7 +116,7 @@ def test_the_greatest_reply_wins_through_every_command(spark, tmp_path, run):
         recorded = frame(spark, "history_responses", [reply(number, "A", [[int(OPEN.timestamp()), *[number] * 5]])])
         recorded.write.parquet(str(tmp_path / f"reply{number}"))
     run("upsert-replies --source ~/reply9 --checkpoint ~/state --table ~/candles --period day")
-    run("load-history --requests ~/reply3 --recording ~/reply3 --error-log ~/errors --journal ~/calls --table ~/candles")
+    run("load-history --requests ~/reply3 --recording ~/reply3 --error-log ~/log --journal ~/calls --table ~/candles")
     run("compact-table --table ~/candles")
     run("export-csv --table ~/candles --folder ~/csv")
     assert (tmp_path / "csv" / "A.csv").read_text().splitlines()[1:] == ["2025-03-06T09:15:00.000000+0530" + ",9.0" * 5]

@@ -210,16 +210,16 @@ def test_books_ignore_a_replayed_old_event(spark, tmp_path):
 def complete_quotes(symbol):
     """Nine quotes, ten minutes apart, each of which is a whole tick and changes its circuit state."""
     fields = {"symbol": symbol, "type": "sf", "bid_price1": 1, "prev_close_price": 1, "ch": 0, "chp": 0}
-    limits = {"lower_ckt": 90, "upper_ckt": 110}
-    return [message(seq, after_open(600 * seq), ltp=(100, 110, 90)[seq % 3], **fields, **limits) for seq in range(1, 10)]
+    fields |= {"lower_ckt": 90, "upper_ckt": 110}
+    return [message(seq, after_open(600 * seq), ltp=(100, 110, 90)[seq % 3], **fields) for seq in range(1, 10)]
 
 
 @pytest.mark.parametrize("name", ["equities", "indices", "thresholds", "circuits", "silences"])
 def test_a_file_that_lands_late_is_taken_in_and_listed(spark, tmp_path, name):
-    out = str(tmp_path / "out")
+    out, listed = str(tmp_path / "out"), masters(spark, [EQUITY, INDEX])
     make_job, output = {
-        "equities": (lambda: capture.EquityCapture(masters(spark, [EQUITY]), out), "ticks"),
-        "indices": (lambda: capture.IndexFuturesCapture(masters(spark, [INDEX]), out, out + "f", out + "t"), "index_ticks"),
+        "equities": (lambda: capture.EquityCapture(listed, out), "ticks"),
+        "indices": (lambda: capture.IndexFuturesCapture(listed, out, out + "f", out + "t"), "index_ticks"),
         "thresholds": (lambda: alerts.ThresholdUnsubscriber(frame(spark, "unsubscribe_rules", []), out), "delivered"),
         "circuits": (lambda: alerts.circuit_watch(spark, out), "alerts"),
         "silences": (lambda: alerts.silence_watch(spark, out), "alerts"),

@@ -67,7 +67,8 @@ def test_routes_trails_and_subscriptions(plan):
             (6, "depth", "index", "dp"),
         ],
     )
-    assert_rows(plan("raw_feed_log").select("seq", "trail"), [(0, "equity"), (1, "futures"), (2, "index"), (6, "index")])
+    trails = plan("raw_feed_log").select("seq", "trail")
+    assert_rows(trails, [(0, "equity"), (1, "futures"), (2, "index"), (6, "index")])
     assert_rows(
         plan("feed_subscription_filter", symbol_masters=MASTERS).select("seq", "kind", "channel"),
         [(0, "equity", "SymbolUpdate"), (1, "future", "DepthUpdate"), (5, "equity", "SymbolUpdate")],
@@ -112,11 +113,13 @@ def test_quotes_go_by_arrival_and_are_never_filled_in(plan):
     ]
     assert_rows(plan("lite_ticks", feed_messages=feed * 2).select("seq", "ltp"), [(1, 7), (2, 0)])
     assert_rows(plan("latest_quotes").select("seq", "ltp", "bid_price"), [(2, 0, None)])
-    asked = plan("quote_lookup", quote_requests=[(1, after_open(3), " A ,,A,B"), (2, after_open(2), "A"), (3, OPEN, None)])
+    calls = [(1, after_open(3), " A ,,A,B"), (2, after_open(2), "A"), (3, OPEN, None)]
+    asked = plan("quote_lookup", quote_requests=calls)
     assert_rows(asked.select("request_id", "symbol", "seq"), [(1, "A", 2), (1, "B", None), (2, "A", None)])
     levels = plan("depth_snapshot")
     assert levels.count() == 10
-    assert_rows(levels.where("price IS NOT NULL").select("side", "seq", "price", "size", "ltp"), [("bid", 5, 0, None, None)])
+    filled = levels.where("price IS NOT NULL")
+    assert_rows(filled.select("side", "seq", "price", "size", "ltp"), [("bid", 5, 0, None, None)])
 
 
 def test_only_an_earlier_exchange_time_is_late(plan):
@@ -172,7 +175,8 @@ def test_bars_at_the_edges_of_the_session(plan):
 
 def test_a_missing_value_hides_no_other_fault(plan):
     found = plan("candle_validation", stored_candles=[("A", after_open(1), NAN, 1, 2, 0, -1)]).select("faults")
-    assert_rows(found, [(["missing_value", "bad_price", "high_below_low", "outside_range", "negative_volume", "off_minute"],)])
+    faults = ["missing_value", "bad_price", "high_below_low", "outside_range", "negative_volume", "off_minute"]
+    assert_rows(found, [(faults,)])
 
 
 def test_a_weekend_does_not_break_a_hole_and_repair_fills_only_the_hole(plan):
@@ -187,7 +191,8 @@ def test_a_weekend_does_not_break_a_hole_and_repair_fills_only_the_hole(plan):
 def test_volume_shares_count_empty_slots_as_zero(plan):
     volumes = [(0, 1), (900, 3), (DAY + 899, 5), (2 * DAY + 900, 2), (3 * DAY, 0), (-60, 99)]
     profile = plan("intraday_volume_profile", stored_candles=[flat_bar("A", after_open(at), 1, v) for at, v in volumes])
-    assert_rows(profile.drop("symbol"), [(0, 3, 1.25 / 3, 0.25), (1, 3, 1.75 / 3, 0.75), *((n, 3, 0, 0) for n in range(2, 25))])
+    quiet = [(slot, 3, 0, 0) for slot in range(2, 25)]
+    assert_rows(profile.drop("symbol"), [(0, 3, 1.25 / 3, 0.25), (1, 3, 1.75 / 3, 0.75), *quiet])
 
 
 def test_twenty_alternating_closes(plan):
@@ -231,15 +236,14 @@ def test_each_tick_check(plan):
     ]
     assert_rows(
         plan("tick_validation", captured_ticks=ticks).drop("symbol"),
-        [(2, ["bad_ltp", "volume_fell"]), (3, ["outside_day_range", "outside_limits", "crossed_book", "misordered_book"])],
+        [(2, ["bad_ltp", "volume_fell"])]
+        + [(3, ["outside_day_range", "outside_limits", "crossed_book", "misordered_book"])],
     )
 
 
 def test_a_wild_total_or_price_costs_only_its_own_tick(plan, either_slicing):
-    ticks = [
-        tick(n, 60 * n, ltp=5, high_price=6, last_traded_time=EPOCH + 60 * n, vol_traded_today=10 * n, last_traded_qty=3)
-        for n in range(1, 21)
-    ]
+    terms = {"ltp": 5, "high_price": 6, "last_traded_qty": 3}
+    ticks = [tick(n, 60 * n, last_traded_time=EPOCH + 60 * n, vol_traded_today=10 * n, **terms) for n in range(1, 21)]
     ticks[2]["vol_traded_today"], ticks[9]["ltp"] = 10**9, 50
     ticks += [ticks[2] | {"tick_id": 30}, ticks[5] | {"tick_id": 31}]
     volumes = {1: 3, 4: 20, 11: 20}
@@ -306,7 +310,8 @@ def test_orders_and_positions_against_their_trades(plan):
 
 
 def test_twenty_one_scenarios_put_two_losses_into_the_tail(plan):
-    events = [trade(1, "a", qty=10), trade(2, "b", symbol="B"), trade(3, "c", symbol="C"), trade(4, "d", symbol="C", side=-1)]
+    events = [trade(1, "a", qty=10), trade(2, "b", symbol="B")]
+    events += [trade(3, "c", symbol="C"), trade(4, "d", symbol="C", side=-1)]
     found = plan(
         "account_value_at_risk",
         account_events=[*events, trade(5, "a", account=2, symbol="B")],
