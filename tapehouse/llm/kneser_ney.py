@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame
 
 from tapehouse.functions import named
 from tapehouse.llm.arrays import Ragged, bucket_of, changes, look_up, offsets_of, portions, ranges, scramble
-from tapehouse.llm.parcels import BLOCK_BYTES, PARCELS, receive, records, send
-from tapehouse.llm.staging import n_parts, stage
-from tapehouse.llm.words import Words, lower_ascii, split_words
+from tapehouse.llm.parcels import PARCELS, receive, records, send
+from tapehouse.llm.staging import n_parts, stage, store
+from tapehouse.llm.words import PORTION_BYTES, Words, lower_ascii, split_words
+from tapehouse.operators.joins import lookup
+from tapehouse.sources.scratch import new_path, temporary_copies
 
 ORDER = 3
 VOCABULARY_SIZE = 250_000
@@ -33,7 +35,7 @@ MIN_COUNT = 2
 UNIT = 1_000_000
 
 START, END, UNKNOWN = 1, 2, 3
-_GRAMS_PER_SHARD = 1 << 20
+_GRAMS_PER_SHARD = 1 << 19
 # Of an n-gram: how often it was seen, its count in the sense of the model, and the total of those it is the context of.
 _COUNTS = np.dtype([("gram", "<i8"), ("seen", "<i8"), ("count", "<i8"), ("total", "<i8")])
 
@@ -88,7 +90,7 @@ def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
     """Rows with a bounded amount of text, and those texts."""
     for batch in batches:
         texts = Ragged.of_binary(batch["text"])
-        for start, stop in portions(texts.offsets, BLOCK_BYTES):
+        for start, stop in portions(texts.offsets, PORTION_BYTES):
             yield batch[start:stop], texts.slice(start, stop)
 
 
@@ -202,13 +204,19 @@ def _weights(counts: DataFrame, lexicon: Lexicon, n_unknown: int) -> tuple[DataF
         )
         totals = counts.where(f"n = {n - 1}").selectExpr("gram AS context", "total")
         contexts = grams.groupBy("context").agg(*named(kept="sum(rest)")).join(totals, "context")
-        contexts = contexts.selectExpr("context", "total", "1 - kept / total AS backoff")
-        joined = grams.join(contexts, "context").join(below.selectExpr("gram AS suffix", "p AS lower"), "suffix")
+        contexts = stage(contexts.selectExpr("context", "total", "1 - kept / total AS backoff"), "ngram-contexts")
+        shorter = below.selectExpr("gram AS suffix", "p AS lower")
+        joined = lookup(lookup(grams, contexts, ["context"], "inner"), shorter, ["suffix"], "inner")
         shares = named(p="rest / total + backoff * lower", gain="log1p(rest / total / (backoff * lower))")
-        below = stage(joined.select("n", "gram", "seen", *shares), "ngram-probabilities")
-        terms += [below.drop("p"), contexts.selectExpr(str(n - 1), "context", "0L", "ln(backoff)")]
-    sums = named(seen="sum(seen)", weight=f"cast(round(sum(term) * {UNIT}) AS bigint)")
-    return reduce(DataFrame.union, terms).groupBy("n", "gram").agg(*sums), round(math.log(uniform) * UNIT)
+        below = joined.select("n", "gram", "seen", *shares)
+        terms.append(contexts.selectExpr(str(n - 1), "context", "0L", "ln(backoff)"))
+        if n < lexicon.order:
+            below = stage(below, "ngram-probabilities")
+            terms.append(below.drop("p"))
+    # The longest n-grams are nobody's context, so they have a single term.
+    summed = reduce(DataFrame.union, terms).groupBy("n", "gram").agg(*named(seen="sum(seen)", term="sum(term)"))
+    weights = summed.union(below.drop("p")).selectExpr("n", "gram", "seen", f"bigint(rint(term * {UNIT})) AS weight")
+    return weights, round(math.log(uniform) * UNIT)
 
 
 def train(
@@ -222,17 +230,18 @@ def train(
     """
     if order < 2 or vocabulary_size + UNKNOWN >= 1 << 63 // order:
         raise ValueError("The order must be at least 2, and so many words of the vocabulary must fit into 63 bits.")
-    texts = trusted.select("text")
-    counted = texts.mapInArrow(_count_words, "word bigint, seen bigint").groupBy("word").agg(*named(seen="sum(seen)"))
-    words = stage(counted, "word-counts")
-    histogram = [tuple(row) for row in words.groupBy("seen").count().collect()]
-    least = max(least_count_within(histogram, vocabulary_size), 2)
-    known = words.where(f"seen >= {least}").toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
-    hashes = known["word"].to_numpy().view(np.uint64)
-    ranks = np.argsort(hashes)
-    lexicon = trusted.sparkSession.sparkContext.broadcast(Lexicon(hashes[ranks], ranks + UNKNOWN + 1, order))
-
-    n_shards = n_parts(texts, sum(seen * n_words for seen, n_words in histogram), _GRAMS_PER_SHARD)
-    counts = stage(_count_grams(texts, lexicon, n_shards, min_count), "ngram-counts")
-    weights, token_weight = _weights(counts, lexicon.value, sum(n for seen, n in histogram if seen < least))
-    return Model(lexicon, stage(weights, "ngram-weights"), token_weight)
+    spark, texts = trusted.sparkSession, trusted.select("text")
+    with temporary_copies():
+        counted = texts.mapInArrow(_count_words, "word bigint, seen bigint")
+        words = stage(counted.groupBy("word").agg(*named(seen="sum(seen)")), "word-counts")
+        histogram = [tuple(row) for row in words.groupBy("seen").count().collect()]
+        least = max(least_count_within(histogram, vocabulary_size), 2)
+        known = words.where(f"seen >= {least}").toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
+        hashes = known["word"].to_numpy().view(np.uint64)
+        ranks = np.argsort(hashes)
+        lexicon = spark.sparkContext.broadcast(Lexicon(hashes[ranks], ranks + UNKNOWN + 1, order))
+
+        n_shards = n_parts(texts, sum(seen * n_words for seen, n_words in histogram), _GRAMS_PER_SHARD)
+        counts = stage(_count_grams(texts, lexicon, n_shards, min_count), "ngram-counts")
+        weights, token_weight = _weights(counts, lexicon.value, sum(n for seen, n in histogram if seen < least))
+        return Model(lexicon, store(weights.sortWithinPartitions("gram"), new_path(spark, "weights")), token_weight)

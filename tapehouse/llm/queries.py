@@ -23,7 +23,7 @@ from tapehouse.llm import (
     warc,
 )
 from tapehouse.llm.inputs import read_table, tokenizer_path
-from tapehouse.llm.staging import stage
+from tapehouse.llm.staging import stage, with_ids
 from tapehouse.sources.scratch import new_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -55,8 +55,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of all documents labelled as good, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").where("quality = 1")
-    trusted = docs.join(good, "doc_id", "left_semi")
+    trusted = with_ids(docs, read_table(spark, data_dir, "labels").where("quality = 1"))
     return perplexity.classify(perplexity.perplexities(docs, kneser_ney.train(trusted)))
 
 

@@ -5,13 +5,15 @@ import math
 from pyspark.sql import DataFrame
 
 from tapehouse.session import configured
-from tapehouse.sources.scratch import materialize
+from tapehouse.sources.scratch import materialize, write_and_read
 
 _WRITING = {
     # Once the table stands, nothing reads the shuffle files behind it, and they are as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+# So many ids make a hash table of about 100 MB.
+_MAX_BROADCAST_IDS = 1 << 22
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -20,6 +22,12 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """As ``stage``, for a table that is to outlast the ``temporary_copies`` that it is made from."""
+    with configured(rows.sparkSession, _WRITING):
+        return write_and_read(rows, path)
+
+
 def n_parts(rows: DataFrame, amount: int, per_part: int) -> int:
     """Into how many parts to cut ``amount`` so that each holds about ``per_part`` at most and no core is idle."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(amount / per_part))
@@ -30,6 +38,13 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.selectExpr("coalesce(sum(octet_length(text)), 0) + 16 * count(*)").first()[0]
 
 
+def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is among the ``chosen``. Texts are shuffled only for too many ids to broadcast."""
+    ids = chosen.select("doc_id")
+    strategy = "broadcast" if ids.count() <= _MAX_BROADCAST_IDS else "shuffle_hash"
+    return docs.join(ids.hint(strategy), "doc_id", "left_semi")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with no column of ``rows``."""
     taken = {column.lower() for column in rows.columns}
