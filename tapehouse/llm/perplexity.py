@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tapehouse.functions import named
-from tapehouse.llm.arrays import Ragged, bucket_of, changes, look_up, offsets_of, portions, scramble
+from tapehouse.llm.arrays import Ragged, bucket_of, changes, look_up, portions, scramble
 from tapehouse.llm.kneser_ney import UNIT, UNKNOWN, Model, in_portions, least_count_within
 from tapehouse.llm.parcels import PARCELS, receive, records, send
 from tapehouse.llm.staging import n_parts, stage, text_bytes
@@ -26,13 +26,14 @@ BROADCAST_GRAMS = 1 << 16
 SHARD_GRAMS = 1 << 20
 
 _MAX_FILTER_WORDS = 1 << 21
-_TEXT_BYTES_PER_JOIN = 32 << 20
+_TEXT_BYTES_PER_JOIN = 64 << 20
 _JOINED_AT_ONCE_BYTES = 2 << 20
 # Thresholds are exact quantiles of the log-perplexity cut to so many steps per unit.
 _STEPS = 1000
 _NO_ID = np.iinfo(np.int64).min
 _WEIGHT = np.dtype([("gram", "<i8"), ("weight", "<i4")])
 _QUESTION = np.dtype([("gram", "<i8"), ("doc_id", "<i8")])
+_ANSWER = np.dtype([("doc_id", "<i8"), ("weight", "<i8")])
 _SUMS = "doc_id bigint, weight bigint, n_tokens bigint, lang string"
 
 
@@ -118,18 +119,30 @@ def _shards(weights: DataFrame, n_shards: int, n_copies: int) -> DataFrame:
     return parcels.selectExpr(copies, "sender", "payload").withColumnRenamed("copy", "target")
 
 
-def _answer(received: pa.Table, shard: pa.Table) -> pa.Table:
+def _answer(received: pa.Table, shard: pa.Table, n_targets: int) -> pa.Table:
+    """Parcels of each document's sum in one shard, addressed like its own row, which passes through."""
     entries = receive(shard, _WEIGHT)[0]
     order = np.argsort(entries["gram"])
     grams, weights = entries["gram"][order], entries["weight"][order].astype(np.int64)
     parcels = received.filter(received["payload"].is_valid()).combine_chunks()
-    sums = [received.filter(received["payload"].is_null()).select(["doc_id", "weight", "n_tokens", "lang"])]
+    sums = [pa.table({"doc_id": np.empty(0, np.int64), "weight": np.empty(0, np.int64)})]
     for start, stop in portions(Ragged.of_binary(parcels["payload"]).offsets, _JOINED_AT_ONCE_BYTES):
         questions = receive(parcels[start:stop], _QUESTION)[0]
         firsts = np.flatnonzero(changes(questions["doc_id"]))
-        running = offsets_of(look_up(grams, weights, questions["gram"], 0))
-        sums.append(pa.table({"doc_id": questions["doc_id"][firsts], "weight": np.diff(running[[*firsts, -1]])}))
-    return pa.concat_tables(sums, promote_options="default")
+        found = np.add.reduceat(look_up(grams, weights, questions["gram"], 0), firsts)
+        sums.append(pa.table({"doc_id": questions["doc_id"][firsts], "weight": found}))
+    summed = pa.concat_tables(sums).group_by("doc_id", use_threads=False).aggregate([("weight", "sum")])
+    answers = records(_ANSWER, doc_id=summed["doc_id"], weight=summed["weight_sum"])
+    addressed = send(answers, bucket_of(scramble(answers["doc_id"]), n_targets))
+    return pa.concat_tables([received.filter(received["payload"].is_null()), addressed], promote_options="default")
+
+
+def _add_up(received: pa.Table) -> pa.Table:
+    answers = receive(received.filter(received["payload"].is_valid()), _ANSWER)[0]
+    parts = [received.filter(received["payload"].is_null()), pa.table({name: answers[name] for name in _ANSWER.names})]
+    documents = pa.concat_tables(parts, promote_options="default").group_by("doc_id", use_threads=False)
+    summed = documents.aggregate([("weight", "sum"), ("n_tokens", "sum"), ("lang", "min")])
+    return summed.rename_columns(["doc_id", "weight", "n_tokens", "lang"])
 
 
 def perplexities(
@@ -149,9 +162,12 @@ def perplexities(
 
     questions = _questions(docs, model, head, n_shards, n_copies).groupBy("target")
     shards = _shards(longer.where(f"seen < {least_seen}"), n_shards, n_copies).groupBy("target")
-    answers = questions.cogroup(shards).applyInArrow(_answer, _SUMS)
-    return answers.groupBy(*named(doc_id=f"nullif(doc_id, {_NO_ID})")).agg(
-        *named(lang="min(lang)", n_tokens="sum(n_tokens)", perplexity=f"exp(-sum(weight) / {UNIT} / sum(n_tokens))")
+    answers = questions.cogroup(shards).applyInArrow(
+        lambda asked, shard: _answer(asked, shard, n_shards * n_copies), f"{PARCELS}, {_SUMS}"
+    )
+    sums = answers.groupBy("target").applyInArrow(_add_up, _SUMS)
+    return sums.selectExpr(
+        f"nullif(doc_id, {_NO_ID}) AS doc_id", "lang", "n_tokens", f"exp(-weight / {UNIT} / n_tokens) AS perplexity"
     )
 
 
