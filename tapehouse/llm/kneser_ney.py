@@ -18,11 +18,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tapehouse.functions import named
-from tapehouse.llm.arrays import Ragged, bucket_of, changes, look_up, offsets_of, portions, ranges, scramble
-from tapehouse.llm.parcels import PARCELS, receive, records, send
+from tapehouse.llm.arrays import Ragged, changes, look_up, offsets_of, portions, ranges, scramble
+from tapehouse.llm.parcels import PARCELS, Route, receive, records
 from tapehouse.llm.staging import n_parts, stage, store
 from tapehouse.llm.words import PORTION_BYTES, Words, lower_ascii, split_words
 from tapehouse.operators.joins import lookup
@@ -124,10 +124,10 @@ def _count_grams(texts: DataFrame, lexicon: Broadcast, n_shards: int, min_count:
     N-grams are summed before each shuffle and sharded by their own hash, so no word or context is a hot key. The
     n-grams that the model leaves out come as one row per count, without ``gram``, that stands for so many ``copies``.
     """
-    bits, order = lexicon.value.bits, lexicon.value.order
+    bits, order, route = lexicon.value.bits, lexicon.value.order, Route.to(texts.sparkSession, n_shards)
 
     def sharded(counts: np.ndarray) -> pa.Table:
-        return send(counts, bucket_of(scramble(counts["gram"]), n_shards))
+        return route.scatter(counts, scramble(counts["gram"]))
 
     def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, portion in in_portions(batches):
@@ -135,7 +135,7 @@ def _count_grams(texts: DataFrame, lexicon: Broadcast, n_shards: int, min_count:
             distinct, seen = np.unique(grams.values[words.values != START], return_counts=True)
             yield from sharded(records(_COUNTS, gram=distinct, seen=seen, count=seen)).to_batches()
 
-    def shorter(parcels: DataFrame, n: int) -> DataFrame:
+    def shorter(shards: GroupedData, n: int) -> GroupedData:
         mask = lexicon.value.suffix_mask(n - 1)
 
         def pass_down(shard):
@@ -145,7 +145,7 @@ def _count_grams(texts: DataFrame, lexicon: Broadcast, n_shards: int, min_count:
             contexts = sharded(_summed(records(_COUNTS, gram=counts["gram"] >> bits, total=counts["count"])))
             return pa.concat_tables([suffixes, contexts])
 
-        return parcels.groupBy("target").applyInArrow(pass_down, PARCELS)
+        return route.delivered(shards.applyInArrow(pass_down, PARCELS))
 
     def listed(shard):
         counts = _summed(receive(shard, _COUNTS)[0])
@@ -154,11 +154,11 @@ def _count_grams(texts: DataFrame, lexicon: Broadcast, n_shards: int, min_count:
         left_out = dict(zip(("count", "copies"), np.unique(counts["count"][~kept], return_counts=True)))
         return pa.concat_tables([rows, pa.table(left_out)], promote_options="default")
 
-    parcels = {order: texts.mapInArrow(longest, PARCELS)}
+    by_order = {order: route.delivered(texts.mapInArrow(longest, PARCELS))}
     for n in range(order, 1, -1):
-        parcels[n - 1] = shorter(parcels[n], n)
+        by_order[n - 1] = shorter(by_order[n], n)
     layout = "gram bigint, seen bigint, count bigint, total bigint, copies bigint"
-    tables = {n: rows.groupBy("target").applyInArrow(listed, layout) for n, rows in parcels.items()}
+    tables = {n: shards.applyInArrow(listed, layout) for n, shards in by_order.items()}
     return reduce(DataFrame.union, (rows.selectExpr(f"{n} AS n", "*") for n, rows in tables.items()))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tapehouse.functions import named
 from tapehouse.llm.arrays import Ragged, bucket_of, changes, look_up, portions, scramble
 from tapehouse.llm.kneser_ney import UNIT, UNKNOWN, Model, in_portions, least_count_within
-from tapehouse.llm.parcels import PARCELS, receive, records, send
+from tapehouse.llm.parcels import PARCELS, Route, receive, records
 from tapehouse.llm.staging import n_parts, stage, text_bytes
 from tapehouse.operators.joins import lookup
 
@@ -84,9 +84,9 @@ def _head(model: Model, least_seen: int, n_grams: int) -> _Head:
     return _Head(look_up(grams, weights, word_ids, 0), grams[longer], weights[longer], bloom)
 
 
-def _questions(docs: DataFrame, model: Model, head: Broadcast, n_shards: int, n_copies: int) -> DataFrame:
+def _questions(docs: DataFrame, model: Model, head: Broadcast, route: Route, n_shards: int) -> DataFrame:
     """Parcels of n-grams for the shards, and, without a payload, what each document has gathered so far."""
-    lexicon, token_weight = model.lexicon, model.token_weight
+    lexicon, token_weight, n_copies = model.lexicon, model.token_weight, route.n_targets // n_shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in in_portions(batches):
@@ -98,8 +98,9 @@ def _questions(docs: DataFrame, model: Model, head: Broadcast, n_shards: int, n_
                 weights += known
                 questions = records(_QUESTION, gram=grams.values[asked], doc_id=doc_ids[grams.rows_at(asked)])
                 shards = bucket_of(scramble(questions["gram"]), n_shards)
-                parcels.append(send(questions, shards * n_copies + bucket_of(scramble(questions["doc_id"]), n_copies)))
-            targets = bucket_of(scramble(doc_ids), n_shards * n_copies).astype(np.int32)
+                copies = bucket_of(scramble(questions["doc_id"]), n_copies)
+                parcels.append(route.send(questions, shards * n_copies + copies))
+            targets = bucket_of(scramble(doc_ids), route.n_targets).astype(np.int32)
             sums = {"target": targets, "doc_id": doc_ids, "weight": weights, "n_tokens": n_tokens, "lang": rows["lang"]}
             yield from pa.concat_tables([*parcels, pa.table(sums)], promote_options="default").to_batches()
 
@@ -107,23 +108,28 @@ def _questions(docs: DataFrame, model: Model, head: Broadcast, n_shards: int, n_
 
 
 def _shards(weights: DataFrame, n_shards: int, n_copies: int) -> DataFrame:
-    """The weights as parcels. Each shard has several copies, which share the questions that it gets."""
+    """The weights as one sorted parcel per shard. Each has several copies, which share its questions."""
+    route = Route.to(weights.sparkSession, n_shards)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = records(_WEIGHT, gram=batch["gram"], weight=batch["weight"])
-            yield from send(entries, bucket_of(scramble(entries["gram"]), n_shards)).to_batches()
+            yield from route.scatter(entries, scramble(entries["gram"])).to_batches()
+
+    def whole(parcels: pa.Table) -> pa.Table:
+        entries = receive(parcels, _WEIGHT)[0]
+        ordered = entries[np.argsort(entries["gram"])]
+        return Route(n_shards, width=1).scatter(ordered, scramble(ordered["gram"]))
 
     copies = f"explode(sequence(target * {n_copies}, (target + 1) * {n_copies} - 1)) AS copy"
-    parcels = weights.select("gram", "weight").mapInArrow(deal, PARCELS)
-    return parcels.selectExpr(copies, "sender", "payload").withColumnRenamed("copy", "target")
+    shards = route.delivered(weights.select("gram", "weight").mapInArrow(deal, PARCELS)).applyInArrow(whole, PARCELS)
+    return shards.selectExpr(copies, "* EXCEPT (target)").withColumnRenamed("copy", "target")
 
 
-def _answer(received: pa.Table, shard: pa.Table, n_targets: int) -> pa.Table:
+def _answer(received: pa.Table, shard: pa.Table, route: Route) -> pa.Table:
     """Parcels of each document's sum in one shard, addressed like its own row, which passes through."""
     entries = receive(shard, _WEIGHT)[0]
-    order = np.argsort(entries["gram"])
-    grams, weights = entries["gram"][order], entries["weight"][order].astype(np.int64)
+    grams, weights = entries["gram"].copy(), entries["weight"].astype(np.int64)
     parcels = received.filter(received["payload"].is_valid()).combine_chunks()
     sums = [pa.table({"doc_id": np.empty(0, np.int64), "weight": np.empty(0, np.int64)})]
     for start, stop in portions(Ragged.of_binary(parcels["payload"]).offsets, _JOINED_AT_ONCE_BYTES):
@@ -133,7 +139,7 @@ def _answer(received: pa.Table, shard: pa.Table, n_targets: int) -> pa.Table:
         sums.append(pa.table({"doc_id": questions["doc_id"][firsts], "weight": found}))
     summed = pa.concat_tables(sums).group_by("doc_id", use_threads=False).aggregate([("weight", "sum")])
     answers = records(_ANSWER, doc_id=summed["doc_id"], weight=summed["weight_sum"])
-    addressed = send(answers, bucket_of(scramble(answers["doc_id"]), n_targets))
+    addressed = route.scatter(answers, scramble(answers["doc_id"]))
     return pa.concat_tables([received.filter(received["payload"].is_null()), addressed], promote_options="default")
 
 
@@ -160,12 +166,13 @@ def perplexities(
     n_shards = n_grams // shard_grams + 1
     n_copies = math.ceil(n_parts(docs, text_bytes(docs), _TEXT_BYTES_PER_JOIN) / n_shards)
 
-    questions = _questions(docs, model, head, n_shards, n_copies).groupBy("target")
+    route = Route.to(docs.sparkSession, n_shards * n_copies)
+    questions = route.delivered(_questions(docs, model, head, route, n_shards))
     shards = _shards(longer.where(f"seen < {least_seen}"), n_shards, n_copies).groupBy("target")
     answers = questions.cogroup(shards).applyInArrow(
-        lambda asked, shard: _answer(asked, shard, n_shards * n_copies), f"{PARCELS}, {_SUMS}"
+        lambda asked, shard: _answer(asked, shard, route), f"{PARCELS}, {_SUMS}"
     )
-    sums = answers.groupBy("target").applyInArrow(_add_up, _SUMS)
+    sums = route.delivered(answers).applyInArrow(_add_up, _SUMS)
     return sums.selectExpr(
         f"nullif(doc_id, {_NO_ID}) AS doc_id", "lang", "n_tokens", f"exp(-weight / {UNIT} / n_tokens) AS perplexity"
     )

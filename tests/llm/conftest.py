@@ -1,0 +1,11 @@
+import pytest
+
+from tapehouse.llm.parcels import MAX_FAN_OUT_SETTING
+from tapehouse.session import configured
+
+
+@pytest.fixture(params=["direct", "relayed"])
+def either_route(request, spark):
+    """Sends parcels straight to their targets, or through relays as for a very large corpus."""
+    with configured(spark, {MAX_FAN_OUT_SETTING: "1"} if request.param == "relayed" else {}):
+        yield

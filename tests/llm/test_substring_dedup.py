@@ -60,7 +60,7 @@ def test_only_later_documents_lose_a_passage_of_the_full_length(spark):
 
 
 @pytest.mark.parametrize(("length", "block_bytes", "common"), [(50, 1 << 20, 10_000), (50, 9_000, 3), (9, 30_000, 20)])
-def test_matches_brute_force(spark, length, block_bytes, common):
+def test_matches_brute_force(spark, either_route, length, block_bytes, common):
     rng = random.Random(length + common)
     passages = [prose(rng, rng.randint(3, 40)) for _ in range(12)] + ["ab" * 90, "é" * 70, "a" * 130]
     rows = [
@@ -77,7 +77,7 @@ def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
-def test_texts_are_shuffled_once(spark, data_dir):
+def test_texts_are_shuffled_once(spark, data_dir, either_route):
     assert final_plan(queries.repeated_passages(spark, data_dir)).count("FileScan") == 1
 
 
