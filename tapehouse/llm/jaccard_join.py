@@ -1,15 +1,16 @@
-"""Exact groups of near-duplicate documents, by the Jaccard similarity of their word shingles.
+"""An exact join of documents on the Jaccard similarity of their word shingles, and the groups that it forms.
 
 1. Shingles are counted over the corpus. A document with too many of its own is similar to none and drops out.
 2. Documents with equal sets are represented by the first of them.
 3. Sets that share a prefix signature (see ``signatures``) are candidates, and are verified on their whole sets.
 
-A group of n near copies has n² links, but n - 1 of them already connect it. So each signature's sets are first compared
-with one of them only. Afterwards, only candidates that are still in different groups are compared, all of them.
+A group of n near copies has n² links, but n - 1 of them already connect it. To find groups, each signature's sets are
+therefore first compared with a few of them only. In the end, all candidates that are still apart are compared.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
 
@@ -35,6 +36,7 @@ _SHINGLES_AT_ONCE = 1 << 18
 _SHINGLES_PER_BAND = 1 << 21
 _LINKS_PER_TASK = 1 << 20
 _SETS_PER_SLICE = 512
+_PARTNERS_GROWTH = 16
 _LINKS = "doc_id bigint, partner bigint"
 
 
@@ -102,9 +104,9 @@ def _signed_representatives(sets: DataFrame, percent: int, classes: Sequence[Tok
     )
 
 
-def _spanning_links(doc_ids: np.ndarray, partners: np.ndarray) -> pa.Table:
+def _spanning_links(links: pa.Table) -> pa.Table:
     """Links that connect the same documents as the given ones: from each to the least of its component."""
-    nodes, places = np.unique(np.append(doc_ids, partners), return_inverse=True)
+    nodes, places = np.unique(np.append(links["doc_id"], links["partner"]), return_inverse=True)
     ends, roots = places.reshape(2, -1), np.arange(len(nodes))
     while (ends := roots[ends[:, roots[ends[0]] != roots[ends[1]]]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
@@ -123,21 +125,29 @@ def _verify_tile(tile: pa.Table, percent: int) -> pa.Table:
     for row in np.flatnonzero(wanted.lengths):
         own, others = sets[row].copy(), sets.take(wanted[row])
         overlaps.append(others.count(own.take(np.searchsorted(own, others.values), mode="clip") == others.values))
-    similar = np.concatenate(overlaps) * (100 + percent) >= percent * (sizes[owners] + sizes[partners])
-    return _spanning_links(doc_ids[owners[similar]], doc_ids[partners[similar]])
+    common = np.concatenate(overlaps)
+    union = sizes[owners] + sizes[partners] - common
+    pairs = pa.table({"doc_id": doc_ids[owners], "partner": doc_ids[partners], "similarity": common / union})
+    return pairs.filter(100 * common >= percent * union)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, n_bands: int, percent: int) -> DataFrame:
-    """Links that connect the same sets as the similar ones among the pairs ``doc_id, partner``.
+def _n_shingles(sets: DataFrame) -> int:
+    return sets.selectExpr("coalesce(sum(size), 0)").first()[0]
+
+
+def _by_tile(pairs: DataFrame, sets: DataFrame, n_shingles: int, task: Callable, schema: str) -> DataFrame:
+    """Call ``task`` on sets with their ``partners`` among the pairs ``doc_id, partner``.
 
     Sets are dealt into bands, and a task verifies the pairs of two bands. It gets each set once, however many
     pairs that is in, and never more than two bands of them.
     """
+    n_cores = sets.sparkSession.sparkContext.defaultParallelism
+    n_bands = max(n_shingles // _SHINGLES_PER_BAND, math.isqrt(n_cores)) + 1
     tile = f"pmod(xxhash64(doc_id), {n_bands}) * {n_bands} + pmod(xxhash64(partner), {n_bands}) AS tile"
     ends = pairs.distinct().selectExpr(tile, "stack(2, doc_id, partner, partner, NULL) AS (member, other)")
     members = ends.groupBy("tile", *named(doc_id="member")).agg(*named(partners="collect_list(other)"))
     filled = lookup(members, sets.select("doc_id", "size", "shared"), ["doc_id"], "inner")
-    return filled.groupBy("tile").applyInArrow(lambda rows: _verify_tile(rows, percent), _LINKS)
+    return filled.groupBy("tile").applyInArrow(task, schema)
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -145,7 +155,7 @@ def _components(links: DataFrame) -> DataFrame:
     links = stage(links, "links")
     n_tasks = max(math.ceil(links.count() / _LINKS_PER_TASK), 1)
     dealt = links.groupBy(F.pmod(F.xxhash64("doc_id", "partner"), F.lit(n_tasks)).alias("task"))
-    fewer = dealt.applyInArrow(lambda rows: _spanning_links(rows["doc_id"], rows["partner"]), _LINKS)
+    fewer = dealt.applyInArrow(_spanning_links, _LINKS)
     return least_reachable(stage(fewer, "forest")).toDF("doc_id", "partner")
 
 
@@ -162,18 +172,34 @@ def _pairs_with_leaders(sets: DataFrame) -> DataFrame:
 
 
 def _unsettled_signatures(entries: DataFrame) -> DataFrame:
-    """The signatures whose sets lie in several components, with the ``major`` one, which has most of them."""
-    shares = entries.groupBy("signature", "component").agg(*named(n="count(*)", smallest="min(size)"))
-    summary = named(major="max_by(component, n)", n_sets="sum(n)", smallest="min(smallest)", n_components="count(*)")
+    """The signatures whose sets lie in several components, with the ``major`` one, which has most of them.
+
+    ``n_seeking`` of the other sets would admit a partner of their own size here, which tells how many pairs to expect.
+    """
+    sizes = named(n="count(*)", seeking="count_if(largest_partner >= size)", smallest="min(size)")
+    summary = named(
+        major="max_by(component, n)",
+        n_sets="sum(n)",
+        n_seeking="sum(seeking) - max_by(seeking, n)",
+        smallest="min(smallest)",
+        n_components="count(*)",
+    )
+    shares = entries.groupBy("signature", "component").agg(*sizes)
     return shares.groupBy("signature").agg(*summary).where("n_components > 1")
 
 
-def _pairs_across_components(entries: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """All candidates that are not connected yet. A signature with many sets is joined in slices."""
+def _pairs_across_components(entries: DataFrame, unsettled: DataFrame, n_partners: int | None = None) -> DataFrame:
+    """The candidates that are not connected yet: all, or about ``n_partners`` for each set and signature.
+
+    A signature with many sets is joined in slices.
+    """
     members = lookup(entries, unsettled, ["signature"], "inner").where("largest_partner >= smallest")
-    n_slices = f"n_sets DIV {_SETS_PER_SLICE} + 1"
+    offered, n_slices = members, f"n_sets DIV {_SETS_PER_SLICE} + 1"
+    if n_partners is not None:
+        offered = members.where(f"(xxhash64(doc_id, {n_partners}) / pow(2, 64) + 0.5) * n_sets <= {n_partners}")
+        n_slices = f"least(n_sets, {n_partners}) DIV {_SETS_PER_SLICE} + 1"
     minor = members.where("component != major").selectExpr("*", f"explode(sequence(0, {n_slices} - 1)) AS slice")
-    others = members.selectExpr(
+    others = offered.selectExpr(
         "signature",
         f"pmod(xxhash64(doc_id), {n_slices}) AS slice",
         "struct(doc_id, size, largest_partner, component) AS other",
@@ -182,20 +208,86 @@ def _pairs_across_components(entries: DataFrame, unsettled: DataFrame) -> DataFr
         minor.join(others.hint("merge"), ["signature", "slice"])
         .where("other.component = major OR other.component < component")
         .where("size <= other.largest_partner AND other.size <= largest_partner")
-        .selectExpr("doc_id", "other.doc_id AS partner")
+        .selectExpr("least(doc_id, other.doc_id) AS doc_id", "greatest(doc_id, other.doc_id) AS partner")
     )
 
 
 def _connect(sets: DataFrame, percent: int) -> DataFrame:
-    n_shingles = sets.selectExpr("coalesce(sum(size), 0)").first()[0]
-    n_bands = max(n_shingles // _SHINGLES_PER_BAND, math.isqrt(sets.sparkSession.sparkContext.defaultParallelism)) + 1
-    known = _components(_verified(_pairs_with_leaders(sets), sets, n_bands, percent))
-    labelled = sets.join(known, "doc_id", "left")
-    entries = labelled.selectExpr("doc_id", "size", "coalesce(partner, doc_id) AS component", "inline(entries)")
-    unsettled = stage(_unsettled_signatures(entries), "unsettled-signatures")
-    if unsettled.isEmpty():
-        return known
-    return _components(_verified(_pairs_across_components(entries, unsettled), sets, n_bands, percent).union(known))
+    n_shingles = _n_shingles(sets)
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return _by_tile(pairs, sets, n_shingles, lambda tile: _spanning_links(_verify_tile(tile, percent)), _LINKS)
+
+    known, n_partners = _components(links_among(_pairs_with_leaders(sets))), 1
+    while n_partners is not None:
+        labelled = sets.join(known, "doc_id", "left")
+        entries = labelled.selectExpr("doc_id", "size", "coalesce(partner, doc_id) AS component", "inline(entries)")
+        unsettled = stage(_unsettled_signatures(entries), "unsettled-signatures")
+        n_partners *= _PARTNERS_GROWTH
+        costs = unsettled.selectExpr("sum(double(n_seeking) * n_sets)", f"sum(n_seeking * least(n_sets, {n_partners}))")
+        n_all, n_some = costs.first()
+        if n_all is None:
+            break
+        if n_all <= _PARTNERS_GROWTH * n_some + n_shingles:
+            n_partners = None
+        known = _components(links_among(_pairs_across_components(entries, unsettled, n_partners)).union(known))
+    return known
+
+
+def _prepared(
+    docs: DataFrame, n: int, percent: int, classes: Sequence[TokenClass], block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every document's set, and one signed representative of each distinct set that may link."""
+    if not 0 < percent <= 100:
+        raise ValueError("The similarity must be above 0 and at most 100 percent.")
+    blocks = Blocks.of(docs, block_bytes)
+    counts = blocks.tally(partial(_count_shingles, n=n))
+    layout = "doc_id bigint, size bigint, digest binary, shared binary, counts binary"
+    sets = stage(blocks.visit(counts, partial(_shared_sets, n=n, percent=percent), layout), "shingle-sets")
+    return sets, stage(_signed_representatives(sets, percent, classes), "signed-sets")
+
+
+def _labelled(sets: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Write ``doc_id, n_shingles`` and the ``label`` of each document's set; its own id if that cannot link."""
+    grouped = lookup(sets.where("digest IS NOT NULL"), labels, ["digest"], "inner")
+    alone = sets.where("digest IS NULL").withColumn(label, F.col("doc_id"))
+    members = grouped.unionByName(alone).selectExpr("doc_id", "size AS n_shingles", label)
+    return store(members, new_path(sets.sparkSession, "members"))
+
+
+@dataclass(frozen=True)
+class SimilarPairs:
+    """A join's result, without the pairs of exact copies.
+
+    ``members`` has ``doc_id, n_shingles, class_id``, the last being the least id with the same set. ``pairs`` has
+    ``left_id < right_id`` and ``similarity`` for every two such classes that link.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame,
+    n: int = SHINGLE_WORDS,
+    percent: int = SIMILAR_PERCENT,
+    classes: Sequence[TokenClass] = TOKEN_CLASSES,
+) -> SimilarPairs:
+    """Every link, as ``near_duplicate_groups`` defines them. A large group of near copies has very many."""
+    with temporary_copies():
+        sets, representatives = _prepared(docs, n, percent, classes, BLOCK_BYTES)
+        entries = representatives.selectExpr("doc_id", "size", "doc_id AS component", "inline(entries)")
+        candidates = _pairs_across_components(entries, stage(_unsettled_signatures(entries), "shared-signatures"))
+        links = _by_tile(
+            candidates,
+            representatives,
+            _n_shingles(representatives),
+            lambda tile: _verify_tile(tile, percent),
+            f"{_LINKS}, similarity double",
+        )
+        pairs = links.toDF("left_id", "right_id", "similarity")
+        members = _labelled(sets, representatives.selectExpr("digest", "doc_id AS class_id"), "class_id")
+        return SimilarPairs(members, store(pairs, new_path(docs.sparkSession, "similar-pairs")))
 
 
 def near_duplicate_groups(
@@ -214,21 +306,11 @@ def near_duplicate_groups(
     Rows with the same id are one document, whose text is the greatest of theirs. A row without an id links with
     nothing and has no component. The last two arguments do not affect the result.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("The similarity must be above 0 and at most 100 percent.")
-    blocks = Blocks.of(docs, block_bytes)
-    counts = blocks.tally(partial(_count_shingles, n=n))
-    layout = "doc_id bigint, size bigint, digest binary, shared binary, counts binary"
     with temporary_copies():
-        sets = stage(blocks.visit(counts, partial(_shared_sets, n=n, percent=percent), layout), "shingle-sets")
-        representatives = stage(_signed_representatives(sets, percent, classes), "signed-sets")
-
+        sets, representatives = _prepared(docs, n, percent, classes, block_bytes)
         connected = representatives.join(_connect(representatives, percent), "doc_id", "left")
         groups = connected.selectExpr("digest", "coalesce(partner, doc_id) AS component_id")
-        grouped = lookup(sets.where("digest IS NOT NULL"), groups, ["digest"], "inner")
-        alone = sets.where("digest IS NULL").withColumn("component_id", F.col("doc_id"))
-        members = grouped.unionByName(alone).selectExpr("doc_id", "size AS n_shingles", "component_id")
-        return store(members, new_path(docs.sparkSession, "near-duplicates"))
+        return _labelled(sets, groups, "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:

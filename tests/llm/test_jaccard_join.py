@@ -5,9 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tapehouse.llm import queries
+from tapehouse.llm import jaccard_join, queries
 from tapehouse.llm.arrays import Ragged, offsets_of
-from tapehouse.llm.jaccard_join import keep_one_of_each_group, near_duplicate_groups
+from tapehouse.llm.jaccard_join import keep_one_of_each_group, near_duplicate_groups, similar_pairs
 from tapehouse.llm.signatures import TOKEN_CLASSES, TokenClass, prefix_signatures
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored, words
 from tests.support import assert_rows, tuples
@@ -82,7 +82,31 @@ def test_matches_brute_force(spark, n, percent, classes):
     assert_rows(groups, brute_force(rows, n, percent))
 
 
-def test_exactly_three_quarters_link_and_links_chain(spark):
+def test_the_join_loses_no_link_between_different_sets(spark):
+    rows = list(enumerate(drifting_copies(random.Random(5), 40)))
+    sets = [frozenset(shingles(text, 5)) for _, text in rows]
+    classes = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
+    links = [(a, b) for a, b in combinations(sorted(set(classes)), 2) if similar(sets[a], sets[b], 75)]
+    joined = similar_pairs(documents(spark, rows), classes=SMALL_CLASSES)
+    assert_rows(joined.members, zip(range(len(sets)), map(len, sets), classes))
+    assert_rows(joined.pairs, [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links])
+
+
+def test_a_large_group_without_a_centre_is_connected_from_few_of_its_pairs(spark, monkeypatch):
+    rng, n_docs = random.Random(0), 1500
+    rows = [(n, " ".join(f"w{word}" for word in rng.sample(range(60), 50))) for n in range(n_docs)]
+    by_tile, n_compared = jaccard_join._by_tile, []
+
+    def counting(pairs, *rest):
+        n_compared.append(pairs.distinct().count())
+        return by_tile(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_by_tile", counting)
+    assert_rows(near_duplicate_groups(documents(spark, rows), n=1), brute_force(rows, n=1))
+    assert sum(n_compared) < 40 * n_docs
+
+
+def test_exactly_three_quarters_link_and_links_chain(spark, either_route):
     text = words(random.Random(0), 20)
     rows = [(1, " ".join(text[:13])), (2, "\n".join(text[:16]).upper()), (3, " ".join(text)), (4, " ".join(text[:10]))]
     assert_rows(near_duplicate_groups(documents(spark, rows)), [(1, 9, 1), (2, 12, 1), (3, 16, 1), (4, 6, 4)])
