@@ -82,9 +82,13 @@ def _encoded_blocks(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end
             yield documents, np.insert(ids.values, ids.offsets[1:], end_id)
 
 
+def _n_ids(encoder: Broadcast, end_id: int) -> int:
+    return max(encoder.value.n_ids, end_id + 1)
+
+
 def _write_drafts(ordered: DataFrame, folder: str, encoder: Broadcast, end_id: int, file_tokens: int) -> DataFrame:
     """Encode each partition into files whose ids are not ranked yet, and count the ids on the way."""
-    n_ids = max(encoder.value.n_ids, end_id + 1)
+    n_ids = _n_ids(encoder, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, blocks = TaskContext.get().partitionId(), _encoded_blocks(batches, encoder.value, end_id)
@@ -105,10 +109,17 @@ def _write_drafts(ordered: DataFrame, folder: str, encoder: Broadcast, end_id: i
     return stage(ordered.mapInArrow(write, _DRAFTS), "token-drafts")
 
 
-def _ids_by_frequency(drafts: DataFrame) -> np.ndarray:
+def _ids_by_frequency(drafts: DataFrame, n_ids: int) -> np.ndarray:
     """All ids of the vocabulary, the commonest first and the smaller on a tie."""
-    counts = drafts.selectExpr("posexplode(id_counts) AS (id, n)").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    return counts.sort_by([("n", "descending"), ("id", "ascending")])["id"].to_numpy()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(n_ids, np.int64)
+        for batch in batches:
+            own += batch["id_counts"].flatten().to_numpy().reshape(-1, n_ids).sum(axis=0)
+        yield pa.record_batch({"id": np.flatnonzero(own), "n": own[own > 0]})
+
+    used = drafts.select("id_counts").mapInArrow(add_up, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).toArrow()
+    return np.argsort(-np.bincount(*(column.to_numpy() for column in used.columns), minlength=n_ids), stable=True)
 
 
 def _placed(files: DataFrame) -> DataFrame:
@@ -144,7 +155,7 @@ def write_tokens(
     encoder = spark.sparkContext.broadcast(WordEncoder(tokenizer_path))
     with temporary_copies():
         drafts = _write_drafts(dealt.sortWithinPartitions("doc_id", "text"), workshop_uri, encoder, end_id, file_tokens)
-        ids_by_rank = _ids_by_frequency(drafts)
+        ids_by_rank = _ids_by_frequency(drafts, _n_ids(encoder, end_id))
         files = stage(_placed(drafts), "token-files")
 
         def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +182,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
             for documents, values in read_file(f"{root}/{entry['file']}"):
                 ids = Ragged(values, offsets_of(documents["n_tokens"]))
                 doc_ids = pa.array(documents["doc_id"].copy(), mask=~documents["has_id"])
-                yield pa.record_batch(
-                    {"doc_id": doc_ids, "start": start + ids.offsets[:-1], "n_tokens": ids.lengths, "ids": ids.to_binary()}
-                )
+                starts, packed = start + ids.offsets[:-1], ids.to_binary()
+                yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": ids.lengths, "ids": packed})
                 start += len(values)
 
     manifest = spark.read.schema("file string, start bigint").parquet(f"{folder}/manifest")
