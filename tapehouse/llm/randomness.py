@@ -53,8 +53,12 @@ def _uniformity() -> str:
 
 
 def _neighbour_test(term: str, deviation: str) -> str:
-    """A two-sided test of a term of neighbouring symbols that has mean 0 and this deviation in random tokens."""
-    total = f"aggregate(sequence(1, size(centred) - 1), 0d, (sum, i) -> sum + {term})"
+    """A two-sided test of a term that has mean 0 and this deviation in random tokens.
+
+    The term is a function of the product of two neighbours' distances from the middle of the alphabet.
+    """
+    left, right = (f"(instr(alphabet, string(substring(bytes, {at}, 1))) - (k + 1) / 2)" for at in ("i - 1", "i"))
+    total = f"aggregate(sequence(2, length(bytes)), 0d, (sum, i) -> sum + {term}({left} * {right}))"
     return f"2 * {_upper_tail(f'abs({total}) / ({deviation} * sqrt(n - 1))')}"
 
 
@@ -66,6 +70,7 @@ def battery(value: str) -> str:
     ``p_value``, their combination by Simes' rule, which allows for the last two being related. The encoding and the
     p-values are null if no alphabet fits.
     """
+    runs, serial = _neighbour_test("sign", "1"), _neighbour_test("double", "(k * k - 1) / 12")
     return let(
         "named_struct('encoding', encoding, 'length_band', length(bin(length(token))) - 1, "
         "'uniformity', tests[0], 'runs', tests[1], 'serial', tests[2], "
@@ -75,12 +80,8 @@ def battery(value: str) -> str:
         alphabet=translated("encoding", ALPHABETS),
         n="cast(length(token) AS double)",
         k="cast(length(alphabet) AS double)",
-        centred="transform(split(token, ''), symbol -> instr(alphabet, symbol) - (k + 1) / 2)",
-        tests="array({}, {}, {})".format(
-            _uniformity(),
-            _neighbour_test("sign(centred[i - 1] * centred[i])", "1"),
-            _neighbour_test("centred[i - 1] * centred[i]", "(k * k - 1) / 12"),
-        ),
+        bytes="cast(token AS binary)",
+        tests=f"array({_uniformity()}, {runs}, {serial})",
     )
 
 
