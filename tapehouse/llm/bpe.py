@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from tapehouse.llm.arrays import Ragged, changes, look_up, places_in_runs, portions, ranges, structs
+from tapehouse.llm.staging import broadcast
 from tapehouse.llm.words import PORTION_BYTES, cut_words, text_function
 
 _NO_RANK = np.iinfo(np.int32).max
@@ -180,7 +181,7 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._vocabulary = spark.sparkContext.broadcast(Vocabulary.load(path))
+        self._vocabulary = broadcast(spark, Vocabulary.load(path))
 
     def encode(self, text: Column | str) -> Column:
         """The array of a text's token ids, with none added."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import FOLD, Ragged, changes, merge_spans, portions, ranges, scramble, structs
 from tapehouse.llm.spans import replace_spans
-from tapehouse.llm.staging import stage, unused_name
+from tapehouse.llm.staging import broadcast, stage, unused_name
 from tapehouse.llm.words import ALPHANUMERIC, PORTION_BYTES, Words, lower_ascii, split_words
 
 WINDOW_WORDS = 13
@@ -180,7 +180,7 @@ def mark(
     for number, part in enumerate(_bounded_parts(benchmark, max_broadcast_bytes)):
         if number:
             docs, known = stage(docs, "decontamination"), F.col(into)
-        windows = docs.sparkSession.sparkContext.broadcast(_WindowSet.of(part.toArrow(), n))
+        windows = broadcast(docs.sparkSession, _WindowSet.of(part.toArrow(), n))
         docs = docs.withColumn(into, _scan(windows, known))
     return docs
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from tapehouse.functions import named
 from tapehouse.llm.arrays import Ragged, changes, look_up, offsets_of, portions, ranges, scramble
 from tapehouse.llm.parcels import PARCELS, Route, receive, records
-from tapehouse.llm.staging import n_parts, stage, store
+from tapehouse.llm.staging import broadcast, n_parts, stage, store
 from tapehouse.llm.words import PORTION_BYTES, Words, lower_ascii, split_words
 from tapehouse.operators.joins import lookup
 from tapehouse.sources.scratch import new_path, temporary_copies
@@ -239,7 +239,7 @@ def train(
         known = words.where(f"seen >= {least}").toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
         hashes = known["word"].to_numpy().view(np.uint64)
         ranks = np.argsort(hashes)
-        lexicon = spark.sparkContext.broadcast(Lexicon(hashes[ranks], ranks + UNKNOWN + 1, order))
+        lexicon = broadcast(spark, Lexicon(hashes[ranks], ranks + UNKNOWN + 1, order))
 
         n_shards = n_parts(texts, sum(seen * n_words for seen, n_words in histogram), _GRAMS_PER_SHARD)
         counts = stage(_count_grams(texts, lexicon, n_shards, min_count), "ngram-counts")

@@ -18,7 +18,7 @@ from tapehouse.functions import named
 from tapehouse.llm.arrays import Ragged, bucket_of, changes, look_up, portions, scramble
 from tapehouse.llm.kneser_ney import UNIT, UNKNOWN, Model, in_portions, least_count_within
 from tapehouse.llm.parcels import PARCELS, Route, receive, records
-from tapehouse.llm.staging import n_parts, stage, text_bytes
+from tapehouse.llm.staging import broadcast, n_parts, stage, text_bytes
 from tapehouse.operators.joins import lookup
 
 KEPT_QUANTILE = 0.9
@@ -162,7 +162,7 @@ def perplexities(
     longer = model.weights.where("n > 1")
     histogram = [tuple(row) for row in longer.groupBy("seen").count().collect()]
     least_seen, n_grams = least_count_within(histogram, broadcast_grams), sum(n for _, n in histogram)
-    head = docs.sparkSession.sparkContext.broadcast(_head(model, least_seen, n_grams))
+    head = broadcast(docs.sparkSession, _head(model, least_seen, n_grams))
     n_shards = n_grams // shard_grams + 1
     n_copies = math.ceil(n_parts(docs, text_bytes(docs), _TEXT_BYTES_PER_JOIN) / n_shards)
 

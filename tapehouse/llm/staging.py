@@ -1,8 +1,10 @@
-"""Intermediate tables between the steps of an operator."""
+"""Intermediate tables and broadcasts between the steps of an operator."""
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.session import configured
 from tapehouse.sources.scratch import materialize, write_and_read
@@ -28,6 +30,19 @@ def store(rows: DataFrame, path: str) -> DataFrame:
         return write_and_read(rows, path)
 
 
+@dataclass(frozen=True)
+class _WithItsCode:
+    value: object
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size along with its class, so that executors need not have this package."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def n_parts(rows: DataFrame, amount: int, per_part: int) -> int:
     """Into how many parts to cut ``amount`` so that each holds about ``per_part`` at most and no core is idle."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(amount / per_part))

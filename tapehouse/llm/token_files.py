@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import Ragged, offsets_of, portions
 from tapehouse.llm.parcels import records
-from tapehouse.llm.staging import n_parts, stage, text_bytes
+from tapehouse.llm.staging import broadcast, n_parts, stage, text_bytes
 from tapehouse.llm.stream_vbyte import control_bytes, decode, encode
 from tapehouse.llm.word_encoder import WordEncoder
 from tapehouse.llm.words import PORTION_BYTES
@@ -152,7 +152,7 @@ def write_tokens(
 
     texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "make_valid_utf8(text) AS text")
     dealt = texts.repartitionByRange(n_parts(docs, text_bytes(docs), TASK_BYTES), "doc_id")
-    encoder = spark.sparkContext.broadcast(WordEncoder(tokenizer_path))
+    encoder = broadcast(spark, WordEncoder(tokenizer_path))
     with temporary_copies():
         drafts = _write_drafts(dealt.sortWithinPartitions("doc_id", "text"), workshop_uri, encoder, end_id, file_tokens)
         ids_by_rank = _ids_by_frequency(drafts, _n_ids(encoder, end_id))
