@@ -154,4 +154,4 @@ def account_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's current orders, trades and positions."""
     job = boards.AccountBooks(spark, new_path(spark, "account-books"))
     landing.run_to_end(stream_table(spark, data_dir, "account_events"), job.start)
-    return job.table.read()
+    return job.read()

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.functions import clock, named, one_of
 from tapehouse.operators import accounts, feed_health, quotes, replies
+from tapehouse.operators.joins import newest
 from tapehouse.schemas import CANDLE, TICK_FIELDS, ddl
 from tapehouse.sources.folders import Folder
 from tapehouse.sources.keyed_table import KeyedTable
@@ -59,20 +60,36 @@ class RateMonitor:
 
 
 class AccountBooks:
-    """Every account's current orders, trades and positions, in ``table``."""
+    """Every account's current orders, trades and positions.
+
+    ``daily`` keeps the versions of an entry apart by the date of their event, so past days are never rewritten.
+    """
+
+    _ENTRY = ("account_id", "channel", "id")
 
     def __init__(self, spark: SparkSession, target: str):
-        schema = "account_id BIGINT, channel STRING, id STRING, seq BIGINT, recv_ts TIMESTAMP, payload STRING"
-        keys = ["account_id", "channel", "id"]
-        self.table = KeyedTable(spark, target, schema, keys, newest_by=["seq"], compact_after=_COMPACT_AFTER)
+        self.daily = KeyedTable(
+            spark,
+            target,
+            "account_id BIGINT, channel STRING, id STRING, seq BIGINT, recv_ts TIMESTAMP, payload STRING, date DATE",
+            keys=[*self._ENTRY, "date"],
+            newest_by=["seq"],
+            partition_by={"day": "string(date)"},
+            compact_after=_COMPACT_AFTER,
+        )
 
     def start(self, events: DataFrame, run: Run) -> StreamingQuery:
         """Follow a stream of account events."""
-        return run.start(events, lambda rows: self.table.upsert(accounts.current_entries(rows)))
+        dated = named(date=clock.trade_date("recv_ts"))
+        return run.start(events, lambda rows: self.daily.upsert(accounts.current_entries(rows).select("*", *dated)))
+
+    def read(self) -> DataFrame:
+        """The latest event of every entry."""
+        return newest(self.daily.read().drop("date"), self._ENTRY, by=["seq"])
 
     def find(self, account_id: int, channel: str, entry_id: str | int | None = None) -> DataFrame:
         """One account's book on a channel, or just its entry with the given id."""
-        entries = self.table.read()
+        entries = self.read()
         book = entries.where((entries["account_id"] == account_id) & (entries["channel"] == channel))
         return book if entry_id is None else book.where(book["id"] == str(entry_id))
 

@@ -204,7 +204,16 @@ def test_books_ignore_a_replayed_old_event(spark, tmp_path):
     ]
     Socket(spark, tmp_path, job.start, "account_events").deliver([old, new], [old, *others])
     assert_rows(job.find(1, "OnOrders", 7).select("seq", "payload"), [(2, new[-1])])
-    assert job.table.read().count() == 2
+    assert job.read().count() == 2
+
+
+def test_an_entry_that_changes_on_a_later_day_is_still_one_entry(spark, tmp_path):
+    versions = [(seq, 1, after_open(seq * DAY), "OnPositions", '{"id": "p"}') for seq in (0, 2, 1)]
+    job = boards.AccountBooks(spark, str(tmp_path / "books"))
+    Socket(spark, tmp_path, job.start, "account_events").deliver(*([version] for version in versions))
+    job.daily.compact()
+    assert_rows(job.read().select("id", "seq"), [("p", 2)])
+    assert len(list((tmp_path / "books").glob(f"*/day={OPEN.date()}"))) == 1
 
 
 def complete_quotes(symbol):
