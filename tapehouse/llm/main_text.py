@@ -2,13 +2,16 @@
 
 Each paragraph earns points for its length and commas and passes them to its ancestors, less with every step up.
 A container's points are discounted by the share of its text that lies in links. The best container is kept, along
-with those of its siblings that look like more of the same article.
+with those of its siblings that look like more of the same article. Furniture, which is known by its markup, and reader
+comments, which are also known by their heading or shape, earn nothing and are never kept.
 """
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +26,7 @@ _BLOCKS = _PROSE | frozenset(
     "html body main article section div center details fieldset hr tr td th thead tbody tfoot "
     "nav menu header footer aside form dialog".split()
 )
+_CONTAINERS = _BLOCKS - _PARAGRAPHS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that end open elements of these kinds, and the elements within which they look for them.
 _ENDS_SIBLING = {
@@ -35,17 +39,25 @@ _ENDS_SIBLING = {
     "a": ({"a"}, set()),
 }
 
-# What is never part of an article: by tag, by role, and by a word in a class or id.
+# What is never part of an article: by tag, by role, and by a word in a class, id or label.
 _UNREAD = frozenset("title script style template noscript svg canvas iframe object select textarea button".split())
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-_FURNITURE_ROLES = frozenset("navigation menu menubar banner contentinfo complementary search dialog alert".split())
+_FURNITURE_ROLES = frozenset(
+    "navigation menu menubar banner contentinfo complementary search dialog alertdialog alert".split()
+)
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments "
+    "consent cookie cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+)
+# Class names that describe an element's surroundings, state or topic, such as "has-sidebar" and "comments-open".
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]|\bcomments[-_](?:open|closed)\b")
+_SIDE_COLUMN = re.compile(r"side[-_]?(?:bar|col|column|panel)\b", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    r"\W*(?:(?:\d+ |readers?'? )?(?:comments|kommentare|commentaires|comentarios)\W*\d*"
+    r"|\d+ (?:comment|responses?|reply|replies)|leave a (?:comment|reply))\W*",
+    re.IGNORECASE,
 )
-# Class names that describe an element's surroundings or topic, such as "has-sidebar".
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
@@ -53,7 +65,12 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_WEIGHT = 3
+_HEADLINE_WEIGHT = 1.5
 _SIBLING_SHARE = 0.2
+# How many times better a page must score for containers that are marked as furniture to be read after all.
+_WRAPPER_GAIN = 3
+# A block up to this length may be a name, a date or a title; a longer one is prose.
+_LABEL_CHARS = 40
 
 
 @dataclass(eq=False, slots=True)
@@ -66,7 +83,12 @@ class _Element:
     article: "_Element | None" = None
     unread: bool = False
     furniture: bool = False
-    wraps_article: bool = False
+    header_only: bool = False
+    first_block: int = 0
+    end_block: int = 0
+    n_articles: int = 0
+    has_headline: bool = False
+    titled: bool = False
     n_chars: int = 0
     link_chars: int = 0
     n_links: int = 0
@@ -79,7 +101,37 @@ class _Element:
 
     @property
     def score(self) -> float:
-        return self.points * (1 - self.link_density) * (_ARTICLE_WEIGHT if self.article else 1)
+        weight = (_ARTICLE_WEIGHT if self.article else 1) * (_HEADLINE_WEIGHT if self.titled else 1)
+        return self.points * (1 - self.link_density) * weight
+
+
+@dataclass(frozen=True, slots=True)
+class _Block:
+    element: _Element
+    text: str
+    link_chars: int
+
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in _HEADINGS
+
+    @property
+    def is_prose(self) -> bool:
+        return not self.is_heading and len(self.text) - self.link_chars > _LABEL_CHARS
+
+
+def _furniture_marks(tag: str, given: dict[str, str], in_code: bool) -> set[str]:
+    """What marks an element as furniture. A heading is often named after its text, and code after its syntax."""
+    marks = {tag} & _FURNITURE_TAGS | {given.get("role")} & _FURNITURE_ROLES
+    if not given or in_code or tag == "h1":
+        return marks
+    names = given.get("class", "").split()
+    if tag not in _HEADINGS:
+        label = given.get("aria-label", "").split()
+        names += [given.get("id", ""), *(label if len(label) <= 2 else ())]
+    telling = " ".join(name for name in names if not _DESCRIPTIVE_NAME.search(name))
+    words = _NAME_WORD.findall(_SIDE_COLUMN.sub("sidebar", telling))
+    return marks | _FURNITURE_WORDS.intersection(map(str.lower, words))
 
 
 class _Page(HTMLParser):
@@ -97,16 +149,20 @@ class _Page(HTMLParser):
         self.elements, self._stack, self._wrappers = [root], [root], wrappers
         self._open: dict[str, list[_Element]] = {}
         self._pieces: list[str] = []
-        self.blocks: list[tuple[_Element, str]] = []
+        self._link_chars = 0
+        self.blocks: list[_Block] = []
         self.feed(_OVERLONG_REFERENCE.sub("�", html))
         if not _UNFINISHED_MARKUP.match(self.rawdata):
             self.close()
         self._end_block()
+        for element in self._stack:
+            element.end_block = len(self.blocks)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append((self._stack[-1].block, text))
+            self.blocks.append(_Block(self._stack[-1].block, text, min(self._link_chars, len(text))))
         self._pieces.clear()
+        self._link_chars = 0
 
     def _depth_of(self, tags) -> int:
         """The depth of the innermost open element with one of these tags, 0 if none."""
@@ -118,7 +174,7 @@ class _Page(HTMLParser):
             while len(self._stack) > depth:
                 if self._stack[-1].tag in _BLOCKS:
                     self._end_block()
-                self._open[self._stack.pop().tag].pop()
+                self._open[self._stack.pop().tag].pop().end_block = len(self.blocks)
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS and not self._stack[-1].unread:
@@ -133,20 +189,21 @@ class _Page(HTMLParser):
 
         parent, given = self._stack[-1], {name: value or "" for name, value in attrs}
         element = _Element(tag, parent, f"{given.get('class', '')} {given.get('id', '')}".strip(), len(self._stack))
-        role = given.get("role")
-        is_article = tag in ("article", "main") or role == "main"
-        words = map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", element.names)))
-        marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
-        # An article's own header holds its headline beside bylines and buttons.
-        is_headline = tag == "h1" and parent.tag == "header" and parent.article and not parent.parent.furniture
-        hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", "")) is not None
+        is_article = tag in ("article", "main") or given.get("role") == "main"
+        marks = _furniture_marks(tag, given, bool(self._open.get("pre") or self._open.get("code")))
+        if len(self.elements) in self._wrappers:
+            marks.clear()
+        if "hidden" in given or _HIDING_STYLE.search(given.get("style", "")):
+            marks.add("hidden")
         element.block = element if tag in _BLOCKS else parent.block
         element.article = element if is_article else parent.article
         element.unread = parent.unread or tag in _UNREAD
-        element.furniture = (
-            hidden or (parent.furniture and not is_headline) or (marked and len(self.elements) not in self._wrappers)
-        )
-        element.wraps_article = is_article or tag == "h1"
+        # An article's own header holds its headline beside bylines and buttons.
+        opens_header = marks == {"header"} and parent.article is not None and not parent.furniture
+        element.header_only = opens_header or (parent.header_only and marks <= {"header"})
+        element.furniture = bool(marks) or (parent.furniture and not (tag == "h1" and parent.header_only))
+        element.first_block = len(self.blocks)
+        element.has_headline = tag == "h1"
         element.n_links = int(tag == "a" and not element.furniture)
         self.elements.append(element)
         self._stack.append(element)
@@ -164,25 +221,78 @@ class _Page(HTMLParser):
         element = self._stack[-1]
         if not (element.unread or element.furniture):
             self._pieces.append(data)
-            n_chars = len(data.strip())
-            element.n_chars += n_chars
-            element.link_chars += n_chars if self._open.get("a") else 0
+            if self._open.get("a") and (linked := " ".join(data.split())):
+                self._link_chars += len(linked) + 1
 
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i, report)
 
 
-def _score(page: _Page) -> None:
+def _under_comments_headings(page: _Page, start: int) -> Iterator[tuple[int, int]]:
+    """Ranges of blocks from a heading such as "3 comments" to the next of its rank, or to the end of its container."""
+    while start < len(page.blocks):
+        block, end = page.blocks[start], start + 1
+        is_title = block.is_heading and block.element.tag != "h1" and len(block.text) <= _LABEL_CHARS
+        if is_title and _COMMENTS_HEADING.fullmatch(block.text):
+            container = block.element
+            while container.parent and container.end_block - container.first_block == 1:
+                container = container.parent
+            rank = "h1" if container.first_block == start else block.element.tag
+            following = ((at, page.blocks[at]) for at in range(end, container.end_block))
+            peers = (at for at, other in following if other.is_heading and other.element.tag <= rank)
+            end = next(peers, max(container.end_block, end))
+            yield start, end
+        start = end
+
+
+def _is_post(page: _Page, element: _Element) -> bool:
+    """Whether an element has the shape of a comment: a name or date, then text."""
+    if element.tag not in ("div", "li", "article") or element.end_block - element.first_block < 2:
+        return False
+    first = page.blocks[element.first_block]
+    return not first.is_heading and len(first.text) <= _LABEL_CHARS and first.text[-1] not in ".!?"
+
+
+def _threads(page: _Page, start: int) -> Iterator[tuple[int, int]]:
+    """Ranges of blocks of the containers that hold little but posts, and lie beside the article rather than in it."""
+    n_posts, n_blocks = Counter(), Counter()
+    for element in page.elements[1:]:
+        if element.parent.first_block >= start and _is_post(page, element):
+            n_posts[element.parent] += 1
+            n_blocks[element.parent] += element.end_block - element.first_block
+    with_prose = {block.element.parent for block in page.blocks if block.is_prose and block.element.tag == "p"}
+    for thread, count in n_posts.items():
+        inside = thread.parent in with_prose or (thread.article and thread.article.tag == "article")
+        if count > 1 and not inside and n_blocks[thread] + 1 >= thread.end_block - thread.first_block:
+            yield thread.first_block, thread.end_block
+
+
+def _without_comments(page: _Page) -> list[_Block]:
+    """The blocks that are not reader comments. Those follow some prose, so a forum's thread stays."""
+    start = next((at + 1 for at, block in enumerate(page.blocks) if block.is_prose), len(page.blocks))
+    steps = [0] * (len(page.blocks) + 1)
+    for first, end in (*_under_comments_headings(page, start), *_threads(page, start)):
+        steps[first] += 1
+        steps[end] -= 1
+    return [block for block, covered in zip(page.blocks, accumulate(steps)) if not covered]
+
+
+def _score(page: _Page, blocks: list[_Block]) -> None:
+    earned = Counter()
+    for block in blocks:
+        element, text = block.element, block.text
+        element.n_chars += len(text)
+        element.link_chars += block.link_chars
+        container = element.parent if element.tag in _PARAGRAPHS else element
+        container.titled |= element.tag == "h1" and container.parent is not None
+        earned[container] += min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, ",，、"))
     for element in reversed(page.elements[1:]):
         parent = element.parent
         parent.n_chars += element.n_chars
         parent.link_chars += element.link_chars
         parent.n_links += element.n_links
-        parent.wraps_article |= element.wraps_article
-    earned = Counter()
-    for block, text in page.blocks:
-        points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, ",，、"))
-        earned[block.parent if block.tag in _PARAGRAPHS else block] += points
+        parent.n_articles += 1 if element.article is element else element.n_articles
+        parent.has_headline |= element.has_headline
     for ancestor, points in earned.items():
         for share in _ANCESTOR_SHARES[: ancestor.depth + 1]:
             ancestor.points += points * share
@@ -198,37 +308,60 @@ def _best_container(page: _Page) -> _Element:
     return best
 
 
-def _continues(best: _Element, sibling: _Element) -> bool:
+def _opening_tag(page: _Page, element: _Element) -> str | None:
+    return page.blocks[element.first_block].element.tag if element.end_block > element.first_block else None
+
+
+def _continues(page: _Page, best: _Element, sibling: _Element) -> bool:
+    """Whether a sibling is more of the best container's article, which starts at its headline."""
+    if _opening_tag(page, best) == "h1" and sibling.first_block < best.first_block:
+        return False
     scores_well = sibling.score >= _SIBLING_SHARE * best.score > 0
+    opening = _opening_tag(page, sibling)
+    leads_in = opening == "h1" and sibling.end_block == best.first_block
     if best.article:
-        return scores_well and sibling.article is not None
+        return scores_well and sibling.article is not None and (leads_in or opening not in _HEADINGS)
     alike = (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names != "" or best.tag == "section")
-    return scores_well or ((alike or sibling.tag in _PROSE) and sibling.link_density < 0.25)
+    return scores_well or ((alike or leads_in or sibling.tag in _PROSE) and sibling.link_density < 0.25)
 
 
 def _is_menu(element: _Element) -> bool:
-    return element.tag in _BLOCKS - _PARAGRAPHS and element.n_links > 1 and element.link_density > 0.8
+    return element.tag in _CONTAINERS and element.n_links > 1 and element.link_density > 0.8
 
 
-def _kept_text(page: _Page) -> str:
-    _score(page)
+def _article(page: _Page) -> tuple[list[_Block], float]:
+    """The blocks of a page's article, and the most points that a container has after the discount for links."""
+    blocks = _without_comments(page)
+    _score(page, blocks)
     best = _best_container(page)
     for element in page.elements:
         inherited = element.parent is not None and element.parent.kept
-        chosen = element is best or (element.parent is best.parent and _continues(best, element))
+        chosen = element is best or (element.parent is best.parent and _continues(page, best, element))
         element.kept = (inherited or chosen) and not _is_menu(element)
-    return " ".join(text for block, text in page.blocks if block.kept)
+    top = max(element.points * (1 - element.link_density) for element in page.elements)
+    return [block for block in blocks if block.element.kept], top
+
+
+def _wrappers(page: _Page) -> frozenset[int]:
+    """Furniture that may hold the article: some pages put it into a form, or a container named after its sidebar."""
+    return frozenset(
+        number
+        for number, element in enumerate(page.elements)
+        if element.furniture
+        and element.tag in ("form", "div", "section", "article", "main")
+        and (element.has_headline or element.article is element or element.n_articles == 1)
+    )
 
 
 def extract(html: str) -> str:
     """The article of one page: its blocks in page order, with references decoded and single spaces throughout."""
     page = _Page(html)
-    if text := _kept_text(page):
-        return text
-    # Some pages put everything into a form, or into a container that is named after its menu or sidebar.
-    containers = (entry for entry in enumerate(page.elements) if entry[1].tag in ("form", "div"))
-    page = _Page(html, frozenset(number for number, element in containers if element.wraps_article))
-    return _kept_text(page) if any(block.tag not in _HEADINGS for block, _ in page.blocks) else ""
+    blocks, points = _article(page)
+    if not any(block.is_prose or block.element.article for block in blocks) and (wrappers := _wrappers(page)):
+        unwrapped, more_points = _article(_Page(html, wrappers))
+        if more_points > _WRAPPER_GAIN * points and not all(block.is_heading for block in unwrapped):
+            blocks = unwrapped
+    return " ".join(block.text for block in blocks)
 
 
 def main_text(html: Column | str) -> Column:

@@ -17,6 +17,8 @@ TWO = "Farmers moved their herds uphill, as they do most springs, and waited for
 OTHER = "Something else entirely, with commas, many commas, and enough length to tempt any scorer into keeping it."
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Another story, number {n}, worth reading</a>" for n in range(9)) + "</ul>"
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
+STORY = f"<h1>Flood</h1>{BODY}"
+POSTS = "".join(f"<div><span>reader {n}</span><p>{OTHER}</p></div>" for n in range(8))
 
 
 @pytest.mark.parametrize(
@@ -38,6 +40,57 @@ def test_only_the_article_is_kept(page):
     assert extract(page) == f"{ONE} {TWO}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=content-sidebar-wrap><article>{STORY}</article><aside>{OTHER}</aside></div><div>Imprint</div>",
+        f"<form><div>{STORY}</div></form><div>Imprint</div>",
+        f"<article class='post comments-open'>{STORY}</article>",
+        f"<article><div class=entry-header><h1>Flood</h1>by us</div>{BODY}</article>",
+        f"<article><header><div><h1>Flood</h1></div><nav><h1>Menu</h1></nav></header>{BODY}</article>",
+        f"<article><h1 class=article-header>Flood</h1>{BODY}</article>",
+        f"<article><h2 id=social-life>Flood</h2>{BODY}</article>",
+        f"<article><h1>Flood</h1><p>{ONE}</p><pre><span class='token comment'>{TWO}</span></pre></article>",
+        f"<div><div class=top><h1>Flood</h1></div><div>{BODY}</div></div><div>Imprint</div>",
+        f"<article><h1>Flood</h1><p>{ONE}</article><article><p>{TWO}</article>",
+    ],
+)
+def test_misleading_markup_costs_no_part_of_the_article(page):
+    assert extract(page) == f"Flood {ONE} {TWO}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=a>{STORY}</div><div class=b>{POSTS}</div>",
+        f"<div>{STORY}<div><h3>Kommentare</h3></div><p>{OTHER}<p>{OTHER}</div>",
+        f"<main><article>{STORY}</article><section><h2>8 responses</h2>{POSTS}</section></main>",
+        f"<article>{STORY}<section><h2>Comments (8)</h2>{POSTS}</section></article>",
+        f"<div>{STORY}</div><ol class=commentlist>{f'<li><p>{OTHER}' * 5}</ol>",
+        f"<div>{STORY}</div><div class=side-bar><p>{OTHER}</div>",
+        f"<div class=a><p>{OTHER}</p><button>OK</button></div><div class=b>{STORY}</div>",
+        f"<article>{STORY}</article><article><h2><a href=/>Next</a></h2><p>{OTHER}</article>",
+        f"<article>{STORY}<div aria-label=Advertisement>{OTHER}</div></article>",
+    ],
+)
+def test_comments_notices_and_teasers_go_without_the_usual_names(page):
+    assert extract(page) == f"Flood {ONE} {TWO}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><h1>Forum</h1><div>{POSTS}</div></div>",
+        f"<article>{STORY}<div>{POSTS}</div></article>",
+        f"<div>{STORY}<div>{POSTS}</div></div>",
+        f"<article><h1>Flood</h1><h5>3 comments</h5>{BODY}</article>",
+        f"<article>{STORY}<h2>Comments from the mayor</h2><p>{OTHER}</article>",
+    ],
+)
+def test_text_that_only_resembles_comments_stays(page):
+    assert extract(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
 def test_all_blocks_of_the_article_are_kept_in_order():
     page = (
         f"<article><header><h1>Flood</h1><span>Posted today</span></header><section>{BODY}</section><h2>So</h2>"
@@ -56,7 +109,10 @@ def test_pages_without_an_article(page):
     assert extract(page) == ""
 
 
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>", f"{LINKS}{BODY}<td><div></div><b><br/>") + [*"<>&#;![-x "])))
+TAGS = re.findall("<[^>]*>", f"{LINKS}{STORY}<td><div></div><b><br/><h2></h2><form><article><header><svg>")
+
+
+@given(st.lists(st.sampled_from([*TAGS, *"<>&#;![-x ", ONE, "Comments"])))
 def test_no_tag_soup_fails(pieces):
     text = extract("".join(pieces))
     assert text == " ".join(text.split())
