@@ -178,7 +178,15 @@ def _judge_bucket(parcels: pa.Table, length: int, route: Route) -> pa.Table:
     return route.send(np.concatenate(verdicts), np.concatenate(targets), bucket)
 
 
-def _cut(block: int, docs: pa.Table, parcels: pa.Table, length: int) -> pa.Table:
+def _whole_characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of UTF-8 without the characters that they cover only in part. Those left empty are dropped."""
+    inside_character = np.append(data >> 6 == 0b10, False)
+    for _ in range(3):
+        starts, ends = starts + inside_character[starts], ends - inside_character[ends]
+    return starts[starts < ends], ends[starts < ends]
+
+
+def _cut(block: int, docs: pa.Table, parcels: pa.Table, length: int, whole_characters: bool) -> pa.Table:
     texts, verdicts = Ragged.of_binary(docs["text"]), receive(parcels, _VERDICT)[0]
     repeated = np.zeros(len(texts.values), bool)
     certain = verdicts["like"] == _REPEATS
@@ -189,6 +197,9 @@ def _cut(block: int, docs: pa.Table, parcels: pa.Table, length: int) -> pa.Table
 
     edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
     rows, starts, ends = merge_spans(texts.rows_at(edges[::2]), edges[::2], edges[1::2] + length - 1)
+    if whole_characters:
+        starts, ends = _whole_characters(texts.values, starts, ends)
+        rows = texts.rows_at(starts)
     spans = Ragged.grouped(rows, ends - starts, len(texts))
     n_removed = spans.total(spans.values)
     stretches = np.diff(np.stack([starts, ends], 1).ravel(), prepend=0, append=len(texts.values))
@@ -205,14 +216,20 @@ def _cut(block: int, docs: pa.Table, parcels: pa.Table, length: int) -> pa.Table
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, block_bytes: int = BLOCK_BYTES, common_anchor: int = COMMON_ANCHOR
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    block_bytes: int = BLOCK_BYTES,
+    common_anchor: int = COMMON_ANCHOR,
+    *,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Cut every byte that lies in ``min_length`` bytes of UTF-8 which a document with a smaller id has too.
 
     One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, the ``removed`` spans ``start, end`` and the
     ``kept`` bytes, which may end within a character. Everything is judged on the input, and no match crosses the end
     of a document. Rows with the same id cut nothing from each other, and rows without one neither cut nor are cut.
-    The last two arguments only shape the tasks.
+    With ``whole_characters``, a character stays unless all its bytes would go. ``block_bytes`` and ``common_anchor``
+    only shape the tasks.
     """
     if min_length < 2:
         raise ValueError("A repeat must be at least two bytes long.")
@@ -222,4 +239,9 @@ def remove_repeats(
     sending = partial(_send_excerpts, length=min_length, common=common_anchor, route=route)
     excerpts = route.delivered(blocks.visit(counts, sending, PARCELS))
     verdicts = excerpts.applyInArrow(lambda parcels: _judge_bucket(parcels, min_length, route), PARCELS)
-    return blocks.visit(verdicts, partial(_cut, length=min_length), _RESULT)
+    return blocks.visit(verdicts, partial(_cut, length=min_length, whole_characters=whole_characters), _RESULT)
+
+
+def deduplicated_texts(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """``doc_id, text`` for every row, with its repeats cut between characters. A null text becomes empty."""
+    return remove_repeats(docs, min_length, whole_characters=True).selectExpr("doc_id", "cast(kept AS string) AS text")

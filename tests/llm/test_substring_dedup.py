@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tapehouse.llm import queries
-from tapehouse.llm.substring_dedup import remove_repeats
+from tapehouse.llm.substring_dedup import deduplicated_texts, remove_repeats
 from tapehouse.llm.suffix_sort import PRIME, SuffixSorter
 from tests.llm.corpora import documents, odd_rows, prose, stored
 from tests.support import assert_rows, final_plan, tuples
@@ -85,3 +85,11 @@ def test_query_on_the_sample_corpus(spark, data_dir):
     expected = brute_force(stored(data_dir, "documents", "doc_id", "text"), 50)
     digested = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in expected]
     assert_rows(queries.repeated_passages(spark, data_dir), digested)
+
+
+def test_texts_are_cut_between_characters(spark):
+    # "é" ends with the same byte as "ĩ" and starts with the same as "è", so the repeated bytes reach into both.
+    rows = [(1, "ésharedé"), (2, "ĩsharedè"), (3, "ésharedé"), (4, None), (5, "😀"), (6, "😁")]
+    expected = [(1, "ésharedé"), (2, "ĩè"), (3, ""), (4, ""), (5, "😀"), (6, "😁")]
+    assert_rows(deduplicated_texts(documents(spark, rows), min_length=3), expected)
+    assert deduplicated_texts(documents(spark, [])).count() == 0
