@@ -14,11 +14,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from tapehouse.functions import named
 from tapehouse.llm.arrays import Ragged, changes, look_up, offsets_of, portions, ranges, scramble
@@ -85,6 +86,24 @@ class Model:
     weights: DataFrame
     token_weight: int
 
+    def save(self, folder: str) -> None:
+        """Write the model as Parquet tables into a new folder. The ``settings`` come last, so they mark it as whole."""
+        spark, lexicon = self.weights.sparkSession, self.lexicon.value
+        store(self.weights, f"{folder}/weights")
+        words = pa.table({"hash": lexicon.hashes.view(np.int64), "id": lexicon.ids})
+        store(spark.createDataFrame(words), f"{folder}/lexicon")
+        settings = pa.table({"order": [lexicon.order], "token_weight": [self.token_weight]})
+        store(spark.createDataFrame(settings), f"{folder}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """A saved model. Only its lexicon, which ``train`` has bounded, is read into memory."""
+        settings, words = spark.read.parquet(f"{folder}/settings").first(), spark.read.parquet(f"{folder}/lexicon")
+        hashes, ids = (column.to_numpy() for column in words.select("hash", "id").toArrow().columns)
+        by_hash = np.argsort(hashes.view(np.uint64))
+        lexicon = Lexicon(hashes.view(np.uint64)[by_hash], ids[by_hash], settings.order)
+        return cls(broadcast(spark, lexicon), spark.read.parquet(f"{folder}/weights"), settings.token_weight)
+
 
 def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Rows with a bounded amount of text, and those texts."""
