@@ -17,7 +17,7 @@ from tapehouse.functions import clock, named
 from tapehouse.schemas import BAR_VALUES
 from tapehouse.sources.folders import Folder, open_file_system, replacing
 from tapehouse.sources.scratch import materialize
-from tapehouse.sources.symbol_files import claim_stem, list_files, reading_tasks
+from tapehouse.sources.symbol_files import claim_stem, file_version, list_files, reading_tasks
 
 HEADER = b"timestamp,open,high,low,close,volume\n"
 BLOCK_BYTES = 4 << 20
@@ -30,6 +30,7 @@ _TIME_BYTES = 31
 _NUMBER = rb"[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|Infinity|inf)"
 _LINES = re.compile(rb"(?:%b(?:,(?:%b)?+){%d}(?:\r?\n|\Z))*+" % (_TIME, _NUMBER, len(BAR_VALUES)))
 
+_MANIFEST = "file_name STRING, symbol STRING, n_lines BIGINT, file_version STRING, last_second BIGINT"
 _PIECE = "name STRING, symbol STRING, first_time BIGINT, last_time BIGINT, n_lines BIGINT, n_bytes BIGINT, piece BINARY"
 
 
@@ -141,7 +142,8 @@ def write_files(bars: DataFrame, folder: str, file_name: str, packaging: Packagi
     """Write one time-sorted file per symbol, named by the SQL expression ``file_name``, replacing any old one.
 
     A file has to be written by one task, but that task only strings finished pieces together. A name that no
-    file can have, or that several symbols share, gives way to a substitute. Returns ``file_name, symbol, n_lines``.
+    file can have, or that several symbols share, gives way to a substitute. Returns ``file_name, symbol, n_lines``,
+    the ``file_version`` and the Unix time ``last_second`` of the last line.
     """
     target = Folder(bars.sparkSession, folder)
     target.create()
@@ -150,23 +152,33 @@ def write_files(bars: DataFrame, folder: str, file_name: str, packaging: Packagi
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_file_system(uri)
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for (usual, symbol, n_lines, n_bytes), pieces in groupby(rows, lambda row: tuple(row["file"].values())):
+        for file, pieces in groupby(rows, lambda row: row["file"]):
+            usual, symbol, n_lines, n_bytes, last_time = file.values()
             name = claim_stem(system, root, symbol, usual, packaging.suffix)
-            with replacing(system, f"{root}/{name}{packaging.suffix}") as output:
+            file_name = name + packaging.suffix
+            with replacing(system, f"{root}/{file_name}") as output:
                 output.write(packaging.opening(name, n_bytes) + packaging.encode(HEADER))
                 output.writelines(row["piece"] for row in pieces)
                 output.write(packaging.closing(n_bytes))
-            yield pa.record_batch({"file_name": [name + packaging.suffix], "symbol": [symbol], "n_lines": [n_lines]})
+            yield pa.record_batch(
+                {
+                    "file_name": [file_name],
+                    "symbol": [symbol],
+                    "n_lines": [n_lines],
+                    "file_version": [file_version(system.get_file_info(f"{root}/{file_name}"))],
+                    "last_second": [last_time // 1_000_000],
+                }
+            )
 
     per_name, per_file = "OVER (PARTITION BY name)", "OVER (PARTITION BY name, symbol)"
-    file = f"struct(own_name, symbol, sum(n_lines) {per_file}, sum(n_bytes) {per_file} + {len(HEADER)})"
+    totals = f"sum(n_lines) {per_file}, sum(n_bytes) {per_file} + {len(HEADER)}, max(last_time) {per_file}"
     manifest = (
         _encoded_pieces(bars.select("symbol", "ts", *BAR_VALUES, *named(name=file_name)), packaging)
         .select("*", *named(own_name=f"if(min(symbol) {per_name} = max(symbol) {per_name}, name, NULL)"))
-        .select("*", *named(file=file))
+        .select("*", *named(file=f"struct(own_name, symbol, {totals})"))
         .sortWithinPartitions("name", "symbol", "first_time", "last_time")
         .select("file", "piece")
-        .mapInArrow(assemble, "file_name STRING, symbol STRING, n_lines BIGINT")
+        .mapInArrow(assemble, _MANIFEST)
     )
     return materialize(manifest, "manifest")
 

@@ -19,8 +19,8 @@ MAX_STEM_BYTES = 240
 _RECORD_SUFFIX = ".symbol"
 _BYTES_PER_TASK = 16 << 20
 _BYTES_PER_OPENING = 16 << 10
-_FILES = "path STRING, n_bytes BIGINT, symbol STRING"
-_FILES_IN_ARROW = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "symbol": pa.string()})
+_FILES = "path STRING, file_version STRING, symbol STRING, n_bytes BIGINT"
+_FILES_IN_ARROW = pa.schema(dict.fromkeys(("path", "file_version", "symbol"), pa.string()) | {"n_bytes": pa.int64()})
 
 
 def substitute_stem(symbol: str) -> str:
@@ -43,21 +43,31 @@ def claim_stem(system: arrow_fs.FileSystem, folder: str, symbol: str, usual: str
     return substitute
 
 
+def file_version(entry: arrow_fs.FileInfo) -> str:
+    """A file's size and modification time, which change when it is written again."""
+    return f"{entry.size}:{entry.mtime_ns}"
+
+
+def _described(entry: arrow_fs.FileInfo, prefix: str, symbol: str | None) -> dict:
+    path = prefix + entry.base_name
+    return {"path": path, "file_version": file_version(entry), "symbol": symbol, "n_bytes": entry.size}
+
+
 def _listing(uri: str, prefix: str, suffix: str) -> Iterator[dict]:
     system, root = open_file_system(uri)
     entries = system.get_file_info(arrow_fs.FileSelector(f"{root}/{prefix}", allow_not_found=True))
-    sizes = {entry.base_name: entry.size for entry in entries if entry.is_file}
-    for name, n_bytes in sizes.items():
+    files = {entry.base_name: entry for entry in entries if entry.is_file}
+    for name, entry in files.items():
         if name.endswith(suffix):
             record, symbol = name.removesuffix(suffix) + _RECORD_SUFFIX, None
-            if record in sizes:
+            if record in files:
                 with system.open_input_file(f"{root}/{prefix}{record}") as text:
                     symbol = text.read().decode()
-            yield {"path": prefix + name, "n_bytes": n_bytes, "symbol": symbol}
+            yield _described(entry, prefix, symbol)
 
 
 def list_files(spark: SparkSession, root: str, prefixes: Sequence[str], suffix: str) -> DataFrame:
-    """``path``, ``n_bytes`` and, for a substitute, the ``symbol`` of the files in some folders below ``root``.
+    """``path, file_version, n_bytes`` and, for a substitute, the ``symbol`` of the files in some folders below ``root``.
 
     A prefix is empty or a folder's name and a slash. Spark's own listing would go through one process, and would
     leave out empty files and names that start with an underscore.
@@ -83,7 +93,7 @@ def find_files(stems: DataFrame, root: str, prefix: str, suffix: str) -> DataFra
             for symbol, usual in zip(batch["symbol"].to_pylist(), batch["stem"].to_pylist()):
                 for stem in filter(fits, (substitute_stem(symbol), usual)):
                     if (entry := system.get_file_info(f"{location}/{prefix}{stem}{suffix}")).is_file:
-                        found.append({"path": prefix + entry.base_name, "n_bytes": entry.size, "symbol": symbol})
+                        found.append(_described(entry, prefix, symbol))
                         break
             yield pa.RecordBatch.from_pylist(found, _FILES_IN_ARROW)
 
