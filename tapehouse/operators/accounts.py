@@ -148,7 +148,6 @@ def slippage(events: DataFrame, ticks: DataFrame) -> DataFrame:
     mids = ticks.where(TWO_SIDED_BOOK).select("symbol", "recv_ts", "tick_id", *named(mid=book.MID))
     n_rows = events.select("recv_ts").union(ticks.select("recv_ts")).count()
     return with_recent_tick(trades, mids, "symbol", "first_seq", n_rows).select(
-        *terms, *named(
-            traded_at="recv_ts", mid="match.mid", slippage_bps="10000 * side * (price - match.mid) / match.mid"
-        )
+        *terms,
+        *named(traded_at="recv_ts", mid="match.mid", slippage_bps="10000 * side * (price - match.mid) / match.mid"),
     )

@@ -115,9 +115,8 @@ def silences(signs: DataFrame, n_rows: int | None = None, min_seconds: int = 300
     """The ``signs_of_life`` that end a pause of more than ``min_seconds`` within a date."""
     ordered = Timeline.of(signs, _SYMBOL_DAY, ["seq"], n_rows).running(silent_from=highest_before("recv_ts"))
     pauses = ordered.rows.select(
-        "seq", "symbol", "silent_from", "recv_ts", *named(
-            silent_seconds=clock.seconds_between("silent_from", "recv_ts")
-        )
+        "seq", "symbol", "silent_from", "recv_ts",
+        *named(silent_seconds=clock.seconds_between("silent_from", "recv_ts")),
     )
     return pauses.where(f"silent_seconds > {min_seconds}")
 

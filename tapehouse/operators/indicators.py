@@ -80,9 +80,8 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
         signal_slow=("ema_slow", signal_alpha),
     )
     return smoothed.where("NOT is_history").select(
-        "symbol", "ts", "ema_fast", "ema_slow", *named(
-            macd="ema_fast - ema_slow", signal_line="signal_fast - signal_slow"
-        )
+        "symbol", "ts", "ema_fast", "ema_slow",
+        *named(macd="ema_fast - ema_slow", signal_line="signal_fast - signal_slow"),
     )
 
 

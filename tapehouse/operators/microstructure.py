@@ -95,9 +95,8 @@ def futures_basis(ticks: DataFrame, index_ticks: DataFrame) -> DataFrame:
     )
     known_indices = indices.selectExpr("symbol AS index", "symbol AS known_index").distinct()
     probes = lookup(futures, known_indices, ["index"]).select(
-        "tick_id", "symbol", "recv_ts", "ltp", *named(
-            spot=f"coalesce(known_index, {tickers.equity_symbol('underlying')})"
-        )
+        "tick_id", "symbol", "recv_ts", "ltp",
+        *named(spot=f"coalesce(known_index, {tickers.equity_symbol('underlying')})"),
     )
     n_rows = ticks.select("tick_id").union(index_ticks.select("tick_id")).count()
     return with_recent_tick(probes, spots, "spot", "tick_id", n_rows).select(
