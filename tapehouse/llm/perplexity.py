@@ -8,11 +8,12 @@ Bloom filter of bounded size has held back most n-grams that the model lacks.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tapehouse.functions import named
 from tapehouse.llm.arrays import Ragged, bucket_of, changes, look_up, portions, scramble
@@ -20,17 +21,21 @@ from tapehouse.llm.kneser_ney import UNIT, UNKNOWN, Model, in_portions, least_co
 from tapehouse.llm.parcels import PARCELS, Route, receive, records
 from tapehouse.llm.staging import broadcast, n_parts, stage, text_bytes
 from tapehouse.operators.joins import lookup
+from tapehouse.sources.scratch import temporary_copies
 
 KEPT_QUANTILE = 0.9
 BROADCAST_GRAMS = 1 << 16
 SHARD_GRAMS = 1 << 20
+# The Bloom filter has two bytes per n-gram up to this size. Beyond it, more n-grams are sent to the shards in vain.
+FILTER_BYTES = 64 << 20
 
-_MAX_FILTER_WORDS = 1 << 21
+_BATCHES_DEALT_AT_ONCE = 100
 _TEXT_BYTES_PER_JOIN = 64 << 20
 _JOINED_AT_ONCE_BYTES = 2 << 20
 # Thresholds are exact quantiles of the log-perplexity cut to so many steps per unit.
 _STEPS = 1000
 _NO_ID = np.iinfo(np.int64).min
+_GRAM = np.dtype([("gram", "<i8")])
 _WEIGHT = np.dtype([("gram", "<i8"), ("weight", "<i4")])
 _QUESTION = np.dtype([("gram", "<i8"), ("doc_id", "<i8")])
 _ANSWER = np.dtype([("doc_id", "<i8"), ("weight", "<i8")])
@@ -44,6 +49,12 @@ def _filter_bits(grams: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarra
     return bucket_of(hashes, n_words), (first | second | third).view(np.int64)
 
 
+def may_hold(bloom: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Whether each n-gram passes a ``bloom_filter``."""
+    words, bits = _filter_bits(grams, len(bloom))
+    return bloom[words] & bits == bits
+
+
 @dataclass(frozen=True)
 class _Head:
     """What every task knows of the model."""
@@ -55,28 +66,48 @@ class _Head:
 
     def split(self, grams: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Each text's sum of the weights known here, and the places of the n-grams that a shard may know."""
-        words, bits = _filter_bits(grams.values, len(self.bloom))
-        maybe = np.flatnonzero(self.bloom[words] & bits == bits)
+        maybe = np.flatnonzero(may_hold(self.bloom, grams.values))
         found = look_up(self.grams, self.weights, grams.values[maybe], _NO_ID)
-        weights = np.zeros(len(bits), np.int64)
+        weights = np.zeros(len(grams.values), np.int64)
         weights[maybe] = np.where(found == _NO_ID, 0, found)
         return grams.total(weights), maybe[found == _NO_ID]
 
 
-def _head(model: Model, least_seen: int, n_grams: int) -> _Head:
-    n_words = min(n_grams // 4 + 1, _MAX_FILTER_WORDS)
+def _dealt(weights: DataFrame, dtype: np.dtype, route: Route) -> GroupedData:
+    """The rows as records of ``dtype``, grouped by the target that the hash of their n-gram picks."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_DEALT_AT_ONCE)):
+            entries = records(dtype, **{name: rows[name] for name in dtype.names})
+            yield from route.scatter(entries, scramble(entries["gram"])).to_batches()
+
+    return route.delivered(weights.select(*dtype.names).mapInArrow(deal, PARCELS))
+
 
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(n_words, np.int64)
-        for batch in batches:
-            np.bitwise_or.at(own, *_filter_bits(batch["gram"].to_numpy(), n_words))
-        yield pa.record_batch({"word": np.flatnonzero(own), "bits": own[own != 0]})
+def bloom_filter(weights: DataFrame, n_grams: int, max_bytes: int = FILTER_BYTES) -> np.ndarray:
+    """The 64-bit words of a filter that lets the ``gram`` of each of ``n_grams`` rows pass; see ``may_hold``.
+
+    It is built in slices. The high bits of a hash pick both its slice and its word, so no two tasks share a word.
+    """
+    n_words = max(min(2 * n_grams, max_bytes) // 8, 1)
+    n_slices = min(n_parts(weights, n_grams, SHARD_GRAMS), n_words)
+    width = n_words // n_slices
+
+    def fill(parcels: pa.Table) -> pa.Table:
+        words, bits = _filter_bits(receive(parcels, _GRAM)[0]["gram"], n_slices * width)
+        filled = np.zeros(width, np.int64)
+        np.bitwise_or.at(filled, words % width, bits)
+        return pa.table({"slice": parcels["target"][:1], "words": [filled.tobytes()]})
+
+    dealt = _dealt(weights, _GRAM, Route.to(weights.sparkSession, n_slices))
+    with temporary_copies():
+        slices = stage(dealt.applyInArrow(fill, "slice int, words binary"), "bloom-filter").toArrow()
+    bloom = np.zeros((n_slices, width), np.int64)
+    bloom[slices["slice"].to_numpy()] = Ragged.of_binary(slices["words"], np.int64).values.reshape(-1, width)
+    return bloom.ravel()
 
-    parts = model.weights.where("n > 1").select("gram").mapInArrow(set_bits, "word bigint, bits bigint")
-    united = parts.groupBy("word").agg(*named(bits="bit_or(bits)")).toArrow()
-    bloom = np.zeros(n_words, np.int64)
-    bloom[united["word"].to_numpy()] = united["bits"].to_numpy()
 
+def _head(model: Model, least_seen: int, bloom: np.ndarray) -> _Head:
     known = model.weights.where(f"n = 1 OR seen >= {least_seen}").select("gram", "weight").toArrow().sort_by("gram")
     grams, weights = known["gram"].to_numpy(), known["weight"].to_numpy()
     word_ids = np.arange(len(model.lexicon.value.ids) + UNKNOWN + 1)
@@ -109,12 +140,6 @@ def _questions(docs: DataFrame, model: Model, head: Broadcast, route: Route, n_s
 
 def _shards(weights: DataFrame, n_shards: int, n_copies: int) -> DataFrame:
     """The weights as one sorted parcel per shard. Each has several copies, which share its questions."""
-    route = Route.to(weights.sparkSession, n_shards)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = records(_WEIGHT, gram=batch["gram"], weight=batch["weight"])
-            yield from route.scatter(entries, scramble(entries["gram"])).to_batches()
 
     def whole(parcels: pa.Table) -> pa.Table:
         entries = receive(parcels, _WEIGHT)[0]
@@ -122,7 +147,7 @@ def _shards(weights: DataFrame, n_shards: int, n_copies: int) -> DataFrame:
         return Route(n_shards, width=1).scatter(ordered, scramble(ordered["gram"]))
 
     copies = f"explode(sequence(target * {n_copies}, (target + 1) * {n_copies} - 1)) AS copy"
-    shards = route.delivered(weights.select("gram", "weight").mapInArrow(deal, PARCELS)).applyInArrow(whole, PARCELS)
+    shards = _dealt(weights, _WEIGHT, Route.to(weights.sparkSession, n_shards)).applyInArrow(whole, PARCELS)
     return shards.selectExpr(copies, "* EXCEPT (target)").withColumnRenamed("copy", "target")
 
 
@@ -152,17 +177,21 @@ def _add_up(received: pa.Table) -> pa.Table:
 
 
 def perplexities(
-    docs: DataFrame, model: Model, broadcast_grams: int = BROADCAST_GRAMS, shard_grams: int = SHARD_GRAMS
+    docs: DataFrame,
+    model: Model,
+    broadcast_grams: int = BROADCAST_GRAMS,
+    shard_grams: int = SHARD_GRAMS,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``lang``, ``n_tokens`` (its words and its end) and ``perplexity``.
 
     A null or empty text is scored on its end alone. Rows with the same id, or with none, are scored together as one
-    document with the least of their languages. The last two arguments do not affect the result.
+    document with the least of their languages. The last three arguments do not affect the result.
     """
     longer = model.weights.where("n > 1")
     histogram = [tuple(row) for row in longer.groupBy("seen").count().collect()]
     least_seen, n_grams = least_count_within(histogram, broadcast_grams), sum(n for _, n in histogram)
-    head = broadcast(docs.sparkSession, _head(model, least_seen, n_grams))
+    head = broadcast(docs.sparkSession, _head(model, least_seen, bloom_filter(longer, n_grams, filter_bytes)))
     n_shards = n_grams // shard_grams + 1
     n_copies = math.ceil(n_parts(docs, text_bytes(docs), _TEXT_BYTES_PER_JOIN) / n_shards)
 
