@@ -34,6 +34,7 @@ _TEXT_BYTES_PER_JOIN = 64 << 20
 _JOINED_AT_ONCE_BYTES = 2 << 20
 # Thresholds are exact quantiles of the log-perplexity cut to so many steps per unit.
 _STEPS = 1000
+_STEPS_PER_BAND = 128
 _NO_ID = np.iinfo(np.int64).min
 _GRAM = np.dtype([("gram", "<i8")])
 _WEIGHT = np.dtype([("gram", "<i8"), ("weight", "<i4")])
@@ -207,6 +208,18 @@ def perplexities(
     )
 
 
+def _cumulative_shares(placed: DataFrame) -> DataFrame:
+    """Per ``lang`` and ``step``, the ``share`` of the language's documents at or below it.
+
+    Steps are summed within bands, so a language's own task sees only one row per band.
+    """
+    histogram = placed.groupBy("lang", "step").count().selectExpr("*", f"floor(step / {_STEPS_PER_BAND}) AS band")
+    bands = histogram.groupBy("lang", "band").agg(*named(n="sum(count)"))
+    sums = named(below="sum(n) OVER (PARTITION BY lang ORDER BY band) - n", total="sum(n) OVER (PARTITION BY lang)")
+    share = "(below + sum(count) OVER (PARTITION BY lang, band ORDER BY step)) / total AS share"
+    return lookup(histogram, bands.select("lang", "band", *sums), ["lang", "band"]).selectExpr("lang", "step", share)
+
+
 def classify(scores: DataFrame, kept_quantile: float = KEPT_QUANTILE) -> DataFrame:
     """Add to ``perplexities`` their language's ``threshold``, the verdict ``kept`` and a ``bucket``.
 
@@ -214,11 +227,9 @@ def classify(scores: DataFrame, kept_quantile: float = KEPT_QUANTILE) -> DataFra
     or below it are kept, so ties stay together. The buckets ``head``, ``middle`` and ``tail`` are the thirds.
     """
     placed = stage(scores.selectExpr("*", f"ceil(ln(perplexity) * {_STEPS}) AS step"), "perplexities")
-    histogram = placed.groupBy("lang", "step").count()
-    reached = "sum(count) OVER (PARTITION BY lang ORDER BY step) / sum(count) OVER (PARTITION BY lang) AS share"
     quantiles = {"head": 1 / 3, "middle": 2 / 3, "limit": kept_quantile}
     limits = named(**{name: f"min(step) FILTER (WHERE share >= {share}d)" for name, share in quantiles.items()})
-    judged = lookup(placed, histogram.selectExpr("*", reached).groupBy("lang").agg(*limits), ["lang"])
+    judged = lookup(placed, _cumulative_shares(placed).groupBy("lang").agg(*limits), ["lang"])
     return judged.select(
         *scores.columns,
         *named(
