@@ -7,11 +7,11 @@ discounts, for counts of 1, 2 and more. N-grams seen fewer than ``min_count`` ti
 
 Written as a product over the orders, a text's log-probability is a sum with one *weight* per n-gram that it contains:
 what the n-gram gains over backing off, plus its own backoff as the context of the next word. The model is that table of
-weights, so scoring is a join of n-gram counts with it.
+weights, so scoring is a join of n-gram counts with it. Its rows of order 1 are the vocabulary, which has no bound.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -22,23 +22,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from tapehouse.functions import named
-from tapehouse.llm.arrays import Ragged, changes, look_up, offsets_of, portions, ranges, scramble
+from tapehouse.llm.arrays import FOLD, Ragged, bucket_of, changes, look_up, offsets_of, portions, ranges, scramble
 from tapehouse.llm.parcels import PARCELS, Route, receive, records
 from tapehouse.llm.staging import broadcast, n_parts, stage, store
 from tapehouse.llm.words import PORTION_BYTES, Words, lower_ascii, split_words
-from tapehouse.operators.joins import lookup
 from tapehouse.sources.scratch import new_path, temporary_copies
 
 ORDER = 3
-VOCABULARY_SIZE = 250_000
+# So many of the commonest words get short numbers, which keep the shuffles small. Scores do not depend on it.
+NUMBERED_WORDS = 250_000
 MIN_COUNT = 2
 # Weights are whole millionths of a natural logarithm, so that their sums do not depend on the order of adding.
 UNIT = 1_000_000
 
-START, END, UNKNOWN = 1, 2, 3
+START, END = 1, 2
+_HASHED = np.iinfo(np.int64).min
 _GRAMS_PER_SHARD = 1 << 19
-# Of an n-gram: how often it was seen, its count in the sense of the model, and the total of those it is the context of.
-_COUNTS = np.dtype([("gram", "<i8"), ("seen", "<i8"), ("count", "<i8"), ("total", "<i8")])
+# Discounts are whole multiples of this share of a count, so that their sums are exact too.
+_GRAIN = 2.0**-24
+# Of an n-gram: how often it was seen and its count in the sense of the model. Of those that it is the context of: the
+# total of their counts, and how many grains of it they spare for the backoff.
+_TALLIES = ("seen", "count", "total", "spare")
+# What an n-gram needs from the order below: the probability of its suffix and the tallies of its context.
+_LOWER = np.dtype([("p", "<f4"), ("total", "<i8"), ("spare", "<i8")])
+_WEIGHTS = "n int, gram bigint, seen bigint, weight bigint"
 
 
 def _words(texts: Ragged) -> Words:
@@ -47,7 +54,11 @@ def _words(texts: Ragged) -> Words:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Numbers for words, by their sorted hashes. An n-gram is the numbers of its words, side by side in one integer."""
+    """Keys for all words and n-grams. The commonest words have numbers, found here by their sorted hashes.
+
+    An n-gram of such words is their numbers, side by side in one integer. Any other word, and any n-gram that has
+    one, is a 64-bit hash with the sign bit set.
+    """
 
     hashes: np.ndarray
     ids: np.ndarray
@@ -58,24 +69,33 @@ class Lexicon:
         """The width of a word in an n-gram."""
         return 63 // self.order
 
-    def suffix_mask(self, n: int) -> int:
-        """What leaves the last ``n`` words of an n-gram."""
-        return (1 << self.bits * n) - 1
-
-    def grams(self, texts: Ragged) -> list[Ragged]:
-        """For each order from 1, the n-grams that end just before each text, at each of its words, and at its end."""
+    def keys(self, words: np.ndarray) -> np.ndarray:
+        """The key of each n-gram, which is given as a row of the keys of its words."""
+        keys = words[:, 0]
+        for word in words.T[1:]:
+            hashed = np.flatnonzero(keys | word < 0)
+            hashes = scramble(scramble(keys[hashed]) * FOLD + word[hashed].view(np.uint64))
+            keys = keys << self.bits | word
+            keys[hashed] = hashes.view(np.int64) | _HASHED
+        return keys
+
+    def windows(self, texts: Ragged) -> Ragged:
+        """The longest ``grams`` of each text, as rows of the keys of their words."""
         words = _words(texts)
-        lengths = words.ids.lengths
+        lengths, hashes = words.ids.lengths, words.hashes()
         padded = offsets_of(lengths + self.order + 1)
         tokens = np.full(padded[-1], START, np.int64)
-        known = look_up(self.hashes, self.ids, words.hashes(), UNKNOWN)
-        tokens[ranges(padded[:-1] + self.order, lengths)] = known[words.ids.values]
+        ids = look_up(self.hashes, self.ids, hashes, 0)
+        keys = np.where(ids > 0, ids, hashes.view(np.int64) | _HASHED)
+        tokens[ranges(padded[:-1] + self.order, lengths)] = keys[words.ids.values]
         tokens[padded[1:] - 1] = END
-        last, offsets = ranges(padded[:-1] + self.order - 1, lengths + 2), offsets_of(lengths + 2)
-        grams = [tokens[last]]
-        for n in range(1, self.order):
-            grams.append(grams[-1] | tokens[last - n] << self.bits * n)
-        return [Ragged(values, offsets) for values in grams]
+        first = ranges(padded[:-1], lengths + 2)
+        return Ragged(np.stack([tokens[first + place] for place in range(self.order)]).T, offsets_of(lengths + 2))
+
+    def grams(self, texts: Ragged) -> list[Ragged]:
+        """For each order from 1, the n-grams that end just before each text, at each of its words, and at its end."""
+        windows = self.windows(texts)
+        return [Ragged(self.keys(windows.values[:, -n:]), windows.offsets) for n in range(1, self.order + 1)]
 
 
 @dataclass(frozen=True)
@@ -92,13 +112,16 @@ class Model:
         store(self.weights, f"{folder}/weights")
         words = pa.table({"hash": lexicon.hashes.view(np.int64), "id": lexicon.ids})
         store(spark.createDataFrame(words), f"{folder}/lexicon")
-        settings = pa.table({"order": [lexicon.order], "token_weight": [self.token_weight]})
+        settings = pa.table({"order": [lexicon.order], "token_weight": [self.token_weight], "all_words": [True]})
         store(spark.createDataFrame(settings), f"{folder}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """A saved model. Only its lexicon, which ``train`` has bounded, is read into memory."""
-        settings, words = spark.read.parquet(f"{folder}/settings").first(), spark.read.parquet(f"{folder}/lexicon")
+        settings = spark.read.parquet(f"{folder}/settings").first()
+        if "all_words" not in settings:
+            raise ValueError("This model has one key for all its rare words, and has to be trained again.")
+        words = spark.read.parquet(f"{folder}/lexicon")
         hashes, ids = (column.to_numpy() for column in words.select("hash", "id").toArrow().columns)
         by_hash = np.argsort(hashes.view(np.uint64))
         lexicon = Lexicon(hashes.view(np.uint64)[by_hash], ids[by_hash], settings.order)
@@ -129,56 +152,79 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.hashes().view(np.int64), "seen": np.bincount(words.ids.values)})
 
 
-def _summed(counts: np.ndarray) -> np.ndarray:
-    order = np.argsort(counts["gram"])
-    grams = counts["gram"][order]
-    firsts = np.flatnonzero(changes(grams))
-    sums = {name: np.add.reduceat(counts[name][order], firsts) for name in ("seen", "count", "total")}
-    return records(_COUNTS, gram=grams[firsts], **sums)
+def _counts_type(n: int) -> np.dtype:
+    return np.dtype([("words", "<i8", (n,)), *((name, "<i8") for name in _TALLIES)])
 
 
-def _count_grams(texts: DataFrame, lexicon: Broadcast, n_shards: int, min_count: int) -> DataFrame:
-    """``n, gram, seen, count, total, copies`` for every order, each derived from the one above it.
+def _summed(lexicon: Lexicon, words: np.ndarray, **tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One record per distinct row of ``words`` with the sums of its tallies, and the place of each row among them."""
+    keys = lexicon.keys(words)
+    order = np.argsort(keys)
+    is_first = changes(keys[order])
+    firsts, places = np.flatnonzero(is_first), np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(is_first) - 1
+    sums = {name: np.add.reduceat(values[order], firsts) for name, values in tallies.items()}
+    return records(_counts_type(words.shape[1]), words=words[order[firsts]], **sums), places
+
+
+class _Shard:
+    """The summed ``counts`` of the n-grams of one order that were sent to one target."""
+
+    def __init__(self, parcels: pa.Table, lexicon: Lexicon, n: int):
+        self.number = parcels["target"][0].as_py()
+        self.received, self.senders = receive(parcels, _counts_type(n))
+        tallies = {name: self.received[name] for name in _TALLIES}
+        self.counts, self.places = _summed(lexicon, self.received["words"], **tallies)
+        # The n-grams before a text are contexts only.
+        self.is_counted = self.counts["count"] > 0
+        self.counted = self.counts[self.is_counted]
 
-    N-grams are summed before each shuffle and sharded by their own hash, so no word or context is a hot key. The
-    n-grams that the model leaves out come as one row per count, without ``gram``, that stands for so many ``copies``.
-    """
-    bits, order, route = lexicon.value.bits, lexicon.value.order, Route.to(texts.sparkSession, n_shards)
 
-    def sharded(counts: np.ndarray) -> pa.Table:
-        return route.scatter(counts, scramble(counts["gram"]))
+def _longest(texts: DataFrame, lexicon: Broadcast, route: Route) -> GroupedData:
+    """The shards of the top order.
 
-    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    At every order, n-grams are summed before the shuffle and sharded by their own hash, so none is a hot key.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, portion in in_portions(batches):
-            words, *_, grams = lexicon.value.grams(portion)
-            distinct, seen = np.unique(grams.values[words.values != START], return_counts=True)
-            yield from sharded(records(_COUNTS, gram=distinct, seen=seen, count=seen)).to_batches()
+            words = lexicon.value.windows(portion).values
+            words = words[words[:, -1] != START]
+            counts = _summed(lexicon.value, words, seen=np.ones(len(words), np.int64))[0]
+            counts["count"] = counts["seen"]
+            yield from route.scatter(counts, scramble(lexicon.value.keys(counts["words"]))).to_batches()
 
-    def shorter(shards: GroupedData, n: int) -> GroupedData:
-        mask = lexicon.value.suffix_mask(n - 1)
+    return route.delivered(texts.mapInArrow(count, PARCELS))
 
-        def pass_down(shard):
-            counts = _summed(receive(shard, _COUNTS)[0])
-            counts = counts[counts["count"] > 0]
-            suffixes = sharded(_summed(records(_COUNTS, gram=counts["gram"] & mask, seen=counts["seen"], count=1)))
-            contexts = sharded(_summed(records(_COUNTS, gram=counts["gram"] >> bits, total=counts["count"])))
-            return pa.concat_tables([suffixes, contexts])
+
+def _counts_of_counts(longest: GroupedData, lexicon: Broadcast, route: Route) -> tuple[np.ndarray, int]:
+    """At ``[n, k]``, how many n-grams have the count ``k``, 5 standing for more too; and the total count of words."""
+
+    def shorter(shards: GroupedData, n: int) -> GroupedData:
+        def pass_down(parcels):
+            words = _Shard(parcels, lexicon.value, n).counts["words"]
+            suffixes = _summed(lexicon.value, words[:, 1:], count=np.ones(len(words), np.int64))[0]
+            return route.scatter(suffixes, scramble(lexicon.value.keys(suffixes["words"])))
 
         return route.delivered(shards.applyInArrow(pass_down, PARCELS))
 
-    def listed(shard):
-        counts = _summed(receive(shard, _COUNTS)[0])
-        kept = (counts["seen"] >= min_count) | (counts["seen"] == 0) | (counts["gram"] >> bits == 0)
-        rows = pa.table({name: counts[name][kept] for name in _COUNTS.names} | {"copies": np.ones(kept.sum(), int)})
-        left_out = dict(zip(("count", "copies"), np.unique(counts["count"][~kept], return_counts=True)))
-        return pa.concat_tables([rows, pa.table(left_out)], promote_options="default")
+    def tallied(shards: GroupedData, n: int) -> DataFrame:
+        def tally(parcels):
+            counts, n_grams = np.unique(_Shard(parcels, lexicon.value, n).counts["count"], return_counts=True)
+            return pa.table({"k": counts.clip(max=5), "grams": n_grams, "mass": counts * n_grams})
 
-    by_order = {order: route.delivered(texts.mapInArrow(longest, PARCELS))}
+        return shards.applyInArrow(tally, "k bigint, grams bigint, mass bigint").selectExpr(f"{n} AS n", "*")
+
+    order = lexicon.value.order
+    by_order = {order: longest}
     for n in range(order, 1, -1):
         by_order[n - 1] = shorter(by_order[n], n)
-    layout = "gram bigint, seen bigint, count bigint, total bigint, copies bigint"
-    tables = {n: shards.applyInArrow(listed, layout) for n, shards in by_order.items()}
-    return reduce(DataFrame.union, (rows.selectExpr(f"{n} AS n", "*") for n, rows in tables.items()))
+    tallies = reduce(DataFrame.union, (tallied(shards, n) for n, shards in by_order.items()))
+    sums = tallies.groupBy("n", "k").agg(*named(grams="sum(grams)", mass="sum(mass)"))
+    rows, n_with_count = stage(sums, "counts-of-counts").collect(), np.zeros((order + 1, 6), np.int64)
+    for row in rows:
+        n_with_count[row.n, row.k] = row.grams
+    return n_with_count, sum(row.mass for row in rows if row.n == 1)
 
 
 def discounts(n_with_count: list[int]) -> list[float]:
@@ -193,74 +239,127 @@ def discounts(n_with_count: list[int]) -> list[float]:
     return [estimate if 0 < estimate < k else k / 2 for k, estimate in estimates.items()]
 
 
-def _weights(counts: DataFrame, lexicon: Lexicon, n_unknown: int) -> tuple[DataFrame, int]:
-    """The weights and the token weight. A context or suffix has at most one n-gram per word of the lexicon."""
-    counted = counts.where("count > 0")
-    tallies = counted.groupBy("n", *named(k="least(count, 5)")).agg(*named(grams="sum(copies)", mass="sum(count)"))
-    tally = {(row.n, row.k): row for row in tallies.collect()}
-    taken = {
-        n: discounts([tally[n, k].grams if (n, k) in tally else 0 for k in (1, 2, 3, 4)])
-        for n in range(1, lexicon.order + 1)
-    }
-
-    def discounted(n: int) -> DataFrame:
-        amounts = ", ".join(f"{amount}d" for amount in taken[n])
-        rest = f"count - element_at(array({amounts}), cast(least(count, 3) AS int)) AS rest"
-        return counted.where(f"n = {n} AND gram IS NOT NULL").selectExpr("n", "gram", "seen", rest)
-
-    single = [row for row in tally.values() if row.n == 1]
-    total = sum(row.mass for row in single)
-    uniform = sum(row.grams * taken[1][min(row.k, 3) - 1] for row in single) / total if total else 1.0
-    uniform /= len(lexicon.ids) + 2
-    below = discounted(1).selectExpr("*", f"rest / {total} + {uniform}d AS p")
-    terms = [
-        below.selectExpr("n", "gram", "seen", f"ln(p / {uniform}d) AS term"),
-        counts.sparkSession.sql(f"SELECT 1, {UNKNOWN}L, 0L, {-math.log(max(n_unknown, 1))}d"),
-    ]
-    for n in range(2, lexicon.order + 1):
-        grams = discounted(n).select(
-            "*", *named(context=f"shiftright(gram, {lexicon.bits})", suffix=f"gram & {lexicon.suffix_mask(n - 1)}")
-        )
-        totals = counts.where(f"n = {n - 1}").selectExpr("gram AS context", "total")
-        contexts = grams.groupBy("context").agg(*named(kept="sum(rest)")).join(totals, "context")
-        contexts = stage(contexts.selectExpr("context", "total", "1 - kept / total AS backoff"), "ngram-contexts")
-        shorter = below.selectExpr("gram AS suffix", "p AS lower")
-        joined = lookup(lookup(grams, contexts, ["context"], "inner"), shorter, ["suffix"], "inner")
-        shares = named(p="rest / total + backoff * lower", gain="log1p(rest / total / (backoff * lower))")
-        below = joined.select("n", "gram", "seen", *shares)
-        terms.append(contexts.selectExpr(str(n - 1), "context", "0L", "ln(backoff)"))
-        if n < lexicon.order:
-            below = stage(below, "ngram-probabilities")
-            terms.append(below.drop("p"))
-    # The longest n-grams are nobody's context, so they have a single term.
-    summed = reduce(DataFrame.union, terms).groupBy("n", "gram").agg(*named(seen="sum(seen)", term="sum(term)"))
-    weights = summed.union(below.drop("p")).selectExpr("n", "gram", "seen", f"bigint(rint(term * {UNIT})) AS weight")
-    return weights, round(math.log(uniform) * UNIT)
+@dataclass(frozen=True)
+class _Order:
+    """The work on the shards of order ``n``.
+
+    A shard passes the tallies of its suffixes and contexts down. The order below answers each of these records, so a
+    common word costs one answer per shard, however many n-grams it is part of.
+    """
+
+    n: int
+    lexicon: Broadcast
+    route: Route
+    # The discounts in grains.
+    taken: np.ndarray
+    min_count: int
+    # What stands in for the order below single words, as one record of ``_LOWER``.
+    uniform: np.ndarray
+
+    def _spared(self, counted: np.ndarray) -> np.ndarray:
+        whole = counted["count"] * round(1 / _GRAIN)
+        return np.where(counted["seen"] >= self.min_count, self.taken[counted["count"].clip(max=3) - 1], whole)
+
+    def _parts(self, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Records for the order below, their targets, and the places of each n-gram's suffix and context in them."""
+        lexicon, words, ones = self.lexicon.value, counted["words"], np.ones(len(counted), np.int64)
+        suffixes, suffix_at = _summed(lexicon, words[:, 1:], seen=counted["seen"], count=ones)
+        contexts, context_at = _summed(lexicon, words[:, :-1], total=counted["count"], spare=self._spared(counted))
+        parts = np.concatenate([suffixes, contexts])
+        targets = bucket_of(scramble(lexicon.keys(parts["words"])), self.route.n_targets)
+        return parts, targets, suffix_at, context_at + len(suffixes)
+
+    def _interpolated(self, shard: _Shard, answers: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's probability, and the logarithm of what it gains over backing off."""
+        suffix = context = self.uniform
+        if self.n > 1:
+            _, targets, suffix_at, context_at = self._parts(shard.counted)
+            lower = np.empty(len(targets), _LOWER)
+            lower[np.argsort(targets, stable=True)] = receive(answers, _LOWER)[0]
+            suffix, context = lower[suffix_at], lower[context_at]
+        rest = shard.counted["count"] - self._spared(shard.counted) * _GRAIN
+        backed_off = context["spare"] * _GRAIN * suffix["p"]
+        p, gain = np.zeros((2, len(shard.counts)))
+        p[shard.is_counted] = (rest + backed_off) / context["total"]
+        gain[shard.is_counted] = np.log1p(rest / backed_off)
+        return p, gain
+
+    def passed_down(self, parcels: pa.Table) -> pa.Table:
+        """Parcels of a shard's suffixes and contexts."""
+        shard = _Shard(parcels, self.lexicon.value, self.n)
+        return self.route.send(*self._parts(shard.counted)[:2], shard.number)
+
+    def passed_up(self, parcels: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+        """Parcels that answer the records of a shard in the order in which they came, with zeros where not asked."""
+        shard = _Shard(parcels, self.lexicon.value, self.n)
+        p, is_context = self._interpolated(shard, answers)[0], shard.received["total"] > 0
+        tallies = {name: shard.counts[name][shard.places] * is_context for name in ("total", "spare")}
+        return self.route.send(records(_LOWER, p=p[shard.places] * ~is_context, **tallies), shard.senders, shard.number)
+
+    def weights(self, parcels: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+        """The rows of ``_WEIGHTS`` of a shard, sorted by ``gram``."""
+        shard = _Shard(parcels, self.lexicon.value, self.n)
+        counts, terms = shard.counts, self._interpolated(shard, answers)[1]
+        is_context = counts["total"] > 0
+        terms[is_context] += np.log(counts["spare"][is_context] * _GRAIN / counts["total"][is_context])
+        rows = {
+            "n": np.full(len(counts), self.n, np.int32),
+            "gram": self.lexicon.value.keys(counts["words"]),
+            "seen": counts["seen"],
+            "weight": np.rint(terms * UNIT).astype(np.int64),
+        }
+        return pa.table(rows).filter((counts["seen"] >= self.min_count) | ~shard.is_counted)
+
+
+def _visited(shards: GroupedData, answers: GroupedData | None, task: Callable[..., pa.Table], schema: str) -> DataFrame:
+    if answers is None:
+        return shards.applyInArrow(lambda parcels: task(parcels), schema)
+    return shards.cogroup(answers).applyInArrow(lambda parcels, answered: task(parcels, answered), schema)
+
+
+def _weights(texts: DataFrame, lexicon: Broadcast, route: Route, min_count: int) -> tuple[DataFrame, int]:
+    """The weights and the token weight. The n-grams are counted twice, first for the discounts, and never stored."""
+    longest, top = _longest(texts, lexicon, route), lexicon.value.order
+    n_with_count, total = _counts_of_counts(longest, lexicon, route)
+    taken = np.ceil(np.array([discounts(row[1:5].tolist()) for row in n_with_count]) / _GRAIN).astype(np.int64)
+    spare = int(n_with_count[1, 1:] @ taken[1, [0, 1, 2, 2, 2]])
+    # Each word, the end of a text and a word never seen get even shares.
+    share = 1 / (max(n_with_count[1].sum(), 1) + 1)
+    uniform = np.array([(share, total, spare)], _LOWER)
+    orders = [_Order(n, lexicon, route, taken[n], min_count if n > 1 else 1, uniform) for n in range(1, top + 1)]
+
+    shards, answers, tables = {top: longest}, None, []
+    for order in reversed(orders[1:]):
+        shards[order.n - 1] = route.delivered(_visited(shards[order.n], None, order.passed_down, PARCELS))
+    for order in orders:
+        tables.append(_visited(shards[order.n], answers, order.weights, _WEIGHTS))
+        if order.n < top:
+            answers = route.delivered(_visited(shards[order.n], answers, order.passed_up, PARCELS))
+    return reduce(DataFrame.union, tables), round(math.log(share * (spare * _GRAIN / total if total else 1)) * UNIT)
 
 
 def train(
-    trusted: DataFrame, order: int = ORDER, vocabulary_size: int = VOCABULARY_SIZE, min_count: int = MIN_COUNT
+    trusted: DataFrame, order: int = ORDER, numbered_words: int = NUMBERED_WORDS, min_count: int = MIN_COUNT
 ) -> Model:
     """Train on the ``text`` of every row. Words are runs of anything but ASCII white space, with A-Z in lower case.
 
-    The lexicon has the commonest words that were seen at least twice, at most ``vocabulary_size``. All others are one
-    word to the model, whose probability they share evenly, so a text of unknown words is not taken for a likely one.
-    A null text is an empty one, and without rows every word is as likely as the end of a text.
+    Every word has its own counts and n-grams, however rare it is and whether or not it is among the
+    ``numbered_words``. A word never seen gets only its share of what the discounts leave over. A null text is an empty
+    one, and without rows every word is as likely as the end of a text.
     """
-    if order < 2 or vocabulary_size + UNKNOWN >= 1 << 63 // order:
-        raise ValueError("The order must be at least 2, and so many words of the vocabulary must fit into 63 bits.")
+    if order < 2 or numbered_words + END >= 1 << 63 // order:
+        raise ValueError("The order must be at least 2, and so many numbered words must fit into 63 bits.")
     spark, texts = trusted.sparkSession, trusted.select("text")
     with temporary_copies():
         counted = texts.mapInArrow(_count_words, "word bigint, seen bigint")
         words = stage(counted.groupBy("word").agg(*named(seen="sum(seen)")), "word-counts")
         histogram = [tuple(row) for row in words.groupBy("seen").count().collect()]
-        least = max(least_count_within(histogram, vocabulary_size), 2)
+        least = max(least_count_within(histogram, numbered_words), 2)
         known = words.where(f"seen >= {least}").toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
         hashes = known["word"].to_numpy().view(np.uint64)
         ranks = np.argsort(hashes)
-        lexicon = broadcast(spark, Lexicon(hashes[ranks], ranks + UNKNOWN + 1, order))
+        lexicon = broadcast(spark, Lexicon(hashes[ranks], ranks + END + 1, order))
 
         n_shards = n_parts(texts, sum(seen * n_words for seen, n_words in histogram), _GRAMS_PER_SHARD)
-        counts = stage(_count_grams(texts, lexicon, n_shards, min_count), "ngram-counts")
-        weights, token_weight = _weights(counts, lexicon.value, sum(n for seen, n in histogram if seen < least))
-        return Model(lexicon, store(weights.sortWithinPartitions("gram"), new_path(spark, "weights")), token_weight)
+        weights, token_weight = _weights(texts, lexicon, Route.to(spark, n_shards), min_count)
+        return Model(lexicon, store(weights, new_path(spark, "weights")), token_weight)

@@ -1,7 +1,7 @@
 """A quality classifier: documents are kept if a model of trusted text finds them no stranger than most.
 
-Each document's n-grams are joined with the weights of a ``kneser_ney`` model of any size. The weights of single words
-and of the commonest n-grams, which would be the hot keys, are broadcast. The others are joined shard by shard, after a
+Each document's n-grams are joined with the weights of a ``kneser_ney`` model of any size. The weights of the commonest
+words and longer n-grams, which would be the hot keys, are broadcast. The others are joined shard by shard, after a
 Bloom filter of bounded size has held back most n-grams that the model lacks.
 """
 
@@ -16,8 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 
 from tapehouse.functions import named
-from tapehouse.llm.arrays import Ragged, bucket_of, changes, look_up, portions, scramble
-from tapehouse.llm.kneser_ney import UNIT, UNKNOWN, Model, in_portions, least_count_within
+from tapehouse.llm.arrays import Ragged, bucket_of, changes, look_up, offsets_of, portions, scramble
+from tapehouse.llm.kneser_ney import END, UNIT, Model, in_portions, least_count_within
 from tapehouse.llm.parcels import PARCELS, Route, receive, records
 from tapehouse.llm.staging import broadcast, n_parts, stage, text_bytes
 from tapehouse.operators.joins import lookup
@@ -40,6 +40,7 @@ _GRAM = np.dtype([("gram", "<i8")])
 _WEIGHT = np.dtype([("gram", "<i8"), ("weight", "<i4")])
 _QUESTION = np.dtype([("gram", "<i8"), ("doc_id", "<i8")])
 _ANSWER = np.dtype([("doc_id", "<i8"), ("weight", "<i8")])
+_IS_NUMBERED_WORD = "n = 1 AND gram > 0"
 _SUMS = "doc_id bigint, weight bigint, n_tokens bigint, lang string"
 
 
@@ -109,11 +110,12 @@ def bloom_filter(weights: DataFrame, n_grams: int, max_bytes: int = FILTER_BYTES
 
 
 def _head(model: Model, least_seen: int, bloom: np.ndarray) -> _Head:
-    known = model.weights.where(f"n = 1 OR seen >= {least_seen}").select("gram", "weight").toArrow().sort_by("gram")
+    common = model.weights.where(f"({_IS_NUMBERED_WORD}) OR seen >= {least_seen}")
+    known = common.select("gram", "weight").toArrow().sort_by("gram")
     grams, weights = known["gram"].to_numpy(), known["weight"].to_numpy()
-    word_ids = np.arange(len(model.lexicon.value.ids) + UNKNOWN + 1)
-    longer = grams >= len(word_ids)
-    return _Head(look_up(grams, weights, word_ids, 0), grams[longer], weights[longer], bloom)
+    word_ids = np.arange(len(model.lexicon.value.ids) + END + 1)
+    others = (grams < 0) | (grams >= len(word_ids))
+    return _Head(look_up(grams, weights, word_ids, 0), grams[others], weights[others], bloom)
 
 
 def _questions(docs: DataFrame, model: Model, head: Broadcast, route: Route, n_shards: int) -> DataFrame:
@@ -124,8 +126,9 @@ def _questions(docs: DataFrame, model: Model, head: Broadcast, route: Route, n_s
         for rows, texts in in_portions(batches):
             words, *longer = lexicon.value.grams(texts)
             doc_ids, n_tokens = rows["doc_id"].fill_null(_NO_ID).to_numpy(), words.lengths - 1
-            weights, parcels = words.total(head.value.word_weights[words.values]) + n_tokens * token_weight, []
-            for grams in longer:
+            weights = words.total(head.value.word_weights[words.values.clip(min=0)]) + n_tokens * token_weight
+            is_rare, parcels = words.values < 0, []
+            for grams in (Ragged(words.values[is_rare], offsets_of(words.count(is_rare))), *longer):
                 known, asked = head.value.split(grams)
                 weights += known
                 questions = records(_QUESTION, gram=grams.values[asked], doc_id=doc_ids[grams.rows_at(asked)])
@@ -189,16 +192,16 @@ def perplexities(
     A null or empty text is scored on its end alone. Rows with the same id, or with none, are scored together as one
     document with the least of their languages. The last three arguments do not affect the result.
     """
-    longer = model.weights.where("n > 1")
-    histogram = [tuple(row) for row in longer.groupBy("seen").count().collect()]
+    joined = model.weights.where(f"NOT ({_IS_NUMBERED_WORD})")
+    histogram = [tuple(row) for row in joined.groupBy("seen").count().collect()]
     least_seen, n_grams = least_count_within(histogram, broadcast_grams), sum(n for _, n in histogram)
-    head = broadcast(docs.sparkSession, _head(model, least_seen, bloom_filter(longer, n_grams, filter_bytes)))
+    head = broadcast(docs.sparkSession, _head(model, least_seen, bloom_filter(joined, n_grams, filter_bytes)))
     n_shards = n_grams // shard_grams + 1
     n_copies = math.ceil(n_parts(docs, text_bytes(docs), _TEXT_BYTES_PER_JOIN) / n_shards)
 
     route = Route.to(docs.sparkSession, n_shards * n_copies)
     questions = route.delivered(_questions(docs, model, head, route, n_shards))
-    shards = _shards(longer.where(f"seen < {least_seen}"), n_shards, n_copies).groupBy("target")
+    shards = _shards(joined.where(f"seen < {least_seen}"), n_shards, n_copies).groupBy("target")
     answers = questions.cogroup(shards).applyInArrow(
         lambda asked, shard: _answer(asked, shard, route), f"{PARCELS}, {_SUMS}"
     )
