@@ -3,7 +3,8 @@
     p(w | context) = (count - discount(count)) / total + backoff(context) * p(w | context without its first word)
 
 Below the top order, the count of an n-gram is the number of different words seen before it. Each order has three
-discounts, for counts of 1, 2 and more. N-grams seen fewer than ``min_count`` times leave their share to the backoff.
+discounts, for counts of 1, 2 and more. All n-grams are kept, unless a caller sets a ``min_count``: those seen less
+often then leave their share to the backoff.
 
 Written as a product over the orders, a text's log-probability is a sum with one *weight* per n-gram that it contains:
 what the n-gram gains over backing off, plus its own backoff as the context of the next word. The model is that table of
@@ -31,7 +32,7 @@ from tapehouse.sources.scratch import new_path, temporary_copies
 ORDER = 3
 # So many of the commonest words get short numbers, which keep the shuffles small. Scores do not depend on it.
 NUMBERED_WORDS = 250_000
-MIN_COUNT = 2
+MIN_COUNT = 1
 # Weights are whole millionths of a natural logarithm, so that their sums do not depend on the order of adding.
 UNIT = 1_000_000
 

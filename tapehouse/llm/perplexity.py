@@ -142,23 +142,27 @@ def _questions(docs: DataFrame, model: Model, head: Broadcast, route: Route, n_s
     return docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "lang", "text").mapInArrow(ask, f"{PARCELS}, {_SUMS}")
 
 
-def _shards(weights: DataFrame, n_shards: int, n_copies: int) -> DataFrame:
-    """The weights as one sorted parcel per shard. Each has several copies, which share its questions."""
+def _shards(weights: DataFrame, n_shards: int, n_copies: int) -> GroupedData:
+    """The weights by shard. Where a shard has several copies to share its questions, each gets it as one parcel."""
 
     def whole(parcels: pa.Table) -> pa.Table:
         entries = receive(parcels, _WEIGHT)[0]
         ordered = entries[np.argsort(entries["gram"])]
         return Route(n_shards, width=1).scatter(ordered, scramble(ordered["gram"]))
 
+    dealt = _dealt(weights, _WEIGHT, Route.to(weights.sparkSession, n_shards))
+    if n_copies == 1:
+        return dealt
     copies = f"explode(sequence(target * {n_copies}, (target + 1) * {n_copies} - 1)) AS copy"
-    shards = _dealt(weights, _WEIGHT, Route.to(weights.sparkSession, n_shards)).applyInArrow(whole, PARCELS)
-    return shards.selectExpr(copies, "* EXCEPT (target)").withColumnRenamed("copy", "target")
+    shards = dealt.applyInArrow(whole, PARCELS).selectExpr(copies, "* EXCEPT (target)")
+    return shards.withColumnRenamed("copy", "target").groupBy("target")
 
 
 def _answer(received: pa.Table, shard: pa.Table, route: Route) -> pa.Table:
     """Parcels of each document's sum in one shard, addressed like its own row, which passes through."""
     entries = receive(shard, _WEIGHT)[0]
-    grams, weights = entries["gram"].copy(), entries["weight"].astype(np.int64)
+    order = np.argsort(entries["gram"])
+    grams, weights = entries["gram"][order], entries["weight"][order].astype(np.int64)
     parcels = received.filter(received["payload"].is_valid()).combine_chunks()
     sums = [pa.table({"doc_id": np.empty(0, np.int64), "weight": np.empty(0, np.int64)})]
     for start, stop in portions(Ragged.of_binary(parcels["payload"]).offsets, _JOINED_AT_ONCE_BYTES):
@@ -201,7 +205,7 @@ def perplexities(
 
     route = Route.to(docs.sparkSession, n_shards * n_copies)
     questions = route.delivered(_questions(docs, model, head, route, n_shards))
-    shards = _shards(joined.where(f"seen < {least_seen}"), n_shards, n_copies).groupBy("target")
+    shards = _shards(joined.where(f"seen < {least_seen}"), n_shards, n_copies)
     answers = questions.cogroup(shards).applyInArrow(
         lambda asked, shard: _answer(asked, shard, route), f"{PARCELS}, {_SUMS}"
     )
