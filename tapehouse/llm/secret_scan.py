@@ -1,7 +1,8 @@
 """Finding and redacting secrets with built-in Spark functions only.
 
-Patterns find the well-known forms. Any other long token is a secret of the kind ``random`` if it passes the tests of
-``randomness`` at the cutoff that the whole corpus gives its encoding and length. No text is shuffled.
+Patterns find the well-known forms. Any other token of 16 or more characters that does not read as words and numbers is
+a secret of the kind ``random`` if it passes the tests of ``randomness`` at the cutoff that the whole corpus gives its
+encoding and length. No text is shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -24,16 +25,27 @@ PATTERNS = {
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 
-_LONG_TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+_LONG_TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 # Words and numbers, alone or joined by separators, are in no encoding however long they are.
 _WORD = "(?>[A-Z]?[a-z]++|[A-Z]++|[0-9]++)"
 _PLAIN = f"^[+/_-]*+(?:{_WORD}(?:[+/_-]++|$))*+$"
+# A key may happen to have only letters of one case. Unlike most words, it then has a heap of consonants somewhere.
+_UNSPOKEN = "^(?=[a-z]++$|[A-Z]++$).*?(?i:[^aeiouy]{4})"
+# About how many bits a letter takes in English, German, French and Spanish prose. One drawn at random takes 4.7.
+_LETTER_BITS = {"e": 3, "ansitrodl": 4, "uchm": 5, "pgbfv": 6, "wykq": 7, "zj": 8, "x": 9}
+
+
+def _may_be_key(token: str) -> str:
+    """Whether a token is not plain, or is letters of one case that are 16 times as likely at random as in prose."""
+    bits = " + ".join(f"{n}L * regexp_count({token}, '(?i)[{letters}]')" for letters, n in _LETTER_BITS.items())
+    is_jumble = f"{token} RLIKE {quoted(_UNSPOKEN)} AND {bits} >= 4.7d * length({token}) + 4"
+    return f"(NOT {token} RLIKE {quoted(_PLAIN)} OR {is_jumble})"
 
 
 def _cutoff_table(docs: DataFrame, false_discovery_rate: float) -> str:
     """A map literal from stratum to cutoff. It has at most 31 length bands for each encoding."""
     tokens = docs.selectExpr(f"explode_outer(regexp_extract_all(text, {quoted(_LONG_TOKEN)}, 0)) AS candidate")
-    encoded = tokens.where(f"NOT candidate RLIKE {quoted(_PLAIN)}")
+    encoded = tokens.where(_may_be_key("candidate"))
     tested = encoded.selectExpr(f"inline(array({randomness.battery('candidate')}))")
     strata = sorted(row for row in randomness.cutoffs(tested, false_discovery_rate).collect() if row.encoding)
     entries = (f"'{encoding}:{band}', {cutoff}d" for encoding, band, cutoff in strata)
@@ -51,7 +63,7 @@ def _secrets(docs: DataFrame, false_discovery_rate: float, unit: str) -> str:
         test=randomness.battery("span.found"),
         table=_cutoff_table(docs, false_discovery_rate),
     )
-    random = _spans_of(RANDOM, _LONG_TOKEN, f"NOT span.found RLIKE {quoted(_PLAIN)} AND {passes}", unit)
+    random = _spans_of(RANDOM, _LONG_TOKEN, f"{_may_be_key('span.found')} AND {passes}", unit)
     known = (_spans_of(kind, pattern, condition, unit) for kind, (pattern, condition) in PATTERNS.items())
     everything = f"sort_array(concat({', '.join(known)}, {random}))"
     return f"transform({everything}, span -> named_struct('kind', span.kind, 'start', span.start, 'end', span.end))"

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
@@ -79,6 +80,18 @@ def test_random_keys_are_found_among_identifiers(spark):
     assert all(("random", 2, 2 + len(keys[n])) in spans for n, spans in found if n in flagged and n < len(keys))
 
 
+def test_short_keys_and_keys_in_one_case_are_redacted_but_long_words_are_not(spark):
+    rng = random.Random(4)
+    short = [drawn(rng, rng.choice(["base32", "base62"]), rng.randrange(16, 20)) for _ in range(400)]
+    letters = ["".join(rng.choices(case, k=20)) for case in (ascii_lowercase, ascii_uppercase) for _ in range(200)]
+    words = "internationalization straightforwardness geschwindigkeitsbegrenzung electroencephalography".split()
+    kinds = [short, letters, [*words, *map(str.upper, words), *map(str.title, words)]]
+    docs = documents(spark, [(kind, f"see {token}.") for kind, tokens in enumerate(kinds) for token in tokens])
+    redacted = tuples(secret_scan.redact(docs, "<x>"), "doc_id", "text")
+    shares = [redacted.count((kind, "see <x>.")) / len(tokens) for kind, tokens in enumerate(kinds)]
+    assert shares[0] > 0.95 and shares[1] > 0.85 and shares[2] == 0
+
+
 def test_redaction_replaces_overlapping_secrets_once(spark):
     key = drawn(random.Random(1), "base62", 40)
     docs = documents(spark, [(1, f"é token='{'0a1b' * 5}' 😀 {key}"), (2, "plain"), (3, None), (4, "0" * 16)])
