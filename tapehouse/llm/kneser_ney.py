@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from tapehouse.functions import named
 from tapehouse.llm.arrays import FOLD, Ragged, bucket_of, changes, look_up, offsets_of, portions, ranges, scramble
-from tapehouse.llm.parcels import PARCELS, Route, receive, records
+from tapehouse.llm.parcels import PARCELS, pack, receive, records, scatter
 from tapehouse.llm.staging import broadcast, n_parts, stage, store
 from tapehouse.llm.words import PORTION_BYTES, Words, lower_ascii, split_words
 from tapehouse.sources.scratch import new_path, temporary_copies
@@ -181,7 +181,7 @@ class _Shard:
         self.counted = self.counts[self.is_counted]
 
 
-def _longest(texts: DataFrame, lexicon: Broadcast, route: Route) -> GroupedData:
+def _longest(texts: DataFrame, lexicon: Broadcast, n_shards: int) -> GroupedData:
     """The shards of the top order.
 
     At every order, n-grams are summed before the shuffle and sharded by their own hash, so none is a hot key.
@@ -193,21 +193,21 @@ def _longest(texts: DataFrame, lexicon: Broadcast, route: Route) -> GroupedData:
             words = words[words[:, -1] != START]
             counts = _summed(lexicon.value, words, seen=np.ones(len(words), np.int64))[0]
             counts["count"] = counts["seen"]
-            yield from route.scatter(counts, scramble(lexicon.value.keys(counts["words"]))).to_batches()
+            yield from scatter(counts, scramble(lexicon.value.keys(counts["words"])), n_shards).to_batches()
 
-    return route.delivered(texts.mapInArrow(count, PARCELS))
+    return texts.mapInArrow(count, PARCELS).groupBy("target")
 
 
-def _counts_of_counts(longest: GroupedData, lexicon: Broadcast, route: Route) -> tuple[np.ndarray, int]:
+def _counts_of_counts(longest: GroupedData, lexicon: Broadcast, n_shards: int) -> tuple[np.ndarray, int]:
     """At ``[n, k]``, how many n-grams have the count ``k``, 5 standing for more too; and the total count of words."""
 
     def shorter(shards: GroupedData, n: int) -> GroupedData:
         def pass_down(parcels):
             words = _Shard(parcels, lexicon.value, n).counts["words"]
             suffixes = _summed(lexicon.value, words[:, 1:], count=np.ones(len(words), np.int64))[0]
-            return route.scatter(suffixes, scramble(lexicon.value.keys(suffixes["words"])))
+            return scatter(suffixes, scramble(lexicon.value.keys(suffixes["words"])), n_shards)
 
-        return route.delivered(shards.applyInArrow(pass_down, PARCELS))
+        return shards.applyInArrow(pass_down, PARCELS).groupBy("target")
 
     def tallied(shards: GroupedData, n: int) -> DataFrame:
         def tally(parcels):
@@ -250,7 +250,7 @@ class _Order:
 
     n: int
     lexicon: Broadcast
-    route: Route
+    n_shards: int
     # The discounts in grains.
     taken: np.ndarray
     min_count: int
@@ -267,7 +267,7 @@ class _Order:
         suffixes, suffix_at = _summed(lexicon, words[:, 1:], seen=counted["seen"], count=ones)
         contexts, context_at = _summed(lexicon, words[:, :-1], total=counted["count"], spare=self._spared(counted))
         parts = np.concatenate([suffixes, contexts])
-        targets = bucket_of(scramble(lexicon.keys(parts["words"])), self.route.n_targets)
+        targets = bucket_of(scramble(lexicon.keys(parts["words"])), self.n_shards)
         return parts, targets, suffix_at, context_at + len(suffixes)
 
     def _interpolated(self, shard: _Shard, answers: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
@@ -288,14 +288,14 @@ class _Order:
     def passed_down(self, parcels: pa.Table) -> pa.Table:
         """Parcels of a shard's suffixes and contexts."""
         shard = _Shard(parcels, self.lexicon.value, self.n)
-        return self.route.send(*self._parts(shard.counted)[:2], shard.number)
+        return pack(*self._parts(shard.counted)[:2], shard.number)
 
     def passed_up(self, parcels: pa.Table, answers: pa.Table | None = None) -> pa.Table:
         """Parcels that answer the records of a shard in the order in which they came, with zeros where not asked."""
         shard = _Shard(parcels, self.lexicon.value, self.n)
         p, is_context = self._interpolated(shard, answers)[0], shard.received["total"] > 0
         tallies = {name: shard.counts[name][shard.places] * is_context for name in ("total", "spare")}
-        return self.route.send(records(_LOWER, p=p[shard.places] * ~is_context, **tallies), shard.senders, shard.number)
+        return pack(records(_LOWER, p=p[shard.places] * ~is_context, **tallies), shard.senders, shard.number)
 
     def weights(self, parcels: pa.Table, answers: pa.Table | None = None) -> pa.Table:
         """The rows of ``_WEIGHTS`` of a shard, sorted by ``gram``."""
@@ -318,24 +318,24 @@ def _visited(shards: GroupedData, answers: GroupedData | None, task: Callable[..
     return shards.cogroup(answers).applyInArrow(lambda parcels, answered: task(parcels, answered), schema)
 
 
-def _weights(texts: DataFrame, lexicon: Broadcast, route: Route, min_count: int) -> tuple[DataFrame, int]:
+def _weights(texts: DataFrame, lexicon: Broadcast, n_shards: int, min_count: int) -> tuple[DataFrame, int]:
     """The weights and the token weight. The n-grams are counted twice, first for the discounts, and never stored."""
-    longest, top = _longest(texts, lexicon, route), lexicon.value.order
-    n_with_count, total = _counts_of_counts(longest, lexicon, route)
+    longest, top = _longest(texts, lexicon, n_shards), lexicon.value.order
+    n_with_count, total = _counts_of_counts(longest, lexicon, n_shards)
     taken = np.ceil(np.array([discounts(row[1:5].tolist()) for row in n_with_count]) / _GRAIN).astype(np.int64)
     spare = int(n_with_count[1, 1:] @ taken[1, [0, 1, 2, 2, 2]])
     # Each word, the end of a text and a word never seen get even shares.
     share = 1 / (max(n_with_count[1].sum(), 1) + 1)
     uniform = np.array([(share, total, spare)], _LOWER)
-    orders = [_Order(n, lexicon, route, taken[n], min_count if n > 1 else 1, uniform) for n in range(1, top + 1)]
+    orders = [_Order(n, lexicon, n_shards, taken[n], min_count if n > 1 else 1, uniform) for n in range(1, top + 1)]
 
     shards, answers, tables = {top: longest}, None, []
     for order in reversed(orders[1:]):
-        shards[order.n - 1] = route.delivered(_visited(shards[order.n], None, order.passed_down, PARCELS))
+        shards[order.n - 1] = _visited(shards[order.n], None, order.passed_down, PARCELS).groupBy("target")
     for order in orders:
         tables.append(_visited(shards[order.n], answers, order.weights, _WEIGHTS))
         if order.n < top:
-            answers = route.delivered(_visited(shards[order.n], answers, order.passed_up, PARCELS))
+            answers = _visited(shards[order.n], answers, order.passed_up, PARCELS).groupBy("target")
     return reduce(DataFrame.union, tables), round(math.log(share * (spare * _GRAIN / total if total else 1)) * UNIT)
 
 
@@ -362,5 +362,5 @@ def train(
         lexicon = broadcast(spark, Lexicon(hashes[ranks], ranks + END + 1, order))
 
         n_shards = n_parts(texts, sum(seen * n_words for seen, n_words in histogram), _GRAMS_PER_SHARD)
-        weights, token_weight = _weights(texts, lexicon, Route.to(spark, n_shards), min_count)
+        weights, token_weight = _weights(texts, lexicon, n_shards, min_count)
         return Model(lexicon, store(weights, new_path(spark, "weights")), token_weight)

@@ -4,7 +4,6 @@ A record per word would cost more in row overhead than in content. So the record
 travel as a single compressed row, a parcel, and Spark groups the parcels by target.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
@@ -12,16 +11,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame
 
 from tapehouse.llm.arrays import Ragged, bucket_of, changes
 from tapehouse.llm.staging import n_parts, text_bytes
 
-PARCELS = "target int, sender int, record_bytes int, payload binary"
+PARCELS = "target int, sender int, payload binary"
 BLOCK_BYTES = 4 << 20
-MAX_FAN_OUT_SETTING = "spark.tapehouse.maxFanOut"
-MAX_FAN_OUT = 1 << 15
 
 _TALLY = np.dtype([("tag", "<u4"), ("count", "<u4")])
 _COUNT = np.dtype("<u4")
@@ -35,7 +31,7 @@ def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return filled
 
 
-def _pack(contents: np.ndarray, targets: np.ndarray, sender: int) -> pa.Table:
+def pack(contents: np.ndarray, targets: np.ndarray, sender: int = 0) -> pa.Table:
     """One parcel per target, with its records in their order. Like bytes are laid side by side to compress well."""
     order = np.argsort(targets.astype(np.uint16) if np.abs(targets).max(initial=0) < 1 << 15 else targets, stable=True)
     targets, planes = targets[order], contents.view(np.uint8).reshape(-1, contents.itemsize).take(order, axis=0).T
@@ -46,13 +42,18 @@ def _pack(contents: np.ndarray, targets: np.ndarray, sender: int) -> pa.Table:
         {
             "target": targets[starts].astype(np.int32),
             "sender": np.full(len(starts), sender, np.int32),
-            "record_bytes": np.full(len(starts), contents.itemsize, np.int32),
             "payload": pa.array(payloads, pa.binary()),
         }
     )
 
 
-def _unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def scatter(contents: np.ndarray, hashes: np.ndarray, n_targets: int, sender: int = 0) -> pa.Table:
+    """As ``pack``, for the target that each record's hash picks. Sorted hashes go to rising targets."""
+    return pack(contents, bucket_of(hashes, n_targets), sender)
+
+
+def receive(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of a target's parcels, ordered by sender and then as they were sent, and the sender of each."""
     parcels = parcels.sort_by("sender")
     payloads, decompressor = Ragged.of_binary(parcels["payload"]), zstandard.ZstdDecompressor()
     parts = [
@@ -66,65 +67,6 @@ def _unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]
     return contents.reshape(-1).view(dtype), np.repeat(parcels["sender"].to_numpy(), lengths)
 
 
-def _envelope(record_bytes: int) -> np.dtype:
-    """A record with its target on the way to a relay, and with its sender from there on."""
-    return np.dtype([("address", "<i4"), ("record", f"V{record_bytes}")])
-
-
-def receive(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of a target's parcels, ordered by sender and then as they were sent, and the sender of each."""
-    if not len(parcels) or parcels["record_bytes"][0].as_py() == dtype.itemsize:
-        return _unpack(parcels, dtype)
-    envelopes = _unpack(parcels, _envelope(dtype.itemsize))[0]
-    return envelopes["record"].copy().view(dtype), envelopes["address"]
-
-
-def _relay(rows: pa.Table) -> pa.Table:
-    parcels, onward = rows.filter(rows["payload"].is_valid()), [rows.filter(rows["payload"].is_null())]
-    if len(parcels):
-        envelopes, senders = _unpack(parcels, _envelope(parcels["record_bytes"][0].as_py() - _envelope(0).itemsize))
-        targets, envelopes["address"] = envelopes["address"].copy(), senders
-        onward.append(_pack(envelopes, targets, senders[0]))
-    return pa.concat_tables(onward, promote_options="default")
-
-
-@dataclass(frozen=True)
-class Route:
-    """The way to some targets: straight, or, if they are so many that parcels would be tiny, through relays.
-
-    A relay gathers what ``width`` senders have for ``width`` targets and packs it anew. That costs a second shuffle,
-    but no task then addresses more than the square root of the targets. What arrives is the same either way.
-    """
-
-    n_targets: int
-    width: int
-
-    @classmethod
-    def to(cls, spark: SparkSession, n_targets: int) -> Self:
-        """A route to the targets below ``n_targets``, and to as many negative ones for records of another type."""
-        is_direct = n_targets <= int(spark.conf.get(MAX_FAN_OUT_SETTING, str(MAX_FAN_OUT)))
-        return cls(n_targets, 1 if is_direct else math.isqrt(n_targets) + 1)
-
-    def send(self, contents: np.ndarray, targets: np.ndarray, sender: int | None = None) -> pa.Table:
-        """Rows of ``PARCELS`` that take each record to its target. A ``sender`` is below ``n_targets`` too."""
-        if self.width == 1:
-            return _pack(contents, targets, sender or 0)
-        lane = TaskContext.get().partitionId() % self.width if sender is None else sender // self.width
-        envelope = _envelope(contents.itemsize)
-        envelopes = records(envelope, address=targets, record=contents.view(envelope["record"]))
-        return _pack(envelopes, targets // self.width * self.width + lane, sender or 0)
-
-    def scatter(self, contents: np.ndarray, hashes: np.ndarray, sender: int | None = None) -> pa.Table:
-        """As ``send``, to the target that each record's hash picks. Sorted hashes go to rising targets."""
-        return self.send(contents, bucket_of(hashes, self.n_targets), sender)
-
-    def delivered(self, parcels: DataFrame) -> GroupedData:
-        """What was sent, grouped by target. Rows without a payload go to their ``target`` as they are."""
-        if self.width > 1:
-            parcels = parcels.groupBy("target").applyInArrow(_relay, parcels.schema)
-        return parcels.groupBy("target")
-
-
 def _in_order(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
 
@@ -138,7 +80,7 @@ class Blocks:
     """
 
     rows: DataFrame
-    route: Route
+    count: int
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Self:
@@ -146,7 +88,7 @@ class Blocks:
         count = n_parts(docs, text_bytes(docs), block_bytes)
         block = f"cast(pmod(xxhash64(doc_id, if(doc_id IS NULL, text, NULL)), {count}) AS int) AS block"
         text = "cast(coalesce(text, '') AS binary) AS text"
-        return cls(docs.selectExpr(block, "cast(doc_id AS bigint) AS doc_id", text), Route.to(docs.sparkSession, count))
+        return cls(docs.selectExpr(block, "cast(doc_id AS bigint) AS doc_id", text), count)
 
     def visit(self, parcels: DataFrame, task: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``task`` with each block's number, its documents and the parcels that are addressed to it."""
@@ -154,7 +96,7 @@ class Blocks:
         def visit(key, docs, received):
             return task(key[0].as_py(), _in_order(docs), received)
 
-        return self.rows.groupBy("block").cogroup(self.route.delivered(parcels)).applyInArrow(visit, schema)
+        return self.rows.groupBy("block").cogroup(parcels.groupBy("target")).applyInArrow(visit, schema)
 
     def tally(self, counts_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Parcels that tell each block how frequent its keys are in all blocks; ``totals`` opens them.
@@ -163,21 +105,21 @@ class Blocks:
         one record per block. Keys travel shortened. A total may thus be too high, but never too low, and every
         block learns the same total for the same key.
         """
-        route = self.route
+        n_blocks = self.count
 
         def count_block(key, docs):
             keys, counts = counts_of(_in_order(docs))
             tallies = records(_TALLY, tag=keys.astype(np.uint32), count=counts)
-            return route.scatter(tallies, keys, key[0].as_py())
+            return scatter(tallies, keys, n_blocks, key[0].as_py())
 
         def add_up(key, parcels):
             tallies, senders = receive(parcels, _TALLY)
             places = np.unique(tallies["tag"], return_inverse=True)[1]
             sums = np.bincount(places, tallies["count"]).clip(max=np.iinfo(_COUNT).max).astype(_COUNT)
-            return route.send(sums[places], senders, key[0].as_py())
+            return pack(sums[places], senders, key[0].as_py())
 
         counted = self.rows.groupBy("block").applyInArrow(count_block, PARCELS)
-        return route.delivered(counted).applyInArrow(add_up, PARCELS)
+        return counted.groupBy("target").applyInArrow(add_up, PARCELS)
 
 
 def totals(parcels: pa.Table) -> np.ndarray:

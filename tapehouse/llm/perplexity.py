@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from tapehouse.functions import named
 from tapehouse.llm.arrays import Ragged, bucket_of, changes, look_up, offsets_of, portions, scramble
 from tapehouse.llm.kneser_ney import END, UNIT, Model, in_portions, least_count_within
-from tapehouse.llm.parcels import PARCELS, Route, receive, records
+from tapehouse.llm.parcels import PARCELS, pack, receive, records, scatter
 from tapehouse.llm.staging import broadcast, n_parts, stage, text_bytes
 from tapehouse.operators.joins import lookup
 from tapehouse.sources.scratch import temporary_copies
@@ -75,15 +75,15 @@ class _Head:
         return grams.total(weights), maybe[found == _NO_ID]
 
 
-def _dealt(weights: DataFrame, dtype: np.dtype, route: Route) -> GroupedData:
+def _dealt(weights: DataFrame, dtype: np.dtype, n_targets: int) -> GroupedData:
     """The rows as records of ``dtype``, grouped by the target that the hash of their n-gram picks."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_DEALT_AT_ONCE)):
             entries = records(dtype, **{name: rows[name] for name in dtype.names})
-            yield from route.scatter(entries, scramble(entries["gram"])).to_batches()
+            yield from scatter(entries, scramble(entries["gram"]), n_targets).to_batches()
 
-    return route.delivered(weights.select(*dtype.names).mapInArrow(deal, PARCELS))
+    return weights.select(*dtype.names).mapInArrow(deal, PARCELS).groupBy("target")
 
 
 def bloom_filter(weights: DataFrame, n_grams: int, max_bytes: int = FILTER_BYTES) -> np.ndarray:
@@ -101,7 +101,7 @@ def bloom_filter(weights: DataFrame, n_grams: int, max_bytes: int = FILTER_BYTES
         np.bitwise_or.at(filled, words % width, bits)
         return pa.table({"slice": parcels["target"][:1], "words": [filled.tobytes()]})
 
-    dealt = _dealt(weights, _GRAM, Route.to(weights.sparkSession, n_slices))
+    dealt = _dealt(weights, _GRAM, n_slices)
     with temporary_copies():
         slices = stage(dealt.applyInArrow(fill, "slice int, words binary"), "bloom-filter").toArrow()
     bloom = np.zeros((n_slices, width), np.int64)
@@ -118,9 +118,9 @@ def _head(model: Model, least_seen: int, bloom: np.ndarray) -> _Head:
     return _Head(look_up(grams, weights, word_ids, 0), grams[others], weights[others], bloom)
 
 
-def _questions(docs: DataFrame, model: Model, head: Broadcast, route: Route, n_shards: int) -> DataFrame:
+def _questions(docs: DataFrame, model: Model, head: Broadcast, n_shards: int, n_copies: int) -> DataFrame:
     """Parcels of n-grams for the shards, and, without a payload, what each document has gathered so far."""
-    lexicon, token_weight, n_copies = model.lexicon, model.token_weight, route.n_targets // n_shards
+    lexicon, token_weight = model.lexicon, model.token_weight
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in in_portions(batches):
@@ -134,8 +134,8 @@ def _questions(docs: DataFrame, model: Model, head: Broadcast, route: Route, n_s
                 questions = records(_QUESTION, gram=grams.values[asked], doc_id=doc_ids[grams.rows_at(asked)])
                 shards = bucket_of(scramble(questions["gram"]), n_shards)
                 copies = bucket_of(scramble(questions["doc_id"]), n_copies)
-                parcels.append(route.send(questions, shards * n_copies + copies))
-            targets = bucket_of(scramble(doc_ids), route.n_targets).astype(np.int32)
+                parcels.append(pack(questions, shards * n_copies + copies))
+            targets = bucket_of(scramble(doc_ids), n_shards * n_copies).astype(np.int32)
             sums = {"target": targets, "doc_id": doc_ids, "weight": weights, "n_tokens": n_tokens, "lang": rows["lang"]}
             yield from pa.concat_tables([*parcels, pa.table(sums)], promote_options="default").to_batches()
 
@@ -148,9 +148,9 @@ def _shards(weights: DataFrame, n_shards: int, n_copies: int) -> GroupedData:
     def whole(parcels: pa.Table) -> pa.Table:
         entries = receive(parcels, _WEIGHT)[0]
         ordered = entries[np.argsort(entries["gram"])]
-        return Route(n_shards, width=1).scatter(ordered, scramble(ordered["gram"]))
+        return scatter(ordered, scramble(ordered["gram"]), n_shards)
 
-    dealt = _dealt(weights, _WEIGHT, Route.to(weights.sparkSession, n_shards))
+    dealt = _dealt(weights, _WEIGHT, n_shards)
     if n_copies == 1:
         return dealt
     copies = f"explode(sequence(target * {n_copies}, (target + 1) * {n_copies} - 1)) AS copy"
@@ -158,7 +158,7 @@ def _shards(weights: DataFrame, n_shards: int, n_copies: int) -> GroupedData:
     return shards.withColumnRenamed("copy", "target").groupBy("target")
 
 
-def _answer(received: pa.Table, shard: pa.Table, route: Route) -> pa.Table:
+def _answer(received: pa.Table, shard: pa.Table, n_targets: int) -> pa.Table:
     """Parcels of each document's sum in one shard, addressed like its own row, which passes through."""
     entries = receive(shard, _WEIGHT)[0]
     order = np.argsort(entries["gram"])
@@ -172,7 +172,7 @@ def _answer(received: pa.Table, shard: pa.Table, route: Route) -> pa.Table:
         sums.append(pa.table({"doc_id": questions["doc_id"][firsts], "weight": found}))
     summed = pa.concat_tables(sums).group_by("doc_id", use_threads=False).aggregate([("weight", "sum")])
     answers = records(_ANSWER, doc_id=summed["doc_id"], weight=summed["weight_sum"])
-    addressed = route.scatter(answers, scramble(answers["doc_id"]))
+    addressed = scatter(answers, scramble(answers["doc_id"]), n_targets)
     return pa.concat_tables([received.filter(received["payload"].is_null()), addressed], promote_options="default")
 
 
@@ -203,13 +203,12 @@ def perplexities(
     n_shards = n_grams // shard_grams + 1
     n_copies = math.ceil(n_parts(docs, text_bytes(docs), _TEXT_BYTES_PER_JOIN) / n_shards)
 
-    route = Route.to(docs.sparkSession, n_shards * n_copies)
-    questions = route.delivered(_questions(docs, model, head, route, n_shards))
+    questions = _questions(docs, model, head, n_shards, n_copies).groupBy("target")
     shards = _shards(joined.where(f"seen < {least_seen}"), n_shards, n_copies)
     answers = questions.cogroup(shards).applyInArrow(
-        lambda asked, shard: _answer(asked, shard, route), f"{PARCELS}, {_SUMS}"
+        lambda asked, shard: _answer(asked, shard, n_shards * n_copies), f"{PARCELS}, {_SUMS}"
     )
-    sums = route.delivered(answers).applyInArrow(_add_up, _SUMS)
+    sums = answers.groupBy("target").applyInArrow(_add_up, _SUMS)
     return sums.selectExpr(
         f"nullif(doc_id, {_NO_ID}) AS doc_id", "lang", "n_tokens", f"exp(-weight / {UNIT} / n_tokens) AS perplexity"
     )

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tapehouse.llm.arrays import FOLD, Ragged, changes, merge_spans, offsets_of, portions, ranges, scramble, structs
-from tapehouse.llm.parcels import BLOCK_BYTES, PARCELS, Blocks, Route, receive, records, totals
+from tapehouse.llm.parcels import BLOCK_BYTES, PARCELS, Blocks, pack, receive, records, scatter, totals
 from tapehouse.llm.suffix_sort import SuffixSorter
 
 MIN_LENGTH = 50
@@ -98,7 +98,7 @@ def _single_windows(data: np.ndarray, runs: np.ndarray, length: int) -> np.ndarr
     return records(_RUN, anchor=scramble(content), start=starts, count=1)
 
 
-def _send_excerpts(block: int, docs: pa.Table, counts: pa.Table, length: int, common: int, route: Route) -> pa.Table:
+def _send_excerpts(block: int, docs: pa.Table, counts: pa.Table, length: int, common: int, n_blocks: int) -> pa.Table:
     texts, doc_ids = Ragged.of_binary(docs["text"]), docs["doc_id"].fill_null(0).to_numpy()
     sorter = SuffixSorter(texts.values, _excerpt_bytes(length))
     verdicts = []
@@ -124,8 +124,8 @@ def _send_excerpts(block: int, docs: pa.Table, counts: pa.Table, length: int, co
     fields = {name: runs[name] for name in _RUN.names}
     excerpts = records(_excerpt_type(length), **fields, doc_id=doc_ids[texts.rows_at(runs["start"])], text=text)
     settled = np.concatenate(verdicts)
-    homeward = route.send(settled, np.full(len(settled), ~block), block)
-    return pa.concat_tables([route.scatter(excerpts, runs["anchor"], block), homeward])
+    homeward = pack(settled, np.full(len(settled), ~block), block)
+    return pa.concat_tables([scatter(excerpts, runs["anchor"], n_blocks, block), homeward])
 
 
 def _least_of_equals(values: np.ndarray, order: np.ndarray, is_new: np.ndarray) -> np.ndarray:
@@ -162,10 +162,10 @@ def _repeats(excerpts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     return records(_VERDICT, start=starts, count=sizes, like=_REPEATS), about
 
 
-def _judge_bucket(parcels: pa.Table, length: int, route: Route) -> pa.Table:
+def _judge_bucket(parcels: pa.Table, length: int) -> pa.Table:
     if (bucket := parcels["target"][0].as_py()) < 0:
         # Verdicts that a block has reached by itself only pass through on their way back.
-        return route.send(*receive(parcels, _VERDICT), ~bucket)
+        return pack(*receive(parcels, _VERDICT), ~bucket)
     excerpts, blocks = receive(parcels, _excerpt_type(length))
     order = np.argsort(excerpts["anchor"])
     anchors = Ragged(order, np.append(np.flatnonzero(changes(excerpts["anchor"][order])), len(order)))
@@ -175,7 +175,7 @@ def _judge_bucket(parcels: pa.Table, length: int, route: Route) -> pa.Table:
         found, about = _repeats(excerpts.take(chosen), length)
         verdicts.append(found)
         targets.append(blocks[chosen[about]])
-    return route.send(np.concatenate(verdicts), np.concatenate(targets), bucket)
+    return pack(np.concatenate(verdicts), np.concatenate(targets), bucket)
 
 
 def _whole_characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -234,11 +234,10 @@ def remove_repeats(
     if min_length < 2:
         raise ValueError("A repeat must be at least two bytes long.")
     blocks = Blocks.of(docs, block_bytes)
-    route = blocks.route
     counts = blocks.tally(lambda rows: np.unique(_runs(rows, min_length)["anchor"], return_counts=True))
-    sending = partial(_send_excerpts, length=min_length, common=common_anchor, route=route)
-    excerpts = route.delivered(blocks.visit(counts, sending, PARCELS))
-    verdicts = excerpts.applyInArrow(lambda parcels: _judge_bucket(parcels, min_length, route), PARCELS)
+    sending = partial(_send_excerpts, length=min_length, common=common_anchor, n_blocks=blocks.count)
+    excerpts = blocks.visit(counts, sending, PARCELS).groupBy("target")
+    verdicts = excerpts.applyInArrow(lambda parcels: _judge_bucket(parcels, min_length), PARCELS)
     return blocks.visit(verdicts, partial(_cut, length=min_length, whole_characters=whole_characters), _RESULT)
 
 
