@@ -13,6 +13,8 @@ from tapehouse.llm import (
     decontamination,
     jaccard_join,
     kneser_ney,
+    language_id,
+    lexical_search,
     main_text,
     perplexity,
     quality_rules,
@@ -24,9 +26,11 @@ from tapehouse.llm import (
 )
 from tapehouse.llm.inputs import read_table, tokenizer_path
 from tapehouse.llm.staging import stage, with_ids
+from tapehouse.llm.token_alignment import Aligner
 from tapehouse.sources.scratch import new_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 
@@ -117,3 +121,25 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_path(spark, "warc")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
     return warc.resolve_revisits(warc.read_archives(spark, folder)).drop("url")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece tokens, and how usual its links are."""
+    aligner = Aligner(spark, tokenizer_path(stages.BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+    aligned = aligner.align(read_table(spark, data_dir, "documents"))
+    digest = "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    aligned = stage(aligned.selectExpr("* EXCEPT (groups)", digest), "alignments")
+    totals = aligner.link_totals(aligned, aligner.pair_counts(aligned))
+    return totals.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a model that has not seen the third of them marked ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), "crc32(string(doc_id)) % 3 <=> 1"
+    predicted = language_id.identify(docs, language_id.train(docs.where(f"NOT ({held_out})")))
+    return predicted.select("doc_id", *named(held_out=held_out), "lang_pred", "score", "accepted")

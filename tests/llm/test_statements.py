@@ -10,8 +10,9 @@ from tests.support import assert_rows, tuples
     [
         (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION),
         (queries.warc_round_trip, statements.WARC_RECORDS),
+        (queries.benchmark_search, statements.BENCHMARK_SEARCH),
     ],
-    ids=["contamination", "warc"],
+    ids=["contamination", "warc", "search"],
 )
 def test_query_matches_its_statement(spark, data_dir, query, statement):
     connection = duckdb.connect()
