@@ -5,7 +5,7 @@ from argparse import Namespace
 from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.cli.options import (
     DATABASE,
@@ -20,11 +20,13 @@ from tapehouse.cli.options import (
 )
 from tapehouse.functions.clock import IST
 from tapehouse.jobs import fetch, refresh
-from tapehouse.jobs.loading import Journal, Loader
+from tapehouse.jobs.journal import Journal
+from tapehouse.jobs.loading import Loader
+from tapehouse.jobs.reload import OptionReload
 from tapehouse.operators import requests
-from tapehouse.schemas import REQUEST
+from tapehouse.schemas import REQUEST, REQUEST_COLUMNS
 from tapehouse.sources.broker import LiveBroker, RecordedCalls, RecordedHistory
-from tapehouse.sources.candle_table import candle_table
+from tapehouse.sources.candle_table import CandleTable
 
 COMMANDS = Commands()
 
@@ -32,7 +34,7 @@ _BROKER = (
     option("--connect", "MODULE:FUNCTION that opens a connection to the broker"),
     option("--recording", "Parquet table of recorded replies, to use in place of the broker"),
     option("--max-in-flight", "calls to the broker at one time", type=int, default=LiveBroker.max_in_flight),
-    option("--pause", "seconds to wait after each successful call", type=float, default=LiveBroker.pause_seconds),
+    option("--pause", "seconds to wait after each request", type=float, default=LiveBroker.pause_seconds),
     required("--error-log", "table to which failed requests are appended"),
 )
 _NOW = option(
@@ -42,6 +44,9 @@ _RESUME = option(
     "--resume", "where a known symbol resumes", choices=[each.value for each in requests.Resume], default="last-bar"
 )
 _JOURNAL = option("--journal", "folder of the journal of calls for these targets; by default beside the error log")
+_OWN_JOURNAL = required("--journal", "folder of the journal of calls for this target")
+_MINUTE_REQUESTS = option("--requests", "Parquet table of one-minute requests to add to the journal")
+_OPTION_ARCHIVES = required("--archives", "folder whose option archives to replace")
 
 
 def _broker(spark: SparkSession, args: Namespace, stand_in: type = RecordedHistory):
@@ -73,7 +78,7 @@ def refresh_equities(spark: SparkSession, args: Namespace) -> None:
         replace(usual, years=args.years or usual.years, resume=requests.Resume(args.resume)),
         error_log=args.error_log,
         journal=args.journal,
-        table=candle_table(spark, args.table, args.period) if args.table else None,
+        table=CandleTable(spark, args.table, args.period) if args.table else None,
         archive_root=args.archives,
     )
 
@@ -81,7 +86,7 @@ def refresh_equities(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.taking(*MASTERS, *_BROKER, required("--table", "candle table to repair"), PERIOD)
 def repair_holes(spark: SparkSession, args: Namespace) -> None:
     """Fetch the trading days that are missing inside the listed equities' histories."""
-    table = candle_table(spark, args.table, args.period)
+    table = CandleTable(spark, args.table, args.period)
     holes = refresh.repair_holes(read_masters(spark, args), _broker(spark, args), error_log=args.error_log, table=table)
     holes.groupBy().sum("n_sessions", "sessions_filled", "bars_added").show()
 
@@ -90,11 +95,12 @@ def repair_holes(spark: SparkSession, args: Namespace) -> None:
     *MASTERS,
     *_BROKER,
     _NOW,
-    required("--archives", "folder whose option archives to replace"),
+    _OPTION_ARCHIVES,
     option("--years", "history to load", type=int, default=requests.OPTION_ARCHIVES.years),
+    _JOURNAL,
 )
 def reload_options(spark: SparkSession, args: Namespace) -> None:
-    """Replace every listed option's archive with freshly fetched bars."""
+    """Replace every listed option's archive as soon as all its chunks are in. Run it again to resume after a stop."""
     refresh.reload_options(
         read_masters(spark, args),
         _broker(spark, args),
@@ -102,6 +108,7 @@ def reload_options(spark: SparkSession, args: Namespace) -> None:
         replace(requests.OPTION_ARCHIVES, years=args.years),
         error_log=args.error_log,
         archive_root=args.archives,
+        journal=args.journal,
     )
 
 
@@ -160,19 +167,33 @@ def refresh_database(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@COMMANDS.taking(
-    *_BROKER,
-    option("--requests", "Parquet table of one-minute requests to add to the journal"),
-    required("--journal", "folder of the journal of calls for this table"),
-    required("--table", "candle table to fill"),
-    PERIOD,
-)
-def load_history(spark: SparkSession, args: Namespace) -> None:
-    """Load requests into the candle table. Run it again to resume after a stop, or to fetch what failed."""
+def _minute_requests(spark: SparkSession, args: Namespace) -> DataFrame | None:
     wanted = spark.read.schema(REQUEST).parquet(args.requests) if args.requests else None
     if wanted is not None and not wanted.where("resolution != '1'").isEmpty():
-        raise SystemExit("The candle table holds one-minute bars only.")
-    table, broker = candle_table(spark, args.table, args.period), _broker(spark, args, RecordedCalls)
+        raise SystemExit("The candle table and the archives hold one-minute bars only.")
+    return wanted
+
+
+@COMMANDS.taking(*_BROKER, _MINUTE_REQUESTS, _OWN_JOURNAL, required("--table", "candle table to fill"), PERIOD)
+def load_history(spark: SparkSession, args: Namespace) -> None:
+    """Load requests into the candle table. Run it again to resume after a stop, or to fetch what failed."""
+    table, broker = CandleTable(spark, args.table, args.period), _broker(spark, args, RecordedCalls)
     journal = Journal(spark, args.journal)
-    if Loader(broker, journal, table.upsert, args.error_log).run(wanted):
+    if Loader(broker, journal, table.upsert, args.error_log).run(_minute_requests(spark, args)):
         journal.read().groupBy("finished").count().show()
+
+
+@COMMANDS.taking(*_BROKER, _MINUTE_REQUESTS, _OWN_JOURNAL, _OPTION_ARCHIVES)
+def load_options(spark: SparkSession, args: Namespace) -> None:
+    """Replace option archives from a table of requests. Without one, take up what a reload's journal has open."""
+    broker = _broker(spark, args, RecordedCalls)
+    reload = OptionReload(broker, Journal(spark, args.journal), args.archives, args.error_log)
+    reload.run(_minute_requests(spark, args))
+    reload.status().groupBy("status").count().show()
+
+
+@COMMANDS.taking(_OWN_JOURNAL, option("--rows", "how many requests to print", type=int, default=50))
+def show_backlog(spark: SparkSession, args: Namespace) -> None:
+    """Print the requests that a journal still has open, those that failed most often first."""
+    backlog = Journal(spark, args.journal).open_requests().select(*REQUEST_COLUMNS, "n_failures", "last_run")
+    backlog.orderBy(backlog["n_failures"].desc(), *REQUEST_COLUMNS).show(args.rows, truncate=False)

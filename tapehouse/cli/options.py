@@ -56,7 +56,7 @@ MASTERS = (
     option("--cash-master", "downloaded JSON master file or files of the cash segment"),
     option("--derivatives-master", "downloaded JSON master file or files of the derivatives segment"),
 )
-PERIOD = option("--period", "time span of one folder of the candle table", choices=PERIODS, default="year")
+PERIOD = option("--period", "time span of one folder of the candle table", choices=PERIODS, default="day")
 
 
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -18,9 +18,9 @@ from tapehouse.cli.options import (
 from tapehouse.jobs import publish as publishing
 from tapehouse.jobs import upkeep
 from tapehouse.operators import universe
-from tapehouse.sources import archives, candle_csv, keyed_table
+from tapehouse.sources import archives, candle_csv
 from tapehouse.sources.archives import Archives
-from tapehouse.sources.candle_table import candle_table
+from tapehouse.sources.candle_table import CandleTable
 from tapehouse.streaming import capture
 
 COMMANDS = Commands()
@@ -47,32 +47,30 @@ def import_archives(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.taking(required("--candles", "Parquet table with one row per symbol and time"), _TABLE, PERIOD)
 def upsert_candles(spark: SparkSession, args: Namespace) -> None:
     """Put bars into the candle table, which is created if it is absent."""
-    candle_table(spark, args.table, args.period).upsert(read_input(spark, args.candles, "stored_candles"))
+    CandleTable(spark, args.table, args.period).upsert(read_input(spark, args.candles, "stored_candles"))
 
 
-@COMMANDS.taking(_TABLE, PERIOD)
+@COMMANDS.taking(
+    _TABLE,
+    required("--target", "new candle table"),
+    PERIOD,
+    option("--drop-reply-ids", "let any later reply overwrite the bars, however it is numbered", action="store_true"),
+)
 def compact_table(spark: SparkSession, args: Namespace) -> None:
-    """Fold the candle table's upserts into one copy."""
-    candle_table(spark, args.table, args.period).compact()
-
-
-@COMMANDS.taking(required("--table", "candle table, live board, or table in a stream's checkpoint"))
-def list_superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders of a table that no reader needs any more."""
-    for folder in keyed_table.superseded(spark, args.table):
-        print(folder)
+    """Write a new candle table with only the current version of each bar."""
+    CandleTable(spark, args.table).compact_into(args.target, args.period, keep_reply_ids=not args.drop_reply_ids)
 
 
 @COMMANDS.taking(_TABLE, _ARCHIVES)
 def export_archives(spark: SparkSession, args: Namespace) -> None:
     """Write the candle table as one tar.gz per symbol."""
-    archives.write(candle_table(spark, args.table).read(), args.archives, archives.EQUITY)
+    archives.write(CandleTable(spark, args.table).read(), args.archives, archives.EQUITY)
 
 
 @COMMANDS.taking(_TABLE, required("--folder", "where the files go"))
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Write the candle table as one CSV per symbol."""
-    candle_csv.write_plain(candle_table(spark, args.table).read(), args.folder)
+    candle_csv.write_plain(CandleTable(spark, args.table).read(), args.folder)
 
 
 @COMMANDS.taking(
@@ -85,7 +83,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish candles and ticks to a relational database."""
     database = open_database(spark, args)
     if args.table:
-        publishing.candles_in(database).upsert(candle_table(spark, args.table).read())
+        publishing.candles_in(database).upsert(CandleTable(spark, args.table).read())
     if args.ticks:
         publishing.ticks_in(database).insert_missing(capture.read_ticks(spark, args.ticks))
     if args.index_ticks:

@@ -17,7 +17,7 @@ from tapehouse.cli.options import (
 )
 from tapehouse.operators import accounts
 from tapehouse.schemas import TABLES
-from tapehouse.sources.candle_table import candle_table
+from tapehouse.sources.candle_table import CandleTable
 from tapehouse.streaming import alerts, boards, capture, landing, relays
 from tapehouse.streaming.batches import Run
 
@@ -116,5 +116,5 @@ def unsubscribe_above(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.taking(*_STREAM, required("--table", "candle table"), PERIOD)
 def upsert_replies(spark: SparkSession, args: Namespace) -> None:
     """Upsert the broker's replies into the candle table as they arrive."""
-    table = candle_table(spark, args.table, args.period)
+    table = CandleTable(spark, args.table, args.period)
     _follow(spark, args, lambda stream, run: boards.upsert_replies(stream, table, run), "history_responses")

@@ -9,6 +9,8 @@ from tapehouse.schemas import BAR_VALUES, REQUEST_COLUMNS
 # How the broker says that a login has lapsed: by this code, or by this word in its message.
 AUTH_ERROR_CODE = -16
 AUTH_ERROR_WORD = "authenticate"
+# The code for too many calls in a second, a minute or a day.
+RATE_LIMIT_CODE = -353
 
 _HEADER = {"s": json_objects.TEXT, "code": json_objects.number("INT"), "message": json_objects.TEXT}
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.functions import named, quoted
 from tapehouse.schemas import TICK_FIELDS
-from tapehouse.sources.candle_table import candle_table
+from tapehouse.sources.candle_table import CandleTable
 from tapehouse.sources.database import Database, Table, embedded
 from tapehouse.sources.scratch import materialize, new_path
 from tapehouse.sources.tables import read_table, stream_table
@@ -136,8 +136,7 @@ def live_feed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle table after every broker reply has been upserted as it arrived."""
-    table = candle_table(spark, new_path(spark, "candles"))
-    table.replace(read_table(spark, data_dir, "stored_candles"))
+    table = CandleTable.starting_as(read_table(spark, data_dir, "stored_candles"), new_path(spark, "candles"))
     recording = read_table(spark, data_dir, "history_responses")
     landing.replay(recording, "response_id", lambda stream, run: boards.upsert_replies(stream, table, run))
     return table.read()

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tapehouse.functions import named, tickers
 from tapehouse.functions.quality import finite
 from tapehouse.jobs import fetch, refresh
-from tapehouse.jobs.loading import Journal, Loader
-from tapehouse.operators import candles, requests
+from tapehouse.jobs.journal import Journal
+from tapehouse.jobs.loading import Loader
+from tapehouse.jobs.reload import OptionReload
+from tapehouse.operators import candles, requests, universe
 from tapehouse.operators.joins import lookup
 from tapehouse.plans import AS_OF
 from tapehouse.plans.stores.queries import archive_folder
@@ -18,18 +20,15 @@ from tapehouse.schemas import BAR_VALUES, REQUEST_COLUMNS
 from tapehouse.sources import archives, scratch
 from tapehouse.sources.archives import Archives
 from tapehouse.sources.broker import RecordedCalls, RecordedHistory
-from tapehouse.sources.candle_table import candle_table
+from tapehouse.sources.candle_table import CandleTable
 from tapehouse.sources.database import Database, embedded
-from tapehouse.sources.keyed_table import KeyedTable
 from tapehouse.sources.tables import read_table
 
 _STEM = tickers.file_stem("symbol")
 
 
-def _stored_table(spark: SparkSession, data_dir: str) -> KeyedTable:
-    table = candle_table(spark, scratch.new_path(spark, "candles"))
-    table.replace(read_table(spark, data_dir, "stored_candles"))
-    return table
+def _stored_table(spark: SparkSession, data_dir: str) -> CandleTable:
+    return CandleTable.starting_as(read_table(spark, data_dir, "stored_candles"), scratch.new_path(spark, "candles"))
 
 
 def _job_inputs(spark: SparkSession, data_dir: str) -> dict:
@@ -137,6 +136,28 @@ def resumable_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select(*REQUEST_COLUMNS, "calls", "n_runs", "response_id", "finished", "n_bars", "volume")
 
 
+def resumable_option_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each listed option in a reload that is stopped, resumed and run until nothing can be called.
+
+    Its chunks are its recorded one-minute requests. The last three columns describe its archive as read back.
+    """
+    options = universe.listed(read_table(spark, data_dir, "symbol_masters"), "option").select("symbol")
+    options, root = scratch.materialize(options, "options"), archive_folder(spark, data_dir)
+    recording = read_table(spark, data_dir, "history_responses").where("resolution = '1'")
+    journal, error_log = Journal(spark, scratch.new_path(spark, "journal")), scratch.new_path(spark, "failed-requests")
+    reload = OptionReload(RecordedCalls(recording), journal, root, error_log)
+    reload.plan(lookup(recording.select(*REQUEST_COLUMNS).distinct(), options, ["symbol"], "left_semi"))
+    replace(reload, broker=RecordedCalls(recording, n_waves=2)).fetch(max_waves=1)
+    reload.run()
+    while reload.run():
+        pass
+
+    figures = named(n_lines="count(*)", last_ts="max(ts)", volume="sum(volume)")
+    held = Archives.of_symbols(options, root, archives.OPTIONS).lines().groupBy("symbol").agg(*figures)
+    outcomes = options.join(reload.status(), "symbol", "left").join(held, "symbol", "left")
+    return outcomes.fillna({"n_chunks": 0, "n_open": 0, "calls": 0, "status": "no_data"})
+
+
 def database_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_OF, url: str | None = None) -> DataFrame:
     """Equities' one-minute and futures' daily bars refreshed in a database; returns each symbol's plan and outcome.
 

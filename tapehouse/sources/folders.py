@@ -32,6 +32,10 @@ class Folder:
         """Delete the folder. Only for one that the running job has made itself."""
         self._system.delete(self._path, True)
 
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._system.exists(self._path)
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""
         return self._system.exists(self._path_class(self._path, name))

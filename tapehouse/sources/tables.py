@@ -1,8 +1,11 @@
-"""The input tables of a data folder, each a Parquet file or folder called ``NAME.parquet``."""
+"""Reading the input tables of a data folder, each called ``NAME.parquet``, and the tables that jobs keep."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.schemas import TABLES
+from tapehouse.sources.folders import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +17,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream; all files that are already there form the first micro-batch."""
     # A file stream takes a folder or a pattern, and the braces make a pattern of a single file.
     return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def read_written(spark: SparkSession, path: str, schema: str, folders: Iterable[str] | None = None) -> DataFrame:
+    """A table that a job appends to, or only some ``folders`` of it. What has not been written yet has no rows."""
+    wanted = [path] if folders is None else [f"{path}/{name}" for name in folders]
+    present = [each for each in wanted if Folder(spark, each).exists()]
+    if not present:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", path).parquet(*present)

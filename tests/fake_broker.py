@@ -48,8 +48,8 @@ class Connection:
 class Patchy(Connection):
     """Cannot serve the requests that start before a certain second."""
 
-    def __init__(self, first_second: int):
-        super().__init__()
+    def __init__(self, first_second: int, journal: str | None = None):
+        super().__init__(journal)
         self._first_second = first_second
 
     def history(self, request):
@@ -58,6 +58,18 @@ class Patchy(Connection):
         return super().history(request)
 
 
+class Throttled(Connection):
+    """Is logged in, but answers its first calls with the code for an exceeded rate limit."""
+
+    def __init__(self, n_refusals: int, journal: str):
+        super().__init__(journal)
+        self._n_refusals, self._logged_in = n_refusals, True
+
+    def history(self, request):
+        body, self._n_refusals = super().history(request), self._n_refusals - 1
+        return body if self._n_refusals < 0 else json.dumps({"s": "error", "code": -353})
+
+
 def read_journals(folder: Path) -> list[list[tuple[float, str]]]:
     """The timed events of each connection."""
     return [

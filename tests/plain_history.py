@@ -25,9 +25,14 @@ def master_keys(body):
     return list(_json_or_none(text) or _json_or_none(text + "}") or [])
 
 
+def is_ok(body):
+    reply = _json_or_none(body)
+    return isinstance(reply, dict) and reply.get("s") == "ok"
+
+
 def candle_entries(body):
     reply = _json_or_none(body)
-    if isinstance(reply, dict) and reply.get("s") == "ok" and isinstance(reply.get("candles"), list):
+    if is_ok(body) and isinstance(reply.get("candles"), list):
         for entry in reply["candles"]:
             if isinstance(entry, list) and len(entry) == 6 and type(entry[0]) is int:
                 if all(cell is None or type(cell) in (int, float) for cell in entry):
@@ -87,7 +92,8 @@ class History:
             self.stored[symbol][ts] = tuple(values)
 
         self.fetched = defaultdict(dict)
-        for row in sorted(rows("history_responses"), key=lambda row: row["response_id"]):
+        self.replies = sorted(rows("history_responses"), key=lambda row: row["response_id"])
+        for row in self.replies:
             for ts, *values in candle_entries(row["body"]) if row["resolution"] == "1" else []:
                 self.fetched[row["symbol"]][datetime.fromtimestamp(ts, UTC)] = tuple(values)
 

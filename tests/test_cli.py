@@ -6,7 +6,7 @@ from tapehouse import cli
 from tapehouse.jobs import publish
 from tapehouse.plans import sql
 from tapehouse.sources.archives import Archives
-from tapehouse.sources.candle_table import candle_table
+from tapehouse.sources.candle_table import CandleTable
 from tapehouse.sources.database import embedded
 from tests.support import OPEN, assert_rows, flat_bar, frame, message, reply
 
@@ -30,11 +30,11 @@ def test_history_from_the_broker_to_archives_and_back(spark, tmp_path, run):
     assert_rows(spark.read.parquet(str(tmp_path / "audit")).select("status", "n_lines"), [("ok", 730)])
 
     run("import-archives --archives ~/files --target ~/imported --report ~/unreadable")
-    run("upsert-candles --candles ~/imported --table ~/candles")
+    run("upsert-candles --candles ~/imported --table ~/candles --period month")
     run(f"refresh-equities --cash-master ~/cash.json {broker} --table ~/candles --now 2025-03-08T14:00")
-    run("compact-table --table ~/candles")
-    run("export-csv --table ~/candles --folder ~/csv")
-    assert candle_table(spark, str(tmp_path / "candles")).read().count() == 732
+    run("compact-table --table ~/candles --target ~/compact --period year")
+    run("export-csv --table ~/compact --folder ~/csv")
+    assert CandleTable(spark, str(tmp_path / "candles")).read().count() == 732
     assert len((tmp_path / "csv" / "NSE%3AA-EQ.csv").read_text().splitlines()) == 733
 
 
@@ -105,7 +105,7 @@ def test_options_are_reloaded_and_holes_repaired(spark, tmp_path, run):
     assert Archives.in_folder(spark, str(tmp_path / "files")).lines().count() == 730
 
     days = [("NSE:A-EQ", 3), ("NSE:B-EQ", 4), ("NSE:A-EQ", 5)]
-    table = candle_table(spark, str(tmp_path / "candles"))
+    table = CandleTable(spark, str(tmp_path / "candles"))
     table.upsert(frame(spark, "stored_candles", [flat_bar(symbol, OPEN.replace(day=day), 1) for symbol, day in days]))
     run(f"repair-holes --cash-master ~/cash.json {broker} --table ~/candles")
     assert table.read().count() == 5
@@ -117,6 +117,6 @@ def test_the_greatest_reply_wins_through_every_command(spark, tmp_path, run):
         recorded.write.parquet(str(tmp_path / f"reply{number}"))
     run("upsert-replies --source ~/reply9 --checkpoint ~/state --table ~/candles --period day")
     run("load-history --requests ~/reply3 --recording ~/reply3 --error-log ~/log --journal ~/calls --table ~/candles")
-    run("compact-table --table ~/candles")
-    run("export-csv --table ~/candles --folder ~/csv")
+    run("compact-table --table ~/candles --target ~/compact --period year")
+    run("export-csv --table ~/compact --folder ~/csv")
     assert (tmp_path / "csv" / "A.csv").read_text().splitlines()[1:] == ["2025-03-06T09:15:00.000000+0530" + ",9.0" * 5]

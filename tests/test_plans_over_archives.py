@@ -11,7 +11,7 @@ from tapehouse.plans.history import queries as history_plans
 from tapehouse.plans.refresh import queries as refresh_plans
 from tapehouse.plans.stores import queries as store_plans
 from tapehouse.plans.universe import queries as universe_plans
-from tests.plain_history import History, chunks
+from tests.plain_history import History, candle_entries, chunks, is_ok
 from tests.support import assert_rows, tuples
 
 
@@ -184,3 +184,24 @@ def test_candle_merge(spark, data_dir, history):
     assert_rows(
         store_plans.candle_merge(spark, data_dir), [(*key, *won, len(holders[key])) for key, won in winners.items()]
     )
+
+
+def test_resumable_option_reload(spark, data_dir, history):
+    calls, served, bars = Counter(), defaultdict(dict), defaultdict(dict)
+    for row in history.replies:
+        symbol, chunk = row["symbol"], (row["date_format"], row["range_from"], row["range_to"], row["cont_flag"])
+        if row["resolution"] == "1" and not served[symbol].get(chunk):
+            calls[symbol] += 1
+            served[symbol][chunk] = is_ok(row["body"])
+            bars[symbol] |= {second: values for second, *values in candle_entries(row["body"])}
+
+    expected = []
+    for symbol in history.listed["option"]:
+        n_open, lines = list(served[symbol].values()).count(False), history.lines["options"][symbol]
+        status = "incomplete" if n_open else "reloaded" if bars[symbol] else "no_data"
+        if status == "reloaded":
+            lines = [(datetime.fromtimestamp(at - at % 60, IST), values) for at, values in bars[symbol].items()]
+        last_ts, volume = max(dict(lines), default=None), total_volume(dict(enumerate(values for _, values in lines)))
+        expected.append((symbol, len(served[symbol]), n_open, calls[symbol], status, len(lines) or None, last_ts, volume))
+    assert {row[4] for row in expected} == {"incomplete", "reloaded", "no_data"}
+    assert_rows(refresh_plans.resumable_option_reload(spark, data_dir), expected)

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tapehouse.operators import accounts
 from tapehouse.plans import sql
 from tapehouse.schemas import TABLES
-from tapehouse.sources.candle_table import candle_table
+from tapehouse.sources.candle_table import CandleTable
 from tapehouse.sources.database import embedded
 from tapehouse.sources.keyed_table import KeyedTable
 from tapehouse.sources.tables import read_table
@@ -166,13 +166,13 @@ def test_a_running_decoder_picks_up_new_files_and_sets_broken_messages_aside(spa
 
 
 def test_an_older_reply_never_overwrites_a_newer_one(spark, tmp_path):
-    table = candle_table(spark, str(tmp_path / "candles"))
-    table.replace(frame(spark, table.schema, [(*flat_bar("A", after_open(at), 1), None) for at in (0, 60)]))
+    table = CandleTable(spark, str(tmp_path / "candles"))
+    table.upsert(frame(spark, table.bars.schema, [(*flat_bar("A", after_open(at), 1), None) for at in (0, 60)]))
     newer = reply(9, "A", [[OPEN_EPOCH, 2, 2, 2, None, 2]])
     older = reply(3, "A", [[OPEN_EPOCH + at, *[3] * 5] for at in (0, 120)])
     socket = Socket(spark, tmp_path, lambda stream, run: boards.upsert_replies(stream, table, run), "history_responses")
     socket.deliver([newer])
-    table.compact()
+    table = table.compact_into(str(tmp_path / "compacted"))
     socket.deliver([older, reply(10, "A", None)])
     expected = [(OPEN, None, 9), (after_open(60), 1, None), (after_open(120), 3, 3)]
     assert_rows(table.read().select("ts", "close", "response_id"), expected)

@@ -1,16 +1,16 @@
-"""Keyed Parquet tables, database tables and the scratch folder."""
+"""The candle table, database tables and the scratch folder."""
 
-from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tapehouse.jobs import publish
 from tapehouse.sources import scratch
-from tapehouse.sources.candle_table import candle_table
+from tapehouse.sources.candle_table import CandleTable, suitable_period
 from tapehouse.sources.database import Table, embedded
-from tapehouse.sources.keyed_table import superseded
 from tests.support import NAN, OPEN, after_open, assert_rows, final_plan, flat_bar, frame, ist, tuples
 
 
@@ -22,58 +22,103 @@ def closes(table):
     return dict(sorted(tuples(table.read(), "symbol", "close")))
 
 
+def from_reply(rows, response_id):
+    return rows.selectExpr("*", f"{response_id}L AS response_id")
+
+
+def files_below(folder):
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*.parquet")}
+
+
 def test_the_last_write_wins_and_compaction_changes_nothing(spark, tmp_path):
-    table = candle_table(spark, str(tmp_path / "candles"))
-    assert table.read().count() == 0 and table.version() is None
+    table = CandleTable(spark, str(tmp_path / "candles"))
+    assert table.read().count() == table.ends().count() == 0
     for update in (bars(spark, a=10, b=11), bars(spark, b=5, c=13), bars(spark, b=None), bars(spark)):
         table.upsert(update)
     assert closes(table) == {"a": 10, "b": None, "c": 13} and table.read().count() == 3
-    assert superseded(spark, table.path) == []
-    table.compact()
-    assert closes(table) == {"a": 10, "b": None, "c": 13} and "Join" not in final_plan(table.read())
-    assert len(superseded(spark, table.path)) == 4 and all(
-        Path(path).exists() for path in superseded(spark, table.path)
-    )
+
+    before = files_below(tmp_path / "candles")
+    compacted = table.compact_into(str(tmp_path / "compacted"))
+    assert closes(compacted) == closes(table) and compacted.bars.versions().count() == 3
+    assert_rows(compacted.ends(), [(symbol, OPEN) for symbol in "abc"])
+    assert files_below(tmp_path / "candles") == before
+    with pytest.raises(AnalysisException, match="already exists"):
+        table.compact_into(table.bars.path)
+
+
+@pytest.mark.parametrize("order", [(3, 9, None, 5), (9, 5, 3, None), (None, 9, 9, 3)])
+def test_the_greatest_reply_wins_in_any_order_and_in_any_folder(spark, tmp_path, order):
+    for response_id, period in zip(order, ("day", "year", "month", "day")):
+        update = bars(spark, a=response_id or 1)
+        CandleTable(spark, str(tmp_path), period).upsert(from_reply(update, response_id) if response_id else update)
+    assert closes(CandleTable(spark, str(tmp_path))) == {"a": 9}
 
 
 def test_a_write_that_did_not_finish_is_never_seen(spark, tmp_path):
-    table = candle_table(spark, str(tmp_path))
+    table = CandleTable(spark, str(tmp_path))
     table.upsert(bars(spark, a=1))
-    unfinished = bars(spark, a=2, z=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(str(tmp_path / f"commit={2:020d}-changes-0000" / "period=2025"))
+    # This is what a task leaves behind when its job dies.
+    attempt = tmp_path / "_temporary" / "0" / "_temporary" / "attempt_1" / f"period={OPEN.date()}"
+    bars(spark, a=2, z=2).write.parquet(str(attempt))
     assert closes(table) == {"a": 1}
     table.upsert(bars(spark, b=3))
     assert closes(table) == {"a": 1, "b": 3}
 
 
-def test_automatic_compaction_keeps_the_writers_version(spark, tmp_path):
-    table = replace(candle_table(spark, str(tmp_path)), compact_after=2)
-    for version in (-20, -10, 7):
-        table.upsert(bars(spark, a=version), version)
-        assert (table.version(), closes(table)) == (version, {"a": version})
-    assert len(superseded(spark, table.path)) == 3
-
-
-def test_many_upserts_leave_few_folders_and_old_dates_alone(spark, tmp_path):
-    old = [flat_bar("old", ist("2024-01-01"), 1), flat_bar("b", OPEN, 1)]
-    candle_table(spark, str(tmp_path), period="day").upsert(frame(spark, "stored_candles", old))
-    earlier_files = set(tmp_path.rglob("*.parquet"))
-    table = replace(candle_table(spark, str(tmp_path)), compact_after=2)
-    for price in range(9):
+def test_marks_never_run_ahead_of_the_bars(spark, tmp_path, monkeypatch):
+    table = CandleTable.starting_as(bars(spark, a=1), str(tmp_path))
+    later, earlier = (frame(spark, "stored_candles", [flat_bar("a", after_open(at), 2)]) for at in (60, -60))
+    for owner, step in ((type(table.bars), "upsert"), (CandleTable, "_note")):
+        with monkeypatch.context() as patch, pytest.raises(AttributeError):
+            patch.delattr(owner, step)
+            table.upsert(later)
+        assert_rows(table.ends(), [("a", OPEN)])
+    table.upsert(later)
+    table.upsert(earlier)
+    assert_rows(table.ends(), [("a", after_open(60))])
+    assert table.read().count() == 3 and not set(table.ends().inputFiles()) & set(table.read().inputFiles())
+
+
+def test_upserts_touch_no_file_and_no_other_date(spark, tmp_path):
+    table = CandleTable(spark, str(tmp_path))
+    table.upsert(frame(spark, "stored_candles", [flat_bar("old", ist("2024-01-01"), 1), flat_bar("b", OPEN, 1)]))
+    earlier_files = files_below(tmp_path)
+    for price in range(3):
         table.upsert(bars(spark, a=price))
-        assert len(list(tmp_path.iterdir())) <= 6
-    assert closes(table) == {"a": 8, "b": 1, "old": 1} and table.read().count() == 3
-    assert len(list(tmp_path.glob("*/period=2024*"))) == 1 and earlier_files <= set(tmp_path.rglob("*.parquet"))
-
-
-def test_a_filter_on_the_period_opens_only_its_folders(spark, tmp_path):
-    table = candle_table(spark, str(tmp_path), period="month")
-    table.upsert(
-        frame(spark, "stored_candles", [flat_bar("a", ist(day), 1) for day in ("2025-01-31 23:59", "2025-02-01")])
-    )
-    february = table.read("period = '2025-02'")
-    assert_rows(february.select("ts"), [(ist("2025-02-01"),)])
-    assert "PartitionFilters: [isnotnull(period" in final_plan(february)
+    assert closes(table) == {"a": 2, "b": 1, "old": 1} and table.read().count() == 3
+    assert len(files_below(tmp_path / "period=2024-01-01")) == 1 and earlier_files <= files_below(tmp_path)
+
+
+def test_replies_that_are_numbered_differently_are_not_mixed(spark, tmp_path):
+    table, revision = CandleTable(spark, str(tmp_path / "live")), from_reply(bars(spark, a=2), 123456)
+    table.upsert(from_reply(bars(spark, a=1), 17 * 10**17).selectExpr("*", "'clock' AS numbering"))
+    for unchanged in (table, table.compact_into(str(tmp_path / "with-ids"))):
+        with pytest.raises(ValueError, match="by clock and by count"):
+            unchanged.upsert(revision)
+        assert unchanged.bars.versions().count() == 1
+    changed_over = table.compact_into(str(tmp_path / "without-ids"), keep_reply_ids=False)
+    changed_over.upsert(revision)
+    assert closes(changed_over) == {"a": 2}
+
+
+def test_reading_some_dates_opens_only_their_folders(spark, tmp_path):
+    times = [ist(day) for day in ("2024-12-31 23:59", "2025-01-31 23:59", "2025-02-01", "2025-02-03")]
+    for period in ("day", "month", "year"):
+        table = CandleTable(spark, str(tmp_path), period)
+        table.upsert(frame(spark, "stored_candles", [flat_bar(period, ts, 1) for ts in times]))
+    for outside in ("2024", "2024-12", "2025-01", "2025-01-31", "2025-02-03"):
+        for path in (tmp_path / f"period={outside}").glob("*.parquet"):
+            path.write_bytes(b"made-up damage")
+    found = table.read(date(2025, 2, 1), date(2025, 2, 2))
+    assert_rows(found.select("ts"), [(ist("2025-02-01"),)] * 3)
+    assert "Join" not in final_plan(found)
+
+
+def test_a_dense_history_gets_daily_folders(spark):
+    def period(bars_per_day):
+        return suitable_period(spark.range(bars_per_day).selectExpr("timestamp_seconds(0) AS ts"))
+
+    assert [period(n) for n in (0, 100, 10_000, 750_000)] == ["year", "year", "month", "day"]
 
 
 @pytest.fixture
