@@ -2,21 +2,25 @@
 
 Each paragraph earns points for its length and commas and passes them to its ancestors, less with every step up.
 A container's points are discounted by the share of its text that lies in links. The best container is kept, along
-with those of its siblings that look like more of the same article. Furniture, which is known by its markup, and reader
-comments, which are also known by their heading or shape, earn nothing and are never kept.
+with those of its siblings that look like more of the same article. Furniture that is known by its tag or role, and
+reader comments that are known by their heading or shape, earn nothing and are never kept.
+
+A form, or a container with a doubtful name, competes with a penalty and passes no points on. If the best container lies
+in it, it was only a wrapper and is read like any other. Otherwise it goes, unless it reads like a section.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tapehouse.llm.arrays import Ragged
+from tapehouse.llm.furniture_names import Doubt, judge
 from tapehouse.llm.words import text_function
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -27,6 +31,10 @@ _BLOCKS = _PROSE | frozenset(
     "nav menu header footer aside form dialog".split()
 )
 _CONTAINERS = _BLOCKS - _PARAGRAPHS
+_INLINE = frozenset(
+    "a abbr b bdi big cite code data del dfn em font i kbd label mark q s small span strong sub sup time u var".split()
+)
+_TABLE_ROWS = frozenset("thead tbody tfoot tr th".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that end open elements of these kinds, and the elements within which they look for them.
 _ENDS_SIBLING = {
@@ -39,26 +47,17 @@ _ENDS_SIBLING = {
     "a": ({"a"}, set()),
 }
 
-# What is never part of an article: by tag, by role, and by a word in a class, id or label.
+# What is never part of an article: by tag and by role.
 _UNREAD = frozenset("title script style template noscript svg canvas iframe object select textarea button".split())
-_FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
+_FURNITURE_TAGS = frozenset("nav menu header footer aside dialog".split())
 _FURNITURE_ROLES = frozenset(
     "navigation menu menubar banner contentinfo complementary search dialog alertdialog alert".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments "
-    "consent cookie cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-# Class names that describe an element's surroundings, state or topic, such as "has-sidebar" and "comments-open".
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]|\bcomments[-_](?:open|closed)\b")
-_SIDE_COLUMN = re.compile(r"side[-_]?(?:bar|col|column|panel)\b", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(
     r"\W*(?:(?:\d+ |readers?'? )?(?:comments|kommentare|commentaires|comentarios)\W*\d*"
     r"|\d+ (?:comment|responses?|reply|replies)|leave a (?:comment|reply))\W*",
     re.IGNORECASE,
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -67,8 +66,7 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_WEIGHT = 3
 _HEADLINE_WEIGHT = 1.5
 _SIBLING_SHARE = 0.2
-# How many times better a page must score for containers that are marked as furniture to be read after all.
-_WRAPPER_GAIN = 3
+_DOUBT_PENALTY = 0.5
 # A block up to this length may be a name, a date or a title; a longer one is prose.
 _LABEL_CHARS = 40
 
@@ -83,18 +81,27 @@ class _Element:
     article: "_Element | None" = None
     unread: bool = False
     furniture: bool = False
-    header_only: bool = False
+    doubt: Doubt = Doubt.NONE
+    # An article's own header holds its headline and lead beside bylines and buttons.
+    in_header: bool = False
+    # Inline text that is named as furniture counts only within a paragraph or beside other text.
+    is_label: bool = False
     first_block: int = 0
     end_block: int = 0
     n_articles: int = 0
     has_headline: bool = False
+    has_form: bool = False
     titled: bool = False
+    n_prose: int = 0
     n_chars: int = 0
     link_chars: int = 0
     n_links: int = 0
     points: float = 0.0
     kept: bool = False
 
+    def holds(self, other: "_Element") -> bool:
+        return self.first_block <= other.first_block and other.end_block <= self.end_block
+
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.n_chars, 1)
@@ -119,37 +126,35 @@ class _Block:
     def is_prose(self) -> bool:
         return not self.is_heading and len(self.text) - self.link_chars > _LABEL_CHARS
 
+    @property
+    def is_lead(self) -> bool:
+        return self.text[-1] in ".!?" or (self.is_prose and self.element.tag == "p")
 
-def _furniture_marks(tag: str, given: dict[str, str], in_code: bool) -> set[str]:
-    """What marks an element as furniture. A heading is often named after its text, and code after its syntax."""
-    marks = {tag} & _FURNITURE_TAGS | {given.get("role")} & _FURNITURE_ROLES
-    if not given or in_code or tag == "h1":
-        return marks
-    names = given.get("class", "").split()
-    if tag not in _HEADINGS:
-        label = given.get("aria-label", "").split()
-        names += [given.get("id", ""), *(label if len(label) <= 2 else ())]
-    telling = " ".join(name for name in names if not _DESCRIPTIVE_NAME.search(name))
-    words = _NAME_WORD.findall(_SIDE_COLUMN.sub("sidebar", telling))
-    return marks | _FURNITURE_WORDS.intersection(map(str.lower, words))
 
+def _doubt(tag: str, given: dict[str, str]) -> tuple[Doubt, bool]:
+    """The doubt about an element, and whether it is just a header. Headings are often named after their text."""
+    if tag == "h1" or tag in _TABLE_ROWS or not (given or tag == "form"):
+        return Doubt.NONE, tag == "header"
+    doubt, words = judge({"class": given.get("class", "")} if tag in _HEADINGS else given)
+    if tag == "td" and words <= {"header", "footer"}:
+        return Doubt.NONE, False
+    is_header = words <= {"header"} and (tag == "header" or bool(words))
+    return max(doubt, Doubt.LAYOUT) if tag == "form" else doubt, is_header
 
-class _Page(HTMLParser):
-    """A page's elements, parents first, and its blocks of text, in page order and without furniture.
 
-    The elements numbered in ``wrappers`` are read even though they are marked as furniture.
-    """
+class _Page(HTMLParser):
+    """A page's elements, parents first, and its blocks of text, in page order and without certain furniture."""
 
     CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea")
 
-    def __init__(self, html: str, wrappers: frozenset[int] = frozenset()):
+    def __init__(self, html: str):
         super().__init__()
         root = _Element("body")
         root.block = root
-        self.elements, self._stack, self._wrappers = [root], [root], wrappers
+        self.elements, self._stack = [root], [root]
         self._open: dict[str, list[_Element]] = {}
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars, self._only_labels = 0, True
         self.blocks: list[_Block] = []
         self.feed(_OVERLONG_REFERENCE.sub("�", html))
         if not _UNFINISHED_MARKUP.match(self.rawdata):
@@ -157,12 +162,24 @@ class _Page(HTMLParser):
         self._end_block()
         for element in self._stack:
             element.end_block = len(self.blocks)
+        for element in reversed(self.elements[1:]):
+            element.parent.n_articles += 1 if element.article is element else element.n_articles
+            element.parent.has_headline |= element.has_headline
+            element.parent.has_form |= element.has_form
+
+    def keep_blocks(self, is_kept: Callable[[_Block], bool]) -> None:
+        """Drop the other blocks."""
+        verdicts = list(map(is_kept, self.blocks))
+        places = list(accumulate(verdicts, initial=0))
+        self.blocks = list(compress(self.blocks, verdicts))
+        for element in self.elements:
+            element.first_block, element.end_block = places[element.first_block], places[element.end_block]
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        if not self._only_labels and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append(_Block(self._stack[-1].block, text, min(self._link_chars, len(text))))
         self._pieces.clear()
-        self._link_chars = 0
+        self._link_chars, self._only_labels = 0, True
 
     def _depth_of(self, tags) -> int:
         """The depth of the innermost open element with one of these tags, 0 if none."""
@@ -190,25 +207,30 @@ class _Page(HTMLParser):
         parent, given = self._stack[-1], {name: value or "" for name, value in attrs}
         element = _Element(tag, parent, f"{given.get('class', '')} {given.get('id', '')}".strip(), len(self._stack))
         is_article = tag in ("article", "main") or given.get("role") == "main"
-        marks = _furniture_marks(tag, given, bool(self._open.get("pre") or self._open.get("code")))
-        if len(self.elements) in self._wrappers:
-            marks.clear()
-        if "hidden" in given or _HIDING_STYLE.search(given.get("style", "")):
-            marks.add("hidden")
         element.block = element if tag in _BLOCKS else parent.block
         element.article = element if is_article else parent.article
         element.unread = parent.unread or tag in _UNREAD
-        # An article's own header holds its headline beside bylines and buttons.
-        opens_header = marks == {"header"} and parent.article is not None and not parent.furniture
-        element.header_only = opens_header or (parent.header_only and marks <= {"header"})
-        element.furniture = bool(marks) or (parent.furniture and not (tag == "h1" and parent.header_only))
+        self._judge(element, given)
         element.first_block = len(self.blocks)
-        element.has_headline = tag == "h1"
-        element.n_links = int(tag == "a" and not element.furniture)
+        element.has_headline, element.has_form = tag == "h1" and not element.furniture, tag == "form"
         self.elements.append(element)
         self._stack.append(element)
         self._open.setdefault(tag, []).append(element)
 
+    def _judge(self, element: _Element, given: dict[str, str]) -> None:
+        tag, parent = element.tag, element.parent
+        # Code is named after its syntax.
+        doubt, is_header = (Doubt.NONE, False) if self._open.get("pre") else _doubt(tag, given)
+        is_inline = tag in _INLINE
+        opens_header = is_header and parent.article is not None and not is_inline and doubt in (Doubt.NONE, Doubt.NAMED)
+        is_hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", "")) is not None
+        is_declared = (tag in _FURNITURE_TAGS and not opens_header) or given.get("role") in _FURNITURE_ROLES
+        element.furniture = parent.furniture or is_hidden or is_declared
+        element.in_header = parent.in_header or opens_header
+        element.doubt = Doubt.NONE if is_inline or opens_header else doubt
+        stands_alone = tag not in _BLOCKS and element.block.tag not in (*_PARAGRAPHS, "td", "th")
+        element.is_label = stands_alone and (parent.is_label or doubt is Doubt.NAMED)
+
     def handle_endtag(self, tag):
         if tag in _BLOCKS or tag in _UNREAD:
             self._close(_HEADINGS if tag in _HEADINGS else (tag,))
@@ -221,6 +243,7 @@ class _Page(HTMLParser):
         element = self._stack[-1]
         if not (element.unread or element.furniture):
             self._pieces.append(data)
+            self._only_labels &= element.is_label or data.isspace()
             if self._open.get("a") and (linked := " ".join(data.split())):
                 self._link_chars += len(linked) + 1
 
@@ -278,27 +301,86 @@ def _without_comments(page: _Page) -> list[_Block]:
 
 
 def _score(page: _Page, blocks: list[_Block]) -> None:
+    for element in page.elements:
+        element.n_chars = element.link_chars = element.n_prose = 0
+        element.points, element.titled, element.n_links = 0.0, False, int(element.tag == "a" and not element.furniture)
     earned = Counter()
     for block in blocks:
         element, text = block.element, block.text
+        element.n_prose += block.is_prose
         element.n_chars += len(text)
         element.link_chars += block.link_chars
-        container = element.parent if element.tag in _PARAGRAPHS else element
+        container = element.parent if element.tag in _PARAGRAPHS and not element.doubt else element
         container.titled |= element.tag == "h1" and container.parent is not None
         earned[container] += min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, ",，、"))
     for element in reversed(page.elements[1:]):
-        parent = element.parent
-        parent.n_chars += element.n_chars
-        parent.link_chars += element.link_chars
-        parent.n_links += element.n_links
-        parent.n_articles += 1 if element.article is element else element.n_articles
-        parent.has_headline |= element.has_headline
+        if not element.doubt:
+            parent = element.parent
+            parent.n_chars += element.n_chars
+            parent.link_chars += element.link_chars
+            parent.n_links += element.n_links
+            parent.n_prose += element.n_prose
     for ancestor, points in earned.items():
         for share in _ANCESTOR_SHARES[: ancestor.depth + 1]:
             ancestor.points += points * share
+            if ancestor.doubt:
+                break
             ancestor = ancestor.parent
 
 
+def _penalty(element: _Element, has_rival: bool) -> float:
+    """What is left of the scores in a doubtful element. A rival is an undoubted story with a headline or declared."""
+    is_declared = element.article is element or element.n_articles == 1
+    if element.doubt is not Doubt.NAMED:
+        return _DOUBT_PENALTY if element.has_headline or is_declared or not has_rival else 0
+    if element.has_headline and element.end_block - element.first_block > 2:
+        return _DOUBT_PENALTY
+    return _DOUBT_PENALTY**2 if is_declared else 0
+
+
+def _reads_like_a_section(page: _Page, element: _Element) -> bool:
+    if element.tag in _HEADINGS or element.tag == "td":
+        return True
+    is_titled = _opening_tag(page, element) in _HEADINGS
+    is_text = element.n_prose > 0 and element.link_density < 0.25 and not element.has_form
+    return is_text and (is_titled or element.tag == "section" or element.tag in _PROSE)
+
+
+def _doubted(page: _Page) -> set[_Element]:
+    """The doubtful elements and all that lie in one."""
+    doubted = set()
+    for element in page.elements:
+        if element.doubt or element.parent in doubted:
+            doubted.add(element)
+    return doubted
+
+
+def _settle_doubts(page: _Page) -> None:
+    """Clear the doubtful elements around the best container and those that are its sections, and drop the others.
+
+    A lone sentence, such as a copyright line, gets the penalty too, and goes if it lies outside a wrapper that wins.
+    """
+    _score(page, page.blocks)
+    doubted, frame = _doubted(page), page.elements[0]
+    has_rival = any((each.titled or each.article) and each.n_prose and each not in doubted for each in page.elements)
+    is_bare = not has_rival and frame.n_prose <= 1
+    weights = {None: _DOUBT_PENALTY if is_bare else 1}
+    for element in page.elements:
+        weights[element] = min(weights[element.parent], _penalty(element, has_rival) if element.doubt else 1)
+
+    contenders = (element for element in page.elements if element.n_prose or element not in doubted)
+    around = max(contenders, key=lambda element: element.score * weights[element])
+    story = around.article or (around.parent if around.tag == "section" or around.tag in _PROSE else around)
+    while around:
+        frame = around if is_bare and around.doubt >= Doubt.LAYOUT else frame
+        around.doubt, around = Doubt.NONE, around.parent
+    for element in page.elements:
+        if element.doubt is Doubt.TOPIC and story.holds(element) and _reads_like_a_section(page, element):
+            element.doubt = Doubt.NONE
+    doubted = _doubted(page)
+    page.keep_blocks(lambda block: block.element not in doubted and (block.is_heading or frame.holds(block.element)))
+
+
 def _best_container(page: _Page) -> _Element:
     """The top scorer, widened to the article that the page declares around it and past mere wrappers."""
     best = max(page.elements, key=lambda element: element.score)
@@ -329,8 +411,7 @@ def _is_menu(element: _Element) -> bool:
     return element.tag in _CONTAINERS and element.n_links > 1 and element.link_density > 0.8
 
 
-def _article(page: _Page) -> tuple[list[_Block], float]:
-    """The blocks of a page's article, and the most points that a container has after the discount for links."""
+def _article(page: _Page) -> list[_Block]:
     blocks = _without_comments(page)
     _score(page, blocks)
     best = _best_container(page)
@@ -338,30 +419,26 @@ def _article(page: _Page) -> tuple[list[_Block], float]:
         inherited = element.parent is not None and element.parent.kept
         chosen = element is best or (element.parent is best.parent and _continues(page, best, element))
         element.kept = (inherited or chosen) and not _is_menu(element)
-    top = max(element.points * (1 - element.link_density) for element in page.elements)
-    return [block for block in blocks if block.element.kept], top
+    return [block for block in blocks if block.element.kept]
+
+
+def _read(html: str) -> _Page:
+    page = _Page(html)
+    page.keep_blocks(lambda block: not block.element.in_header or block.is_heading or block.is_lead)
+    _settle_doubts(page)
+    return page
 
 
-def _wrappers(page: _Page) -> frozenset[int]:
-    """Furniture that may hold the article: some pages put it into a form, or a container named after its sidebar."""
-    return frozenset(
-        number
-        for number, element in enumerate(page.elements)
-        if element.furniture
-        and element.tag in ("form", "div", "section", "article", "main")
-        and (element.has_headline or element.article is element or element.n_articles == 1)
-    )
+def container_scores(html: str) -> dict[str, float]:
+    """The score of each element that has a class or an id, by those, for seeing why a page came out as it did."""
+    page = _read(html)
+    _score(page, _without_comments(page))
+    return {element.names: element.score for element in page.elements if element.names}
 
 
 def extract(html: str) -> str:
     """The article of one page: its blocks in page order, with references decoded and single spaces throughout."""
-    page = _Page(html)
-    blocks, points = _article(page)
-    if not any(block.is_prose or block.element.article for block in blocks) and (wrappers := _wrappers(page)):
-        unwrapped, more_points = _article(_Page(html, wrappers))
-        if more_points > _WRAPPER_GAIN * points and not all(block.is_heading for block in unwrapped):
-            blocks = unwrapped
-    return " ".join(block.text for block in blocks)
+    return " ".join(block.text for block in _article(_read(html)))
 
 
 def main_text(html: Column | str) -> Column:
@@ -374,5 +451,8 @@ def main_text(html: Column | str) -> Column:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text`` for every row, repeated rows and null ids included."""
+    """``page_id, url, text`` for every row, repeated rows and null ids included.
+
+    Pages of any length are read whole, and other columns are ignored.
+    """
     return pages.select("page_id", "url", main_text("html").alias("text"))

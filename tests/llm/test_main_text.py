@@ -1,6 +1,7 @@
 """The pages in here, some of them deliberately broken, are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tapehouse.llm import queries
-from tapehouse.llm.main_text import extract, extract_pages
+from tapehouse.llm.main_text import container_scores, extract, extract_pages
 from tests.llm.corpora import PAGES, stored, with_clashes
 from tests.support import assert_rows, frame
 
@@ -91,6 +92,102 @@ def test_text_that_only_resembles_comments_stays(page):
     assert extract(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
 
 
+COPYRIGHT = "<p>Copyright 2025 by the Valley Courier, all rights reserved, no reprints.</p>"
+
+
+@pytest.mark.parametrize("article", [BODY, STORY, f"<h2>Flood</h2>{BODY}", f"<article>{STORY}</article>"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='site header-fixed'>{{}}</div>{COPYRIGHT}",
+        f"<form>{{}}</form><div>{COPYRIGHT}</div>",
+        "<div class='layout sidebar-right'>{}</div>",
+        f"<form><div id=menu-pusher><div>{{}}</div><div class=sidebar>{f'<p>{OTHER}' * 9}</div></div></form>{COPYRIGHT}",
+    ],
+)
+def test_a_wrapper_with_a_doubtful_name_competes(page, article):
+    assert extract(page.format(article)) == extract(article) != ""
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<section id=related-work><h2>Related work</h2><p>{OTHER}</p></section>",
+        f"<section id=social-impact>{f'<p>{OTHER}</p>' * 9}</section>",
+        "<p>It closed at <span class=share-price>41.20</span> today, <a class=ad href=/>up</a> a little.</p>",
+        "<table><tr class=header><th>Year<td class=header>Height<tr><td>2024<td class=share-value>3.1</table>",
+    ],
+)
+def test_parts_that_are_named_after_their_topic_stay(container, part):
+    page = f"<{container}>{STORY}{part}</{container}>"
+    assert extract(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
+def test_the_lead_in_an_articles_header_stays():
+    page = f"<article><header><h1>Flood</h1><p>By us</p><p>{OTHER}</p></header>{BODY}</article>"
+    assert extract(page) == f"Flood {OTHER} {ONE} {TWO}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{STORY}</div><div class=sidebar-right>{f'<p>{OTHER}' * 20}</div>",
+        f"<div class=site-header><h1>Courier</h1><p>{OTHER}</div><div>{STORY}</div>",
+        f"<article>{STORY}<div class=newsletter-cta><h3>Join</h3><p>{OTHER}</p><form></form></div></article>",
+        f"<article>{STORY}<span class=sponsored>{OTHER}</span><p class=ad-label>Advertisement</article>",
+        f"<div>{STORY}</div><section id=cookie-policy><h2>Cookies</h2>{f'<p>{OTHER}' * 9}</section>",
+    ],
+)
+def test_doubtful_containers_lose_to_a_story_however_long_they_are(page):
+    assert extract(page) == f"Flood {ONE} {TWO}"
+
+
+def random_container(rng, name, depth):
+    """A name and children, which are containers or paragraphs of plain and linked text."""
+
+    def paragraph():
+        plain = " ".join(rng.choices(["so,", "river", "rose", "overnight"], k=rng.randrange(12, 90))) + "."
+        return plain, rng.choice(["", "", "more " * rng.randrange(30) + "here."])
+
+    def child(number):
+        return random_container(rng, f"{name}_{number}", depth - 1) if depth and rng.random() < 0.5 else paragraph()
+
+    return name, [child(number) for number in range(rng.randrange(1, 5))]
+
+
+def markup(node):
+    if isinstance(node[1], list):
+        return f"<div id={node[0]}>{''.join(map(markup, node[1]))}</div>"
+    return f"<p>{node[0]} <a href=/>{node[1]}</a></p>" if node[1] else f"<p>{node[0]}</p>"
+
+
+def paragraphs(node, distance=0):
+    for child in node[1]:
+        if isinstance(child[1], list):
+            yield from paragraphs(child, distance + 1)
+        else:
+            yield distance, " ".join(child).strip(), len(child[1]) + bool(child[1])
+
+
+def plain_scores(node):
+    below, shares = list(paragraphs(node)), dict(enumerate([1, 1 / 2, 1 / 6, 1 / 9, 1 / 12]))
+    points = sum(shares.get(far, 0) * (1 + min(len(text) / 100, 3) + text.count(",")) for far, text, _ in below)
+    density = sum(linked for *_, linked in below) / sum(len(text) for _, text, _ in below)
+    yield node[0], (points * (1 - density), " ".join(text for _, text, _ in below))
+    for child in node[1]:
+        if isinstance(child[1], list):
+            yield from plain_scores(child)
+
+
+def test_scores_and_winners_equal_those_of_a_plain_recursion():
+    for seed in range(200):
+        tree = random_container(random.Random(seed), "c", depth=6)
+        expected = dict(plain_scores(tree))
+        assert container_scores(markup(tree)) == pytest.approx({name: score for name, (score, _) in expected.items()})
+        assert max(expected.values())[1] in extract(markup(tree))
+
+
 def test_all_blocks_of_the_article_are_kept_in_order():
     page = (
         f"<article><header><h1>Flood</h1><span>Posted today</span></header><section>{BODY}</section><h2>So</h2>"
