@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.functions import tickers
 from tapehouse.models import surface
-from tapehouse.operators import derivatives, replies, universe
+from tapehouse.operators import derivatives, replies, straddles, universe
 from tapehouse.sources.tables import read_table
 
 
@@ -33,6 +33,12 @@ def volatility_surface_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return surface.price_live_options(_option_bars(spark, data_dir), surface.underlying_bars(*candles), listed)
 
 
+def option_straddle_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What selling each day's at-the-money call and put would have made, for three entry times and three stops."""
+    candles = (read_table(spark, data_dir, name) for name in ("stored_candles", "index_candles"))
+    return straddles.short_straddles(_option_bars(spark, data_dir), straddles.entry_spots(*candles))
+
+
 def continuous_futures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly futures stitched into one back-adjusted daily series per underlying."""
     daily = replies.fetched_bars(read_table(spark, data_dir, "history_responses"), resolution="D")
