@@ -15,20 +15,31 @@ from tapehouse.cli.options import (
     read_masters,
     required,
 )
-from tapehouse.operators import accounts
-from tapehouse.schemas import TABLES
+from tapehouse.operators import accounts, feed
+from tapehouse.schemas import CONNECTED_FEED, TABLES
 from tapehouse.sources.candle_table import CandleTable
-from tapehouse.streaming import alerts, boards, capture, landing, relays
+from tapehouse.streaming import alerts, boards, books, capture, landing, relays
 from tapehouse.streaming.batches import Run
+from tapehouse.streaming.live_pnl import LivePnl
 
 COMMANDS = Commands()
 
-_STREAM = (
-    required("--source", "folder into which the messages land"),
+_CHECKPOINT = required("--checkpoint", "folder in which the stream keeps its progress")
+_RUN = (
     option("--format", "format of the landed files", choices=("parquet", "json"), default="parquet"),
-    required("--checkpoint", "folder in which the stream keeps its progress"),
+    _CHECKPOINT,
     option("--interval", "how often to look for input, such as '30 seconds'; without it, stop once caught up"),
 )
+_STREAM = (required("--source", "folder into which the messages land"), *_RUN)
+_ORDERS = {
+    "arrival": (TABLES["feed_messages"], feed.by_arrival),
+    "count": (TABLES["feed_messages"], feed.by_count),
+    "connection": (CONNECTED_FEED, feed.by_connection),
+}
+_FEED = (
+    *_STREAM,
+    option("--order", "by recv_ts, by seq alone, or by connection_id and counter", choices=_ORDERS, default="arrival"),
+)
 _TARGET = required("--target", "table to write")
 
 _FEED_OUTPUTS = {
@@ -43,20 +54,25 @@ _FEED_OUTPUTS = {
 }
 
 
-def _follow(spark: SparkSession, args: Namespace, job: landing.Job, table: str = "feed_messages") -> None:
-    stream = landing.read_landed(spark, args.source, TABLES[table], args.format)
+def _follow(spark: SparkSession, args: Namespace, job: landing.Job, schema: str) -> None:
+    stream = landing.read_landed(spark, args.source, schema, args.format)
     job(stream, Run(args.checkpoint, args.interval)).awaitTermination()
 
 
-@COMMANDS.taking(*MASTERS, *_STREAM, _TARGET)
+def _follow_feed(spark: SparkSession, args: Namespace, job: landing.Job) -> None:
+    schema, ordered = _ORDERS[args.order]
+    _follow(spark, args, lambda messages, run: job(ordered(messages), run), schema)
+
+
+@COMMANDS.taking(*MASTERS, *_FEED, _TARGET)
 def capture_equities(spark: SparkSession, args: Namespace) -> None:
     """Fuse the listed equities' quotes and depth into a table of wide ticks."""
-    _follow(spark, args, capture.EquityCapture(read_masters(spark, args), args.target).start)
+    _follow_feed(spark, args, capture.EquityCapture(read_masters(spark, args), args.target).start)
 
 
 @COMMANDS.taking(
     *MASTERS,
-    *_STREAM,
+    *_FEED,
     required("--index-target", "table of index ticks"),
     required("--futures-target", "table of futures ticks"),
     required("--trails", "table of the raw messages"),
@@ -64,13 +80,19 @@ def capture_equities(spark: SparkSession, args: Namespace) -> None:
 def capture_index_futures(spark: SparkSession, args: Namespace) -> None:
     """Fuse the listed indices and futures into a table each, and keep their raw messages."""
     job = capture.IndexFuturesCapture(read_masters(spark, args), args.index_target, args.futures_target, args.trails)
-    _follow(spark, args, job.start)
+    _follow_feed(spark, args, job.start)
+
+
+@COMMANDS.taking(*MASTERS, *_FEED, required("--target", "folder for the tables ticks and index_ticks"))
+def capture_feed(spark: SparkSession, args: Namespace) -> None:
+    """Fuse the listed equities, futures and indices in one stream."""
+    _follow_feed(spark, args, capture.FeedCapture(read_masters(spark, args), args.target).start)
 
 
-@COMMANDS.taking(*MASTERS, *_STREAM, *DATABASE)
+@COMMANDS.taking(*MASTERS, *_FEED, *DATABASE)
 def capture_to_database(spark: SparkSession, args: Namespace) -> None:
     """Fuse the listed equities, futures and indices straight into a relational database."""
-    _follow(spark, args, capture.DatabaseCapture(read_masters(spark, args), open_database(spark, args)).start)
+    _follow_feed(spark, args, capture.DatabaseCapture(read_masters(spark, args), open_database(spark, args)).start)
 
 
 @COMMANDS.taking(
@@ -78,43 +100,68 @@ def capture_to_database(spark: SparkSession, args: Namespace) -> None:
 )
 def capture_accounts(spark: SparkSession, args: Namespace) -> None:
     """Split the order socket into orders, trades, positions and general events."""
-    _follow(spark, args, relays.account_channels(spark, args.target, args.channels).start, "account_events")
+    _follow(spark, args, relays.account_channels(spark, args.target, args.channels).start, TABLES["account_events"])
 
 
-@COMMANDS.taking(*_STREAM, _TARGET)
+@COMMANDS.taking(*_STREAM)
 def keep_account_books(spark: SparkSession, args: Namespace) -> None:
-    """Keep every account's current orders, trades and positions."""
-    _follow(spark, args, boards.AccountBooks(spark, args.target).start, "account_events")
+    """Keep every account's current orders, trades and positions in the checkpoint."""
+    _follow(spark, args, books.keep_books, TABLES["account_events"])
+
+
+@COMMANDS.taking(
+    _CHECKPOINT,
+    required("--account", "whose book to print", type=int),
+    required("--channel", "which book", choices=accounts.KEYED_CHANNELS),
+    option("--id", "print only this order, trade or position"),
+    option("--rows", "how many entries to print", type=int, default=50),
+)
+def show_account_book(spark: SparkSession, args: Namespace) -> None:
+    """Print the latest entries of a book that keep-account-books keeps, even while that runs."""
+    entries = books.AccountBooks(spark, args.checkpoint).find(args.account, args.channel, args.id)
+    entries.orderBy(entries["seq"].desc()).show(args.rows, truncate=False)
+
+
+@COMMANDS.taking(
+    required("--events", "folder into which the order socket's events land"),
+    required("--ticks", "folder into which ticks land"),
+    *_RUN,
+    _TARGET,
+)
+def value_accounts(spark: SparkSession, args: Namespace) -> None:
+    """Value every account each minute: exposure, running profit and fall from its peak."""
+    events = landing.read_landed(spark, args.events, TABLES["account_events"], args.format)
+    ticks = landing.read_landed(spark, args.ticks, TABLES["captured_ticks"], args.format)
+    LivePnl(spark, args.target).start(events, ticks, Run(args.checkpoint, args.interval)).awaitTermination()
 
 
-@COMMANDS.taking(option("output", "what to make of the feed", choices=_FEED_OUTPUTS), *_STREAM, _TARGET)
+@COMMANDS.taking(option("output", "what to make of the feed", choices=_FEED_OUTPUTS), *_FEED, _TARGET)
 def follow_feed(spark: SparkSession, args: Namespace) -> None:
     """Keep trails, lite ticks, a quote board, minute candles, message rates or alerts from the feed."""
-    _follow(spark, args, _FEED_OUTPUTS[args.output](spark, args.target).start)
+    _follow_feed(spark, args, _FEED_OUTPUTS[args.output](spark, args.target).start)
 
 
-@COMMANDS.taking(*_STREAM, _TARGET, required("--rejects", "table of null and broken messages"))
+@COMMANDS.taking(*_FEED, _TARGET, required("--rejects", "table of null and broken messages"))
 def decode_feed(spark: SparkSession, args: Namespace) -> None:
     """Turn the raw feed into typed columns."""
-    _follow(spark, args, relays.FeedDecoder(spark, args.target, args.rejects).start)
+    _follow_feed(spark, args, relays.FeedDecoder(spark, args.target, args.rejects).start)
 
 
-@COMMANDS.taking(*MASTERS, *_STREAM, _TARGET)
+@COMMANDS.taking(*MASTERS, *_FEED, _TARGET)
 def filter_feed(spark: SparkSession, args: Namespace) -> None:
     """Pass on only the subscribed symbols and channels."""
-    _follow(spark, args, relays.subscribed_feed(read_masters(spark, args), args.target).start)
+    _follow_feed(spark, args, relays.subscribed_feed(read_masters(spark, args), args.target).start)
 
 
-@COMMANDS.taking(required("--rules", "Parquet table of thresholds"), *_STREAM, _TARGET)
+@COMMANDS.taking(required("--rules", "Parquet table of thresholds"), *_FEED, _TARGET)
 def unsubscribe_above(spark: SparkSession, args: Namespace) -> None:
     """Pass on each symbol's quotes until its price exceeds its threshold."""
-    _follow(
-        spark, args, alerts.ThresholdUnsubscriber(read_input(spark, args.rules, "unsubscribe_rules"), args.target).start
-    )
+    rules = read_input(spark, args.rules, "unsubscribe_rules")
+    _follow_feed(spark, args, alerts.ThresholdUnsubscriber(rules, args.target).start)
 
 
 @COMMANDS.taking(*_STREAM, required("--table", "candle table"), PERIOD)
 def upsert_replies(spark: SparkSession, args: Namespace) -> None:
     """Upsert the broker's replies into the candle table as they arrive."""
     table = CandleTable(spark, args.table, args.period)
-    _follow(spark, args, lambda stream, run: boards.upsert_replies(stream, table, run), "history_responses")
+    _follow(spark, args, lambda stream, run: boards.upsert_replies(stream, table, run), TABLES["history_responses"])

@@ -16,6 +16,7 @@ from tapehouse.sources.scratch import materialize
 BOOKS = {"OnOrders": "orders", "OnTrades": "trades", "OnPositions": "positions", "OnGeneral": "general"}
 ALL_CHANNELS = ",".join(BOOKS)
 KEYED_CHANNELS = ("OnOrders", "OnTrades", "OnPositions")
+VALID_TRADE = "symbol != '' AND side IN (1, -1) AND qty > 0 AND price > 0"
 
 _TRADE_FIELDS = {
     "orderId": IDENTIFIER,
@@ -56,11 +57,16 @@ def current_orders(events: DataFrame) -> DataFrame:
     return newest(orders, ["account_id", "order_id"], by=["seq"]).drop("seq")
 
 
+def trade_versions(events: DataFrame) -> DataFrame:
+    """Every trade event that has a ``trade_id``, with the terms in its payload."""
+    return _identified(events, ("OnTrades",), _TRADE_FIELDS).withColumnRenamed("id", "trade_id")
+
+
 def valid_trades(events: DataFrame) -> DataFrame:
     """The latest version of each trade, if usable. A correction keeps the place and time of the first report."""
     trades = (
-        _identified(events, ("OnTrades",), _TRADE_FIELDS)
-        .groupBy("account_id", *named(trade_id="id"))
+        trade_versions(events)
+        .groupBy("account_id", "trade_id")
         .agg(
             *named(
                 first_seq="min(seq)",
@@ -69,8 +75,7 @@ def valid_trades(events: DataFrame) -> DataFrame:
             )
         )
     )
-    usable = "symbol != '' AND side IN (1, -1) AND qty > 0 AND price > 0"
-    return trades.select("account_id", "trade_id", "first_seq", "traded_at", "terms.*").where(usable)
+    return trades.select("account_id", "trade_id", "first_seq", "traded_at", "terms.*").where(VALID_TRADE)
 
 
 def reconcile_fills(events: DataFrame) -> DataFrame:

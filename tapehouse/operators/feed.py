@@ -19,6 +19,10 @@ CHANNELS = {"sf": "SymbolUpdate", "if": "SymbolUpdate", "dp": "DepthUpdate"}
 # What the index and futures tables call the types.
 STORED_TYPES = {"sf": "market", "if": "index"}
 
+# A message's place in the feed: ``seq`` rises within an epoch.
+ORDER = ("epoch", "seq")
+POSITION = "struct(epoch, seq)"
+
 HAS_SYMBOL = "symbol != ''"
 IS_DATA = one_of("type", DATA_TYPES)
 IS_QUOTE = one_of("type", ("sf", "if"))
@@ -30,8 +34,33 @@ FUTURES_MESSAGE = f"(endswith(symbol, 'FUT') AND {one_of('type', ('sf', 'dp'))})
 INDEX_MESSAGE = f"(endswith(symbol, '-INDEX') AND NOT {IS_CONTROL})"
 
 
+def by_count(messages: DataFrame) -> DataFrame:
+    """Order messages whose ``seq`` never restarts by that alone, whatever their times say."""
+    return messages.selectExpr("*", "0L AS epoch")
+
+
+def by_arrival(messages: DataFrame) -> DataFrame:
+    """Order messages by ``recv_ts``, and by ``seq`` only within an instant, so that the count may restart at will."""
+    return messages.selectExpr("*", "unix_micros(recv_ts) AS epoch")
+
+
+def by_connection(messages: DataFrame) -> DataFrame:
+    """Order messages that have a rising ``connection_id``, and a ``counter`` on that connection, by these two."""
+    return messages.withColumnsRenamed({"connection_id": "epoch", "counter": "seq"})
+
+
+def with_epoch(messages: DataFrame) -> DataFrame:
+    """Messages with the ``epoch, seq`` that identify and order them.
+
+    Unless the caller has chosen an order, they go ``by_connection`` if they name theirs, and else ``by_arrival``.
+    """
+    if "epoch" in messages.columns:
+        return messages
+    return by_connection(messages) if "connection_id" in messages.columns else by_arrival(messages)
+
+
 def once(messages: DataFrame) -> DataFrame:
-    """Drop replays. Rows with the same ``seq`` are copies, so it does not matter which one stays."""
+    """Drop replays. Rows of the same message are copies, so it does not matter which one stays."""
     return messages.distinct()
 
 
@@ -83,16 +112,16 @@ def routes(feed: DataFrame) -> DataFrame:
 
 
 def in_trails(decoded: DataFrame) -> DataFrame:
-    """Of messages with their ``symbol`` and ``type``, those that a capture would use, with their ``trail``."""
+    """Of messages with their ``epoch``, ``symbol`` and ``type``, those that a capture would use, with their ``trail``."""
     trail = f"""CASE
         WHEN {INDEX_MESSAGE} THEN 'index' WHEN {FUTURES_MESSAGE} THEN 'futures' WHEN {EQUITY_MESSAGE} THEN 'equity'
     END"""
-    return decoded.select("seq", *named(trail=trail), "recv_ts", "symbol", "message").where("trail IS NOT NULL")
+    return decoded.select(*ORDER, *named(trail=trail), "recv_ts", "symbol", "message").where("trail IS NOT NULL")
 
 
 def trails(feed: DataFrame) -> DataFrame:
     """``in_trails`` for raw messages."""
-    return in_trails(decode(feed))
+    return in_trails(decode(with_epoch(feed)))
 
 
 def subscriptions(symbols: DataFrame) -> DataFrame:
@@ -116,9 +145,9 @@ def subscribed_messages(feed: DataFrame, subscribed: DataFrame) -> DataFrame:
 
 
 def quotes(feed: DataFrame, *fields: str) -> DataFrame:
-    """The quote and index messages that name a symbol, as ``seq, symbol, recv_ts, ltp`` and ``fields``."""
+    """The quote and index messages that name a symbol, as their position, ``symbol, recv_ts, ltp`` and ``fields``."""
     decoded = decode(feed, ["ltp", *fields]).where(f"{HAS_SYMBOL} AND {IS_QUOTE}")
-    return decoded.select("seq", "symbol", "recv_ts", "ltp", *fields)
+    return decoded.select(*(name for name in ORDER if name in feed.columns), "symbol", "recv_ts", "ltp", *fields)
 
 
 def priced_quotes(feed: DataFrame, *fields: str) -> DataFrame:

@@ -101,39 +101,36 @@ def message_rates(messages: DataFrame) -> DataFrame:
 
 
 def signs_of_life(messages: DataFrame) -> DataFrame:
-    """The data messages as ``symbol, trade_date, seq, recv_ts``."""
-    data = feed.decode(messages).where(f"{feed.HAS_SYMBOL} AND {feed.IS_DATA}")
-    return feed.once(data.select("symbol", *named(trade_date=_TRADE_DATE), "seq", "recv_ts"))
+    """The data messages as ``symbol, trade_date, epoch, seq, recv_ts``."""
+    data = feed.decode(feed.with_epoch(messages)).where(f"{feed.HAS_SYMBOL} AND {feed.IS_DATA}")
+    return data.select("symbol", *named(trade_date=_TRADE_DATE), *feed.ORDER, "recv_ts")
 
 
 def last_signs_of_life(signs: DataFrame) -> DataFrame:
     """One row per symbol and date that stands for all its ``signs_of_life`` so far."""
-    return signs.groupBy(*_SYMBOL_DAY).agg(*named(seq="max(seq)", recv_ts="max(recv_ts)"))
+    last = signs.groupBy(*_SYMBOL_DAY).agg(*named(position=f"max({feed.POSITION})", recv_ts="max(recv_ts)"))
+    return last.select(*_SYMBOL_DAY, "position.*", "recv_ts")
 
 
 def silences(signs: DataFrame, n_rows: int | None = None, min_seconds: int = 300) -> DataFrame:
-    """The ``signs_of_life`` that end a pause of more than ``min_seconds`` within a date."""
-    ordered = Timeline.of(signs, _SYMBOL_DAY, ["seq"], n_rows).running(silent_from=highest_before("recv_ts"))
-    pauses = ordered.rows.select(
-        "seq", "symbol", "silent_from", "recv_ts",
-        *named(silent_seconds=clock.seconds_between("silent_from", "recv_ts")),
-    )
+    """Those of distinct ``signs_of_life`` that end a pause of more than ``min_seconds`` within a date."""
+    ordered = Timeline.of(signs, _SYMBOL_DAY, feed.ORDER, n_rows).running(silent_from=highest_before("recv_ts"))
+    pauses = ordered.rows.select("*", *named(silent_seconds=clock.seconds_between("silent_from", "recv_ts")))
     return pauses.where(f"silent_seconds > {min_seconds}")
 
 
 def circuit_states(messages: DataFrame) -> DataFrame:
     """The quotes with usable price limits, each with its ``state``: ``upper``, ``lower`` or ``inside``."""
     state = "CASE WHEN ltp >= upper_ckt THEN 'upper' WHEN ltp <= lower_ckt THEN 'lower' ELSE 'inside' END"
-    return feed.once(
-        feed.decode(messages, ["ltp", "lower_ckt", "upper_ckt"])
+    return (
+        feed.decode(feed.with_epoch(messages), ["ltp", "lower_ckt", "upper_ckt"])
         .where(f"type = 'sf' AND {feed.HAS_SYMBOL} AND ltp > 0 AND 0 < lower_ckt AND lower_ckt < upper_ckt")
-        .select("symbol", *named(trade_date=_TRADE_DATE), "seq", "recv_ts", "ltp", *named(state=state))
+        .select("symbol", *named(trade_date=_TRADE_DATE), *feed.ORDER, "recv_ts", "ltp", *named(state=state))
     )
 
 
 def circuit_changes(states: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """The ``circuit_states`` that differ from the one before; every date starts inside the limits."""
-    ordered = Timeline.of(states, _SYMBOL_DAY, ["seq"], n_rows).running(before=previous("state"))
-    return ordered.rows.select(
-        "seq", "symbol", "recv_ts", "ltp", *named(old_state="coalesce(before, 'inside')", new_state="state")
-    ).where("old_state != new_state")
+    """Those of distinct ``circuit_states`` that differ from the one before; every date starts inside the limits."""
+    ordered = Timeline.of(states, _SYMBOL_DAY, feed.ORDER, n_rows).running(before=previous("state"))
+    compared = ordered.rows.select("*", *named(old_state="coalesce(before, 'inside')", new_state="state"))
+    return compared.where("old_state != new_state").drop("before", "state")

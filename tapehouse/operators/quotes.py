@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import clock, named
 from tapehouse.functions.quality import is_finite
 from tapehouse.operators import feed
+from tapehouse.operators.feed import ORDER, POSITION
 from tapehouse.operators.joins import as_of_join, lookup, newest
 from tapehouse.schemas import BOOK_LEVELS, BOOK_SIDES, DEPTH_FIELDS
 
@@ -29,7 +30,7 @@ MAX_TRADE_AGE_SECONDS = 600
 
 def board(messages: DataFrame) -> DataFrame:
     """The priced quote that arrived last for each symbol. Works on a stream, in update mode."""
-    return newest(feed.priced_quotes(messages, *BOARD_FIELDS), ["symbol"], by=["seq"])
+    return newest(feed.priced_quotes(feed.with_epoch(messages), *BOARD_FIELDS), ["symbol"], by=ORDER)
 
 
 def answer_requests(requests: DataFrame, messages: DataFrame) -> DataFrame:
@@ -76,26 +77,27 @@ def depth_snapshot(messages: DataFrame) -> DataFrame:
 
 def trade_reports(messages: DataFrame) -> DataFrame:
     """The quotes that report a recent trade, with ``ts``, the time of that trade."""
-    decoded = feed.decode(messages, ["ltp", "last_traded_time", "vol_traded_today", "last_traded_qty"])
+    decoded = feed.decode(feed.with_epoch(messages), ["ltp", "last_traded_time", "vol_traded_today", "last_traded_qty"])
     age = clock.seconds_since_epoch_time("last_traded_time", "recv_ts")
     return decoded.where(
         f"type = 'sf' AND {feed.HAS_SYMBOL} AND ltp > 0 AND abs({age}) <= {MAX_TRADE_AGE_SECONDS}"
     ).selectExpr(
-        "symbol", "timestamp_seconds(last_traded_time) AS ts", "seq", "vol_traded_today", "ltp", "last_traded_qty"
+        "symbol", "timestamp_seconds(last_traded_time) AS ts", *ORDER, "vol_traded_today", "ltp", "last_traded_qty"
     )
 
 
 def minute_candles(reports: DataFrame) -> DataFrame:
     """One-minute bars from ``trade_reports``. Quotes repeat the last trade, so only its first report counts."""
     trades = reports.groupBy("symbol", "ts", "vol_traded_today").agg(
-        *named(seq="min(seq)", ltp="min_by(ltp, seq)", quantity="coalesce(min_by(last_traded_qty, seq), 0)")
+        *named(first="min(struct(epoch, seq, ltp, coalesce(last_traded_qty, 0) AS quantity))")
     )
+    trades = trades.select("symbol", "ts", "first.*")
     bars = trades.groupBy("symbol", *named(minute=clock.period_start("ts", clock.MINUTE))).agg(
         *named(
-            open="min_by(ltp, struct(ts, seq))",
+            open="min_by(ltp, struct(ts, epoch, seq))",
             high="max(ltp)",
             low="min(ltp)",
-            close="max_by(ltp, struct(ts, seq))",
+            close="max_by(ltp, struct(ts, epoch, seq))",
             volume="double(sum(quantity))",
             n_trades="count(*)",
         )
@@ -105,7 +107,7 @@ def minute_candles(reports: DataFrame) -> DataFrame:
 
 def price_points(messages: DataFrame) -> DataFrame:
     """The positive last prices of the feed, with ``ts``, the time they were received."""
-    return feed.quotes(messages).where("ltp > 0").selectExpr("symbol", "recv_ts AS ts", "seq", "ltp")
+    return feed.quotes(feed.with_epoch(messages)).where("ltp > 0").selectExpr("symbol", "recv_ts AS ts", *ORDER, "ltp")
 
 
 def price_swings(points: DataFrame, minutes: int = 5, basis_points: int = 50) -> DataFrame:
@@ -130,15 +132,15 @@ def thresholds(rules: DataFrame) -> DataFrame:
 
 
 def first_crossings(quotes: DataFrame, limits: DataFrame) -> DataFrame:
-    """``stop_seq`` per symbol: its first quote strictly above its entry in ``thresholds``."""
+    """``stop`` per symbol: the position of its first quote strictly above its entry in ``thresholds``."""
     above = lookup(quotes, limits, ["symbol"], "inner").where("ltp > threshold")
-    return above.groupBy("symbol").agg(*named(stop_seq="min(seq)"))
+    return above.groupBy("symbol").agg(*named(stop=f"min({POSITION})"))
 
 
 def take_until(quotes: DataFrame, crossings: DataFrame) -> DataFrame:
     """Each symbol's quotes up to and including its first crossing, which is flagged ``stopped``."""
     return (
         lookup(quotes, crossings, ["symbol"])
-        .where("stop_seq IS NULL OR seq <= stop_seq")
-        .select(*quotes.columns, *named(stopped="seq <=> stop_seq"))
+        .where(f"stop IS NULL OR {POSITION} <= stop")
+        .select(*quotes.columns, *named(stopped=f"{POSITION} <=> stop"))
     )

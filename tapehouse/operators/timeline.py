@@ -99,10 +99,10 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice
     """For each big key, the sorted places at which its second and later slices start.
 
     The sample only places the cuts; results are the same wherever they fall. It is drawn by a hash
-    of the last order column, which Spark can evaluate before any costly decoding of the other columns.
+    of the last two order columns, which Spark can evaluate before any costly decoding of the others.
     """
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.where(f"xxhash64({order[-1]}) / pow(2, 64) + 0.5 <= {stride / slice_rows}D")
+    sample = rows.where(f"xxhash64({', '.join(order[-2:])}) / pow(2, 64) + 0.5 <= {stride / slice_rows}D")
     cuts = (
         sample.select(*named(_key=_key_hash(keys), place=_place(order)))
         .selectExpr("*", "row_number() OVER (PARTITION BY _key ORDER BY place) - 1 AS earlier")
@@ -139,7 +139,7 @@ class Timeline:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None, costly: bool = False
     ) -> "Timeline":
-        """Slice ``rows``. The last ``order`` column should be close to unique within a key.
+        """Slice ``rows``. The last two ``order`` columns should be close to unique within a key.
 
         A rough upper bound in ``n_rows`` saves counting them. Sliced rows are read more than once,
         so ``costly`` ones, such as those decoded from JSON, are then written down first.

@@ -6,6 +6,10 @@ from tapehouse.operators import feed, feed_health, fusion, gates, quotes, univer
 from tapehouse.sources.tables import read_table
 
 
+def _replayed(spark: SparkSession, data_dir: str, instruments: fusion.Instruments) -> DataFrame:
+    return fusion.Fusion(instruments).replay(feed.by_count(read_table(spark, data_dir, "feed_messages"))).drop("epoch")
+
+
 def feed_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the two captures would do with every message."""
     return feed.once(feed.routes(read_table(spark, data_dir, "feed_messages")))
@@ -18,17 +22,17 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuse_equity_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide equity ticks, exactly as the live capture would make them."""
-    return fusion.Fusion(fusion.EQUITIES).replay(read_table(spark, data_dir, "feed_messages"))
+    return _replayed(spark, data_dir, fusion.EQUITIES)
 
 
 def fuse_futures_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide futures ticks: depth accumulates and only quotes close a tick."""
-    return fusion.Fusion(fusion.FUTURES).replay(read_table(spark, data_dir, "feed_messages"))
+    return _replayed(spark, data_dir, fusion.FUTURES)
 
 
 def fuse_index_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index ticks, exactly as the live capture would make them."""
-    return fusion.Fusion(fusion.INDICES).replay(read_table(spark, data_dir, "feed_messages"))
+    return _replayed(spark, data_dir, fusion.INDICES)
 
 
 def quote_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

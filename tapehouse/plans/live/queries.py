@@ -1,6 +1,7 @@
 """The streaming jobs, run until they have caught up; each plan returns the table that its job wrote.
 
-Jobs that must survive an outage are replayed in two runs, with a restart in the middle.
+Jobs that must survive an outage are replayed in two runs, with a restart in the middle. The recorded feed has one count
+throughout, so it is taken in the order of ``seq`` alone.
 """
 
 from contextlib import nullcontext
@@ -8,27 +9,29 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.functions import named, quoted
-from tapehouse.schemas import TICK_FIELDS
+from tapehouse.operators import feed, ticks
 from tapehouse.sources.candle_table import CandleTable
 from tapehouse.sources.database import Database, Table, embedded
 from tapehouse.sources.scratch import materialize, new_path
 from tapehouse.sources.tables import read_table, stream_table
-from tapehouse.streaming import alerts, boards, capture, landing, relays
+from tapehouse.streaming import alerts, boards, books, capture, landing, relays
+from tapehouse.streaming.batches import Run
+from tapehouse.streaming.live_pnl import LivePnl
 
 
 def _run_on_feed(spark: SparkSession, data_dir: str, job: landing.Job) -> None:
-    landing.run_to_end(stream_table(spark, data_dir, "feed_messages"), job)
+    landing.run_to_end(feed.by_count(stream_table(spark, data_dir, "feed_messages")), job)
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, job: landing.Job) -> None:
-    landing.replay(read_table(spark, data_dir, "feed_messages"), "seq", job)
+    landing.replay(read_table(spark, data_dir, "feed_messages"), "seq", lambda rows, run: job(feed.by_count(rows), run))
 
 
 def equity_tick_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide ticks that the live capture makes of the listed equities' quotes and depth."""
     job = capture.EquityCapture(read_table(spark, data_dir, "symbol_masters"), new_path(spark, "equity-ticks"))
     _replay_feed(spark, data_dir, job.start)
-    return job.ticks.read()
+    return job.ticks.read().drop("epoch")
 
 
 def index_futures_tick_capture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +40,13 @@ def index_futures_tick_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     job = capture.IndexFuturesCapture(read_table(spark, data_dir, "symbol_masters"), *targets)
     _replay_feed(spark, data_dir, job.start)
     futures = job.futures_ticks.read().selectExpr("'future' AS kind", "*")
-    return futures.unionByName(job.index_ticks.read().selectExpr("'index' AS kind", "*"), allowMissingColumns=True)
+    indices = job.index_ticks.read().selectExpr("'index' AS kind", "*")
+    return futures.unionByName(indices, allowMissingColumns=True).drop("epoch")
 
 
 def _tick_overview(table: Table) -> DataFrame:
-    n_fields = " + ".join(f"int({name} IS NOT NULL)" for name in table.schema.names if name in TICK_FIELDS)
-    columns = ("symbol", "id", "seq", "recv_ts", "type", "ltp")
-    return table.read().select(*named(table_name=quoted(table.name)), *columns, *named(n_fields=n_fields))
+    columns = ("symbol", "id", "seq", "recv_ts", "type", "ltp", "n_fields")
+    return ticks.with_field_count(table.read()).select(*named(table_name=quoted(table.name)), *columns)
 
 
 def database_tick_capture(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
@@ -82,28 +85,28 @@ def raw_feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every routed message unchanged, from the equity, index and futures trails."""
     job = relays.raw_trails(spark, new_path(spark, "trails"))
     _replay_feed(spark, data_dir, job.start)
-    return job.table.read()
+    return job.table.read().drop("epoch")
 
 
 def unsubscribe_above_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's quotes up to its first price above its threshold."""
     job = alerts.ThresholdUnsubscriber(read_table(spark, data_dir, "unsubscribe_rules"), new_path(spark, "quotes"))
     _replay_feed(spark, data_dir, job.start)
-    return job.delivered.read()
+    return job.delivered.read().drop("epoch")
 
 
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of more than five minutes in which a symbol sent nothing."""
     job = alerts.silence_watch(spark, new_path(spark, "silences"))
     _run_on_feed(spark, data_dir, job.start)
-    return job.alerts.read().withColumnRenamed("recv_ts", "silent_until")
+    return job.alerts.read().drop("epoch").withColumnRenamed("recv_ts", "silent_until")
 
 
 def circuit_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote with which a price reached or left its daily upper or lower limit."""
     job = alerts.circuit_watch(spark, new_path(spark, "circuit-alerts"))
     _run_on_feed(spark, data_dir, job.start)
-    return job.alerts.read()
+    return job.alerts.read().drop("epoch")
 
 
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +134,7 @@ def live_feed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's messages and bytes per minute, by sort, to watch its load and its share of garbage."""
     job = boards.RateMonitor(spark, new_path(spark, "feed-rates"))
     _run_on_feed(spark, data_dir, job.start)
-    return job.table.read()
+    return job.read()
 
 
 def candle_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +154,16 @@ def account_event_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's current orders, trades and positions."""
-    job = boards.AccountBooks(spark, new_path(spark, "account-books"))
-    landing.run_to_end(stream_table(spark, data_dir, "account_events"), job.start)
+    run = landing.run_to_end(stream_table(spark, data_dir, "account_events"), books.keep_books)
+    return books.AccountBooks(spark, run.checkpoint).read()
+
+
+def live_account_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's exposure, running profit and fall from its peak at the end of each minute with a tick or trade."""
+    job, run = LivePnl(spark, new_path(spark, "valuations")), Run(new_path(spark, "stream"))
+    events = landing.consecutive_parts(read_table(spark, data_dir, "account_events"), "seq", 2)
+    captured = landing.consecutive_parts(read_table(spark, data_dir, "captured_ticks"), "tick_id", 2)
+    inboxes = new_path(spark, "landed-events"), new_path(spark, "landed-ticks")
+    for parts in zip(events, captured):
+        job.start(*map(landing.land, parts, inboxes), run).awaitTermination()
     return job.read()

@@ -20,7 +20,8 @@ def _add_terms(text: str, terms: dict[str, str]) -> None:
             terms.setdefault(name, definition)
 
 
-def _complete(text: str) -> str:
+def complete(text: str) -> str:
+    """A query with the definitions that it uses."""
     terms: dict[str, str] = {}
     _add_terms(text, terms)
     definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{definition})" for name, definition in terms.items())
@@ -30,4 +31,4 @@ def _complete(text: str) -> str:
 def statements() -> dict[str, str]:
     """The complete query of every plan that has one, by the plan's name."""
     paths = sorted(path for path in _PLANS.glob("*/*.sql") if path.parent != _TERMS)
-    return {path.stem: _complete(path.read_text(encoding="utf-8")) for path in paths}
+    return {path.stem: complete(path.read_text(encoding="utf-8")) for path in paths}

@@ -53,6 +53,8 @@ def ddl(fields: Mapping[str, str]) -> str:
 BAR = "ts TIMESTAMP, " + ddl(dict.fromkeys(BAR_VALUES, "DOUBLE"))
 CANDLE = f"symbol STRING, {BAR}"
 REQUEST = ddl(dict.fromkeys(REQUEST_COLUMNS, "STRING"))
+# The feed of a client that numbers its connections and restarts its count on each.
+CONNECTED_FEED = "connection_id BIGINT, counter BIGINT, recv_ts TIMESTAMP, message STRING"
 
 TABLES = {
     "symbol_masters": "file_id BIGINT, segment STRING, fetched_at TIMESTAMP, body STRING",

@@ -6,85 +6,113 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tapehouse.functions import named
 from tapehouse.operators import feed, feed_health, quotes
-from tapehouse.operators.joins import newest
-from tapehouse.sources.keyed_table import KeyedTable
+from tapehouse.operators.feed import ORDER, POSITION
+from tapehouse.operators.joins import lookup, newest
 from tapehouse.sources.scratch import materialize
-from tapehouse.streaming.batches import Batch, Run
-from tapehouse.streaming.intake import fold_in_order
-from tapehouse.streaming.message_table import MessageTable
+from tapehouse.sources.tables import read_written
+from tapehouse.streaming.batches import Batch, Run, for_each_batch
+from tapehouse.streaming.hourly_log import HourlyLog
+from tapehouse.streaming.message_table import MessageTable, RevisableTable
+from tapehouse.streaming.ordered import OrderedJob, Step
 
 _SYMBOL_DAY = ("symbol", "trade_date")
-_COMPACT_AFTER = 32
+_MESSAGE = "epoch BIGINT, seq BIGINT, symbol STRING"
 
 
 @dataclass(frozen=True)
-class DailyWatch:
-    """Raises ``alerts`` from the observations of each symbol and date.
+class DailyWatch(OrderedJob):
+    """Raises ``alerts`` from the observations of each symbol and date. A late message has its date judged anew.
 
-    ``condense`` boils those down to one observation that stands for all so far. It is remembered
+    ``condense`` boils the observations down to one that stands for all so far. It is remembered
     and put in front of the next batch, where ``detect`` treats it like any other.
     """
 
-    alerts: MessageTable
+    alerts: RevisableTable
     observe: Callable[[DataFrame], DataFrame]
     detect: Callable[[DataFrame, int], DataFrame]
     condense: Callable[[DataFrame], DataFrame]
 
-    def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Watch a stream of ``seq, recv_ts, message``."""
-        schema = self.observe(messages).schema.toNullable().toDDL()
-        memory = KeyedTable(
-            messages.sparkSession, run.path("memory"), schema, _SYMBOL_DAY, compact_after=_COMPACT_AFTER
-        )
+    keys = _SYMBOL_DAY
+
+    def _observe(self, batch: Batch) -> DataFrame:
+        return materialize(self.observe(batch.rows), "observations")
 
-        def step(batch: Batch) -> DataFrame:
-            remembered = memory.read(f"trade_date BETWEEN '{min(batch.dates)}' AND '{max(batch.dates)}'")
-            observations = materialize(self.observe(batch.rows), "observations").unionByName(batch.in_front(remembered))
-            self.alerts.append(batch.own(self.detect(observations, batch.n_rows)), batch)
-            return self.condense(observations)
+    def _advance(self, step: Step, run: Run) -> DataFrame:
+        raised = self.detect(feed.once(step.rows), step.batch.n_rows)
+        self.alerts.write(raised.where("NOT is_front"), step.batch, step.redone)
+        return self.condense(step.rows)
 
-        return fold_in_order(messages, run, memory, step)
+    def _rewind(self, late: Batch, log: HourlyLog, run: Run) -> tuple[DataFrame, DataFrame]:
+        hours = [hour for hour in log.hours() if hour.startswith(tuple(map(str, late.dates)))]
+        days = late.rows.select(*self.keys).distinct()
+        return late.rows.limit(0), lookup(log.read(hours), days, self.keys, "left_semi")
 
 
 def silence_watch(spark: SparkSession, target: str) -> DailyWatch:
     """Report each message that ends a silence of more than five minutes."""
-    schema = "seq BIGINT, symbol STRING, silent_from TIMESTAMP, recv_ts TIMESTAMP, silent_seconds DOUBLE"
-    alerts = MessageTable(spark, target, schema)
+    schema = f"{_MESSAGE}, silent_from TIMESTAMP, recv_ts TIMESTAMP, silent_seconds DOUBLE"
+    alerts = RevisableTable(spark, target, schema)
     return DailyWatch(alerts, feed_health.signs_of_life, feed_health.silences, feed_health.last_signs_of_life)
 
 
 def circuit_watch(spark: SparkSession, target: str) -> DailyWatch:
     """Report each quote with which a price reaches or leaves one of its daily limits."""
-    schema = "seq BIGINT, symbol STRING, recv_ts TIMESTAMP, ltp DOUBLE, old_state STRING, new_state STRING"
     return DailyWatch(
-        MessageTable(spark, target, schema),
+        RevisableTable(spark, target, f"{_MESSAGE}, recv_ts TIMESTAMP, ltp DOUBLE, old_state STRING, new_state STRING"),
         feed_health.circuit_states,
         feed_health.circuit_changes,
-        lambda states: newest(states, _SYMBOL_DAY, by=["seq"]),
+        lambda states: newest(states, _SYMBOL_DAY, by=ORDER),
     )
 
 
+class DeliveredQuotes:
+    """Quotes that were passed on, and beside them the crossings that were found.
+
+    A late file can bring an earlier crossing. Reading goes by each symbol's earliest, which retracts what had been
+    delivered after it. So a symbol has at most one ``stopped`` quote and none after that, in any order of landing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._passed = MessageTable(spark, path, f"{_MESSAGE}, recv_ts TIMESTAMP, ltp DOUBLE")
+        self._crossings_path = f"{path}/_crossings/positions"
+
+    def read(self) -> DataFrame:
+        """The quotes that stand, with ``stopped``."""
+        return quotes.take_until(self._passed.read(), self.stops())
+
+    def retracted(self) -> DataFrame:
+        """The quotes that were passed on before an earlier crossing was known."""
+        passed = self._passed.read()
+        return lookup(passed, self.stops(), ["symbol"], "inner").where(f"{POSITION} > stop").select(passed.columns)
+
+    def stops(self) -> DataFrame:
+        """Each stopped ``symbol`` with ``stop``, the position of its earliest crossing."""
+        schema = "symbol STRING, stop STRUCT<epoch: BIGINT, seq: BIGINT>"
+        crossings = read_written(self._passed.spark, self._crossings_path, schema)
+        return crossings.groupBy("symbol").agg(*named(stop="min(stop)"))
+
+    def add(self, batch: Batch, crossings: DataFrame) -> None:
+        """Note a batch's crossings before its quotes, so that no reader sees a quote after one."""
+        if not crossings.isEmpty():
+            crossings.write.mode("append").parquet(self._crossings_path)
+        self._passed.append(quotes.take_until(batch.rows, crossings), batch)
+
+
 class ThresholdUnsubscriber:
     """Delivers each symbol's quotes up to and including its first one above the symbol's threshold."""
 
     def __init__(self, rules: DataFrame, target: str):
         self._limits = quotes.thresholds(rules)
-        schema = "seq BIGINT, symbol STRING, recv_ts TIMESTAMP, ltp DOUBLE, stopped BOOLEAN"
-        self.delivered = MessageTable(rules.sparkSession, target, schema)
+        self.delivered = DeliveredQuotes(rules.sparkSession, target)
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Filter a stream of ``seq, recv_ts, message``."""
-        schema = "symbol STRING, stop_seq BIGINT"
-        stopped = KeyedTable(
-            messages.sparkSession, run.path("stopped"), schema, ["symbol"], compact_after=_COMPACT_AFTER
-        )
-
-        def step(batch: Batch) -> DataFrame:
-            before_stop = quotes.take_until(feed.quotes(batch.rows), stopped.read()).drop("stopped")
-            still_on = materialize(feed.once(before_stop), "quotes")
-            crossings = quotes.first_crossings(still_on, self._limits)
-            self.delivered.append(quotes.take_until(still_on, crossings), batch)
-            return crossings
-
-        return fold_in_order(messages, run, stopped, step)
+        """Filter a stream of messages, in the order that ``feed.with_epoch`` gives them."""
+        return for_each_batch(feed.with_epoch(messages), run, self._deliver)
+
+    def _deliver(self, batch: Batch) -> None:
+        before_stop = quotes.take_until(feed.quotes(batch.rows), self.delivered.stops()).drop("stopped")
+        still_on = materialize(feed.once(before_stop), "quotes")
+        crossings = materialize(quotes.first_crossings(still_on, self._limits), "crossings")
+        self.delivered.add(Batch(still_on, batch.number), crossings)

@@ -6,12 +6,17 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapehouse.functions import clock, named
 from tapehouse.sources import scratch
-from tapehouse.sources.keyed_table import KeyedTable
+
+# Settings for a stream whose state grows without bound, which keep that state off the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -25,22 +30,24 @@ class Run:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append") -> StreamingQuery:
-        """Call ``handle`` on each micro-batch. After a failure it is given the same batch again."""
-        return self.start_numbered(stream, lambda rows, batch_id: handle(rows), mode)
+    @property
+    def progress(self) -> str:
+        """Spark's own checkpoint folder."""
+        return self.path("progress")
+
+    def writer(self, stream: DataFrame, mode: str) -> DataStreamWriter:
+        """A writer with this checkpoint and trigger."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return stream.writeStream.outputMode(mode).option("checkpointLocation", self.progress).trigger(**trigger)
 
-    def start_numbered(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
-        """As ``start``, with each micro-batch's number, which it keeps when it is repeated."""
+    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+        """Call ``handle`` on each micro-batch and its number. After a failure it is given the same ones again."""
 
         def handle_and_tidy(rows: DataFrame, batch_id: int) -> None:
             with scratch.temporary_copies():
                 handle(rows, batch_id)
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/progress")
-        return writer.trigger(**trigger).foreachBatch(handle_and_tidy).start()
+        return self.writer(stream, mode).foreachBatch(handle_and_tidy).start()
 
     def path(self, name: str) -> str:
         """A place for a table that the stream needs in order to resume."""
@@ -48,10 +55,10 @@ class Run:
 
 
 class Batch:
-    """One micro-batch of ``seq, recv_ts, ...`` and its extent, which is measured on first use."""
+    """The ``seq, recv_ts, ...`` that micro-batch ``number`` works on, and their extent, measured on first use."""
 
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
+    def __init__(self, rows: DataFrame, number: int):
+        self.rows, self.number = rows, number
 
     @cached_property
     def _extent(self) -> Row:
@@ -74,33 +81,7 @@ class Batch:
         """The exchange dates on which the messages were received."""
         return self._extent.dates
 
-    def in_front(self, remembered: DataFrame) -> DataFrame:
-        """What was remembered of earlier batches, renumbered where it would not sort before this one's messages."""
-        return remembered.withColumn("seq", F.least("seq", F.lit(self._extent.first_seq - 1)))
-
-    def own(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without those that stem from what was remembered of earlier batches."""
-        return rows.where(f"seq >= {self._extent.first_seq}")
-
 
 def for_each_batch(stream: DataFrame, run: Run, step: Callable[[Batch], None]) -> StreamingQuery:
     """Call ``step``, which must be safe to repeat, on each micro-batch."""
-    return run.start(stream, lambda rows: step(Batch(rows)))
-
-
-def commit_each_batch(
-    stream: DataFrame, run: Run, table: KeyedTable, step: Callable[[Batch, int], DataFrame | None]
-) -> StreamingQuery:
-    """Upsert what ``step`` makes of each micro-batch and its number into ``table``, exactly once.
-
-    The number becomes the table's version in the same commit as the rows, so a repeated batch is passed over.
-    """
-
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        done, batch = table.version(), Batch(rows)
-        if done is not None and done > batch_id:
-            raise ValueError(f"{table.path} was not written from the checkpoint {run.checkpoint}.")
-        if done != batch_id and batch.n_rows and (changes := step(batch, batch_id)) is not None:
-            table.upsert(changes, version=batch_id)
-
-    return run.start_numbered(stream, handle)
+    return run.start(stream, lambda rows, batch_id: step(Batch(rows, batch_id)))

@@ -1,29 +1,27 @@
 """Streams that keep a keyed table current. It can be read at any moment, and input may come in any order."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.functions import clock, named, one_of
-from tapehouse.operators import accounts, feed_health, quotes, replies
-from tapehouse.operators.joins import newest
+from tapehouse.functions import clock, named
+from tapehouse.operators import feed, feed_health, quotes, replies
+from tapehouse.operators.joins import lookup
 from tapehouse.schemas import CANDLE, TICK_FIELDS, ddl
-from tapehouse.sources.folders import Folder
-from tapehouse.sources.keyed_table import KeyedTable
+from tapehouse.sources.candle_table import CandleTable
 from tapehouse.sources.scratch import materialize
-from tapehouse.streaming.batches import Batch, Run, commit_each_batch, for_each_batch
+from tapehouse.sources.versioned_table import VersionedTable
+from tapehouse.streaming.batches import Batch, Run, for_each_batch
+from tapehouse.streaming.hourly_log import HourlyLog, spans_of
+from tapehouse.streaming.memory import Memory
 
-_COMPACT_AFTER = 64
 
-
-def _dated_table(spark: SparkSession, target: str, schema: str, keys: list[str]) -> KeyedTable:
-    """A table with a folder per date of its last key, so that compaction leaves past days alone."""
-    folders = {"day": f"string({clock.trade_date(keys[-1])})"}
-    return KeyedTable(spark, target, schema, keys, partition_by=folders, compact_after=_COMPACT_AFTER)
+def dated_table(spark: SparkSession, target: str, schema: str, keys: list[str]) -> VersionedTable:
+    """A table with a folder ``day`` per exchange date of its last key."""
+    return VersionedTable(spark, target, schema, keys, partition_by={"day": f"string({clock.trade_date(keys[-1])})"})
 
 
 class QuoteBoard:
@@ -31,100 +29,60 @@ class QuoteBoard:
 
     def __init__(self, spark: SparkSession, target: str):
         fields = ddl({name: TICK_FIELDS[name] for name in ("ltp", *quotes.BOARD_FIELDS)})
-        schema = f"symbol STRING, seq BIGINT, recv_ts TIMESTAMP, {fields}"
-        self.table = KeyedTable(spark, target, schema, ["symbol"], compact_after=_COMPACT_AFTER)
+        self.table = Memory(spark, target, f"symbol STRING, seq BIGINT, recv_ts TIMESTAMP, {fields}", ["symbol"])
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Follow a stream of ``seq, recv_ts, message``. Spark's own state suffices: it is one row per symbol."""
-        return run.start(quotes.board(messages), self.table.upsert, mode="update")
+        """Follow a stream of messages. Spark's own state suffices: it is one row per symbol."""
+        return run.start(quotes.board(messages), self._show, mode="update")
+
+    def _show(self, changes: DataFrame, batch_id: int) -> None:
+        self.table.update(materialize(changes, "quotes"), batch_id)
 
 
 class RateMonitor:
-    """The feed's traffic per minute, in ``table``. Every delivery counts, whatever time it carries."""
+    """The feed's traffic per minute. Every delivery counts, whatever time it carries."""
 
     _COUNTS = ("n_messages", "n_quotes", "n_depth", "n_control", "n_broken", "n_bytes")
 
     def __init__(self, spark: SparkSession, target: str):
-        schema = f"minute_ts TIMESTAMP, {ddl(dict.fromkeys(self._COUNTS, 'BIGINT'))}"
-        self.table = _dated_table(spark, target, schema, ["minute_ts"])
+        schema = f"batch_id BIGINT, minute_ts TIMESTAMP, {ddl(dict.fromkeys(self._COUNTS, 'BIGINT'))}"
+        self._per_batch = dated_table(spark, target, schema, ["batch_id", "minute_ts"])
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Follow a stream of ``seq, recv_ts, message``."""
-        return commit_each_batch(messages, run, self.table, self._added_up)
-
-    def _added_up(self, batch: Batch, batch_id: int) -> DataFrame:
-        new = feed_health.message_rates(batch.rows).selectExpr("*", "true AS is_new")
-        both = new.unionByName(self.table.read(one_of("day", map(str, batch.dates))), allowMissingColumns=True)
-        sums = named(is_new="max(is_new)", **{name: f"sum({name})" for name in self._COUNTS})
-        return both.groupBy("minute_ts").agg(*sums).where("is_new")
-
-
-class AccountBooks:
-    """Every account's current orders, trades and positions.
-
-    ``daily`` keeps the versions of an entry apart by the date of their event, so past days are never rewritten.
-    """
-
-    _ENTRY = ("account_id", "channel", "id")
-
-    def __init__(self, spark: SparkSession, target: str):
-        self.daily = KeyedTable(
-            spark,
-            target,
-            "account_id BIGINT, channel STRING, id STRING, seq BIGINT, recv_ts TIMESTAMP, payload STRING, date DATE",
-            keys=[*self._ENTRY, "date"],
-            newest_by=["seq"],
-            partition_by={"day": "string(date)"},
-            compact_after=_COMPACT_AFTER,
-        )
-
-    def start(self, events: DataFrame, run: Run) -> StreamingQuery:
-        """Follow a stream of account events."""
-        dated = named(date=clock.trade_date("recv_ts"))
-        return run.start(events, lambda rows: self.daily.upsert(accounts.current_entries(rows).select("*", *dated)))
+        """Follow a stream of messages."""
+        return run.start(messages, self._count)
 
     def read(self) -> DataFrame:
-        """The latest event of every entry."""
-        return newest(self.daily.read().drop("date"), self._ENTRY, by=["seq"])
-
-    def find(self, account_id: int, channel: str, entry_id: str | int | None = None) -> DataFrame:
-        """One account's book on a channel, or just its entry with the given id."""
-        entries = self.read()
-        book = entries.where((entries["account_id"] == account_id) & (entries["channel"] == channel))
-        return book if entry_id is None else book.where(book["id"] == str(entry_id))
-
+        """The counts of each ``minute_ts``."""
+        return self._per_batch.read().groupBy("minute_ts").agg(*named(**{name: f"sum({name})" for name in self._COUNTS}))
 
-def upsert_replies(stream: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:
-    """Upsert the one-minute bars of each arriving broker reply into a ``candle_table``."""
-    return run.start(stream, lambda rows: table.upsert(replies.fetched_bars(rows)))
+    def _count(self, messages: DataFrame, batch_id: int) -> None:
+        self._per_batch.upsert(feed_health.message_rates(messages).select("*", *named(batch_id=f"{batch_id}L")))
 
 
-def _read_dates(journal: str, like: DataFrame, dates: Iterable[date]) -> DataFrame:
-    """A journal's rows of some dates. The folders of other dates are not even listed."""
-    folder = Folder(like.sparkSession, journal)
-    days = [f"{journal}/{name}" for day in dates if folder.contains(name := f"trade_date={day}")]
-    reader = like.sparkSession.read.schema(like.schema).option("basePath", journal)
-    return reader.parquet(*days) if days else like.limit(0)
+def upsert_replies(stream: DataFrame, table: CandleTable, run: Run) -> StreamingQuery:
+    """Upsert the one-minute bars of each arriving broker reply."""
+    return for_each_batch(stream, run, lambda batch: table.upsert(materialize(replies.fetched_bars(batch.rows), "bars")))
 
 
 @dataclass(frozen=True)
 class WindowedBoard:
     """Aggregates over time windows that stay exact however late a message is.
 
-    What ``observe`` takes from the feed goes into a journal, by the date of its ``ts``. Each
-    micro-batch has the windows of its new messages, which start at ``start_column`` and last ``minutes``,
-    computed afresh. ``aggregate`` must ignore copies. The journal is written last, so a batch may be repeated.
+    What ``observe`` takes from the feed is logged by its ``ts``. Each micro-batch has the windows of its new messages,
+    which start at ``start_column`` and last ``minutes``, computed afresh, and reads of the log only the times that
+    those cover. So its cost does not grow as the day goes on. ``aggregate`` must ignore copies.
     """
 
-    table: KeyedTable
+    table: VersionedTable
     observe: Callable[[DataFrame], DataFrame]
     aggregate: Callable[[DataFrame], DataFrame]
     start_column: str
     minutes: int
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Follow a stream of ``seq, recv_ts, message``."""
-        return for_each_batch(messages, run, lambda batch: self._update(batch, run.path("journal")))
+        """Follow a stream of messages."""
+        return for_each_batch(feed.with_epoch(messages), run, lambda batch: self._update(batch, run.path("log")))
 
     def _around(self, observations: DataFrame, first: int, last: int) -> DataFrame:
         """Each ``symbol`` with every ``minute`` from ``first`` to ``last`` minutes after one of its observations."""
@@ -132,33 +90,30 @@ class WindowedBoard:
         steps = own.selectExpr("*", f"explode(sequence({first}, {last})) AS step")
         return steps.select("symbol", *named(minute=clock.shifted("minute", f"step * {clock.MINUTE}")))
 
-    def _update(self, batch: Batch, journal: str) -> None:
-        dated = self.observe(batch.rows).select("*", *named(trade_date=clock.trade_date("ts")))
-        observed, reach = materialize(dated, "observations"), self.minutes - 1
-        edges = (clock.trade_date(clock.shifted("ts", sign * reach * clock.MINUTE)) for sign in (-1, 1))
-        dates = set().union(*observed.selectExpr(*(f"collect_set({edge})" for edge in edges)).first())
-        if not dates:
+    def _update(self, batch: Batch, log_path: str) -> None:
+        observed, reach = materialize(self.observe(batch.rows), "observations"), self.minutes - 1
+        if not (spans := spans_of(self._around(observed, -reach, reach), "minute", clock.MINUTE)):
             return
-        known = _read_dates(journal, observed, dates)
-        seen = known.where(known["seq"].between(*batch.seq_range)).select("seq", "ts")
-        fresh = observed.join(seen, ["seq", "ts"], "left_anti")
+        log = HourlyLog(observed.sparkSession, log_path, observed.schema, "ts")
+        known = log.within(spans).where(f"batch_id < {batch.number}").drop("batch_id")
+        fresh = observed.join(known, list(feed.ORDER), "left_anti")
 
         by_minute = known.select("*", *named(minute=clock.period_start("ts", clock.MINUTE)))
-        nearby = by_minute.join(self._around(fresh, -reach, reach), ["symbol", "minute"], "left_semi").drop("minute")
+        nearby = lookup(by_minute, self._around(fresh, -reach, reach), ["symbol", "minute"], "left_semi").drop("minute")
         touched = self._around(fresh, -reach, 0).withColumnRenamed("minute", self.start_column)
         self.table.upsert(self.aggregate(fresh.unionByName(nearby)).join(touched, touched.columns, "left_semi"))
-        fresh.write.mode("append").partitionBy("trade_date").parquet(journal)
+        log.add(fresh, batch.number)
 
 
 def minute_candles(spark: SparkSession, target: str) -> WindowedBoard:
     """One-minute bars by trade time. The bar still forming is in the table too, and is revised as it fills."""
-    table = _dated_table(spark, target, f"{CANDLE}, n_trades BIGINT", ["symbol", "ts"])
+    table = dated_table(spark, target, f"{CANDLE}, n_trades BIGINT", ["symbol", "ts"])
     return WindowedBoard(table, quotes.trade_reports, quotes.minute_candles, "ts", minutes=1)
 
 
 def price_swings(spark: SparkSession, target: str, minutes: int = 5, basis_points: int = 50) -> WindowedBoard:
     """The periods in which a price ranged by ``basis_points`` or more. Ranges only widen, so none is withdrawn."""
     schema = "symbol STRING, period_start TIMESTAMP, low DOUBLE, high DOUBLE, n_quotes BIGINT"
-    table = _dated_table(spark, target, schema, ["symbol", "period_start"])
+    table = dated_table(spark, target, schema, ["symbol", "period_start"])
     swings = partial(quotes.price_swings, minutes=minutes, basis_points=basis_points)
     return WindowedBoard(table, quotes.price_points, swings, "period_start", minutes)

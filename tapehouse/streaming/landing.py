@@ -20,9 +20,26 @@ def read_landed(spark: SparkSession, folder: str, schema: StructType | str, file
     return spark.readStream.schema(schema).format(file_format).load(folder)
 
 
-def run_to_end(stream: DataFrame, job: Job) -> None:
+def land(rows: DataFrame, folder: str) -> DataFrame:
+    """Add ``rows`` to a folder as a socket client would, and return the stream of all that lands there."""
+    rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    return read_landed(rows.sparkSession, folder, rows.schema)
+
+
+def consecutive_parts(recording: DataFrame, arrival_order: str, n_parts: int) -> list[DataFrame]:
+    """A recording cut into parts of about equal size, by a numeric column that is never null."""
+    shares = ", ".join(f"{part}D / {n_parts}" for part in range(1, n_parts + 1))
+    ends = recording.selectExpr(f"percentile_approx({arrival_order}, array({shares}), 100)").first()[0] or [0] * n_parts
+    lower_bounds = ["true", *(f"{arrival_order} > {end}" for end in ends[:-1])]
+    upper_bounds = [*(f"{arrival_order} <= {end}" for end in ends[:-1]), "true"]
+    return [recording.where(f"{lower} AND {upper}") for lower, upper in zip(lower_bounds, upper_bounds)]
+
+
+def run_to_end(stream: DataFrame, job: Job) -> Run:
     """Run a job from the start of a stream until it has caught up."""
-    job(stream, Run(scratch.new_path(stream.sparkSession, "stream"))).awaitTermination()
+    run = Run(scratch.new_path(stream.sparkSession, "stream"))
+    job(stream, run).awaitTermination()
+    return run
 
 
 def replay(recording: DataFrame, arrival_order: str, job: Job, n_runs: int = 2) -> None:
@@ -32,11 +49,5 @@ def replay(recording: DataFrame, arrival_order: str, job: Job, n_runs: int = 2)
     """
     spark = recording.sparkSession
     folder, run = scratch.new_path(spark, "landed"), Run(scratch.new_path(spark, "stream"))
-    shares = ", ".join(f"{part}D / {n_runs}" for part in range(1, n_runs + 1))
-    ends = recording.selectExpr(f"percentile_approx({arrival_order}, array({shares}), 100)").first()[0] or [None]
-    lower_bounds = ["true", *(f"{arrival_order} > {end}" for end in ends[:-1])]
-    upper_bounds = [*(f"{arrival_order} <= {end}" for end in ends[:-1]), "true"]
-    for lower, upper in zip(lower_bounds, upper_bounds):
-        part = recording.where(f"{lower} AND {upper}")
-        part.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-        job(read_landed(spark, folder, recording.schema), run).awaitTermination()
+    for part in consecutive_parts(recording, arrival_order, n_runs):
+        job(land(part, folder), run).awaitTermination()

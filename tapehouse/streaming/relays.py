@@ -31,7 +31,7 @@ class Relay:
 def trail_table(spark: SparkSession, path: str) -> MessageTable:
     """Raw messages, in a folder per trail."""
     return MessageTable(
-        spark, path, "seq BIGINT, trail STRING, recv_ts TIMESTAMP, symbol STRING, message STRING", "trail"
+        spark, path, "epoch BIGINT, seq BIGINT, trail STRING, recv_ts TIMESTAMP, symbol STRING, message STRING", "trail"
     )
 
 

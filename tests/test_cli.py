@@ -5,9 +5,11 @@ import pytest
 from tapehouse import cli
 from tapehouse.jobs import publish
 from tapehouse.plans import sql
+from tapehouse.schemas import CONNECTED_FEED
 from tapehouse.sources.archives import Archives
 from tapehouse.sources.candle_table import CandleTable
 from tapehouse.sources.database import embedded
+from tapehouse.streaming.books import AccountBooks
 from tests.support import OPEN, assert_rows, flat_bar, frame, message, reply
 
 
@@ -80,7 +82,8 @@ WRITERS = {
     f"capture-accounts {ACCOUNTS} --channels OnTrades --target ~/out": (
         "({account_event_capture}) WHERE book = 'trades'"
     ),
-    f"keep-account-books {ACCOUNTS} --target ~/out": "({account_books})",
+    "value-accounts --events @/{account_events.parquet} --ticks @/{captured_ticks.parquet} --checkpoint ~/state "
+    "--target ~/out": "({live_account_pnl})",
     f"follow-feed lite-ticks {FEED} --target ~/out": "({lite_ticks})",
     f"decode-feed {FEED} --target ~/out --rejects ~/rejects": "({feed_decode})",
     f"filter-feed --masters @/symbol_masters.parquet {FEED} --target ~/out": "({feed_subscription_filter})",
@@ -98,6 +101,31 @@ def test_command_writes_its_rows(spark, data_dir, duck, tmp_path, run, line):
     assert spark.read.load(str(tmp_path / "out"), "json" if "backfill" in line else "parquet").count() == n_rows > 0
 
 
+def test_account_books_are_kept_and_shown(spark, data_dir, duck, tmp_path, run, capsys):
+    run(f"keep-account-books {ACCOUNTS}".replace("@", data_dir))
+    entries = duck.sql(f"SELECT account_id, channel, id, payload FROM ({sql.statements()['account_books']})").fetchall()
+    assert AccountBooks(spark, str(tmp_path / "state")).read().count() == len(entries)
+    account, channel, entry_id, payload = min(entries)
+    run(f"show-account-book --checkpoint ~/state --account {account} --channel {channel} --id {entry_id}")
+    assert payload in capsys.readouterr().out
+
+
+def test_capture_across_connections(spark, tmp_path, run):
+    quote, depth = ({"symbol": "NSE:A-EQ", "type": kind, key: 5} for kind, key in (("sf", "ltp"), ("dp", "bid_size1")))
+    rows = [(1, 1, OPEN, json.dumps(quote)), (2, 1, OPEN, json.dumps(depth))]
+    frame(spark, CONNECTED_FEED, rows).write.parquet(str(tmp_path / "inbox"))
+    run("capture-feed --cash-master ~/cash.json --source ~/inbox --order connection --checkpoint ~/state --target ~/out")
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / "ticks")).select("epoch", "seq", "ltp"), [(2, 1, 5)])
+
+
+def test_a_reload_that_is_incomplete_shows_its_backlog(spark, tmp_path, run, capsys):
+    frame(spark, "history_responses", [reply(1, "NSE:A25MAR10CE", None)]).write.parquet(str(tmp_path / "replies"))
+    run("load-options --requests ~/replies --recording ~/replies --error-log ~/log --journal ~/calls --archives ~/out")
+    assert "incomplete" in capsys.readouterr().out
+    run("show-backlog --journal ~/calls")
+    assert "NSE:A25MAR10CE" in capsys.readouterr().out
+
+
 def test_options_are_reloaded_and_holes_repaired(spark, tmp_path, run):
     broker = "--connect tests.fake_broker:Connection --pause 0 --error-log ~/errors"
     (tmp_path / "options.json").write_text('{"NSE:A25MAR10CE": {}}')

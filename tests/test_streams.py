@@ -2,51 +2,35 @@
 
 import json
 import random
+import re
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tapehouse.operators import accounts
+from tapehouse.operators import accounts, feed
 from tapehouse.plans import sql
-from tapehouse.schemas import TABLES
 from tapehouse.sources.candle_table import CandleTable
 from tapehouse.sources.database import embedded
-from tapehouse.sources.keyed_table import KeyedTable
 from tapehouse.sources.tables import read_table
-from tapehouse.streaming import alerts, boards, capture, intake, landing, relays
+from tapehouse.streaming import alerts, boards, capture, landing, relays
 from tapehouse.streaming.batches import Run
+from tapehouse.streaming.hourly_log import HourlyLog
+from tapehouse.streaming.memory import Memory
 from tests import plain_fusion
+from tests.made_up_socket import Socket
 from tests.plain_fusion import EQUITY, FUTURE, INDEX
-from tests.support import OPEN, after_open, assert_rows, flat_bar, frame, masters, message, reply, tuples
+from tests.support import OPEN, after_open, assert_rows, final_plan, flat_bar, frame, masters, message, reply, tuples
 
 DAY = 86400
 OPEN_EPOCH = int(OPEN.timestamp())
 
 
-class Socket:
-    """Lands rows in a folder, and after each delivery starts the job again from its checkpoint."""
-
-    def __init__(self, spark, folder, job, table="feed_messages"):
-        self.spark, self.job, self.table = spark, job, table
-        self.inbox, self.run = str(folder / "inbox"), Run(str(folder / "checkpoint"))
-
-    def land(self, rows):
-        frame(self.spark, self.table, rows).coalesce(2).write.mode("append").parquet(self.inbox)
-
-    def start(self):
-        return self.job(landing.read_landed(self.spark, self.inbox, TABLES[self.table]), self.run)
-
-    def deliver(self, *parts):
-        for rows in parts:
-            self.land(rows)
-            self.start().awaitTermination()
-
-
 def expect_ticks(table, rows, symbol, suffix):
     ticks = [tick for tick in plain_fusion.fuse(rows, suffix) if tick["symbol"] == symbol]
     assert ticks
-    assert_rows(table.read(), plain_fusion.as_rows(ticks, table.read().columns))
+    written = table.read().drop("epoch")
+    assert_rows(written, plain_fusion.as_rows(ticks, written.columns))
 
 
 def test_equity_capture_survives_a_crash_between_its_two_writes(spark, tmp_path, monkeypatch):
@@ -59,7 +43,7 @@ def test_equity_capture_survives_a_crash_between_its_two_writes(spark, tmp_path,
         raise OSError("lost the machine")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the machine"):
-        patch.setattr(KeyedTable, "upsert", crash)
+        patch.setattr(Memory, "update", crash)
         socket.deliver(rows[150:300])
     socket.deliver(rows[300:] + rows[:50], rows[100:200])
     expect_ticks(job.ticks, rows, EQUITY, "-EQ")
@@ -83,7 +67,7 @@ def test_index_and_futures_capture_fills_two_tables_and_two_trails(spark, tmp_pa
 def test_watches_remember_across_restarts(spark, data_dir, duck, tmp_path, name, make_job):
     job = make_job(spark, str(tmp_path / "alerts"))
     landing.replay(read_table(spark, data_dir, "feed_messages"), "seq", job.start, n_runs=5)
-    assert_rows(job.alerts.read(), tuples(duck.sql(sql.statements()[name]).to_arrow_table()))
+    assert_rows(job.alerts.read().drop("epoch"), tuples(duck.sql(sql.statements()[name]).to_arrow_table()))
 
 
 @pytest.mark.parametrize(
@@ -101,14 +85,14 @@ def test_relays_and_boards_take_overlapping_parts_in_any_order(spark, data_dir,
     random.Random(1).shuffle(others)
     job = make_job(spark, str(tmp_path / "out"))
     Socket(spark, tmp_path, job.start).deliver(others[:3000], others[2500:], held_back)
-    assert_rows(job.table.read(), tuples(duck.sql(sql.statements()[name]).to_arrow_table()))
+    assert_rows(job.table.read().drop("epoch"), tuples(duck.sql(sql.statements()[name]).to_arrow_table()))
 
 
 def test_a_silence_is_measured_from_the_latest_time_seen_that_day(spark, tmp_path):
     seconds = [0, 300, 900, 100, 1000, 1300.5, DAY]
     rows = [message(seq, after_open(at), symbol="A", type="dp") for seq, at in enumerate(seconds)]
     job = alerts.silence_watch(spark, str(tmp_path / "out"))
-    Socket(spark, tmp_path, job.start).deliver(rows[:4], rows[2:])
+    Socket(spark, tmp_path, job.start, order=feed.by_count).deliver(rows[:4], rows[2:])
     assert_rows(job.alerts.read().select("seq", "silent_seconds"), [(2, 600), (5, 300.5)])
 
 
@@ -194,81 +178,42 @@ def test_only_subscribed_account_channels_are_kept_and_each_can_be_read_alone(sp
         accounts.route(frame(spark, "account_events", []), "OnOrders,OnNews")
 
 
-def test_books_ignore_a_replayed_old_event(spark, tmp_path):
-    old, new = event(1, "OnOrders", {"id": "7", "status": "open"}), event(2, "OnOrders", {"id": 7, "status": "done"})
-    job = boards.AccountBooks(spark, str(tmp_path / "books"))
-    others = [
-        event(3, "OnOrders", {"id": 7}, account=2),
-        event(4, "OnOrders", {"id": None}),
-        event(5, "OnGeneral", {"id": 7}),
-    ]
-    Socket(spark, tmp_path, job.start, "account_events").deliver([old, new], [old, *others])
-    assert_rows(job.find(1, "OnOrders", 7).select("seq", "payload"), [(2, new[-1])])
-    assert job.read().count() == 2
-
-
-def test_an_entry_that_changes_on_a_later_day_is_still_one_entry(spark, tmp_path):
-    versions = [(seq, 1, after_open(seq * DAY), "OnPositions", '{"id": "p"}') for seq in (0, 2, 1)]
-    job = boards.AccountBooks(spark, str(tmp_path / "books"))
-    Socket(spark, tmp_path, job.start, "account_events").deliver(*([version] for version in versions))
-    job.daily.compact()
-    assert_rows(job.read().select("id", "seq"), [("p", 2)])
-    assert len(list((tmp_path / "books").glob(f"*/day={OPEN.date()}"))) == 1
-
-
-def complete_quotes(symbol):
-    """Nine quotes, ten minutes apart, each of which is a whole tick and changes its circuit state."""
-    fields = {"symbol": symbol, "type": "sf", "bid_price1": 1, "prev_close_price": 1, "ch": 0, "chp": 0}
-    fields |= {"lower_ckt": 90, "upper_ckt": 110}
-    return [message(seq, after_open(600 * seq), ltp=(100, 110, 90)[seq % 3], **fields) for seq in range(1, 10)]
-
-
-@pytest.mark.parametrize("name", ["equities", "indices", "thresholds", "circuits", "silences"])
-def test_a_file_that_lands_late_is_taken_in_and_listed(spark, tmp_path, name):
-    out, listed = str(tmp_path / "out"), masters(spark, [EQUITY, INDEX])
-    make_job, output = {
-        "equities": (lambda: capture.EquityCapture(listed, out), "ticks"),
-        "indices": (lambda: capture.IndexFuturesCapture(listed, out, out + "f", out + "t"), "index_ticks"),
-        "thresholds": (lambda: alerts.ThresholdUnsubscriber(frame(spark, "unsubscribe_rules", []), out), "delivered"),
-        "circuits": (lambda: alerts.circuit_watch(spark, out), "alerts"),
-        "silences": (lambda: alerts.silence_watch(spark, out), "alerts"),
-    }[name]
-    job, rows = make_job(), complete_quotes(INDEX if name == "indices" else EQUITY)
-    socket = Socket(spark, tmp_path, job.start)
-    socket.deliver(rows[:3] + rows[6:], rows[2:7], rows)
-    expected = (2, 3, 7, 8, 9) if name == "silences" else range(1, 10)
-    assert_rows(getattr(job, output).read().select("seq"), [(seq,) for seq in expected])
-    assert_rows(intake.late_messages(frame(spark, "feed_messages", []), socket.run).read(), rows[3:6])
-
-
-def test_a_client_that_restarts_its_count_loses_nothing(spark, tmp_path):
-    rows = complete_quotes(EQUITY)
-    job = capture.EquityCapture(masters(spark, [EQUITY]), str(tmp_path / "ticks"))
-    Socket(spark, tmp_path, job.start).deliver(rows[:6], [(seq - 6, *rest) for seq, *rest in rows[6:]])
-    assert_rows(job.ticks.read().select("id", "recv_ts"), [row[:2] for row in rows])
-
-
 def test_rates_count_every_delivery_once_whatever_its_time(spark, tmp_path):
     job = boards.RateMonitor(spark, str(tmp_path / "rates"))
     socket = Socket(spark, tmp_path, job.start)
     socket.deliver([(1, OPEN, '{"type":"cn"}'), (2, after_open(30 * DAY), None)], [(3, OPEN, '{"type":"dp"}')])
     socket.deliver([(seq, after_open(59), '{"type":"sf"}') for seq in range(4, 103)])
-    # Without its acknowledgement, the last batch is run again.
-    for acknowledgement in (tmp_path / "checkpoint" / "progress" / "commits").glob("*2*"):
-        acknowledgement.unlink()
-    socket.start().awaitTermination()
-    assert_rows(job.table.read(), [(OPEN, 101, 99, 1, 1, 0, 1313), (after_open(30 * DAY), 1, 0, 0, 0, 1, 0)])
+    socket.repeat_last_batch()
+    assert_rows(job.read(), [(OPEN, 101, 99, 1, 1, 0, 1313), (after_open(30 * DAY), 1, 0, 0, 0, 1, 0)])
+
+
+def trade_at(minute, ltp=1, seq=None):
+    terms = {"type": "sf", "ltp": ltp, "last_traded_time": OPEN_EPOCH + 60 * minute, "vol_traded_today": ltp}
+    return message(minute if seq is None else seq, after_open(60 * minute), symbol="AB"[minute % 2], **terms)
 
 
 def test_a_replay_and_a_new_trade_write_one_bar(spark, tmp_path):
-    rows = [
-        message(n, after_open(60 * n), symbol="AB"[n % 2], type="sf", ltp=1, last_traded_time=OPEN_EPOCH + 60 * n)
-        for n in range(200)
-    ]
+    rows = [trade_at(minute) for minute in range(200)]
     job = boards.minute_candles(spark, str(tmp_path / "out"))
     Socket(spark, tmp_path, job.start).deliver(rows[:-1], [rows[0], rows[-1]])
-    assert job.table.read().count() == 200
-    assert spark.read.parquet(str(max((tmp_path / "out").iterdir()))).count() == 1
+    assert job.table.read().count() == job.table.versions().count() == 200
+
+
+@pytest.mark.parametrize(
+    ("make_job", "n_read", "n_revised"), [(boards.minute_candles, 2, 2), (boards.price_swings, 14, 10)]
+)
+def test_a_micro_batch_reads_only_the_times_it_touches(spark, tmp_path, monkeypatch, make_job, n_read, n_revised):
+    job, scans, within = make_job(spark, str(tmp_path / "out")), [], HourlyLog.within
+    socket = Socket(spark, tmp_path, job.start)
+    socket.deliver([trade_at(minute) for minute in range(375)])
+    monkeypatch.setattr(HourlyLog, "within", lambda *args: scans.append(within(*args)) or scans[-1])
+    socket.deliver([trade_at(44, ltp=2, seq=400), trade_at(374, ltp=2, seq=401)])
+    socket.repeat_last_batch()
+
+    hours = {re.search(r"hour=2025-03-06T(\d\d)", path)[1] for path in scans[0].inputFiles()}
+    assert hours == ({"09", "15"} if job.minutes == 1 else {"09", "10", "15"}) and scans[0].count() == n_read
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", final_plan(scans[0]))
+    assert job.table.read().where("low = 1 AND high = 2").count() == n_revised
 
 
 def test_database_capture_doubles_nothing_after_a_crash_behind_its_write(spark, tmp_path, monkeypatch):
@@ -276,8 +221,8 @@ def test_database_capture_doubles_nothing_after_a_crash_behind_its_write(spark,
     with embedded(spark) as database:
         job = capture.DatabaseCapture(masters(spark, [EQUITY, INDEX], [FUTURE]), database)
         socket = Socket(spark, tmp_path, job.start)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="upsert"):
-            patch.delattr(KeyedTable, "upsert")
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="update"):
+            patch.delattr(Memory, "update")
             socket.deliver(rows[:200])
         assert job.ticks.read().count() > 0
         socket.deliver(rows[150:])
