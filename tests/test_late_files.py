@@ -152,7 +152,7 @@ def unsubscriber(spark, tmp_path):
     return alerts.ThresholdUnsubscriber(frame(spark, "unsubscribe_rules", [(1, "A", 100)]), str(tmp_path / "out"))
 
 
-@pytest.mark.parametrize("order", map("".join, permutations("012")))
+@pytest.mark.parametrize("order", ["".join(order) for order in permutations("012")])
 def test_a_symbol_stops_once_in_any_order_of_landing(spark, tmp_path, order):
     files = [[quote(1, 99)], [quote(4, 101), quote(5, 99)], [quote(7, 99), quote(8, 102), quote(9, 500, symbol="B")]]
     job = unsubscriber(spark, tmp_path)
