@@ -4,6 +4,7 @@ Keys and passwords made by machines pass the tests; identifiers, paths and count
 is therefore high if it looks like a secret.
 """
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
@@ -24,15 +25,21 @@ ALPHABETS = {
     "base64": "+/" + digits + ascii_uppercase + ascii_lowercase,
     "base64url": "-_" + digits + ascii_uppercase + ascii_lowercase,
 }
-# The p-values from which on the tokens of a stratum may be reported. The last one also serves to count random tokens.
+# The p-values from which on the tokens of a stratum may be reported, and that from which on all are taken for random.
 CUTOFFS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2)
+_SURELY_RANDOM = 0.5
 
 
-def _encoding(token: str) -> str:
-    cases = (f"WHEN btrim({token}, {quoted(chars)}) = '' THEN {quoted(name)}" for name, chars in ALPHABETS.items())
+def _by_encoding(token: str, value: Callable[[str], str]) -> str:
+    cases = (f"WHEN btrim({token}, {quoted(chars)}) = '' THEN {value(name)}" for name, chars in ALPHABETS.items())
     return f"CASE {' '.join(cases)} END"
 
 
+def alphabet_size(token: str) -> str:
+    """The number of characters in a token's encoding; null if it has none."""
+    return _by_encoding(token, lambda name: str(len(ALPHABETS[name])))
+
+
 def _upper_tail(score: str) -> str:
     """The chance that a standard normal value exceeds ``score``, to four decimals (Page, 1977)."""
     return let("1 / (1 + exp(1.5976d * z + 0.070566d * z * z * z))", z=score)
@@ -78,7 +85,7 @@ def battery(value: str) -> str:
         "'uniformity', tests[0], 'runs', tests[1], 'serial', tests[2], "
         "'p_value', array_min(transform(array_sort(tests), (p, rank) -> p * 3 / (rank + 1))))",
         token=value,
-        encoding=_encoding("token"),
+        encoding=_by_encoding("token", quoted),
         alphabet=translated("encoding", ALPHABETS),
         n="cast(length(token) AS double)",
         k="cast(length(alphabet) AS double)",
@@ -91,16 +98,14 @@ def cutoffs(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     """Per ``encoding`` and ``length_band``, the lowest ``cutoff`` above which few enough tokens are not random.
 
     The tests grow sharper with length, so each stratum gets its own. The p-values of random tokens are uniform
-    while the others gather near 0, so the tokens above the last of ``CUTOFFS`` tell how many random ones there are
-    (Storey, 2002). Any surplus above a cutoff counts as false discoveries. The estimate is taken two standard errors
-    high, so that chance alone does not raise the cutoff of a small stratum.
+    while the others gather near 0, so the tokens in the upper half tell how many random ones there are (Storey, 2002).
+    Any surplus above a cutoff counts as false discoveries. If it is too large at every cutoff, the stratum gets null
+    and reports nothing. The estimate is taken three standard errors high, so that chance alone silences no stratum.
     """
-    top = CUTOFFS[-1]
+    top = _SURELY_RANDOM
     counts = ", ".join(f"named_struct('cutoff', {cutoff}d, 'n', count_if(p_value >= {cutoff}d))" for cutoff in CUTOFFS)
-    lowest = let(
-        f"filter(levels, level -> (1 - level.cutoff) * n_random >= {1 - false_discovery_rate}d * level.n)[0].cutoff",
-        n_top="element_at(levels, -1).n",
-        n_random=f"(n_top + 2 * sqrt({top}d * n_top) + 1) / {1 - top}d",
-    )
-    strata = tested.groupBy("encoding", "length_band").agg(*named(levels=f"array({counts})"))
-    return strata.select("encoding", "length_band", *named(cutoff=lowest))
+    n_random = f"(n_top + 3 * sqrt({top * (1 - top)}d * level.n)) / {1 - top}d"
+    qualifying = f"filter(levels, level -> (1 - level.cutoff) * {n_random} >= {1 - false_discovery_rate}d * level.n)"
+    tallies = named(levels=f"array({counts})", n_top=f"count_if(p_value >= {top}d)")
+    strata = tested.groupBy("encoding", "length_band").agg(*tallies)
+    return strata.select("encoding", "length_band", *named(cutoff=f"get({qualifying}, 0).cutoff"))

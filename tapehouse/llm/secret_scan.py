@@ -1,8 +1,8 @@
 """Finding and redacting secrets with built-in Spark functions only.
 
-Patterns find the well-known forms. Any other token of 16 or more characters that does not read as words and numbers is
-a secret of the kind ``random`` if it passes the tests of ``randomness`` at the cutoff that the whole corpus gives its
-encoding and length. No text is shuffled.
+Patterns find the well-known forms. Any other token of 16 or more characters that does not read as words and numbers,
+however they are joined, is a secret of the kind ``random`` if it passes the tests of ``randomness`` at the cutoff that
+the whole corpus gives its encoding and length. No text is shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -33,13 +33,23 @@ _PLAIN = f"^[+/_-]*+(?:{_WORD}(?:[+/_-]++|$))*+$"
 _UNSPOKEN = "^(?=[a-z]++$|[A-Z]++$).*?(?i:[^aeiouy]{4})"
 # About how many bits a letter takes in English, German, French and Spanish prose. One drawn at random takes 4.7.
 _LETTER_BITS = {"e": 3, "ansitrodl": 4, "uchm": 5, "pgbfv": 6, "wykq": 7, "zj": 8, "x": 9}
+# The words of an identifier such as "toUTF8String", and the bits that a digit and the start of such a word take.
+_NAME_PART = "[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+"
+_DIGIT_BITS = 3.3
+_PART_BITS = 5
 
 
 def _may_be_key(token: str) -> str:
-    """Whether a token is not plain, or is letters of one case that are 16 times as likely at random as in prose."""
+    """Whether a token takes clearly more bits to spell as words than as random characters of its encoding.
+
+    A plain one must also be letters of one case that cannot be spoken.
+    """
     bits = " + ".join(f"{n}L * regexp_count({token}, '(?i)[{letters}]')" for letters, n in _LETTER_BITS.items())
     is_jumble = f"{token} RLIKE {quoted(_UNSPOKEN)} AND {bits} >= 4.7d * length({token}) + 4"
-    return f"(NOT {token} RLIKE {quoted(_PLAIN)} OR {is_jumble})"
+    digits, parts = (f"regexp_count({token}, {quoted(pattern)})" for pattern in ("[0-9]", _NAME_PART))
+    as_name = f"{bits} + {_DIGIT_BITS}d * {digits} + {_PART_BITS}L * {parts}"
+    is_no_name = f"{as_name} >= (log2({randomness.alphabet_size(token)}) + 0.5d) * length({token})"
+    return f"if({token} RLIKE {quoted(_PLAIN)}, {is_jumble}, {is_no_name})"
 
 
 def _cutoff_table(docs: DataFrame, false_discovery_rate: float) -> str:
@@ -47,7 +57,7 @@ def _cutoff_table(docs: DataFrame, false_discovery_rate: float) -> str:
     tokens = docs.selectExpr(f"explode_outer(regexp_extract_all(text, {quoted(_LONG_TOKEN)}, 0)) AS candidate")
     encoded = tokens.where(_may_be_key("candidate"))
     tested = encoded.selectExpr(f"inline(array({randomness.battery('candidate')}))")
-    strata = sorted(row for row in randomness.cutoffs(tested, false_discovery_rate).collect() if row.encoding)
+    strata = sorted(row for row in randomness.cutoffs(tested, false_discovery_rate).collect() if None not in row)
     entries = (f"'{encoding}:{band}', {cutoff}d" for encoding, band, cutoff in strata)
     return f"cast(map({', '.join(entries)}) AS map<string, double>)"
 
@@ -73,7 +83,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     """``doc_id`` and ``secrets`` for every row, repeated rows and null ids included.
 
     Secrets are ``kind, start, end`` in code points, ordered by start and then as in ``KINDS``. Spans of different
-    kinds may overlap. A null or empty text has none.
+    kinds may overlap. A null or empty text has none, texts of any length are scanned whole, and other columns are
+    ignored.
     """
     return docs.selectExpr("doc_id", f"{_secrets(docs, false_discovery_rate, 'length')} AS secrets")
 

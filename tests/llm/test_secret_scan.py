@@ -1,10 +1,15 @@
 """All keys, tokens and passwords in here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
-from string import ascii_lowercase, ascii_uppercase
+from collections import Counter, defaultdict
+from itertools import pairwise
+from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase, digits
 
+import pyspark
 import pytest
 
 from tapehouse.llm import queries, randomness, secret_scan
@@ -22,6 +27,67 @@ def brute_force(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def plain_battery(token):
+    """The stratum, the three p-values and their combination."""
+    encoding, alphabet = next(entry for entry in randomness.ALPHABETS.items() if set(token) <= set(entry[1]))
+    n, k = len(token), len(alphabet)
+
+    def tail(z):
+        return 1 / (1 + math.exp(min(1.5976 * z + 0.070566 * z**3, 700)))
+
+    counts = Counter(token)
+    statistic, variance = sum((counts[symbol] - n / k) ** 2 for symbol in alphabet) * k / n, 2 * (k - 1) * (n - 1) / n
+    freedom = 8 * variance**3 / (4 * (k - 1) * (n - 1) * (2 * n + k - 6) / n**2) ** 2
+    ratio = 1 + (statistic - (k - 1)) * math.sqrt(2 / (freedom * variance))
+    products = [left * right for left, right in pairwise(alphabet.index(symbol) - (k - 1) / 2 for symbol in token)]
+    tests = [
+        tail((math.cbrt(ratio) - 1 + 2 / (9 * freedom)) / math.sqrt(2 / (9 * freedom))),
+        2 * tail(abs(sum(1 if product > 0 else -1 for product in products)) / math.sqrt(n - 1)),
+        2 * tail(abs(sum(products)) * 12 / (k * k - 1) / math.sqrt(n - 1)),
+    ]
+    return encoding, n.bit_length() - 1, *tests, min(3 * p / rank for rank, p in enumerate(sorted(tests), 1))
+
+
+def may_be_key(token):
+    costs = {letter: n for letters, n in secret_scan._LETTER_BITS.items() for letter in letters}
+    bits = sum((costs | dict.fromkeys(digits, 3.3)).get(symbol, 0) for symbol in token.lower())
+    if all(re.fullmatch("[A-Z]?[a-z]*|[A-Z]+|[0-9]+", word) for word in re.split("[+/_-]", token)):
+        is_heap = re.fullmatch("[a-z]+|[A-Z]+", token) and re.search("[^aeiouy]{4}", token.lower())
+        return is_heap and bits >= 4.7 * len(token) + 4
+    sizes = [len(alphabet) for alphabet in randomness.ALPHABETS.values() if set(token) <= set(alphabet)]
+    n_parts = len(re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+", token))
+    return sizes and bits + 5 * n_parts >= (math.log2(sizes[0]) + 0.5) * len(token)
+
+
+def plain_cutoff(p_values):
+    for cutoff in randomness.CUTOFFS:
+        n_reported = sum(p >= cutoff for p in p_values)
+        n_random = 2 * sum(p >= 0.5 for p in p_values) + 3 * math.sqrt(n_reported)
+        if n_reported - n_random * (1 - cutoff) <= 0.05 * n_reported:
+            return cutoff
+    return math.inf
+
+
+def plain_scan(rows):
+    """All spans of each row."""
+    tested, strata = [], defaultdict(list)
+    for _, text in rows:
+        candidates = (match for match in re.finditer("[A-Za-z0-9+/_-]{16,}", text or "") if may_be_key(match[0]))
+        tested.append([(match.span(), plain_battery(match[0])) for match in candidates])
+        for _, test in tested[-1]:
+            strata[test[:2]].append(test[-1])
+    cutoffs = {stratum: plain_cutoff(p_values) for stratum, p_values in strata.items()}
+    for (doc_id, text), own in zip(rows, tested):
+        passing = [("random", *span) for span, test in own if test[-1] >= cutoffs[test[:2]]]
+        yield doc_id, sorted(brute_force(text) + passing, key=lambda span: span[1])
+
+
+def real_identifiers():
+    """The long names of the classes and functions of Spark's Python package."""
+    sources = (path.read_text(encoding="utf-8") for path in Path(pyspark.__file__).parent.rglob("*.py"))
+    return sorted({name for source in sources for name in re.findall(r"(?a)(?:class|def) (\w{16,})", source)})
+
+
 def scanned(spark, rows):
     found = tuples(secret_scan.find_secrets(documents(spark, rows)))
     return [(doc_id, [tuple(span.values()) for span in spans]) for doc_id, spans in found]
@@ -68,6 +134,34 @@ def test_cutoffs_rise_only_where_lookalikes_crowd_in(spark):
     assert_rows(found, [("hex", 4, 0.03), ("hex", 5, 0.001), ("hex", 6, 0.001)])
 
 
+def test_a_stratum_of_lookalikes_reports_nothing(spark):
+    rows = [("base62", 4, (n / 1000) ** 3 / 2) for n in range(1000)]
+    found = randomness.cutoffs(frame(spark, "encoding STRING, length_band INT, p_value DOUBLE", rows), 0.05)
+    assert_rows(found, [("base62", 4, None)])
+
+
+def test_the_battery_equals_its_plain_version(spark):
+    rng = random.Random(5)
+    tokens = [drawn(rng, encoding, rng.randrange(16, 90)) for encoding in randomness.ALPHABETS for _ in range(20)]
+    tokens += ["NullPointerException", "0" * 16, "ab" * 50]
+    tested = frame(spark, "value STRING", zip(tokens)).selectExpr(f"inline(array({randomness.battery('value')}))")
+    assert_rows(tested, map(plain_battery, tokens))
+
+
+def test_real_identifiers_are_left_alone_with_or_without_keys_among_them(spark):
+    rng, names = random.Random(6), ["NullPointerException", *real_identifiers()]
+    keys = [drawn(rng, encoding, rng.randrange(16, 48)) for encoding in ["base32", "base62", "base64", "base64url"] * 75]
+    assert sum(name != name.lower() for name in names) > 800
+    for tokens in (names, names + keys):
+        rows = [(n, f"A {token} is thrown") for n, token in enumerate(tokens)]
+        found = scanned(spark, rows)
+        assert_rows(found, plain_scan(rows))
+        flagged = [doc_id for doc_id, spans in found if spans]
+        n_wrong = sum(doc_id < len(names) for doc_id in flagged)
+        assert 0 not in flagged and n_wrong < 0.005 * len(names)
+        assert len(flagged) - n_wrong >= 0.95 * (len(tokens) - len(names))
+
+
 def test_random_keys_are_found_among_identifiers(spark):
     rng = random.Random(3)
     keys = [drawn(rng, rng.choice(list(randomness.ALPHABETS)), rng.choice([28, 40, 64])) for _ in range(600)]
@@ -111,10 +205,11 @@ def test_no_documents(spark):
 
 def test_query_on_the_sample_corpus(spark, data_dir):
     expected = []
-    for doc_id, text in stored(data_dir, "documents", "doc_id", "text"):
-        spans = brute_force(text)
-        counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
-        expected.append((doc_id, *counts, hashlib.sha256(",".join("%s:%d:%d" % s for s in spans).encode()).hexdigest()))
+    for doc_id, spans in plain_scan(stored(data_dir, "documents", "doc_id", "text")):
+        counts, listed = Counter(kind for kind, *_ in spans), ["%s:%d:%d" % span for span in spans]
+        digest = hashlib.sha256(",".join(span for span in listed if "random" not in span).encode()).hexdigest()
+        *by_pattern, n_random = (counts[kind] for kind in secret_scan.KINDS)
+        expected.append((doc_id, *by_pattern, digest, ",".join(listed), n_random))
     result = queries.secret_spans(spark, data_dir)
-    assert_rows(result.drop("spans", "n_random"), expected)
+    assert_rows(result, expected)
     assert not re.search("Python|Arrow|Exchange", final_plan(result))
