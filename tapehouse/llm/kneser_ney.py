@@ -27,7 +27,7 @@ from tapehouse.llm.arrays import FOLD, Ragged, bucket_of, changes, look_up, offs
 from tapehouse.llm.parcels import PARCELS, pack, receive, records, scatter
 from tapehouse.llm.staging import broadcast, n_parts, stage, store
 from tapehouse.llm.words import PORTION_BYTES, Words, lower_ascii, split_words
-from tapehouse.sources.scratch import new_path, temporary_copies
+from tapehouse.sources.scratch import temporary_copies
 
 ORDER = 3
 # So many of the commonest words get short numbers, which keep the shuffles small. Scores do not depend on it.
@@ -361,6 +361,6 @@ def train(
         ranks = np.argsort(hashes)
         lexicon = broadcast(spark, Lexicon(hashes[ranks], ranks + END + 1, order))
 
-        n_shards = n_parts(texts, sum(seen * n_words for seen, n_words in histogram), _GRAMS_PER_SHARD)
-        weights, token_weight = _weights(texts, lexicon, n_shards, min_count)
-        return Model(lexicon, store(weights, new_path(spark, "weights")), token_weight)
+    n_shards = n_parts(texts, sum(seen * n_words for seen, n_words in histogram), _GRAMS_PER_SHARD)
+    weights, token_weight = _weights(texts, lexicon, n_shards, min_count)
+    return Model(lexicon, stage(weights, "weights"), token_weight)

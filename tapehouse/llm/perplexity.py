@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, GroupedData
 
 from tapehouse.functions import named
 from tapehouse.llm.arrays import Ragged, bucket_of, changes, look_up, offsets_of, portions, scramble
-from tapehouse.llm.kneser_ney import END, UNIT, Model, in_portions, least_count_within
+from tapehouse.llm.kneser_ney import END, UNIT, Model, in_portions, least_count_within, train
 from tapehouse.llm.parcels import PARCELS, pack, receive, records, scatter
-from tapehouse.llm.staging import broadcast, n_parts, stage, text_bytes
+from tapehouse.llm.staging import broadcast, n_parts, stage, store, text_bytes
 from tapehouse.operators.joins import lookup
-from tapehouse.sources.scratch import temporary_copies
+from tapehouse.sources.scratch import new_path, temporary_copies
 
 KEPT_QUANTILE = 0.9
 BROADCAST_GRAMS = 1 << 16
@@ -214,6 +214,22 @@ def perplexities(
     )
 
 
+def held_out_perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """As ``perplexities``, for a corpus that holds the ``trusted`` texts, which a model of them would know by heart.
+
+    A hash of the text deals both into two folds, and each fold is scored by a whole model of the other's trusted texts.
+    So neither a trusted document nor a copy of one meets its own counts. Rows that share an id are scored together
+    within a fold.
+    """
+    folds = []
+    for fold in (0, 1):
+        is_own = f"pmod(xxhash64(coalesce(text, '')), 2) = {fold}"
+        with temporary_copies():
+            scores = perplexities(docs.where(is_own), train(trusted.where(f"NOT {is_own}")))
+            folds.append(store(scores, new_path(docs.sparkSession, "perplexities")))
+    return DataFrame.union(*folds)
+
+
 def _cumulative_shares(placed: DataFrame) -> DataFrame:
     """Per ``lang`` and ``step``, the ``share`` of the language's documents at or below it.
 
@@ -231,13 +247,15 @@ def classify(scores: DataFrame, kept_quantile: float = KEPT_QUANTILE) -> DataFra
 
     The threshold is the ``kept_quantile`` of all documents of the language, null being a language too. Documents at
     or below it are kept, so ties stay together. The buckets ``head``, ``middle`` and ``tail`` are the thirds.
+    Columns of these three names are replaced, and all others are passed on.
     """
-    placed = stage(scores.selectExpr("*", f"ceil(ln(perplexity) * {_STEPS}) AS step"), "perplexities")
+    rows = scores.drop("threshold", "kept", "bucket")
+    placed = stage(rows.selectExpr("struct(*) AS row", "lang", f"ceil(ln(perplexity) * {_STEPS}) AS step"), "steps")
     quantiles = {"head": 1 / 3, "middle": 2 / 3, "limit": kept_quantile}
     limits = named(**{name: f"min(step) FILTER (WHERE share >= {share}d)" for name, share in quantiles.items()})
     judged = lookup(placed, _cumulative_shares(placed).groupBy("lang").agg(*limits), ["lang"])
     return judged.select(
-        *scores.columns,
+        "row.*",
         *named(
             threshold=f"exp(limit / {_STEPS})",
             kept="step <= limit",

@@ -12,7 +12,6 @@ from tapehouse.functions import named
 from tapehouse.llm import (
     decontamination,
     jaccard_join,
-    kneser_ney,
     language_id,
     lexical_search,
     main_text,
@@ -57,10 +56,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of all documents labelled as good, and whether it is kept."""
+    """Each document's perplexity under a model of other documents that are labelled as good, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     trusted = with_ids(docs, read_table(spark, data_dir, "labels").where("quality = 1"))
-    return perplexity.classify(perplexity.perplexities(docs, kneser_ney.train(trusted)))
+    return perplexity.classify(perplexity.held_out_perplexities(docs, trusted))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
