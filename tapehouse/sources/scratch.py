@@ -38,18 +38,22 @@ def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return written.selectExpr(*rows.columns) if partition_by else written
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """A ``new_path`` for a copy that is to go with the enclosing ``temporary_copies``, if any."""
+    path = new_path(spark, label)
+    if (copies := _copies.get(None)) is not None:
+        copies.append(Folder(spark, path))
+    return path
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. The copy outlives any executor."""
-    path = new_path(rows.sparkSession, label)
-    copy = write_and_read(rows, path)
-    if (copies := _copies.get(None)) is not None:
-        copies.append(Folder(rows.sparkSession, path))
-    return copy
+    return write_and_read(rows, temporary_path(rows.sparkSession, label))
 
 
 @contextmanager
 def temporary_copies() -> Iterator[None]:
-    """On leaving, remove the copies that ``materialize`` made inside this block, and nothing else."""
+    """On leaving, remove the copies that were made inside this block, and nothing else."""
     copies: list[Folder] = []
     outer = _copies.set(copies)
     try:
