@@ -1,7 +1,8 @@
 """Shuffling NumPy records in bulk, and counting keys over a whole corpus with them.
 
 A record per word would cost more in row overhead than in content. So the records that one task has for one target
-travel as a single compressed row, a parcel, and Spark groups the parcels by target.
+travel as a single row, a parcel, and Spark groups the parcels by target. The more targets there are, the smaller the
+parcels get. Small ones are cut from one buffer by offsets, so the work in Python depends on a task's bytes alone.
 """
 
 from collections.abc import Callable
@@ -13,12 +14,14 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tapehouse.llm.arrays import Ragged, bucket_of, changes
+from tapehouse.llm.arrays import Ragged, bucket_of, changes, offsets_of, ranges
 from tapehouse.llm.staging import n_parts, text_bytes
 
-PARCELS = "target int, sender int, payload binary"
+PARCELS = "target int, sender int, payload binary, is_compressed boolean"
 BLOCK_BYTES = 4 << 20
 
+# Compressing a smaller parcel would gain less than the call costs.
+_COMPRESSED_FROM_BYTES = 512
 _TALLY = np.dtype([("tag", "<u4"), ("count", "<u4")])
 _COUNT = np.dtype("<u4")
 
@@ -33,20 +36,29 @@ def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
 
 def pack(contents: np.ndarray, targets: np.ndarray, sender: int = 0) -> pa.Table:
     """One parcel per target, with its records in their order. Like bytes are laid side by side to compress well."""
-    order = np.argsort(targets.astype(np.uint16) if np.abs(targets).max(initial=0) < 1 << 15 else targets, stable=True)
-    targets, planes = targets[order], contents.view(np.uint8).reshape(-1, contents.itemsize).take(order, axis=0).T
+    order = stable_order(targets)
+    targets, rows = targets[order], contents.view(np.uint8).reshape(-1, contents.itemsize).take(order, axis=0)
     starts = np.flatnonzero(changes(targets))
-    compressor = zstandard.ZstdCompressor(level=1)
-    payloads = [compressor.compress(part.tobytes()) for part in np.split(planes, starts, axis=1)[1:]]
+    lengths = np.diff(starts, append=len(targets))
+    is_large, compressor = lengths * contents.itemsize >= _COMPRESSED_FROM_BYTES, zstandard.ZstdCompressor(level=1)
+    large = [compressor.compress(rows[at : at + n].T.tobytes()) for at, n in zip(starts[is_large], lengths[is_large])]
+    loose = rows.compress(~is_large.repeat(lengths), axis=0).ravel()
+    small = Ragged(loose, offsets_of(lengths[~is_large]) * contents.itemsize)
     return pa.table(
         {
-            "target": targets[starts].astype(np.int32),
+            "target": targets[np.append(starts[is_large], starts[~is_large])].astype(np.int32),
             "sender": np.full(len(starts), sender, np.int32),
-            "payload": pa.array(payloads, pa.binary()),
+            "payload": pa.concat_arrays([pa.array(large, pa.binary()), small.to_binary()]),
+            "is_compressed": np.arange(len(starts)) < len(large),
         }
     )
 
 
+def stable_order(targets: np.ndarray) -> np.ndarray:
+    """The order in which ``pack`` sends records. Finding it takes equally long however many targets there are."""
+    return np.sort(targets.astype(np.int64) << 32 | np.arange(len(targets))) & 0xFFFFFFFF
+
+
 def scatter(contents: np.ndarray, hashes: np.ndarray, n_targets: int, sender: int = 0) -> pa.Table:
     """As ``pack``, for the target that each record's hash picks. Sorted hashes go to rising targets."""
     return pack(contents, bucket_of(hashes, n_targets), sender)
@@ -55,15 +67,16 @@ def scatter(contents: np.ndarray, hashes: np.ndarray, n_targets: int, sender: in
 def receive(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of a target's parcels, ordered by sender and then as they were sent, and the sender of each."""
     parcels = parcels.sort_by("sender")
-    payloads, decompressor = Ragged.of_binary(parcels["payload"]), zstandard.ZstdDecompressor()
-    parts = [
-        np.frombuffer(decompressor.decompress(payloads[row]), np.uint8).reshape(dtype.itemsize, -1).T
-        for row in range(len(payloads))
-    ]
-    lengths = np.array([len(part) for part in parts], np.int64)
-    contents = np.empty((lengths.sum(), dtype.itemsize), np.uint8)
-    if parts:
-        np.concatenate(parts, out=contents)
+    is_large, decompressor = parcels["is_compressed"].to_numpy().astype(bool), zstandard.ZstdDecompressor()
+    large, small = (Ragged.of_binary(parcels["payload"].filter(chosen)) for chosen in (is_large, ~is_large))
+    planes = [np.frombuffer(decompressor.decompress(large[row]), np.uint8) for row in range(len(large))]
+    lengths = np.empty(len(parcels), np.int64)
+    lengths[is_large], lengths[~is_large] = [len(each) for each in planes], small.lengths
+    lengths //= dtype.itemsize
+    starts, contents = offsets_of(lengths)[:-1], np.empty((lengths.sum(), dtype.itemsize), np.uint8)
+    contents[ranges(starts[~is_large], lengths[~is_large])] = small.values.reshape(-1, dtype.itemsize)
+    for at, n, each in zip(starts[is_large], lengths[is_large], planes):
+        contents[at : at + n] = each.reshape(dtype.itemsize, -1).T
     return contents.reshape(-1).view(dtype), np.repeat(parcels["sender"].to_numpy(), lengths)
 
 

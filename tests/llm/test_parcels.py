@@ -1,8 +1,9 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tapehouse.llm.arrays import scramble
-from tapehouse.llm.parcels import Blocks, totals
+from tapehouse.llm.parcels import Blocks, pack, receive, records, totals
 from tests.llm.corpora import DOCS
 from tests.support import assert_rows, final_plan, frame
 
@@ -23,3 +24,15 @@ def test_very_many_blocks_take_no_more_steps_than_few(spark):
         assert_rows(answers, [(5,)])
         n_steps.append(final_plan(answers).count("FlatMapGroupsInArrow"))
     assert n_steps == [2, 2]
+
+
+@pytest.mark.parametrize("n_targets", [1, 70, 100_000])
+def test_parcels_of_any_size_arrive_whole_and_in_order(n_targets):
+    rng, dtype = np.random.default_rng(n_targets), np.dtype([("number", "<i8")])
+    targets = rng.integers(n_targets, size=(3, 4500)) - 1
+    sent = [pack(records(dtype, number=np.arange(4500)), targets[sender], sender) for sender in (2, 0, 1)]
+    parcels = pa.concat_tables(sent)
+    assert sum(parcels["is_compressed"].to_pylist()) <= targets.size * dtype.itemsize / 512
+    for target in [*targets[0, :30], n_targets]:
+        contents, senders = receive(parcels.filter(parcels["target"].to_numpy() == target), dtype)
+        assert np.array_equal((senders, contents["number"]), np.nonzero(targets == target))
