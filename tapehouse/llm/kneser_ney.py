@@ -9,10 +9,11 @@ often then leave their share to the backoff.
 Written as a product over the orders, a text's log-probability is a sum with one *weight* per n-gram that it contains:
 what the n-gram gains over backing off, plus its own backoff as the context of the next word. The model is that table of
 weights, so scoring is a join of n-gram counts with it. Its rows of order 1 are the vocabulary, which has no bound.
+Training leaves the weights in the very shards that scoring joins with, so they are never shuffled or made into rows.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -24,10 +25,11 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from tapehouse.functions import named
 from tapehouse.llm.arrays import FOLD, Ragged, bucket_of, changes, look_up, offsets_of, portions, ranges, scramble
-from tapehouse.llm.parcels import PARCELS, pack, receive, records, scatter
+from tapehouse.llm.parcels import PARCELS, pack, receive, records, stable_order
 from tapehouse.llm.staging import broadcast, n_parts, stage, store
 from tapehouse.llm.words import PORTION_BYTES, Words, lower_ascii, split_words
-from tapehouse.sources.scratch import temporary_copies
+from tapehouse.sources.folders import Folder
+from tapehouse.sources.scratch import temporary_copies, temporary_path
 
 ORDER = 3
 # So many of the commonest words get short numbers, which keep the shuffles small. Scores do not depend on it.
@@ -44,9 +46,13 @@ _GRAIN = 2.0**-24
 # Of an n-gram: how often it was seen and its count in the sense of the model. Of those that it is the context of: the
 # total of their counts, and how many grains of it they spare for the backoff.
 _TALLIES = ("seen", "count", "total", "spare")
+_COUNT = ("count",)
 # What an n-gram needs from the order below: the probability of its suffix and the tallies of its context.
 _LOWER = np.dtype([("p", "<f4"), ("total", "<i8"), ("spare", "<i8")])
-_WEIGHTS = "n int, gram bigint, seen bigint, weight bigint"
+WEIGHT = np.dtype([("gram", "<i8"), ("weight", "<i4"), ("seen", "<u4")])
+# The ``sender`` of a parcel of weights is its band: how many bits its n-grams' counts have, or this for numbered words.
+NUMBERED_BAND = 99
+_SHARDS = f"{PARCELS}, n int, size bigint"
 
 
 def _words(texts: Ragged) -> Words:
@@ -101,32 +107,52 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class Model:
-    """``weights`` has ``n, gram, seen, weight``. Each word of a text, and its end, also adds ``token_weight``."""
+    """``shards`` has the parcels of ``WEIGHT``, each with the order ``n`` and its ``size``.
+
+    An n-gram's parcel is addressed to the one of ``n_shards`` that its hash picks, and lies in that target's folder
+    below ``uri``, where tasks read it through PyArrow. Each word of a text, and its end, also adds ``token_weight``.
+    """
 
     lexicon: Broadcast
-    weights: DataFrame
+    shards: DataFrame
+    uri: str
+    n_shards: int
     token_weight: int
 
+    @property
+    def weights(self) -> DataFrame:
+        """The model as rows of ``n, gram, weight, seen``, for looking into it."""
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parcel in (pa.table(batch[row : row + 1]) for batch in batches for row in range(len(batch))):
+                entries = receive(parcel, WEIGHT)[0]
+                orders = parcel["n"].to_numpy().repeat(len(entries))
+                yield pa.record_batch({"n": orders, **{name: entries[name] for name in WEIGHT.names}}).cast(row_type)
+
+        row_type = pa.schema({"n": pa.int32(), **dict.fromkeys(WEIGHT.names, pa.int64())})
+        return self.shards.mapInArrow(unpack, "n int, gram bigint, weight bigint, seen bigint")
+
     def save(self, folder: str) -> None:
         """Write the model as Parquet tables into a new folder. The ``settings`` come last, so they mark it as whole."""
         spark, lexicon = self.weights.sparkSession, self.lexicon.value
-        store(self.weights, f"{folder}/weights")
+        store(self.shards, f"{folder}/shards", ["target"])
         words = pa.table({"hash": lexicon.hashes.view(np.int64), "id": lexicon.ids})
         store(spark.createDataFrame(words), f"{folder}/lexicon")
-        settings = pa.table({"order": [lexicon.order], "token_weight": [self.token_weight], "all_words": [True]})
-        store(spark.createDataFrame(settings), f"{folder}/settings")
+        settings = {"order": lexicon.order, "n_shards": self.n_shards, "token_weight": self.token_weight}
+        store(spark.createDataFrame(pa.Table.from_pylist([settings])), f"{folder}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """A saved model. Only its lexicon, which ``train`` has bounded, is read into memory."""
         settings = spark.read.parquet(f"{folder}/settings").first()
-        if "all_words" not in settings:
-            raise ValueError("This model has one key for all its rare words, and has to be trained again.")
+        if "n_shards" not in settings:
+            raise ValueError("This model was saved in an older layout, and has to be trained again.")
         words = spark.read.parquet(f"{folder}/lexicon")
         hashes, ids = (column.to_numpy() for column in words.select("hash", "id").toArrow().columns)
         by_hash = np.argsort(hashes.view(np.uint64))
         lexicon = Lexicon(hashes.view(np.uint64)[by_hash], ids[by_hash], settings.order)
-        return cls(broadcast(spark, lexicon), spark.read.parquet(f"{folder}/weights"), settings.token_weight)
+        shards, uri = spark.read.schema(_SHARDS).parquet(f"{folder}/shards"), Folder(spark, f"{folder}/shards").uri()
+        return cls(broadcast(spark, lexicon), shards, uri, settings.n_shards, settings.token_weight)
 
 
 def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
@@ -153,32 +179,57 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.hashes().view(np.int64), "seen": np.bincount(words.ids.values)})
 
 
-def _counts_type(n: int) -> np.dtype:
-    return np.dtype([("words", "<i8", (n,)), *((name, "<i8") for name in _TALLIES)])
+def _record_type(n: int, tallies: Sequence[str]) -> np.dtype:
+    return np.dtype([("words", "<i8", (n,)), *((name, "<i8") for name in tallies)])
+
+
+class _Distinct:
+    """The distinct ones among n-grams that are given as rows of words, in the order of their ``keys``."""
 
+    def __init__(self, lexicon: Lexicon, words: np.ndarray):
+        keys = lexicon.keys(words)
+        self._given, self._order = words, np.argsort(keys)
+        ordered = keys[self._order]
+        self._is_first = changes(ordered)
+        self._firsts = np.flatnonzero(self._is_first)
+        self.keys = ordered[self._firsts]
 
-def _summed(lexicon: Lexicon, words: np.ndarray, **tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One record per distinct row of ``words`` with the sums of its tallies, and the place of each row among them."""
-    keys = lexicon.keys(words)
-    order = np.argsort(keys)
-    is_first = changes(keys[order])
-    firsts, places = np.flatnonzero(is_first), np.empty(len(keys), np.int64)
-    places[order] = np.cumsum(is_first) - 1
-    sums = {name: np.add.reduceat(values[order], firsts) for name, values in tallies.items()}
-    return records(_counts_type(words.shape[1]), words=words[order[firsts]], **sums), places
+    def words(self) -> np.ndarray:
+        return self._given.take(self._order[self._firsts], axis=0)
+
+    def places(self) -> np.ndarray:
+        """Which of them each given row is."""
+        places = np.empty(len(self._order), np.int64)
+        places[self._order] = np.cumsum(self._is_first) - 1
+        return places
+
+    def sizes(self) -> np.ndarray:
+        return np.diff(self._firsts, append=len(self._order))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values[self._order], self._firsts)
+
+    def shards(self, n_shards: int) -> np.ndarray:
+        return bucket_of(scramble(self.keys), n_shards)
+
+    def counted(self, n_shards: int) -> pa.Table:
+        """Parcels of the n-grams, each with the ``count`` of its rows."""
+        counts = records(_record_type(self._given.shape[1], _COUNT), words=self.words(), count=self.sizes())
+        return pack(counts, self.shards(n_shards))
 
 
 class _Shard:
-    """The summed ``counts`` of the n-grams of one order that were sent to one target."""
+    """The ``grams`` of one order that were sent to one target, and the ``sums`` of their tallies."""
 
-    def __init__(self, parcels: pa.Table, lexicon: Lexicon, n: int):
+    def __init__(self, parcels: pa.Table, lexicon: Lexicon, n: int, tallies: Sequence[str] = _COUNT):
         self.number = parcels["target"][0].as_py()
-        self.received, self.senders = receive(parcels, _counts_type(n))
-        tallies = {name: self.received[name] for name in _TALLIES}
-        self.counts, self.places = _summed(lexicon, self.received["words"], **tallies)
+        self.received, self.senders = receive(parcels, _record_type(n, tallies))
+        self.grams = _Distinct(lexicon, self.received["words"])
+        sums = {name: self.grams.sums(self.received[name]) for name in tallies}
+        # At the top order, an n-gram counts as often as it was seen and is the context of none.
+        self.sums = dict.fromkeys(_TALLIES, np.zeros_like(sums["count"])) | {"seen": sums["count"]} | sums
         # The n-grams before a text are contexts only.
-        self.is_counted = self.counts["count"] > 0
-        self.counted = self.counts[self.is_counted]
+        self.counted = np.flatnonzero(sums["count"])
 
 
 def _longest(texts: DataFrame, lexicon: Broadcast, n_shards: int) -> GroupedData:
@@ -190,37 +241,36 @@ def _longest(texts: DataFrame, lexicon: Broadcast, n_shards: int) -> GroupedData
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, portion in in_portions(batches):
             words = lexicon.value.windows(portion).values
-            words = words[words[:, -1] != START]
-            counts = _summed(lexicon.value, words, seen=np.ones(len(words), np.int64))[0]
-            counts["count"] = counts["seen"]
-            yield from scatter(counts, scramble(lexicon.value.keys(counts["words"])), n_shards).to_batches()
+            yield from _Distinct(lexicon.value, words[words[:, -1] != START]).counted(n_shards).to_batches()
 
     return texts.mapInArrow(count, PARCELS).groupBy("target")
 
 
 def _counts_of_counts(longest: GroupedData, lexicon: Broadcast, n_shards: int) -> tuple[np.ndarray, int]:
-    """At ``[n, k]``, how many n-grams have the count ``k``, 5 standing for more too; and the total count of words."""
+    """At ``[n, k]``, how many n-grams have the count ``k``, 5 standing for more too; and the total count of words.
 
-    def shorter(shards: GroupedData, n: int) -> GroupedData:
-        def pass_down(parcels):
-            words = _Shard(parcels, lexicon.value, n).counts["words"]
-            suffixes = _summed(lexicon.value, words[:, 1:], count=np.ones(len(words), np.int64))[0]
-            return scatter(suffixes, scramble(lexicon.value.keys(suffixes["words"])), n_shards)
-
-        return shards.applyInArrow(pass_down, PARCELS).groupBy("target")
-
-    def tallied(shards: GroupedData, n: int) -> DataFrame:
-        def tally(parcels):
-            counts, n_grams = np.unique(_Shard(parcels, lexicon.value, n).counts["count"], return_counts=True)
-            return pa.table({"k": counts.clip(max=5), "grams": n_grams, "mass": counts * n_grams})
+    A shard's figures travel on beside its suffixes, in rows without a payload, so that it is opened only once.
+    """
 
-        return shards.applyInArrow(tally, "k bigint, grams bigint, mass bigint").selectExpr(f"{n} AS n", "*")
+    def passed_down(shards: GroupedData, n: int) -> DataFrame:
+        def pass_down(rows: pa.Table) -> pa.Table:
+            parcels, parts = rows.filter(rows["payload"].is_valid()), [rows.filter(rows["payload"].is_null())]
+            if len(parcels):
+                shard = _Shard(parcels, lexicon.value, n)
+                counts, n_grams = np.unique(shard.sums["count"], return_counts=True)
+                figures = {"n": np.full(len(counts), n), "k": counts.clip(max=5), "grams": n_grams}
+                target = np.full(len(counts), shard.number, np.int32)
+                parts.append(pa.table({"target": target, **figures, "mass": counts * n_grams}))
+                if n > 1:
+                    parts.append(_Distinct(lexicon.value, shard.grams.words()[:, 1:]).counted(n_shards))
+            return pa.concat_tables(parts, promote_options="default")
+
+        return shards.applyInArrow(pass_down, f"{PARCELS}, n bigint, k bigint, grams bigint, mass bigint")
 
     order = lexicon.value.order
-    by_order = {order: longest}
-    for n in range(order, 1, -1):
-        by_order[n - 1] = shorter(by_order[n], n)
-    tallies = reduce(DataFrame.union, (tallied(shards, n) for n, shards in by_order.items()))
+    tallies = passed_down(longest, order)
+    for n in range(order - 1, 0, -1):
+        tallies = passed_down(tallies.groupBy("target"), n)
     sums = tallies.groupBy("n", "k").agg(*named(grams="sum(grams)", mass="sum(mass)"))
     rows, n_with_count = stage(sums, "counts-of-counts").collect(), np.zeros((order + 1, 6), np.int64)
     for row in rows:
@@ -257,59 +307,65 @@ class _Order:
     # What stands in for the order below single words, as one record of ``_LOWER``.
     uniform: np.ndarray
 
-    def _spared(self, counted: np.ndarray) -> np.ndarray:
-        whole = counted["count"] * round(1 / _GRAIN)
-        return np.where(counted["seen"] >= self.min_count, self.taken[counted["count"].clip(max=3) - 1], whole)
+    def _opened(self, parcels: pa.Table) -> _Shard:
+        lexicon = self.lexicon.value
+        return _Shard(parcels, lexicon, self.n, _COUNT if self.n == lexicon.order else _TALLIES)
+
+    def _spared(self, shard: _Shard) -> np.ndarray:
+        seen, count = shard.sums["seen"][shard.counted], shard.sums["count"][shard.counted]
+        return np.where(seen >= self.min_count, self.taken[count.clip(max=3) - 1], count * round(1 / _GRAIN))
 
-    def _parts(self, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Records for the order below, their targets, and the places of each n-gram's suffix and context in them."""
-        lexicon, words, ones = self.lexicon.value, counted["words"], np.ones(len(counted), np.int64)
-        suffixes, suffix_at = _summed(lexicon, words[:, 1:], seen=counted["seen"], count=ones)
-        contexts, context_at = _summed(lexicon, words[:, :-1], total=counted["count"], spare=self._spared(counted))
-        parts = np.concatenate([suffixes, contexts])
-        targets = bucket_of(scramble(lexicon.keys(parts["words"])), self.n_shards)
-        return parts, targets, suffix_at, context_at + len(suffixes)
+    def _parts(self, shard: _Shard) -> tuple[_Distinct, _Distinct, np.ndarray]:
+        """The suffixes and the contexts of a shard's n-grams, and the targets of both in turn."""
+        words = shard.grams.words().take(shard.counted, axis=0)
+        suffixes, contexts = (_Distinct(self.lexicon.value, part) for part in (words[:, 1:], words[:, :-1]))
+        return suffixes, contexts, np.append(suffixes.shards(self.n_shards), contexts.shards(self.n_shards))
 
     def _interpolated(self, shard: _Shard, answers: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's probability, and the logarithm of what it gains over backing off."""
-        suffix = context = self.uniform
+        lower, suffix_at, context_at = self.uniform, 0, 0
         if self.n > 1:
-            _, targets, suffix_at, context_at = self._parts(shard.counted)
-            lower = np.empty(len(targets), _LOWER)
-            lower[np.argsort(targets, stable=True)] = receive(answers, _LOWER)[0]
-            suffix, context = lower[suffix_at], lower[context_at]
-        rest = shard.counted["count"] - self._spared(shard.counted) * _GRAIN
-        backed_off = context["spare"] * _GRAIN * suffix["p"]
-        p, gain = np.zeros((2, len(shard.counts)))
-        p[shard.is_counted] = (rest + backed_off) / context["total"]
-        gain[shard.is_counted] = np.log1p(rest / backed_off)
+            suffixes, contexts, targets = self._parts(shard)
+            lower, answer_at = receive(answers, _LOWER)[0], np.empty(len(targets), np.int64)
+            answer_at[stable_order(targets)] = np.arange(len(targets))
+            suffix_at, context_at = answer_at[suffixes.places()], answer_at[len(suffixes.keys) + contexts.places()]
+        rest = shard.sums["count"][shard.counted] - self._spared(shard) * _GRAIN
+        backed_off = lower["spare"][context_at] * _GRAIN * lower["p"][suffix_at]
+        p, gain = np.zeros((2, len(shard.grams.keys)))
+        p[shard.counted] = (rest + backed_off) / lower["total"][context_at]
+        gain[shard.counted] = np.log1p(rest / backed_off)
         return p, gain
 
     def passed_down(self, parcels: pa.Table) -> pa.Table:
         """Parcels of a shard's suffixes and contexts."""
-        shard = _Shard(parcels, self.lexicon.value, self.n)
-        return pack(*self._parts(shard.counted)[:2], shard.number)
+        shard, part_type = self._opened(parcels), _record_type(self.n - 1, _TALLIES)
+        suffixes, contexts, targets = self._parts(shard)
+        seen, total = suffixes.sums(shard.sums["seen"][shard.counted]), contexts.sums(shard.sums["count"][shard.counted])
+        parts = [
+            records(part_type, words=suffixes.words(), seen=seen, count=suffixes.sizes()),
+            records(part_type, words=contexts.words(), total=total, spare=contexts.sums(self._spared(shard))),
+        ]
+        return pack(np.concatenate(parts), targets, shard.number)
 
     def passed_up(self, parcels: pa.Table, answers: pa.Table | None = None) -> pa.Table:
         """Parcels that answer the records of a shard in the order in which they came, with zeros where not asked."""
-        shard = _Shard(parcels, self.lexicon.value, self.n)
-        p, is_context = self._interpolated(shard, answers)[0], shard.received["total"] > 0
-        tallies = {name: shard.counts[name][shard.places] * is_context for name in ("total", "spare")}
-        return pack(records(_LOWER, p=p[shard.places] * ~is_context, **tallies), shard.senders, shard.number)
+        shard = self._opened(parcels)
+        p, places, is_context = self._interpolated(shard, answers)[0], shard.grams.places(), shard.received["total"] > 0
+        tallies = {name: shard.sums[name][places] * is_context for name in ("total", "spare")}
+        return pack(records(_LOWER, p=p[places] * ~is_context, **tallies), shard.senders, shard.number)
 
     def weights(self, parcels: pa.Table, answers: pa.Table | None = None) -> pa.Table:
-        """The rows of ``_WEIGHTS`` of a shard, sorted by ``gram``."""
-        shard = _Shard(parcels, self.lexicon.value, self.n)
-        counts, terms = shard.counts, self._interpolated(shard, answers)[1]
-        is_context = counts["total"] > 0
-        terms[is_context] += np.log(counts["spare"][is_context] * _GRAIN / counts["total"][is_context])
-        rows = {
-            "n": np.full(len(counts), self.n, np.int32),
-            "gram": self.lexicon.value.keys(counts["words"]),
-            "seen": counts["seen"],
-            "weight": np.rint(terms * UNIT).astype(np.int64),
-        }
-        return pa.table(rows).filter((counts["seen"] >= self.min_count) | ~shard.is_counted)
+        """A shard's rows of ``Model.shards``, one for each band."""
+        shard = self._opened(parcels)
+        grams, terms = shard.grams.keys, self._interpolated(shard, answers)[1]
+        seen, count, total, spare = (shard.sums[name] for name in _TALLIES)
+        terms[total > 0] += np.log(spare[total > 0] * _GRAIN / total[total > 0])
+        entries = records(WEIGHT, gram=grams, weight=np.rint(terms * UNIT), seen=seen.clip(max=(1 << 32) - 1))
+        bands = np.where((self.n == 1) & (grams > 0), NUMBERED_BAND, np.frexp(seen)[1])
+        kept = np.flatnonzero((seen >= self.min_count) | (count == 0))
+        banded = pack(entries[kept], bands[kept], shard.number).rename_columns({"target": "sender", "sender": "target"})
+        sizes = np.bincount(bands[kept])[banded["sender"].to_numpy()]
+        return banded.append_column("n", [np.full(len(banded), self.n, np.int32)]).append_column("size", [sizes])
 
 
 def _visited(shards: GroupedData, answers: GroupedData | None, task: Callable[..., pa.Table], schema: str) -> DataFrame:
@@ -333,7 +389,7 @@ def _weights(texts: DataFrame, lexicon: Broadcast, n_shards: int, min_count: int
     for order in reversed(orders[1:]):
         shards[order.n - 1] = _visited(shards[order.n], None, order.passed_down, PARCELS).groupBy("target")
     for order in orders:
-        tables.append(_visited(shards[order.n], answers, order.weights, _WEIGHTS))
+        tables.append(_visited(shards[order.n], answers, order.weights, _SHARDS))
         if order.n < top:
             answers = _visited(shards[order.n], answers, order.passed_up, PARCELS).groupBy("target")
     return reduce(DataFrame.union, tables), round(math.log(share * (spare * _GRAIN / total if total else 1)) * UNIT)
@@ -363,4 +419,5 @@ def train(
 
     n_shards = n_parts(texts, sum(seen * n_words for seen, n_words in histogram), _GRAMS_PER_SHARD)
     weights, token_weight = _weights(texts, lexicon, n_shards, min_count)
-    return Model(lexicon, stage(weights, "weights"), token_weight)
+    path = temporary_path(spark, "weights")
+    return Model(lexicon, store(weights, path, ["target"]), Folder(spark, path).uri(), n_shards, token_weight)

@@ -8,20 +8,20 @@ Bloom filter of bounded size has held back most n-grams that the model lacks.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from tapehouse.functions import named
-from tapehouse.llm.arrays import Ragged, bucket_of, changes, look_up, offsets_of, portions, scramble
-from tapehouse.llm.kneser_ney import END, UNIT, Model, in_portions, least_count_within, train
+from tapehouse.llm.arrays import FOLD, Ragged, bucket_of, changes, look_up, offsets_of, portions, scramble
+from tapehouse.llm.kneser_ney import END, NUMBERED_BAND, UNIT, WEIGHT, Model, in_portions, least_count_within, train
 from tapehouse.llm.parcels import PARCELS, pack, receive, records, scatter
-from tapehouse.llm.staging import broadcast, n_parts, stage, store, text_bytes
+from tapehouse.llm.staging import batches_in, broadcast, n_parts, stage, store, text_bytes
 from tapehouse.operators.joins import lookup
-from tapehouse.sources.scratch import new_path, temporary_copies
+from tapehouse.sources.folders import Folder
+from tapehouse.sources.scratch import new_path, temporary_copies, temporary_path
 
 KEPT_QUANTILE = 0.9
 BROADCAST_GRAMS = 1 << 16
@@ -29,32 +29,85 @@ SHARD_GRAMS = 1 << 20
 # The Bloom filter has two bytes per n-gram up to this size. Beyond it, more n-grams are sent to the shards in vain.
 FILTER_BYTES = 64 << 20
 
-_BATCHES_DEALT_AT_ONCE = 100
 _TEXT_BYTES_PER_JOIN = 64 << 20
 _JOINED_AT_ONCE_BYTES = 2 << 20
 # Thresholds are exact quantiles of the log-perplexity cut to so many steps per unit.
 _STEPS = 1000
 _STEPS_PER_BAND = 128
 _NO_ID = np.iinfo(np.int64).min
-_GRAM = np.dtype([("gram", "<i8")])
-_WEIGHT = np.dtype([("gram", "<i8"), ("weight", "<i4")])
 _QUESTION = np.dtype([("gram", "<i8"), ("doc_id", "<i8")])
 _ANSWER = np.dtype([("doc_id", "<i8"), ("weight", "<i8")])
-_IS_NUMBERED_WORD = "n = 1 AND gram > 0"
 _SUMS = "doc_id bigint, weight bigint, n_tokens bigint, lang string"
 
 
-def _filter_bits(grams: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's word in the Bloom filter, and its three bits there."""
-    hashes, one = scramble(grams), np.uint64(1)
-    first, second, third = (one << (hashes >> np.uint64(shift) & np.uint64(63)) for shift in (0, 6, 12))
-    return bucket_of(hashes, n_words), (first | second | third).view(np.int64)
+@dataclass(frozen=True)
+class _Runs:
+    """A model's shards, cut into ``count`` runs of neighbours."""
+
+    uri: str
+    n_shards: int
+    count: int
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The run of each scrambled n-gram."""
+        return bucket_of(hashes, self.n_shards) * self.count // self.n_shards
+
+    def entries(self, run: int) -> Iterator[np.ndarray]:
+        """The records of ``WEIGHT`` in a run, file by file."""
+        first, stop = (-(-number * self.n_shards // self.count) for number in (run, run + 1))
+        for shard in range(first, stop):
+            yield from (receive(pa.table(batch), WEIGHT)[0] for batch in batches_in(f"{self.uri}/target={shard}"))
+
+
+def _filter_bits(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each scrambled n-gram's word within a slice of the Bloom filter, and its three bits there."""
+    mixed = hashes * FOLD
+    first, second, third = (np.uint64(1) << (mixed >> np.uint64(shift) & np.uint64(63)) for shift in (14, 20, 26))
+    return bucket_of(mixed, width), (first | second | third).view(np.int64)
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """A slice of ``width`` 64-bit words for each run of shards, stored at ``uri``."""
+
+    uri: str
+    runs: _Runs
+    width: int
+
+    def load(self) -> np.ndarray:
+        """The words of all slices."""
+        slices = np.zeros((self.runs.count, self.width), np.int64)
+        for rows in batches_in(self.uri):
+            slices[rows["run"].to_numpy()] = Ragged.of_binary(rows["words"], np.int64).values.reshape(-1, self.width)
+        return slices.ravel()
+
+    def may_hold(self, loaded: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Whether each n-gram passes."""
+        hashes = scramble(grams)
+        words, bits = _filter_bits(hashes, self.width)
+        return loaded[self.runs.of(hashes) * self.width + words] & bits == bits
+
+
+def bloom_filter(model: Model, n_grams: int, max_bytes: int = FILTER_BYTES) -> BloomFilter:
+    """A filter that all of a model's ``n_grams`` pass. No two tasks that fill it share a word."""
+    n_words, spark = max(min(2 * n_grams, max_bytes) // 8, 1), model.shards.sparkSession
+    runs = _Runs(model.uri, model.n_shards, min(model.n_shards, n_words))
+    width, path = n_words // runs.count, temporary_path(spark, "bloom-filter")
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in (run for batch in batches for run in batch["id"].to_pylist()):
+            words = np.zeros(width, np.int64)
+            for entries in runs.entries(run):
+                np.bitwise_or.at(words, *_filter_bits(scramble(entries["gram"]), width))
+            yield pa.record_batch({"run": [run], "words": [words.tobytes()]})
+
+    store(spark.range(runs.count).mapInArrow(fill, "run bigint, words binary"), path)
+    return BloomFilter(Folder(spark, path).uri(), runs, width)
 
 
-def may_hold(bloom: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """Whether each n-gram passes a ``bloom_filter``."""
-    words, bits = _filter_bits(grams, len(bloom))
-    return bloom[words] & bits == bits
+def _sorted_weights(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(entries["gram"])
+    return entries["gram"][order], entries["weight"][order].astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -64,105 +117,56 @@ class _Head:
     word_weights: np.ndarray
     grams: np.ndarray
     weights: np.ndarray
-    bloom: np.ndarray
 
-    def split(self, grams: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    def split(self, grams: Ragged, may_be_known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's sum of the weights known here, and the places of the n-grams that a shard may know."""
-        maybe = np.flatnonzero(may_hold(self.bloom, grams.values))
+        maybe = np.flatnonzero(may_be_known)
         found = look_up(self.grams, self.weights, grams.values[maybe], _NO_ID)
         weights = np.zeros(len(grams.values), np.int64)
         weights[maybe] = np.where(found == _NO_ID, 0, found)
         return grams.total(weights), maybe[found == _NO_ID]
 
 
-def _dealt(weights: DataFrame, dtype: np.dtype, n_targets: int) -> GroupedData:
-    """The rows as records of ``dtype``, grouped by the target that the hash of their n-gram picks."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_DEALT_AT_ONCE)):
-            entries = records(dtype, **{name: rows[name] for name in dtype.names})
-            yield from scatter(entries, scramble(entries["gram"]), n_targets).to_batches()
-
-    return weights.select(*dtype.names).mapInArrow(deal, PARCELS).groupBy("target")
-
-
-def bloom_filter(weights: DataFrame, n_grams: int, max_bytes: int = FILTER_BYTES) -> np.ndarray:
-    """The 64-bit words of a filter that lets the ``gram`` of each of ``n_grams`` rows pass; see ``may_hold``.
-
-    It is built in slices. The high bits of a hash pick both its slice and its word, so no two tasks share a word.
-    """
-    n_words = max(min(2 * n_grams, max_bytes) // 8, 1)
-    n_slices = min(n_parts(weights, n_grams, SHARD_GRAMS), n_words)
-    width = n_words // n_slices
-
-    def fill(parcels: pa.Table) -> pa.Table:
-        words, bits = _filter_bits(receive(parcels, _GRAM)[0]["gram"], n_slices * width)
-        filled = np.zeros(width, np.int64)
-        np.bitwise_or.at(filled, words % width, bits)
-        return pa.table({"slice": parcels["target"][:1], "words": [filled.tobytes()]})
-
-    dealt = _dealt(weights, _GRAM, n_slices)
-    with temporary_copies():
-        slices = stage(dealt.applyInArrow(fill, "slice int, words binary"), "bloom-filter").toArrow()
-    bloom = np.zeros((n_slices, width), np.int64)
-    bloom[slices["slice"].to_numpy()] = Ragged.of_binary(slices["words"], np.int64).values.reshape(-1, width)
-    return bloom.ravel()
-
-
-def _head(model: Model, least_seen: int, bloom: np.ndarray) -> _Head:
-    common = model.weights.where(f"({_IS_NUMBERED_WORD}) OR seen >= {least_seen}")
-    known = common.select("gram", "weight").toArrow().sort_by("gram")
-    grams, weights = known["gram"].to_numpy(), known["weight"].to_numpy()
+def _head(model: Model, least_band: int) -> _Head:
+    grams, weights = _sorted_weights(receive(model.shards.where(f"sender >= {least_band}").toArrow(), WEIGHT)[0])
     word_ids = np.arange(len(model.lexicon.value.ids) + END + 1)
     others = (grams < 0) | (grams >= len(word_ids))
-    return _Head(look_up(grams, weights, word_ids, 0), grams[others], weights[others], bloom)
+    return _Head(look_up(grams, weights, word_ids, 0), grams[others], weights[others])
+
 
+def _questions(
+    docs: DataFrame, model: Model, head: Broadcast, bloom: BloomFilter, runs: _Runs, n_copies: int
+) -> DataFrame:
+    """Parcels of n-grams for the runs of shards, and, without a payload, what each document has gathered so far.
 
-def _questions(docs: DataFrame, model: Model, head: Broadcast, n_shards: int, n_copies: int) -> DataFrame:
-    """Parcels of n-grams for the shards, and, without a payload, what each document has gathered so far."""
+    A run's questions are shared among ``n_copies`` targets.
+    """
     lexicon, token_weight = model.lexicon, model.token_weight
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = bloom.load()
         for rows, texts in in_portions(batches):
             words, *longer = lexicon.value.grams(texts)
             doc_ids, n_tokens = rows["doc_id"].fill_null(_NO_ID).to_numpy(), words.lengths - 1
             weights = words.total(head.value.word_weights[words.values.clip(min=0)]) + n_tokens * token_weight
             is_rare, parcels = words.values < 0, []
             for grams in (Ragged(words.values[is_rare], offsets_of(words.count(is_rare))), *longer):
-                known, asked = head.value.split(grams)
+                known, asked = head.value.split(grams, bloom.may_hold(loaded, grams.values))
                 weights += known
                 questions = records(_QUESTION, gram=grams.values[asked], doc_id=doc_ids[grams.rows_at(asked)])
-                shards = bucket_of(scramble(questions["gram"]), n_shards)
                 copies = bucket_of(scramble(questions["doc_id"]), n_copies)
-                parcels.append(pack(questions, shards * n_copies + copies))
-            targets = bucket_of(scramble(doc_ids), n_shards * n_copies).astype(np.int32)
+                parcels.append(pack(questions, runs.of(scramble(questions["gram"])) * n_copies + copies))
+            targets = bucket_of(scramble(doc_ids), runs.count * n_copies).astype(np.int32)
             sums = {"target": targets, "doc_id": doc_ids, "weight": weights, "n_tokens": n_tokens, "lang": rows["lang"]}
             yield from pa.concat_tables([*parcels, pa.table(sums)], promote_options="default").to_batches()
 
     return docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "lang", "text").mapInArrow(ask, f"{PARCELS}, {_SUMS}")
 
 
-def _shards(weights: DataFrame, n_shards: int, n_copies: int) -> GroupedData:
-    """The weights by shard. Where a shard has several copies to share its questions, each gets it as one parcel."""
-
-    def whole(parcels: pa.Table) -> pa.Table:
-        entries = receive(parcels, _WEIGHT)[0]
-        ordered = entries[np.argsort(entries["gram"])]
-        return scatter(ordered, scramble(ordered["gram"]), n_shards)
-
-    dealt = _dealt(weights, _WEIGHT, n_shards)
-    if n_copies == 1:
-        return dealt
-    copies = f"explode(sequence(target * {n_copies}, (target + 1) * {n_copies} - 1)) AS copy"
-    shards = dealt.applyInArrow(whole, PARCELS).selectExpr(copies, "* EXCEPT (target)")
-    return shards.withColumnRenamed("copy", "target").groupBy("target")
-
-
-def _answer(received: pa.Table, shard: pa.Table, n_targets: int) -> pa.Table:
-    """Parcels of each document's sum in one shard, addressed like its own row, which passes through."""
-    entries = receive(shard, _WEIGHT)[0]
-    order = np.argsort(entries["gram"])
-    grams, weights = entries["gram"][order], entries["weight"][order].astype(np.int64)
+def _answer(received: pa.Table, runs: _Runs, n_copies: int) -> pa.Table:
+    """Parcels of each document's sum in one run of shards, addressed like its own row, which passes through."""
+    entries = runs.entries(received["target"][0].as_py() // n_copies)
+    grams, weights = _sorted_weights(np.concatenate([np.empty(0, WEIGHT), *entries]))
     parcels = received.filter(received["payload"].is_valid()).combine_chunks()
     sums = [pa.table({"doc_id": np.empty(0, np.int64), "weight": np.empty(0, np.int64)})]
     for start, stop in portions(Ragged.of_binary(parcels["payload"]).offsets, _JOINED_AT_ONCE_BYTES):
@@ -172,7 +176,7 @@ def _answer(received: pa.Table, shard: pa.Table, n_targets: int) -> pa.Table:
         sums.append(pa.table({"doc_id": questions["doc_id"][firsts], "weight": found}))
     summed = pa.concat_tables(sums).group_by("doc_id", use_threads=False).aggregate([("weight", "sum")])
     answers = records(_ANSWER, doc_id=summed["doc_id"], weight=summed["weight_sum"])
-    addressed = scatter(answers, scramble(answers["doc_id"]), n_targets)
+    addressed = scatter(answers, scramble(answers["doc_id"]), runs.count * n_copies)
     return pa.concat_tables([received.filter(received["payload"].is_null()), addressed], promote_options="default")
 
 
@@ -193,21 +197,18 @@ def perplexities(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``lang``, ``n_tokens`` (its words and its end) and ``perplexity``.
 
-    A null or empty text is scored on its end alone. Rows with the same id, or with none, are scored together as one
-    document with the least of their languages. The last three arguments do not affect the result.
+    A null or empty text is scored on its end alone, and a long one whole. Rows with the same id, or with none, are
+    scored together as one document with the least of their languages. Other columns are ignored, and the last three
+    arguments do not affect the result.
     """
-    joined = model.weights.where(f"NOT ({_IS_NUMBERED_WORD})")
-    histogram = [tuple(row) for row in joined.groupBy("seen").count().collect()]
-    least_seen, n_grams = least_count_within(histogram, broadcast_grams), sum(n for _, n in histogram)
-    head = broadcast(docs.sparkSession, _head(model, least_seen, bloom_filter(joined, n_grams, filter_bytes)))
-    n_shards = n_grams // shard_grams + 1
-    n_copies = math.ceil(n_parts(docs, text_bytes(docs), _TEXT_BYTES_PER_JOIN) / n_shards)
-
-    questions = _questions(docs, model, head, n_shards, n_copies).groupBy("target")
-    shards = _shards(joined.where(f"seen < {least_seen}"), n_shards, n_copies)
-    answers = questions.cogroup(shards).applyInArrow(
-        lambda asked, shard: _answer(asked, shard, n_shards * n_copies), f"{PARCELS}, {_SUMS}"
-    )
+    histogram = model.shards.where(f"sender != {NUMBERED_BAND}").groupBy("sender").sum("size").collect()
+    n_grams = sum(size for _, size in histogram)
+    head = broadcast(docs.sparkSession, _head(model, least_count_within(histogram, broadcast_grams)))
+    runs = _Runs(model.uri, model.n_shards, min(n_grams // shard_grams + 1, model.n_shards))
+    n_copies = math.ceil(n_parts(docs, text_bytes(docs), _TEXT_BYTES_PER_JOIN) / runs.count)
+
+    questions = _questions(docs, model, head, bloom_filter(model, n_grams, filter_bytes), runs, n_copies)
+    answers = questions.groupBy("target").applyInArrow(lambda own: _answer(own, runs, n_copies), f"{PARCELS}, {_SUMS}")
     sums = answers.groupBy("target").applyInArrow(_add_up, _SUMS)
     return sums.selectExpr(
         f"nullif(doc_id, {_NO_ID}) AS doc_id", "lang", "n_tokens", f"exp(-weight / {UNIT} / n_tokens) AS perplexity"

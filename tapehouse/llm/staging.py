@@ -1,12 +1,17 @@
 """Intermediate tables and broadcasts between the steps of an operator."""
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyarrow.parquet import ParquetFile
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.session import configured
+from tapehouse.sources.folders import open_file_system
 from tapehouse.sources.scratch import materialize, write_and_read
 
 _WRITING = {
@@ -24,10 +29,19 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """As ``stage``, for a table that is to outlast the ``temporary_copies`` that it is made from."""
     with configured(rows.sparkSession, _WRITING):
-        return write_and_read(rows, path)
+        return write_and_read(rows, path, partition_by)
+
+
+def batches_in(uri: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a stored folder, none if it is absent, for a task that reads it by its ``Folder.uri``."""
+    system, path = open_file_system(uri)
+    for file in system.get_file_info(FileSelector(path, allow_not_found=True)):
+        if file.extension == "parquet":
+            with ParquetFile(file.path, filesystem=system) as rows:
+                yield from rows.iter_batches(use_threads=False)
 
 
 @dataclass(frozen=True)
