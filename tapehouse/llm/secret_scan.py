@@ -57,7 +57,7 @@ def _cutoff_table(docs: DataFrame, false_discovery_rate: float) -> str:
     tokens = docs.selectExpr(f"explode_outer(regexp_extract_all(text, {quoted(_LONG_TOKEN)}, 0)) AS candidate")
     encoded = tokens.where(_may_be_key("candidate"))
     tested = encoded.selectExpr(f"inline(array({randomness.battery('candidate')}))")
-    strata = sorted(row for row in randomness.cutoffs(tested, false_discovery_rate).collect() if None not in row)
+    strata = sorted(randomness.cutoffs(tested, false_discovery_rate).dropna().collect())
     entries = (f"'{encoding}:{band}', {cutoff}d" for encoding, band, cutoff in strata)
     return f"cast(map({', '.join(entries)}) AS map<string, double>)"
 

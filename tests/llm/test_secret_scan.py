@@ -139,6 +139,12 @@ def test_a_stratum_of_lookalikes_reports_nothing(spark):
     found = randomness.cutoffs(frame(spark, "encoding STRING, length_band INT, p_value DOUBLE", rows), 0.05)
     assert_rows(found, [("base62", 4, None)])
 
+    # These serial numbers use only half of their alphabet, which one alone is too short to show.
+    rng = random.Random(7)
+    serials = [(n, "".join(rng.choices("BDFHJLNPRTVXZ357", k=23)) + "3") for n in range(2000)]
+    assert sum(plain_battery(serial)[-1] > 0.2 for _, serial in serials) > 50
+    assert not any(spans for _, spans in scanned(spark, serials))
+
 
 def test_the_battery_equals_its_plain_version(spark):
     rng = random.Random(5)
