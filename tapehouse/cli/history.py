@@ -20,7 +20,7 @@ from tapehouse.cli.options import (
 )
 from tapehouse.functions.clock import IST
 from tapehouse.jobs import fetch, refresh
-from tapehouse.jobs.journal import Journal
+from tapehouse.jobs.journal import BackOff, Journal
 from tapehouse.jobs.loading import Loader
 from tapehouse.jobs.reload import OptionReload
 from tapehouse.operators import requests
@@ -174,13 +174,22 @@ def _minute_requests(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return wanted
 
 
-@COMMANDS.taking(*_BROKER, _MINUTE_REQUESTS, _OWN_JOURNAL, required("--table", "candle table to fill"), PERIOD)
+@COMMANDS.taking(
+    *_BROKER,
+    _MINUTE_REQUESTS,
+    _OWN_JOURNAL,
+    required("--table", "candle table to fill"),
+    PERIOD,
+    option("--patient", "rest requests that keep failing, and retire those that others cover", action="store_true"),
+)
 def load_history(spark: SparkSession, args: Namespace) -> None:
     """Load requests into the candle table. Run it again to resume after a stop, or to fetch what failed."""
     table, broker = CandleTable(spark, args.table, args.period), _broker(spark, args, RecordedCalls)
-    journal = Journal(spark, args.journal)
-    if Loader(broker, journal, table.upsert, args.error_log).run(_minute_requests(spark, args)):
-        journal.read().groupBy("finished").count().show()
+    journal, back_off = Journal(spark, args.journal), BackOff() if args.patient else None
+    Loader(broker, journal, table.upsert, args.error_log, back_off).run(_minute_requests(spark, args))
+    if args.patient:
+        journal.retire_covered()
+    journal.read().groupBy("finished", "superseded").count().show()
 
 
 @COMMANDS.taking(*_BROKER, _MINUTE_REQUESTS, _OWN_JOURNAL, _OPTION_ARCHIVES)

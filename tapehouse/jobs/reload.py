@@ -19,7 +19,7 @@ from tapehouse.schemas import BAR_VALUES, CANDLE, REQUEST_COLUMNS
 from tapehouse.sources import archives
 from tapehouse.sources.broker import BarSource
 from tapehouse.sources.scratch import materialize, temporary_copies
-from tapehouse.sources.tables import read_written
+from tapehouse.sources.tables import append_once, read_written
 
 _PLAN = ["symbol", "planned_in"]
 
@@ -75,7 +75,10 @@ class OptionReload:
 
     def _progress(self) -> DataFrame:
         figures = named(
-            n_chunks="int(count(*))", n_open="int(count_if(is_open))", calls="sum(calls)", waves="collect_set(stored_in)"
+            n_chunks="int(count(*))",
+            n_open="int(count_if(is_open))",
+            calls="sum(calls)",
+            waves="collect_set(stored_in)",
         )
         published = read_written(
             self.journal.spark, f"{self.journal.path}/published", "symbol STRING, planned_in INT, written BOOLEAN"
@@ -105,4 +108,4 @@ class OptionReload:
             bars = self._kept_bars(complete).select("symbol", *minute, *BAR_VALUES)
             outcomes = complete.select(_PLAN).join(archives.write(bars, self.root, archives.OPTIONS), "symbol", "left")
             published = outcomes.select(*_PLAN, *named(written="n_lines IS NOT NULL"))
-            published.write.mode("append").parquet(f"{self.journal.path}/published")
+            append_once(published, f"{self.journal.path}/published")

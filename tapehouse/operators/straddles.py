@@ -1,7 +1,7 @@
 """Backtesting the daily sale of the at-the-money call and put, each with a stop loss.
 
-Everything is an aggregation or an equi-join per underlying, date and entry time, so no bar is ever sorted and the
-main index's options spread like any others.
+Everything is an aggregation or an equi-join per underlying, date and entry time, so the main index's options spread
+over tasks like any others.
 """
 
 from collections.abc import Callable, Sequence
@@ -72,7 +72,9 @@ def _chosen_legs(bars: DataFrame, spots: DataFrame) -> DataFrame:
     )
 
 
-def short_straddles(option_bars: DataFrame, spots: DataFrame, stop_percents: Sequence[int] = STOP_PERCENTS) -> DataFrame:
+def short_straddles(
+    option_bars: DataFrame, spots: DataFrame, stop_percents: Sequence[int] = STOP_PERCENTS
+) -> DataFrame:
     """One row per leg sold under each pair of an entry time, from ``entry_spots``, and a stop.
 
     Only sound bars within the session count, and only those before the entry decide what is sold. A leg is sold at its

@@ -12,7 +12,8 @@ WITH parsed AS (
     SELECT *, part.name AS underlying, symbol[:-3] AS stem, last_day(try_strptime(part.code, '%y%b')) AS month_end,
         coalesce(
             month_end - ((isodow(month_end) + 3) % 7)::INT,
-            try_cast(concat('20', part.code[1:2], '-', strpos('123456789OND', part.code[3]), '-', part.code[4:5]) AS DATE)
+            try_cast(concat('20', part.code[1:2], '-', strpos('123456789OND', part.code[3]), '-', part.code[4:5])
+                AS DATE)
         ) AS expiry
     FROM parsed
     WHERE part.name <> '' AND clock >= '09:15:00' AND clock < '15:30:00' AND expiry >= trade_date
@@ -26,7 +27,8 @@ WITH parsed AS (
         AND open BETWEEN low AND high AND close BETWEEN low AND high
 ), spots AS (
     SELECT regexp_extract(symbol, '^NSE:(.*)-(EQ|INDEX)$', 1) AS underlying,
-        timezone('Asia/Kolkata', ts)::DATE AS trade_date, entry_time, arg_max(close, (symbol LIKE '%-INDEX', ts)) AS spot
+        timezone('Asia/Kolkata', ts)::DATE AS trade_date, entry_time,
+        arg_max(close, (symbol LIKE '%-INDEX', ts)) AS spot
     FROM closes JOIN entries ON timezone('Asia/Kolkata', ts)::TIME <= entry_time::TIME - INTERVAL 1 MINUTE
     GROUP BY ALL
 ), pairs AS (

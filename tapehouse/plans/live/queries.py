@@ -8,7 +8,7 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.functions import named, quoted
+from tapehouse.functions import clock, named, quoted
 from tapehouse.operators import feed, ticks
 from tapehouse.sources.candle_table import CandleTable
 from tapehouse.sources.database import Database, Table, embedded
@@ -95,6 +95,23 @@ def unsubscribe_above_threshold(spark: SparkSession, data_dir: str) -> DataFrame
     return job.delivered.read().drop("epoch")
 
 
+def unsubscribe_after_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote that the threshold filter passes on when the feed's last date lands before all earlier ones.
+
+    It ends as ``delivered``, as the one that ``stopped`` its symbol, or ``retracted`` by a crossing in the late files.
+    """
+    job = alerts.ThresholdUnsubscriber(read_table(spark, data_dir, "unsubscribe_rules"), new_path(spark, "quotes"))
+    recording, day = read_table(spark, data_dir, "feed_messages"), f"unix_date({clock.trade_date('recv_ts')})"
+    last_day = recording.selectExpr(f"coalesce(max({day}), 0)").first()[0]
+    inbox, run = new_path(spark, "landed"), Run(new_path(spark, "stream"))
+    for part in (f"{day} = {last_day}", f"{day} < {last_day}"):
+        job.start(feed.by_count(landing.land(recording.where(part), inbox)), run).awaitTermination()
+
+    quote = ("seq", "symbol", "recv_ts", "ltp")
+    standing = job.delivered.read().select(*quote, *named(status="if(stopped, 'stopped', 'delivered')"))
+    return standing.union(job.delivered.retracted().select(*quote, *named(status="'retracted'")))
+
+
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of more than five minutes in which a symbol sent nothing."""
     job = alerts.silence_watch(spark, new_path(spark, "silences"))
@@ -159,7 +176,7 @@ def account_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_account_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account's exposure, running profit and fall from its peak at the end of each minute with a tick or trade."""
+    """Every account's exposure, running profit and fall from its peak after each minute with a tick or trade."""
     job, run = LivePnl(spark, new_path(spark, "valuations")), Run(new_path(spark, "stream"))
     events = landing.consecutive_parts(read_table(spark, data_dir, "account_events"), "seq", 2)
     captured = landing.consecutive_parts(read_table(spark, data_dir, "captured_ticks"), "tick_id", 2)

@@ -136,6 +136,19 @@ def resumable_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select(*REQUEST_COLUMNS, "calls", "n_runs", "response_id", "finished", "n_bars", "volume")
 
 
+def history_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recorded one-minute request after one run of a load: ``served``, ``superseded`` or still ``open``.
+
+    A failed request is superseded, and never called again, if served ones cover every second of its range.
+    """
+    recording = read_table(spark, data_dir, "history_responses").where("resolution = '1'")
+    table, journal = _stored_table(spark, data_dir), Journal(spark, scratch.new_path(spark, "journal"))
+    Loader(RecordedCalls(recording), journal, table.upsert, scratch.new_path(spark, "failed-requests")).run(recording)
+    journal.retire_covered()
+    status = "CASE WHEN finished THEN 'served' WHEN superseded THEN 'superseded' ELSE 'open' END"
+    return journal.read().select(*REQUEST_COLUMNS, *named(status=status))
+
+
 def resumable_option_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each listed option in a reload that is stopped, resumed and run until nothing can be called.
 

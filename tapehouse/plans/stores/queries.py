@@ -4,10 +4,12 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.functions import named
 from tapehouse.jobs import publish, upkeep
 from tapehouse.operators import candle_checks, replies, universe
 from tapehouse.sources import archives, candle_csv, scratch
 from tapehouse.sources.archives import Archives
+from tapehouse.sources.candle_table import CandleTable
 from tapehouse.sources.database import Database, embedded
 from tapehouse.sources.tables import read_table
 
@@ -64,6 +66,20 @@ def candle_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def candle_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candle table with all fetched bars upserted, and then compacted into a new one.
+
+    Per symbol: the versions before, the bars after, those of them that came from a reply, and the last by the marks.
+    """
+    stored = read_table(spark, data_dir, "stored_candles")
+    table = CandleTable.starting_as(stored, scratch.new_path(spark, "candles"))
+    table.upsert(scratch.materialize(replies.fetched_bars(read_table(spark, data_dir, "history_responses")), "bars"))
+    compacted = table.compact_into(scratch.new_path(spark, "compacted"), table.period)
+    versions = table.bars.versions().groupBy("symbol").agg(*named(n_versions="count(*)"))
+    kept = compacted.bars.versions().groupBy("symbol").agg(*named(n_bars="count(*)", n_fetched="count(response_id)"))
+    return versions.join(kept, "symbol").join(compacted.ends().withColumnRenamed("ts", "last_ts"), "symbol")
+
+
 def database_publish(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Candles and ticks published to the database at a JDBC ``url``; returns its inventory as read back.
 

@@ -7,6 +7,7 @@ The file ``SUBSTITUTE.symbol`` beside it says which symbol that stands for.
 import hashlib
 import re
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -19,6 +20,7 @@ MAX_STEM_BYTES = 240
 _RECORD_SUFFIX = ".symbol"
 _BYTES_PER_TASK = 16 << 20
 _BYTES_PER_OPENING = 16 << 10
+_FILES_PER_BATCH = 10_000
 _FILES = "path STRING, file_version STRING, symbol STRING, n_bytes BIGINT"
 _FILES_IN_ARROW = pa.schema(dict.fromkeys(("path", "file_version", "symbol"), pa.string()) | {"n_bytes": pa.int64()})
 
@@ -67,7 +69,7 @@ def _listing(uri: str, prefix: str, suffix: str) -> Iterator[dict]:
 
 
 def list_files(spark: SparkSession, root: str, prefixes: Sequence[str], suffix: str) -> DataFrame:
-    """``path, file_version, n_bytes`` and, for a substitute, the ``symbol`` of the files in some folders below ``root``.
+    """``path, file_version, n_bytes`` and, for a substitute, the ``symbol`` of the files in some folders of ``root``.
 
     A prefix is empty or a folder's name and a slash. Spark's own listing would go through one process, and would
     leave out empty files and names that start with an underscore.
@@ -76,7 +78,8 @@ def list_files(spark: SparkSession, root: str, prefixes: Sequence[str], suffix:
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            yield pa.RecordBatch.from_pylist(list(_listing(uri, prefixes[number], suffix)), _FILES_IN_ARROW)
+            for some in batched(_listing(uri, prefixes[number], suffix), _FILES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(some), _FILES_IN_ARROW)
 
     folders = spark.range(len(prefixes), numPartitions=len(prefixes))
     return materialize(folders.mapInArrow(list_folders, _FILES), "files")

@@ -1,6 +1,7 @@
 """Reading the input tables of a data folder, each called ``NAME.parquet``, and the tables that jobs keep."""
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,3 +27,13 @@ def read_written(spark: SparkSession, path: str, schema: str, folders: Iterable[
     if not present:
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).option("basePath", path).parquet(*present)
+
+
+def append_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append to a table that must not get copies.
+
+    A job that dies leaves the files of its finished tasks behind, and the next one with the same attempt id, by default
+    any, would commit them along with its own.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+    writer.mode("append").partitionBy(*partition_by).parquet(path)

@@ -3,5 +3,6 @@
 Nothing bounds how late a message or its replay may come, so no job that stores market data drops
 rows behind a watermark. What such a job must remember lies in Parquet tables, and each micro-batch
 is worked off with the ordinary batch operators. A busy symbol is then spread over tasks just as in
-a batch job, which state keyed by symbol could not do.
+a batch job, which state keyed by symbol could not do. Spark's own state serves where the work is a plain
+aggregation, as for the latest quotes, orders and trades.
 """

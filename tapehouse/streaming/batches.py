@@ -40,7 +40,9 @@ class Run:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.outputMode(mode).option("checkpointLocation", self.progress).trigger(**trigger)
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``handle`` on each micro-batch and its number. After a failure it is given the same ones again."""
 
         def handle_and_tidy(rows: DataFrame, batch_id: int) -> None:

@@ -54,7 +54,8 @@ class RateMonitor:
 
     def read(self) -> DataFrame:
         """The counts of each ``minute_ts``."""
-        return self._per_batch.read().groupBy("minute_ts").agg(*named(**{name: f"sum({name})" for name in self._COUNTS}))
+        sums = named(**{name: f"sum({name})" for name in self._COUNTS})
+        return self._per_batch.read().groupBy("minute_ts").agg(*sums)
 
     def _count(self, messages: DataFrame, batch_id: int) -> None:
         self._per_batch.upsert(feed_health.message_rates(messages).select("*", *named(batch_id=f"{batch_id}L")))
@@ -62,7 +63,7 @@ class RateMonitor:
 
 def upsert_replies(stream: DataFrame, table: CandleTable, run: Run) -> StreamingQuery:
     """Upsert the one-minute bars of each arriving broker reply."""
-    return for_each_batch(stream, run, lambda batch: table.upsert(materialize(replies.fetched_bars(batch.rows), "bars")))
+    return run.start(stream, lambda rows, batch_id: table.upsert(materialize(replies.fetched_bars(rows), "bars")))
 
 
 @dataclass(frozen=True)

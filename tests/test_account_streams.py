@@ -79,7 +79,8 @@ def plain_valuations(events, ticks):
     current = {}
     for seq, account, at, _, payload in sorted(set(events)):
         terms = json.loads(payload)
-        current[account, terms["id"]] = (at, seq, account, terms["symbol"], terms["side"] * terms["qty"], terms["price"])
+        signed = terms["side"] * terms["qty"]
+        current[account, terms["id"]] = (at, seq, account, terms["symbol"], signed, terms["price"])
     trades = sorted(each for each in current.values() if each[4])
     mids = sorted((each["recv_ts"], each["tick_id"], each["symbol"], each["bid_price1"] + 1) for each in ticks)
     mids = [each for each in mids if each[3] > 1]

@@ -114,7 +114,8 @@ def test_capture_across_connections(spark, tmp_path, run):
     quote, depth = ({"symbol": "NSE:A-EQ", "type": kind, key: 5} for kind, key in (("sf", "ltp"), ("dp", "bid_size1")))
     rows = [(1, 1, OPEN, json.dumps(quote)), (2, 1, OPEN, json.dumps(depth))]
     frame(spark, CONNECTED_FEED, rows).write.parquet(str(tmp_path / "inbox"))
-    run("capture-feed --cash-master ~/cash.json --source ~/inbox --order connection --checkpoint ~/state --target ~/out")
+    stream = "--source ~/inbox --order connection --checkpoint ~/state"
+    run(f"capture-feed --cash-master ~/cash.json {stream} --target ~/out")
     assert_rows(spark.read.parquet(str(tmp_path / "out" / "ticks")).select("epoch", "seq", "ltp"), [(2, 1, 5)])
 
 

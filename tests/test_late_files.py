@@ -40,7 +40,9 @@ def test_a_file_that_lands_late_is_taken_in_and_listed(spark, tmp_path, name):
     in_order = [(seq, seq) for seq in range(1, 10)]
     make_job, output, column, expected = {
         "equities": (lambda: capture.EquityCapture(listed, out), "ticks", "id", in_order),
-        "indices": (lambda: capture.IndexFuturesCapture(listed, out, out + "f", out + "t"), "index_ticks", "id", in_order),
+        "indices": (
+            lambda: capture.IndexFuturesCapture(listed, out, out + "f", out + "t"), "index_ticks", "id", in_order
+        ),
         "circuits": (
             lambda: alerts.circuit_watch(spark, out),
             "alerts",

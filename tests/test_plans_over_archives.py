@@ -202,6 +202,7 @@ def test_resumable_option_reload(spark, data_dir, history):
         if status == "reloaded":
             lines = [(datetime.fromtimestamp(at - at % 60, IST), values) for at, values in bars[symbol].items()]
         last_ts, volume = max(dict(lines), default=None), total_volume(dict(enumerate(values for _, values in lines)))
-        expected.append((symbol, len(served[symbol]), n_open, calls[symbol], status, len(lines) or None, last_ts, volume))
+        archive = (len(lines) or None, last_ts, volume)
+        expected.append((symbol, len(served[symbol]), n_open, calls[symbol], status, *archive))
     assert {row[4] for row in expected} == {"incomplete", "reloaded", "no_data"}
     assert_rows(refresh_plans.resumable_option_reload(spark, data_dir), expected)

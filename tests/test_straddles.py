@@ -41,7 +41,7 @@ def test_which_pair_is_sold(spark, others, stem):
 
 
 def test_a_stop_fills_at_its_price_or_at_a_worse_open(spark):
-    call = [bar("25MAR100CE", "09:30", 10, 13, 12), bar("25MAR100CE", "11:00", 17, 18, 9), bar("25MAR100CE", "15:30", 99)]
+    call = [bar("25MAR100CE", *terms) for terms in (("09:30", 10, 13, 12), ("11:00", 17, 18, 9), ("15:30", 99))]
     legs = backtest(spark, pair("25MAR100", "09:20") + call, stops=(25, 50, 100))
     expected = [(25, 10, True, 12.5, -2.5), (50, 10, True, 17, -7), (100, 10, False, 9, 1)]
     assert_rows(legs.select("stop_pct", "sell_price", "stopped", "buy_price", "pnl"), expected)

@@ -149,6 +149,14 @@ def test_a_running_decoder_picks_up_new_files_and_sets_broken_messages_aside(spa
     assert_rows(job.rejected.read().select("seq"), [(2,), (3,)])
 
 
+def test_what_a_dead_job_left_uncommitted_is_not_committed_by_the_next(spark, tmp_path):
+    job = relays.lite_feed(spark, str(tmp_path / "out"))
+    finished_task = tmp_path / "out" / "_temporary" / "0" / "task_1" / f"trade_date={OPEN.date()}"
+    frame(spark, job.table.schema, [(0, "A", OPEN, 5.0)]).write.parquet(str(finished_task))
+    Socket(spark, tmp_path, job.start).deliver([message(0, symbol="A", type="sf", ltp=5)])
+    assert_rows(job.table.read(), [(0, "A", OPEN, 5)])
+
+
 def test_an_older_reply_never_overwrites_a_newer_one(spark, tmp_path):
     table = CandleTable(spark, str(tmp_path / "candles"))
     table.upsert(frame(spark, table.bars.schema, [(*flat_bar("A", after_open(at), 1), None) for at in (0, 60)]))
