@@ -33,30 +33,39 @@ _PLAIN = f"^[+/_-]*+(?:{_WORD}(?:[+/_-]++|$))*+$"
 _UNSPOKEN = "^(?=[a-z]++$|[A-Z]++$).*?(?i:[^aeiouy]{4})"
 # About how many bits a letter takes in English, German, French and Spanish prose. One drawn at random takes 4.7.
 _LETTER_BITS = {"e": 3, "ansitrodl": 4, "uchm": 5, "pgbfv": 6, "wykq": 7, "zj": 8, "x": 9}
+# Groups of letters that those languages use like one common consonant.
+_ONE_SOUND = "(?i)s?ch|[pst]h|pf|tz|ck|ng"
 # The words of an identifier such as "toUTF8String", and the bits that a digit and the start of such a word take.
 _NAME_PART = "[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+"
 _DIGIT_BITS = 3.3
 _PART_BITS = 5
 
 
+def _prose_bits(token: str) -> str:
+    return " + ".join(f"{n}L * regexp_count({token}, '(?i)[{letters}]')" for letters, n in _LETTER_BITS.items())
+
+
 def _may_be_key(token: str) -> str:
     """Whether a token takes clearly more bits to spell as words than as random characters of its encoding.
 
     A plain one must also be letters of one case that cannot be spoken.
     """
-    bits = " + ".join(f"{n}L * regexp_count({token}, '(?i)[{letters}]')" for letters, n in _LETTER_BITS.items())
-    is_jumble = f"{token} RLIKE {quoted(_UNSPOKEN)} AND {bits} >= 4.7d * length({token}) + 4"
+    spoken = f"regexp_replace({token}, {quoted(_ONE_SOUND)}, 't')"
+    is_jumble = f"{token} RLIKE {quoted(_UNSPOKEN)} AND {_prose_bits(spoken)} >= 4.7d * length({spoken}) + 4"
     digits, parts = (f"regexp_count({token}, {quoted(pattern)})" for pattern in ("[0-9]", _NAME_PART))
-    as_name = f"{bits} + {_DIGIT_BITS}d * {digits} + {_PART_BITS}L * {parts}"
+    as_name = f"{_prose_bits(token)} + {_DIGIT_BITS}d * {digits} + {_PART_BITS}L * {parts}"
     is_no_name = f"{as_name} >= (log2({randomness.alphabet_size(token)}) + 0.5d) * length({token})"
     return f"if({token} RLIKE {quoted(_PLAIN)}, {is_jumble}, {is_no_name})"
 
 
 def _cutoff_table(docs: DataFrame, false_discovery_rate: float) -> str:
-    """A map literal from stratum to cutoff. It has at most 31 length bands for each encoding."""
+    """A map literal from stratum to cutoff. It has at most 31 length bands for each encoding.
+
+    Each token counts once, so that copies of one cannot sway its stratum.
+    """
     tokens = docs.selectExpr(f"explode_outer(regexp_extract_all(text, {quoted(_LONG_TOKEN)}, 0)) AS candidate")
     encoded = tokens.where(_may_be_key("candidate"))
-    tested = encoded.selectExpr(f"inline(array({randomness.battery('candidate')}))")
+    tested = encoded.selectExpr("xxhash64(candidate)", f"inline(array({randomness.battery('candidate')}))").distinct()
     strata = sorted(randomness.cutoffs(tested, false_discovery_rate).dropna().collect())
     entries = (f"'{encoding}:{band}', {cutoff}d" for encoding, band, cutoff in strata)
     return f"cast(map({', '.join(entries)}) AS map<string, double>)"

@@ -53,7 +53,8 @@ def may_be_key(token):
     bits = sum((costs | dict.fromkeys(digits, 3.3)).get(symbol, 0) for symbol in token.lower())
     if all(re.fullmatch("[A-Z]?[a-z]*|[A-Z]+|[0-9]+", word) for word in re.split("[+/_-]", token)):
         is_heap = re.fullmatch("[a-z]+|[A-Z]+", token) and re.search("[^aeiouy]{4}", token.lower())
-        return is_heap and bits >= 4.7 * len(token) + 4
+        spoken = re.sub("s?ch|[pst]h|pf|tz|ck|ng", "t", token.lower())
+        return is_heap and sum(map(costs.get, spoken)) >= 4.7 * len(spoken) + 4
     sizes = [len(alphabet) for alphabet in randomness.ALPHABETS.values() if set(token) <= set(alphabet)]
     n_parts = len(re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+", token))
     return sizes and bits + 5 * n_parts >= (math.log2(sizes[0]) + 0.5) * len(token)
@@ -70,13 +71,13 @@ def plain_cutoff(p_values):
 
 def plain_scan(rows):
     """All spans of each row."""
-    tested, strata = [], defaultdict(list)
+    tested, strata = [], defaultdict(dict)
     for _, text in rows:
-        candidates = (match for match in re.finditer("[A-Za-z0-9+/_-]{16,}", text or "") if may_be_key(match[0]))
+        candidates = [match for match in re.finditer("[A-Za-z0-9+/_-]{16,}", text or "") if may_be_key(match[0])]
         tested.append([(match.span(), plain_battery(match[0])) for match in candidates])
-        for _, test in tested[-1]:
-            strata[test[:2]].append(test[-1])
-    cutoffs = {stratum: plain_cutoff(p_values) for stratum, p_values in strata.items()}
+        for match, (_, test) in zip(candidates, tested[-1]):
+            strata[test[:2]][match[0]] = test[-1]
+    cutoffs = {stratum: plain_cutoff(by_token.values()) for stratum, by_token in strata.items()}
     for (doc_id, text), own in zip(rows, tested):
         passing = [("random", *span) for span, test in own if test[-1] >= cutoffs[test[:2]]]
         yield doc_id, sorted(brute_force(text) + passing, key=lambda span: span[1])
@@ -145,6 +146,10 @@ def test_a_stratum_of_lookalikes_reports_nothing(spark):
     assert sum(plain_battery(serial)[-1] > 0.2 for _, serial in serials) > 50
     assert not any(spans for _, spans in scanned(spark, serials))
 
+    doubtful = next(serial for _, serial in serials if 0.2 < plain_battery(serial)[-1] < 0.5)
+    keys = [(n, drawn(rng, "base32", 24)) for n in range(40)]
+    assert sum(bool(spans) for n, spans in scanned(spark, keys + [(None, doubtful)] * 2000) if n is not None) > 36
+
 
 def test_the_battery_equals_its_plain_version(spark):
     rng = random.Random(5)
@@ -156,7 +161,7 @@ def test_the_battery_equals_its_plain_version(spark):
 
 def test_real_identifiers_are_left_alone_with_or_without_keys_among_them(spark):
     rng, names = random.Random(6), ["NullPointerException", *real_identifiers()]
-    keys = [drawn(rng, encoding, rng.randrange(16, 48)) for encoding in ["base32", "base62", "base64", "base64url"] * 75]
+    keys = [drawn(rng, name, rng.randrange(16, 48)) for name in ["base32", "base62", "base64", "base64url"] * 75]
     assert sum(name != name.lower() for name in names) > 800
     for tokens in (names, names + keys):
         rows = [(n, f"A {token} is thrown") for n, token in enumerate(tokens)]
@@ -185,6 +190,7 @@ def test_short_keys_and_keys_in_one_case_are_redacted_but_long_words_are_not(spa
     short = [drawn(rng, rng.choice(["base32", "base62"]), rng.randrange(16, 20)) for _ in range(400)]
     letters = ["".join(rng.choices(case, k=20)) for case in (ascii_lowercase, ascii_uppercase) for _ in range(200)]
     words = "internationalization straightforwardness geschwindigkeitsbegrenzung electroencephalography".split()
+    words += ["zwetschgenschnaps", "kopfschmerzpflaster"]
     kinds = [short, letters, [*words, *map(str.upper, words), *map(str.title, words)]]
     docs = documents(spark, [(kind, f"see {token}.") for kind, tokens in enumerate(kinds) for token in tokens])
     redacted = tuples(secret_scan.redact(docs, "<x>"), "doc_id", "text")
