@@ -135,11 +135,26 @@ def _n_shingles(sets: DataFrame) -> int:
     return sets.selectExpr("coalesce(sum(size), 0)").first()[0]
 
 
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that come sorted by ``tile``, cut only where that changes."""
+    held, held_tile = [], None
+    for batch in batches:
+        tiles = batch["tile"].to_numpy()
+        cut = np.searchsorted(tiles, tiles[-1])
+        if cut or (held and tiles[-1] != held_tile):
+            yield pa.Table.from_batches([*held, batch[:cut]])
+            held = []
+        held, held_tile = [*held, batch[cut:]], tiles[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _by_tile(pairs: DataFrame, sets: DataFrame, n_shingles: int, task: Callable, schema: str) -> DataFrame:
     """Call ``task`` on sets with their ``partners`` among the pairs ``doc_id, partner``.
 
     Sets are dealt into bands, and a task verifies the pairs of two bands. It gets each set once, however many
-    pairs that is in, and never more than two bands of them.
+    pairs that is in, and never more than two bands of them. Tiles thin out as the corpus grows, so a call gets as many
+    whole ones as a batch of rows holds.
     """
     n_cores = sets.sparkSession.sparkContext.defaultParallelism
     n_bands = max(n_shingles // _SHINGLES_PER_BAND, math.isqrt(n_cores)) + 1
@@ -147,7 +162,11 @@ def _by_tile(pairs: DataFrame, sets: DataFrame, n_shingles: int, task: Callable,
     ends = pairs.distinct().selectExpr(tile, "stack(2, doc_id, partner, partner, NULL) AS (member, other)")
     members = ends.groupBy("tile", *named(doc_id="member")).agg(*named(partners="collect_list(other)"))
     filled = lookup(members, sets.select("doc_id", "size", "shared"), ["doc_id"], "inner")
-    return filled.groupBy("tile").applyInArrow(task, schema)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch for tiles in _whole_tiles(batches) for batch in task(tiles).to_batches())
+
+    return filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, schema)
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -304,7 +323,8 @@ def near_duplicate_groups(
     of their union; shingles are told apart by 64-bit hashes. A text without words links with nothing.
 
     Rows with the same id are one document, whose text is the greatest of theirs. A row without an id links with
-    nothing and has no component. The last two arguments do not affect the result.
+    nothing and has no component. Texts of any length count whole, other columns are ignored, and the last two arguments
+    do not affect the result.
     """
     with temporary_copies():
         sets, representatives = _prepared(docs, n, percent, classes, block_bytes)
