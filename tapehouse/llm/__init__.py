@@ -1,4 +1,4 @@
-"""Preparing text for language-model training: extraction, filtering, deduplication, tokenizing and archiving.
+"""Preparing text for language models: extraction, filtering, deduplication, search, tokenizing and archiving.
 
 Operators read the columns ``doc_id`` and ``text`` (``page_id``, ``url`` and ``html`` for web pages) and ignore
 all others, whatever they are called. A null text counts as empty. Nothing else in the library imports this package.

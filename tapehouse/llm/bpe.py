@@ -177,7 +177,7 @@ class Vocabulary:
 class ByteBpe:
     """Column functions for the tokenizer in ``path``, whose tables (2 MB for 50,000 tokens) are broadcast.
 
-    They work row by row, and take null for empty.
+    They work row by row on whole texts of any length, take null for empty, and touch no other column.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -175,6 +175,7 @@ def mark(
     windows, sorted as strings; and the ``spans`` of hit words, counted in words and in bytes, ends excluded.
     Rows are judged one by one, so ids may be null or repeated. Null texts have no words. An item without an id
     hits words but is not listed. A benchmark beyond ``max_broadcast_bytes`` takes one scan per part of that size.
+    Texts of any length count whole. A column called ``into`` is replaced, and all others are passed on.
     """
     known = F.lit(None).cast(_FINDINGS)
     for number, part in enumerate(_bounded_parts(benchmark, max_broadcast_bytes)):

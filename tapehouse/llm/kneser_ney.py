@@ -340,7 +340,8 @@ class _Order:
         """Parcels of a shard's suffixes and contexts."""
         shard, part_type = self._opened(parcels), _record_type(self.n - 1, _TALLIES)
         suffixes, contexts, targets = self._parts(shard)
-        seen, total = suffixes.sums(shard.sums["seen"][shard.counted]), contexts.sums(shard.sums["count"][shard.counted])
+        seen = suffixes.sums(shard.sums["seen"][shard.counted])
+        total = contexts.sums(shard.sums["count"][shard.counted])
         parts = [
             records(part_type, words=suffixes.words(), seen=seen, count=suffixes.sizes()),
             records(part_type, words=contexts.words(), total=total, spare=contexts.sums(self._spared(shard))),

@@ -130,7 +130,10 @@ def failure_bits(measured: Column) -> Column:
 
 
 def ledger(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the measurements and ``failure_bits`` of every row, repeated rows and null ids included."""
+    """``doc_id``, the measurements and ``failure_bits`` of every row, repeated rows and null ids included.
+
+    A null text is empty. Texts of any length count whole, and other columns are ignored.
+    """
     measured = docs.select("doc_id", measurements("text").alias("measured"))
     return measured.select("doc_id", "measured.*", failure_bits(F.col("measured")).alias("failure_bits"))
 

@@ -1,6 +1,7 @@
 """The operators as steps of a pipeline. Each takes a session, documents and the data folder.
 
-All but ``tokenize`` return the columns that they were given. Null texts count as empty, and no rows give no rows.
+All but ``tokenize`` return the columns that they were given; no name of an extra column clashes with their own work.
+Null texts count as empty, texts of any length count whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

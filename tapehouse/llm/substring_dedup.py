@@ -229,7 +229,7 @@ def remove_repeats(
     ``kept`` bytes, which may end within a character. Everything is judged on the input, and no match crosses the end
     of a document. Rows with the same id cut nothing from each other, and rows without one neither cut nor are cut.
     With ``whole_characters``, a character stays unless all its bytes would go. ``block_bytes`` and ``common_anchor``
-    only shape the tasks.
+    only shape the tasks. A null text is empty. Texts of any length count whole, and other columns are ignored.
     """
     if min_length < 2:
         raise ValueError("A repeat must be at least two bytes long.")

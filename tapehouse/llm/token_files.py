@@ -141,6 +141,7 @@ def write_tokens(
 
     Returns the manifest: ``file, start, n_docs, n_tokens``. A null or empty text is the end id alone. Rows without an
     id come first, and rows that share one are all written, in the order of their texts. No rows give no files.
+    Texts of any length count whole, and other columns are ignored.
     """
     spark = docs.sparkSession
     target, workshop = Folder(spark, folder), Folder(spark, new_path(spark, "unranked-tokens"))

@@ -130,6 +130,7 @@ def write_archives(
     Returns the index: ``page_id, file, offset, length``. The payload is the HTML in UTF-8, null being empty. Among
     equal payloads of at least ``min_revisit_bytes``, the rows with the largest id are responses and the others revisit
     them; a null id is the smallest. A null id or URL leaves its field out, and line breaks in a URL are escaped.
+    Pages of any length are stored whole, and other columns are ignored.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names():

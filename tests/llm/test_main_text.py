@@ -102,7 +102,7 @@ COPYRIGHT = "<p>Copyright 2025 by the Valley Courier, all rights reserved, no re
         f"<div class='site header-fixed'>{{}}</div>{COPYRIGHT}",
         f"<form>{{}}</form><div>{COPYRIGHT}</div>",
         "<div class='layout sidebar-right'>{}</div>",
-        f"<form><div id=menu-pusher><div>{{}}</div><div class=sidebar>{f'<p>{OTHER}' * 9}</div></div></form>{COPYRIGHT}",
+        f"<form><div id=menu-pusher><div>{{}}</div><div class=sidebar>{f'<p>{OTHER}' * 9}</div></form>{COPYRIGHT}",
     ],
 )
 def test_a_wrapper_with_a_doubtful_name_competes(page, article):
