@@ -4,6 +4,9 @@ All vectors below a node lie within its radius of its centroid, so by the Cauchy
 
     query . vector  <=  query . centroid + |query| * radius
 
+In many dimensions most of a radius lies along axes that a short query does not have. So a node also keeps its radius
+along each single axis, and the last term is cut to the query's inner product with those where that is less.
+
 Centroids are rounded to integers before the radii are measured, and both lengths are rounded up. Bounds and scores
 are thus 64-bit integers, and no rounding can prune a vector that belongs in a result.
 """
@@ -48,6 +51,12 @@ class Vectors:
         """A dense integer vector at or next to the mean of the rows."""
         return np.bincount(self.axes.values, self.values, n_axes).astype(np.int64) // len(self)
 
+    def peak(self, n_axes: int) -> np.ndarray:
+        """A dense vector of the greatest value on each axis."""
+        peak = np.zeros(n_axes, np.int64)
+        np.maximum.at(peak, self.axes.values, self.values)
+        return peak
+
     def squared_distances(self, point: np.ndarray) -> np.ndarray:
         """From each row to a dense vector, exactly."""
         return self.axes.total(self.values * (self.values - 2 * point[self.axes.values])) + point @ point
@@ -102,10 +111,10 @@ class BallTree:
         members, radii, first_children, centroids, entries = [np.argsort(ids, stable=True)], [], [], [], []
         for node, rows in enumerate(members):
             own = vectors.take(rows)
-            centroid = own.mean(n_axes)
-            distances, axes = own.squared_distances(centroid), np.flatnonzero(centroid)
+            centroid, peak = own.mean(n_axes), own.peak(n_axes)
+            distances, axes = own.squared_distances(centroid), np.flatnonzero(peak)
             radii.append(_root_rounded_up(int(distances.max())))
-            centroids.append((node * n_axes + axes, centroid[axes]))
+            centroids.append((node * n_axes + axes, centroid[axes], peak[axes] - centroid[axes]))
             if len(rows) > leaf_size:
                 first_children.append(len(members))
                 members += [rows[half] for half in _halves(own, distances.argmax(), n_axes)]
@@ -116,7 +125,7 @@ class BallTree:
                 entries.append((keys, own.axes.rows()[order], own.values[order]))
 
         self._radii, self._first_children = np.array(radii), np.array(first_children)
-        self._centroid_keys, self._centroid_values = map(np.concatenate, zip(*centroids))
+        self._centroid_keys, self._centroid_values, self._axis_radii = map(np.concatenate, zip(*centroids))
         self._entry_keys, self._entry_slots, self._entry_values = map(np.concatenate, zip(*entries))
         self._least_ids = np.array([ids[rows].min() for rows in members])
         self._leaf_ids = np.zeros((len(members), leaf_size), np.int64)
@@ -127,9 +136,13 @@ class BallTree:
         return nodes.repeat(queries.axes.lengths) * self._n_axes + queries.axes.values
 
     def _bounds(self, queries: Vectors, lengths: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        centres = look_up(self._centroid_keys, self._centroid_values, self._keys(queries, nodes), 0)
-        reach = lengths * np.minimum(self._radii[nodes], _CEILING // lengths.clip(min=1))
-        return queries.axes.total(queries.values * centres) + reach
+        keys = self._keys(queries, nodes)
+        centre, along_axes = (
+            queries.axes.total(queries.values * look_up(self._centroid_keys, values, keys, 0))
+            for values in (self._centroid_values, self._axis_radii)
+        )
+        in_ball = lengths * np.minimum(self._radii[nodes], _CEILING // lengths.clip(min=1))
+        return centre + np.minimum(in_ball, along_axes)
 
     def _scores(self, queries: Vectors, leaves: np.ndarray) -> np.ndarray:
         keys = self._keys(queries, leaves)

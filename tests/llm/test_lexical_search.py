@@ -74,6 +74,12 @@ def test_subtrees_of_other_topics_are_pruned():
     assert searched(vectors, np.arange(2048), topics, k=10, leaf_size=16) < 0.3 * 16 * 128
 
 
+def test_the_ball_prunes_where_the_radii_along_the_axes_add_up_to_too_much():
+    spikes = 50 * np.eye(64, dtype=np.int64)
+    vectors = np.vstack([100 + spikes, 90 + spikes])
+    assert searched(vectors, np.arange(128), np.ones((1, 64), np.int64), k=10, leaf_size=64) == 1
+
+
 def test_copies_are_pruned_by_their_ids():
     copies, ids = np.full((4096, 3), 7), np.random.default_rng(0).permutation(4096)
     assert searched(copies, ids, np.array([[1, 2, 0]]), k=10, leaf_size=16) == 1
