@@ -212,10 +212,16 @@ class _Distinct:
     def shards(self, n_shards: int) -> np.ndarray:
         return bucket_of(scramble(self.keys), n_shards)
 
+    def by_kind(self) -> np.ndarray:
+        """An order that compresses well: by which of its words are hashed, and by how many rows an n-gram has."""
+        kinds = (self.words() < 0).astype(np.uint8) @ (4 << np.arange(self._given.shape[1])) + self.sizes().clip(max=3)
+        return np.argsort(kinds.astype(np.uint8), stable=True)
+
     def counted(self, n_shards: int) -> pa.Table:
         """Parcels of the n-grams, each with the ``count`` of its rows."""
         counts = records(_record_type(self._given.shape[1], _COUNT), words=self.words(), count=self.sizes())
-        return pack(counts, self.shards(n_shards))
+        order = self.by_kind()
+        return pack(counts.take(order), self.shards(n_shards)[order])
 
 
 class _Shard:
@@ -315,19 +321,22 @@ class _Order:
         seen, count = shard.sums["seen"][shard.counted], shard.sums["count"][shard.counted]
         return np.where(seen >= self.min_count, self.taken[count.clip(max=3) - 1], count * round(1 / _GRAIN))
 
-    def _parts(self, shard: _Shard) -> tuple[_Distinct, _Distinct, np.ndarray]:
-        """The suffixes and the contexts of a shard's n-grams, and the targets of both in turn."""
+    def _parts(self, shard: _Shard) -> tuple[_Distinct, _Distinct, np.ndarray, np.ndarray]:
+        """The suffixes and the contexts of a shard's n-grams, the order in which both are sent, and their targets."""
         words = shard.grams.words().take(shard.counted, axis=0)
         suffixes, contexts = (_Distinct(self.lexicon.value, part) for part in (words[:, 1:], words[:, :-1]))
-        return suffixes, contexts, np.append(suffixes.shards(self.n_shards), contexts.shards(self.n_shards))
+        targets = np.append(suffixes.shards(self.n_shards), contexts.shards(self.n_shards))
+        order = np.append(suffixes.by_kind(), len(suffixes.keys) + contexts.by_kind())
+        order = order[stable_order(targets[order])]
+        return suffixes, contexts, order, targets[order]
 
     def _interpolated(self, shard: _Shard, answers: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's probability, and the logarithm of what it gains over backing off."""
         lower, suffix_at, context_at = self.uniform, 0, 0
         if self.n > 1:
-            suffixes, contexts, targets = self._parts(shard)
-            lower, answer_at = receive(answers, _LOWER)[0], np.empty(len(targets), np.int64)
-            answer_at[stable_order(targets)] = np.arange(len(targets))
+            suffixes, contexts, order, _ = self._parts(shard)
+            lower, answer_at = receive(answers, _LOWER)[0], np.empty(len(order), np.int64)
+            answer_at[order] = np.arange(len(order))
             suffix_at, context_at = answer_at[suffixes.places()], answer_at[len(suffixes.keys) + contexts.places()]
         rest = shard.sums["count"][shard.counted] - self._spared(shard) * _GRAIN
         backed_off = lower["spare"][context_at] * _GRAIN * lower["p"][suffix_at]
@@ -339,14 +348,14 @@ class _Order:
     def passed_down(self, parcels: pa.Table) -> pa.Table:
         """Parcels of a shard's suffixes and contexts."""
         shard, part_type = self._opened(parcels), _record_type(self.n - 1, _TALLIES)
-        suffixes, contexts, targets = self._parts(shard)
+        suffixes, contexts, order, targets = self._parts(shard)
         seen = suffixes.sums(shard.sums["seen"][shard.counted])
         total = contexts.sums(shard.sums["count"][shard.counted])
         parts = [
             records(part_type, words=suffixes.words(), seen=seen, count=suffixes.sizes()),
             records(part_type, words=contexts.words(), total=total, spare=contexts.sums(self._spared(shard))),
         ]
-        return pack(np.concatenate(parts), targets, shard.number)
+        return pack(np.concatenate(parts).take(order), targets, shard.number)
 
     def passed_up(self, parcels: pa.Table, answers: pa.Table | None = None) -> pa.Table:
         """Parcels that answer the records of a shard in the order in which they came, with zeros where not asked."""
