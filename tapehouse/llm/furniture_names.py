@@ -8,15 +8,19 @@ import re
 from collections.abc import Mapping
 from enum import IntEnum
 
-# Words for the furniture of a page, for the parts of any such piece, and for where it is or how it behaves.
-_FURNITURE = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments "
-    "consent cookie cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+# Words that always mean furniture, those that may also name a topic, the parts of any such piece, and its placings.
+_NEVER_A_TOPIC = frozenset(
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment commentlist comments masthead navbar "
+    "newsletter pagination popup promo replies signup sponsored subscribe".split()
+)
+_FURNITURE = _NEVER_A_TOPIC | frozenset(
+    "advertising banner consent cookie cookies footer gdpr header menu modal nav navigation notice related share "
+    "sharing sidebar social sponsor toolbar widget".split()
 )
 _PARTS = frozenset(
-    "area articles bar block body box buttons col column container content form icons inner item items links list "
-    "main message outer panel posts section slot stories text thread tools unit wrap wrapper".split()
+    "area articles bar block body box buttons col column container content form holder icons info inner item items "
+    "links list main message news outer panel policy posts reading section slot stories text thread tools unit wrap "
+    "wrapper".split()
 )
 _PLACINGS = frozenset(
     "active bottom closed dark enabled fixed full layout left light open right sticky style top transparent".split()
@@ -45,9 +49,9 @@ def _judged(name: str) -> tuple[Doubt, frozenset[str]]:
     if not telling or _DESCRIPTIVE.search(name):
         return Doubt.NONE, frozenset()
     rest = set(words[max(place for place, word in enumerate(words) if word in telling) + 1 :]) - _PARTS
-    if not rest:
-        return Doubt.NAMED, telling
-    return Doubt.LAYOUT if rest <= _PLACINGS else Doubt.TOPIC, telling
+    if rest and rest <= _PLACINGS:
+        return Doubt.LAYOUT, telling
+    return Doubt.TOPIC if rest and not telling & _NEVER_A_TOPIC else Doubt.NAMED, telling
 
 
 def judge(attributes: Mapping[str, str]) -> tuple[Doubt, frozenset[str]]:

@@ -102,6 +102,10 @@ class _Element:
     def holds(self, other: "_Element") -> bool:
         return self.first_block <= other.first_block and other.end_block <= self.end_block
 
+    @property
+    def n_blocks(self) -> int:
+        return self.end_block - self.first_block
+
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.n_chars, 1)
@@ -258,7 +262,7 @@ def _under_comments_headings(page: _Page, start: int) -> Iterator[tuple[int, int
         is_title = block.is_heading and block.element.tag != "h1" and len(block.text) <= _LABEL_CHARS
         if is_title and _COMMENTS_HEADING.fullmatch(block.text):
             container = block.element
-            while container.parent and container.end_block - container.first_block == 1:
+            while container.parent and container.n_blocks == 1:
                 container = container.parent
             rank = "h1" if container.first_block == start else block.element.tag
             following = ((at, page.blocks[at]) for at in range(end, container.end_block))
@@ -270,7 +274,7 @@ def _under_comments_headings(page: _Page, start: int) -> Iterator[tuple[int, int
 
 def _is_post(page: _Page, element: _Element) -> bool:
     """Whether an element has the shape of a comment: a name or date, then text."""
-    if element.tag not in ("div", "li", "article") or element.end_block - element.first_block < 2:
+    if element.tag not in ("div", "li", "article") or element.n_blocks < 2:
         return False
     first = page.blocks[element.first_block]
     return not first.is_heading and len(first.text) <= _LABEL_CHARS and first.text[-1] not in ".!?"
@@ -328,14 +332,20 @@ def _score(page: _Page, blocks: list[_Block]) -> None:
             ancestor = ancestor.parent
 
 
-def _penalty(element: _Element, has_rival: bool) -> float:
-    """What is left of the scores in a doubtful element. A rival is an undoubted story with a headline or declared."""
+def _penalty(element: _Element, n_prose: int, has_rival: bool) -> float:
+    """What is left of the scores in a doubtful element that has so many blocks of prose."""
     is_declared = element.article is element or element.n_articles == 1
-    if element.doubt is not Doubt.NAMED:
-        return _DOUBT_PENALTY if element.has_headline or is_declared or not has_rival else 0
-    if element.has_headline and element.end_block - element.first_block > 2:
+    if element.doubt is not Doubt.NAMED and not has_rival:
+        return _DOUBT_PENALTY
+    if element.has_headline and (n_prose > 1 or is_declared):
         return _DOUBT_PENALTY
-    return _DOUBT_PENALTY**2 if is_declared else 0
+    return _DOUBT_PENALTY**2 if is_declared and (n_prose > 1 or not has_rival) else 0
+
+
+def _is_rival(block: _Block) -> bool:
+    """Whether a block is the text, however short, of a story that is declared or has a headline."""
+    is_titled = any(element and element.titled for element in (block.element, block.element.parent))
+    return not block.is_heading and (is_titled or block.element.article is not None)
 
 
 def _reads_like_a_section(page: _Page, element: _Element) -> bool:
@@ -362,13 +372,19 @@ def _settle_doubts(page: _Page) -> None:
     """
     _score(page, page.blocks)
     doubted, frame = _doubted(page), page.elements[0]
-    has_rival = any((each.titled or each.article) and each.n_prose and each not in doubted for each in page.elements)
+    has_rival = any(_is_rival(block) for block in page.blocks if block.element not in doubted)
     is_bare = not has_rival and frame.n_prose <= 1
+    prose_before = list(accumulate((block.is_prose for block in page.blocks), initial=0))
     weights = {None: _DOUBT_PENALTY if is_bare else 1}
     for element in page.elements:
-        weights[element] = min(weights[element.parent], _penalty(element, has_rival) if element.doubt else 1)
+        n_prose = prose_before[element.end_block] - prose_before[element.first_block]
+        weights[element] = min(weights[element.parent], _penalty(element, n_prose, has_rival) if element.doubt else 1)
+
+    def contends(element: _Element) -> bool:
+        """A doubted lone block is a notice rather than an article."""
+        return element not in doubted or (element.n_prose > 0 and (element.article is element or element.n_blocks > 1))
 
-    contenders = (element for element in page.elements if element.n_prose or element not in doubted)
+    contenders = filter(contends, page.elements)
     around = max(contenders, key=lambda element: element.score * weights[element])
     story = around.article or (around.parent if around.tag == "section" or around.tag in _PROSE else around)
     while around:

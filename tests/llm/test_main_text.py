@@ -143,6 +143,20 @@ def test_doubtful_containers_lose_to_a_story_however_long_they_are(page):
     assert extract(page) == f"Flood {ONE} {TWO}"
 
 
+@pytest.mark.parametrize("article", ["<article><p>Flood Soon.</p>{}</article>", "<div><h1>Flood</h1><p>Soon.</div>{}"])
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f"<form><h3>Join</h3><p>{OTHER}<p>{OTHER}</form>",
+        f"<div class=sidebar-right><p>{OTHER}<p>{OTHER}</div>",
+        f"<section class=comments-pane><h2>Discussion</h2><article><p>{OTHER}</article></section>",
+        f"<p class=promo-offer>{OTHER}</p>",
+    ],
+)
+def test_a_very_short_story_still_beats_doubtful_prose(article, furniture):
+    assert extract(article.format(furniture)) == "Flood Soon."
+
+
 def random_container(rng, name, depth):
     """A name and children, which are containers or paragraphs of plain and linked text."""
 
