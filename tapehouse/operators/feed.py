@@ -145,7 +145,7 @@ def subscribed_messages(feed: DataFrame, subscribed: DataFrame) -> DataFrame:
 
 
 def quotes(feed: DataFrame, *fields: str) -> DataFrame:
-    """The quote and index messages that name a symbol: their position, ``symbol, recv_ts, ltp`` and ``fields``."""
+    """The quote and index messages with a symbol: their position, ``symbol, recv_ts, ltp`` and ``fields``."""
     decoded = decode(feed, ["ltp", *fields]).where(f"{HAS_SYMBOL} AND {IS_QUOTE}")
     position = [name for name in ORDER if name in feed.columns]
     return decoded.select(*position, "symbol", "recv_ts", "ltp", *fields)
