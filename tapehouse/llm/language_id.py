@@ -6,6 +6,10 @@ trained by stochastic gradient descent on a bounded sample of passages, which Sp
 
 An average forgets how much evidence there was. So passages that were held back fit a temperature that falls with the
 length of a text, and then the score below which predictions are rejected.
+
+A softmax only weighs the known languages against each other, and can be sure about a text that is in none of them.
+A prediction is therefore also rejected if the text's subwords are rarer in that language than those of nearly all of
+its held-back text.
 """
 
 from dataclasses import dataclass, replace
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import named, quoted
 from tapehouse.llm.arrays import FOLD, Ragged, offsets_of, portions, ranges, scramble, structs
 from tapehouse.llm.staging import broadcast, store
-from tapehouse.llm.words import byte_class, split_words, text_function
+from tapehouse.llm.words import Words, byte_class, split_words, text_function
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -37,13 +41,17 @@ _HELD_BACK_ONE_IN = 8
 _CALIBRATION_EXAMPLES = 6000
 _SHARPNESSES = np.geomspace(0.25, 16, 13)
 _HALF_LENGTHS = (0, *np.geomspace(4, 256, 7))
+# Rarities take a byte per language and cell, in eighths of a bit, so at most 64 MB.
+_RARITY_CELLS = 1 << 16
+_STEPS_PER_BIT = 8
 
 
 @dataclass(frozen=True)
 class Training:
     """``max_passages`` bounds the sample, which the languages share evenly; it is all that is ever collected.
 
-    Of the predictions that are accepted on held-back text, at most the share ``max_error`` is wrong.
+    Of the predictions that are accepted on held-back text, at most the share ``max_error`` is wrong. About the share
+    ``max_foreign`` of that text is rejected as unlike its own language.
     """
 
     max_passages: int = 24_000
@@ -51,6 +59,7 @@ class Training:
     buckets: int = 1 << 18
     dimensions: int = 12
     max_error: float = 0.02
+    max_foreign: float = 0.02
     seed: int = 0
 
 
@@ -79,24 +88,73 @@ def _sums(table: np.ndarray, bags: Ragged) -> np.ndarray:
     return sums
 
 
+def _word_sums(table: np.ndarray, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the sum of its subwords' columns of ``table``, and their number."""
+    sums, sizes = np.zeros((len(table), len(words))), np.zeros(len(words), np.int64)
+    for start, stop in portions(words.offsets, _WORD_BYTES_AT_ONCE):
+        subwords = _subwords(words.slice(start, stop), table.shape[1])
+        sums[:, start:stop], sizes[start:stop] = _sums(table, subwords), subwords.lengths
+    return sums, sizes
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
+@dataclass(frozen=True)
+class Profiles:
+    """For each language, a row of the ``rarities`` of hashed subwords, and their ``usual`` average over a text."""
+
+    rarities: np.ndarray
+    usual: np.ndarray
+
+    @classmethod
+    def counted(cls, words: Words, labels: np.ndarray, passages: np.ndarray, n_languages: int) -> Self:
+        """From some ``passages`` of a labelled sample. Nothing is unusual until they are calibrated."""
+        cells, rarities = _subwords(Ragged.of_binary(words.distinct), _RARITY_CELLS), []
+        for language in range(n_languages):
+            own = words.ids.take(passages[labels[passages] == language])
+            counts = np.bincount(cells.take(own.values).values, minlength=_RARITY_CELLS) + 0.5
+            rarities.append((_STEPS_PER_BIT * np.log2(counts.sum() / counts)).round().clip(max=255).astype(np.uint8))
+        return cls(np.array(rarities), np.full(n_languages, 255.0))
+
+    def totals(self, vocabulary: Ragged, texts: Ragged, languages: np.ndarray) -> np.ndarray:
+        """The summed rarity of each text, a row of numbers of words, in the language that is given for it."""
+        totals = np.zeros(len(texts), np.int64)
+        for language in np.unique(languages):
+            own, per_word = texts.take(np.flatnonzero(languages == language)), np.zeros(len(vocabulary), np.int64)
+            used = np.flatnonzero(np.bincount(own.values))
+            per_word[used] = _word_sums(self.rarities[[language]].astype(np.int64), vocabulary.take(used))[0][0]
+            totals[languages == language] = own.total(per_word[own.values])
+        return totals
+
+    def foreignness(self, totals: np.ndarray, n_subwords: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        """By how much each text's average rarity exceeds the usual one, against the scatter of texts of its length.
+
+        Texts differ in topic however long they are, so none is taken to scatter less than a passage.
+        """
+        n_subwords = n_subwords.clip(min=1)
+        scatter = np.sqrt(1 / n_subwords + 1 / (_LONGEST_SUBWORD * PASSAGE_BYTES))
+        return (totals / n_subwords - self.usual[languages]) / scatter
+
+
 @dataclass(frozen=True)
 class Model:
     """``embeddings`` has a column per bucket and ``weights`` one per language.
 
     The logits of a long text are multiplied by ``sharpness``, those of one with ``half_length`` subwords by half of it.
+    A prediction needs a score of ``threshold`` or more, and a foreignness of ``tolerance`` or less.
     """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
+    profiles: Profiles
     sharpness: float = 1.0
     half_length: float = 0.0
     threshold: float = 0.0
+    tolerance: float = 0.0
 
     def probabilities(self, sums: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
         """A row for each text, from the sum of its embeddings and their number."""
@@ -105,20 +163,25 @@ class Model:
         return _softmax(logits * self.sharpness * evidence[:, None])
 
     def predict(self, texts: Ragged) -> pa.Array:
-        """The likeliest ``lang`` of each text and its ``score``. A word is embedded once, however often it occurs."""
+        """Each text's likeliest ``lang``, its ``score``, and whether the text ``is_foreign`` to that language.
+
+        A word is embedded once, however often it occurs.
+        """
         words = split_words(texts, _WORD_BYTES)
         distinct = Ragged.of_binary(words.distinct)
-        per_word, sizes = np.zeros((len(self.embeddings), len(distinct))), np.zeros(len(distinct), np.int64)
-        for start, stop in portions(distinct.offsets, _WORD_BYTES_AT_ONCE):
-            subwords = _subwords(distinct.slice(start, stop), self.embeddings.shape[1])
-            per_word[:, start:stop], sizes[start:stop] = _sums(self.embeddings, subwords), subwords.lengths
-        chances = self.probabilities(_sums(per_word, words.ids), words.ids.total(sizes[words.ids.values]))
-        return structs(lang=pa.array(self.languages).take(chances.argmax(axis=1)), score=chances.max(axis=1))
+        per_word, sizes = _word_sums(self.embeddings, distinct)
+        n_subwords = words.ids.total(sizes[words.ids.values])
+        chances = self.probabilities(_sums(per_word, words.ids), n_subwords)
+        best = chances.argmax(axis=1)
+        foreignness = self.profiles.foreignness(self.profiles.totals(distinct, words.ids, best), n_subwords, best)
+        names = pa.array(self.languages).take(best)
+        return structs(lang=names, score=chances.max(axis=1), is_foreign=foreignness > self.tolerance)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new Parquet table of one row."""
         tables = {name: getattr(self, name).astype("<f4").tobytes() for name in ("embeddings", "weights")}
-        row = {**vars(self), **tables, "dimensions": len(self.weights)}
+        profiles = {"rarities": self.profiles.rarities.tobytes(), "usual": self.profiles.usual.tolist()}
+        row = {**vars(self), **tables, "profiles": profiles, "dimensions": len(self.weights)}
         store(spark.createDataFrame(pa.Table.from_pylist([row])), path)
 
     @classmethod
@@ -127,13 +190,16 @@ class Model:
         row = spark.read.parquet(path).first().asDict()
         dimensions = row.pop("dimensions")
         tables = {name: np.frombuffer(row[name], "<f4").reshape(dimensions, -1) for name in ("embeddings", "weights")}
-        return cls(**{**row, **tables, "languages": tuple(row["languages"])})
+        rarities = np.frombuffer(row["profiles"].rarities, np.uint8).reshape(len(row["languages"]), -1)
+        profiles = Profiles(rarities, np.array(row["profiles"].usual))
+        return cls(**{**row, **tables, "profiles": profiles, "languages": tuple(row["languages"])})
 
 
 @dataclass(frozen=True)
 class _Sample:
-    """Passages as their words, the words of all passages in turn as their subwords, and each passage's label."""
+    """Passages as words of a ``vocabulary``, all their words in turn as subwords, and each passage's label."""
 
+    vocabulary: Ragged
     words: Ragged
     subwords: Ragged
     labels: np.ndarray
@@ -211,12 +277,25 @@ def _calibrated(model: Model, sample: _Sample, examples: tuple[np.ndarray, ...],
     return replace(model, threshold=max(model.threshold, float(tolerable.min(initial=1))))
 
 
+def _with_tolerance(model: Model, sample: _Sample, examples: tuple[np.ndarray, ...], max_foreign: float) -> Model:
+    """Medians keep junk among the held-back text from shifting what is usual."""
+    labels, starts, ends = examples
+    first, stop = np.searchsorted(sample.subwords.offsets, (starts, ends))
+    texts = Ragged(sample.words.values[ranges(first, stop - first)], offsets_of(stop - first))
+    totals, usual = model.profiles.totals(sample.vocabulary, texts, labels), model.profiles.usual.copy()
+    for language in np.unique(labels):
+        usual[language] = np.median((totals / (ends - starts))[labels == language])
+    profiles = replace(model.profiles, usual=usual)
+    tolerance = np.quantile(profiles.foreignness(totals, ends - starts, labels), 1 - max_foreign)
+    return replace(model, profiles=profiles, tolerance=float(tolerance))
+
+
 def train(labelled: DataFrame, training: Training = Training()) -> Model | None:
     """Learn from the ``text`` and ``lang`` of some rows, and from nothing else; the same rows give the same model.
 
     Rows with a null ``lang`` or without a letter are passed over, and if none is left there is no model. Whole texts
-    are held back for calibration, never all of a language. With too few for that, scores stay uncalibrated. The
-    threshold lies at least halfway between guessing and certainty.
+    are held back for calibration, never all of a language. With too few for that, scores stay uncalibrated and no text
+    is foreign. The threshold lies at least halfway between guessing and certainty.
     """
     passages = _passages(labelled, training)
     words = split_words(Ragged.of_binary(passages["passage"]), _WORD_BYTES)
@@ -224,38 +303,43 @@ def train(labelled: DataFrame, training: Training = Training()) -> Model | None:
     if not len(usable):
         return None
     languages, labels = np.unique(passages["lang"].to_numpy(), return_inverse=True)
-    subwords = _subwords(Ragged.of_binary(words.distinct), training.buckets).take(words.ids.values)
-    sample, chance = _Sample(words.ids, subwords, labels), np.random.default_rng(training.seed)
+    vocabulary = Ragged.of_binary(words.distinct)
+    subwords = _subwords(vocabulary, training.buckets).take(words.ids.values)
+    sample, chance = _Sample(vocabulary, words.ids, subwords, labels), np.random.default_rng(training.seed)
     is_held_back = passages["origin"].to_numpy()[usable] % _HELD_BACK_ONE_IN == 0
     is_held_back &= np.isin(labels[usable], labels[usable[~is_held_back]])
 
     # Embeddings start at zero, so subwords that were never seen speak for no language.
     embeddings = np.zeros((training.dimensions, training.buckets), np.float32)
     weights = chance.normal(0, training.dimensions**-0.5, (training.dimensions, len(languages))).astype(np.float32)
-    model = Model(tuple(languages), embeddings, weights, threshold=(1 + 1 / len(languages)) / 2)
+    profiles = Profiles.counted(words, labels, usable[~is_held_back], len(languages))
+    model = Model(tuple(languages), embeddings, weights, profiles, threshold=(1 + 1 / len(languages)) / 2)
     _descend(model, sample, sample.examples(usable[~is_held_back], training.steps, chance))
     if not is_held_back.any():
         return model
     examples = sample.examples(usable[is_held_back], _CALIBRATION_EXAMPLES, chance)
-    return _calibrated(model, sample, examples, training.max_error)
+    model = _calibrated(model, sample, examples, training.max_error)
+    return _with_tolerance(model, sample, examples, training.max_foreign)
 
 
 def identify(docs: DataFrame, model: Model | None) -> DataFrame:
     """For every row: ``doc_id``, its likeliest language ``lang_pred``, that one's ``score``, and ``accepted``.
 
-    A prediction is accepted if its score reaches the model's threshold. Texts of any length count whole, and of equally
-    likely languages the first by name wins. A text that is null or has no letter is ``und`` with the score 0, and so is
-    every text if there is no model. Ids may be null or repeated, and other columns are ignored.
+    A prediction is accepted if its score reaches the model's threshold and the text is not foreign to that language.
+    Texts of any length count whole, and of equally likely languages the first by name wins. A text that is null or has
+    no letter is ``und`` with the score 0, and so is every text if there is no model. Ids may be null or repeated, and
+    other columns are ignored.
     """
     if model is None:
         return docs.select("doc_id", *named(lang_pred=quoted(UNDETERMINED), score="0d", accepted="false"))
     shared = broadcast(docs.sparkSession, model)
-    predicted = text_function(lambda texts: shared.value.predict(texts), "lang string, score double")("text")
+    verdict = "lang string, score double, is_foreign boolean"
+    predicted = text_function(lambda texts: shared.value.predict(texts), verdict)("text")
     return docs.select("doc_id", *named(has_letter=_HAS_LETTER), predicted.alias("best")).select(
         "doc_id",
         *named(
             lang_pred=f"if(has_letter, best.lang, {quoted(UNDETERMINED)})",
             score="if(has_letter, best.score, 0d)",
-            accepted=f"has_letter AND best.score >= {model.threshold!r}d",
+            accepted=f"has_letter AND best.score >= {model.threshold!r}d AND NOT best.is_foreign",
         ),
     )

@@ -4,10 +4,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tapehouse.llm import language_id, queries
+from tapehouse.llm.arrays import Ragged
+from tapehouse.llm.inputs import read_table
 from tapehouse.llm.language_id import Model, Training
+from tapehouse.llm.words import ALPHANUMERIC, split_words
 from tests.llm.corpora import documents, odd_rows, stored, with_clashes
 from tests.support import assert_rows, frame, tuples
 
@@ -60,6 +64,25 @@ def test_an_unknown_script_is_rejected(spark, model):
     assert lang in SYLLABLES and score < 0.5 and not accepted
 
 
+def test_an_unknown_language_in_a_known_script_is_rejected_however_sure_the_softmax_is(spark, model):
+    rng, related = random.Random(5), "que ta bro zin dul fep".split()
+    texts = [" ".join("".join(rng.choices(related, k=rng.randint(1, 3))) for _ in range(80)) for _ in range(40)]
+    _, scores, accepted = map(np.array, zip(*predictions(spark, model, texts)))
+    assert np.mean(scores >= model.threshold) > 0.5 and not accepted.any()
+
+
+def test_rarities_of_a_batch_equal_those_of_each_text_alone(model):
+    rng = random.Random(6)
+    texts = ["", *(text_in(rng, lang, rng.randrange(1, 9)) for lang in list(SYLLABLES) * 5), "1 2"]
+    languages = np.array([0, *(rng.randrange(2) for _ in texts[2:]), 2])
+
+    def totals(some, own_languages):
+        words = split_words(Ragged.of_binary(pa.array(some)), ALPHANUMERIC)
+        return list(model.profiles.totals(Ragged.of_binary(words.distinct), words.ids, own_languages))
+
+    assert totals(texts, languages) == [totals([text], languages[[at]])[0] for at, text in enumerate(texts)]
+
+
 def test_the_whole_text_counts(spark, model):
     rng = random.Random(4)
     assert predictions(spark, model, [f"{text_in(rng, 'aa', 20_000)} {text_in(rng, 'cc', 300_000)}"])[0][0] == "cc"
@@ -80,7 +103,7 @@ def test_order_and_copies_do_not_change_the_model(spark, model):
 
 def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
-    texts = ["tavi", "köri soque", "жало"]
+    texts = ["tavi", "köri soque", "жало", "quebro zinque dulque " * 30]
     assert predictions(spark, Model.load(spark, str(tmp_path / "model")), texts) == predictions(spark, model, texts)
 
 
@@ -97,3 +120,12 @@ def test_query_is_right_on_held_out_documents(spark, data_dir):
     held_out = [row for row in found if row.held_out]
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) > 0.95
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out if row.accepted]) > 0.98
+
+
+def test_a_language_that_is_left_out_of_the_sample_corpus_is_rejected(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents")
+    [(unknown,)] = tuples(docs.selectExpr("max(lang)"))
+    model = language_id.train(docs.where(f"doc_id % 2 = 0 AND lang != '{unknown}'"), Training(steps=6000))
+    found = language_id.identify(docs.where("doc_id % 2 = 1"), model).join(docs, "doc_id")
+    shares = dict(tuples(found.selectExpr(f"lang = '{unknown}' AS new", "int(accepted)").groupBy("new").avg()))
+    assert shares[True] < 0.03 and shares[False] > 0.93
