@@ -15,6 +15,9 @@ from tapehouse.functions import named
 from tapehouse.operators.joins import newest
 from tapehouse.sources.tables import read_written
 
+# The ``written_at`` of the rows that a table was created with.
+CREATED = 0
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -38,22 +41,26 @@ class VersionedTable:
 
     def read(self, where: str = "true") -> DataFrame:
         """The current rows. ``where`` may test keys and folder columns, and is applied at the scan."""
-        versions = self.versions().where(where).drop(*self.partition_by)
-        return newest(versions, self.keys, by=[*self.newest_by, "written_at"]).select(self._columns())
+        return self.current(self.versions().where(where))
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        """The winners among some ``versions``, which must include all those of their keys."""
+        ranked_by = [*self.newest_by, "written_at"]
+        return newest(versions.drop(*self.partition_by), self.keys, by=ranked_by).select(self._columns())
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which must be unique by key, or supersede those with the same key."""
-        self._write(rows, "append")
+        self._write(rows, "append", time.time_ns())
 
     def create(self, rows: DataFrame) -> None:
-        """As the first ``upsert``, but fail if anything lies at the path already."""
-        self._write(rows, "error")
+        """As the first ``upsert``, but fail if anything lies at the path already. The rows count as ``CREATED``."""
+        self._write(rows, "error", CREATED)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        versions = rows.select(*self._columns(), *named(written_at=f"{time.time_ns()}L", **self.partition_by))
+    def _write(self, rows: DataFrame, mode: str, written_at: int) -> None:
+        versions = rows.select(*self._columns(), *named(written_at=f"{written_at}L", **self.partition_by))
         # Rebalancing gives each folder few files, and still shares out a very full one.
         clustered = versions.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.keys)
         clustered.write.mode(mode).partitionBy(*self.partition_by).parquet(self.path)

@@ -11,6 +11,7 @@ from tapehouse.jobs import publish
 from tapehouse.sources import scratch
 from tapehouse.sources.candle_table import CandleTable, suitable_period
 from tapehouse.sources.database import Table, embedded
+from tapehouse.sources.versioned_table import VersionedTable
 from tests.support import NAN, OPEN, after_open, assert_rows, final_plan, flat_bar, frame, ist, tuples
 
 
@@ -114,6 +115,31 @@ def test_reading_some_dates_opens_only_their_folders(spark, tmp_path):
     assert "Join" not in final_plan(found)
 
 
+def compacted_history(spark, tmp_path, period):
+    days = ("2024-12-31", "2025-01-31", "2025-02-03", "2025-02-04")
+    history = frame(spark, "stored_candles", [flat_bar(day, ist(day), 1) for day in days])
+    return CandleTable.starting_as(history, str(tmp_path / "old")).compact_into(str(tmp_path / "new"), period)
+
+
+def test_compacted_dates_are_read_without_a_shuffle(spark, tmp_path, monkeypatch):
+    table = compacted_history(spark, tmp_path, "day")
+    assert "Exchange" not in final_plan(table.read())
+    table.upsert(frame(spark, "stored_candles", [flat_bar("2025-02-04", ist("2025-02-04"), 2)]))
+    assert "Exchange" not in final_plan(table.read(last=date(2025, 2, 3)))
+
+    ranked, current = [], VersionedTable.current
+    monkeypatch.setattr(VersionedTable, "current", lambda self, rows: ranked.append(rows) or current(self, rows))
+    assert list(closes(table).values()) == [1, 1, 1, 2]
+    assert_rows(ranked[0].select("symbol", "close"), [("2025-02-04", 1), ("2025-02-04", 2)])
+
+
+@pytest.mark.parametrize(("compacted_by", "revised_by"), [("day", "year"), ("day", "month"), ("year", "day")])
+def test_a_revision_finds_its_compacted_bar_in_a_folder_of_another_length(spark, tmp_path, compacted_by, revised_by):
+    table = CandleTable(spark, compacted_history(spark, tmp_path, compacted_by).bars.path, revised_by)
+    table.upsert(frame(spark, "stored_candles", [flat_bar("2025-02-03", ist("2025-02-03"), 2)]))
+    assert [close for _, close in sorted(tuples(table.read(), "symbol", "close"))] == [1, 1, 2, 1]
+
+
 def test_a_dense_history_gets_daily_folders(spark):
     def period(bars_per_day):
         return suitable_period(spark.range(bars_per_day).selectExpr("timestamp_seconds(0) AS ts"))
