@@ -206,3 +206,9 @@ def show_backlog(spark: SparkSession, args: Namespace) -> None:
     """Print the requests that a journal still has open, those that failed most often first."""
     backlog = Journal(spark, args.journal).open_requests().select(*REQUEST_COLUMNS, "n_failures", "last_run")
     backlog.orderBy(backlog["n_failures"].desc(), *REQUEST_COLUMNS).show(args.rows, truncate=False)
+
+
+@COMMANDS.taking(_OWN_JOURNAL, required("--target", "new journal, to be given to the job from now on"))
+def compact_journal(spark: SparkSession, args: Namespace) -> None:
+    """Write a new journal without superseded requests and without the kept bars of finished options."""
+    refresh.compact_journal(Journal(spark, args.journal), args.target)

@@ -5,23 +5,20 @@ therefore kept beside the journal, and a symbol passes the barrier only when non
 failed chunk leaves the symbol's old archive in place, and a later run fetches just what is missing.
 """
 
-import uuid
 from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.sql import DataFrame
 
 from tapehouse.functions import clock, named
+from tapehouse.jobs.barrier import Barrier
 from tapehouse.jobs.journal import BackOff, Journal
 from tapehouse.jobs.loading import Loader
-from tapehouse.operators.joins import lookup, newest
-from tapehouse.schemas import BAR_VALUES, CANDLE, REQUEST_COLUMNS
+from tapehouse.operators.joins import lookup
+from tapehouse.schemas import BAR_VALUES, REQUEST_COLUMNS
 from tapehouse.sources import archives
 from tapehouse.sources.broker import BarSource
 from tapehouse.sources.scratch import materialize, temporary_copies
-from tapehouse.sources.tables import append_once, read_written
-
-_PLAN = ["symbol", "planned_in"]
 
 
 @dataclass(frozen=True)
@@ -39,7 +36,7 @@ class OptionReload:
 
         Nothing changes for a symbol that has no new request, or that this run planned before it was stopped.
         """
-        current = self._chunks()
+        current = self._barrier.chunks()
         changed = requests.join(current, list(REQUEST_COLUMNS), "left_anti").select("symbol")
         symbols = changed.subtract(current.where(f"planned_in = {self.journal.current_run()}").select("symbol"))
         self.journal.plan(*(lookup(rows, symbols, ["symbol"], "left_semi") for rows in (requests, current)))
@@ -48,9 +45,9 @@ class OptionReload:
         """Call what is due, write the archives that each wave completes, and return each wave's bars."""
         self._publish()
         waves = []
-        for bars in islice(self._loader().waves(), max_waves):
-            waves.append(bars)
-            self._publish()
+        for wave in islice(self._loader().waves(), max_waves):
+            waves.append(wave.bars)
+            self._publish(wave.calls)
         return waves
 
     def run(self, requests: DataFrame | None = None) -> list[DataFrame]:
@@ -65,47 +62,25 @@ class OptionReload:
     def status(self) -> DataFrame:
         """Per symbol: ``n_chunks``, ``n_open``, their ``calls`` and ``incomplete``, ``reloaded`` or ``no_data``."""
         outcome = "CASE WHEN written IS NULL THEN 'incomplete' WHEN written THEN 'reloaded' ELSE 'no_data' END"
-        return self._progress().select("symbol", "n_chunks", "n_open", "calls", *named(status=outcome))
+        return self._barrier.progress().select("symbol", "n_chunks", "n_open", "calls", *named(status=outcome))
+
+    @property
+    def _barrier(self) -> Barrier:
+        return Barrier(self.journal)
 
     def _loader(self) -> Loader:
-        return Loader(self.broker, self.journal, self._keep, self.error_log, self.back_off)
-
-    def _chunks(self) -> DataFrame:
-        return self.journal.read().where("NOT superseded")
-
-    def _progress(self) -> DataFrame:
-        figures = named(
-            n_chunks="int(count(*))",
-            n_open="int(count_if(is_open))",
-            calls="sum(calls)",
-            waves="collect_set(stored_in)",
-        )
-        published = read_written(
-            self.journal.spark, f"{self.journal.path}/published", "symbol STRING, planned_in INT, written BOOLEAN"
-        )
-        return self._chunks().groupBy(*_PLAN).agg(*figures).join(published, _PLAN, "left")
-
-    def _keep(self, bars: DataFrame) -> str:
-        wave = uuid.uuid4().hex
-        bars.select("symbol", "ts", *BAR_VALUES, "response_id").write.parquet(f"{self.journal.path}/bars/wave={wave}")
-        return wave
-
-    def _kept_bars(self, complete: DataFrame) -> DataFrame:
-        """The bars of some symbols' chunks. Only the waves that served them are opened."""
-        served = complete.selectExpr("symbol", "explode(waves) AS wave")
-        folders = [f"wave={row.wave}" for row in served.select("wave").distinct().collect()]
-        schema = f"{CANDLE}, response_id BIGINT, wave STRING"
-        kept = read_written(self.journal.spark, f"{self.journal.path}/bars", schema, folders)
-        return newest(lookup(kept, served, ["symbol", "wave"], "left_semi"), ["symbol", "ts"], by=["response_id"])
-
-    def _publish(self) -> None:
-        """Write the archives that have become complete, and then note them, so that a stop only repeats a write."""
+        return Loader(self.broker, self.journal, self._barrier.keep, self.error_log, self.back_off)
+
+    def _publish(self, calls: DataFrame | None = None) -> None:
+        """Write the archives that have become complete, and then note them, so that a stop only repeats a write.
+
+        After a wave, only the symbols of its ``calls`` are looked at.
+        """
         with temporary_copies():
-            complete = materialize(self._progress().where("n_open = 0 AND written IS NULL"), "complete")
+            symbols = None if calls is None else materialize(calls.select("symbol").distinct(), "called")
+            complete = self._barrier.complete(symbols)
             if complete.isEmpty():
                 return
             minute = named(ts=clock.period_start("ts", clock.MINUTE))
-            bars = self._kept_bars(complete).select("symbol", *minute, *BAR_VALUES)
-            outcomes = complete.select(_PLAN).join(archives.write(bars, self.root, archives.OPTIONS), "symbol", "left")
-            published = outcomes.select(*_PLAN, *named(written="n_lines IS NOT NULL"))
-            append_once(published, f"{self.journal.path}/published")
+            bars = self._barrier.bars_of(complete).select("symbol", *minute, *BAR_VALUES)
+            self._barrier.let_pass(complete, archives.write(bars, self.root, archives.OPTIONS))
