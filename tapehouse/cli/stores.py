@@ -61,6 +61,12 @@ def compact_table(spark: SparkSession, args: Namespace) -> None:
     CandleTable(spark, args.table).compact_into(args.target, args.period, keep_reply_ids=not args.drop_reply_ids)
 
 
+@COMMANDS.taking(required("--ticks", "table of a stopped capture"), required("--target", "new tick table"))
+def compact_capture(spark: SparkSession, args: Namespace) -> None:
+    """Write a capture's ticks anew in few files, sorted by symbol and without the retracted ones."""
+    capture.stored_tick_table(spark, args.ticks).compact_into(args.target)
+
+
 @COMMANDS.taking(_TABLE, _ARCHIVES)
 def export_archives(spark: SparkSession, args: Namespace) -> None:
     """Write the candle table as one tar.gz per symbol."""

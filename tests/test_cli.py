@@ -54,6 +54,8 @@ def test_capture_from_json_lines_into_a_database(spark, tmp_path, run):
 
     with embedded(spark) as database:
         run(f"publish --url {database.url} --ticks ~/ticks")
+        run("compact-capture --ticks ~/ticks --target ~/compacted")
+        run(f"publish --url {database.url} --ticks ~/compacted")
         assert_rows(publish.ticks_in(database).read().select("tick_id", "ltp", "type"), [(2, 5, "dp")])
 
 
@@ -123,8 +125,10 @@ def test_a_reload_that_is_incomplete_shows_its_backlog(spark, tmp_path, run, cap
     frame(spark, "history_responses", [reply(1, "NSE:A25MAR10CE", None)]).write.parquet(str(tmp_path / "replies"))
     run("load-options --requests ~/replies --recording ~/replies --error-log ~/log --journal ~/calls --archives ~/out")
     assert "incomplete" in capsys.readouterr().out
-    run("show-backlog --journal ~/calls")
-    assert "NSE:A25MAR10CE" in capsys.readouterr().out
+    run("compact-journal --journal ~/calls --target ~/compacted")
+    for journal in ("calls", "compacted"):
+        run(f"show-backlog --journal ~/{journal}")
+        assert "NSE:A25MAR10CE" in capsys.readouterr().out
 
 
 def test_options_are_reloaded_and_holes_repaired(spark, tmp_path, run):

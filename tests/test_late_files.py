@@ -4,6 +4,7 @@ import json
 import random
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -135,6 +136,21 @@ def test_a_crash_in_the_middle_of_a_correction_shows_no_tick_twice(spark, tmp_pa
     assert_rows(job.ticks.read().select("id", "seq"), plain_ticks(rows, (EQUITY,), ["id", "seq"]))
 
 
+def test_a_capture_goes_on_in_its_compacted_table_and_still_takes_late_files(spark, tmp_path):
+    rows, listed, columns = halves(80), masters(spark, [EQUITY, OTHER]), ["symbol", "id", "seq"]
+    job, successor = (capture.EquityCapture(listed, str(tmp_path / name)) for name in ("ticks", "compacted"))
+    Socket(spark, tmp_path, job.start).deliver(rows[:20] + rows[24:40] + rows[44:60], rows[40:44])
+    job.ticks.compact_into(str(tmp_path / "compacted"))
+    [only_file] = (tmp_path / "compacted").rglob("*.parquet")
+    assert tuples(pq.read_table(only_file), *columns) == sorted(tuples(job.ticks.read(), *columns))
+
+    socket = Socket(spark, tmp_path, successor.start)
+    socket.repeat_last_batch()
+    assert_rows(successor.ticks.read(), tuples(job.ticks.read()))
+    socket.deliver(rows[20:])
+    assert_rows(successor.ticks.read().select(columns), plain_ticks(rows, (EQUITY, OTHER), columns))
+
+
 def test_a_late_file_corrects_the_database_too(spark, tmp_path):
     rows, columns = plain_fusion.random_feed(seed=6, n_messages=300), ["symbol", "id", "seq", "ltp", "type"]
     with embedded(spark) as database:
