@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.functions import tickers
-from tapehouse.models import surface
+from tapehouse.models import surface, surface_trial
 from tapehouse.operators import derivatives, replies, straddles, universe
 from tapehouse.sources.tables import read_table
 
@@ -27,6 +27,14 @@ def option_implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_surface_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A surface per underlying and day, with its prices for held-out trades and for every option at the close."""
+    candles = (read_table(spark, data_dir, name) for name in ("stored_candles", "index_candles"))
+    spots = surface_trial.spot_prices(*candles)
+    listed = universe.listed(read_table(spark, data_dir, "symbol_masters"), "option")
+    return surface_trial.price_unseen(surface_trial.trades(_option_bars(spark, data_dir), spots), listed, spots)
+
+
+def option_ladder_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing values of all live share and index options, traded or not, from an arbitrage-free surface."""
     candles = (read_table(spark, data_dir, name) for name in ("stored_candles", "index_candles"))
     listed = universe.listed(read_table(spark, data_dir, "symbol_masters"), "option")
