@@ -1,5 +1,6 @@
 """The candle table, database tables and the scratch folder."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,10 +9,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tapehouse.jobs import publish
+from tapehouse.session import configured
 from tapehouse.sources import scratch
 from tapehouse.sources.candle_table import CandleTable, suitable_period
 from tapehouse.sources.database import Table, embedded
-from tapehouse.sources.versioned_table import VersionedTable
+from tapehouse.sources.versioned_table import VERSIONS_PER_TASK_SETTING, VersionedTable
 from tests.support import NAN, OPEN, after_open, assert_rows, final_plan, flat_bar, frame, ist, tuples
 
 
@@ -140,6 +142,27 @@ def test_a_revision_finds_its_compacted_bar_in_a_folder_of_another_length(spark,
     assert [close for _, close in sorted(tuples(table.read(), "symbol", "close"))] == [1, 1, 2, 1]
 
 
+def revised_table(spark, tmp_path, symbols):
+    table = CandleTable.starting_as(bars(spark, **dict.fromkeys(symbols, 1)), str(tmp_path))
+    table.upsert(bars(spark, **dict.fromkeys(symbols, 2)))
+    return table
+
+
+def test_versions_are_sorted_only_after_their_one_shuffle(spark, tmp_path):
+    after_shuffle, before_shuffle = final_plan(revised_table(spark, tmp_path, "ab").read()).split("Exchange ")
+    assert after_shuffle.count("Sort [") == 1 and "Sort" not in before_shuffle
+
+
+@pytest.mark.parametrize("n_symbols", [500, 2000])
+def test_a_larger_table_is_resolved_by_more_tasks_not_larger_ones(spark, tmp_path, n_symbols):
+    symbols = [f"s{number}" for number in range(n_symbols)]
+    table = revised_table(spark, tmp_path, symbols)
+    with configured(spark, {VERSIONS_PER_TASK_SETTING: "100"}):
+        found = tuples(table.read().selectExpr("symbol", "close", "spark_partition_id() AS task"))
+    assert_rows([(symbol, close) for symbol, close, _ in found], [(symbol, 2) for symbol in symbols])
+    assert max(Counter(task for _, _, task in found).values()) < 100
+
+
 def test_a_dense_history_gets_daily_folders(spark):
     def period(bars_per_day):
         return suitable_period(spark.range(bars_per_day).selectExpr("timestamp_seconds(0) AS ts"))
