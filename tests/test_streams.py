@@ -4,15 +4,18 @@ import json
 import random
 import re
 import time
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapehouse.operators import accounts, feed
 from tapehouse.plans import sql
+from tapehouse.session import configured
 from tapehouse.sources.candle_table import CandleTable
 from tapehouse.sources.database import embedded
 from tapehouse.sources.tables import read_table
+from tapehouse.sources.versioned_table import VERSIONS_PER_TASK_SETTING
 from tapehouse.streaming import alerts, boards, capture, landing, relays
 from tapehouse.streaming.batches import Run
 from tapehouse.streaming.hourly_log import HourlyLog
@@ -170,6 +173,17 @@ def test_an_older_reply_never_overwrites_a_newer_one(spark, tmp_path):
     assert_rows(table.read().select("ts", "close", "response_id"), expected)
 
 
+def test_a_long_streamed_history_of_one_symbol_is_read_by_many_small_tasks(spark, tmp_path):
+    table, seconds = CandleTable(spark, str(tmp_path / "candles")), range(0, 60_000, 60)
+    socket = Socket(spark, tmp_path, lambda stream, run: boards.upsert_replies(stream, table, run), "history_responses")
+    socket.deliver(*([reply(n, "A", [[OPEN_EPOCH + at, *[n] * 5] for at in seconds])] for n in (9, 3)))
+    socket.repeat_last_batch()
+    with configured(spark, {VERSIONS_PER_TASK_SETTING: "100"}):
+        found = tuples(table.read().selectExpr("ts", "close", "spark_partition_id() AS task"))
+    assert_rows([(ts, close) for ts, close, _ in found], [(after_open(at), 9) for at in seconds])
+    assert max(Counter(task for _, _, task in found).values()) < 100
+
+
 def event(seq, channel, payload, account=1):
     return seq, account, after_open(seq), channel, json.dumps(payload) if isinstance(payload, dict) else payload
 
