@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tapehouse.functions import named
 from tapehouse.jobs.journal import Journal
-from tapehouse.operators.joins import lookup, newest
+from tapehouse.operators.joins import lookup, newest_of_few
 from tapehouse.schemas import BAR_VALUES, CANDLE
 from tapehouse.sources.scratch import materialize
 from tapehouse.sources.tables import append_once, read_written
@@ -52,7 +52,7 @@ class Barrier:
 
     def bars_of(self, plans: DataFrame) -> DataFrame:
         """The newest version of each bar of some plans."""
-        return newest(self._kept(plans), ["symbol", "ts"], by=["response_id"])
+        return newest_of_few(self._kept(plans), ["symbol", "ts"], by=["response_id"])
 
     def let_pass(self, plans: DataFrame, written: DataFrame) -> None:
         """Note that ``plans`` are done with. Those whose ``symbol`` is not in ``written`` had no bars."""

@@ -9,7 +9,7 @@ import pytest
 
 from tapehouse.operators import client_log, replies, requests
 from tapehouse.operators.requests import Resume, Schedule
-from tests.support import assert_rows, epoch, flat_bar, frame, ist, reply, tuples
+from tests.support import assert_rows, epoch, final_plan, flat_bar, frame, ist, reply, tuples
 
 NOW = ist("2024-09-07 05:30")
 
@@ -119,6 +119,13 @@ def test_the_newest_reply_wins_and_then_the_last_entry(spark):
     assert_rows(replies.fetched_bars(rows).select("ts", "open", "close"), [(utc(0), 0, 0), (utc(60), 2, None)])
 
 
+def test_decoded_bars_are_sorted_only_after_their_one_shuffle(spark):
+    fetched = replies.fetched_bars(recorded(spark, *(reply(n, "A", [[60, *[n] * 5]]) for n in (2, 1))))
+    after_shuffle, before_shuffle = final_plan(fetched).split("Exchange ")
+    assert after_shuffle.count("Sort [") == 1 and "Sort" not in before_shuffle
+    assert_rows(fetched.select("close", "response_id"), [(2, 2)])
+
+
 def test_failures_are_explained_once_and_marked_when_made_up_for(spark):
     failure = {"s": "error", "code": -5}
     rows = recorded(spark, reply(1, "A", failure), reply(2, "A", []), reply(3, "A", failure), reply(4, "B", None))

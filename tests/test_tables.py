@@ -1,5 +1,6 @@
 """The candle table, database tables and the scratch folder."""
 
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -163,6 +164,24 @@ def test_a_larger_table_is_resolved_by_more_tasks_not_larger_ones(spark, tmp_pat
     assert max(Counter(task for _, _, task in found).values()) < 100
 
 
+def test_a_table_is_not_shuffled_into_far_more_partitions_than_its_versions_need(spark, tmp_path):
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    table = revised_table(spark, tmp_path, [f"s{number}" for number in range(50 * n_tasks)])
+    with configured(spark, {VERSIONS_PER_TASK_SETTING: "100", "spark.sql.shuffle.partitions": "2000"}):
+        assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", final_plan(table.read())) == [str(n_tasks)]
+
+
+@pytest.mark.parametrize("n_symbols", [1, 2000])
+def test_one_full_day_from_one_task_is_written_and_compacted_by_many(spark, tmp_path, n_symbols):
+    day = [flat_bar(f"s{number % n_symbols}", after_open(number // n_symbols), number) for number in range(2000)]
+    with configured(spark, {VERSIONS_PER_TASK_SETTING: "100"}):
+        table = CandleTable.starting_as(frame(spark, "stored_candles", day).coalesce(1), str(tmp_path / "old"))
+        compacted = table.compact_into(str(tmp_path / "new"))
+    for written in (table, compacted):
+        assert_rows(written.read().drop("response_id"), day)
+        assert max(Counter(tuples(written.bars.versions().selectExpr("input_file_name()"))).values()) < 200
+
+
 def test_a_dense_history_gets_daily_folders(spark):
     def period(bars_per_day):
         return suitable_period(spark.range(bars_per_day).selectExpr("timestamp_seconds(0) AS ts"))
